@@ -1,0 +1,91 @@
+"""Posting batches to the ad platform from the tasks that render them."""
+
+import json
+import sys
+import time
+import urllib.error
+import urllib.parse
+import urllib.request
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cohortcast.functions.platform_errors import RETRY_DELAYS_MS, RETRYABLE_CODES, error_class
+
+# Executors get the task functions with the job and need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# (audience id, encrypted token, payload) -> None if the batch was accepted, else the error body.
+Transport = Callable[[str, bytes, str], str | None]
+
+_REQUEST = ["audience_id", "token_encrypted", "payload"]
+_ANSWER = pa.struct([("accepted", pa.bool_()), ("attempts", pa.int64()), ("error_code", pa.int64())])
+
+
+@dataclass(frozen=True)
+class HttpTransport:
+    """Posts each payload as a form to ``<base_url>/<audience id>/users``.
+
+    ``decrypt`` turns a stored token into an access token. It runs in the task, so that no clear token
+    is ever part of a DataFrame.
+    """
+
+    base_url: str
+    decrypt: Callable[[bytes], str]
+    timeout_seconds: float = 20
+
+    def __call__(self, audience_id: str, token: bytes, payload: str) -> str | None:
+        request = urllib.request.Request(
+            f"{self.base_url}/{urllib.parse.quote(audience_id, safe='')}/users",
+            data=urllib.parse.urlencode({"payload": payload}).encode(),
+            headers={"Authorization": f"Bearer {self.decrypt(token)}"},
+        )
+        try:
+            with urllib.request.urlopen(request, timeout=self.timeout_seconds):
+                return None
+        except urllib.error.HTTPError as refusal:
+            return refusal.read().decode(errors="replace")
+        except OSError as error:
+            return str(error)
+
+
+def _error_code(body: str) -> int | None:
+    try:
+        code = int(str(json.loads(body)["error"]["code"]))
+    except (ValueError, KeyError, TypeError):
+        return None
+    return code if code.bit_length() < 64 else None
+
+
+def _post(transport: Transport, *request) -> tuple[bool, int, int | None]:
+    for attempt, delay_ms in enumerate((*RETRY_DELAYS_MS, None), 1):
+        body = transport(*request)
+        code = None if body is None else _error_code(body)
+        if code not in RETRYABLE_CODES or delay_ms is None:
+            return body is None, attempt, code
+        time.sleep(delay_ms / 1000)
+
+
+def post_batches(payloads: DataFrame, transport: Transport) -> DataFrame:
+    """Post every payload, retrying temporary errors. Returns one receipt per batch.
+
+    A receipt has the batch's columns except token and payload, ``attempts``, ``error_code``, and as
+    ``failure`` the error class of a batch that was not accepted. Every evaluation of the result posts
+    again, as does a task that Spark repeats; the platform ignores members it already has.
+    """
+    kept = payloads.drop(*_REQUEST[1:]).schema
+
+    def post_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            requests = zip(*(batch[name] for name in _REQUEST))
+            answers = [_post(transport, *(value.as_py() for value in request)) for request in requests]
+            yield batch.select(kept.names).append_column("answer", pa.array(answers, _ANSWER))
+
+    schema = f"{kept.toDDL()}, answer struct<accepted: boolean, attempts: bigint, error_code: bigint>"
+    failure = F.when(~F.col("answer.accepted"), F.concat(F.lit("upload_"), error_class(F.col("answer.error_code"))))
+    receipts = payloads.mapInArrow(post_all, schema)
+    return receipts.select(*kept.names, "answer.attempts", "answer.error_code", failure.alias("failure"))
