@@ -32,13 +32,17 @@ EVENT_IDS = list(_JSON_KEYS)
 PAGE_SIZE = 100
 
 
+def _if_required(column: str, value: Column) -> Column:
+    kinds = [kind for kind, members in REQUIRED_MEMBERS.items() if column in members]
+    return F.when(F.col("payload_type").isin(kinds), value)
+
+
 def with_event_ids(frame: DataFrame, payload: Json) -> DataFrame:
     """Add the struct ``ids`` with the members that ``payload_type`` requires; null unless all are sound."""
     values = []
     for column, key in _JSON_KEYS.items():
-        kinds = [kind for kind, members in REQUIRED_MEMBERS.items() if column in members]
         value = payload[key].integer() if column == "snapshot_id" else uuid_text(payload[key].string())
-        values.append(F.when(F.col("payload_type").isin(kinds), value).alias(column))
+        values.append(_if_required(column, value).alias(column))
     complete = " or ".join(
         " and ".join([f"payload_type = '{kind}'", *(f"_found.{column} is not null" for column in members)])
         for kind, members in REQUIRED_MEMBERS.items()
@@ -89,7 +93,7 @@ def envelope() -> Column:
         metadata=json_object(revision=F.col("revision"), timestamp=iso_instant_text(F.col("event_time"))),
         payload=json_object(
             quickSettings=F.when(is_own, F.col("quick").dropFields("state")),
-            **{key: F.col(column) for column, key in _JSON_KEYS.items()},
+            **{key: _if_required(column, F.col(column)) for column, key in _JSON_KEYS.items()},
         ),
         payload_type=F.col("payload_type"),
     )
