@@ -1,9 +1,11 @@
-"""Reading and writing instants in the exact forms that records, events and access logs use."""
+"""Reading and writing instants in the exact forms that records, events and access logs use.
+
+Every function takes the name of a column.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SECONDS_PER_DAY = 86_400
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _ISO_INSTANT = (
     rf"(?i)\A\d{{4}}-\d\d-\d\dT(?:(?:{_CLOCK}|23:59:60)(?:\.\d{{0,9}})?|24:00:00(?:\.0{{0,9}})?)"
@@ -15,34 +17,35 @@ _ACCESS_LOG_TIME = (
 )
 
 
-def utc_date(instant: Column) -> Column:
+def utc_date(instant: str) -> Column:
     """The UTC date of a timestamp, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
+    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))")
 
 
-def iso_instant_date(text: Column) -> Column:
+def iso_instant_date(text: str) -> Column:
     """The UTC date of a full ISO instant with zone; null for anything less or anything unreal.
 
     Spark's cast would accept a bare date but refuse 24:00:00 and the leap second, so the form is
     checked by pattern and the day is shifted by arithmetic.
     """
-    offset = F.regexp_extract(text, r"\A.{19}[.\d]*(.*)", 1)
-    east = _seconds(F.substring(F.concat(offset, F.lit(":00")), 2, 8))
-    shift = F.when(offset.startswith("+"), -east).when(offset.startswith("-"), east).otherwise(0)
-    days = F.floor((_seconds(F.substring(text, 12, 8)) + shift) / _SECONDS_PER_DAY).cast("int")
-    return F.when(text.rlike(_ISO_INSTANT), F.date_add(F.substring(text, 1, 10).try_cast("date"), days))
+    zone = f"trim(leading '.0123456789' from substring({text}, 20))"
+    offset = _seconds(f"concat({zone}, ':00')", 2)
+    shift = f"if(length({zone}) = 1, 0, if(startswith({zone}, '+'), -1, 1) * {offset})"
+    days = f"int(floor(({_seconds(text, 12)} + {shift}) / 86400))"
+    return F.expr(f"if({text} rlike r'{_ISO_INSTANT}', date_add(try_cast(left({text}, 10) as date), {days}), null)")
 
 
-def _seconds(clock: Column) -> Column:
-    hours, minutes, seconds = (F.substring(clock, start, 2).try_cast("int") for start in (1, 4, 7))
-    return hours * 3600 + minutes * 60 + F.least(seconds, F.lit(59))
+def _seconds(text: str, start: int) -> str:
+    """SQL for the seconds of the HH:MM:SS that stands at ``start``."""
+    hours, minutes, seconds = (f"try_cast(substring({text}, {start + skip}, 2) as int)" for skip in (0, 3, 6))
+    return f"({hours} * 3600 + {minutes} * 60 + least({seconds}, 59))"
 
 
-def iso_instant_text(instant: Column) -> Column:
+def iso_instant_text(instant: str) -> Column:
     """ISO text in UTC with 0, 3 or 6 fraction digits, the fewest that are exact."""
     return F.regexp_replace(F.date_format(instant, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"), r"(?:\.000)?000Z", "Z")
 
 
-def access_log_instant(text: Column) -> Column:
+def access_log_instant(text: str) -> Column:
     """The instant of text like ``03/Mar/2025:14:05:09 +0000``; null if it is anything else."""
-    return F.try_to_timestamp(F.when(text.rlike(_ACCESS_LOG_TIME), text), F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
+    return F.expr(f"try_to_timestamp(if({text} rlike r'{_ACCESS_LOG_TIME}', {text}, null), 'dd/MMM/yyyy:HH:mm:ss Z')")

@@ -5,8 +5,6 @@ is what gets shuffled, being a fraction of the size. The *hashed* form is what g
 Two members are equal in one form exactly if they are equal in the other.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,67 +25,62 @@ FIELDS = list(FIELD_CODES)
 # Sent as they come: e-mails are hashed already, and the platform takes device ids in the clear.
 IDENTIFIER_FIELDS = ["email", "maid"]
 
+# What each field of a record offers as hashed e-mail and as mobile advertising id, best source first.
+_OFFERS = {
+    "email": {
+        "unique_id": "if(unique_id.type = 'sha256_email', unique_id.value, null)",
+        "hashed_email": "if(hashed_email.type = 'sha256_email', hashed_email.value, null)",
+        "sha256_hashed_email": "sha256_hashed_email.value",
+    },
+    "maid": {
+        "unique_id": "if(unique_id.type is null or unique_id.type in ('adid', 'idfa'), unique_id.value, null)",
+        "mobile_id_unique_identifier": "mobile_id_unique_identifier.value",
+        "android_advertising_id": "android_advertising_id.value",
+        "apple_idfa": "apple_idfa.value",
+    },
+}
 
-def plain_fields(record: Column, birth_date: Column, birth_year: Column) -> list[Column]:
-    """The plain member of a record struct. ``birth_year`` counts only without a ``birth_date``."""
-    given_name = _lower(record["person_name"]["given_name"])
-    gender = record["hl7_gender"]["gender"]
-    values = {
-        "birth_day": F.lpad(F.dayofmonth(birth_date).cast("string"), 2, "0"),
-        "birth_month": F.lpad(F.month(birth_date).cast("string"), 2, "0"),
-        "birth_year": F.coalesce(F.year(birth_date), birth_year).cast("string"),
-        "country": _lower(record["iso_3166_1_country"]),
-        "email": F.coalesce(*email_offers(record).values()),
-        "first_name": given_name,
-        "first_name_initial": _initial(given_name),
-        "gender": F.when(gender == "male", "m").when(gender == "female", "f"),
-        "last_name": _lower(record["person_name"]["family_name"]),
-        "maid": F.coalesce(*maid_offers(record).values()),
-    }
-    return [values[name].alias(name) for name in FIELDS]
 
+def plain_fields(birth_date: str, birth_year: str) -> list[Column]:
+    """The plain member of a row that has the record fields as columns.
 
-def email_offers(record: Column) -> dict[str, Column]:
-    """The hashed e-mail that each record field offers, best source first."""
-    offers = {
-        source: F.when(record[source]["type"] == "sha256_email", record[source]["value"])
-        for source in ("unique_id", "hashed_email")
+    The arguments name a date and an integer column; the year counts only where there is no date.
+    """
+    given_name = _lower("person_name.given_name")
+    # The initial is one UTF-16 unit, and half a surrogate pair is encoded as a question mark.
+    initial = f"case octet_length(left(person_name.given_name, 1)) when 0 then null when 4 then '?' else left({given_name}, 1) end"
+    values = {
+        "birth_day": f"lpad(string(day({birth_date})), 2, '0')",
+        "birth_month": f"lpad(string(month({birth_date})), 2, '0')",
+        "birth_year": f"string(coalesce(year({birth_date}), {birth_year}))",
+        "country": _lower("iso_3166_1_country"),
+        "first_name": given_name,
+        "first_name_initial": initial,
+        "gender": "case hl7_gender.gender when 'male' then 'm' when 'female' then 'f' end",
+        "last_name": _lower("person_name.family_name"),
+        **{field: f"coalesce({', '.join(offers.values())})" for field, offers in _OFFERS.items()},
     }
-    return offers | {"sha256_hashed_email": record["sha256_hashed_email"]["value"]}
-
+    return [F.expr(f"{values[name]} as {name}") for name in FIELDS]
 
-def maid_offers(record: Column) -> dict[str, Column]:
-    """The mobile advertising id that each record field offers, best source first."""
-    kind = record["unique_id"]["type"]
-    untyped_or_mobile = F.when(kind.isNull() | kind.isin("adid", "idfa"), record["unique_id"]["value"])
-    dedicated = ("mobile_id_unique_identifier", "android_advertising_id", "apple_idfa")
-    return {"unique_id": untyped_or_mobile} | {source: record[source]["value"] for source in dedicated}
 
-
-def winning_source(offers: dict[str, Column]) -> Column:
-    return F.coalesce(*(F.when(value.isNotNull(), source) for source, value in offers.items()))
-
-
-def _lower(text: Column) -> Column:
+def _lower(text: str) -> str:
     # The root collation keeps the machine's language out of it: a Turkish locale lowers I differently.
-    return F.lower(F.collate(text, "UNICODE")).cast("binary").cast("string")
+    return f"string(binary(lower(collate({text}, 'UNICODE'))))"
 
 
-def _initial(name: Column) -> Column:
-    # The initial is one UTF-16 unit, and half a surrogate pair is encoded as a question mark.
-    first = F.substring(name, 1, 1)
-    size = F.octet_length(first)
-    return F.when(size == 4, "?").when(size > 0, first)
+def winning_source(field: str) -> Column:
+    """The record field that supplies the member's ``email`` or ``maid``."""
+    cases = " ".join(f"when {offer} is not null then '{source}'" for source, offer in _OFFERS[field].items())
+    return F.expr(f"case {cases} end as {field}_source")
 
 
-def hashed(name: str, value: Column) -> Column:
-    """The hashed form of one plain field."""
-    return value if name in IDENTIFIER_FIELDS else F.sha2(value, 256)
+def _hashed(name: str, value: str) -> str:
+    return value if name in IDENTIFIER_FIELDS else f"sha2({value}, 256)"
 
 
 def hashed_fields(*names: str) -> list[Column]:
     """The hashed form of the named plain columns, or of all ten."""
-    return [hashed(name, F.col(name)).alias(name) for name in names or FIELDS]
+    return [F.expr(f"{_hashed(name, name)} as {name}") for name in names or FIELDS]
 
 
 def field_mask() -> Column:
@@ -95,23 +88,30 @@ def field_mask() -> Column:
     return F.expr(" + ".join(f"if({name} is null, 0, {1 << bit})" for bit, name in enumerate(FIELDS)))
 
 
-def masked_values(mask: Column, value_of: Callable[[str], Column]) -> Column:
-    """An array with the non-null ``value_of(field)`` for each field in ``mask``, in header order."""
-    chosen = (F.when(mask.bitwiseAND(1 << bit) != 0, value_of(name)) for bit, name in enumerate(FIELDS))
-    return F.array_compact(F.array(*chosen))
+def _selected(mask: str, values: list[str]) -> str:
+    """SQL for the ten values, each null unless ``mask`` has its field."""
+    return ", ".join(f"if(({mask} & {1 << bit}) != 0, {value}, null)" for bit, value in enumerate(values))
+
+
+def header_codes(mask: str) -> Column:
+    """The header codes of the fields in the column ``mask``, as an array."""
+    return F.expr(f"array_compact(array({_selected(mask, [repr(code) for code in FIELD_CODES.values()])}))")
+
+
+def schema_codes(mask: str) -> Column:
+    """The header codes of the fields in the column ``mask``, joined by commas."""
+    return F.expr(f"concat_ws(',', {_selected(mask, [repr(code) for code in FIELD_CODES.values()])}) as schema_codes")
 
 
-def header_codes(mask: Column) -> Column:
-    """The header codes of the fields in ``mask``, as an array."""
-    codes = F.split(F.lit(",".join(FIELD_CODES.values())), ",")
-    return F.filter(codes, lambda _, bit: F.getbit(mask, bit) == 1)
+def _upload_values(member: str, mask: str) -> str:
+    return _selected(mask, [f"coalesce({_hashed(name, f'{member}.{name}')}, '')" for name in FIELDS])
 
 
-def schema_codes(mask: Column) -> Column:
-    """The header codes of the fields in ``mask``, joined by commas."""
-    return F.array_join(header_codes(mask), ",")
+def upload_rows(members: str, mask: str) -> Column:
+    """For an array of plain members the hashed values of the fields in ``mask``; missing ones are empty."""
+    return F.expr(f"transform({members}, member -> array_compact(array({_upload_values('member', mask)})))")
 
 
-def upload_row(member: Column, mask: Column) -> Column:
-    """The hashed values of a plain member struct for the fields in ``mask``; missing ones are empty."""
-    return masked_values(mask, lambda name: F.coalesce(hashed(name, member[name]), F.lit("")))
+def upload_row_text(member: str, mask: str) -> Column:
+    """The upload row of one plain member, joined by commas."""
+    return F.expr(f"concat_ws(',', {_upload_values(member, mask)})")

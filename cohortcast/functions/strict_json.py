@@ -4,87 +4,91 @@ Spark's JSON functions ignore text after the value, accept single quotes and tur
 strings. Seller files and stored payloads contain all of that, and none of it may pass as sound.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxNumLen": "100000"}
 
 _STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
 _PLAIN_INTEGER = r"\A-?(?:0|[1-9]\d*)\z"
-_ZERO = r"\A-?0(?:\.0+)?(?:[eE][+-]?\d+)?\z"
 # A JSON number with at most 19 significant digits; no other can be whole and fit 64 bits.
 _SHORT_NUMBER = r"\A-?(?![0.]*+(?:\d\.?){19}[0.]*+[1-9])(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?0*\d{1,4})?\z"
+_ZERO = r"\A-?0(?:\.0+)?(?:[eE][+-]?\d+)?\z"
 _WHOLE_DECIMAL = r"\A-?[1-9]\d*(?=\.0+\z)"
 
 
 @dataclass(frozen=True)
 class Json:
-    """A place in a parsed text. ``json["a"]["b"].string()`` is null unless a string stands there."""
+    """A place in a parsed text column. ``json["a"]["b"].string()`` is null unless a string stands there."""
 
-    document: Column
-    text: Column
-    path: str = "$[0]"
+    column: str
+    path: str = ""
 
-    def __getitem__(self, key: str) -> "Json":
-        return replace(self, path=f"{self.path}['{key}']")
+    @property
+    def document(self) -> str:
+        return f"_{self.column}_json"
 
-    def cast(self, data_type: str) -> Column:
-        """The value under Spark's lenient conversions; null where none applies."""
-        return F.try_variant_get(self.document, self.path, data_type)
+    def __getitem__(self, key: str) -> "Json":
+        return Json(self.column, f"{self.path}.{key}")
 
     def is_valid(self) -> Column:
         """Whether the whole text is strict JSON."""
-        return self.document.isNotNull()
+        return F.expr(f"{self.document} is not null")
 
     def is_object(self) -> Column:
-        return self.cast("struct<>").isNotNull()
+        return F.expr(f"{self._as('struct<>')} is not null")
 
     def is_absent(self) -> Column:
         """Whether the member is missing or JSON null."""
-        return self.cast("string").isNull()
+        return F.expr(f"{self._as('string')} is null")
+
+    def cast(self, data_type: str) -> Column:
+        """The value under Spark's lenient conversions; null where none applies."""
+        return F.expr(self._as(data_type))
 
     def string(self) -> Column:
         # Every JSON value converts to string, but only a JSON string converts to binary.
-        return self.cast("binary").cast("string")
-
-    def members(self, types: dict[str, str]) -> Column:
-        """Many members in one pass over the object, which is far cheaper than one lookup each.
-
-        ``string`` leaves follow the rule of ``string``. ``bigint`` leaves come back as the text that
-        ``integer`` starts from.
-        """
-        wanted = f"struct<{', '.join(f'{name}: {kind}' for name, kind in types.items())}>"
-        strict = wanted.replace(": string", ": binary")
-        return self.cast(strict.replace(": bigint", ": string")).cast(wanted.replace(": bigint", ": string"))
+        return F.expr(f"string({self._as('binary')})")
 
     def boolean(self) -> Column:
-        return F.when(self._type() == "BOOLEAN", self.cast("boolean"))
+        return F.expr(f"if({self._has_type('BOOLEAN')}, {self._as('boolean')}, null)")
 
-    def integer(self, text: Column | None = None) -> Column:
+    def integer(self, text: str | None = None) -> Column:
         """A number, or a string holding exactly one, that is whole and fits 64 bits. Never rounded.
 
-        Pass ``text`` if ``members`` has read this member already.
+        ``text`` names the column into which ``members`` has already read this member.
         """
-        text = self.cast("string") if text is None else text
+        text = text or self._as("string")
         # Numbers with an exponent or over 38 digits were parsed as doubles: read their digits again.
-        quoted = F.regexp_replace(self.text, _STRING_OR_NUMBER, '"$1$2"')
-        digits = F.try_variant_get(F.try_parse_json(quoted), self.path.replace("$[0]", "$"), "string")
-        spelled = F.when(self._type() == "DOUBLE", digits).otherwise(text)
-        return F.when(text.rlike(_PLAIN_INTEGER), text.try_cast("bigint")).when(text.isNotNull(), _whole(spelled))
-
-    def _type(self) -> Column:
-        return F.schema_of_variant(self.cast("variant"))
+        all_quoted = f"""regexp_replace({self.column}, r'{_STRING_OR_NUMBER}', '"$1$2"')"""
+        digits = f"try_variant_get(try_parse_json({all_quoted}), '${self.path}', 'string')"
+        number = f"if({self._has_type('DOUBLE')}, {digits}, {text})"
+        decimal = f"try_cast(try_cast(regexp_extract({number}, r'{_SHORT_NUMBER}', 0) as decimal(38, 19)) as string)"
+        return F.expr(f"""
+            case
+                when {text} is null then null
+                when {text} rlike r'{_PLAIN_INTEGER}' then try_cast({text} as bigint)
+                when {number} rlike r'{_ZERO}' then 0
+                else try_cast(regexp_extract({decimal}, r'{_WHOLE_DECIMAL}', 0) as bigint)
+            end""")
 
+    def members(self, types: dict[str, str]) -> Column:
+        """Many members as a struct, in one pass over the object; null if there is no object.
 
-def _whole(number: Column) -> Column:
-    decimal = _matched(number, _SHORT_NUMBER).try_cast("decimal(38,19)").try_cast("string")
-    return F.when(number.rlike(_ZERO), 0).otherwise(_matched(decimal, _WHOLE_DECIMAL).try_cast("bigint"))
+        ``string`` leaves follow the rule of ``string``. ``bigint`` leaves come back as the text that
+        ``integer`` starts from.
+        """
+        wanted = f"struct<{', '.join(f'{name}: {kind}' for name, kind in types.items())}>"
+        strict = wanted.replace(": string", ": binary").replace(": bigint", ": string")
+        return F.expr(f"cast({self._as(strict)} as {wanted.replace(': bigint', ': string')})")
 
+    def _as(self, data_type: str) -> str:
+        return f"try_variant_get({self.document}, '$[0]{self.path}', '{data_type}')"
 
-def _matched(text: Column, pattern: str) -> Column:
-    return F.regexp_extract(text, pattern, 0)
+    def _has_type(self, name: str) -> str:
+        return f"schema_of_variant({self._as('variant')}) = '{name}'"
 
 
 def parse_json(frame: DataFrame, column: str) -> tuple[DataFrame, Json]:
@@ -93,12 +97,11 @@ def parse_json(frame: DataFrame, column: str) -> tuple[DataFrame, Json]:
     The text is parsed as ``[<text>,<its hash>]``. The hash comes out as the second element only if
     the text is exactly one value.
     """
-    text, name = F.col(column), f"_{column}_json"
-    end_mark = F.xxhash64(text)
-    wrapped = F.concat(F.lit("["), text, F.lit(","), end_mark.cast("string"), F.lit("]"))
-    parsed = evaluate_once(frame, name, F.from_json(wrapped, "variant", _STRICT))
-    document = F.when(F.try_variant_get(name, "$[1]", "bigint") == end_mark, F.col(name))
-    return evaluate_once(parsed, f"_{name}", document), Json(F.col(f"_{name}"), text)
+    root, pair = Json(column), f"_{column}_pair"
+    wrapped = F.expr(f"concat('[', {column}, ',', string(xxhash64({column})), ']')")
+    parsed = evaluate_once(frame, pair, F.from_json(wrapped, "variant", _STRICT))
+    document = F.expr(f"if(try_variant_get({pair}, '$[1]', 'bigint') = xxhash64({column}), {pair}, null)")
+    return evaluate_once(parsed, root.document, document), root
 
 
 def evaluate_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
@@ -107,4 +110,4 @@ def evaluate_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     Catalyst copies a projected expression into every predicate that it pushes down. It does not
     look through a generator, so exploding a one-element array keeps a single evaluation.
     """
-    return frame.select("*", F.explode(F.array(value)).alias(name))
+    return frame.withColumn(name, F.explode(F.array(value)))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cohortcast.functions.identifiers import usable
 from cohortcast.functions.member_fields import FIELD_CODES, FIELDS, IDENTIFIER_FIELDS, field_mask, hashed_fields
 from cohortcast.functions.outcomes import or_zero, totals
+from cohortcast.functions.strict_json import evaluate_once
 from cohortcast.operators.batches import (
     BATCH_SIZE,
     assemble_batches,
@@ -57,7 +58,7 @@ def member_table(files: DataFrame, members: DataFrame) -> DataFrame:
     """Every audience's hashed members with their origin, grouped by audience."""
     origin = [*DELIVERY, "file_name", "snapshot_id", "source_no", "file_status"]
     rows = audience_rows(files, members, "source_no", *FIELDS).select(*origin, *FIELDS)
-    return group_by_audience(rows).select(*origin, *hashed_fields())
+    return group_by_audience(rows, "source_no").select(*origin, *hashed_fields())
 
 
 def field_coverage(files: DataFrame, members: DataFrame) -> DataFrame:
@@ -114,15 +115,15 @@ def estimated_reach(sketches: DataFrame) -> DataFrame:
 
 
 def distinct_members(files: DataFrame, members: DataFrame) -> DataFrame:
-    """The different non-empty hashed members of each delivery, with the number of ``copies`` of each."""
-    rows = audience_rows(files, members.where(field_mask() > 0), *FIELDS)
-    return rows.groupBy(*DELIVERY, *FIELDS).agg(F.count("*").alias("copies")).select(*DELIVERY, "copies", *hashed_fields())
+    """The different non-empty plain members of each delivery, with the number of ``copies`` of each."""
+    rows = audience_rows(files, evaluate_once(members, "mask", field_mask()).where("mask > 0"), *FIELDS)
+    return rows.groupBy(*DELIVERY, *FIELDS).agg(F.count("*").alias("copies"))
 
 
 def first_deliveries(distinct: DataFrame) -> DataFrame:
-    """Each member of each audience once, under the revision that first brought it."""
+    """Each member of each audience once, hashed, under the revision that first brought it."""
     first = distinct.groupBy("audience_id", *FIELDS).agg(F.min("event_revision").alias("event_revision"))
-    return first.select(*DELIVERY, *FIELDS)
+    return first.select(*DELIVERY, *hashed_fields())
 
 
 def growth(distinct: DataFrame, first: DataFrame) -> DataFrame:
@@ -150,7 +151,7 @@ def regrouped_payloads(placed: DataFrame, members: DataFrame, batch_size: int =
         .selectExpr(*ANY_FILE, "block", "audience_id", "start + offset as offset")
     )
     batches = assemble_batches(blocks, offsets, ANY_FILE, ["audience_id"], batch_size)
-    return render_batches(group_by_audience(batches, "batch_no"))
+    return render_batches(group_by_audience(batches, f"batch_no * {batch_size}", "batch_no"))
 
 
 def batch_revisions(placed: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:

@@ -10,13 +10,22 @@ Blocks are then sliced at the batch borders, and the slices of a batch are put t
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortcast.functions.member_fields import FIELDS, field_mask, header_codes, schema_codes, upload_row
+from cohortcast.functions.member_fields import (
+    FIELDS,
+    IDENTIFIER_FIELDS,
+    field_mask,
+    header_codes,
+    schema_codes,
+    upload_row_text,
+    upload_rows,
+)
 
 # The most members that the platform accepts in one request.
 BATCH_SIZE = 10_000
 
 # A block spans 2 ** 13 positions. Positions are unique in a file, so that also bounds its members.
 _BLOCK_BITS = 13
+_MEMBERS_PER_PART = 50_000
 
 
 def pack_blocks(rows: DataFrame, file_key: list[str], position: str, *content: Column | str) -> DataFrame:
@@ -87,19 +96,20 @@ def file_batches(members: DataFrame, file_key: list[str], position: str, batch_s
     return assemble_batches(blocks, block_offsets(blocks, file_key), file_key, file_key, batch_size)
 
 
-def group_by_audience(batches: DataFrame, *order: str) -> DataFrame:
+def group_by_audience(rows: DataFrame, member_no: str, *order: str) -> DataFrame:
     """Bring each audience's rows together, splitting the audiences that are too large for one task.
 
-    Written like this, an audience is a contiguous run of row groups that a filter finds by their
-    statistics. A folder per audience would mean millions of tiny files.
+    Long member lists are cut by ``member_no``, the SQL for how far into its list a row lies. Adaptive
+    execution splits what is then still too large. Written like this, an audience is a few contiguous
+    runs that a filter finds by the Parquet statistics; a folder each would mean millions of tiny files.
     """
-    return batches.hint("rebalance", "audience_id").sortWithinPartitions("audience_id", *order)
+    parts = rows.selectExpr("*", f"({member_no}) div {_MEMBERS_PER_PART} as _part")
+    return parts.hint("rebalance", "audience_id", "_part").sortWithinPartitions("audience_id", *order).drop("_part")
 
 
-def with_batch_mask(batches: DataFrame) -> DataFrame:
-    """Add ``mask``: the fields that at least one member of the batch has."""
-    masks = F.array_distinct(F.col("members.mask"))
-    return batches.withColumn("mask", F.aggregate(masks, F.lit(0), lambda seen, mask: seen.bitwiseOR(mask)))
+def _with_batch_mask(batches: DataFrame) -> DataFrame:
+    """Add ``field_mask``: the fields that at least one member of the batch has."""
+    return batches.withColumn("field_mask", F.expr("aggregate(array_distinct(members.mask), 0, (a, b) -> a | b)"))
 
 
 def render_batches(batches: DataFrame) -> DataFrame:
@@ -108,31 +118,26 @@ def render_batches(batches: DataFrame) -> DataFrame:
     ``rows_sha256`` fingerprints the data rows (values joined by commas, rows by line feeds), so that
     two uploads can be compared without reading their payloads.
     """
-    key = [name for name in batches.columns if name != "members"]
-    mask, data = F.col("mask"), F.col("data")
-    encoded = with_batch_mask(batches).withColumn("data", F.transform("members", lambda each: upload_row(each, mask)))
+    encoded = _with_batch_mask(batches).withColumn("data", upload_rows("members", "field_mask"))
     return encoded.select(
-        *key,
-        F.size(data).cast("bigint").alias("member_count"),
-        F.size(F.array_compact("members.email")).cast("bigint").alias("email_count"),
-        F.size(F.array_compact("members.maid")).cast("bigint").alias("maid_count"),
-        mask.alias("field_mask"),
-        schema_codes(mask).alias("schema_codes"),
-        F.sha2(F.array_join(F.transform(data, lambda row: F.array_join(row, ",")), "\n"), 256).alias("rows_sha256"),
-        F.to_json(F.struct(header_codes(mask).alias("schema"), data)).alias("payload"),
+        *(name for name in batches.columns if name != "members"),
+        F.expr("bigint(size(members)) as member_count"),
+        *(F.expr(f"bigint(size(array_compact(members.{name}))) as {name}_count") for name in IDENTIFIER_FIELDS),
+        "field_mask",
+        schema_codes("field_mask"),
+        F.expr("sha2(concat_ws(chr(10), transform(data, row -> concat_ws(',', row))), 256) as rows_sha256"),
+        F.to_json(F.struct(header_codes("field_mask").alias("schema"), "data")).alias("payload"),
     )
 
 
 def batch_rows(batches: DataFrame) -> DataFrame:
     """One row per member of each batch: its ``position`` in the file and its upload row as text."""
     key = [name for name in batches.columns if name != "members"]
-    mask, member = F.col("mask"), F.col("member")
-    described = with_batch_mask(batches).withColumn("schema_codes", schema_codes(mask))
-    rows = described.select(*key, mask, "schema_codes", F.posexplode("members").alias("index", "member"))
+    rows = _with_batch_mask(batches).selectExpr(*key, "field_mask", "posexplode(members) as (index, member)")
     return rows.select(
         *key,
-        member["position"].alias("position"),
-        F.col("index").cast("bigint").alias("batch_position"),
-        "schema_codes",
-        F.array_join(upload_row(member, mask), ",").alias("row_values"),
+        "member.position",
+        F.expr("bigint(index) as batch_position"),
+        schema_codes("field_mask"),
+        upload_row_text("member", "field_mask").alias("row_values"),
     )

@@ -49,7 +49,7 @@ def job_payloads(
     jobs = checked.where(F.col("outcome") == OK).withColumns(any_file(F.col("payload_type") == SUBSCRIPTION_DELIVERY))
     offsets = splittable(block_offsets(blocks, ANY_FILE)).join(jobs.select(*ANY_FILE, *_JOB, *carried), ANY_FILE)
     batches = assemble_batches(blocks, offsets, ANY_FILE, [*_JOB, "file_name", *carried], batch_size)
-    return render_batches(group_by_audience(batches, "job_id", "batch_no"))
+    return render_batches(group_by_audience(batches, f"batch_no * {batch_size}", "job_id", "batch_no"))
 
 
 def fail_jobs(checked: DataFrame, failures: DataFrame, key: list[str]) -> DataFrame:
@@ -71,7 +71,7 @@ def job_results(checked: DataFrame, payloads: DataFrame) -> DataFrame:
         "outcome",
         F.when(F.col("outcome") == OK, DELIVERED).otherwise(FAILED).alias("status"),
         *or_zero(*SENT_COUNTS),
-        schema_codes(F.coalesce("field_mask", F.lit(0))).alias("schema_codes"),
+        schema_codes("field_mask"),
     )
 
 

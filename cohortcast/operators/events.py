@@ -9,7 +9,7 @@ from cohortcast.functions.instants import iso_instant_text
 from cohortcast.functions.outcomes import first_match, is_true
 from cohortcast.functions.strict_json import Json, evaluate_once, parse_json
 from cohortcast.operators.profiles import has_half_audience
-from cohortcast.operators.skew import with_row_number
+from cohortcast.operators.skew import with_position
 
 # The payload types that the worker acts on.
 SUBSCRIPTION_DELIVERY = "PerformDelivery"
@@ -90,7 +90,7 @@ def envelope() -> Column:
     """A decoded event as the canonical JSON that the command table stores."""
     is_own = (F.col("payload_type") == SUBSCRIPTION_DELIVERY) & (F.col("quick.state") == "ok")
     return canonical_json(
-        metadata=json_object(revision=F.col("revision"), timestamp=iso_instant_text(F.col("event_time"))),
+        metadata=json_object(revision=F.col("revision"), timestamp=iso_instant_text("event_time")),
         payload=json_object(
             quickSettings=F.when(is_own, F.col("quick").dropFields("state")),
             **{key: _if_required(column, F.col(column)) for column, key in _JSON_KEYS.items()},
@@ -155,7 +155,7 @@ def route_events(events: DataFrame, connections: DataFrame, profiles: DataFrame)
 
 def feed_pages(feed: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """The pages that polling the feed returns, each with the revision at which the next poll starts."""
-    numbered = with_row_number(feed.select("revision").distinct(), "number", ["revision"])
+    numbered = with_position(feed.select("revision").distinct(), "number", ["revision"])
     return numbered.groupBy(F.expr(f"(number - 1) div {page_size}").alias("page_no")).agg(
         F.min("revision").alias("first_revision"),
         F.max("revision").alias("last_revision"),

@@ -9,7 +9,7 @@ from cohortcast.functions.strict_json import evaluate_once, parse_json
 from cohortcast.operators.commands import decode_commands, with_connection
 from cohortcast.operators.events import CONNECTION_CREATED, SUBSCRIPTION_DELIVERY
 from cohortcast.operators.profiles import has_half_audience
-from cohortcast.operators.skew import splittable, with_row_number
+from cohortcast.operators.skew import splittable, with_position
 
 OK = "ok"
 _RETRY_TYPE = "file"
@@ -30,7 +30,7 @@ def retry_payload() -> Column:
 
 def with_job_ids(jobs: DataFrame, order: list[str], last_job_id: int) -> DataFrame:
     """Add a ``job_id`` that counts up in ``order`` without gaps, starting above ``last_job_id``."""
-    return with_row_number(jobs, "job_id", order).withColumn("job_id", F.col("job_id") + last_job_id)
+    return with_position(jobs, "job_id", order, last_job_id + 1)
 
 
 def decode_jobs(queue: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ def requests(logs: DataFrame, *columns: str) -> DataFrame:
         "stage",
         known("requestId").alias("request_id"),
         known("ip").alias("ip"),
-        access_log_instant(F.col("entry.requestTime")).alias("request_time"),
+        access_log_instant("entry.requestTime").alias("request_time"),
         known("httpMethod").alias("http_method"),
         known("resourcePath").alias("resource_path"),
         known("protocol").alias("protocol"),
@@ -126,7 +126,7 @@ def daily_posts(logs: DataFrame) -> DataFrame:
     size = F.col("size").cast("bigint")
     return (
         _matching(logs, "members to audience", _BATCH_POSTED, "size", "audience_id")
-        .groupBy("stage", "audience_id", utc_date(F.col("logged_at")).alias("day"))
+        .groupBy("stage", "audience_id", utc_date("logged_at").alias("day"))
         .agg(
             F.count("*").alias("post_count"),
             F.sum(size).alias("member_count"),

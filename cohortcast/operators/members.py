@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.functions.instants import iso_instant_date, utc_date
 from cohortcast.functions.member_fields import FIELDS, plain_fields
-from cohortcast.functions.strict_json import evaluate_once, parse_json
+from cohortcast.functions.strict_json import parse_json
 from cohortcast.sources.schemas import RECORD_FIELDS
 
 SUBSCRIPTION = "subscription"
@@ -27,29 +27,24 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     return parsed.select(*lines.columns, line.is_valid().alias("kept"))
 
 
-def line_members(lines: DataFrame, envelope: str | None = "data") -> DataFrame:
-    """One plain member per ``line`` that is strict JSON, with its ``record`` and the other columns.
+def line_members(lines: DataFrame, *extra: Column, envelope: str | None = "data") -> DataFrame:
+    """One plain member per ``line`` that is strict JSON, with the other columns.
 
     The record stands below the key ``envelope``, or at the top if that is None. A field of the wrong
-    type is null and harms no other; a line without a record gives an empty member.
+    type is null and harms no other; a line without a record gives an empty member. ``extra`` are
+    further columns to compute from the record fields.
     """
     parsed, line = parse_json(lines, "line")
-    fields = line[envelope] if envelope else line
-    record = F.col("record")
-    records = evaluate_once(parsed.where(line.is_valid()), "record", fields.members(_LINE_FIELDS))
-    # Separate steps also keep each generated method below the size that the JIT compiler refuses.
-    records = evaluate_once(records, "_date", iso_instant_date(record["birthdate"]))
-    records = evaluate_once(records, "_year", fields["birth_year"].integer(record["birth_year"]))
-    others = [name for name in lines.columns if name != "line"]
-    return records.select(*others, record, *plain_fields(record, F.col("_date"), F.col("_year")))
+    record = line[envelope] if envelope else line
+    records = parsed.where(line.is_valid()).select("*", F.inline(F.array(record.members(_LINE_FIELDS))))
+    born = records.withColumns({"_date": iso_instant_date("birthdate"), "_year": record["birth_year"].integer("birth_year")})
+    return born.select(*(name for name in lines.columns if name != "line"), *plain_fields("_date", "_year"), *extra)
 
 
 def row_members(rows: DataFrame) -> DataFrame:
     """One plain member per typed record, with the columns that are no record fields."""
-    return rows.select(
-        *(name for name in rows.columns if name not in RECORD_FIELDS),
-        *plain_fields(F.struct(*RECORD_FIELDS), utc_date(F.col("birthdate")), F.col("birth_year")),
-    )
+    others = [name for name in rows.columns if name not in RECORD_FIELDS]
+    return rows.withColumn("_date", utc_date("birthdate")).select(*others, *plain_fields("_date", "birth_year"))
 
 
 def any_file(is_subscription: Column) -> dict[str, Column]:

@@ -16,7 +16,7 @@ from cohortcast.operators.commands import (
     with_connection,
     with_file_counts,
 )
-from cohortcast.operators.skew import with_group_values, with_row_number
+from cohortcast.operators.skew import with_group_values, with_position
 
 _QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 
@@ -71,7 +71,7 @@ def reconcile(commands: DataFrame, jobs: DataFrame) -> DataFrame:
 def backlog(commands: DataFrame, jobs: DataFrame) -> DataFrame:
     """Per subscription or connection and payload type: how many jobs wait, and how far back."""
     waiting = (
-        with_row_number(jobs.select("job_id", "event_revision", "is_retry"), "position", ["job_id"])
+        with_position(jobs.select("job_id", "event_revision", "is_retry"), "position", ["job_id"])
         .groupBy("event_revision")
         .agg(
             F.count("*").alias("job_count"),
@@ -125,7 +125,7 @@ def company_report(commands: DataFrame, connections: DataFrame, profiles: DataFr
     levels = (
         with_connection(with_files, connections)
         .join(profiles.select("profile_id", "company_id"), "profile_id", "left")
-        .withColumns({"day": utc_date(F.col("created_at")), "command_count": F.lit(1)})
+        .withColumns({"day": utc_date("created_at"), "command_count": F.lit(1)})
         .groupingSets([keys, ["company_id"], []], *keys)
         .agg(level.alias("level"), *totals(*counts))
     )
@@ -163,7 +163,7 @@ def file_latencies(commands: DataFrame, reports: DataFrame) -> DataFrame:
 def latency_quantiles(latencies: DataFrame) -> DataFrame:
     """Median and tail per payload type and day, from a mergeable summary with a rank error of 0.1%."""
     estimates = F.percentile_approx("latency_seconds", list(_QUANTILES.values()), accuracy=1000)
-    return latencies.groupBy("payload_type", utc_date(F.col("delivered_at")).alias("day")).agg(
+    return latencies.groupBy("payload_type", utc_date("delivered_at").alias("day")).agg(
         F.count("*").alias("file_count"),
         *(estimates[index].alias(name) for index, name in enumerate(_QUANTILES)),
         F.max("latency_seconds").alias("max_seconds"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.functions.strict_json import evaluate_once, parse_json
 from cohortcast.operators.events import SNAPSHOT_APPENDED, SUBSCRIPTION_DELIVERY
-from cohortcast.operators.skew import with_row_number
+from cohortcast.operators.skew import with_position
 
 TOTAL_METRIC = "QueueSize"
 SUBSCRIPTION_METRIC = "LegacyDeliveryQueueSize"
@@ -60,7 +60,7 @@ def queue_sizes(queue: DataFrame, commands: DataFrame, stage: str) -> DataFrame:
 
 def export_rows(sizes: DataFrame, now: datetime) -> DataFrame:
     """Queue sizes as metric rows with one timestamp, cut into the groups in which they are exported."""
-    return with_row_number(sizes, "number", ["metric_name", "dimensions"]).select(
+    return with_position(sizes, "number", ["metric_name", "dimensions"]).select(
         "metric_name",
         "dimensions",
         "metric_value",

@@ -10,19 +10,34 @@ from cohortcast.sources.scratch import materialize
 _SALTS = 1024
 
 
+def with_position(frame: DataFrame, name: str, order: list[str], first: int = 1) -> DataFrame:
+    """Number all rows in ``order`` without gaps, starting at ``first``.
+
+    A distributed sort numbers the rows within ranges, and each range is lifted by the sizes of those
+    before it. The ranges come from a sample, so they are written down once for all readers.
+    """
+    in_order = frame.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = materialize(in_order.selectExpr("*", "spark_partition_id() as _range", "monotonically_increasing_id() as _slot"))
+    # One row per partition, whatever the size of the data.
+    extents = ranges.groupBy("_range").agg(F.min("_slot"), F.count("*")).collect()
+    lifts = [0] * (max((number for number, _, _ in extents), default=0) + 1)
+    for number, first_slot, size in sorted(extents):
+        lifts[number] = first - first_slot
+        first += size
+    return ranges.selectExpr(*frame.columns, f"_slot + array({', '.join(map(str, lifts))})[_range] as {name}")
+
+
 def with_running_total(
-    frame: DataFrame, name: str, weight: Column, order: list[Column | str], group: list[str] | None = None
+    frame: DataFrame, name: str, weight: Column, order: list[Column | str], group: list[str]
 ) -> DataFrame:
     """Add the sum of ``weight`` up to and including each row, within its group and in ``order``.
 
     The rows are cut into ranges of similar size, wherever that cuts a group. Each range is summed on
-    its own and then lifted by what its group has in earlier ranges. The ranges come from a sample,
-    so they are written down once for both readers. ``order`` must leave no ties.
+    its own and then lifted by what its group has in earlier ranges. ``order`` must leave no ties.
     """
-    group = group or []
     part = [*group, "_range"]
     ranges = materialize(frame.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
-    earlier = Window.partitionBy(*group or [F.lit(0)]).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         ranges.groupBy(*part)
         .agg(F.sum(weight).alias("_weight"))
@@ -36,9 +51,7 @@ def with_running_total(
     )
 
 
-def with_row_number(
-    frame: DataFrame, name: str, order: list[Column | str], group: list[str] | None = None
-) -> DataFrame:
+def with_row_number(frame: DataFrame, name: str, order: list[Column | str], group: list[str]) -> DataFrame:
     """Number the rows from 1 without gaps, within their group and in ``order``."""
     return with_running_total(frame, name, F.lit(1), order, group)
 

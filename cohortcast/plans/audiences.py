@@ -58,8 +58,12 @@ def audience_reach_approx(spark: SparkSession, source: Source, *, refresh: bool
 def audience_new_members(spark: SparkSession, source: Source) -> DataFrame:
     """Write what each delivery adds to its audience to ``new_members``, and report the audience's growth."""
     workspace = Workspace.of(spark, source)
-    distinct = materialize(audiences.distinct_members(*_files_and_members(spark, workspace)))
-    return audiences.growth(distinct, workspace.store.append("new_members", audiences.first_deliveries(distinct)))
+    # Cached rather than written: these members are not hashed yet. The report is computed inside the block.
+    distinct = audiences.distinct_members(*_files_and_members(spark, workspace)).persist()
+    try:
+        return audiences.growth(distinct, workspace.store.append("new_members", audiences.first_deliveries(distinct)))
+    finally:
+        distinct.unpersist()
 
 
 def audience_regrouped_batches(spark: SparkSession, source: Source, *, batch_size: int = BATCH_SIZE) -> DataFrame:

@@ -31,7 +31,7 @@ def batch_schemas(spark: SparkSession, source: Source, *, batch_size: int = BATC
         number_members(blocks, SUBSCRIPTION_FILE, batch_size)
         .groupBy(*SUBSCRIPTION_FILE, "batch_no")
         .agg(
-            schema_codes(F.bit_or("member.mask")).alias("schema_codes"),
+            schema_codes("bit_or(member.mask)"),
             F.count("*").alias("member_count"),
             F.count_if(F.col("member.mask") == 0).alias("empty_members"),
             F.min("member.position").alias("first_line_no"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.functions.member_fields import email_offers, hashed_fields, maid_offers, winning_source
+from cohortcast.functions.member_fields import hashed_fields, winning_source
 from cohortcast.functions.outcomes import or_zero
 from cohortcast.operators.members import DATASET_FILE, SUBSCRIPTION_FILE, line_members, row_members, validate_lines
 from cohortcast.sources.json_lines import export_line, split_export_lines
@@ -47,14 +47,9 @@ def member_name_fields(spark: SparkSession, source: Source) -> DataFrame:
 
 def member_identifiers(spark: SparkSession, source: Source) -> DataFrame:
     """The hashed e-mail and device id of each subscription record, and the field that each came from."""
-    record = F.col("record")
-    return _line_members(spark, source).select(
-        *_LINE,
-        "email",
-        winning_source(email_offers(record)).alias("email_source"),
-        "maid",
-        winning_source(maid_offers(record)).alias("maid_source"),
-    )
+    lines = Workspace.of(spark, source).subscription_files().rows
+    members = line_members(lines, winning_source("email"), winning_source("maid"))
+    return members.select(*_LINE, "email", "email_source", "maid", "maid_source")
 
 
 def subscription_members(spark: SparkSession, source: Source) -> DataFrame:
@@ -67,7 +62,7 @@ def subscription_members(spark: SparkSession, source: Source) -> DataFrame:
 def dataset_members(spark: SparkSession, source: Source) -> DataFrame:
     """Write one hashed member per record of the dataset files to ``dataset_members``."""
     workspace = Workspace.of(spark, source)
-    members = row_members(workspace.dataset_files().rows).select(*_ROW, *hashed_fields())
+    members = row_members(workspace.dataset_files(spread=True).rows).select(*_ROW, *hashed_fields())
     return workspace.store.append("dataset_members", members)
 
 
@@ -78,7 +73,7 @@ def dataset_json_export(spark: SparkSession, source: Source) -> DataFrame:
     of the typed files. Returns the record of each line.
     """
     workspace = Workspace.of(spark, source)
-    exported = workspace.store.stage(workspace.dataset_files().rows.select(export_line().alias("line")), "text")
+    exported = workspace.store.stage(workspace.dataset_files(spread=True).rows.select(export_line().alias("line")), "text")
     members = line_members(split_export_lines(exported.frame), envelope=None).select(*_ROW, *hashed_fields())
     written = workspace.store.commit(append={"dataset_json": exported, "dataset_json_members": members})
     return split_export_lines(written["dataset_json"])

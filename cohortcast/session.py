@@ -21,6 +21,15 @@ PREFERRED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# These can only be chosen when a session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # One pass of the worker generates several hundred classes, and the next pass needs the same.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording the Python line behind every column costs more than building the column.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare an existing session for the jobs. Every ``Workspace`` does this for its session."""
@@ -34,7 +43,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a configured session. Without ``master`` the one given to spark-submit is used."""
-    builder = SparkSession.builder.appName("cohortcast").config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = SparkSession.builder.appName("cohortcast").config(map=STARTUP_SETTINGS | (settings or {}))
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())

@@ -9,21 +9,17 @@ to its end gives no rows and is reported, and does not stop the others.
 
 from typing import NamedTuple
 
-import pandas as pd
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortcast.sources.footers import read_footer
 from cohortcast.sources.schemas import RECORD_FIELDS, RECORD_SCHEMA
 from cohortcast.sources.scratch import materialize
 
 _TOLERANT = {"ignoreCorruptFiles": "true", "ignoreMissingFiles": "true"}
 # Up to this many wanted files are named to the scan. With more, all are scanned and a join selects.
 _NAMED_FILES_LIMIT = 20_000
-# A Parquet file without rows is only a footer.
-_LARGEST_EMPTY_PARQUET_BYTES = 1 << 18
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 class FileRows(NamedTuple):
@@ -56,14 +52,14 @@ class _Folder:
         rows = files.select(*self.key, *columns)
         return rows if self.wanted is None else rows.join(self.wanted, self.key, "left_semi")
 
-    def listing(self, *columns: str) -> DataFrame:
-        return self.scan("binaryFile", "length bigint, content binary", "length", *columns)
+    def listing(self, column: str) -> DataFrame:
+        return self.scan("binaryFile", "path string, modificationTime timestamp, length bigint, content binary", column)
 
-    def failures(self, readable: DataFrame) -> DataFrame:
-        found = self.listing()
-        expected = found if self.wanted is None else self.wanted.join(found, self.key, "left")
-        failure = F.when(F.col("length").isNull(), "missing_file").otherwise("unreadable_file")
-        return expected.join(readable, self.key, "left_anti").select(*self.key, failure.alias("failure"))
+    def failures(self, files: DataFrame) -> DataFrame:
+        """The wanted files that are not among ``files``, and those of them that are not ``whole``."""
+        expected = files if self.wanted is None else self.wanted.join(files, self.key, "left")
+        failure = "if(whole is null, 'missing_file', 'unreadable_file') as failure"
+        return expected.where("whole is not true").selectExpr(*self.key, failure)
 
 
 def read_subscription_files(spark: SparkSession, root: str, wanted: DataFrame | None = None) -> FileRows:
@@ -90,8 +86,8 @@ def read_subscription_files(spark: SparkSession, root: str, wanted: DataFrame |
     rows = lines.join(whole, [*folder.key, "split"]).select(
         *folder.key, line_no.alias("line_no"), F.concat(mark, F.make_valid_utf8("line")).alias("line")
     )
-    empty = folder.listing().where("length = 0").select(*folder.key)
-    return FileRows(rows, folder.failures(whole.select(*folder.key).union(empty)))
+    files = folder.listing("length").join(whole.where("split = 0"), folder.key, "left")
+    return FileRows(rows, folder.failures(files.selectExpr(*folder.key, "length = 0 or split is not null as whole")))
 
 
 def read_dataset_files(spark: SparkSession, root: str, wanted: DataFrame | None = None) -> FileRows:
@@ -100,22 +96,15 @@ def read_dataset_files(spark: SparkSession, root: str, wanted: DataFrame | None
     Absent record columns are null and unknown ones are ignored. A file is whole if it gives as many
     rows as its footer announces.
     """
-
-    @F.pandas_udf("boolean")
-    def has_no_rows(contents: pd.Series) -> pd.Series:
-        def check(content: bytes) -> bool:
-            try:
-                return pq.read_metadata(pa.BufferReader(content)).num_rows == 0
-            except (pa.ArrowException, OSError):
-                return False
-
-        return contents.map(check)
-
     folder = _Folder(spark, root, ["dataset_id", "snapshot_id"], wanted)
+    footers = materialize(folder.listing("_metadata.file_path").withColumn("footer", read_footer("file_path")))
+    # Spark skips a corrupt file but gives up on one of the wrong shape, so the scan must not open those.
+    # Their hashes take far less room than the file listing that Spark holds anyway.
+    misshapen = footers.where("not footer.fits").selectExpr("string(xxhash64(file_path))").collect()
+    if misshapen:
+        folder.pruning.append(f"xxhash64(_metadata.file_path) not in ({', '.join(row[0] for row in misshapen)})")
     row_no = F.col("_metadata.row_index").alias("row_no")
     records = materialize(folder.scan("parquet", RECORD_SCHEMA, row_no, *RECORD_FIELDS))
-    announced = folder.scan("parquet", RECORD_SCHEMA).groupBy(*folder.key).count()
-    whole = materialize(records.groupBy(*folder.key).count().join(announced, [*folder.key, "count"]).drop("count"))
-    small = folder.listing("content").where(F.col("length") <= _LARGEST_EMPTY_PARQUET_BYTES)
-    empty = small.where(has_no_rows("content")).select(*folder.key)
-    return FileRows(records.join(whole, folder.key, "left_semi"), folder.failures(whole.union(empty)))
+    counted = footers.join(records.groupBy(*folder.key).count(), folder.key, "left")
+    files = materialize(counted.selectExpr(*folder.key, "footer.rows <=> coalesce(count, 0) as whole"))
+    return FileRows(records.join(files.where("whole"), folder.key, "left_semi"), folder.failures(files))

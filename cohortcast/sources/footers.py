@@ -1,0 +1,45 @@
+"""A look at the footers of dataset files, before Spark is asked to read them."""
+
+import sys
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
+
+from cohortcast.sources.schemas import RECORD_SCHEMA
+
+# Executors get the task functions with the job and need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _fits(found: pa.DataType, wanted: DataType) -> bool:
+    if not isinstance(wanted, StructType):
+        return not pa.types.is_nested(found)
+    return pa.types.is_struct(found) and all(
+        _fits(field.type, wanted[field.name.lower()].dataType) for field in found if field.name.lower() in wanted.names
+    )
+
+
+def _footer(uri: str, record: StructType) -> tuple[int | None, bool]:
+    system, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    try:
+        with pq.ParquetFile(path, filesystem=system) as file:
+            return file.metadata.num_rows, _fits(pa.struct(file.schema_arrow), record)
+    except (pa.ArrowException, OSError):
+        return None, False
+
+
+def read_footer(uri: str) -> Column:
+    """For a column of file URIs: the announced ``rows``, and whether the file ``fits`` the record's nesting."""
+    record = StructType.fromDDL(RECORD_SCHEMA)
+
+    @F.arrow_udf("rows bigint, fits boolean")
+    def footers(uris: pa.Array) -> pa.Array:
+        answer = pa.struct([("rows", pa.int64()), ("fits", pa.bool_())])
+        return pa.array([_footer(each, record) for each in uris.to_pylist()], answer)
+
+    return footers(uri)

@@ -34,16 +34,17 @@ def read_log_files(spark: SparkSession, folder: str, stage: str, log_group: str)
     Files carry no ids, so every line gets one of its own. It is logged at the time that it states, or
     else at the time of its file.
     """
-    line, arrived = F.col("value"), F.col("_metadata.file_modification_time")
-    stated = F.coalesce(
-        F.try_to_timestamp(F.get_json_object(line, "$['@timestamp']")),
-        access_log_instant(F.get_json_object(line, "$.requestTime")),
+    lines = spark.read.text(folder, recursiveFileLookup=True).selectExpr(
+        "value as line",
+        "_metadata.file_modification_time as ingested_at",
+        "json_tuple(value, '@timestamp', 'requestTime') as (log_time, request_time)",
     )
-    return spark.read.text(folder, recursiveFileLookup=True).select(
+    stated = F.coalesce(F.try_to_timestamp("log_time"), access_log_instant("request_time"))
+    return lines.select(
         F.monotonically_increasing_id().alias("log_id"),
         F.lit(stage).alias("stage"),
         F.lit(log_group).alias("log_group"),
-        F.coalesce(stated, arrived).alias("logged_at"),
-        arrived.alias("ingested_at"),
-        line.alias("line"),
+        F.coalesce(stated, "ingested_at").alias("logged_at"),
+        "ingested_at",
+        "line",
     )

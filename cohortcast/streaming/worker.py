@@ -95,5 +95,5 @@ def member_ingest_stream(
         F.expr("line_count - member_count as dropped"),
         *counts,
         F.expr(f"(member_count + {batch_size - 1}) div {batch_size} as batch_count"),
-        schema_codes(F.col("mask")).alias("schema_codes"),
+        schema_codes("mask"),
     )

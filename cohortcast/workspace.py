@@ -79,14 +79,14 @@ class Workspace:
             return read_subscription_files(self.spark, str(self._subscription_dir), wanted)
         return FileRows(self.spread("delivery_lines"), None)
 
-    def dataset_files(self, wanted: DataFrame | None = None) -> FileRows:
+    def dataset_files(self, wanted: DataFrame | None = None, *, spread: bool = False) -> FileRows:
         """The records of the dataset files. Files that are not ``wanted`` may be left unread."""
         if self._dataset_dir:
             return read_dataset_files(self.spark, str(self._dataset_dir), wanted)
-        return FileRows(self.spread("dataset_rows"), None)
+        return FileRows(self.spread("dataset_rows") if spread else self.table("dataset_rows"), None)
 
     def spread(self, name: str) -> DataFrame:
-        """An input table whose rows are costly to parse, with enough partitions for every core."""
+        """An input table for costly work on each row, with enough partitions for every core."""
         cores = self.spark.sparkContext.defaultParallelism
         if self._files.size(self._path(name)) < cores * _SMALLEST_SPLIT_BYTES:
             return self._input(name).repartition(cores)

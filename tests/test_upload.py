@@ -1,0 +1,62 @@
+"""The platform's answers and the token are made up; nothing here touches the network."""
+
+import io
+import json
+import urllib.error
+import urllib.request
+from urllib.parse import parse_qs
+
+from cohortcast.operators.upload import HttpTransport
+from cohortcast.plans.delivery import platform_upload
+from tests.support import command, delivery_event, device_line, job, lines, rows, settings
+
+
+def test_temporary_errors_are_retried_and_final_ones_fail_only_their_file(deployment):
+    answers = {"fine": [], "busy": [17, 4], "down": [2] * 9, "expired": [190], "refused": [1, 100], "garbled": ["<html>"]}
+
+    def transport(audience_id, token, payload):
+        assert (audience_id, token) == ("aud-s", b"\xab")
+        pending = answers.get(json.loads(payload)["data"][0][0])
+        if pending:
+            answer = pending.pop(0)
+            return answer if isinstance(answer, str) else json.dumps({"error": {"code": answer}})
+        return None
+
+    deployment.add_customer()
+    deployment.add("delivery_settings", settings("waiting", "planned:waiting"))
+    deployment.add(
+        "delivery_commands",
+        command(delivery_event(1), dict.fromkeys(answers, "pending")),
+        command(delivery_event(2), {"later": "pending"}) | {"settings_id": "waiting"},
+    )
+    deployment.add("job_queue", *(job(n, 1, file) for n, file in enumerate(answers)), job(99, 2, "later"))
+    for file in answers:
+        deployment.add("delivery_lines", *lines(1, file, device_line("first"), device_line(file)))
+
+    results = deployment.run(platform_upload, transport=transport, batch_size=1)
+    assert rows(results, "job_id", "outcome", "batch_count") == [
+        *((0, "ok", 2), (1, "ok", 2), (2, "upload_retryable", 1)),
+        *((3, "upload_invalid_token", 1), (4, "upload_final", 1), (5, "upload_final", 1)),
+    ]
+    workspace = deployment.open()
+    receipts = rows(workspace.store.output("upload_receipts").where("batch_no = 1"), "job_id", "attempts", "error_code")
+    assert receipts == [(0, 1, None), (1, 3, None), (2, 6, 2), (3, 1, 190), (4, 2, 100), (5, 1, None)]
+    assert deployment.statuses()[1] == dict.fromkeys(answers, "failed") | {"fine": "delivered", "busy": "delivered"}
+    assert rows(workspace.table("job_queue"), "job_id") == [(99,)]
+
+
+def test_http_transport_posts_a_form_and_returns_the_error_body(monkeypatch):
+    sent = []
+
+    def answer(request, timeout):
+        sent.append(request)
+        if len(sent) == 1:
+            return io.BytesIO()
+        raise urllib.error.HTTPError(request.full_url, 400, "refused", {}, io.BytesIO(b'{"error":{"code":4}}'))
+
+    monkeypatch.setattr(urllib.request, "urlopen", answer)
+    transport = HttpTransport("https://ads.example/v1", bytes.hex)
+    assert transport("12/3", b"\xab", '{"a":"&é"}') is None
+    assert transport("1", b"\xab", "{}") == '{"error":{"code":4}}'
+    assert (sent[0].full_url, sent[0].headers["Authorization"]) == ("https://ads.example/v1/12%2F3/users", "Bearer ab")
+    assert parse_qs(sent[0].data.decode()) == {"payload": ['{"a":"&é"}']}
