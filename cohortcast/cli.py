@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 from types import UnionType
 
 from cohortcast import plans, streaming
-from cohortcast.operators.upload import Transport
+from cohortcast.operators.platform import Transport
 from cohortcast.session import build_session
 from cohortcast.sources.database import StateDatabase
 from cohortcast.sources.scratch import scratch_scope

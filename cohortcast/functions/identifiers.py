@@ -13,9 +13,14 @@ _PLACEHOLDER = {"email": hashlib.sha256(b"").hexdigest(), "maid": "00000000-0000
 AD_ACCOUNT_PREFIX = "act_"
 
 
+def lower_hex(text: Column) -> Column:
+    # The first call of lower() in a JVM spends seconds on loading Unicode tables.
+    return F.translate(text, "ABCDEF", "abcdef")
+
+
 def uuid_text(text: Column) -> Column:
     """A UUID in lower case; null if the text is none."""
-    return F.lower(F.when(text.rlike(_UUID), text))
+    return lower_hex(F.get(F.regexp_extract_all(text, F.lit(_UUID), 0), 0))
 
 
 def derived_uuid(seed: Column) -> Column:

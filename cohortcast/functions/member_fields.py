@@ -48,7 +48,8 @@ def plain_fields(birth_date: str, birth_year: str) -> list[Column]:
     """
     given_name = _lower("person_name.given_name")
     # The initial is one UTF-16 unit, and half a surrogate pair is encoded as a question mark.
-    initial = f"case octet_length(left(person_name.given_name, 1)) when 0 then null when 4 then '?' else left({given_name}, 1) end"
+    first_bytes = "octet_length(left(person_name.given_name, 1))"
+    initial = f"case {first_bytes} when 0 then null when 4 then '?' else left({given_name}, 1) end"
     values = {
         "birth_day": f"lpad(string(day({birth_date})), 2, '0')",
         "birth_month": f"lpad(string(month({birth_date})), 2, '0')",

@@ -6,8 +6,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.functions.identifiers import ad_account_id
-from cohortcast.functions.outcomes import is_true
+from cohortcast.functions.identifiers import ad_account_id, ad_account_number
+from cohortcast.functions.outcomes import first_match, is_true
 from cohortcast.functions.strict_json import parse_json
 from cohortcast.operators.skew import splittable, with_row_number
 
@@ -52,7 +52,37 @@ def account_choices(accounts: DataFrame) -> DataFrame:
     """Each user's selectable accounts, numbered: eligible ones first, then as a reader would sort names."""
     columns = ["user_id", "ad_account_id", "name", "supports_custom_audiences"]
     order = [F.desc("supports_custom_audiences"), F.collate("name", "UNICODE").asc_nulls_last(), "ad_account_id"]
-    return with_row_number(account_access(accounts.where("not excluded")).select(*columns), "list_no", order, ["user_id"])
+    choices = account_access(accounts.where("not excluded")).select(*columns)
+    return with_row_number(choices, "list_no", order, ["user_id"])
+
+
+def current_accounts(profiles: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Look up each stored profile's ad account by id, excluded or not, and name what has become of it."""
+    stored = profiles.select(
+        "profile_id",
+        "company_id",
+        "ad_account_id",
+        ad_account_number(F.col("ad_account_id")).alias("account_number"),
+        F.struct("ad_account_name", "business_id").alias("stored"),
+    )
+    finding = first_match(
+        {
+            "vanished": F.col("supports_custom_audiences").isNull(),
+            "ineligible": ~F.col("supports_custom_audiences"),
+            "moved": ~F.col("business_id").eqNullSafe(F.col("stored.business_id")),
+            "renamed": ~F.col("name").eqNullSafe(F.col("stored.ad_account_name")),
+        },
+        otherwise="unchanged",
+    )
+    return stored.join(accounts.drop("ad_account_id"), "account_number", "left").select(
+        "profile_id",
+        "company_id",
+        "ad_account_id",
+        finding.alias("finding"),
+        F.col("name").alias("ad_account_name"),
+        "business_id",
+        "business_name",
+    )
 
 
 def custom_audiences(api_objects: DataFrame, how: str = "inner") -> DataFrame:

@@ -13,16 +13,17 @@ from cohortcast.functions.outcomes import or_zero, totals
 from cohortcast.functions.strict_json import evaluate_once
 from cohortcast.operators.batches import (
     BATCH_SIZE,
-    assemble_batches,
-    block_offsets,
-    group_by_audience,
-    member_blocks,
+    MEMBERS_PER_PART,
+    audience_batches,
+    has_hot_file,
     render_batches,
+    with_shard,
 )
 from cohortcast.operators.commands import DELIVERED, command_files, with_connection
 from cohortcast.operators.events import CONNECTION_CREATED, SUBSCRIPTION_DELIVERY
 from cohortcast.operators.members import ANY_FILE, any_file
 from cohortcast.operators.skew import splittable, with_running_total
+from cohortcast.sources.scratch import materialize
 
 DELIVERY = ["audience_id", "event_revision"]
 
@@ -55,15 +56,25 @@ def audience_rows(files: DataFrame, members: DataFrame, *values: Column | str) -
 
 
 def member_table(files: DataFrame, members: DataFrame) -> DataFrame:
-    """Every audience's hashed members with their origin, grouped by audience."""
+    """Every audience's hashed members with their origin, sorted into contiguous runs per audience.
+
+    An audience with very many or very long files is spread over several tasks, and so several runs.
+    """
     origin = [*DELIVERY, "file_name", "snapshot_id", "source_no", "file_status"]
-    rows = audience_rows(files, members, "source_no", *FIELDS).select(*origin, *FIELDS)
-    return group_by_audience(rows, "source_no").select(*origin, *hashed_fields())
+    sharded = materialize(with_shard(files.withColumn("use", F.xxhash64("event_revision", *ANY_FILE)), "use"))
+    return (
+        audience_rows(sharded, members, "source_no", *FIELDS)
+        .repartition("audience_id", "shard", F.expr(f"source_no div {MEMBERS_PER_PART}"))
+        .sortWithinPartitions("audience_id")
+        .select(*origin, *hashed_fields())
+    )
 
 
 def field_coverage(files: DataFrame, members: DataFrame) -> DataFrame:
     """Per audience and match field, how many of the members carry it."""
-    per_file = members.groupBy(*ANY_FILE).agg(F.count("*").alias("member_count"), *(F.count(f).alias(f) for f in FIELDS))
+    per_file = members.groupBy(*ANY_FILE).agg(
+        F.count("*").alias("member_count"), *(F.count(f).alias(f) for f in FIELDS)
+    )
     coded = [F.col(name).alias(code) for name, code in FIELD_CODES.items()]
     return (
         splittable(per_file)
@@ -71,7 +82,9 @@ def field_coverage(files: DataFrame, members: DataFrame) -> DataFrame:
         .groupBy("audience_id")
         .agg(*totals("member_count", *FIELDS))
         .unpivot(["audience_id", "member_count"], coded, "field_code", "filled_count")
-        .selectExpr("audience_id", "field_code", "member_count", "filled_count", "filled_count / member_count as filled_share")
+        .selectExpr(
+            "audience_id", "field_code", "member_count", "filled_count", "filled_count / member_count as filled_share"
+        )
     )
 
 
@@ -109,7 +122,8 @@ def estimated_reach(sketches: DataFrame) -> DataFrame:
     total = sketches.select(F.lit("total"), F.lit(""), *_merged_sketches())
     # Merging a sketch with itself drops what it remembers of the order in which the values came.
     estimates = (
-        f"hll_sketch_estimate(hll_union({field}_sketch, {field}_sketch)) as approx_{field}s" for field in IDENTIFIER_FIELDS
+        f"hll_sketch_estimate(hll_union({field}_sketch, {field}_sketch)) as approx_{field}s"
+        for field in IDENTIFIER_FIELDS
     )
     return audiences.union(total).selectExpr("level", "audience_id", "member_count", *estimates)
 
@@ -128,7 +142,9 @@ def first_deliveries(distinct: DataFrame) -> DataFrame:
 
 def growth(distinct: DataFrame, first: DataFrame) -> DataFrame:
     """What each delivery added to its audience, and the audience's size after it."""
-    held = distinct.groupBy(*DELIVERY).agg(F.sum("copies").alias("member_count"), F.count("*").alias("distinct_members"))
+    held = distinct.groupBy(*DELIVERY).agg(
+        F.sum("copies").alias("member_count"), F.count("*").alias("distinct_members")
+    )
     added = first.groupBy(*DELIVERY).agg(F.count("*").alias("new_members"))
     deliveries = held.join(added, DELIVERY, "left").select(*held.columns, *or_zero("new_members"))
     return with_running_total(deliveries, "audience_size", F.col("new_members"), ["event_revision"], ["audience_id"])
@@ -144,14 +160,8 @@ def place_files(files: DataFrame, sizes: DataFrame) -> DataFrame:
 
 def regrouped_payloads(placed: DataFrame, members: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Each audience's whole member list as full batches that ignore the borders between files."""
-    blocks = member_blocks(members, ANY_FILE, "source_no")
-    offsets = (
-        splittable(block_offsets(blocks, ANY_FILE))
-        .join(placed, ANY_FILE)
-        .selectExpr(*ANY_FILE, "block", "audience_id", "start + offset as offset")
-    )
-    batches = assemble_batches(blocks, offsets, ANY_FILE, ["audience_id"], batch_size)
-    return render_batches(group_by_audience(batches, f"batch_no * {batch_size}", "batch_no"))
+    lists = placed.withColumn("shard", F.lit(0))
+    return render_batches(audience_batches(members, lists, [], has_hot_file(placed), batch_size))
 
 
 def batch_revisions(placed: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:

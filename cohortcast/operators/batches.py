@@ -2,9 +2,8 @@
 
 No task ever holds a file. Members are first packed into *blocks* of neighbouring positions. Only the
 block sizes are summed up along the file, which tells each block the number of its first member.
-Blocks are then sliced at the batch borders, and the slices of a batch are put together::
-
-    members -> pack_blocks -> block_offsets -> assemble_batches -> render_batches
+Blocks are then sliced at the batch borders, and the slices of a batch are put together. Members are
+parsed once and shuffled twice in their plain form; they are hashed only when a batch is rendered.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,13 +18,18 @@ from cohortcast.functions.member_fields import (
     upload_row_text,
     upload_rows,
 )
+from cohortcast.operators.members import ANY_FILE
+from cohortcast.operators.skew import splittable, with_group_values
 
 # The most members that the platform accepts in one request.
 BATCH_SIZE = 10_000
 
 # A block spans 2 ** 13 positions. Positions are unique in a file, so that also bounds its members.
 _BLOCK_BITS = 13
-_MEMBERS_PER_PART = 50_000
+# One task writes no more of an audience than this many files, and this many members of each.
+FILES_PER_SHARD = 50
+MEMBERS_PER_PART = 50_000
+_HOT_FILE_USES = 1000
 
 
 def pack_blocks(rows: DataFrame, file_key: list[str], position: str, *content: Column | str) -> DataFrame:
@@ -47,13 +51,23 @@ def block_offsets(blocks: DataFrame, file_key: list[str]) -> DataFrame:
     """For each block its ``offset``: how many members of the file come before it."""
     earlier = Window.partitionBy(*file_key).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     sizes = blocks.select(*file_key, "block", F.size("members").alias("size"))
-    return sizes.select(*file_key, "block", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("offset"))
+    offsets = sizes.select(*file_key, "block", F.zeroifnull(F.sum("size").over(earlier)).alias("offset"))
+    return _opaque(offsets)
+
+
+def _opaque(offsets: DataFrame) -> DataFrame:
+    """The same rows behind a generator, across which Catalyst neither pushes nor infers filters.
+
+    The blocks are read for their sizes and for their members. If a filter reached only one of the two
+    readers, they could not share a shuffle and every line would be parsed twice.
+    """
+    return offsets.selectExpr("inline(array(struct(*)))")
 
 
 def _place(blocks: DataFrame, offsets: DataFrame, file_key: list[str]) -> DataFrame:
     # The offsets travel to where the blocks already are. Spark would guess the blocks to be small.
-    placed = blocks.join(offsets.hint("shuffle_hash"), [*file_key, "block"])
-    return placed.withColumn("members", F.sort_array("members"))
+    in_order = blocks.withColumn("members", F.sort_array("members"))
+    return in_order.join(_opaque(offsets).hint("shuffle_hash"), [*file_key, "block"])
 
 
 def number_members(blocks: DataFrame, file_key: list[str], batch_size: int = BATCH_SIZE) -> DataFrame:
@@ -69,42 +83,65 @@ def number_members(blocks: DataFrame, file_key: list[str], batch_size: int = BAT
     )
 
 
-def assemble_batches(
-    blocks: DataFrame, offsets: DataFrame, file_key: list[str], list_key: list[str], batch_size: int = BATCH_SIZE
-) -> DataFrame:
-    """One row per ``list_key`` and ``batch_no``, with the batch's ``members`` in order.
-
-    ``offsets`` places blocks in member lists: it has the file key, ``block``, the list key and the
-    block's ``offset`` in that list. A block may stand in many lists, and a list may span many files.
-    """
-    offset, start = F.col("offset"), F.col("batch_no") * batch_size
-    reached = F.expr(f"sequence(offset div {batch_size}, (offset + size(members) - 1) div {batch_size})")
-    skipped = F.greatest(start - offset, F.lit(0))
-    members = F.slice("members", (skipped + 1).cast("int"), (start + batch_size - offset - skipped).cast("int"))
-    slices = (
-        _place(blocks, offsets, file_key)
-        .withColumn("batch_no", F.explode(reached))
-        .select(*list_key, "batch_no", F.struct(offset, members.alias("members")).alias("slice"))
+def _slices(placed: DataFrame, columns: list[str], batch_size: int) -> DataFrame:
+    """Cut placed blocks at the batch borders: one ``slice`` per block and ``batch_no``."""
+    reached = f"explode(sequence(offset div {batch_size}, (offset + size(members) - 1) div {batch_size})) as batch_no"
+    skipped = f"greatest(batch_no * {batch_size} - offset, 0)"
+    members = f"slice(members, int({skipped} + 1), int((batch_no + 1) * {batch_size} - offset - {skipped}))"
+    return placed.selectExpr("*", reached).selectExpr(
+        *columns, "batch_no", f"struct(offset, {members} as members) as slice"
     )
-    in_order = F.flatten(F.sort_array(F.collect_list("slice"))["members"])
-    return slices.groupBy(*list_key, "batch_no").agg(in_order.alias("members"))
+
+
+def _assemble(slices: DataFrame, key: list[str]) -> DataFrame:
+    in_order = F.expr("flatten(sort_array(collect_list(slice)).members) as members")
+    return slices.groupBy(*key, "batch_no").agg(in_order)
 
 
 def file_batches(members: DataFrame, file_key: list[str], position: str, batch_size: int = BATCH_SIZE) -> DataFrame:
-    """Cut every file's plain members into batches; only the last batch of a file is smaller."""
+    """One row per file and ``batch_no`` with its plain ``members`` in order; only a file's last is smaller."""
     blocks = member_blocks(members, file_key, position)
-    return assemble_batches(blocks, block_offsets(blocks, file_key), file_key, file_key, batch_size)
+    placed = _place(blocks, block_offsets(blocks, file_key), file_key)
+    return _assemble(_slices(placed, file_key, batch_size), file_key)
+
 
+def with_shard(uses: DataFrame, use_id: str) -> DataFrame:
+    """Add ``shard``, which cuts the files sent to one audience into groups of about ``FILES_PER_SHARD``."""
+    counted = with_group_values(uses, ["audience_id"], use_id, _uses=(F.sum, F.lit(1)))
+    return counted.selectExpr(*uses.columns, f"pmod(xxhash64({use_id}), ceil(_uses / {FILES_PER_SHARD})) as shard")
 
-def group_by_audience(rows: DataFrame, member_no: str, *order: str) -> DataFrame:
-    """Bring each audience's rows together, splitting the audiences that are too large for one task.
 
-    Long member lists are cut by ``member_no``, the SQL for how far into its list a row lies. Adaptive
-    execution splits what is then still too large. Written like this, an audience is a few contiguous
-    runs that a filter finds by the Parquet statistics; a folder each would mean millions of tiny files.
+def has_hot_file(uses: DataFrame) -> bool:
+    """Whether any file is used so often that one task should not serve all its uses. Runs a job."""
+    return not uses.groupBy(*ANY_FILE).count().where(f"count > {_HOT_FILE_USES}").isEmpty()
+
+
+def audience_batches(
+    members: DataFrame, uses: DataFrame, list_key: list[str], hot_file: bool, batch_size: int = BATCH_SIZE
+) -> DataFrame:
+    """Batches of member lists that are made of files, with each audience's batches lying together.
+
+    A row of ``uses`` puts the file ``ANY_FILE`` into the list ``list_key`` of an ``audience_id`` and
+    ``shard``, behind ``start`` other members. A file may stand in many lists, and a list may span many
+    files. Written out, an audience is one contiguous run per shard and part, which a filter finds by
+    the Parquet statistics; a folder for each would mean millions of tiny files.
     """
-    parts = rows.selectExpr("*", f"({member_no}) div {_MEMBERS_PER_PART} as _part")
-    return parts.hint("rebalance", "audience_id", "_part").sortWithinPartitions("audience_id", *order).drop("_part")
+    key, file_key = ["audience_id", "shard", *list_key], ["source_id", "file"]
+    # Constant key columns would be dropped from the join, which then would not match the blocks' shuffle.
+    members, uses = (frame.withColumn("file", F.struct(*ANY_FILE[1:])) for frame in (members, uses))
+    blocks = member_blocks(members, file_key, "source_no")
+    offsets = block_offsets(blocks, file_key)
+    offsets = (splittable(offsets) if hot_file else offsets).join(uses, file_key)
+    offsets = offsets.selectExpr(*dict.fromkeys([*file_key, *key]), "block", "start + offset as offset")
+    if hot_file:
+        # Salting: a block is first copied to many tasks, and each serves a share of its lists.
+        offsets = offsets.withColumn("copy", F.pmod(F.xxhash64(*key, "offset"), F.lit(_HOT_FILE_USES)))
+        blocks = _place(blocks, offsets.select(*file_key, "block", "copy").distinct(), file_key)
+        file_key = [*file_key, "copy"]
+    slices = _slices(_place(blocks, offsets, file_key), key, batch_size)
+    parts = slices.selectExpr("*", f"batch_no * {batch_size} div {MEMBERS_PER_PART} as part")
+    batches = _assemble(parts.repartition("audience_id", "shard", "part"), [*key, "part"])
+    return batches.sortWithinPartitions(*key, "batch_no").drop("shard", "part")
 
 
 def _with_batch_mask(batches: DataFrame) -> DataFrame:

@@ -125,8 +125,7 @@ def with_statuses(commands: DataFrame, statuses: DataFrame) -> DataFrame:
 def merge_commands(stored: DataFrame, fresh: DataFrame, now: datetime, how: str = "full") -> DataFrame:
     """Upsert ``fresh`` commands and label each row with its ``action``.
 
-    A known revision takes only the fresh status; its payload, settings and creation time stay. With
-    ``how="right"`` the untouched rows are left out.
+    A known revision takes only the fresh status; its payload, settings and creation time stay.
     """
     new = fresh.selectExpr("event_revision", "struct(payload, settings_id, status) as new")
     is_kept = F.col("new").isNull()
@@ -141,6 +140,11 @@ def merge_commands(stored: DataFrame, fresh: DataFrame, now: datetime, how: str
     )
 
 
+def upserted_commands(stored: DataFrame, fresh: DataFrame, now: datetime) -> DataFrame:
+    """Only the rows that ``merge_commands`` inserts or updates, as they are to be stored."""
+    return merge_commands(stored, fresh, now, "right").drop("action")
+
+
 def overwrite_invalid_tokens(commands: DataFrame, connections: DataFrame, invalid_profiles: DataFrame) -> DataFrame:
     """All commands, with a failure status for those that have pending files and one of these profiles."""
     invalid = invalid_profiles.select("profile_id", F.lit(True).alias("invalid"))

@@ -5,31 +5,24 @@ from pyspark.sql import functions as F
 
 from cohortcast.functions.member_fields import schema_codes
 from cohortcast.functions.outcomes import or_zero, totals
-from cohortcast.operators.batches import (
-    BATCH_SIZE,
-    assemble_batches,
-    block_offsets,
-    group_by_audience,
-    member_blocks,
-    render_batches,
-)
+from cohortcast.operators.batches import BATCH_SIZE, audience_batches, has_hot_file, render_batches, with_shard
 from cohortcast.operators.commands import COMMAND_FILE, DELIVERED, FAILED
 from cohortcast.operators.events import SUBSCRIPTION_DELIVERY
 from cohortcast.operators.jobs import OK
-from cohortcast.operators.members import ANY_FILE, DATASET_FILE, SUBSCRIPTION_FILE, all_members, any_file
+from cohortcast.operators.members import DATASET_FILE, SUBSCRIPTION_FILE, all_members, any_file
 from cohortcast.operators.skew import splittable
 
 SENT_COUNTS = ["batch_count", "member_count", "email_count", "maid_count"]
-_JOB = ["job_id", "audience_id", "event_revision", "dataset_id", "snapshot_id"]
+_JOB = ["job_id", "event_revision", *DATASET_FILE]
 
 
 def subscription_files(checked: DataFrame) -> DataFrame:
-    """The subscription files of the jobs that passed their checks."""
+    """The file of each subscription job that passed its checks."""
     return checked.where(f"outcome = '{OK}' and payload_type = '{SUBSCRIPTION_DELIVERY}'").select(*SUBSCRIPTION_FILE)
 
 
 def dataset_files(checked: DataFrame) -> DataFrame:
-    """The dataset files of the jobs that passed their checks."""
+    """The file of each dataset job that passed its checks."""
     return checked.where(f"outcome = '{OK}' and payload_type != '{SUBSCRIPTION_DELIVERY}'").select(*DATASET_FILE)
 
 
@@ -41,15 +34,17 @@ def job_payloads(
     Only the files of passed jobs are parsed, and each of them once, however many jobs ask for it.
     ``carried`` names further job columns to keep.
     """
-    if lines is not None:
-        lines = lines.join(subscription_files(checked), SUBSCRIPTION_FILE, "left_semi")
-    if rows is not None:
-        rows = rows.join(dataset_files(checked), DATASET_FILE, "left_semi")
-    blocks = member_blocks(all_members(lines, rows), ANY_FILE, "source_no")
-    jobs = checked.where(F.col("outcome") == OK).withColumns(any_file(F.col("payload_type") == SUBSCRIPTION_DELIVERY))
-    offsets = splittable(block_offsets(blocks, ANY_FILE)).join(jobs.select(*ANY_FILE, *_JOB, *carried), ANY_FILE)
-    batches = assemble_batches(blocks, offsets, ANY_FILE, [*_JOB, "file_name", *carried], batch_size)
-    return render_batches(group_by_audience(batches, f"batch_no * {batch_size}", "job_id", "batch_no"))
+    file = any_file(F.col("payload_type") == SUBSCRIPTION_DELIVERY)
+    jobs = checked.where(F.col("outcome") == OK).withColumns(file | {"start": F.lit(0)})
+    hot_file = has_hot_file(jobs)
+
+    def only(content: DataFrame | None, files: DataFrame) -> DataFrame | None:
+        wanted = splittable(files.distinct()) if hot_file else files
+        return None if content is None else content.join(wanted, files.columns, "left_semi")
+
+    members = all_members(only(lines, subscription_files(checked)), only(rows, dataset_files(checked)))
+    batches = audience_batches(members, with_shard(jobs, "job_id"), [*_JOB, *carried], hot_file, batch_size)
+    return render_batches(batches)
 
 
 def fail_jobs(checked: DataFrame, failures: DataFrame, key: list[str]) -> DataFrame:

@@ -27,7 +27,6 @@ REQUIRED_MEMBERS = {
     CONNECTION_CREATED: {"connection_id": "connection_id"},
 }
 _JSON_KEYS = {column: key for members in REQUIRED_MEMBERS.values() for column, key in members.items()}
-EVENT_IDS = list(_JSON_KEYS)
 
 PAGE_SIZE = 100
 

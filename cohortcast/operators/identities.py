@@ -47,7 +47,9 @@ def identity_reach(files: DataFrame, members: DataFrame) -> DataFrame:
     )
     known = _with_identity(held.select("audience_id", "identifier").dropna(), pairs)
     reached = known.select("audience_id", "identity").distinct()
-    exclusive = reached.groupBy("identity").agg(F.min("audience_id").alias("audience_id"), F.count("*").alias("audiences"))
+    exclusive = reached.groupBy("identity").agg(
+        F.min("audience_id").alias("audience_id"), F.count("*").alias("audiences")
+    )
     counts = (
         reached.selectExpr("audience_id", "1 as identity_count", "0 as exclusive_identities")
         .union(exclusive.where("audiences = 1").selectExpr("audience_id", "0", "1"))

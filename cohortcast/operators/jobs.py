@@ -7,9 +7,9 @@ from cohortcast.functions.canonical_json import canonical_json
 from cohortcast.functions.outcomes import first_match
 from cohortcast.functions.strict_json import evaluate_once, parse_json
 from cohortcast.operators.commands import decode_commands, with_connection
-from cohortcast.operators.events import CONNECTION_CREATED, SUBSCRIPTION_DELIVERY
+from cohortcast.operators.events import SUBSCRIPTION_DELIVERY
 from cohortcast.operators.profiles import has_half_audience
-from cohortcast.operators.skew import splittable, with_position
+from cohortcast.operators.skew import with_position, with_running_max
 
 OK = "ok"
 _RETRY_TYPE = "file"
@@ -107,21 +107,17 @@ def recover_snapshot_ids(checked: DataFrame, listings: DataFrame) -> DataFrame:
     A snapshot event names it. For a connection's history it is the newest snapshot that listed the
     file before the command was made.
     """
-    jobs = checked.where("outcome = 'no_snapshot_id'")
-    request = ["dataset_id", "file_name", "commanded_at"]
-    catalogue = listings.where("snapshot_id is not null").select("dataset_id", "file_name", "file_time", "snapshot_id")
-    newest = (
-        jobs.where(F.col("payload_type") == CONNECTION_CREATED)
-        .select(*request)
-        .distinct()
-        .join(catalogue, ["dataset_id", "file_name"])
-        .where("file_time < commanded_at")
-        .groupBy(*request)
-        .agg(F.max(F.struct("file_time", "snapshot_id"))["snapshot_id"].alias("listed_snapshot_id"))
+    file = ["dataset_id", "file_name"]
+    jobs = checked.where("outcome = 'no_snapshot_id'").withColumn("moment", F.col("commanded_at"))
+    catalogue = listings.dropna(subset=["dataset_id", "snapshot_id"]).selectExpr(
+        *file, "file_time as moment", "struct(file_time, snapshot_id) as listed"
     )
+    # Jobs and listings share one timeline per file, on which a job comes before a listing of its own instant.
+    timeline = jobs.unionByName(catalogue, allowMissingColumns=True)
     return (
-        jobs.join(splittable(newest), request, "left")
-        .withColumn("snapshot_id", F.coalesce("event_snapshot_id", "listed_snapshot_id"))
+        with_running_max(timeline, "newest", F.col("listed"), ["moment", F.asc_nulls_last("job_id")], file)
+        .where("job_id is not null")
+        .withColumn("snapshot_id", F.coalesce("event_snapshot_id", "newest.snapshot_id"))
         .withColumn("payload", F.when(F.col("snapshot_id").isNotNull(), job_payload()))
         .select("job_id", "event_revision", "file_name", "snapshot_id", "payload")
     )

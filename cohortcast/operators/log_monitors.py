@@ -50,7 +50,9 @@ def active_hours(logs: DataFrame) -> DataFrame:
 def heartbeat_hours(logs: DataFrame) -> DataFrame:
     """Every hour from a stage's first worker record to its last, silent ones included, with ``notify``."""
     hour = F.floor(minute_of("logged_at") / 60).alias("hour")
-    lifetime = logs.where("log_group = 'worker'").groupBy("stage").agg(F.min(hour).alias("first"), F.max(hour).alias("last"))
+    lifetime = logs.where("log_group = 'worker'").groupBy("stage").agg(
+        F.min(hour).alias("first"), F.max(hour).alias("last")
+    )
     span_start = F.col("span") * SPAN_TICKS
     hours = F.sequence(F.greatest("first", span_start), F.least("last", span_start + SPAN_TICKS - 1))
     states = (

@@ -24,7 +24,9 @@ _BATCH_POSTED = r"posting (\d{1,9}) members to audience (\S+)"
 _REQUEST_FAILED = r"platform request failed\. retries=(\d{1,9}) body=(.*)"
 
 _RECORD_MEMBERS = ["level", "logger_name", "message", "stack_trace"]
-_ACCESS_MEMBERS = ["requestId", "ip", "requestTime", "httpMethod", "resourcePath", "protocol", "status", "responseLength"]
+_ACCESS_MEMBERS = [
+    "requestId", "ip", "requestTime", "httpMethod", "resourcePath", "protocol", "status", "responseLength"
+]
 
 
 def _with_entry(logs: DataFrame, members: list[str]) -> DataFrame:
@@ -99,9 +101,8 @@ def delivery_reports(logs: DataFrame, stage: str = MAIN_STAGE) -> DataFrame:
     """The logged result of each attempt to deliver a file."""
     staged = logs.where(F.col("stage") == stage)
     reports = _matching(staged, ". revision=", _DELIVERY_RESULT, "result", "revision", "file_name")
-    return reports.selectExpr(
-        "log_id", "logged_at", "try_cast(revision as bigint) as event_revision", "file_name", "result = 'failed' as failed"
-    ).where("event_revision is not null")
+    typed = ["try_cast(revision as bigint) as event_revision", "file_name", "result = 'failed' as failed"]
+    return reports.selectExpr("log_id", "logged_at", *typed).where("event_revision is not null")
 
 
 def latest_reports(reports: DataFrame) -> DataFrame:

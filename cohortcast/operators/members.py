@@ -37,7 +37,9 @@ def line_members(lines: DataFrame, *extra: Column, envelope: str | None = "data"
     parsed, line = parse_json(lines, "line")
     record = line[envelope] if envelope else line
     records = parsed.where(line.is_valid()).select("*", F.inline(F.array(record.members(_LINE_FIELDS))))
-    born = records.withColumns({"_date": iso_instant_date("birthdate"), "_year": record["birth_year"].integer("birth_year")})
+    born = records.withColumns(
+        {"_date": iso_instant_date("birthdate"), "_year": record["birth_year"].integer("birth_year")}
+    )
     return born.select(*(name for name in lines.columns if name != "line"), *plain_fields("_date", "_year"), *extra)
 
 

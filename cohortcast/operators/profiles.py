@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.functions.identifiers import ad_account_number
+from cohortcast.functions.identifiers import ad_account_number, lower_hex
 from cohortcast.functions.outcomes import is_true
 from cohortcast.operators.accounts import objects_of, valid_tokens
 from cohortcast.operators.skew import splittable, with_row_number
@@ -30,7 +30,7 @@ def marketplace_profiles(api_objects: DataFrame) -> DataFrame:
 def with_token(stored: DataFrame, api_objects: DataFrame) -> DataFrame:
     """Add ``token_valid`` and ``token_user_id`` to stored profiles. Tokens are matched, never decrypted."""
     return (
-        stored.withColumn("token_id", F.translate(F.hex("token_encrypted"), "ABCDEF", "abcdef"))
+        stored.withColumn("token_id", lower_hex(F.hex("token_encrypted")))
         .join(valid_tokens(api_objects), "token_id", "left")
         .selectExpr(*stored.columns, "token is not null as token_valid", "token.user_id as token_user_id")
     )
@@ -101,7 +101,9 @@ def search_profiles(stored: DataFrame, *conditions: DataFrame | None) -> DataFra
 
 def violations(marketplace: DataFrame, stored: DataFrame) -> DataFrame:
     """One row per profile and broken rule, including all reasons for which the list drops a profile."""
-    listed = marketplace.select("profile_id", F.col("company_id").alias("listed_company"), has_known_status().alias("known"))
+    listed = marketplace.select(
+        "profile_id", F.col("company_id").alias("listed_company"), has_known_status().alias("known")
+    )
     kept = stored.select("profile_id", "company_id", has_half_audience().alias("half"))
     is_listed, is_stored = F.col("known").isNotNull(), F.col("half").isNotNull()
     rules = {
@@ -112,6 +114,6 @@ def violations(marketplace: DataFrame, stored: DataFrame) -> DataFrame:
         "company_mismatch": is_listed & is_stored & ~F.col("company_id").eqNullSafe(F.col("listed_company")),
     }
     broken = F.array_compact(F.array(*(F.when(condition, name) for name, condition in rules.items())))
-    return kept.join(listed, "profile_id", "full").select(
-        "profile_id", F.explode(broken).alias("violation"), F.coalesce("company_id", "listed_company").alias("company_id")
-    )
+    company_id = F.coalesce("company_id", "listed_company").alias("company_id")
+    both = kept.join(listed, "profile_id", "full")
+    return both.select("profile_id", F.explode(broken).alias("violation"), company_id)

@@ -39,7 +39,9 @@ def command_progress(commands: DataFrame, jobs: DataFrame) -> DataFrame:
     return (
         with_file_counts(commands)
         .join(queued, "event_revision", "left")
-        .select("event_revision", "payload_type", "settings_id", *FILE_COUNTS, *or_zero("queued_jobs"), state.alias("state"))
+        .select(
+            "event_revision", "payload_type", "settings_id", *FILE_COUNTS, *or_zero("queued_jobs"), state.alias("state")
+        )
     )
 
 
@@ -97,7 +99,8 @@ def token_impact(commands: DataFrame, connections: DataFrame, profiles: DataFram
     """What each profile without a valid token holds up, and the newest profile that could stand in."""
     newest_valid = F.when(F.col("token_valid"), F.struct(-F.unix_micros("created_at"), "profile_id"))
     account = ["company_id", "ad_account_id"]
-    expired = with_group_values(profiles, account, "profile_id", stand_in=(F.min, newest_valid)).where("not token_valid")
+    with_stand_in = with_group_values(profiles, account, "profile_id", stand_in=(F.min, newest_valid))
+    expired = with_stand_in.where("not token_valid")
     connected = connections.groupBy("profile_id").agg(F.count("*").alias("connection_count"))
     held_up = (
         with_connection(with_file_counts(commands).where("pending_files + failed_files > 0"), connections)
@@ -156,7 +159,9 @@ def file_latencies(commands: DataFrame, reports: DataFrame) -> DataFrame:
     return (
         command_files(commands, "payload_type", "created_at")
         .join(successes, COMMAND_FILE)
-        .select(*COMMAND_FILE, "payload_type", "delivered_at", "failures_before", (micros / 1e6).alias("latency_seconds"))
+        .select(
+            *COMMAND_FILE, "payload_type", "delivered_at", "failures_before", (micros / 1e6).alias("latency_seconds")
+        )
     )
 
 

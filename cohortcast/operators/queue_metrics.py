@@ -2,10 +2,10 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.functions.strict_json import evaluate_once, parse_json
+from cohortcast.functions.strict_json import Json, evaluate_once, parse_json
 from cohortcast.operators.events import SNAPSHOT_APPENDED, SUBSCRIPTION_DELIVERY
 from cohortcast.operators.skew import with_position
 
@@ -21,6 +21,16 @@ _BREAKDOWNS = {
 EXPORT_GROUP_SIZE = 1000
 
 
+def _breakdown(event: Json, stage: str) -> Column:
+    """The metric and the dimensions under which a command's jobs are counted, if any."""
+    choices = []
+    for kind, (name, dimension, member) in _BREAKDOWNS.items():
+        dimensions = F.concat(F.lit(f"{dimension}:"), event["payload"][member].string(), F.lit(f",Stage:{stage}"))
+        metric = F.struct(F.lit(name).alias("metric_name"), dimensions.alias("dimensions"))
+        choices.append(F.when(event["payload_type"].string() == kind, metric))
+    return F.coalesce(*choices)
+
+
 def queue_sizes(queue: DataFrame, commands: DataFrame, stage: str) -> DataFrame:
     """Job count and newest job per metric and dimensions. The total is there even for an empty queue.
 
@@ -33,28 +43,15 @@ def queue_sizes(queue: DataFrame, commands: DataFrame, stage: str) -> DataFrame:
         .agg(F.count("*").alias("jobs"), F.max("job_id").alias("job_id"))
     )
     parsed, event = parse_json(commands, "payload")
-    stage_dimension = f"Stage:{stage}"
-    metric = F.coalesce(
-        *(
-            F.when(
-                event["payload_type"].string() == kind,
-                F.struct(
-                    F.lit(name).alias("metric_name"),
-                    F.concat(F.lit(f"{label}:"), event["payload"][key].string(), F.lit(f",{stage_dimension}")).alias("dimensions"),
-                ),
-            )
-            for kind, (name, label, key) in _BREAKDOWNS.items()
-        )
-    )
     breakdowns = (
-        evaluate_once(parsed, "metric", metric)
+        evaluate_once(parsed, "metric", _breakdown(event, stage))
         .select("event_revision", "metric.*")
         .where("dimensions is not null")
         .join(per_revision, "event_revision")
         .groupBy("metric_name", "dimensions")
         .agg(F.sum("jobs").cast("double").alias("metric_value"), F.max("job_id").alias("newest_job_id"))
     )
-    total = queue.select(F.lit(TOTAL_METRIC), F.lit(stage_dimension), F.count("*").cast("double"), F.max("job_id"))
+    total = queue.select(F.lit(TOTAL_METRIC), F.lit(f"Stage:{stage}"), F.count("*").cast("double"), F.max("job_id"))
     return breakdowns.union(total)
 
 

@@ -23,21 +23,25 @@ def _is_finite() -> Column:
 
 
 def minute_sizes(points: DataFrame) -> DataFrame:
-    """The mean queue size per stage and ``minute``, from the points that came in time. Works on streams."""
+    """Per stage and ``minute`` the number and the sum of the queue sizes that came in time."""
     in_time = F.unix_micros("ingested_at") - F.unix_micros("ts") <= EVALUATION_DELAY_SECONDS * 1_000_000
     return (
         points.where((F.col("metric_name") == TOTAL_METRIC) & _is_finite() & in_time)
         .groupBy("stage", minute_of("ts").alias("minute"))
-        .agg(F.count("*").alias("point_count"), F.avg("metric_value").alias("queue_size"))
+        .agg(F.count("*").alias("point_count"), F.sum("metric_value").alias("size_sum"))
     )
 
 
+def _with_mean(minutes: DataFrame) -> DataFrame:
+    return minutes.selectExpr("*", "size_sum / point_count as queue_size")
+
+
 def evaluate(minutes: DataFrame, spans: DataFrame | None = None) -> DataFrame:
     """Add the five-minute change and the monitors' verdicts, which are null without a full window.
 
     ``spans`` limits the evaluation to some (``stage``, ``span``) pairs.
     """
-    series = with_spans(minutes, "minute", LOOK_BACK_MINUTES)
+    series = with_spans(_with_mean(minutes), "minute", LOOK_BACK_MINUTES)
     if spans is not None:
         series = series.join(spans, ["stage", "span"], "left_semi")
     timeline, full = in_span("minute"), F.col("full_window")
@@ -105,7 +109,7 @@ def notifications(evaluated: DataFrame) -> DataFrame:
 def episodes(evaluated: DataFrame, points: DataFrame) -> DataFrame:
     """Each unbroken stretch of alerting minutes, with the subscription or connection furthest behind."""
     name, value = F.col("metric_name"), F.col("metric_value")
-    target = F.when(name == SUBSCRIPTION_METRIC, F.col("subscription_id")).when(name == CONNECTION_METRIC, F.col("connection_id"))
+    target = F.when(name == SUBSCRIPTION_METRIC, F.col("subscription_id")).otherwise(F.col("connection_id"))
     largest = (
         points.where(name.isin(SUBSCRIPTION_METRIC, CONNECTION_METRIC) & target.isNotNull() & _is_finite())
         .groupBy("stage", minute_of("ts").alias("minute"))
@@ -146,7 +150,8 @@ def drain_forecast(minutes: DataFrame) -> DataFrame:
     at_hour_end = F.avg("queue_size") + trend * (60 - F.avg(of_hour))
     slope, size = F.col("slope_per_minute"), F.col("forecast_size")
     return (
-        minutes.groupBy("stage", start_of(F.col("minute") - of_hour).alias("hour_start"))
+        _with_mean(minutes)
+        .groupBy("stage", start_of(F.col("minute") - of_hour).alias("hour_start"))
         .agg(
             F.count("*").alias("minute_count"),
             settled(trend).alias("slope_per_minute"),

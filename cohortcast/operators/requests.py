@@ -124,7 +124,9 @@ def judge_enable_requests(api_objects: DataFrame, marketplace: DataFrame, stored
     return (
         _profile_requests(api_objects, "enable_request", marketplace)
         .join(profiles, "profile_id", "left")
-        .select("request_id", "profile_id", outcome.alias("outcome"), F.col("status").alias("old_status"), "ad_account_id")
+        .select(
+            "request_id", "profile_id", outcome.alias("outcome"), F.col("status").alias("old_status"), "ad_account_id"
+        )
         .withColumn("new_status", F.when(F.col("outcome") == "ok", ENABLED).otherwise(F.col("old_status")))
     )
 

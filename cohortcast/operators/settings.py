@@ -30,10 +30,12 @@ def resolve_audiences(events: DataFrame, settings: DataFrame, audiences: DataFra
     """
     stored = settings.selectExpr("settings_id", "audience_id as stored_id")
     existing = audiences.select("audience_id", F.lit(True).alias("exists"))
-    offers = {"stored": F.col("stored_id"), "profile": F.col("profile.audience_id"), "quick": F.col("quick.audience_id")}
+    offers = {
+        "stored": F.col("stored_id"), "profile": F.col("profile.audience_id"), "quick": F.col("quick.audience_id")
+    }
     proposal = {
         "source": first_match({name: offer.isNotNull() for name, offer in offers.items()}, otherwise="create"),
-        "audience_id": F.nullif(F.coalesce(*offers.values()), planned_audience_id()),
+        "audience_id": F.when(~is_true(offers["stored"] == planned_audience_id()), F.coalesce(*offers.values())),
         "_key": F.coalesce("settings_id", F.col("revision").cast("string")),
     }
     proposals = materialize(
@@ -78,6 +80,13 @@ def audiences_to_create(resolved: DataFrame, description: str | None = None) ->
     )
 
 
+def still_planned(plans: DataFrame, settings: DataFrame) -> DataFrame:
+    """Of all rows that ``audiences_to_create`` ever gave, the first for each audience that is still missing."""
+    waiting = settings.where(F.col("audience_id") == planned_audience_id())
+    first = plans.groupBy("settings_id").agg(F.min_by(F.struct(*plans.columns), "revision").alias("plan"))
+    return first.join(waiting, "settings_id", "left_semi").select("plan.*")
+
+
 def merge_assignments(settings: DataFrame, assignments: DataFrame) -> DataFrame:
     """Apply logged assignments in order: the last sets the audience, and a stored ``created_at`` stays."""
     assigned = assignments.groupBy("settings_id").agg(

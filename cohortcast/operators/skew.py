@@ -1,4 +1,7 @@
-"""Window-like operations that stay parallel when one group holds a large share of all rows."""
+"""Window-like operations that stay parallel when one group holds a large share of all rows.
+
+Group columns must not be null.
+"""
 
 from collections.abc import Callable
 
@@ -7,6 +10,8 @@ from pyspark.sql import functions as F
 
 from cohortcast.sources.scratch import materialize
 
+Aggregate = Callable[[Column | str], Column]
+
 _SALTS = 1024
 
 
@@ -17,7 +22,9 @@ def with_position(frame: DataFrame, name: str, order: list[str], first: int = 1)
     before it. The ranges come from a sample, so they are written down once for all readers.
     """
     in_order = frame.repartitionByRange(*order).sortWithinPartitions(*order)
-    ranges = materialize(in_order.selectExpr("*", "spark_partition_id() as _range", "monotonically_increasing_id() as _slot"))
+    ranges = materialize(
+        in_order.selectExpr("*", "spark_partition_id() as _range", "monotonically_increasing_id() as _slot")
+    )
     # One row per partition, whatever the size of the data.
     extents = ranges.groupBy("_range").agg(F.min("_slot"), F.count("*")).collect()
     lifts = [0] * (max((number for number, _, _ in extents), default=0) + 1)
@@ -27,28 +34,47 @@ def with_position(frame: DataFrame, name: str, order: list[str], first: int = 1)
     return ranges.selectExpr(*frame.columns, f"_slot + array({', '.join(map(str, lifts))})[_range] as {name}")
 
 
-def with_running_total(
-    frame: DataFrame, name: str, weight: Column, order: list[Column | str], group: list[str]
+def _with_running(
+    frame: DataFrame,
+    name: str,
+    value: Column,
+    order: list[Column | str],
+    group: list[str],
+    aggregate: Aggregate,
+    combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    """Add the sum of ``weight`` up to and including each row, within its group and in ``order``.
+    """Add an aggregate of ``value`` up to and including each row, within its group and in ``order``.
 
-    The rows are cut into ranges of similar size, wherever that cuts a group. Each range is summed on
-    its own and then lifted by what its group has in earlier ranges. ``order`` must leave no ties.
+    The rows are cut into ranges of similar size, wherever that cuts a group. Each range is aggregated
+    on its own and then combined with what its group has in earlier ranges, which may be null.
     """
     part = [*group, "_range"]
     ranges = materialize(frame.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
     earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         ranges.groupBy(*part)
-        .agg(F.sum(weight).alias("_weight"))
-        .select(*part, F.sum("_weight").over(earlier).alias("_carried"))
+        .agg(aggregate(value).alias("_value"))
+        .select(*part, aggregate("_value").over(earlier).alias("_carried"))
         .where("_carried is not null")
     )
     so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    running = combine(aggregate(value).over(so_far), F.col("_carried"))
     # Only the first group of a range can continue an earlier range: at most one row per partition.
-    return ranges.join(F.broadcast(carried), part, "left").select(
-        *frame.columns, (F.sum(weight).over(so_far) + F.coalesce("_carried", F.lit(0))).alias(name)
-    )
+    return ranges.join(F.broadcast(carried), part, "left").select(*frame.columns, running.alias(name))
+
+
+def with_running_total(
+    frame: DataFrame, name: str, weight: Column, order: list[Column | str], group: list[str]
+) -> DataFrame:
+    """Add the sum of ``weight`` up to and including each row of a group. ``order`` must leave no ties."""
+    return _with_running(frame, name, weight, order, group, F.sum, lambda own, carried: own + F.zeroifnull(carried))
+
+
+def with_running_max(
+    frame: DataFrame, name: str, value: Column, order: list[Column | str], group: list[str]
+) -> DataFrame:
+    """Add the highest ``value`` up to and including each row of a group: the core of an as-of join."""
+    return _with_running(frame, name, value, order, group, F.max, F.greatest)
 
 
 def with_row_number(frame: DataFrame, name: str, order: list[Column | str], group: list[str]) -> DataFrame:
@@ -56,14 +82,12 @@ def with_row_number(frame: DataFrame, name: str, order: list[Column | str], grou
     return with_running_total(frame, name, F.lit(1), order, group)
 
 
-def with_group_values(
-    frame: DataFrame, group: list[str], row_id: str, **values: tuple[Callable[[Column | str], Column], Column]
-) -> DataFrame:
+def with_group_values(frame: DataFrame, group: list[str], row_id: str, **values: tuple[Aggregate, Column]) -> DataFrame:
     """Give every row aggregates of its whole group, as in ``size=(F.sum, F.lit(1))``.
 
     Each aggregate must be one that can be applied to its own results (sum, min, max). Groups are
     salted by ``row_id`` for the aggregation and for the join back, which adaptive execution could
-    not split. ``frame`` is read twice, and the group columns must not be null.
+    not split. ``frame`` is read twice.
     """
     shard = [*group, "_salt"]
     salted = frame.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.lit(_SALTS)))

@@ -24,6 +24,12 @@ def ad_account_picker(spark: SparkSession, source: Source, *, excluded: Sequence
     return accounts.account_choices(accounts.ad_accounts(Workspace.of(spark, source).table("api_objects"), excluded))
 
 
+def profile_ad_accounts(spark: SparkSession, source: Source) -> DataFrame:
+    """Each stored profile's ad account as it is now: vanished, ineligible, moved, renamed or unchanged."""
+    profiles, objects = Workspace.of(spark, source).tables("stored_profiles", "api_objects")
+    return accounts.current_accounts(profiles, accounts.ad_accounts(objects))
+
+
 def custom_audience_accounts(spark: SparkSession, source: Source) -> DataFrame:
     """Every custom audience with its ad account. Only these count as existing."""
     return accounts.custom_audiences(Workspace.of(spark, source).table("api_objects"))

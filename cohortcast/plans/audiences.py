@@ -75,7 +75,9 @@ def audience_regrouped_batches(spark: SparkSession, source: Source, *, batch_siz
     return (
         workspace.store.append("regrouped_payloads", payloads)
         .join(audiences.batch_revisions(placed, batch_size), ["audience_id", "batch_no"])
-        .select("audience_id", "batch_no", "member_count", "first_revision", "last_revision", "schema_codes", "rows_sha256")
+        .select(
+            "audience_id", "batch_no", "member_count", "first_revision", "last_revision", "schema_codes", "rows_sha256"
+        )
     )
 
 

@@ -20,7 +20,9 @@ def batch_assignment(spark: SparkSession, source: Source, *, batch_size: int = B
     """Number the members of each subscription file in line order and assign each to its batch."""
     kept = validate_lines(Workspace.of(spark, source).subscription_files().rows).where("kept")
     numbered = number_members(pack_blocks(kept, SUBSCRIPTION_FILE, "line_no"), SUBSCRIPTION_FILE, batch_size)
-    return numbered.selectExpr(*SUBSCRIPTION_FILE, "member.position as line_no", "member_no", "batch_no", "batch_position")
+    return numbered.selectExpr(
+        *SUBSCRIPTION_FILE, "member.position as line_no", "member_no", "batch_no", "batch_position"
+    )
 
 
 def batch_schemas(spark: SparkSession, source: Source, *, batch_size: int = BATCH_SIZE) -> DataFrame:

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.functions.outcomes import is_true, or_zero
+from cohortcast.functions.outcomes import or_zero
 from cohortcast.operators import delivery
 from cohortcast.operators.batches import BATCH_SIZE
 from cohortcast.operators.commands import (
@@ -23,8 +23,6 @@ from cohortcast.operators.commands import (
 )
 from cohortcast.operators.events import SUBSCRIPTION_DELIVERY
 from cohortcast.operators.members import DATASET, DATASET_FILE, SUBSCRIPTION, SUBSCRIPTION_FILE
-from cohortcast.operators.settings import PLANNED_PREFIX
-from cohortcast.operators.upload import Transport, post_batches
 from cohortcast.plans.queue import LAST_FINISHED_JOB, check_queue, last_job_id
 from cohortcast.sources.scratch import materialize
 from cohortcast.sources.state import Staged
@@ -79,7 +77,7 @@ def finish_jobs(
     results = staged.frame
     with workspace.store.lock:
         commands, queue = workspace.tables("delivery_commands", "job_queue")
-        touched = commands.join(results, "event_revision", "left_semi")
+        touched = commands.join(results.select("event_revision").distinct(), "event_revision", "left_semi")
         statuses = apply_file_results(decode_commands(touched), delivery.file_results(results))
         changed = with_statuses(commands, materialize(statuses.where("changed_files > 0")))
         failed = results.where(F.col("status") == FAILED).selectExpr("job_id", "outcome as reason")
@@ -124,30 +122,11 @@ def dataset_delivery(spark: SparkSession, source: Source, *, batch_size: int = B
 def queue_drain(spark: SparkSession, source: Source, *, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Work off the whole queue, and report every command file's status before and after."""
     workspace = Workspace.of(spark, source)
-    before = command_files(decode_commands(workspace.table("delivery_commands"))).withColumnRenamed("status", "old_status")
+    commands = decode_commands(workspace.table("delivery_commands"))
+    before = command_files(commands).withColumnRenamed("status", "old_status")
     results = work_off(workspace, check_queue(workspace), batch_size=batch_size).results
     return before.join(delivery.file_results(results), COMMAND_FILE, "left").select(
         *before.columns,
         F.coalesce("status", "old_status").alias("status"),
         *or_zero("job_count", "batch_count", "member_count"),
     )
-
-
-def platform_upload(
-    spark: SparkSession, source: Source, *, transport: Transport, batch_size: int = BATCH_SIZE
-) -> DataFrame:
-    """Work off the queue by posting the batches through ``transport`` instead of writing them.
-
-    Temporary errors are retried; a batch that is finally refused fails its job and file. Every batch
-    leaves a row in ``upload_receipts``. Jobs whose audience is only planned stay queued until it exists.
-    Returns each job's result, counting the accepted batches.
-    """
-    workspace = Workspace.of(spark, source)
-    tokens = workspace.table("stored_profiles").select("profile_id", "token_encrypted")
-    ready = check_queue(workspace).where(~is_true(F.col("audience_id").startswith(PLANNED_PREFIX)))
-    checked, lines, rows = open_files(workspace, ready.join(tokens, "profile_id", "left"), BOTH_KINDS)
-    payloads = delivery.job_payloads(checked, lines, rows, "token_encrypted", batch_size=batch_size)
-    receipts = workspace.store.stage(post_batches(payloads, transport))
-    refused = receipts.frame.where("failure is not null").groupBy("job_id").agg(F.min_by("failure", "batch_no").alias("failure"))
-    results = delivery.job_results(delivery.fail_jobs(checked, refused, ["job_id"]), receipts.frame.where("failure is null"))
-    return finish_jobs(workspace, results, {"upload_receipts": receipts})["job_results"]

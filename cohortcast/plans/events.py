@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from cohortcast.operators import events, ingest, settings
 from cohortcast.operators.accounts import custom_audiences
-from cohortcast.operators.commands import merge_commands
+from cohortcast.operators.commands import merge_commands, upserted_commands
 from cohortcast.operators.jobs import job_payload, with_job_ids
+from cohortcast.operators.skew import splittable
 from cohortcast.plans.queue import last_job_id
 from cohortcast.sources.scratch import materialize
 from cohortcast.workspace import Source, Workspace
@@ -29,7 +30,10 @@ def _routed(workspace: Workspace, feed: DataFrame) -> DataFrame:
 
 
 def _resolved(workspace: Workspace, feed: DataFrame) -> DataFrame:
-    audiences = custom_audiences(workspace.table("api_objects"))
+    audiences = custom_audiences(workspace.table("api_objects")).select("audience_id")
+    # The input may be older than the audiences that this deployment has created.
+    if (created := workspace.store.table("created_audiences")) is not None:
+        audiences = splittable(audiences.union(created.select("audience_id")).distinct())
     return settings.resolve_audiences(_routed(workspace, feed), workspace.table("delivery_settings"), audiences)
 
 
@@ -61,7 +65,7 @@ def consume(workspace: Workspace, feed: DataFrame, cursors: Mapping[str, int] |
         workspace.store.commit(
             upsert={
                 "delivery_settings": settings.decided_settings(judged, now),
-                "delivery_commands": merge_commands(workspace.table("delivery_commands"), fresh, now, "right").drop("action"),
+                "delivery_commands": upserted_commands(workspace.table("delivery_commands"), fresh, now),
                 "job_queue": jobs.select("job_id", "payload"),
             },
             append={
@@ -83,7 +87,8 @@ def event_decode(spark: SparkSession, source: Source) -> DataFrame:
     """Decode the feed into typed columns, and write the events that cannot be to ``rejected_events``."""
     workspace = Workspace.of(spark, source)
     decoded = materialize(events.decode_events(workspace.table("event_feed")).drop("quick"))
-    workspace.store.append("rejected_events", ingest.rejected_events(decoded.withColumnRenamed("reject_reason", "outcome")))
+    rejected = ingest.rejected_events(decoded.withColumnRenamed("reject_reason", "outcome"))
+    workspace.store.append("rejected_events", rejected)
     return decoded.drop("payload")
 
 

@@ -21,7 +21,7 @@ def log_records(
     With ``log_dir`` the JSON log files in that folder are loaded instead, under ``stage`` and ``log_group``.
     """
     workspace = Workspace.of(spark, source)
-    rows = read_log_files(spark, log_dir, stage, log_group) if log_dir else workspace.spread("service_logs")
+    rows = read_log_files(spark, log_dir, stage, log_group) if log_dir else workspace.table("service_logs")
     return workspace.store.append("log_records", logs.records(rows))
 
 
@@ -33,7 +33,7 @@ def access_requests(
     With ``log_dir`` the access-log files in that folder are loaded instead, under ``stage``.
     """
     workspace = Workspace.of(spark, source)
-    rows = read_log_files(spark, log_dir, stage, "access") if log_dir else workspace.spread("service_logs")
+    rows = read_log_files(spark, log_dir, stage, "access") if log_dir else workspace.table("service_logs")
     return workspace.store.append("access_requests", logs.requests(rows))
 
 

@@ -7,6 +7,7 @@ from cohortcast.functions.member_fields import hashed_fields, winning_source
 from cohortcast.functions.outcomes import or_zero
 from cohortcast.operators.members import DATASET_FILE, SUBSCRIPTION_FILE, line_members, row_members, validate_lines
 from cohortcast.sources.json_lines import export_line, split_export_lines
+from cohortcast.sources.splits import spread
 from cohortcast.workspace import Source, Workspace
 
 _LINE = [*SUBSCRIPTION_FILE, "line_no"]
@@ -62,7 +63,7 @@ def subscription_members(spark: SparkSession, source: Source) -> DataFrame:
 def dataset_members(spark: SparkSession, source: Source) -> DataFrame:
     """Write one hashed member per record of the dataset files to ``dataset_members``."""
     workspace = Workspace.of(spark, source)
-    members = row_members(workspace.dataset_files(spread=True).rows).select(*_ROW, *hashed_fields())
+    members = row_members(spread(workspace.dataset_files().rows)).select(*_ROW, *hashed_fields())
     return workspace.store.append("dataset_members", members)
 
 
@@ -73,7 +74,7 @@ def dataset_json_export(spark: SparkSession, source: Source) -> DataFrame:
     of the typed files. Returns the record of each line.
     """
     workspace = Workspace.of(spark, source)
-    exported = workspace.store.stage(workspace.dataset_files(spread=True).rows.select(export_line().alias("line")), "text")
+    exported = workspace.store.stage(spread(workspace.dataset_files().rows).select(export_line().alias("line")), "text")
     members = line_members(split_export_lines(exported.frame), envelope=None).select(*_ROW, *hashed_fields())
     written = workspace.store.commit(append={"dataset_json": exported, "dataset_json_members": members})
     return split_export_lines(written["dataset_json"])

@@ -29,7 +29,7 @@ def heartbeat_alarm(spark: SparkSession, source: Source) -> DataFrame:
 def api_error_alarm(spark: SparkSession, source: Source) -> DataFrame:
     """Per minute whether the API had a server error in the last hour. Changes go to ``api_error_notifications``."""
     workspace = Workspace.of(spark, source)
-    minutes = log_monitors.error_minutes(workspace.spread("service_logs"))
+    minutes = log_monitors.error_minutes(workspace.table("service_logs"))
     return _with_notifications(workspace, "api_error_notifications", minutes)
 
 

@@ -9,17 +9,33 @@ from cohortcast.operators.batches import BATCH_SIZE
 from cohortcast.operators.commands import COMMAND_FILE, FAILED, command_files, decode_commands
 from cohortcast.operators.jobs import recover_snapshot_ids, retry_payload, with_job_ids
 from cohortcast.operators.members import SUBSCRIPTION
-from cohortcast.plans.delivery import work_off
+from cohortcast.plans.delivery import BOTH_KINDS, work_off
 from cohortcast.plans.queue import check_queue, last_job_id, queue_head
 from cohortcast.sources.scratch import materialize
+from cohortcast.sources.state import overlay
 from cohortcast.workspace import Source, Workspace
 
 
-def _enqueue_retries(workspace: Workspace, files: DataFrame) -> DataFrame:
+def _retry_jobs(workspace: Workspace, files: DataFrame) -> DataFrame:
     numbered = with_job_ids(materialize(files.select(*COMMAND_FILE)), COMMAND_FILE, last_job_id(workspace))
-    jobs = numbered.select(*COMMAND_FILE, retry_payload().alias("payload"), "job_id")
-    workspace.store.commit(upsert={"job_queue": jobs.select("job_id", "payload")})
-    return jobs
+    return numbered.select(*COMMAND_FILE, retry_payload().alias("payload"), "job_id")
+
+
+def _failed_file_jobs(workspace: Workspace) -> DataFrame:
+    files = command_files(decode_commands(workspace.table("delivery_commands")))
+    return _retry_jobs(workspace, files.where(F.col("status") == FAILED)).select("job_id", "payload")
+
+
+def _repaired(workspace: Workspace, jobs: DataFrame) -> DataFrame:
+    checked = materialize(check_queue(workspace, jobs))
+    return materialize(recover_snapshot_ids(checked, workspace.table("file_listings")))
+
+
+def _deliver_at_once(workspace: Workspace, jobs: DataFrame, kinds: Sequence[str], batch_size: int) -> DataFrame:
+    """The jobs are queued first, so the worker takes over if this run is stopped."""
+    workspace.store.commit(upsert={"job_queue": jobs})
+    results = work_off(workspace, check_queue(workspace, jobs), kinds, batch_size).results
+    return results.select(*COMMAND_FILE, "outcome", "status", "batch_count", "member_count")
 
 
 def retry_whole_deliveries(
@@ -34,7 +50,8 @@ def retry_whole_deliveries(
     has_failure = F.array_contains(F.map_values("files"), FAILED)
     chosen = has_failure if revisions is None else F.col("event_revision").isin(list(revisions))
     files = command_files(decode_commands(workspace.table("delivery_commands")).where(chosen))
-    jobs = _enqueue_retries(workspace, files if file_name is None else files.where(F.col("file_name") == file_name))
+    jobs = _retry_jobs(workspace, files if file_name is None else files.where(F.col("file_name") == file_name))
+    workspace.store.commit(upsert={"job_queue": jobs.select("job_id", "payload")})
     workspace.store.append("queue_heads", queue_head(spark, workspace))
     return jobs
 
@@ -42,20 +59,23 @@ def retry_whole_deliveries(
 def retry_failed_files(spark: SparkSession, source: Source, *, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Enqueue only the failed files again, work off those jobs at once, and report which files recover.
 
-    A retry job has no snapshot id, so dataset files fail again. For them, follow
-    ``retry_whole_deliveries`` by ``retry_with_snapshot_ids``.
+    A plain retry has no snapshot id, so dataset files fail again; ``failed_file_recovery`` restores it.
     """
     workspace = Workspace.of(spark, source)
-    failed = command_files(decode_commands(workspace.table("delivery_commands"))).where(F.col("status") == FAILED)
-    jobs = _enqueue_retries(workspace, failed).select("job_id", "payload")
-    results = work_off(workspace, check_queue(workspace, jobs), [SUBSCRIPTION], batch_size).results
-    return results.select(*COMMAND_FILE, "outcome", "status", "batch_count", "member_count")
+    return _deliver_at_once(workspace, _failed_file_jobs(workspace), [SUBSCRIPTION], batch_size)
+
+
+def failed_file_recovery(spark: SparkSession, source: Source, *, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Deliver the failed files of both kinds again, dataset files from the snapshot that they came from."""
+    workspace = Workspace.of(spark, source)
+    jobs = _failed_file_jobs(workspace)
+    repaired = _repaired(workspace, jobs).dropna(subset="payload").select(*jobs.columns)
+    return _deliver_at_once(workspace, materialize(overlay(jobs, repaired, ["job_id"])), BOTH_KINDS, batch_size)
 
 
 def retry_with_snapshot_ids(spark: SparkSession, source: Source) -> DataFrame:
     """Fill in the snapshot id of queued dataset jobs that lack one, so that they can be delivered."""
     workspace = Workspace.of(spark, source)
-    checked = materialize(check_queue(workspace))
-    repaired = materialize(recover_snapshot_ids(checked, workspace.table("file_listings")))
+    repaired = _repaired(workspace, workspace.table("job_queue"))
     workspace.store.commit(upsert={"job_queue": repaired.where("payload is not null").select("job_id", "payload")})
     return repaired

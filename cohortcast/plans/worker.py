@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.operators import delivery, ingest, settings
 from cohortcast.operators.batches import BATCH_SIZE
-from cohortcast.operators.commands import COMMAND_FILE, merge_commands
+from cohortcast.operators.commands import COMMAND_FILE, upserted_commands
 from cohortcast.operators.events import CONNECTION_CREATED, from_revision
 from cohortcast.operators.jobs import OK
 from cohortcast.operators.logs import MAIN_STAGE
@@ -51,9 +51,9 @@ def historical_backfill(spark: SparkSession, source: Source, *, batch_size: int
     payloads = stage_payloads(workspace, delivery.job_payloads(checked, None, rows, batch_size=batch_size))
     results = store.stage(delivery.job_results(checked, payloads.frame))
     finished = ingest.fresh_commands(events, delivery.file_results(results.frame).select(*COMMAND_FILE, "status"))
-    commands = merge_commands(workspace.table("delivery_commands"), finished, now, "right").drop("action")
+    commands = materialize(upserted_commands(workspace.table("delivery_commands"), finished, now))
     written = store.commit(
-        upsert={"delivery_settings": settings.decided_settings(events, now), "delivery_commands": materialize(commands)},
+        upsert={"delivery_settings": settings.decided_settings(events, now), "delivery_commands": commands},
         append={
             "audiences_to_create": settings.audiences_to_create(events),
             "backfill_jobs": checked.select("job_id", "payload"),
@@ -65,7 +65,9 @@ def historical_backfill(spark: SparkSession, source: Source, *, batch_size: int
             LAST_FINISHED_JOB: last_job_id(workspace, checked),
         },
     )
-    origin = checked.select("job_id", "entry_id", "connection_id", "settings_id")
-    return written["payloads"].join(origin, "job_id").selectExpr(
-        "event_revision as revision", "entry_id", "batch_no", "connection_id", "settings_id", *DATASET_FILE, *BATCH_SUMMARY
+    origin = ["connection_id", "settings_id"]
+    return (
+        written["payloads"]
+        .join(checked.select("job_id", "entry_id", *origin), "job_id")
+        .selectExpr("event_revision as revision", "entry_id", "batch_no", *origin, *DATASET_FILE, *BATCH_SUMMARY)
     )

@@ -78,9 +78,8 @@ def read_subscription_files(spark: SparkSession, root: str, wanted: DataFrame |
     shift = F.sum("lines").over(file.orderBy("split")) - F.col("lines") - F.col("first_slot")
     # The last line may lack its line feed (-1), and the text reader swallows a byte-order mark (+3).
     unseen = F.col("file_size") - F.sum("bytes").over(file)
-    whole = materialize(
-        splits.select(*folder.key, "split", shift.alias("shift"), unseen.alias("unseen")).where("unseen in (-1, 0, 2, 3)")
-    )
+    measured = splits.select(*folder.key, "split", shift.alias("shift"), unseen.alias("unseen"))
+    whole = materialize(measured.where("unseen in (-1, 0, 2, 3)"))
     line_no = F.col("slot") + F.col("shift")
     mark = F.when((line_no == 0) & (F.col("unseen") > 0), _BYTE_ORDER_MARK).otherwise("")
     rows = lines.join(whole, [*folder.key, "split"]).select(

@@ -20,11 +20,6 @@ class FileSystem:
         system, location = self._open(path)
         return system.exists(location)
 
-    def size(self, path: str) -> int:
-        """Bytes in a file, or in all files below a folder."""
-        system, location = self._open(path)
-        return system.getContentSummary(location).getLength()
-
     def names(self, folder: str) -> list[str]:
         """Sorted names directly inside a folder; none if it does not exist."""
         system, location = self._open(folder)

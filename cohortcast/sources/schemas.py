@@ -56,6 +56,7 @@ STATE_KEYS = {
     "delivery_settings": ["settings_id"],
     "stored_profiles": ["profile_id"],
     "marketplace_profiles": ["profile_id"],
+    "created_audiences": ["settings_id"],
     "file_totals": ["event_revision", "file_name"],
     "file_statuses": ["event_revision", "file_name"],
     "queue_sizes": ["metric_name", "dimensions"],

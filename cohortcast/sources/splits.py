@@ -1,0 +1,15 @@
+"""Keeping every core busy on inputs that are too small for Spark to split."""
+
+from pyspark.sql import DataFrame
+
+# Spark does not cut a scan into pieces smaller than this.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+# Below this, one task is done before a shuffle would be.
+_NEGLIGIBLE_BYTES = 256 << 10
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """A scan with a partition for each core, ahead of costly work per row. Large scans stay as they are."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return scan.repartition(cores) if _NEGLIGIBLE_BYTES < size < cores * _SMALLEST_SPLIT_BYTES else scan

@@ -71,6 +71,8 @@ class StateStore:
 
     def output(self, name: str) -> DataFrame:
         """Everything that commits have appended to an output."""
+        if name not in self._manifest["outputs"]:
+            raise LookupError(f"no job has written the output {name} in {self.output_dir} yet")
         return self._read(f"{self.output_dir}/{name}", **self._manifest["outputs"][name]).drop("version")
 
     def cursor(self, name: str) -> int | None:

@@ -37,7 +37,9 @@ def start(
     return writer.option("checkpointLocation", f"{workspace.state_dir}/checkpoints/{name}").start()
 
 
-def run(workspace: Workspace, name: str, stream: DataFrame, handle: Handler, every_seconds: float | None = None) -> None:
+def run(
+    workspace: Workspace, name: str, stream: DataFrame, handle: Handler, every_seconds: float | None = None
+) -> None:
     """Run ``start`` to its end. A stream that has never had input still creates its tables, empty."""
     query = start(workspace, name, stream, handle, every_seconds)
     try:
@@ -61,7 +63,7 @@ def keep_current(workspace: Workspace, table: str, updates: DataFrame, every_sec
 def add_to(workspace: Workspace, table: str, rows: DataFrame, *merges: Column) -> DataFrame:
     """The rows of a state table that ``rows`` changes, each combined with its stored row by ``merges``."""
     key, stored = STATE_KEYS[table], workspace.store.table(table)
+    rows = materialize(rows, workspace.spark)
     if stored is None:
         return rows
-    rows = materialize(rows, workspace.spark)
-    return stored.join(rows, key, "left_semi").unionByName(rows).groupBy(*key).agg(*merges)
+    return materialize(stored.join(rows, key, "left_semi").unionByName(rows).groupBy(*key).agg(*merges))

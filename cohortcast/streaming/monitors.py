@@ -7,7 +7,7 @@ comes. Their state is kept small instead, by remembering only the rows that a mo
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.functions.outcomes import or_zero
+from cohortcast.functions.outcomes import or_zero, totals
 from cohortcast.operators import log_monitors, logs, queue_monitors
 from cohortcast.operators.commands import COMMAND_FILE, command_files, decode_commands
 from cohortcast.operators.logs import MAIN_STAGE
@@ -82,13 +82,14 @@ def queue_monitor_stream(
 ) -> DataFrame:
     """Keep the queue monitor's verdict on every full window current in ``queue_monitor_states``.
 
-    The stream maintains the mean of each minute. An increment evaluates again only those days of a
-    stage whose windows can see a minute that it changed.
+    An increment is added to the per-minute sums in ``queue_minutes``. Only those days of a stage are
+    evaluated again whose windows can see a minute that it changed.
     """
     workspace = Workspace.of(spark, source)
 
-    def handle(changed: DataFrame, cursors: dict[str, int]) -> None:
-        changed, stored = materialize(changed, spark), workspace.store.table("queue_minutes")
+    def handle(points: DataFrame, cursors: dict[str, int]) -> None:
+        added, stored = queue_monitors.minute_sizes(points), workspace.store.table("queue_minutes")
+        changed = increments.add_to(workspace, "queue_minutes", added, *totals("point_count", "size_sum"))
         minutes = changed if stored is None else overlay(stored, changed, STATE_KEYS["queue_minutes"])
         affected = with_spans(changed, "minute", queue_monitors.LOOK_BACK_MINUTES).select("stage", "span").distinct()
         states = queue_monitors.evaluate(minutes, affected).where("full_window")
@@ -100,8 +101,8 @@ def queue_monitor_stream(
             cursors=cursors,
         )
 
-    minutes = queue_monitors.minute_sizes(workspace.stream("metric_points", files_per_increment))
-    increments.run(workspace, "queue_monitor", minutes, handle, every_seconds)
+    points = workspace.stream("metric_points", files_per_increment)
+    increments.run(workspace, "queue_monitor", points, handle, every_seconds)
     return workspace.table("queue_monitor_states")
 
 

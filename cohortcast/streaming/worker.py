@@ -15,6 +15,7 @@ from cohortcast.plans.delivery import work_off
 from cohortcast.plans.events import consume, unread
 from cohortcast.plans.queue import check_queue
 from cohortcast.sources.scratch import materialize
+from cohortcast.sources.splits import spread
 from cohortcast.streaming import increments
 from cohortcast.workspace import Source, Workspace
 
@@ -73,8 +74,9 @@ def member_ingest_stream(
     counts = ["member_count", "email_count", "maid_count"]
 
     def handle(lines: DataFrame, cursors: dict[str, int]) -> None:
-        members = workspace.store.stage(line_members(lines).select(*SUBSCRIPTION_FILE, "line_no", *hashed_fields()))
-        landed = materialize(lines.groupBy(*SUBSCRIPTION_FILE).agg(F.count("*").alias("line_count")), spark)
+        hashed = line_members(spread(lines)).select(*SUBSCRIPTION_FILE, "line_no", *hashed_fields())
+        members = workspace.store.stage(hashed)
+        landed = lines.groupBy(*SUBSCRIPTION_FILE).agg(F.count("*").alias("line_count"))
         kept = members.frame.groupBy(*SUBSCRIPTION_FILE).agg(
             *(F.count(column).alias(name) for column, name in zip(("line_no", "email", "maid"), counts)),
             F.bit_or(field_mask()).alias("mask"),

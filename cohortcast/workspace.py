@@ -10,13 +10,14 @@ from cohortcast.sources.delivery_files import FileRows, read_dataset_files, read
 from cohortcast.sources.filesystem import FileSystem
 from cohortcast.sources.schemas import SCHEMAS, STATE_KEYS
 from cohortcast.sources.scratch import new_folder
+from cohortcast.sources.splits import spread
 from cohortcast.sources.state import StateStore
 
 # The clock of a trial run stands still, so that its results can be reproduced.
 TRIAL_RUN_TIME = datetime(2025, 4, 1, tzinfo=UTC)
 
-# Spark does not cut a Parquet scan into pieces smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 << 20
+# Tables whose rows cost far more to parse than to read.
+_JSON_TABLES = ("delivery_lines", "delivery_commands", "job_queue", "service_logs")
 
 
 class Workspace:
@@ -68,7 +69,8 @@ class Workspace:
 
     def table(self, name: str) -> DataFrame:
         """An input table, or the current version of a state table."""
-        return self.store.table(name) if name in STATE_KEYS else self._input(name)
+        table = self.store.table(name) if name in STATE_KEYS else self._input(name)
+        return spread(table) if name in _JSON_TABLES else table
 
     def tables(self, *names: str) -> list[DataFrame]:
         return [self.table(name) for name in names]
@@ -77,20 +79,13 @@ class Workspace:
         """The lines of the subscription files. Files that are not ``wanted`` may be left unread."""
         if self._subscription_dir:
             return read_subscription_files(self.spark, str(self._subscription_dir), wanted)
-        return FileRows(self.spread("delivery_lines"), None)
+        return FileRows(self.table("delivery_lines"), None)
 
-    def dataset_files(self, wanted: DataFrame | None = None, *, spread: bool = False) -> FileRows:
+    def dataset_files(self, wanted: DataFrame | None = None) -> FileRows:
         """The records of the dataset files. Files that are not ``wanted`` may be left unread."""
         if self._dataset_dir:
             return read_dataset_files(self.spark, str(self._dataset_dir), wanted)
-        return FileRows(self.spread("dataset_rows") if spread else self.table("dataset_rows"), None)
-
-    def spread(self, name: str) -> DataFrame:
-        """An input table for costly work on each row, with enough partitions for every core."""
-        cores = self.spark.sparkContext.defaultParallelism
-        if self._files.size(self._path(name)) < cores * _SMALLEST_SPLIT_BYTES:
-            return self._input(name).repartition(cores)
-        return self._input(name)
+        return FileRows(self.table("dataset_rows"), None)
 
     def stream(self, name: str, files_per_increment: int | None = None) -> DataFrame:
         """An input table as a stream of the files that it has and that are added to it."""

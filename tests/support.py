@@ -45,6 +45,10 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row) for row in found), key=lambda row: [(value is not None, value) for value in row])
 
 
+def final_plan(executed: DataFrame) -> str:
+    return executed._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def sql_result(data_dir: Path, name: str, select: str = "SELECT * FROM result") -> pa.Table:
     with duckdb.connect() as database:
         for table in SCHEMAS:
@@ -150,7 +154,9 @@ def command(source: dict, files: dict[str, str]) -> dict:
 
 
 def job(job_id: int, revision: int, file: str, snapshot: int | None = None) -> dict:
-    return {"job_id": job_id, "payload": json.dumps({"event_revision": revision, "file": file, "snapshot_id": snapshot})}
+    return {
+        "job_id": job_id, "payload": json.dumps({"event_revision": revision, "file": file, "snapshot_id": snapshot})
+    }
 
 
 def listing(entry_id: int, file: str, when: datetime = START, **owner) -> dict:

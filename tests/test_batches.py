@@ -5,7 +5,7 @@ import pytest
 
 from cohortcast.plans.audiences import audience_regrouped_batches
 from cohortcast.plans.batches import batch_assignment, batch_payloads
-from tests.support import command, delivery_event, device_line, lines, rows, sha
+from tests.support import command, delivery_event, device_line, final_plan, lines, rows, sha
 
 
 def payloads(deployment, **options) -> list[dict]:
@@ -21,7 +21,9 @@ def test_payload_has_the_fields_of_any_member_in_header_order(deployment):
         "hl7_gender": {"gender": "female"},
         "person_name": {"family_name": "Ng"},
     }
-    deployment.add("delivery_lines", *lines(1, "a", *(json.dumps({"data": record}) for record in (first, second, second))))
+    deployment.add(
+        "delivery_lines", *lines(1, "a", *(json.dumps({"data": record}) for record in (first, second, second)))
+    )
     assert payloads(deployment, batch_size=2) == [
         {
             "schema": ["DOBD", "DOBM", "DOBY", "COUNTRY", "EMAIL", "FN", "FI", "GEN", "LN", "MADID"],
@@ -58,7 +60,7 @@ def test_batches_follow_line_order_across_blocks_and_gaps(deployment, batch_size
 def test_lines_are_parsed_once_and_never_broadcast(spark, sample_dir):
     result = batch_payloads(spark, str(sample_dir))
     result.collect()
-    plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    plan = final_plan(result)
     assert plan.count("from_json") == 1
     assert not any(step in plan for step in ("Broadcast", "SinglePartition", "Python"))
 

@@ -1,10 +1,15 @@
 import json
+import re
 
 import pytest
 
+from cohortcast import Workspace
+from cohortcast.operators import batches
+from cohortcast.operators.delivery import job_payloads
 from cohortcast.plans.delivery import dataset_delivery, queue_drain, subscription_delivery
-from cohortcast.plans.queue import queue_metrics_export
+from cohortcast.plans.queue import check_queue, queue_metrics_export
 from cohortcast.plans.retries import retry_whole_deliveries, retry_with_snapshot_ids
+from cohortcast.sources.scratch import materialize
 from cohortcast.sources.state import StateStore
 from tests.support import (
     CONNECTION,
@@ -13,6 +18,7 @@ from tests.support import (
     delivery_event,
     device_line,
     device_rows,
+    final_plan,
     job,
     lines,
     rows,
@@ -36,7 +42,9 @@ def queued(deployment):
         {"job_id": 31, "payload": "{"},
     )
     deployment.add("delivery_lines", *lines(1, "a", device_line("a0"), "{", device_line("a1"), device_line("a2")))
-    deployment.add("dataset_rows", *device_rows(70, "p", "p0"), *device_rows(71, "p", "other"), *device_rows(70, "q", "q0"))
+    deployment.add(
+        "dataset_rows", *device_rows(70, "p", "p0"), *device_rows(71, "p", "other"), *device_rows(70, "q", "q0")
+    )
     return deployment
 
 
@@ -104,3 +112,23 @@ def test_queue_metrics_count_jobs_in_total_and_per_target(queued):
 
 def test_an_empty_queue_has_only_the_total_metric(deployment):
     assert rows(deployment.run(queue_metrics_export), "metric_name", "metric_value") == [("QueueSize", 0)]
+
+
+@pytest.mark.parametrize("hot_from", [1, 1000])
+def test_a_file_is_parsed_once_however_many_jobs_want_it(spark, queued, monkeypatch, hot_from):
+    monkeypatch.setattr(batches, "_HOT_FILE_USES", hot_from)
+    session = spark.newSession()
+    # As on large tables, where Spark adds filters of its own to the scans below a join.
+    session.conf.set("spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold", "0")
+    workspace = Workspace(session, queued.data_dir)
+    payloads = job_payloads(materialize(check_queue(workspace)), *workspace.tables("delivery_lines", "dataset_rows"))
+    assert sorted((row.job_id, row.member_count) for row in payloads.collect()) == [(10, 3), (11, 3), (20, 1), (21, 1)]
+    assert final_plan(payloads).count("from_json") == 1
+
+
+def test_packed_blocks_stay_where_they_are_until_they_are_sliced(queued, capsys):
+    workspace = queued.open()
+    job_payloads(materialize(check_queue(workspace)), workspace.table("delivery_lines"), None).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert sum("slice#" in columns for columns in shuffled) == 1
+    assert not any("members#" in columns for columns in shuffled)

@@ -31,7 +31,11 @@ def test_reach_estimates_of_small_audiences(spark, sample_dir):
     estimates = audiences.audience_reach_approx(spark, str(sample_dir)).where("level = 'audience'").drop("level")
     exact = sql_result(sample_dir, "audience_reach").sort_by("audience_id").to_pylist()
     assert rows(estimates) == [
-        (row["audience_id"], row["member_count"], *(pytest.approx(row[f"distinct_{field}s"], 0.05, 3) for field in ("email", "maid")))
+        (
+            row["audience_id"],
+            row["member_count"],
+            *(pytest.approx(row[f"distinct_{field}s"], 0.05, 3) for field in ("email", "maid")),
+        )
         for row in exact
     ]
 
@@ -53,7 +57,10 @@ def test_reach_estimates_ignore_repeats_and_order_and_need_only_the_sketches(dep
 def test_overlap_and_similarity_when_one_person_is_in_every_audience(deployment):
     people = {f"a{n:02}": ["everywhere", *range(5 * n, 5 * n + 100)] for n in range(70)}
     add_audiences(deployment, people | {"copy": people["a00"] * 2, "loner": ["everywhere", "nowhere else"]})
-    exact = {(row["audience_a"], row["audience_b"]): row["jaccard"] for row in deployment.check(audiences.audience_overlap).to_pylist()}
+    exact = {
+        (row["audience_a"], row["audience_b"]): row["jaccard"]
+        for row in deployment.check(audiences.audience_overlap).to_pylist()
+    }
     assert len(exact) == 72 * 71 // 2
 
     found = {(a, b): estimate for a, b, estimate in rows(deployment.run(audiences.similar_audiences_approx))}
@@ -103,7 +110,9 @@ def test_failure_model_beats_the_token_rule_on_held_out_files(spark, sample_dir,
     scored = rows(delivery_failure_model(spark, Workspace(spark, data_dir, state_dir=tmp_path)))
     tokens = sql_result(data_dir, "profile_tokens", "SELECT profile_id FROM result WHERE token_valid")
     valid = set(tokens["profile_id"].to_pylist())
-    group = {row["event_revision"]: row["profile_id"] in valid for row in sql_result(data_dir, "sound_commands").to_pylist()}
+    group = {
+        row["event_revision"]: row["profile_id"] in valid for row in sql_result(data_dir, "sound_commands").to_pylist()
+    }
     seen = Counter((group[revision], label) for revision, _, split, label, _ in scored if split == "train")
     baseline = {key: (seen[key, 1] + 1) / (seen[key, 0] + seen[key, 1] + 2) for key in (True, False)}
     held_out = [(label, p, baseline[group[revision]]) for revision, _, split, label, p in scored if split == "test"]

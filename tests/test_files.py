@@ -100,8 +100,12 @@ def test_a_failing_file_does_not_stop_the_others(spark, deployment, tmp_path):
         (1, '{"schema":["MADID"],"data":[["a"],["b"]]}'),
         (3, '{"schema":["MADID"],"data":[["c"]]}'),
     ]
-    assert rows(workspace.store.output("failed_jobs"), "job_id", "reason") == [(2, "missing_file"), (4, "unreadable_file")]
-    assert deployment.statuses() == {1: {"good": "delivered", "gone": "failed"}, 2: {"good": "delivered", "junk": "failed"}}
+    assert rows(
+        workspace.store.output("failed_jobs"), "job_id", "reason"
+    ) == [(2, "missing_file"), (4, "unreadable_file")]
+    assert deployment.statuses() == {
+        1: {"good": "delivered", "gone": "failed"}, 2: {"good": "delivered", "junk": "failed"}
+    }
 
 
 def test_log_files_load_like_log_rows(deployment, tmp_path):

@@ -23,7 +23,9 @@ from tests.support import (
 def test_the_first_workable_proposal_holds_for_all_later_events(deployment):
     deployment.add_customer(with_settings=False)
     proposals = ["vanished", "aud-s", "aud-c", "vanished", None]
-    deployment.add("event_feed", *(delivery_event(n, quickSettings={"audience_id": a}) for n, a in enumerate(proposals)))
+    deployment.add(
+        "event_feed", *(delivery_event(n, quickSettings={"audience_id": a}) for n, a in enumerate(proposals))
+    )
     assert rows(deployment.run(settings_resolution).drop("settings_id")) == [
         (0, "quick", "vanished", None, False),
         *((revision, "quick", "aud-s", 1, True) for revision in range(1, 5)),

@@ -41,7 +41,9 @@ def test_birthdate_gives_its_utc_day(spark):
         "1582-10-10T00:00:00Z": "1582-10-10",
         "9999-12-31T24:00:00Z": "10000-01-01",
     }
-    assert members(spark, *({"birthdate": text, "birth_year": 1} for text in days)) == [born(day) for day in days.values()]
+    assert members(
+        spark, *({"birthdate": text, "birth_year": 1} for text in days)
+    ) == [born(day) for day in days.values()]
 
 
 def test_anything_less_than_a_real_instant_falls_back_to_the_year(spark):
@@ -122,7 +124,9 @@ def test_exported_lines_give_the_members_of_the_typed_rows(deployment):
         "dataset_rows",
         place | {"row_no": -1},
         place | {"row_no": 4, "hl7_gender": {}, "birth_year": 1970},
-        place | {"row_no": 9, "birthdate": datetime(1969, 1, 2, 3, 4, 5, 678999, UTC), "person_name": {"given_name": 'É"'}},
+        place | {
+            "row_no": 9, "birthdate": datetime(1969, 1, 2, 3, 4, 5, 678999, UTC), "person_name": {"given_name": 'É"'}
+        },
     )
     assert rows(deployment.run(dataset_json_export)) == [
         (*place.values(), -1, "{}"),

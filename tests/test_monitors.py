@@ -31,7 +31,9 @@ def test_only_finite_points_that_came_in_time_count(deployment):
 
 
 def test_alert_reminder_silence_and_recovery_across_midnight(deployment):
-    deployment.add("metric_points", *(point(m, m) for m in range(1350, 1500)), *(point(m, 0) for m in range(1600, 1700)))
+    deployment.add(
+        "metric_points", *(point(m, m) for m in range(1350, 1500)), *(point(m, 0) for m in range(1600, 1700))
+    )
     assert by_minute(deployment.check(monitors.queue_monitor_notifications), "state", "kind") == [
         (1414, "alert", "change"),
         (1474, "alert", "reminder"),

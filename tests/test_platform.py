@@ -6,21 +6,24 @@ import urllib.error
 import urllib.request
 from urllib.parse import parse_qs
 
-from cohortcast.operators.upload import HttpTransport
-from cohortcast.plans.delivery import platform_upload
+from cohortcast.operators.platform import HttpTransport
+from cohortcast.plans.events import event_ingest
+from cohortcast.plans.platform import planned_audience_creation, platform_upload
 from tests.support import command, delivery_event, device_line, job, lines, rows, settings
 
 
 def test_temporary_errors_are_retried_and_final_ones_fail_only_their_file(deployment):
-    answers = {"fine": [], "busy": [17, 4], "down": [2] * 9, "expired": [190], "refused": [1, 100], "garbled": ["<html>"]}
+    answers = {
+        "fine": [], "busy": [17, 4], "down": [2] * 9, "expired": [190], "refused": [1, 100], "garbled": ["<html>"]
+    }
 
-    def transport(audience_id, token, payload):
-        assert (audience_id, token) == ("aud-s", b"\xab")
-        pending = answers.get(json.loads(payload)["data"][0][0])
+    def transport(path, token, form):
+        assert (path, token) == ("aud-s/users", b"\xab")
+        pending = answers.get(json.loads(form["payload"])["data"][0][0])
         if pending:
             answer = pending.pop(0)
-            return answer if isinstance(answer, str) else json.dumps({"error": {"code": answer}})
-        return None
+            return False, answer if isinstance(answer, str) else json.dumps({"error": {"code": answer}})
+        return True, "{}"
 
     deployment.add_customer()
     deployment.add("delivery_settings", settings("waiting", "planned:waiting"))
@@ -45,18 +48,38 @@ def test_temporary_errors_are_retried_and_final_ones_fail_only_their_file(deploy
     assert rows(workspace.table("job_queue"), "job_id") == [(99,)]
 
 
+def test_a_planned_audience_is_created_once_and_then_takes_deliveries(deployment):
+    def accept(path, token, form):
+        assert (path, form["name"], form["subtype"]) == ("act_7/customaudiences", "Hikers", "CUSTOM")
+        return True, '{"id": "555"}'
+
+    def created(transport) -> list[tuple]:
+        return rows(deployment.run(planned_audience_creation, transport=transport), "audience_id", "refusal")
+
+    deployment.add_customer(with_settings=False)
+    deployment.add("event_feed", delivery_event(1, quickSettings={"audience_name": "Hikers"}))
+    deployment.run(event_ingest)
+    assert created(lambda *request: (False, '{"error": {"code": 190}}')) == [(None, "invalid_token")]
+    assert created(accept) == [("555", None)]
+    assert created(accept) == []
+
+    deployment.add("event_feed", delivery_event(2))
+    assert rows(deployment.run(event_ingest), "outcome") == [("enqueued",)]
+    assert rows(deployment.open().table("delivery_settings"), "audience_id") == [("555",)]
+
+
 def test_http_transport_posts_a_form_and_returns_the_error_body(monkeypatch):
     sent = []
 
     def answer(request, timeout):
         sent.append(request)
         if len(sent) == 1:
-            return io.BytesIO()
+            return io.BytesIO(b"{}")
         raise urllib.error.HTTPError(request.full_url, 400, "refused", {}, io.BytesIO(b'{"error":{"code":4}}'))
 
     monkeypatch.setattr(urllib.request, "urlopen", answer)
     transport = HttpTransport("https://ads.example/v1", bytes.hex)
-    assert transport("12/3", b"\xab", '{"a":"&é"}') is None
-    assert transport("1", b"\xab", "{}") == '{"error":{"code":4}}'
-    assert (sent[0].full_url, sent[0].headers["Authorization"]) == ("https://ads.example/v1/12%2F3/users", "Bearer ab")
+    assert transport("12/users", b"\xab", {"payload": '{"a":"&é"}'}) == (True, "{}")
+    assert transport("12/users", b"\xab", {}) == (False, '{"error":{"code":4}}')
+    assert (sent[0].full_url, sent[0].headers["Authorization"]) == ("https://ads.example/v1/12/users", "Bearer ab")
     assert parse_qs(sent[0].data.decode()) == {"payload": ['{"a":"&é"}']}

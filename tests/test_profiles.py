@@ -12,7 +12,9 @@ def token(token_id: str, *scopes: str) -> dict:
 
 
 def request(request_id: str, kind: str, **members) -> dict:
-    return {"object_id": request_id, "kind": f"{kind}_request", "company_id": 1, "time_created": 1_700_000_000} | members
+    return {
+        "object_id": request_id, "kind": f"{kind}_request", "company_id": 1, "time_created": 1_700_000_000
+    } | members
 
 
 def test_a_profile_from_creation_to_disconnection(deployment):
@@ -27,7 +29,9 @@ def test_a_profile_from_creation_to_disconnection(deployment):
         request("r1", "create", token_id="cd", account_id="act_7", name="Spring"),
         request("r2", "create", token_id="ef", account_id="act_7"),
     )
-    assert rows(deployment.run(profiles.profile_create), "request_id", "outcome") == [("r1", "ok"), ("r2", "missing_scopes")]
+    assert rows(
+        deployment.run(profiles.profile_create), "request_id", "outcome"
+    ) == [("r1", "ok"), ("r2", "missing_scopes")]
     assert rows(deployment.open().store.output("refused_requests"), "http_status", "message") == [
         (400, "user access token missing required permissions: ads_management, business_management")
     ]
@@ -50,22 +54,32 @@ def test_a_profile_from_creation_to_disconnection(deployment):
 def test_only_its_own_company_can_archive_a_profile(deployment):
     deployment.add(
         "api_objects",
-        *({"object_id": name, "kind": "profile", "company_id": company, "status": "?"} for name, company in zip("pq", (1, 2))),
+        *(
+            {"object_id": name, "kind": "profile", "company_id": company, "status": "?"}
+            for name, company in zip("pq", (1, 2))
+        ),
         *(request(f"r{name}", "archive", profile_id=name) for name in "pq"),
     )
     assert rows(deployment.run(profiles.profile_archive), "outcome") == [("archived_not_stored",), ("no_such_profile",)]
-    assert rows(deployment.open().table("marketplace_profiles"), "profile_id", "status") == [("p", "archived"), ("q", "?")]
+    assert rows(
+        deployment.open().table("marketplace_profiles"), "profile_id", "status"
+    ) == [("p", "archived"), ("q", "?")]
 
 
 def test_an_empty_list_is_no_search_condition(deployment):
     deployment.add_customer()
-    deployment.add("api_objects", request("r1", "enable", profile_id="other"), request("r2", "disconnect", company_id=None))
+    deployment.add(
+        "api_objects", request("r1", "enable", profile_id="other"), request("r2", "disconnect", company_id=None)
+    )
     assert rows(deployment.run(profiles.profile_search), "search") == [("by_company",), ("neither",)]
 
 
 def test_accounts_are_offered_in_a_readers_order(deployment):
     names = ["zulu", " b", "a c", "ab", "Ab", "áb", "b", "b", None]
-    accounts = [{"object_id": str(n), "kind": "ad_account", "name": name, "user_ids": ["u", "u", None]} for n, name in enumerate(names)]
+    accounts = [
+        {"object_id": str(n), "kind": "ad_account", "name": name, "user_ids": ["u", "u", None]}
+        for n, name in enumerate(names)
+    ]
     accounts[0] |= {"business": {}, "user_tos_accepted": '{"custom_audience_tos": 1}'}
     deployment.add("api_objects", *reversed(accounts), accounts[1] | {"object_id": "hidden"})
     offered = deployment.run(ad_account_picker, excluded=["hidden"])
@@ -76,6 +90,9 @@ def test_only_the_number_one_accepts_the_terms(deployment):
     answers = {"1": True, "1.0": True, '"1"': False, "true": False, "0": False, "1,": False}
     deployment.add(
         "api_objects",
-        *({"object_id": a, "kind": "ad_account", "name": a, "user_tos_accepted": f'{{"custom_audience_tos":{a}}}'} for a in answers),
+        *(
+            {"object_id": a, "kind": "ad_account", "name": a, "user_tos_accepted": f'{{"custom_audience_tos":{a}}}'}
+            for a in answers
+        ),
     )
     assert dict(rows(deployment.run(ad_account_eligibility), "name", "accepted_tos")) == answers

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortcast.operators.skew import splittable, with_group_values, with_position, with_running_total
-from tests.support import rows
+from tests.support import final_plan, rows
 
 CHANCE = random.Random(3)
 RECORDS = [(n * n, "hot" if n % 2 else f"g{n % 37}", CHANCE.randrange(4)) for n in range(3000)]
@@ -48,4 +48,4 @@ def test_a_hot_key_is_split_in_a_join_with_an_aggregate(spark):
     facts = session.range(100_000, numPartitions=8).selectExpr("if(id % 10 = 0, id, 0) as key", "xxhash64(id) as value")
     joined = facts.join(splittable(facts.groupBy("key").count()), "key")
     assert joined.toArrow().num_rows == 100_000
-    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in final_plan(joined)

@@ -19,9 +19,13 @@ def test_a_commit_that_fails_while_writing_changes_nothing(spark, deployment):
     deployment.open().store.commit(replace={"job_queue": jobs(spark, (1, "a"))}, append={"log": jobs(spark, (1, "a"))})
     broken = jobs(spark, (2, "b")).withColumn("payload", F.raise_error("payload").cast("string"))
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
-        deployment.open().store.commit(replace={"job_queue": broken}, append={"log": jobs(spark, (2, "b"))}, cursors={"n": 1})
+        deployment.open().store.commit(
+            replace={"job_queue": broken}, append={"log": jobs(spark, (2, "b"))}, cursors={"n": 1}
+        )
     store = deployment.open().store
-    assert (rows(store.table("job_queue")), rows(store.output("log")), store.cursor("n")) == ([(1, "a")], [(1, "a")], None)
+    assert (
+        rows(store.table("job_queue")), rows(store.output("log")), store.cursor("n")
+    ) == ([(1, "a")], [(1, "a")], None)
 
 
 def test_a_commit_cut_short_after_its_manifest_is_finished_on_opening(spark, deployment, monkeypatch):
