@@ -22,6 +22,11 @@ def utc_date(instant: str) -> Column:
     return F.expr(f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))")
 
 
+def epoch_instant(seconds: str) -> Column:
+    """The instant of epoch seconds; null if no timestamp can hold it."""
+    return F.expr(f"timestamp_micros(try_multiply({seconds}, 1000000L))")
+
+
 def iso_instant_date(text: str) -> Column:
     """The UTC date of a full ISO instant with zone; null for anything less or anything unreal.
 

@@ -4,12 +4,17 @@ Spark's JSON functions ignore text after the value, accept single quotes and tur
 strings. Seller files and stored payloads contain all of that, and none of it may pass as sound.
 """
 
+import secrets
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortcast.functions.barriers import evaluate_once
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxNumLen": "100000"}
+# Random, so that no text can contain it.
+_END_MARK = secrets.token_hex(8)
 
 _STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
 _PLAIN_INTEGER = r"\A-?(?:0|[1-9]\d*)\z"
@@ -91,23 +96,16 @@ class Json:
         return f"schema_of_variant({self._as('variant')}) = '{name}'"
 
 
-def parse_json(frame: DataFrame, column: str) -> tuple[DataFrame, Json]:
+def parse_json(frame: DataFrame, column: str, *, drop_invalid: bool = False) -> tuple[DataFrame, Json]:
     """Parse a text column once per row. Returns the frame to select from and the root of the text.
 
-    The text is parsed as ``[<text>,<its hash>]``. The hash comes out as the second element only if
-    the text is exactly one value.
-    """
-    root, pair = Json(column), f"_{column}_pair"
-    wrapped = F.expr(f"concat('[', {column}, ',', string(xxhash64({column})), ']')")
-    parsed = evaluate_once(frame, pair, F.from_json(wrapped, "variant", _STRICT))
-    document = F.expr(f"if(try_variant_get({pair}, '$[1]', 'bigint') = xxhash64({column}), {pair}, null)")
-    return evaluate_once(parsed, root.document, document), root
-
-
-def evaluate_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that filters and joins further on reuse instead of computing it again.
-
-    Catalyst copies a projected expression into every predicate that it pushes down. It does not
-    look through a generator, so exploding a one-element array keeps a single evaluation.
+    The text is parsed as ``[<text>,<end mark>]``. The mark comes out as the second element only if the
+    text is exactly one value. Any other text has no members, or with ``drop_invalid`` loses its row.
     """
-    return frame.withColumn(name, F.explode(F.array(value)))
+    root = Json(column)
+    wrapped = F.concat(F.lit("["), column, F.lit(f',{{"{_END_MARK}":{{}}}}]'))
+    parsed = evaluate_once(frame, root.document, F.from_json(wrapped, "variant", _STRICT))
+    is_whole = f"try_variant_get({root.document}, '$[1].{_END_MARK}', 'struct<>') is not null"
+    if drop_invalid:
+        return parsed.where(is_whole), root
+    return parsed.withColumn(root.document, F.expr(f"if({is_whole}, {root.document}, null)")), root

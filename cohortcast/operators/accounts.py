@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.functions.identifiers import ad_account_id, ad_account_number
+from cohortcast.functions.instants import epoch_instant
 from cohortcast.functions.outcomes import first_match, is_true
 from cohortcast.functions.strict_json import parse_json
 from cohortcast.operators.skew import splittable, with_row_number
@@ -87,12 +88,12 @@ def current_accounts(profiles: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def custom_audiences(api_objects: DataFrame, how: str = "inner") -> DataFrame:
     """Custom audiences with their ad account. With ``how="left"`` those that have lost it stay in."""
-    audiences = objects_of(api_objects, "custom_audience").selectExpr(
-        "object_id as audience_id",
+    audiences = objects_of(api_objects, "custom_audience").select(
+        F.col("object_id").alias("audience_id"),
         "name",
-        "nullif(description, '') as description",
-        "timestamp_seconds(time_created) as created_at",
-        "account_id as account_number",
+        F.nullif("description", F.lit("")).alias("description"),
+        epoch_instant("time_created").alias("created_at"),
+        F.col("account_id").alias("account_number"),
     )
     accounts = ad_accounts(api_objects).selectExpr(
         "account_number", "ad_account_id", "name as ad_account_name", "business_id", "supports_custom_audiences"
@@ -107,7 +108,7 @@ def valid_tokens(api_objects: DataFrame) -> DataFrame:
         F.struct(
             F.col("token_user.id").alias("user_id"),
             F.col("token_user.name").alias("user_name"),
-            F.timestamp_seconds("issued_at").alias("issued_at"),
+            epoch_instant("issued_at").alias("issued_at"),
             _missing_scopes().alias("missing_scopes"),
         ).alias("token"),
     )
@@ -127,7 +128,7 @@ def describe_tokens(api_objects: DataFrame, accounts: DataFrame, now: datetime)
     valid = is_true("is_valid")
     facts = {
         "user_id": F.col("token_user.id"),
-        "issued_at": F.coalesce(F.timestamp_seconds("issued_at"), F.lit(now)),
+        "issued_at": F.coalesce(epoch_instant("issued_at"), F.lit(now)),
         "scopes": F.concat_ws(",", "scopes"),
         "missing_scopes": F.concat_ws(",", _missing_scopes()),
     }

@@ -7,10 +7,10 @@ go to many audiences, so whatever can be summed up per file is, before the two a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortcast.functions.barriers import evaluate_once
 from cohortcast.functions.identifiers import usable
 from cohortcast.functions.member_fields import FIELD_CODES, FIELDS, IDENTIFIER_FIELDS, field_mask, hashed_fields
 from cohortcast.functions.outcomes import or_zero, totals
-from cohortcast.functions.strict_json import evaluate_once
 from cohortcast.operators.batches import (
     BATCH_SIZE,
     MEMBERS_PER_PART,

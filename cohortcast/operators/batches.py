@@ -4,11 +4,15 @@ No task ever holds a file. Members are first packed into *blocks* of neighbourin
 block sizes are summed up along the file, which tells each block the number of its first member.
 Blocks are then sliced at the batch borders, and the slices of a batch are put together. Members are
 parsed once and shuffled twice in their plain form; they are hashed only when a batch is rendered.
+
+The blocks are read twice, for their sizes and for their members. Both readers share one shuffle as long
+as no filter reaches just one of them, which is why the offsets are kept ``opaque``.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortcast.functions.barriers import opaque
 from cohortcast.functions.member_fields import (
     FIELDS,
     IDENTIFIER_FIELDS,
@@ -52,22 +56,13 @@ def block_offsets(blocks: DataFrame, file_key: list[str]) -> DataFrame:
     earlier = Window.partitionBy(*file_key).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     sizes = blocks.select(*file_key, "block", F.size("members").alias("size"))
     offsets = sizes.select(*file_key, "block", F.zeroifnull(F.sum("size").over(earlier)).alias("offset"))
-    return _opaque(offsets)
-
-
-def _opaque(offsets: DataFrame) -> DataFrame:
-    """The same rows behind a generator, across which Catalyst neither pushes nor infers filters.
-
-    The blocks are read for their sizes and for their members. If a filter reached only one of the two
-    readers, they could not share a shuffle and every line would be parsed twice.
-    """
-    return offsets.selectExpr("inline(array(struct(*)))")
+    return opaque(offsets)
 
 
 def _place(blocks: DataFrame, offsets: DataFrame, file_key: list[str]) -> DataFrame:
     # The offsets travel to where the blocks already are. Spark would guess the blocks to be small.
     in_order = blocks.withColumn("members", F.sort_array("members"))
-    return in_order.join(_opaque(offsets).hint("shuffle_hash"), [*file_key, "block"])
+    return in_order.join(opaque(offsets).hint("shuffle_hash"), [*file_key, "block"])
 
 
 def number_members(blocks: DataFrame, file_key: list[str], batch_size: int = BATCH_SIZE) -> DataFrame:

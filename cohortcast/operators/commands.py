@@ -5,10 +5,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortcast.functions.barriers import evaluate_once
 from cohortcast.functions.canonical_json import canonical_json
 from cohortcast.functions.outcomes import first_match, or_zero
-from cohortcast.functions.strict_json import evaluate_once, parse_json
+from cohortcast.functions.strict_json import parse_json
 from cohortcast.operators.events import with_event_ids
+from cohortcast.operators.skew import join_optional
 
 PENDING, DELIVERED, FAILED = FILE_STATUSES = ("pending", "delivered", "failed")
 FILE_COUNTS = [f"{status}_files" for status in FILE_STATUSES]
@@ -69,7 +71,7 @@ def with_connection(decoded: DataFrame, connections: DataFrame) -> DataFrame:
     """Give dataset commands the ``profile_id`` and ``dataset_id`` of their connection, null if it is gone."""
     connection = connections.selectExpr("connection_id", "profile_id as connected_profile_id", "dataset_id")
     return (
-        decoded.join(connection, "connection_id", "left")
+        join_optional(decoded, connection, "connection_id", "event_revision")
         .withColumn("profile_id", F.coalesce("profile_id", "connected_profile_id"))
         .drop("connected_profile_id")
     )

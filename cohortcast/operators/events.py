@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortcast.functions.barriers import evaluate_once
 from cohortcast.functions.canonical_json import canonical_json, json_object
 from cohortcast.functions.identifiers import uuid_text
 from cohortcast.functions.instants import iso_instant_text
 from cohortcast.functions.outcomes import first_match, is_true
-from cohortcast.functions.strict_json import Json, evaluate_once, parse_json
+from cohortcast.functions.strict_json import Json, parse_json
 from cohortcast.operators.profiles import has_half_audience
-from cohortcast.operators.skew import with_position
+from cohortcast.operators.skew import join_optional, with_position
 
 # The payload types that the worker acts on.
 SUBSCRIPTION_DELIVERY = "PerformDelivery"
@@ -134,7 +135,7 @@ def route_events(events: DataFrame, connections: DataFrame, profiles: DataFrame)
         otherwise="routed",
     )
     checked = (
-        events.join(connection, "connection_id", "left")
+        join_optional(events, connection, "connection_id", "revision")
         .withColumns({name: F.coalesce(f"connection.{name}", name) for name in ("profile_id", "quick")})
         .join(profile, "profile_id", "left")
         .withColumn("outcome", F.coalesce("reject_reason", outcome))

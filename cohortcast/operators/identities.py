@@ -18,18 +18,16 @@ def _identifiers() -> list[Column]:
     return [F.concat(F.lit(f"{field}:"), usable(field)).alias(field) for field in IDENTIFIER_FIELDS]
 
 
-def _with_identity(frame: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Add the ``identity`` of each ``identifier``; one that ``pairs`` never links is its own."""
-    components = connected_components(pairs.dropna().toDF("a", "b")).toDF("identifier", "identity")
-    return frame.join(components, "identifier", "left").withColumn("identity", F.coalesce("identity", "identifier"))
+def _identities(identified: DataFrame) -> DataFrame:
+    """Each ``identifier`` with its ``identity``. A record with only one identifier links that to itself."""
+    links = identified.selectExpr("coalesce(email, maid) as a", "coalesce(maid, email) as b").distinct()
+    return connected_components(materialize(links).dropna()).toDF("identifier", "identity")
 
 
 def identity_clusters(members: DataFrame) -> DataFrame:
     """Each different identifier with the lowest identifier of its cluster and the cluster's size."""
-    pairs = materialize(members.select(*_identifiers()).distinct())
-    identifiers = pairs.select(F.explode(F.array(*IDENTIFIER_FIELDS)).alias("identifier")).dropna().distinct()
     return with_group_values(
-        materialize(_with_identity(identifiers, pairs)),
+        materialize(_identities(members.select(*_identifiers()))),
         ["identity"],
         "identifier",
         cluster_id=(F.min, F.col("identifier")),
@@ -40,12 +38,11 @@ def identity_clusters(members: DataFrame) -> DataFrame:
 def identity_reach(files: DataFrame, members: DataFrame) -> DataFrame:
     """Per audience its different identities, and how many of them no other audience reaches."""
     identified = materialize(members.select(*ANY_FILE, *_identifiers()))
-    pairs = materialize(identified.select(*IDENTIFIER_FIELDS).dropna().distinct())
     held = audience_rows(files, identified, F.coalesce(*IDENTIFIER_FIELDS).alias("identifier"))
     sizes = held.groupBy("audience_id").agg(
         F.count("*").alias("member_count"), F.count_if(F.col("identifier").isNull()).alias("unidentified_members")
     )
-    known = _with_identity(held.select("audience_id", "identifier").dropna(), pairs)
+    known = held.select("audience_id", "identifier").join(_identities(identified), "identifier")
     reached = known.select("audience_id", "identity").distinct()
     exclusive = reached.groupBy("identity").agg(
         F.min("audience_id").alias("audience_id"), F.count("*").alias("audiences")

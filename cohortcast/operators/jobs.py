@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortcast.functions.barriers import evaluate_once
 from cohortcast.functions.canonical_json import canonical_json
 from cohortcast.functions.outcomes import first_match
-from cohortcast.functions.strict_json import evaluate_once, parse_json
+from cohortcast.functions.strict_json import parse_json
 from cohortcast.operators.commands import decode_commands, with_connection
 from cohortcast.operators.events import SUBSCRIPTION_DELIVERY
 from cohortcast.operators.profiles import has_half_audience

@@ -7,9 +7,10 @@ are dropped last, when only the few columns and rows of interest are left to shu
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortcast.functions.barriers import evaluate_once
 from cohortcast.functions.instants import access_log_instant, utc_date
 from cohortcast.functions.platform_errors import error_class, next_delay_ms
-from cohortcast.functions.strict_json import evaluate_once, parse_json
+from cohortcast.functions.strict_json import parse_json
 from cohortcast.operators.batches import BATCH_SIZE
 from cohortcast.operators.commands import COMMAND_FILE, DELIVERED, FAILED
 

@@ -34,9 +34,9 @@ def line_members(lines: DataFrame, *extra: Column, envelope: str | None = "data"
     type is null and harms no other; a line without a record gives an empty member. ``extra`` are
     further columns to compute from the record fields.
     """
-    parsed, line = parse_json(lines, "line")
+    parsed, line = parse_json(lines, "line", drop_invalid=True)
     record = line[envelope] if envelope else line
-    records = parsed.where(line.is_valid()).select("*", F.inline(F.array(record.members(_LINE_FIELDS))))
+    records = parsed.select("*", F.inline(F.array(record.members(_LINE_FIELDS))))
     born = records.withColumns(
         {"_date": iso_instant_date("birthdate"), "_year": record["birth_year"].integer("birth_year")}
     )

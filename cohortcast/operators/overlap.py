@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortcast.functions.barriers import evaluate_once
 from cohortcast.functions.identifiers import usable
-from cohortcast.functions.strict_json import evaluate_once
 from cohortcast.operators.audiences import audience_rows
 from cohortcast.operators.skew import splittable
 from cohortcast.sources.scratch import materialize

@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.functions.strict_json import Json, evaluate_once, parse_json
+from cohortcast.functions.barriers import evaluate_once
+from cohortcast.functions.strict_json import Json, parse_json
 from cohortcast.operators.events import SNAPSHOT_APPENDED, SUBSCRIPTION_DELIVERY
 from cohortcast.operators.skew import with_position
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.functions.identifiers import ad_account_number, derived_uuid
+from cohortcast.functions.instants import epoch_instant
 from cohortcast.functions.outcomes import first_match
 from cohortcast.operators.accounts import account_access, ad_accounts, objects_of, valid_tokens
 from cohortcast.operators.profiles import ARCHIVED, DISABLED, ENABLED, has_half_audience, has_known_status
@@ -44,7 +45,7 @@ def judge_create_requests(api_objects: DataFrame) -> DataFrame:
         F.col("object_id").alias("request_id"),
         *("company_id", "name", "description", "token_id", "account_id"),
         ad_account_number(F.col("account_id")).alias("account_number"),
-        F.timestamp_seconds("time_created").alias("created_at"),
+        epoch_instant("time_created").alias("created_at"),
     )
     access = account_access(ad_accounts(api_objects)).withColumnRenamed("name", "ad_account_name")
     outcome = first_match(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.functions.outcomes import first_match, is_true, or_zero
-from cohortcast.operators.skew import with_group_values
+from cohortcast.operators.skew import join_optional, with_group_values
 from cohortcast.sources.scratch import materialize
 
 # Until the platform has created an audience, settings and batches name it by this prefix and its settings id.
@@ -38,10 +38,9 @@ def resolve_audiences(events: DataFrame, settings: DataFrame, audiences: DataFra
         "audience_id": F.when(~is_true(offers["stored"] == planned_audience_id()), F.coalesce(*offers.values())),
         "_key": F.coalesce("settings_id", F.col("revision").cast("string")),
     }
+    proposed = join_optional(events, stored, "settings_id", "revision").withColumns(proposal)
     proposals = materialize(
-        events.join(stored, "settings_id", "left")
-        .withColumns(proposal)
-        .join(existing, "audience_id", "left")
+        join_optional(proposed, existing, "audience_id", "revision")
         .withColumn("resolved", F.col("audience_id").isNull() | is_true("exists"))
         .drop("stored_id", "exists")
     )

@@ -1,4 +1,4 @@
-"""Window-like operations that stay parallel when one group holds a large share of all rows.
+"""Windows and joins that stay parallel when one group holds a large share of all rows.
 
 Group columns must not be null.
 """
@@ -104,3 +104,10 @@ def splittable(aggregate: DataFrame) -> DataFrame:
     aggregate that is already partitioned by the key does not.
     """
     return aggregate.hint("rebalance")
+
+
+def join_optional(frame: DataFrame, lookup: DataFrame, key: str, row_id: str) -> DataFrame:
+    """Left join on a string ``key`` that many rows lack. Those are spread by ``row_id``, not sent to one task."""
+    spread_key = F.coalesce(key, F.col(row_id).cast("string"))
+    matches = (spread_key == F.col("_lookup_key")) & F.col(key).isNotNull()
+    return frame.join(lookup.withColumnRenamed(key, "_lookup_key"), matches, "left").drop("_lookup_key")

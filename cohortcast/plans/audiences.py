@@ -42,17 +42,26 @@ def audience_reach(spark: SparkSession, source: Source) -> DataFrame:
     return audiences.reach(*_files_and_members(spark, source))
 
 
-def audience_reach_approx(spark: SparkSession, source: Source, *, refresh: bool = True) -> DataFrame:
+def audience_reach_approx(
+    spark: SparkSession, source: Source, *, refresh: bool = True, since_revision: int | None = None
+) -> DataFrame:
     """Estimated e-mails and devices per audience and overall, from one small sketch per delivery.
 
-    The sketches are kept in the state table ``reach_sketches``. Without ``refresh`` the answer comes
-    from those alone, and no member is read.
+    The sketches are kept in the state table ``reach_sketches``. With ``since_revision`` only the
+    deliveries from that one on are sketched and merged in. Without ``refresh`` no member is read at all.
     """
     workspace = Workspace.of(spark, source)
-    if refresh or workspace.store.table("reach_sketches") is None:
-        sketches = audiences.reach_sketches(*_files_and_members(spark, workspace))
-        workspace.store.commit(replace={"reach_sketches": sketches})
-    return audiences.estimated_reach(workspace.store.table("reach_sketches"))
+    if refresh or workspace.table("reach_sketches") is None:
+        lines, rows = _content(workspace)
+        files = _files(workspace, rows)
+        if since_revision is None:
+            sketches = audiences.reach_sketches(files, all_members(lines, rows))
+            workspace.store.commit(replace={"reach_sketches": sketches})
+        else:
+            files, lines = (frame.where(f"event_revision >= {since_revision}") for frame in (files, lines))
+            sketches = materialize(audiences.reach_sketches(files, all_members(lines, rows)))
+            workspace.store.commit(upsert={"reach_sketches": sketches})
+    return audiences.estimated_reach(workspace.table("reach_sketches"))
 
 
 def audience_new_members(spark: SparkSession, source: Source) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.operators.jobs import check_jobs, decode_jobs
 from cohortcast.operators.logs import MAIN_STAGE
-from cohortcast.operators.queue_metrics import export_rows, queue_sizes
+from cohortcast.operators.queue_metrics import EXPORT_GROUP_SIZE, export_rows, queue_sizes
 from cohortcast.workspace import Source, Workspace
 
 # The highest id of a job that has left the queue. Ids name batches, so they are never used twice.
@@ -51,7 +51,12 @@ def queue_head(spark: SparkSession, source: Source, *, length: int = HEAD_LENGTH
 def queue_metrics_export(
     spark: SparkSession, source: Source, *, stage: str = MAIN_STAGE, timestamp: datetime | None = None
 ) -> DataFrame:
-    """Append the queue size in total, per subscription and per connection to ``queue_metrics``."""
+    """Append the queue size in total, per subscription and per connection to ``queue_metrics``.
+
+    Each file written is one export group, as many rows as the monitoring service takes in one call.
+    """
     workspace = Workspace.of(spark, source)
     sizes = queue_sizes(*workspace.tables("job_queue", "delivery_commands"), stage)
-    return workspace.store.append("queue_metrics", export_rows(sizes, timestamp or workspace.now()))
+    groups = export_rows(sizes, timestamp or workspace.now()).repartition("export_group")
+    staged = workspace.store.stage(groups.sortWithinPartitions("export_group"), maxRecordsPerFile=EXPORT_GROUP_SIZE)
+    return workspace.store.append("queue_metrics", staged)

@@ -15,6 +15,10 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     # A megabyte of shuffled JSON or members is seconds of parsing or hashing.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Blocks and batches are megabytes each, and Spark does not account for the groups it holds open.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16",
+    # Most of what is written is hexadecimal text, which Snappy cannot compress.
+    "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The log streams remember the ids they have counted, which must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -57,6 +57,7 @@ STATE_KEYS = {
     "stored_profiles": ["profile_id"],
     "marketplace_profiles": ["profile_id"],
     "created_audiences": ["settings_id"],
+    "reach_sketches": ["audience_id", "event_revision"],
     "file_totals": ["event_revision", "file_name"],
     "file_statuses": ["event_revision", "file_name"],
     "queue_sizes": ["metric_name", "dimensions"],

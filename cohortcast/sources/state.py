@@ -17,6 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -78,7 +79,7 @@ class StateStore:
     def cursor(self, name: str) -> int | None:
         return self._manifest["cursors"].get(name)
 
-    def stage(self, frame: DataFrame, file_format: str = "parquet", **options: str) -> Staged:
+    def stage(self, frame: DataFrame, file_format: str = "parquet", **options: str | int) -> Staged:
         """Write output rows ahead of the commit, so that the rest of it can be derived from them."""
         folder = f"{self.output_dir}/_staged/{uuid.uuid4().hex}"
         frame.write.save(folder, file_format, **options)
@@ -112,16 +113,20 @@ class StateStore:
                 name: {"schema": rows.frame.schema.jsonValue(), "file_format": rows.file_format}
                 for name, rows in staged.items()
             }
+            version = self._manifest["version"] + 1
+            published = {name: f"{self.output_dir}/{name}/version={version}" for name in staged}
+            if taken := [folder for folder in published.values() if self._files.exists(folder)]:
+                raise ConcurrentCommitError(f"{taken[0]} was written by another process or from another state folder")
             self._publish(
                 {
-                    "version": self._manifest["version"] + 1,
+                    "version": version,
                     "tables": self._manifest["tables"] | {name: written[name] for name in tables},
                     "outputs": self._manifest["outputs"] | layouts,
                     "cursors": self._manifest["cursors"] | dict(cursors or {}),
-                    "staged": {name: rows.folder for name, rows in staged.items()},
+                    "moves": {rows.folder: published[name] for name, rows in staged.items()},
                 }
             )
-            return {name: self._read(self._output_folder(name), **layout) for name, layout in layouts.items()}
+            return {name: self._read(published[name], **layout) for name, layout in layouts.items()}
 
     def superseded_folders(self) -> list[str]:
         """Table folders that the current version does not use, for a retention policy to expire."""
@@ -164,7 +169,7 @@ class StateStore:
     def _latest_manifest(self) -> dict:
         names = [name for name in self._files.names(f"{self.state_dir}/manifests") if name.endswith(".json")]
         if not names:
-            return {"version": 0, "tables": {}, "outputs": {}, "cursors": {}, "staged": {}}
+            return {"version": 0, "tables": {}, "outputs": {}, "cursors": {}, "moves": {}}
         return json.loads(self._files.read_text(f"{self.state_dir}/manifests/{names[-1]}"))
 
     def _publish(self, manifest: dict) -> None:
@@ -176,11 +181,13 @@ class StateStore:
         self._manifest = manifest
         self._reveal_outputs()
 
-    def _output_folder(self, name: str) -> str:
-        return f"{self.output_dir}/{name}/version={self._manifest['version']}"
-
     def _reveal_outputs(self) -> None:
         """Move committed outputs into place; on opening, this finishes a commit that was cut short."""
-        for name, folder in self._manifest["staged"].items():
-            if self._files.exists(folder):
-                self._files.move(folder, self._output_folder(name))
+        for staged, published in self._manifest["moves"].items():
+            if self._files.exists(staged):
+                try:
+                    self._files.move(staged, published)
+                except (OSError, Py4JJavaError):
+                    # Another process that opened the state just now may have been faster.
+                    if self._files.exists(staged):
+                        raise

@@ -23,6 +23,7 @@ from tests.support import (
     lines,
     rows,
     snapshot_event,
+    uid,
 )
 
 
@@ -110,6 +111,14 @@ def test_queue_metrics_count_jobs_in_total_and_per_target(queued):
     ]
 
 
+def test_metrics_are_written_in_groups_of_a_thousand(deployment):
+    events = [delivery_event(n, subscriptionId=uid(n)) for n in range(2100)]
+    deployment.add("delivery_commands", *(command(event, {}) for event in events))
+    deployment.add("job_queue", *(job(n, n, "a") for n in range(2100)))
+    files = deployment.run(queue_metrics_export).groupBy("export_group", "_metadata.file_path").count()
+    assert rows(files, "export_group", "count") == [(0, 1000), (1, 1000), (2, 101)]
+
+
 def test_an_empty_queue_has_only_the_total_metric(deployment):
     assert rows(deployment.run(queue_metrics_export), "metric_name", "metric_value") == [("QueueSize", 0)]
 

@@ -10,7 +10,7 @@ import pytest
 from cohortcast import Workspace
 from cohortcast.plans import audiences
 from cohortcast.plans.reports import delivery_failure_model, delivery_latency_quantiles
-from tests.support import command, delivery_event, lines, rows, settings, sha, sql_result
+from tests.support import command, delivery_event, device_line, lines, rows, settings, sha, sql_result, uid
 
 
 def add_audiences(deployment, people: dict[str, list]) -> None:
@@ -53,6 +53,11 @@ def test_reach_estimates_ignore_repeats_and_order_and_need_only_the_sketches(dep
         file.unlink()
     assert rows(deployment.run(audiences.audience_reach_approx, refresh=False)) == estimates
 
+    deployment.add("delivery_commands", command(delivery_event(9), {"f": "pending"}) | {"settings_id": "once"})
+    deployment.add("delivery_lines", *lines(9, "f", device_line(uid(5))))
+    merged = rows(deployment.run(audiences.audience_reach_approx, since_revision=9))
+    assert merged == [("audience", "once", 20_001, once[3], 1), other, twice, ("total", "", 75_001, total[3], 1)]
+
 
 def test_overlap_and_similarity_when_one_person_is_in_every_audience(deployment):
     people = {f"a{n:02}": ["everywhere", *range(5 * n, 5 * n + 100)] for n in range(70)}

@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from cohortcast.operators.skew import splittable, with_group_values, with_position, with_running_total
+from cohortcast.operators.skew import join_optional, splittable, with_group_values, with_position, with_running_total
 from tests.support import final_plan, rows
 
 CHANCE = random.Random(3)
@@ -37,6 +37,14 @@ def test_group_values_reach_every_row(frame):
     assert rows(found) == [(*record, lowest[record[1]], sizes[record[1]]) for record in RECORDS]
 
 
+def test_rows_without_a_key_are_spread_and_match_nothing(spark, frame):
+    keyed = frame.withColumn("team", F.nullif("team", F.lit("hot")))
+    lookup = spark.createDataFrame([("g2", "found"), ("1", "an id is no key")], "team string, label string")
+    joined = join_optional(keyed, lookup.hint("merge"), "team", "id")
+    assert rows(joined, "id", "label") == [(number, "found" if team == "g2" else None) for number, team, _ in RECORDS]
+    assert "hashpartitioning(coalesce(team" in final_plan(joined)
+
+
 def test_a_hot_key_is_split_in_a_join_with_an_aggregate(spark):
     session = spark.newSession()
     for name, value in {

@@ -5,6 +5,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from cohortcast import Workspace
 from cohortcast.sources import state
 from cohortcast.sources.scratch import materialize, new_folder, scratch_scope
 from cohortcast.sources.state import ConcurrentCommitError, StateStore
@@ -74,3 +75,11 @@ def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         new_folder(cluster, "scratch")
+
+
+def test_a_second_state_cannot_publish_over_the_outputs_of_the_first(spark, deployment, tmp_path):
+    deployment.open(output_dir=tmp_path / "shared").store.append("log", jobs(spark, (1, "a")))
+    other = Workspace(spark, deployment.data_dir, output_dir=tmp_path / "shared")
+    with pytest.raises(ConcurrentCommitError):
+        other.store.commit(append={"log": jobs(spark, (2, "b"))}, cursors={"n": 1})
+    assert other.store.cursor("n") is None
