@@ -32,7 +32,7 @@ def _routed(workspace: Workspace, feed: DataFrame) -> DataFrame:
 def _resolved(workspace: Workspace, feed: DataFrame) -> DataFrame:
     audiences = custom_audiences(workspace.table("api_objects")).select("audience_id")
     # The input may be older than the audiences that this deployment has created.
-    if (created := workspace.store.table("created_audiences")) is not None:
+    if (created := workspace.table("created_audiences")) is not None:
         audiences = splittable(audiences.union(created.select("audience_id")).distinct())
     return settings.resolve_audiences(_routed(workspace, feed), workspace.table("delivery_settings"), audiences)
 

@@ -16,8 +16,9 @@ _STATUS_CHANGE = ["request_id", "profile_id", "outcome", "old_status", "new_stat
 
 def _marketplace(workspace: Workspace) -> DataFrame:
     """The marketplace's profiles, with the changes that earlier jobs have made."""
-    changed = workspace.store.table("marketplace_profiles")
-    return profiles.marketplace_profiles(workspace.table("api_objects")) if changed is None else changed
+    objects, changed = workspace.tables("api_objects", "marketplace_profiles")
+    given = profiles.marketplace_profiles(objects)
+    return given if changed is None else overlay(given, changed, ["profile_id"])
 
 
 def _stored(workspace: Workspace) -> DataFrame:

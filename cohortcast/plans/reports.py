@@ -78,6 +78,6 @@ def delivery_failure_model(spark: SparkSession, source: Source, *, retrain: bool
             _commands(workspace), connections, _profiles(workspace), settings, custom_audiences(objects), listings
         )
     )
-    if retrain or workspace.store.table("failure_model") is None:
+    if retrain or workspace.table("failure_model") is None:
         workspace.store.commit(replace={"failure_model": failure_model.train(facts)})
-    return failure_model.score(facts, workspace.store.table("failure_model"))
+    return failure_model.score(facts, workspace.table("failure_model"))

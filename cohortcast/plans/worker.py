@@ -37,7 +37,8 @@ def historical_backfill(spark: SparkSession, source: Source, *, batch_size: int
     """Deliver a dataset's history to each new connection that asks for it, and list the batches written.
 
     The jobs bypass the queue, so a long history holds up no current delivery. Settings, commands, jobs
-    and payloads are one commit, and the next run starts after the last event of this one.
+    and payloads are one commit, and the next run starts after the last event of this one. That cursor is
+    its own: an event consumer on the same feed still enqueues these histories, too.
     """
     workspace = Workspace.of(spark, source)
     store, now = workspace.store, workspace.now()

@@ -58,6 +58,7 @@ STATE_KEYS = {
     "marketplace_profiles": ["profile_id"],
     "created_audiences": ["settings_id"],
     "reach_sketches": ["audience_id", "event_revision"],
+    "failure_model": ["node"],
     "file_totals": ["event_revision", "file_name"],
     "file_statuses": ["event_revision", "file_name"],
     "queue_sizes": ["metric_name", "dimensions"],

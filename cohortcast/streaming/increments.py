@@ -62,7 +62,7 @@ def keep_current(workspace: Workspace, table: str, updates: DataFrame, every_sec
 
 def add_to(workspace: Workspace, table: str, rows: DataFrame, *merges: Column) -> DataFrame:
     """The rows of a state table that ``rows`` changes, each combined with its stored row by ``merges``."""
-    key, stored = STATE_KEYS[table], workspace.store.table(table)
+    key, stored = STATE_KEYS[table], workspace.table(table)
     rows = materialize(rows, workspace.spark)
     if stored is None:
         return rows

@@ -88,7 +88,7 @@ def queue_monitor_stream(
     workspace = Workspace.of(spark, source)
 
     def handle(points: DataFrame, cursors: dict[str, int]) -> None:
-        added, stored = queue_monitors.minute_sizes(points), workspace.store.table("queue_minutes")
+        added, stored = queue_monitors.minute_sizes(points), workspace.table("queue_minutes")
         changed = increments.add_to(workspace, "queue_minutes", added, *totals("point_count", "size_sum"))
         minutes = changed if stored is None else overlay(stored, changed, STATE_KEYS["queue_minutes"])
         affected = with_spans(changed, "minute", queue_monitors.LOOK_BACK_MINUTES).select("stage", "span").distinct()

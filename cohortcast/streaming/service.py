@@ -11,7 +11,7 @@ from cohortcast.operators.batches import BATCH_SIZE
 from cohortcast.operators.delivery import revision_results
 from cohortcast.operators.logs import HEARTBEAT, MAIN_STAGE
 from cohortcast.plans.delivery import work_off
-from cohortcast.plans.queue import LAST_FINISHED_JOB, check_queue, queue_metrics_export
+from cohortcast.plans.queue import check_queue, queue_metrics_export
 from cohortcast.sources.scratch import scratch_scope
 from cohortcast.streaming import increments
 from cohortcast.streaming.worker import EVENT_CONSUMER, event_handler
@@ -39,22 +39,27 @@ def worker_service_loop(
     """
     workspace = Workspace.of(spark, source)
     store, stop = workspace.store, stop or threading.Event()
-    feed = workspace.stream("event_feed")
-    consumer = increments.start(workspace, EVENT_CONSUMER, feed, event_handler(workspace), poll_seconds)
+    feed, handle = workspace.stream("event_feed"), event_handler(workspace)
+    # Jobs from before the start may belong to commands that are still in the feed, so catch up first.
+    increments.run(workspace, EVENT_CONSUMER, feed, handle)
+    consumer = increments.start(workspace, EVENT_CONSUMER, feed, handle, poll_seconds)
+
+    def wait_for_jobs() -> bool:
+        if until_idle:
+            consumer.processAllAvailable()
+        while workspace.table("job_queue").isEmpty():
+            if until_idle or stop.wait(poll_seconds):
+                return False
+        return not stop.is_set()
 
     def deliver() -> None:
-        # Jobs from before the start may belong to commands that are still in the feed.
-        consumer.processAllAvailable()
-        while not stop.is_set():
-            if store.cursor(LAST_FINISHED_JOB) is None or not workspace.table("job_queue").isEmpty():
-                with store.lock:
-                    checked = check_queue(workspace)
-                with scratch_scope(spark):
-                    work_off(workspace, checked, batch_size=batch_size)
-            elif until_idle:
+        while True:
+            with store.lock:
+                checked = check_queue(workspace)
+            with scratch_scope(spark):
+                work_off(workspace, checked, batch_size=batch_size)
+            if not wait_for_jobs():
                 return
-            else:
-                stop.wait(poll_seconds)
 
     def export_metrics() -> None:
         while not stop.is_set():

@@ -67,8 +67,8 @@ class Workspace:
     def now(self) -> datetime:
         return self._run_time or datetime.now(UTC)
 
-    def table(self, name: str) -> DataFrame:
-        """An input table, or the current version of a state table."""
+    def table(self, name: str) -> DataFrame | None:
+        """An input table or the current version of a state table; None for one that no job has made yet."""
         table = self.store.table(name) if name in STATE_KEYS else self._input(name)
         return spread(table) if name in _JSON_TABLES else table
 
