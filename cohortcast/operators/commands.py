@@ -62,6 +62,11 @@ def decode_commands(commands: DataFrame) -> DataFrame:
     )
 
 
+def commands_of(commands: DataFrame, jobs: DataFrame) -> DataFrame:
+    """The commands whose ``event_revision`` any of the jobs names."""
+    return commands.join(jobs.select("event_revision").distinct(), "event_revision", "left_semi")
+
+
 def accepted_commands(commands: DataFrame) -> DataFrame:
     """The decoded commands whose event and status are sound."""
     return decode_commands(commands).where("reject_reason is null")

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from cohortcast.functions.identifiers import usable
 from cohortcast.functions.member_fields import IDENTIFIER_FIELDS
-from cohortcast.functions.outcomes import or_zero, totals
+from cohortcast.functions.outcomes import or_zero
 from cohortcast.operators.audiences import audience_rows
 from cohortcast.operators.components import connected_components
 from cohortcast.operators.members import ANY_FILE
-from cohortcast.operators.skew import with_group_values
+from cohortcast.operators.skew import join_optional, with_group_values
 from cohortcast.sources.scratch import materialize
 
 
@@ -37,20 +37,20 @@ def identity_clusters(members: DataFrame) -> DataFrame:
 
 def identity_reach(files: DataFrame, members: DataFrame) -> DataFrame:
     """Per audience its different identities, and how many of them no other audience reaches."""
-    identified = materialize(members.select(*ANY_FILE, *_identifiers()))
-    held = audience_rows(files, identified, F.coalesce(*IDENTIFIER_FIELDS).alias("identifier"))
-    sizes = held.groupBy("audience_id").agg(
-        F.count("*").alias("member_count"), F.count_if(F.col("identifier").isNull()).alias("unidentified_members")
-    )
-    known = held.select("audience_id", "identifier").join(_identities(identified), "identifier")
-    reached = known.select("audience_id", "identity").distinct()
-    exclusive = reached.groupBy("identity").agg(
-        F.min("audience_id").alias("audience_id"), F.count("*").alias("audiences")
-    )
-    counts = (
-        reached.selectExpr("audience_id", "1 as identity_count", "0 as exclusive_identities")
-        .union(exclusive.where("audiences = 1").selectExpr("audience_id", "0", "1"))
+    identified = materialize(members.select(*ANY_FILE, "source_no", *_identifiers()))
+    held = audience_rows(files, identified, "source_no", F.coalesce(*IDENTIFIER_FIELDS).alias("identifier"))
+    known = join_optional(held, _identities(identified), "identifier", "source_no")
+    reached = materialize(known.groupBy("audience_id", "identity").count())
+    exclusive = (
+        reached.where("identity is not null")
+        .groupBy("identity")
+        .agg(F.min("audience_id").alias("audience_id"), F.count("*").alias("audiences"))
         .groupBy("audience_id")
-        .agg(*totals("identity_count", "exclusive_identities"))
+        .agg(F.count_if(F.col("audiences") == 1).alias("exclusive_identities"))
+    )
+    sizes = reached.groupBy("audience_id").agg(
+        F.sum("count").alias("member_count"),
+        F.expr("sum(if(identity is null, count, 0)) as unidentified_members"),
+        F.count("identity").alias("identity_count"),
     )
-    return sizes.join(counts, "audience_id", "left").select(*sizes.columns, *or_zero(*counts.columns[1:]))
+    return sizes.join(exclusive, "audience_id", "left").select(*sizes.columns, *or_zero("exclusive_identities"))

@@ -2,6 +2,7 @@
 
 Every function takes a batch or a streaming frame of log rows. A row shipped twice counts once; copies
 are dropped last, when only the few columns and rows of interest are left to shuffle or remember.
+``logged_at`` is among those columns, so that a watermark on it bounds what a stream remembers.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -51,7 +52,7 @@ def records(logs: DataFrame) -> DataFrame:
 def error_records(logs: DataFrame) -> DataFrame:
     """The records whose level is exactly ERROR."""
     entries = _with_entry(logs.where("log_group in ('worker', 'api')").where(_may_say("ERROR")), _RECORD_MEMBERS)
-    errors = entries.where("entry.level = 'ERROR'").dropDuplicates(["log_id"])
+    errors = entries.where("entry.level = 'ERROR'").dropDuplicates(["log_id", "logged_at"])
     return errors.select("log_id", "stage", "log_group", "logged_at", "entry.*").drop("level")
 
 
@@ -67,6 +68,7 @@ def requests(logs: DataFrame, *columns: str) -> DataFrame:
     entries = _with_entry(logs.where("log_group = 'access'"), _ACCESS_MEMBERS).where("entry is not null")
     typed = entries.select(
         "log_id",
+        "logged_at",
         "stage",
         known("requestId").alias("request_id"),
         known("ip").alias("ip"),
@@ -77,7 +79,7 @@ def requests(logs: DataFrame, *columns: str) -> DataFrame:
         number("status").cast("int").alias("status"),
         number("responseLength").cast("bigint").alias("response_length"),
     )
-    return (typed.select("log_id", *columns) if columns else typed).distinct()
+    return (typed.select("log_id", "logged_at", *columns) if columns else typed.drop("logged_at")).distinct()
 
 
 def _worker_messages(logs: DataFrame, words: str) -> DataFrame:

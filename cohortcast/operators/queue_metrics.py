@@ -43,12 +43,11 @@ def queue_sizes(queue: DataFrame, commands: DataFrame, stage: str) -> DataFrame:
         .groupBy("event_revision")
         .agg(F.count("*").alias("jobs"), F.max("job_id").alias("job_id"))
     )
-    parsed, event = parse_json(commands, "payload")
+    parsed, event = parse_json(commands.join(per_revision, "event_revision"), "payload")
     breakdowns = (
         evaluate_once(parsed, "metric", _breakdown(event, stage))
-        .select("event_revision", "metric.*")
+        .select("jobs", "job_id", "metric.*")
         .where("dimensions is not null")
-        .join(per_revision, "event_revision")
         .groupBy("metric_name", "dimensions")
         .agg(F.sum("jobs").cast("double").alias("metric_value"), F.max("job_id").alias("newest_job_id"))
     )

@@ -18,6 +18,7 @@ from cohortcast.operators.commands import (
     FAILED,
     apply_file_results,
     command_files,
+    commands_of,
     decode_commands,
     with_statuses,
 )
@@ -77,8 +78,7 @@ def finish_jobs(
     results = staged.frame
     with workspace.store.lock:
         commands, queue = workspace.tables("delivery_commands", "job_queue")
-        touched = commands.join(results.select("event_revision").distinct(), "event_revision", "left_semi")
-        statuses = apply_file_results(decode_commands(touched), delivery.file_results(results))
+        statuses = apply_file_results(decode_commands(commands_of(commands, results)), delivery.file_results(results))
         changed = with_statuses(commands, materialize(statuses.where("changed_files > 0")))
         failed = results.where(F.col("status") == FAILED).selectExpr("job_id", "outcome as reason")
         return workspace.store.commit(

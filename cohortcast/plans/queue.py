@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortcast.operators.commands import commands_of
 from cohortcast.operators.jobs import check_jobs, decode_jobs
 from cohortcast.operators.logs import MAIN_STAGE
 from cohortcast.operators.queue_metrics import EXPORT_GROUP_SIZE, export_rows, queue_sizes
@@ -23,9 +24,16 @@ def last_job_id(workspace: Workspace, jobs: DataFrame | None = None) -> int:
 
 
 def check_queue(workspace: Workspace, queue: DataFrame | None = None) -> DataFrame:
-    """Check ``queue``, by default the whole job queue, against the current state."""
-    state = workspace.tables("delivery_commands", "dataset_connections", "delivery_settings", "stored_profiles")
-    return check_jobs(workspace.table("job_queue") if queue is None else queue, *state)
+    """Check the whole job queue against the current state, or only ``queue``.
+
+    An increment names few of all the commands ever made, so for ``queue`` only those are decoded.
+    """
+    commands = workspace.table("delivery_commands")
+    if queue is None:
+        queue = workspace.table("job_queue")
+    else:
+        commands = commands_of(commands, decode_jobs(queue))
+    return check_jobs(queue, commands, *workspace.tables("dataset_connections", "delivery_settings", "stored_profiles"))
 
 
 def job_decode(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,7 +1,8 @@
 """The monitors as streams. ``every_seconds`` and ``files_per_increment`` work as in ``streaming.worker``.
 
-None of them sets a watermark: a late row still counts and a copy is still recognised, however late it
-comes. Their state is kept small instead, by remembering only the rows that a monitor counts.
+By default none of them sets a watermark: a late row still counts and a copy is still recognised, however
+late it comes. For that the log monitors remember every row they count, in RocksDB. ``max_lateness``,
+such as ``"7 days"``, lets them forget older rows at the price of ignoring any that come later still.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +22,18 @@ from cohortcast.streaming import increments
 from cohortcast.workspace import Source, Workspace
 
 
+def _logs(workspace: Workspace, files_per_increment: int | None, max_lateness: str | None) -> DataFrame:
+    stream = workspace.stream("service_logs", files_per_increment)
+    return stream.withWatermark("logged_at", max_lateness) if max_lateness else stream
+
+
 def error_log_alerts(
-    spark: SparkSession, source: Source, *, files_per_increment: int | None = None, every_seconds: float | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    max_lateness: str | None = None,
+    files_per_increment: int | None = None,
+    every_seconds: float | None = None,
 ) -> DataFrame:
     """Append each error-level log line of the worker and the API to ``error_alerts``, once."""
     workspace = Workspace.of(spark, source)
@@ -30,26 +41,36 @@ def error_log_alerts(
     def handle(alerts: DataFrame, cursors: dict[str, int]) -> None:
         workspace.store.commit(append={"error_alerts": workspace.store.stage(alerts)}, cursors=cursors)
 
-    errors = logs.error_records(workspace.stream("service_logs", files_per_increment))
+    errors = logs.error_records(_logs(workspace, files_per_increment, max_lateness))
     increments.run(workspace, "error_alerts", errors, handle, every_seconds)
     return workspace.store.output("error_alerts")
 
 
 def heartbeat_stream(
-    spark: SparkSession, source: Source, *, files_per_increment: int | None = None, every_seconds: float | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    max_lateness: str | None = None,
+    files_per_increment: int | None = None,
+    every_seconds: float | None = None,
 ) -> DataFrame:
     """Keep each stage's hourly heartbeat state current in the table ``heartbeat_hours``."""
     workspace = Workspace.of(spark, source)
-    hours = log_monitors.active_hours(workspace.stream("service_logs", files_per_increment))
+    hours = log_monitors.active_hours(_logs(workspace, files_per_increment, max_lateness))
     return increments.keep_current(workspace, "heartbeat_hours", hours, every_seconds)
 
 
 def api_error_stream(
-    spark: SparkSession, source: Source, *, files_per_increment: int | None = None, every_seconds: float | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    max_lateness: str | None = None,
+    files_per_increment: int | None = None,
+    every_seconds: float | None = None,
 ) -> DataFrame:
     """Keep the API's server errors per sliding hour current in the table ``api_error_windows``."""
     workspace = Workspace.of(spark, source)
-    windows = log_monitors.error_windows(workspace.stream("service_logs", files_per_increment))
+    windows = log_monitors.error_windows(_logs(workspace, files_per_increment, max_lateness))
     return increments.keep_current(workspace, "api_error_windows", windows, every_seconds)
 
 
@@ -58,6 +79,7 @@ def file_status_stream(
     source: Source,
     *,
     stage: str = MAIN_STAGE,
+    max_lateness: str | None = None,
     files_per_increment: int | None = None,
     every_seconds: float | None = None,
 ) -> DataFrame:
@@ -66,7 +88,7 @@ def file_status_stream(
     The table also keeps reports whose command is not known yet; they count as soon as it is.
     """
     workspace = Workspace.of(spark, source)
-    reports = logs.latest_reports(logs.delivery_reports(workspace.stream("service_logs", files_per_increment), stage))
+    reports = logs.latest_reports(logs.delivery_reports(_logs(workspace, files_per_increment, max_lateness), stage))
     reported = increments.keep_current(workspace, "file_statuses", reports, every_seconds)
     files = command_files(decode_commands(workspace.table("delivery_commands"))).withColumnRenamed("status", "stored")
     return files.join(reported, COMMAND_FILE, "left").select(

@@ -55,7 +55,7 @@ def worker_service_loop(
     def deliver() -> None:
         while True:
             with store.lock:
-                checked = check_queue(workspace)
+                checked = check_queue(workspace, workspace.table("job_queue"))
             with scratch_scope(spark):
                 work_off(workspace, checked, batch_size=batch_size)
             if not wait_for_jobs():

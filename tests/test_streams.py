@@ -12,7 +12,18 @@ from pyspark.errors import StreamingQueryException
 from cohortcast.sources.schemas import SCHEMAS
 from cohortcast.streaming import monitors, worker
 from cohortcast.streaming.service import worker_service_loop
-from tests.support import assert_same_table, delivery_event, device_line, lines, listing, rows, sql_result
+from tests.support import (
+    assert_same_table,
+    at,
+    command,
+    delivery_event,
+    device_line,
+    lines,
+    listing,
+    log,
+    rows,
+    sql_result,
+)
 
 STREAMS = {
     worker.event_consumer_stream: "event_feed",
@@ -55,6 +66,28 @@ def test_cut_crashed_and_restarted(deployment, sample_dir, stream):
     assert_same_table(deployment.run(stream).toArrow(), sql_result(sample_dir, stream.__name__))
 
 
+@pytest.mark.parametrize(
+    ("stream", "counted"),
+    [
+        (monitors.error_log_alerts, "count(*)"),
+        (monitors.heartbeat_stream, "sum(heartbeats)"),
+        (monitors.api_error_stream, "sum(requests) / 12"),
+        (monitors.file_status_stream, "sum(report_count)"),
+    ],
+)
+def test_with_a_bound_on_lateness_only_rows_beyond_it_are_ignored(deployment, stream, counted):
+    def ship(*hours: int) -> None:
+        line = {"level": "ERROR", "message": "delivery failed. revision=1 file=event consumer heartbeat"}
+        requests = (log(-hour, at(hours=hour), "access", requestTime="03/Mar/2025:00:00:00 +0000") for hour in hours)
+        deployment.add("service_logs", *(log(hour, at(hours=hour), **line) for hour in hours), *requests)
+
+    deployment.add("delivery_commands", command(delivery_event(1), {"event consumer heartbeat": "pending"}))
+    ship(100)
+    deployment.run(stream, max_lateness="1 day")
+    ship(1, 90, 100)
+    assert rows(deployment.run(stream, max_lateness="1 day").selectExpr(counted)) == [(2,)]
+
+
 def test_a_stream_without_any_file_still_has_its_result(deployment):
     for file in (deployment.data_dir / "job_queue.parquet").iterdir():
         file.unlink()
