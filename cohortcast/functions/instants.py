@@ -33,11 +33,23 @@ def iso_instant_date(text: str) -> Column:
     Spark's cast would accept a bare date but refuse 24:00:00 and the leap second, so the form is
     checked by pattern and the day is shifted by arithmetic.
     """
+    days = f"int(floor({_utc_seconds(text)} / 86400))"
+    return F.expr(f"if({text} rlike r'{_ISO_INSTANT}', date_add(try_cast(left({text}, 10) as date), {days}), null)")
+
+
+def iso_instant(text: str, *, round_up: bool = False) -> Column:
+    """The instant of the texts that ``iso_instant_date`` accepts. Nanoseconds are cut off, or rounded up."""
+    nanos = rf"bigint(rpad(regexp_extract({text}, r'\.(\d*)', 1), 9, '0'))"
+    seconds = f"unix_date(try_cast(left({text}, 10) as date)) * 86400L + {_utc_seconds(text)}"
+    micros = f"({seconds}) * 1000000 + ({nanos} + {999 if round_up else 0}) div 1000"
+    return F.expr(f"if({text} rlike r'{_ISO_INSTANT}', timestamp_micros({micros}), null)")
+
+
+def _utc_seconds(text: str) -> str:
+    """SQL for the seconds from UTC midnight of the date that an ISO instant starts with."""
     zone = f"trim(leading '.0123456789' from substring({text}, 20))"
     offset = _seconds(f"concat({zone}, ':00')", 2)
-    shift = f"if(length({zone}) = 1, 0, if(startswith({zone}, '+'), -1, 1) * {offset})"
-    days = f"int(floor(({_seconds(text, 12)} + {shift}) / 86400))"
-    return F.expr(f"if({text} rlike r'{_ISO_INSTANT}', date_add(try_cast(left({text}, 10) as date), {days}), null)")
+    return f"({_seconds(text, 12)} + if(length({zone}) = 1, 0, if(startswith({zone}, '+'), -1, 1) * {offset}))"
 
 
 def _seconds(text: str, start: int) -> str:

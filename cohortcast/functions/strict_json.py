@@ -2,20 +2,33 @@
 
 Spark's JSON functions ignore text after the value, accept single quotes and turn numbers into
 strings. Seller files and stored payloads contain all of that, and none of it may pass as sound.
+Nor may a sound text be lost to a limit of the parser.
 """
 
 import secrets
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.functions.barriers import evaluate_once
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxNumLen": "100000"}
+_UNLIMITED = str(2**31 - 1)
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxNumLen": _UNLIMITED}
+# Variants are built by recursion and keep the parser's limit of 1,000 levels. Other types need none.
+_ANY_DEPTH = _STRICT | {"maxNestingDepth": _UNLIMITED}
+# No shorter text can be too deep, have too long a key, or be too large for a variant.
+_SHORTEST_BEYOND_LIMITS = 1990
+# The deepest level at which anything is read: the fields of an object in a record in its envelope.
+_READ_DEPTH = 3
 # Random, so that no text can contain it.
 _END_MARK = secrets.token_hex(8)
 
+_STRING = r'"(?:[^"\\]++|\\(?s:.))*+"?+'
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+_LONG_KEY_OR_STRING = rf'("{_CHARACTER}{{10000}}+){_CHARACTER}*+("\s*+:)|({_STRING})'
+_BRACKET_OR_REST = rf'[\[\]{{}}]|(?:{_STRING}|[^\[\]{{}}"]++)++'
 _STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
 _PLAIN_INTEGER = r"\A-?(?:0|[1-9]\d*)\z"
 # A JSON number with at most 19 significant digits; no other can be whole and fit 64 bits.
@@ -69,15 +82,13 @@ class Json:
         # Numbers with an exponent or over 38 digits were parsed as doubles: read their digits again.
         all_quoted = f"""regexp_replace({self.column}, r'{_STRING_OR_NUMBER}', '"$1$2"')"""
         digits = f"try_variant_get(try_parse_json({all_quoted}), '${self.path}', 'string')"
-        number = f"if({self._has_type('DOUBLE')}, {digits}, {text})"
-        decimal = f"try_cast(try_cast(regexp_extract({number}, r'{_SHORT_NUMBER}', 0) as decimal(38, 19)) as string)"
-        return F.expr(f"""
-            case
-                when {text} is null then null
-                when {text} rlike r'{_PLAIN_INTEGER}' then try_cast({text} as bigint)
-                when {number} rlike r'{_ZERO}' then 0
-                else try_cast(regexp_extract({decimal}, r'{_WHOLE_DECIMAL}', 0) as bigint)
-            end""")
+        return whole_number(text, f"if({self._has_type('DOUBLE')}, {digits}, {text})")
+
+    def texts(self, key: str) -> Column:
+        """The object at ``key`` of the root as a map to the text of each member, however large it is; else null."""
+        read = F.array(self[key].cast("map<string, string>"))
+        # An object that was too much for a variant has been left empty.
+        return F.transform(read, lambda found: F.when(F.size(found) == 0, _map_at(self.column, key)).otherwise(found))[0]
 
     def members(self, types: dict[str, str]) -> Column:
         """Many members as a struct, in one pass over the object; null if there is no object.
@@ -96,15 +107,78 @@ class Json:
         return f"schema_of_variant({self._as('variant')}) = '{name}'"
 
 
-def parse_json(frame: DataFrame, column: str, *, drop_invalid: bool = False) -> tuple[DataFrame, Json]:
+def whole_number(text: str, exact: str | None = None) -> Column:
+    """The value of the column ``text`` if it is one JSON number that is whole and fits 64 bits. Never rounded.
+
+    ``exact`` is SQL for the number's original digits, in case ``text`` has been through a double.
+    """
+    exact = exact or text
+    decimal = f"try_cast(try_cast(regexp_extract({exact}, r'{_SHORT_NUMBER}', 0) as decimal(38, 19)) as string)"
+    return F.expr(f"""
+        case
+            when {text} is null then null
+            when {text} rlike r'{_PLAIN_INTEGER}' then try_cast({text} as bigint)
+            when {exact} rlike r'{_ZERO}' then 0
+            else try_cast(regexp_extract({decimal}, r'{_WHOLE_DECIMAL}', 0) as bigint)
+        end""")
+
+
+def _with_short_keys(text: Column | str) -> Column:
+    """Cut sound keys to 10,000 characters, as the parser refuses those above a fixed length."""
+    return F.regexp_replace(text, _LONG_KEY_OR_STRING, "$1$2$3")
+
+
+@cache
+def _map_at(column: str, key: str) -> Column:
+    """An object read without a variant. Such a map keeps repeated keys, so all but the last of each are dropped."""
+    members = F.from_json(_with_short_keys(column), f"`{key}` map<string, string>", _ANY_DEPTH)[key]
+    keyed = F.transform(F.map_entries(members), lambda entry, place: F.struct(entry["key"], -place, entry.alias("it")))
+
+    def without_repeats(ordered: Column) -> Column:
+        return F.filter(ordered, lambda entry, place: ~entry["key"].eqNullSafe(F.get(ordered, place - 1)["key"]))
+
+    return F.map_from_entries(F.transform(F.array(F.sort_array(keyed)["it"]), without_repeats)[0])
+
+
+def _within_limits(wrapped: Column, depth: int) -> Column:
+    """A text that a variant refused, with everything below ``depth`` levels left out; null if it is not JSON."""
+
+    def step(so_far: Column, token: Column) -> Column:
+        outside = so_far["level"] - token.isin("]", "}").cast("int")
+        kept = F.when(outside <= depth + 1, F.concat(so_far["kept"], token)).otherwise(so_far["kept"])
+        return F.struct((outside + token.isin("[", "{").cast("int")).alias("level"), kept.alias("kept"))
+
+    def shallow(text: Column) -> Column:
+        start = F.struct(F.lit(0).alias("level"), F.lit("").alias("kept"))
+        pruned = F.aggregate(F.regexp_extract_all(text, F.lit(_BRACKET_OR_REST), 0), start, step)["kept"]
+        # A member that the schema does not name is checked, but not built.
+        marked = F.concat(F.lit('{"text":'), text, F.lit(f',"{_END_MARK}":true}}'))
+        return F.when(F.from_json(marked, f"`{_END_MARK}` boolean", _ANY_DEPTH)[_END_MARK], pruned)
+
+    return F.transform(F.array(_with_short_keys(wrapped)), shallow)[0]
+
+
+@cache
+def _document(column: str, depth: int) -> Column:
+    wrapped = F.concat(F.lit("["), column, F.lit(f',{{"{_END_MARK}":{{}}}}]'))
+    again = F.from_json(_within_limits(wrapped, depth), "variant", _STRICT | {"mode": "FAILFAST"})
+    may_exceed = F.octet_length(column) >= _SHORTEST_BEYOND_LIMITS
+    return F.coalesce(F.from_json(wrapped, "variant", _STRICT), F.when(may_exceed, again))
+
+
+def parse_json(
+    frame: DataFrame, column: str, *, drop_invalid: bool = False, depth: int = _READ_DEPTH
+) -> tuple[DataFrame, Json]:
     """Parse a text column once per row. Returns the frame to select from and the root of the text.
 
     The text is parsed as ``[<text>,<end mark>]``. The mark comes out as the second element only if the
     text is exactly one value. Any other text has no members, or with ``drop_invalid`` loses its row.
+
+    A long text that the parser refuses is checked again without its limits. If it is sound, it keeps the
+    members of its first ``depth`` levels; should even those exceed a variant's 128 MiB, the job fails.
     """
     root = Json(column)
-    wrapped = F.concat(F.lit("["), column, F.lit(f',{{"{_END_MARK}":{{}}}}]'))
-    parsed = evaluate_once(frame, root.document, F.from_json(wrapped, "variant", _STRICT))
+    parsed = evaluate_once(frame, root.document, _document(column, depth))
     is_whole = f"try_variant_get({root.document}, '$[1].{_END_MARK}', 'struct<>') is not null"
     if drop_invalid:
         return parsed.where(is_whole), root

@@ -4,6 +4,8 @@ import json
 import random
 from fractions import Fraction
 
+from pyspark.sql import functions as F
+
 from cohortcast.functions.strict_json import parse_json
 
 
@@ -66,3 +68,12 @@ def test_integers_are_whole_fit_64_bits_and_are_never_rounded(spark):
     expected = {number: exact(number) for number in numbers} | {f'"{number}"': exact(number) for number in numbers}
     expected |= dict.fromkeys(['" 1"', '"1 "', '"1\\n"', '"01"', '"+1"', '""', '"x"', "true", "null", "[1]"])
     assert member(spark, expected, lambda a: a.integer()) == expected
+
+
+def test_no_sound_text_is_lost_to_a_limit_of_the_parser(spark):
+    deep, long_key = "[{\"k\":" * 30_000 + '"]}"' + "}]" * 30_000, "k\\n" * 60_000
+    sound = ["[" * 1001 + "]" * 1001, deep, f'{{"{long_key}": 1}}', "7" * 100_001]
+    broken = [deep[:-1], deep.replace('"]}"', "01"), f'{{"{long_key}\\x": 1}}', f'{{"{long_key}" 1}}', f"{deep}}},{{"]
+    texts = [f'{{"x": {value}, "a": {{"b": {{"y": {value}, "c": "kept"}}}}}}' for value in sound + broken]
+    found = read(spark, texts, lambda root: F.struct(root.is_valid(), root["a"]["b"]["c"].string()))
+    assert [tuple(found[text]) for text in texts] == [(True, "kept")] * len(sound) + [(False, None)] * len(broken)
