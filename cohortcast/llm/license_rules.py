@@ -98,7 +98,7 @@ _TERMS = """
 mit | hereby granted charge | permission is hereby granted free of charge to any person obtaining a copy of this software
 mit | substantial portions | this permission notice (?:[^ ]+ ){0,4}?shall be included in all copies or substantial portions
 ofl-1.1 | hereby granted font | permission is hereby granted free of charge to any person obtaining a copy of the font
-bsl-1.0 | hereby granted organization | free of charge to any person or organization obtaining a copy of the software
+bsl-1.0 | organization obtaining | free of charge to any person or organization obtaining a copy of the software
 unicode | unicode obtaining | to any person obtaining a copy of (?:the )?unicode data files
 ncsa | deal restriction | to deal with the software without restriction
 isc | hereby granted fee | with or without fee is hereby granted provided that the above copyright notice
@@ -125,8 +125,8 @@ unlicense | unencumbered | this is free and unencumbered software released into
 cc0-1.0 | waived | waived all copyright and related (?:or|and) neighbou?ring rights
 json | evil | the software shall be used for good not evil
 beerware | beer return | you can buy me a beer in return
-blessing | blessing disclaims | the author disclaims copyright to this source code
-fsfap | royalty preserved | are permitted in any medium without royalty provided the copyright notice
+blessing | disclaims | the author disclaims copyright to this source code
+fsfap | royalty medium | are permitted in any medium without royalty provided the copyright notice
 artistic | perl itself | under the same terms as perl itself
 proprietary | unauthorized/unauthorised | unauthori[sz]ed (?:copying|reproduction) (?:[^ ]+ ){0,8}?is strictly prohibited
 """

@@ -1,11 +1,12 @@
 """Scanning texts for licenses with ordered signature rules, in Spark's own expressions only.
 
 A text is cut into words once. Its words select the few rules whose keywords it has, and only their
-regular expressions run, so hundreds of rules cost little more than one. Overlapping detections are
-then resolved from left to right:
+regular expressions run, so hundreds of rules cost little more than one. A match is then suppressed by any
+overlapping match that outranks it:
 
 1. The higher priority wins: *not licensed under the GPL* silences *GPL*.
-2. Of equal priorities, one that contains the other wins: *Lesser General Public License* is not also GPL.
+2. Of equal priorities the longer wins, so an interval suppresses those that it contains: *Lesser General
+   Public License* is not also GPL.
 3. Otherwise the earlier rule wins.
 
 Everything happens within a row, in time linear in the text. Nothing is shuffled.
@@ -24,8 +25,6 @@ from cohortcast.llm.license_rules import RULES, Rule
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _RULES = "array<struct<rule: int, label: string, keywords: array<array<string>>, pattern: string, priority: int, confidence: double>>"
 _DETECTION = "struct<start: int, end: int, rule: int, label: string, priority: int, confidence: double>"
-# Appending copies an array, so settled detections are put away in bundles of this size.
-_BUNDLE = 128
 
 
 def _rule_table(rules: Sequence[Rule]) -> Column:
@@ -53,13 +52,11 @@ def _matches_of(rule: Column, normalised: Column) -> Column:
 
 
 def _matches(words: Column, rules: Sequence[Rule]) -> Column:
-    """The matches of all rules that pass the keyword gate, by start, with the longest first."""
+    """The matches of all rules that pass the keyword gate, in text order."""
 
     def among(gated: Column, normalised: Column) -> Column:
         matching = F.filter(gated, lambda rule: F.regexp_like(normalised, rule["pattern"]))
-        found = F.flatten(F.transform(matching, lambda rule: _matches_of(rule, normalised)))
-        keyed = F.transform(found, lambda match: F.struct(match["start"], -match["end"], match.alias("match")))
-        return F.sort_array(keyed)["match"]
+        return F.sort_array(F.flatten(F.transform(matching, lambda rule: _matches_of(rule, normalised))))
 
     def given(present: Column) -> Column:
         gated = F.filter(_rule_table(rules), lambda rule: F.forall(rule["keywords"], lambda any_of: F.arrays_overlap(any_of, present)))
@@ -71,29 +68,24 @@ def _matches(words: Column, rules: Sequence[Rule]) -> Column:
 
 
 def _resolve(matches: Column) -> Column:
-    """Sweep over the matches, holding the last one open until one starts after its end."""
-
-    def state(bundles: Column, settled: Column, held: Column) -> Column:
-        return F.struct(bundles.alias("bundles"), settled.alias("settled"), held.alias("held"))
-
-    nothing = F.array().cast(f"array<{_DETECTION}>")
-
-    def step(so_far: Column, match: Column) -> Column:
-        bundles, settled, held = so_far["bundles"], so_far["settled"], so_far["held"]
-        apart = held.isNull() | (match["start"] >= held["end"])
-        outlasts = (match["priority"] == held["priority"]) & (match["end"] > held["end"]) & (match["rule"] < held["rule"])
-        return (
-            F.when(apart & (F.size(settled) >= _BUNDLE), state(F.concat(bundles, F.array(settled)), F.array(held), match))
-            .when(apart, state(bundles, F.concat(settled, F.array(held)), match))
-            .when((match["priority"] > held["priority"]) | outlasts, state(bundles, settled, match))
-            .otherwise(so_far)
-        )
+    """The labelled matches that no overlapping one outranks."""
+
+    def rank(match: Column) -> Column:
+        return F.array(match["priority"], match["end"] - match["start"], -match["rule"])
+
+    def within(reach: Column) -> Column:
+        def stands(match: Column, place: Column) -> Column:
+            def suppresses(other: Column) -> Column:
+                return (other["start"] < match["end"]) & (match["start"] < other["end"]) & (rank(other) > rank(match))
+
+            nearby = F.slice(matches, F.greatest(place + 1 - reach, F.lit(1)), 2 * reach + 1)
+            return (match["label"] != "") & ~F.exists(nearby, suppresses)
 
-    def finish(so_far: Column) -> Column:
-        winners = F.concat(F.flatten(so_far["bundles"]), so_far["settled"], F.array(so_far["held"]))
-        return F.filter(winners, lambda winner: winner["label"] != "")
+        return F.filter(matches, stands)
 
-    return F.aggregate(matches, state(F.array(nothing), nothing, F.lit(None).cast(_DETECTION)), step, finish)
+    # A rule starts at most one match at a word, so matches further apart in the array than this cannot overlap.
+    longest = F.array_max(F.transform(matches, lambda match: match["end"] - match["start"]))
+    return let(longest * F.size(F.array_distinct(matches["rule"])), within)
 
 
 def scan_licenses(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RULES) -> DataFrame:
