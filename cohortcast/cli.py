@@ -36,7 +36,7 @@ _OPTION_TYPES = {
 
 _FOLDER_OPTIONS = {
     "state_dir": "state of the deployment; without it the job is a trial run on fresh state",
-    "output_dir": "where outputs are appended; by default inside the state folder",
+    "output_dir": "where outputs are written; by default inside the state folder",
     "subscription_dir": "JSON-lines files to read instead of the table delivery_lines",
     "dataset_dir": "Parquet files to read instead of the table dataset_rows",
 }

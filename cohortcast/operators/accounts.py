@@ -114,6 +114,19 @@ def valid_tokens(api_objects: DataFrame) -> DataFrame:
     )
 
 
+def reachable_accounts(api_objects: DataFrame, accounts: DataFrame) -> DataFrame:
+    """One row per valid token that may list ad accounts, and selectable account of its user."""
+    tokens = objects_of(api_objects, "token").where(F.col("is_valid") & F.array_contains("scopes", ADS_SCOPE))
+    return (
+        tokens.selectExpr("object_id as token_id", "token_user.id as user_id")
+        .join(account_access(accounts.where("not excluded")), "user_id")
+        .select(
+            *("token_id", "user_id", "ad_account_id", "name", "business_id", "business_name"),
+            *("accepted_tos", "supports_custom_audiences"),
+        )
+    )
+
+
 def _missing_scopes() -> Column:
     return F.array_except(F.lit(REQUIRED_SCOPES), F.coalesce("scopes", F.array()))
 

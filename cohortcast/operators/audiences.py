@@ -19,7 +19,7 @@ from cohortcast.operators.batches import (
     render_batches,
     with_shard,
 )
-from cohortcast.operators.commands import DELIVERED, command_files, with_connection
+from cohortcast.operators.commands import DELIVERED, Commands, with_connection
 from cohortcast.operators.events import CONNECTION_CREATED, SUBSCRIPTION_DELIVERY
 from cohortcast.operators.members import ANY_FILE, any_file
 from cohortcast.operators.skew import splittable, with_running_total
@@ -31,16 +31,17 @@ DELIVERY = ["audience_id", "event_revision"]
 _SKETCH_BITS = 14
 
 
-def audience_files(commands: DataFrame, settings: DataFrame, connections: DataFrame, rows: DataFrame) -> DataFrame:
-    """Which files, named by ``ANY_FILE``, each decoded command sends to which audience.
+def audience_files(commands: Commands, settings: DataFrame, connections: DataFrame, rows: DataFrame) -> DataFrame:
+    """Which files, named by ``ANY_FILE``, each command sends to which audience.
 
     A connection's history names files without their snapshot, so it gets that name from every
     snapshot in ``rows``.
     """
-    targeted = with_connection(commands, connections).join(settings.select("settings_id", "audience_id"), "settings_id")
+    targets = settings.select("settings_id", "audience_id")
+    targeted = with_connection(commands.decoded(), connections).join(targets, "settings_id")
     snapshots = rows.selectExpr("dataset_id as history_of", "file_name", "snapshot_id as found_in").distinct()
     return (
-        command_files(targeted, "audience_id", "payload_type", "dataset_id", "snapshot_id")
+        commands.files("audience_id", "payload_type", "dataset_id", "snapshot_id", decoded=targeted)
         .withColumn("history_of", F.when(F.col("payload_type") == CONNECTION_CREATED, F.col("dataset_id")))
         .join(snapshots, ["history_of", "file_name"], "left")
         .withColumn("snapshot_id", F.coalesce("snapshot_id", "found_in"))
@@ -89,16 +90,36 @@ def field_coverage(files: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def reach(files: DataFrame, members: DataFrame) -> DataFrame:
-    """Exact counts of each audience's members and of its different members, e-mails and devices."""
-    member = F.when(field_mask() > 0, F.struct(*FIELDS)).alias("member")
-    rows = audience_rows(files, members, member, *(usable(field).alias(field) for field in IDENTIFIER_FIELDS))
-    return rows.groupBy("audience_id").agg(
-        F.count("*").alias("member_count"),
-        F.count_if(F.col("member").isNull()).alias("empty_members"),
-        F.count_distinct("member").alias("distinct_members"),
-        F.count_distinct("email").alias("distinct_emails"),
-        F.count_distinct("maid").alias("distinct_maids"),
-        F.count_distinct(F.when(F.col("file_status") == DELIVERED, F.col("email"))).alias("delivered_emails"),
+    """Exact counts of each audience's members and of its different members, e-mails and devices.
+
+    A file counts once per audience, with a weight, and members are made distinct before anything is
+    derived from them. Only the different members then give a row each for their e-mail and device.
+    """
+    delivered = F.bool_or("delivered").alias("delivered")
+    uses = files.withColumn("delivered", F.col("file_status") == DELIVERED).groupBy(*ANY_FILE, "audience_id")
+    different = (
+        audience_rows(splittable(uses.agg(F.count("*").alias("copies"), delivered)), members, *FIELDS)
+        .groupBy("audience_id", *FIELDS)
+        .agg(*totals("copies"), delivered)
+        .withColumn("filled", (field_mask() > 0).cast("int"))
+        .withColumns({field: usable(field) for field in IDENTIFIER_FIELDS})
+    )
+    # Every member also adds to its audience's one row of the kind 'member'.
+    aspects = "stack(3, 'member', '', 'email', email, 'maid', maid) as (kind, value)"
+    return (
+        different.selectExpr("audience_id", "copies", "copies * (1 - filled) as empty", "filled", "delivered", aspects)
+        .where("value is not null")
+        .groupBy("audience_id", "kind", "value")
+        .agg(*totals("copies", "empty", "filled"), delivered)
+        .groupBy("audience_id")
+        .agg(
+            F.expr("sum(if(kind = 'member', copies, 0)) as member_count"),
+            F.expr("sum(if(kind = 'member', empty, 0)) as empty_members"),
+            F.expr("sum(if(kind = 'member', filled, 0)) as distinct_members"),
+            F.expr("count_if(kind = 'email') as distinct_emails"),
+            F.expr("count_if(kind = 'maid') as distinct_maids"),
+            F.expr("count_if(kind = 'email' and delivered) as delivered_emails"),
+        )
     )
 
 

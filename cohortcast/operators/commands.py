@@ -1,5 +1,6 @@
 """The command table: one row per consumed event, with the status of each of its files."""
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from cohortcast.functions.outcomes import first_match, or_zero
 from cohortcast.functions.strict_json import parse_json
 from cohortcast.operators.events import with_event_ids
 from cohortcast.operators.skew import join_optional
+from cohortcast.sources.state import VERSION
 
 PENDING, DELIVERED, FAILED = FILE_STATUSES = ("pending", "delivered", "failed")
 FILE_COUNTS = [f"{status}_files" for status in FILE_STATUSES]
@@ -21,20 +23,23 @@ INVALID_TOKEN = "invalid_token"
 FAILURE_TYPES = (INVALID_TOKEN, "audience_creation_failed")
 
 COMMAND_FILE = ["event_revision", "file_name"]
+COMMAND_COLUMNS = ["event_revision", "payload", "settings_id", "status", "created_at", "updated_at"]
+# The stored status of a command whose files are kept as rows.
+NO_FILES = f'{{"files":{{}},"type":"{PROCESSING_FILES}"}}'
 
 
 def decode_commands(commands: DataFrame) -> DataFrame:
     """Add the typed event and status of each command, all null if it has a ``reject_reason``.
 
-    ``files`` maps file names to statuses and is null for a failure status. It can be large, so drop
-    it before joining commands to anything that has many rows per command.
+    ``files`` maps the file names in the status text to their statuses, and is null for a failure status.
+    It can be large, so drop it before joining commands to anything that has many rows per command.
     """
     parsed, stored = parse_json(commands, "payload")
-    parsed, status = parse_json(parsed, "status")
+    parsed, status = parse_json(parsed, "status", depth=1)
     trace = status["stack_trace"]
     members = F.struct(
         status["type"].string().alias("type"),
-        status["files"].cast("map<string, string>").alias("files"),
+        status.texts("files").alias("files"),
         status["details"].string().alias("details"),
         trace.string().alias("stack_trace"),
         trace.is_absent().alias("no_trace"),
@@ -67,11 +72,6 @@ def commands_of(commands: DataFrame, jobs: DataFrame) -> DataFrame:
     return commands.join(jobs.select("event_revision").distinct(), "event_revision", "left_semi")
 
 
-def accepted_commands(commands: DataFrame) -> DataFrame:
-    """The decoded commands whose event and status are sound."""
-    return decode_commands(commands).where("reject_reason is null")
-
-
 def with_connection(decoded: DataFrame, connections: DataFrame) -> DataFrame:
     """Give dataset commands the ``profile_id`` and ``dataset_id`` of their connection, null if it is gone."""
     connection = connections.selectExpr("connection_id", "profile_id as connected_profile_id", "dataset_id")
@@ -82,51 +82,102 @@ def with_connection(decoded: DataFrame, connections: DataFrame) -> DataFrame:
     )
 
 
-def command_files(decoded: DataFrame, *columns: str) -> DataFrame:
-    """One row per file of each decoded command: its ``status`` and the named columns of the command."""
-    return decoded.select("event_revision", F.explode("files").alias("file_name", "status"), *columns)
-
+def _status_text() -> Column:
+    """Aggregate a command's files into its status text, leaving out null names."""
+    entries = F.collect_list(F.when(F.col("file_name").isNotNull(), F.struct("file_name", "status")))
+    return canonical_json(files=F.map_from_entries(F.sort_array(entries)), type=F.lit(PROCESSING_FILES))
 
-def with_file_counts(decoded: DataFrame) -> DataFrame:
-    """Replace ``files`` by the ``FILE_COUNTS`` columns, without a shuffle."""
-    counts = (
-        F.expr(f"coalesce(bigint(array_size(filter(map_values(files), s -> s = '{status}'))), 0)").alias(name)
-        for status, name in zip(FILE_STATUSES, FILE_COUNTS)
-    )
-    return decoded.select("*", F.inline(F.array(F.struct(*counts)))).drop("files")
 
+@dataclass(frozen=True)
+class Commands:
+    """The command table as it is stored, so that no job has to gather the files of a command in one place.
 
-def files_status(file_name: Column, status: Column) -> Column:
-    """Aggregate a command's files into its status text. Repeated and null names are left out.
+    A command's files are those in the status text of its row in ``heads``, and the ``listed`` rows that the
+    same commit wrote, which are pending. The latest of the job ``results`` since then sets a file's status,
+    and never adds a file. A replayed event writes a new head, and so starts afresh.
 
-    The stored format keeps all files of a command in one cell, which is what bounds this group.
+    Methods that take ``decoded`` expect the result of ``decoded()``, which the caller has filtered or joined.
     """
-    entries = F.collect_set(F.when(file_name.isNotNull(), F.struct(file_name, status)))
-    return canonical_json(files=F.map_from_entries(F.sort_array(entries)), type=F.lit(PROCESSING_FILES))
 
-
-def apply_file_results(decoded: DataFrame, results: DataFrame) -> DataFrame:
-    """The new ``status`` and the ``changed_files`` of every decoded command that lists files.
-
-    ``results`` has at most one ``status`` per revision and file name. It never adds a file.
-    """
-    files = decoded.where(F.col("status_type") == PROCESSING_FILES).select(
-        "event_revision", F.explode_outer("files").alias("file_name", "old_status")
-    )
-    return (
-        files.join(results.select(*COMMAND_FILE, "status"), COMMAND_FILE, "left")
-        .groupBy("event_revision")
-        .agg(
-            files_status(F.col("file_name"), F.coalesce("status", "old_status")).alias("status"),
-            F.count_if(F.col("status") != F.col("old_status")).alias("changed_files"),
+    heads: DataFrame
+    listed: DataFrame | None = None
+    results: DataFrame | None = None
+
+    def decoded(self) -> DataFrame:
+        return decode_commands(self.heads)
+
+    def accepted(self) -> DataFrame:
+        """The decoded commands whose event and status are sound."""
+        return self.decoded().where("reject_reason is null")
+
+    def files(self, *columns: str, decoded: DataFrame | None = None) -> DataFrame:
+        """One row per file of each sound command: its ``status`` and the named columns of the command."""
+        return self._files(self.decoded() if decoded is None else decoded, *columns).drop("stored")
+
+    def _files(self, decoded: DataFrame, *columns: str) -> DataFrame:
+        """``files``, with the status that was ``stored`` before any result."""
+        head = ["event_revision", VERSION, *columns]
+        files = decoded.select(*head, F.explode("files").alias("file_name", "stored"))
+        if self.listed is not None:
+            owners = decoded.where((F.col("status") == NO_FILES) & F.col("reject_reason").isNull()).select(*head)
+            listed = self.listed.join(owners, ["event_revision", VERSION]).withColumn("stored", F.lit(PENDING))
+            files = files.unionByName(listed)
+        status = F.col("stored")
+        if self.results is not None:
+            latest = F.max(F.struct(VERSION, "job_id", "status")).alias("result")
+            files = files.join(self.results.groupBy(*COMMAND_FILE).agg(latest), COMMAND_FILE, "left")
+            status = F.when(F.col("result")[VERSION] >= F.col(VERSION), F.col("result.status")).otherwise(status)
+        return files.select(*COMMAND_FILE, status.alias("status"), *columns, "stored")
+
+    def with_file_counts(self, decoded: DataFrame | None = None) -> DataFrame:
+        """The sound commands, or ``decoded``, with the ``FILE_COUNTS`` columns in place of ``files``."""
+        decoded = self.accepted() if decoded is None else decoded
+        names = dict(zip(FILE_STATUSES, FILE_COUNTS))
+        if self.listed is None and self.results is None:
+            # All files are in their command's own row, so nothing needs to be shuffled.
+            count = "coalesce(bigint(array_size(filter(map_values(files), s -> s = '{}'))), 0)"
+            counts = (F.expr(count.format(status)).alias(name) for status, name in names.items())
+            return decoded.select("*", F.inline(F.array(F.struct(*counts)))).drop("files")
+        counts = (F.count_if(F.col("status") == status).alias(name) for status, name in names.items())
+        counted, commands = self.files().groupBy("event_revision").agg(*counts), decoded.drop("files")
+        return commands.join(counted, "event_revision", "left").select(*commands.columns, *or_zero(*FILE_COUNTS))
+
+    def rendered(self) -> DataFrame:
+        """The table with all statuses of a command in its one JSON cell, for readers that need that form."""
+        heads = self.heads.drop(VERSION)
+        if self.listed is None and self.results is None:
+            return heads
+        # Listed files belong in the text even where a broken stored event makes the command unusable.
+        decoded = self.decoded().withColumns({"as_rows": F.col("status") == NO_FILES, "reject_reason": F.lit(None)})
+        outdated = F.bool_or(F.col("as_rows") | (F.col("status") != F.col("stored")))
+        text = F.when(outdated, _status_text()).alias("text")
+        texts = self._files(decoded, "as_rows").groupBy("event_revision").agg(text)
+        current = heads.join(texts, "event_revision", "left").withColumn("status", F.coalesce("text", "status"))
+        return current.select(*heads.columns)
+
+    def statuses_after(self, reports: DataFrame) -> DataFrame:
+        """The ``status`` text and the ``changed_files`` of every command that lists files, given newer reports.
+
+        ``reports`` has at most one ``status`` per revision and file name. It never adds a file.
+        """
+        # The row without a file name gives a command that has no files its empty status.
+        listing = self.decoded().where(F.col("status_type") == PROCESSING_FILES).select("event_revision")
+        return (
+            self.files()
+            .withColumnRenamed("status", "old_status")
+            .join(reports.select(*COMMAND_FILE, "status"), COMMAND_FILE, "left")
+            .withColumn("changed", F.col("status") != F.col("old_status"))
+            .withColumn("status", F.coalesce("status", "old_status"))
+            .unionByName(listing, allowMissingColumns=True)
+            .groupBy("event_revision")
+            .agg(_status_text().alias("status"), F.count_if("changed").alias("changed_files"))
         )
-    )
 
 
 def with_statuses(commands: DataFrame, statuses: DataFrame) -> DataFrame:
     """The command rows that ``statuses`` names, with their new ``status`` and nothing else changed."""
     new = statuses.select("event_revision", "status")
-    return commands.drop("status").join(new, "event_revision").select(*commands.columns)
+    return commands.drop("status").join(new, "event_revision").select(*COMMAND_COLUMNS)
 
 
 def merge_commands(stored: DataFrame, fresh: DataFrame, now: datetime, how: str = "full") -> DataFrame:
@@ -152,16 +203,11 @@ def upserted_commands(stored: DataFrame, fresh: DataFrame, now: datetime) -> Dat
     return merge_commands(stored, fresh, now, "right").drop("action")
 
 
-def overwrite_invalid_tokens(commands: DataFrame, connections: DataFrame, invalid_profiles: DataFrame) -> DataFrame:
-    """All commands, with a failure status for those that have pending files and one of these profiles."""
-    invalid = invalid_profiles.select("profile_id", F.lit(True).alias("invalid"))
-    counted = with_connection(with_file_counts(decode_commands(commands)), connections)
-    overwritten = F.col("overwritten")
+def invalid_token_statuses(commands: Commands, connections: DataFrame, invalid_profiles: DataFrame) -> DataFrame:
+    """A failure ``status`` and the ``dropped_files`` of each command with pending files and one of these profiles."""
     failure = canonical_json(type=F.lit(INVALID_TOKEN), details=F.lit("token no longer valid"))
     return (
-        counted.join(invalid, "profile_id", "left")
-        .withColumn("overwritten", F.col("invalid").isNotNull() & (F.col("pending_files") > 0))
-        .withColumn("status", F.when(overwritten, failure).otherwise(F.col("status")))
-        .withColumn("dropped_files", F.when(overwritten, F.expr(" + ".join(FILE_COUNTS))))
-        .select(*commands.columns, "overwritten", *or_zero("dropped_files"))
+        with_connection(commands.with_file_counts().where("pending_files > 0"), connections)
+        .join(invalid_profiles, "profile_id", "left_semi")
+        .select("event_revision", failure.alias("status"), F.expr(" + ".join(FILE_COUNTS)).alias("dropped_files"))
     )

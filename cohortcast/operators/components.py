@@ -16,7 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortcast.sources.scratch import materialize
+from cohortcast.sources.scratch import materialize_measured
 
 # Executors get the task functions with the job and need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -54,7 +54,11 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     """For string links (``a``, ``b``): each linked ``node`` with a ``component``, which is one of its nodes."""
     steps = []
     least_tasks = links.sparkSession.sparkContext.defaultParallelism
-    while count := links.count():
+    while True:
+        # Written once, the links are counted in passing and cheap to sample for their ranges.
+        links, measured = materialize_measured(links, count=F.count("*"))
+        if not (count := measured["count"]):
+            break
         # Roots are chosen in a new pseudo-random order each step, so no naming of nodes is a worst case.
         # Sorting also makes a task that is run again after a failure form the same local components.
         seed = F.lit(len(steps))
@@ -67,10 +71,13 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         )
         # A node has one row per local component, so this window holds at most a row or two per task.
         of_node = Window.partitionBy("node").orderBy(F.xxhash64(seed, "root"), "root")
-        step = materialize(
-            local.withColumns({"component": F.first("root").over(of_node), "rank": F.row_number().over(of_node)})
+        step, measured = materialize_measured(
+            local.withColumns({"component": F.first("root").over(of_node), "rank": F.row_number().over(of_node)}),
+            tied=F.bool_or(F.col("root") != F.col("component")),
         )
         steps.append(step.where("rank = 1").select("node", "component"))
+        if not measured["tied"]:
+            break
         links = step.where("root != component").selectExpr("component as a", "root as b").distinct()
     labels = steps.pop() if steps else links.toDF("node", "component")
     while steps:

@@ -1,6 +1,6 @@
 """From checked jobs to upload payloads, and from payloads to the result of each job and file."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.functions.member_fields import schema_codes
@@ -9,21 +9,22 @@ from cohortcast.operators.batches import BATCH_SIZE, audience_batches, has_hot_f
 from cohortcast.operators.commands import COMMAND_FILE, DELIVERED, FAILED
 from cohortcast.operators.events import SUBSCRIPTION_DELIVERY
 from cohortcast.operators.jobs import OK
-from cohortcast.operators.members import DATASET_FILE, SUBSCRIPTION_FILE, all_members, any_file
+from cohortcast.operators.members import DATASET, DATASET_FILE, SUBSCRIPTION, SUBSCRIPTION_FILE, all_members, any_file
 from cohortcast.operators.skew import splittable
 
+FILE_KEYS = {SUBSCRIPTION: SUBSCRIPTION_FILE, DATASET: DATASET_FILE}
 SENT_COUNTS = ["batch_count", "member_count", "email_count", "maid_count"]
 _JOB = ["job_id", "event_revision", *DATASET_FILE]
 
 
-def subscription_files(checked: DataFrame) -> DataFrame:
-    """The file of each subscription job that passed its checks."""
-    return checked.where(f"outcome = '{OK}' and payload_type = '{SUBSCRIPTION_DELIVERY}'").select(*SUBSCRIPTION_FILE)
+def has_passed(kind: str) -> Column:
+    """Whether a checked job is for a file of this kind and has passed its checks."""
+    return (F.col("outcome") == OK) & ((F.col("payload_type") == SUBSCRIPTION_DELIVERY) == (kind == SUBSCRIPTION))
 
 
-def dataset_files(checked: DataFrame) -> DataFrame:
-    """The file of each dataset job that passed its checks."""
-    return checked.where(f"outcome = '{OK}' and payload_type != '{SUBSCRIPTION_DELIVERY}'").select(*DATASET_FILE)
+def wanted_files(checked: DataFrame, kind: str) -> DataFrame:
+    """The file of each job of this kind that passed its checks."""
+    return checked.where(has_passed(kind)).select(*FILE_KEYS[kind])
 
 
 def job_payloads(
@@ -38,11 +39,12 @@ def job_payloads(
     jobs = checked.where(F.col("outcome") == OK).withColumns(file | {"start": F.lit(0)})
     hot_file = has_hot_file(jobs)
 
-    def only(content: DataFrame | None, files: DataFrame) -> DataFrame | None:
+    def only(content: DataFrame | None, kind: str) -> DataFrame | None:
+        files = wanted_files(checked, kind)
         wanted = splittable(files.distinct()) if hot_file else files
         return None if content is None else content.join(wanted, files.columns, "left_semi")
 
-    members = all_members(only(lines, subscription_files(checked)), only(rows, dataset_files(checked)))
+    members = all_members(only(lines, SUBSCRIPTION), only(rows, DATASET))
     batches = audience_batches(members, with_shard(jobs, "job_id"), [*_JOB, *carried], hot_file, batch_size)
     return render_batches(batches)
 

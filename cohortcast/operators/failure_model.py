@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.functions.outcomes import first_match, is_true
-from cohortcast.operators.commands import COMMAND_FILE, DELIVERED, FAILED, command_files, with_connection
+from cohortcast.operators.commands import COMMAND_FILE, DELIVERED, FAILED, Commands, with_connection
 
 # Each fact, with the number of files at which a node counts as much as everything above it.
 _FACTS = {"token_valid": 2, "audience": 20, "size_class": 60, "payload_type": 60}
@@ -19,18 +19,18 @@ _TEST_EVERY = 5
 
 
 def file_facts(
-    commands: DataFrame,
+    commands: Commands,
     connections: DataFrame,
     profiles: DataFrame,
     settings: DataFrame,
     audiences: DataFrame,
     listings: DataFrame,
 ) -> DataFrame:
-    """One row per file of the decoded commands, with its facts, its ``label`` and its ``split``."""
+    """One row per file of the commands, with its facts, its ``label`` and its ``split``."""
     targets = settings.join(audiences.selectExpr("audience_id", "true as found"), "audience_id", "left")
     audience = first_match({"unset": F.col("audience_id").isNull(), "gone": F.col("found").isNull()}, "found")
     described = (
-        with_connection(commands, connections)
+        with_connection(commands.accepted(), connections)
         .join(profiles.select("profile_id", "token_valid"), "profile_id", "left")
         .join(targets.select("settings_id", "audience_id", "found"), "settings_id", "left")
         .withColumns({"token_valid": is_true("token_valid"), "audience": audience})
@@ -40,7 +40,7 @@ def file_facts(
     split = first_match({"score": label.isNull(), "test": F.col("event_revision") % _TEST_EVERY == 0}, "train")
     digits = F.coalesce(F.length(F.col("size_bytes").cast("string")), F.lit(0))
     return (
-        command_files(described, "token_valid", "audience", "payload_type")
+        commands.files("token_valid", "audience", "payload_type", decoded=described)
         .join(sizes, COMMAND_FILE, "left")
         .withColumn("size_class", digits)
         .select(*COMMAND_FILE, split.alias("split"), label.alias("label"), *_FACTS)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortcast.functions.barriers import opaque
 from cohortcast.functions.identifiers import usable
 from cohortcast.functions.member_fields import IDENTIFIER_FIELDS
 from cohortcast.functions.outcomes import or_zero
@@ -21,7 +22,7 @@ def _identifiers() -> list[Column]:
 def _identities(identified: DataFrame) -> DataFrame:
     """Each ``identifier`` with its ``identity``. A record with only one identifier links that to itself."""
     links = identified.selectExpr("coalesce(email, maid) as a", "coalesce(maid, email) as b").distinct()
-    return connected_components(materialize(links).dropna()).toDF("identifier", "identity")
+    return connected_components(opaque(links).dropna()).toDF("identifier", "identity")
 
 
 def identity_clusters(members: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 Every function takes a batch or a streaming frame of log rows. A row shipped twice counts once; copies
 are dropped last, when only the few columns and rows of interest are left to shuffle or remember.
-``logged_at`` is among those columns, so that a watermark on it bounds what a stream remembers.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -58,20 +58,12 @@ def any_file(is_subscription: Column) -> dict[str, Column]:
     }
 
 
-def _placed(lines: DataFrame | None, rows: DataFrame | None, *columns: str) -> DataFrame:
+def all_members(lines: DataFrame | None, rows: DataFrame | None) -> DataFrame:
+    """The plain members of either or both file kinds, placed by ``ANY_FILE`` and ``source_no``."""
     kinds = []
     if lines is not None:
-        kinds.append(lines.selectExpr("event_revision", "0L", "file_name", f"'{SUBSCRIPTION}'", "line_no", *columns))
+        place = ["event_revision", "0L", "file_name", f"'{SUBSCRIPTION}'", "line_no"]
+        kinds.append(line_members(lines).selectExpr(*place, *FIELDS))
     if rows is not None:
-        kinds.append(rows.selectExpr(*DATASET_FILE, f"'{DATASET}'", "row_no", *columns))
-    return reduce(DataFrame.union, kinds).toDF(*ANY_FILE, "source_no", *columns)
-
-
-def all_members(lines: DataFrame | None, rows: DataFrame | None) -> DataFrame:
-    """The plain members of either or both file kinds, placed by ``ANY_FILE`` and ``source_no``."""
-    return _placed(None if lines is None else line_members(lines), None if rows is None else row_members(rows), *FIELDS)
-
-
-def file_sizes(lines: DataFrame, rows: DataFrame) -> DataFrame:
-    """The number of members, ``size``, of each file that has any, without reading their fields."""
-    return _placed(validate_lines(lines).where("kept"), rows).groupBy(*ANY_FILE).agg(F.count("*").alias("size"))
+        kinds.append(row_members(rows).selectExpr(*DATASET_FILE, f"'{DATASET}'", "row_no", *FIELDS))
+    return reduce(DataFrame.union, kinds).toDF(*ANY_FILE, "source_no", *FIELDS)

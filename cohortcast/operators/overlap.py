@@ -1,11 +1,12 @@
 """Which audiences compete for the same people, by hashed e-mail."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.functions.barriers import evaluate_once
 from cohortcast.functions.identifiers import usable
 from cohortcast.operators.audiences import audience_rows
+from cohortcast.operators.members import ANY_FILE
 from cohortcast.operators.skew import splittable
 from cohortcast.sources.scratch import materialize
 
@@ -14,7 +15,8 @@ _BANDS = 32
 _BAND_HASHES = 4
 _HASHES = _BANDS * _BAND_HASHES
 
-_STRIPE = 32
+# One row of a task pairs up two blocks of so many holders.
+_BLOCK = 512
 
 
 def _with_usable_email(members: DataFrame) -> DataFrame:
@@ -26,8 +28,8 @@ def shared_keys(holdings: DataFrame, key: str) -> DataFrame:
 
     Keys are not paired up one by one. Those with the same holders, such as all e-mails of a file that
     went to several audiences, are first counted as one weighted circle. A large circle is cut into
-    stripes for different tasks, and its pairs are summed up before they are shuffled. A circle of n
-    audiences stands for n(n-1)/2 rows of the result, so its list is small beside the result.
+    blocks, each two blocks go to some task, and their pairs are summed up before they are shuffled. A
+    circle of n audiences stands for n(n-1)/2 rows of the result, so its list is small beside the result.
     """
     circles = (
         holdings.groupBy(key)
@@ -38,11 +40,13 @@ def shared_keys(holdings: DataFrame, key: str) -> DataFrame:
     )
     tasks = int(holdings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        circles.selectExpr("*", f"explode(sequence(1, size(circle) - 1, {_STRIPE})) as start")
-        .selectExpr("keys", "slice(circle, start, size(circle)) as rest")
-        .repartition(tasks, "rest")
-        .selectExpr("*", f"posexplode(slice(rest, 1, {_STRIPE})) as (index, audience_a)")
-        .selectExpr("keys", "audience_a", "explode(slice(rest, index + 2, size(rest))) as audience_b")
+        circles.selectExpr("*", f"explode(sequence(1, size(circle), {_BLOCK})) as first")
+        .selectExpr("*", f"explode(sequence(first, size(circle), {_BLOCK})) as second")
+        .selectExpr("keys", f"slice(circle, first, {_BLOCK}) as low", f"slice(circle, second, {_BLOCK}) as high")
+        .repartition(tasks, "low", "high")
+        .selectExpr("keys", "high", "explode(low) as audience_a")
+        .selectExpr("keys", "audience_a", "explode(high) as audience_b")
+        .where("audience_a < audience_b")
         .groupBy("audience_a", "audience_b")
         .agg(F.sum("keys").alias("shared"))
     )
@@ -70,12 +74,17 @@ def overlap(files: DataFrame, members: DataFrame) -> DataFrame:
 def similar_audiences(files: DataFrame, members: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The pairs whose MinHash signatures estimate a Jaccard similarity of at least ``threshold``.
 
-    An audience shrinks to a fixed-size signature before the first shuffle. Only audiences that agree
-    on a whole band of it are compared, so one e-mail that everybody has does not pair them all up.
+    A file shrinks to a fixed-size signature before the first shuffle, and an audience's is the minimum of
+    its files'. Only audiences that agree on a whole band are compared, so one e-mail that everybody has
+    does not pair them all up.
     """
-    rows = audience_rows(files, _with_usable_email(members), F.xxhash64("person").alias("person"))
-    lowest = ", ".join(f"min(xxhash64(person, {seed}))" for seed in range(_HASHES))
-    signatures = materialize(rows.groupBy("audience_id").agg(F.expr(f"array({lowest})").alias("signature")))
+
+    def lowest(value: str) -> Column:
+        return F.expr(f"array({', '.join(f'min({value.format(seed)})' for seed in range(_HASHES))}) as signature")
+
+    people = _with_usable_email(members).withColumn("person", F.xxhash64("person"))
+    per_file = splittable(people.groupBy(*ANY_FILE).agg(lowest("xxhash64(person, {})")))
+    signatures = materialize(per_file.join(files, ANY_FILE).groupBy("audience_id").agg(lowest("signature[{}]")))
     bands = signatures.selectExpr("*", f"explode(sequence(1, {_HASHES}, {_BAND_HASHES})) as start").selectExpr(
         "audience_id", f"xxhash64(start, slice(signature, start, {_BAND_HASHES})) as band"
     )

@@ -67,24 +67,35 @@ def _error_code(body: str) -> int | None:
 def _send(transport: Transport, path: str, token: bytes, form: dict[str, str]) -> tuple[bool, str, int, int | None]:
     for attempt, delay_ms in enumerate((0, *RETRY_DELAYS_MS), 1):
         time.sleep(delay_ms / 1000)
-        accepted, body = transport(path, token, form)
+        try:
+            accepted, body = transport(path, token, form)
+        except Exception as error:
+            # Only the kind of error is kept: its message might quote a token.
+            return False, type(error).__name__, attempt, None
         code = None if accepted else _error_code(body)
         if code not in RETRYABLE_CODES:
             break
     return accepted, body, attempt, code
 
 
-def _call(rows: DataFrame, kept: list[str], path: Column, form: Column, transport: Transport) -> DataFrame:
+def _call(rows: DataFrame, kept: list[str], unit: str, path: Column, form: Column, transport: Transport) -> DataFrame:
     """Send one request per row with its ``token_encrypted``, retrying temporary errors.
 
     Returns the ``kept`` columns, the ``response``, ``attempts``, ``error_code`` and, if the request was
-    finally refused, the error class as ``refusal``. Every evaluation of the result sends the requests
-    again, as does a task that Spark repeats.
+    finally refused, the error class as ``refusal``. After a refusal a task gives the later rows of the same
+    ``unit`` that answer too, with no attempt. Every evaluation of the result sends the requests again, as
+    does a task that Spark repeats.
     """
 
     def send_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given_up = {}
         for batch in batches:
-            answers = [_send(transport, **request.as_py()) for request in batch["request"]]
+            answers = []
+            for owner, request in zip(batch[unit].to_pylist(), batch["request"]):
+                answers.append(given_up.get(owner) or _send(transport, **request.as_py()))
+                accepted, body, _, code = answers[-1]
+                if not accepted:
+                    given_up[owner] = (False, body, 0, code)
             yield batch.select(kept).append_column("answer", pa.array(answers, _ANSWER))
 
     request = F.struct(path.alias("path"), F.col("token_encrypted").alias("token"), form.alias("form"))
@@ -102,7 +113,8 @@ def _call(rows: DataFrame, kept: list[str], path: Column, form: Column, transpor
 def post_batches(payloads: DataFrame, transport: Transport) -> DataFrame:
     """Post every payload to its audience. A repeat is harmless: the platform ignores members it has."""
     kept = [name for name in payloads.columns if name not in ("payload", "token_encrypted")]
-    return _call(payloads, kept, F.concat(F.url_encode("audience_id"), F.lit("/users")), F.struct("payload"), transport)
+    path = F.concat(F.url_encode("audience_id"), F.lit("/users"))
+    return _call(payloads, kept, "job_id", path, F.struct("payload"), transport)
 
 
 def create_audiences(plan: DataFrame, transport: Transport) -> DataFrame:
@@ -110,5 +122,5 @@ def create_audiences(plan: DataFrame, transport: Transport) -> DataFrame:
     kind = (F.lit(value).alias(name) for name, value in _AUDIENCE_KIND.items())
     form = F.struct(F.col("audience_name").alias("name"), "description", *kind)
     path = F.concat(F.url_encode("ad_account_id"), F.lit("/customaudiences"))
-    receipts = _call(plan, ["settings_id", "ad_account_id", "audience_name"], path, form, transport)
+    receipts = _call(plan, ["settings_id", "ad_account_id", "audience_name"], "settings_id", path, form, transport)
     return receipts.withColumn("audience_id", F.when(F.col("refusal").isNull(), F.get_json_object("response", "$.id")))

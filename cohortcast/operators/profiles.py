@@ -4,12 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.functions.identifiers import ad_account_number, lower_hex
-from cohortcast.functions.outcomes import is_true
+from cohortcast.functions.outcomes import first_match, is_true
 from cohortcast.operators.accounts import objects_of, valid_tokens
 from cohortcast.operators.skew import splittable, with_row_number
 
 ARCHIVED, DISABLED, ENABLED = PROFILE_STATUSES = ("archived", "disabled", "enabled")
 
+# What a customer is shown of a profile just as it is recorded.
+_SHOWN = [
+    "name", "description", "status", "ad_account_id", "ad_account_name", "business_id", "business_name", "created_at"
+]
+
 
 def has_half_audience() -> Column:
     """Whether a stored profile breaks the rule that audience id and name are set together."""
@@ -47,14 +52,7 @@ def listed_profiles(marketplace: DataFrame, stored: DataFrame) -> DataFrame:
         "profile_id",
         "company_id",
         "list_position",
-        "name",
-        "description",
-        "status",
-        "ad_account_id",
-        "ad_account_name",
-        "business_id",
-        "business_name",
-        "created_at",
+        *_SHOWN,
         "created_at as updated_at",
         "true as supports_custom_audiences",
         "true as accepted_tos",
@@ -63,6 +61,35 @@ def listed_profiles(marketplace: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def look_up(pairs: DataFrame, marketplace: DataFrame, stored: DataFrame) -> DataFrame:
+    """For each distinct ``company_id`` and ``profile_id`` without a null: the profile, or why it cannot be returned.
+
+    ``stored`` comes from ``with_token``. Unlike the list, a lookup finds a profile that is stored under
+    another company.
+    """
+    key = ["company_id", "profile_id"]
+    kept = stored.withColumn("broken", has_half_audience()).withColumnRenamed("company_id", "stored_company_id")
+    outcome = first_match(
+        {
+            "no_such_profile": F.col("listed").isNull(),
+            "bad_status": ~has_known_status(),
+            "not_stored": F.col("broken").isNull(),
+            "bad_profile": F.col("broken"),
+        },
+        otherwise="found",
+    )
+    shown = ["stored_company_id", *_SHOWN, "updated_at", "token_valid", "token_user_id"]
+    return (
+        pairs.select(*key)
+        .dropna()
+        .distinct()
+        .join(marketplace.withColumn("listed", F.lit(True)), key, "left")
+        .join(kept, "profile_id", "left")
+        .withColumns({"outcome": outcome, "updated_at": F.col("created_at")})
+        .selectExpr(*key, "outcome", *(f"if(outcome = 'found', {name}, null) as {name}" for name in shown))
+    )
+
+
 def number_per_company(listed: DataFrame, name: str) -> DataFrame:
     """Replace ``list_position`` by a number that counts from 1 in each company without gaps."""
     numbered = with_row_number(listed, name, [F.asc_nulls_last("list_position"), "profile_id"], ["company_id"])

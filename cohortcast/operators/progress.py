@@ -1,4 +1,4 @@
-"""Operational reports on how deliveries are getting on. Commands and jobs come in decoded."""
+"""Operational reports on how deliveries are getting on. Jobs come in decoded."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,16 +12,15 @@ from cohortcast.operators.commands import (
     FAILURE_TYPES,
     FILE_COUNTS,
     PENDING,
-    command_files,
+    Commands,
     with_connection,
-    with_file_counts,
 )
 from cohortcast.operators.skew import with_group_values, with_position
 
 _QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 
 
-def command_progress(commands: DataFrame, jobs: DataFrame) -> DataFrame:
+def command_progress(commands: Commands, jobs: DataFrame) -> DataFrame:
     """File counts, queued jobs and overall ``state`` of each command."""
     queued = jobs.where("accepted").groupBy("event_revision").agg(F.count("*").alias("queued_jobs"))
     pending, delivered, failed = map(F.col, FILE_COUNTS)
@@ -37,7 +36,7 @@ def command_progress(commands: DataFrame, jobs: DataFrame) -> DataFrame:
         otherwise="mixed",
     )
     return (
-        with_file_counts(commands)
+        commands.with_file_counts()
         .join(queued, "event_revision", "left")
         .select(
             "event_revision", "payload_type", "settings_id", *FILE_COUNTS, *or_zero("queued_jobs"), state.alias("state")
@@ -45,7 +44,7 @@ def command_progress(commands: DataFrame, jobs: DataFrame) -> DataFrame:
     )
 
 
-def reconcile(commands: DataFrame, jobs: DataFrame) -> DataFrame:
+def reconcile(commands: Commands, jobs: DataFrame) -> DataFrame:
     """The files on which queue and file statuses disagree, each with a ``finding``."""
     queued = (
         jobs.where("accepted")
@@ -63,14 +62,14 @@ def reconcile(commands: DataFrame, jobs: DataFrame) -> DataFrame:
         }
     )
     return (
-        command_files(commands)
+        commands.files()
         .join(queued, COMMAND_FILE, "full")
         .select(*COMMAND_FILE, finding.alias("finding"), status, *or_zero("job_count"), "first_job_id")
         .where("finding is not null")
     )
 
 
-def backlog(commands: DataFrame, jobs: DataFrame) -> DataFrame:
+def backlog(commands: Commands, jobs: DataFrame) -> DataFrame:
     """Per subscription or connection and payload type: how many jobs wait, and how far back."""
     waiting = (
         with_position(jobs.select("job_id", "event_revision", "is_retry"), "position", ["job_id"])
@@ -83,7 +82,8 @@ def backlog(commands: DataFrame, jobs: DataFrame) -> DataFrame:
         )
     )
     return (
-        commands.join(waiting, "event_revision")
+        commands.accepted()
+        .join(waiting, "event_revision")
         .groupBy("payload_type", F.coalesce("subscription_id", "connection_id").alias("target_id"))
         .agg(
             *totals("job_count", "retry_jobs"),
@@ -95,7 +95,7 @@ def backlog(commands: DataFrame, jobs: DataFrame) -> DataFrame:
     )
 
 
-def token_impact(commands: DataFrame, connections: DataFrame, profiles: DataFrame) -> DataFrame:
+def token_impact(commands: Commands, connections: DataFrame, profiles: DataFrame) -> DataFrame:
     """What each profile without a valid token holds up, and the newest profile that could stand in."""
     newest_valid = F.when(F.col("token_valid"), F.struct(-F.unix_micros("created_at"), "profile_id"))
     account = ["company_id", "ad_account_id"]
@@ -103,7 +103,7 @@ def token_impact(commands: DataFrame, connections: DataFrame, profiles: DataFram
     expired = with_stand_in.where("not token_valid")
     connected = connections.groupBy("profile_id").agg(F.count("*").alias("connection_count"))
     held_up = (
-        with_connection(with_file_counts(commands).where("pending_files + failed_files > 0"), connections)
+        with_connection(commands.with_file_counts().where("pending_files + failed_files > 0"), connections)
         .groupBy("profile_id")
         .agg(*totals("pending_files", "failed_files"), F.min("created_at").alias("blocked_since"))
     )
@@ -119,11 +119,11 @@ def token_impact(commands: DataFrame, connections: DataFrame, profiles: DataFram
     )
 
 
-def company_report(commands: DataFrame, connections: DataFrame, profiles: DataFrame) -> DataFrame:
+def company_report(commands: Commands, connections: DataFrame, profiles: DataFrame) -> DataFrame:
     """File counts per company, payload type and day, per company, and in total."""
     counts = ["command_count", *FILE_COUNTS]
     keys = ["company_id", "payload_type", "day"]
-    with_files = with_file_counts(commands).where(f"{' + '.join(FILE_COUNTS)} > 0")
+    with_files = commands.with_file_counts().where(f"{' + '.join(FILE_COUNTS)} > 0")
     level = first_match({"total": F.grouping("company_id") == 1, "company": F.grouping("day") == 1}, "day")
     levels = (
         with_connection(with_files, connections)
@@ -133,7 +133,7 @@ def company_report(commands: DataFrame, connections: DataFrame, profiles: DataFr
         .agg(level.alias("level"), *totals(*counts))
     )
     # Grouping sets give no row at all for no input, but the total must be there and say 0.
-    empty_total = commands.sparkSession.range(0, 1, numPartitions=1).select(F.lit("total").alias("level"))
+    empty_total = profiles.sparkSession.range(0, 1, numPartitions=1).select(F.lit("total").alias("level"))
     failure_rate = F.try_divide("failed_files", F.col("delivered_files") + F.col("failed_files"))
     return (
         levels.unionByName(empty_total, allowMissingColumns=True)
@@ -143,7 +143,7 @@ def company_report(commands: DataFrame, connections: DataFrame, profiles: DataFr
     )
 
 
-def file_latencies(commands: DataFrame, reports: DataFrame) -> DataFrame:
+def file_latencies(commands: Commands, reports: DataFrame) -> DataFrame:
     """Per file the time from its command to its first logged success, and the failures before that."""
     order = F.struct("logged_at", "log_id")
     successes = (
@@ -157,7 +157,7 @@ def file_latencies(commands: DataFrame, reports: DataFrame) -> DataFrame:
     )
     micros = F.greatest(F.unix_micros("delivered_at") - F.unix_micros("created_at"), F.lit(0))
     return (
-        command_files(commands, "payload_type", "created_at")
+        commands.files("payload_type", "created_at")
         .join(successes, COMMAND_FILE)
         .select(
             *COMMAND_FILE, "payload_type", "delivered_at", "failures_before", (micros / 1e6).alias("latency_seconds")

@@ -22,41 +22,52 @@ _BREAKDOWNS = {
 EXPORT_GROUP_SIZE = 1000
 
 
-def _breakdown(event: Json, stage: str) -> Column:
-    """The metric and the dimensions under which a command's jobs are counted, if any."""
+def _breakdown(event: Json) -> Column:
+    """The metric and the subscription or connection under which a command's jobs are counted, if any."""
     choices = []
-    for kind, (name, dimension, member) in _BREAKDOWNS.items():
-        dimensions = F.concat(F.lit(f"{dimension}:"), event["payload"][member].string(), F.lit(f",Stage:{stage}"))
-        metric = F.struct(F.lit(name).alias("metric_name"), dimensions.alias("dimensions"))
+    for kind, (name, _, member) in _BREAKDOWNS.items():
+        metric = F.struct(F.lit(name).alias("metric_name"), event["payload"][member].string().alias("target"))
         choices.append(F.when(event["payload_type"].string() == kind, metric))
     return F.coalesce(*choices)
 
 
-def queue_sizes(queue: DataFrame, commands: DataFrame, stage: str) -> DataFrame:
+def with_revision(queue: DataFrame) -> DataFrame:
+    """Metrics must work when the tables are in a bad way, so they validate only what they count by."""
+    jobs, job = parse_json(queue, "payload")
+    return evaluate_once(jobs, "event_revision", job["event_revision"].integer()).select("job_id", "event_revision")
+
+
+def revision_metrics(revisions: DataFrame, commands: DataFrame) -> DataFrame:
+    """Those of the distinct ``revisions`` whose jobs have a metric of their own: its ``metric_name`` and ``target``."""
+    named = commands.select("event_revision", "payload").join(revisions, "event_revision")
+    parsed, event = parse_json(named, "payload")
+    found = evaluate_once(parsed, "metric", _breakdown(event)).select(*revisions.columns, "metric.*")
+    return found.where("target is not null")
+
+
+def sum_sizes(queue: DataFrame, counted: DataFrame, stage: str) -> DataFrame:
     """Job count and newest job per metric and dimensions. The total is there even for an empty queue.
 
-    Metrics must work when the tables are in a bad way, so they validate only what they count by.
+    A row of ``counted`` stands for so many ``jobs`` of a metric and target, of which ``job_id`` is the newest.
     """
-    jobs, job = parse_json(queue, "payload")
-    per_revision = (
-        evaluate_once(jobs, "event_revision", job["event_revision"].integer())
-        .groupBy("event_revision")
-        .agg(F.count("*").alias("jobs"), F.max("job_id").alias("job_id"))
-    )
-    parsed, event = parse_json(commands.join(per_revision, "event_revision"), "payload")
-    breakdowns = (
-        evaluate_once(parsed, "metric", _breakdown(event, stage))
-        .select("jobs", "job_id", "metric.*")
-        .where("dimensions is not null")
-        .groupBy("metric_name", "dimensions")
-        .agg(F.sum("jobs").cast("double").alias("metric_value"), F.max("job_id").alias("newest_job_id"))
+    kind = F.coalesce(*(F.when(F.col("metric_name") == name, label) for name, label, _ in _BREAKDOWNS.values()))
+    dimensions = F.concat_ws(",", F.concat(kind, F.lit(":"), "target"), F.lit(f"Stage:{stage}")).alias("dimensions")
+    breakdowns = counted.groupBy("metric_name", "target").agg(
+        F.sum("jobs").cast("double").alias("metric_value"), F.max("job_id").alias("newest_job_id")
     )
-    total = queue.select(F.lit(TOTAL_METRIC), F.lit(f"Stage:{stage}"), F.count("*").cast("double"), F.max("job_id"))
-    return breakdowns.union(total)
+    total = queue.select(F.lit(TOTAL_METRIC), F.lit(None), F.count("*").cast("double"), F.max("job_id"))
+    return breakdowns.union(total).select("metric_name", dimensions, "metric_value", "newest_job_id", "target")
+
+
+def queue_sizes(queue: DataFrame, commands: DataFrame, stage: str) -> DataFrame:
+    """``sum_sizes`` of a whole queue. Jobs are counted per revision first, so each command is parsed once."""
+    counts = [F.count("*").alias("jobs"), F.max("job_id").alias("job_id")]
+    per_revision = with_revision(queue).groupBy("event_revision").agg(*counts)
+    return sum_sizes(queue, revision_metrics(per_revision, commands), stage)
 
 
-def export_rows(sizes: DataFrame, now: datetime) -> DataFrame:
-    """Queue sizes as metric rows with one timestamp, cut into the groups in which they are exported."""
+def export_rows(sizes: DataFrame, stage: str, now: datetime) -> DataFrame:
+    """Queue sizes as metric points with one timestamp, cut into the groups in which they are exported."""
     return with_position(sizes, "number", ["metric_name", "dimensions"]).select(
         "metric_name",
         "dimensions",
@@ -64,4 +75,8 @@ def export_rows(sizes: DataFrame, now: datetime) -> DataFrame:
         F.lit("Count").alias("unit"),
         F.lit(now).alias("ts"),
         F.expr(f"(number - 1) div {EXPORT_GROUP_SIZE}").alias("export_group"),
+        F.lit(stage).alias("stage"),
+        F.when(F.col("metric_name") == SUBSCRIPTION_METRIC, F.col("target")).alias("subscription_id"),
+        F.when(F.col("metric_name") == CONNECTION_METRIC, F.col("target")).alias("connection_id"),
+        F.lit(now).alias("ingested_at"),
     )

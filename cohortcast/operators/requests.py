@@ -73,7 +73,7 @@ def created_profiles(judged: DataFrame, now: datetime) -> DataFrame:
     """The stored and the marketplace columns of each accepted profile, which starts disabled.
 
     The id follows from the request, so handling a request again adds no second profile. Ids and names
-    that the platform left out are stored as empty text.
+    that the platform left out are stored as empty text. A request without a company gives no profile.
     """
     created_at = F.coalesce("created_at", F.lit(now))
     token = F.col("token_id")
@@ -90,7 +90,7 @@ def created_profiles(judged: DataFrame, now: datetime) -> DataFrame:
         "list_position": F.lit(None).cast("bigint"),
     }
     texts = ("ad_account_name", "business_id", "business_name", "user_name")
-    return judged.where("outcome = 'ok'").withColumns(columns).fillna("", texts)
+    return judged.where("outcome = 'ok' and company_id is not null").withColumns(columns).fillna("", texts)
 
 
 def _profile_requests(api_objects: DataFrame, kind: str, marketplace: DataFrame) -> DataFrame:
@@ -151,10 +151,8 @@ def judge_archive_requests(api_objects: DataFrame, marketplace: DataFrame, store
 
 
 def with_status(marketplace: DataFrame, profiles: DataFrame, status: str) -> DataFrame:
-    """All marketplace profiles, those named by ``profiles.profile_id`` having ``status``."""
-    named = profiles.select("profile_id").distinct().withColumn("new_status", F.lit(status))
-    changed = marketplace.join(named, "profile_id", "left").withColumn("status", F.coalesce("new_status", "status"))
-    return changed.select(*marketplace.columns)
+    """The marketplace profiles named by ``profiles.profile_id``, now having ``status``."""
+    return marketplace.join(profiles.select("profile_id").distinct(), "profile_id").withColumn("status", F.lit(status))
 
 
 def disconnect_actions(api_objects: DataFrame, listed: DataFrame) -> DataFrame:
@@ -171,7 +169,8 @@ def disconnect_actions(api_objects: DataFrame, listed: DataFrame) -> DataFrame:
 
 
 def create_refusals(judged: DataFrame) -> DataFrame:
-    """The refused create requests with their HTTP status and message."""
+    """The refused create requests with their HTTP status and message, and those set aside for ``no_company``."""
+    judged = judged.withColumn("outcome", F.expr("if(outcome = 'ok' and company_id is null, 'no_company', outcome)"))
     account = F.concat_ws("", "account_id", F.lit("."))
     return _refusals(judged, F.lit(""), F.lit(""), F.array_join("missing_scopes", ", "), account)
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cohortcast.functions.outcomes import first_match, is_true, or_zero
 from cohortcast.operators.skew import join_optional, with_group_values
-from cohortcast.sources.scratch import materialize
 
 # Until the platform has created an audience, settings and batches name it by this prefix and its settings id.
 PLANNED_PREFIX = "planned:"
@@ -16,17 +15,16 @@ DESCRIPTION_LENGTH = 100
 
 
 def planned_audience_id() -> Column:
-    return F.concat(F.lit(PLANNED_PREFIX), F.col("settings_id"))
+    """Like the platform's own ids it has no white space, so that it can stand in a log message."""
+    return F.concat(F.lit(PLANNED_PREFIX), F.replace(F.url_encode("settings_id"), F.lit("%3A"), F.lit(":")))
 
 
-def resolve_audiences(events: DataFrame, settings: DataFrame, audiences: DataFrame) -> DataFrame:
-    """Add ``source``, ``audience_id``, ``decided_by`` and ``resolved`` to events from ``route_events``.
+def propose_audiences(events: DataFrame, settings: DataFrame, audiences: DataFrame) -> DataFrame:
+    """Add ``source``, ``audience_id`` and ``resolved`` to events from ``route_events``, each judged by itself.
 
-    Stored settings win. Without them every event proposes its profile's audience, else that of its
-    quick settings, else a new one (``audience_id`` null). The first workable proposal of a settings
-    key holds for all later events of that key, just as if they had been handled one by one. An event
-    is unresolved if its audience is not in ``audiences``. The columns mean nothing for events that
-    were not routed.
+    Stored settings win. Without them an event proposes its profile's audience, else that of its quick
+    settings, else a new one (``audience_id`` null). An event is unresolved if its audience is not in
+    ``audiences``. The columns mean nothing for events that were not routed.
     """
     stored = settings.selectExpr("settings_id", "audience_id as stored_id")
     existing = audiences.select("audience_id", F.lit(True).alias("exists"))
@@ -39,11 +37,18 @@ def resolve_audiences(events: DataFrame, settings: DataFrame, audiences: DataFra
         "_key": F.coalesce("settings_id", F.col("revision").cast("string")),
     }
     proposed = join_optional(events, stored, "settings_id", "revision").withColumns(proposal)
-    proposals = materialize(
+    return (
         join_optional(proposed, existing, "audience_id", "revision")
         .withColumn("resolved", F.col("audience_id").isNull() | is_true("exists"))
         .drop("stored_id", "exists")
     )
+
+
+def decide_audiences(proposals: DataFrame) -> DataFrame:
+    """Let the first workable proposal of a settings key hold for all its later events, and add ``decided_by``.
+
+    That is what handling the events one by one would do. ``proposals`` is read twice.
+    """
     workable = F.when(F.col("resolved") & (F.col("source") != "stored"), F.struct("revision", "source", "audience_id"))
     decided = is_true(F.col("first.revision") <= F.col("revision"))
     decision = {

@@ -42,6 +42,19 @@ def token_metadata(spark: SparkSession, source: Source, *, excluded: Sequence[st
     return accounts.describe_tokens(objects, accounts.ad_accounts(objects, excluded), workspace.now())
 
 
+def token_ad_accounts(
+    spark: SparkSession,
+    source: Source,
+    *,
+    excluded: Sequence[str] = EXCLUDED_ACCOUNTS,
+    token_ids: Sequence[str] | None = None,
+) -> DataFrame:
+    """The ad accounts that each valid token reaches, or each of ``token_ids``, and whether they can take audiences."""
+    objects = Workspace.of(spark, source).table("api_objects")
+    reached = accounts.reachable_accounts(objects, accounts.ad_accounts(objects, excluded))
+    return reached if token_ids is None else reached.where(reached["token_id"].isin(list(token_ids)))
+
+
 def dangling_audience_references(spark: SparkSession, source: Source) -> DataFrame:
     """Settings, profiles and connections that point to an audience that no longer exists."""
     settings, profiles, connections, objects = Workspace.of(spark, source).tables(

@@ -1,13 +1,13 @@
 """Jobs on what the audiences hold: their members, reach, overlap and identities."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortcast.operators import audiences, identifier_audit, identities, overlap
 from cohortcast.operators.batches import BATCH_SIZE
-from cohortcast.operators.commands import decode_commands
-from cohortcast.operators.members import all_members, file_sizes
+from cohortcast.operators.members import ANY_FILE, all_members
 from cohortcast.plans.delivery import stage_payloads
-from cohortcast.sources.scratch import materialize
+from cohortcast.sources.scratch import cached, materialize
 from cohortcast.workspace import Source, Workspace
 
 
@@ -16,8 +16,8 @@ def _content(workspace: Workspace) -> tuple[DataFrame, DataFrame]:
 
 
 def _files(workspace: Workspace, rows: DataFrame) -> DataFrame:
-    commands, settings, connections = workspace.tables("delivery_commands", "delivery_settings", "dataset_connections")
-    return materialize(audiences.audience_files(decode_commands(commands), settings, connections, rows))
+    settings, connections = workspace.tables("delivery_settings", "dataset_connections")
+    return materialize(audiences.audience_files(workspace.commands(), settings, connections, rows))
 
 
 def _files_and_members(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame]:
@@ -29,7 +29,7 @@ def _files_and_members(spark: SparkSession, source: Source) -> tuple[DataFrame,
 def audience_members(spark: SparkSession, source: Source) -> DataFrame:
     """Write every audience's hashed members, each with its origin, to ``audience_members``."""
     workspace = Workspace.of(spark, source)
-    return workspace.store.append("audience_members", audiences.member_table(*_files_and_members(spark, workspace)))
+    return workspace.store.replace("audience_members", audiences.member_table(*_files_and_members(spark, workspace)))
 
 
 def audience_field_coverage(spark: SparkSession, source: Source) -> DataFrame:
@@ -68,21 +68,24 @@ def audience_new_members(spark: SparkSession, source: Source) -> DataFrame:
     """Write what each delivery adds to its audience to ``new_members``, and report the audience's growth."""
     workspace = Workspace.of(spark, source)
     # Cached rather than written: these members are not hashed yet. The report is computed inside the block.
-    distinct = audiences.distinct_members(*_files_and_members(spark, workspace)).persist()
-    try:
-        return audiences.growth(distinct, workspace.store.append("new_members", audiences.first_deliveries(distinct)))
-    finally:
-        distinct.unpersist()
+    with cached(audiences.distinct_members(*_files_and_members(spark, workspace))) as distinct:
+        first = audiences.first_deliveries(distinct)
+        workspace.store.append("new_members", first)
+        return audiences.growth(distinct, first)
 
 
 def audience_regrouped_batches(spark: SparkSession, source: Source, *, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Write each audience's whole member list to ``regrouped_payloads``, in as few requests as possible."""
     workspace = Workspace.of(spark, source)
     lines, rows = _content(workspace)
-    placed = materialize(audiences.place_files(_files(workspace, rows), file_sizes(lines, rows)))
-    payloads = stage_payloads(workspace, audiences.regrouped_payloads(placed, all_members(lines, rows), batch_size))
+    # The members are needed twice, to size the files and to fill the batches, but are parsed once.
+    with cached(all_members(lines, rows)) as members:
+        sizes = members.groupBy(*ANY_FILE).agg(F.count("*").alias("size"))
+        placed = materialize(audiences.place_files(_files(workspace, rows), sizes))
+        batches = audiences.regrouped_payloads(placed, members, batch_size)
+        payloads = stage_payloads(workspace, "regrouped_payloads", batches)
     return (
-        workspace.store.append("regrouped_payloads", payloads)
+        workspace.store.replace("regrouped_payloads", payloads)
         .join(audiences.batch_revisions(placed, batch_size), ["audience_id", "batch_no"])
         .select(
             "audience_id", "batch_no", "member_count", "first_revision", "last_revision", "schema_codes", "rows_sha256"

@@ -1,15 +1,17 @@
 """Jobs that read and repair the command and settings tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cohortcast.functions.outcomes import or_zero
 from cohortcast.operators.commands import (
-    apply_file_results,
-    command_files,
-    decode_commands,
-    overwrite_invalid_tokens,
+    COMMAND_COLUMNS,
+    FILE_COUNTS,
+    PROCESSING_FILES,
+    invalid_token_statuses,
     with_statuses,
 )
-from cohortcast.operators.logs import MAIN_STAGE, delivery_reports, latest_reports, settings_assignments
+from cohortcast.operators.logs import delivery_reports, latest_reports, settings_assignments
 from cohortcast.operators.profiles import with_token
 from cohortcast.operators.settings import merge_assignments
 from cohortcast.sources.scratch import materialize
@@ -19,46 +21,49 @@ from cohortcast.workspace import Source, Workspace
 def command_decode(spark: SparkSession, source: Source) -> DataFrame:
     """The command table as typed columns. Unsound commands are also written to ``rejected_commands``."""
     workspace = Workspace.of(spark, source)
-    commands = workspace.table("delivery_commands")
-    decoded = decode_commands(commands)
-    rejected = decoded.where("reject_reason is not null").selectExpr(*commands.columns, "reject_reason as reason")
-    workspace.store.append("rejected_commands", rejected)
-    return decoded.selectExpr(
+    commands = workspace.commands()
+    decoded = commands.decoded()
+    rejected = decoded.where("reject_reason is not null").selectExpr(*COMMAND_COLUMNS, "reject_reason as reason")
+    workspace.store.replace("rejected_commands", rejected)
+    file_count = f"if(status_type = '{PROCESSING_FILES}', {' + '.join(FILE_COUNTS)}, null) as file_count"
+    return commands.with_file_counts(decoded).selectExpr(
         *("event_revision", "reject_reason", "payload_type"),
         *("profile_id", "subscription_id", "connection_id", "snapshot_id"),
-        *("status_type", "bigint(array_size(map_keys(files))) as file_count", "details", "stack_trace"),
+        *("status_type", file_count, "details", "stack_trace"),
     )
 
 
 def command_file_status(spark: SparkSession, source: Source) -> DataFrame:
     """One row per file of each sound command, with the file's status."""
-    commands = decode_commands(Workspace.of(spark, source).table("delivery_commands"))
-    return command_files(commands, "payload_type", "settings_id")
+    return Workspace.of(spark, source).commands().files("payload_type", "settings_id")
 
 
-def file_status_replay(spark: SparkSession, source: Source, *, stage: str = MAIN_STAGE) -> DataFrame:
+def file_status_replay(spark: SparkSession, source: Source, *, stage: str | None = None) -> DataFrame:
     """Rebuild the commands' file statuses from the worker's log, as after restoring an old backup."""
-    workspace = Workspace.of(spark, source)
-    commands, logs = workspace.tables("delivery_commands", "service_logs")
-    statuses = materialize(apply_file_results(decode_commands(commands), latest_reports(delivery_reports(logs, stage))))
-    workspace.store.commit(upsert={"delivery_commands": with_statuses(commands, statuses)})
+    workspace = Workspace.of(spark, source, stage)
+    commands, reports = workspace.commands(), delivery_reports(workspace.table("service_logs"), workspace.stage)
+    statuses = materialize(commands.statuses_after(latest_reports(reports)))
+    changed = with_statuses(commands.heads, statuses.where("changed_files > 0"))
+    workspace.store.commit(upsert={"delivery_commands": changed})
     return statuses
 
 
 def invalid_token_overwrite(spark: SparkSession, source: Source) -> DataFrame:
     """Mark unfinished commands as failed as a whole where the profile's token is no longer valid."""
     workspace = Workspace.of(spark, source)
-    commands, connections = workspace.tables("delivery_commands", "dataset_connections")
+    commands = workspace.commands()
     invalid = with_token(*workspace.tables("stored_profiles", "api_objects")).where("not token_valid")
-    updated = materialize(overwrite_invalid_tokens(commands, connections, invalid))
-    workspace.store.commit(replace={"delivery_commands": updated.select(*commands.columns)})
-    return updated.select("event_revision", "overwritten", "status", "dropped_files", "updated_at")
+    failures = materialize(invalid_token_statuses(commands, workspace.table("dataset_connections"), invalid))
+    workspace.store.commit(upsert={"delivery_commands": with_statuses(commands.heads, failures)})
+    overwritten = F.col("dropped_files").isNotNull().alias("overwritten")
+    updated = workspace.table("delivery_commands").join(failures.drop("status"), "event_revision", "left")
+    return updated.select("event_revision", overwritten, "status", *or_zero("dropped_files"), "updated_at")
 
 
-def settings_upsert(spark: SparkSession, source: Source, *, stage: str = MAIN_STAGE) -> DataFrame:
+def settings_upsert(spark: SparkSession, source: Source, *, stage: str | None = None) -> DataFrame:
     """Merge the audience assignments in the worker's log into the settings table."""
-    workspace = Workspace.of(spark, source)
+    workspace = Workspace.of(spark, source, stage)
     settings, logs = workspace.tables("delivery_settings", "service_logs")
-    merged = materialize(merge_assignments(settings, settings_assignments(logs, stage)))
-    workspace.store.commit(replace={"delivery_settings": merged.select(*settings.columns)})
+    merged = materialize(merge_assignments(settings, settings_assignments(logs, workspace.stage)))
+    workspace.store.commit(upsert={"delivery_settings": merged.where("action != 'kept'").select(*settings.columns)})
     return merged

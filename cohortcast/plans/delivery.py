@@ -1,7 +1,8 @@
 """Jobs that work off the queue: check each job, deliver its file, and record the result.
 
-Payloads, file statuses and the shortened queue are committed together. A run that stops earlier leaves
-its jobs in the queue and publishes nothing, so the next run neither loses nor repeats a batch.
+Payloads and results are committed together. A job's result is one row, which takes it off the queue and
+sets its file's status. A run that stops earlier leaves its jobs in the queue and publishes nothing, so the
+next run neither loses nor repeats a batch.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,22 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.functions.outcomes import or_zero
-from cohortcast.operators import delivery
+from cohortcast.operators import delivery, telemetry
 from cohortcast.operators.batches import BATCH_SIZE
-from cohortcast.operators.commands import (
-    COMMAND_FILE,
-    FAILED,
-    apply_file_results,
-    command_files,
-    commands_of,
-    decode_commands,
-    with_statuses,
-)
+from cohortcast.operators.commands import COMMAND_FILE, FAILED
 from cohortcast.operators.events import SUBSCRIPTION_DELIVERY
 from cohortcast.operators.members import DATASET, DATASET_FILE, SUBSCRIPTION, SUBSCRIPTION_FILE
-from cohortcast.plans.queue import LAST_FINISHED_JOB, check_queue, last_job_id
-from cohortcast.sources.scratch import materialize
-from cohortcast.sources.state import Staged
+from cohortcast.plans.journal import commit_logged
+from cohortcast.plans.queue import admit_late_jobs, check_queue
+from cohortcast.sources.scratch import materialize, materialize_measured
+from cohortcast.sources.state import Rows, Staged
 from cohortcast.workspace import Source, Workspace
 
 BOTH_KINDS = (SUBSCRIPTION, DATASET)
@@ -48,45 +42,63 @@ class Delivered(NamedTuple):
     results: DataFrame
 
 
+def checked_queue(workspace: Workspace) -> DataFrame:
+    """The whole queue, checked and about to be worked off."""
+    admit_late_jobs(workspace)
+    return check_queue(workspace)
+
+
 def open_files(
     workspace: Workspace, checked: DataFrame, kinds: Sequence[str]
 ) -> tuple[DataFrame, DataFrame | None, DataFrame | None]:
-    """The jobs, the lines and the rows for a delivery. A job whose file cannot be read has now failed."""
-    checked = materialize(checked)
-    readers = {
-        SUBSCRIPTION: (workspace.subscription_files, delivery.subscription_files, SUBSCRIPTION_FILE),
-        DATASET: (workspace.dataset_files, delivery.dataset_files, DATASET_FILE),
+    """The jobs, the lines and the rows for a delivery. A job whose file cannot be read has now failed.
+
+    Content is limited to the ranges of the passed jobs' file keys. Those filters reach the scan, so a small
+    increment reads little however large the tables are.
+    """
+    extents = {
+        f"{kind}_{name}_{end.__name__}": end(F.when(delivery.has_passed(kind), F.col(name)))
+        for kind in kinds
+        for name in delivery.FILE_KEYS[kind]
+        for end in (F.min, F.max)
     }
-    content = {}
+    checked, ends = materialize_measured(checked, **extents)
+    readers, content = {SUBSCRIPTION: workspace.subscription_files, DATASET: workspace.dataset_files}, {}
     for kind in kinds:
-        read, wanted, key = readers[kind]
-        content[kind], failures = read(wanted(checked))
+        content[kind], failures = readers[kind](delivery.wanted_files(checked, kind))
+        for name in delivery.FILE_KEYS[kind]:
+            low, high = (F.lit(ends[f"{kind}_{name}_{end}"]) for end in ("min", "max"))
+            content[kind] = content[kind].where(F.col(name).between(low, high))
         if failures is not None:
-            checked = materialize(delivery.fail_jobs(checked, failures, key))
+            checked = materialize(delivery.fail_jobs(checked, failures, delivery.FILE_KEYS[kind]))
     return checked, content.get(SUBSCRIPTION), content.get(DATASET)
 
 
-def stage_payloads(workspace: Workspace, payloads: DataFrame) -> Staged:
-    return workspace.store.stage(payloads, **_LARGE_ROWS)
+def stage_payloads(workspace: Workspace, name: str, payloads: DataFrame) -> Staged:
+    return workspace.store.stage(name, payloads, **_LARGE_ROWS)
 
 
 def finish_jobs(
-    workspace: Workspace, results: DataFrame, outputs: Mapping[str, Staged], cursors: Mapping[str, int] | None = None
-) -> dict[str, DataFrame]:
-    """Publish ``outputs`` and the jobs' results, merge the file statuses and take the jobs off the queue."""
-    staged = workspace.store.stage(results)
-    results = staged.frame
-    with workspace.store.lock:
-        commands, queue = workspace.tables("delivery_commands", "job_queue")
-        statuses = apply_file_results(decode_commands(commands_of(commands, results)), delivery.file_results(results))
-        changed = with_statuses(commands, materialize(statuses.where("changed_files > 0")))
-        failed = results.where(F.col("status") == FAILED).selectExpr("job_id", "outcome as reason")
-        return workspace.store.commit(
-            upsert={"delivery_commands": changed},
-            replace={"job_queue": queue.join(results, "job_id", "left_anti")},
-            append={**outputs, "job_results": staged, "failed_jobs": failed.join(queue, "job_id", "left")},
-            cursors={LAST_FINISHED_JOB: last_job_id(workspace, results), **(cursors or {})},
-        )
+    workspace: Workspace,
+    checked: DataFrame,
+    sent: DataFrame,
+    append: Rows,
+    upsert: Rows | None = None,
+    cursors: Mapping[str, int] | None = None,
+) -> DataFrame:
+    """Commit the result of each job, given the batches that were ``sent``, with further changes. Returns the results."""
+    upsert = upsert or {}
+    results = workspace.store.stage("job_results", delivery.job_results(checked, sent))
+    failed = results.frame.where(F.col("status") == FAILED).selectExpr("job_id", "outcome as reason")
+    jobs = (upsert["job_queue"] if "job_queue" in upsert else workspace.store.table("job_queue")).drop("input_id")
+    commit_logged(
+        workspace,
+        telemetry.delivery_entries(sent, results.frame),
+        upsert={**upsert, "job_results": results},
+        append={**append, "failed_jobs": failed.join(jobs, "job_id", "left")},
+        cursors=cursors,
+    )
+    return results.frame
 
 
 def work_off(
@@ -94,19 +106,22 @@ def work_off(
     checked: DataFrame,
     kinds: Sequence[str] = BOTH_KINDS,
     batch_size: int = BATCH_SIZE,
+    *,
+    upsert: Rows | None = None,
+    append: Rows | None = None,
     cursors: Mapping[str, int] | None = None,
 ) -> Delivered:
-    """Deliver the checked jobs that passed to the output ``payloads``, and finish all of them."""
+    """Deliver the checked jobs that passed to the output ``payloads``, and finish all of them in one commit."""
     checked, lines, rows = open_files(workspace, checked, kinds)
-    payloads = stage_payloads(workspace, delivery.job_payloads(checked, lines, rows, batch_size=batch_size))
-    written = finish_jobs(workspace, delivery.job_results(checked, payloads.frame), {"payloads": payloads}, cursors)
-    return Delivered(written["payloads"], written["job_results"])
+    payloads = stage_payloads(workspace, "payloads", delivery.job_payloads(checked, lines, rows, batch_size=batch_size))
+    append = {**(append or {}), "payloads": payloads}
+    return Delivered(payloads.frame, finish_jobs(workspace, checked, payloads.frame, append, upsert, cursors))
 
 
 def subscription_delivery(spark: SparkSession, source: Source, *, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Deliver every queued subscription file, leave the other jobs queued, and list the batches written."""
     workspace = Workspace.of(spark, source)
-    jobs = check_queue(workspace).where(F.col("payload_type") == SUBSCRIPTION_DELIVERY)
+    jobs = checked_queue(workspace).where(F.col("payload_type") == SUBSCRIPTION_DELIVERY)
     payloads = work_off(workspace, jobs, [SUBSCRIPTION], batch_size).payloads
     return payloads.select("job_id", "batch_no", "audience_id", *SUBSCRIPTION_FILE, *BATCH_SUMMARY)
 
@@ -114,7 +129,7 @@ def subscription_delivery(spark: SparkSession, source: Source, *, batch_size: in
 def dataset_delivery(spark: SparkSession, source: Source, *, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Deliver every queued dataset file, leave the other jobs queued, and list the batches written."""
     workspace = Workspace.of(spark, source)
-    jobs = check_queue(workspace).where(F.col("payload_type") != SUBSCRIPTION_DELIVERY)
+    jobs = checked_queue(workspace).where(F.col("payload_type") != SUBSCRIPTION_DELIVERY)
     payloads = work_off(workspace, jobs, [DATASET], batch_size).payloads
     return payloads.select("job_id", "batch_no", "audience_id", "event_revision", *DATASET_FILE, *BATCH_SUMMARY)
 
@@ -122,9 +137,8 @@ def dataset_delivery(spark: SparkSession, source: Source, *, batch_size: int = B
 def queue_drain(spark: SparkSession, source: Source, *, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Work off the whole queue, and report every command file's status before and after."""
     workspace = Workspace.of(spark, source)
-    commands = decode_commands(workspace.table("delivery_commands"))
-    before = command_files(commands).withColumnRenamed("status", "old_status")
-    results = work_off(workspace, check_queue(workspace), batch_size=batch_size).results
+    before = workspace.commands().files().withColumnRenamed("status", "old_status")
+    results = work_off(workspace, checked_queue(workspace), batch_size=batch_size).results
     return before.join(delivery.file_results(results), COMMAND_FILE, "left").select(
         *before.columns,
         F.coalesce("status", "old_status").alias("status"),

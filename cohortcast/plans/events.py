@@ -6,81 +6,110 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.operators import events, ingest, settings
+from cohortcast.operators import events, ingest, settings, telemetry
 from cohortcast.operators.accounts import custom_audiences
-from cohortcast.operators.commands import merge_commands, upserted_commands
+from cohortcast.operators.commands import COMMAND_FILE, merge_commands, upserted_commands
 from cohortcast.operators.jobs import job_payload, with_job_ids
 from cohortcast.operators.skew import splittable
-from cohortcast.plans.queue import last_job_id
-from cohortcast.sources.scratch import materialize
+from cohortcast.plans.journal import commit_logged
+from cohortcast.plans.queue import last_job_id, own_jobs
+from cohortcast.sources.scratch import cached, materialize, materialize_measured
 from cohortcast.workspace import Source, Workspace
 
 NEXT_REVISION = "next_revision"
+# New connections before this revision have had their history from a backfill.
+NEXT_BACKFILL_REVISION = "next_backfill_revision"
 
 
 class Expansion(NamedTuple):
-    """What a stretch of the feed comes to: each event with its outcome, and the numbered new jobs."""
+    """What a stretch of the feed comes to: each event with its outcome, the numbered new jobs, and where it ends."""
 
     events: DataFrame
     jobs: DataFrame
+    last_revision: int | None
 
 
 def _routed(workspace: Workspace, feed: DataFrame) -> DataFrame:
     return events.route_events(events.decode_events(feed), *workspace.tables("dataset_connections", "stored_profiles"))
 
 
-def _resolved(workspace: Workspace, feed: DataFrame) -> DataFrame:
+def _judged(workspace: Workspace, feed: DataFrame) -> tuple[DataFrame, int | None]:
+    """Each event with its audience and outcome, and the highest revision."""
     audiences = custom_audiences(workspace.table("api_objects")).select("audience_id")
     # The input may be older than the audiences that this deployment has created.
     if (created := workspace.table("created_audiences")) is not None:
         audiences = splittable(audiences.union(created.select("audience_id")).distinct())
-    return settings.resolve_audiences(_routed(workspace, feed), workspace.table("delivery_settings"), audiences)
-
-
-def _judged(workspace: Workspace, feed: DataFrame) -> DataFrame:
-    return materialize(ingest.with_ingest_outcome(_resolved(workspace, feed)))
+    proposals = settings.propose_audiences(_routed(workspace, feed), workspace.table("delivery_settings"), audiences)
+    with cached(proposals):
+        decided = ingest.with_ingest_outcome(settings.decide_audiences(proposals))
+        judged, measured = materialize_measured(decided, last=F.max("revision"))
+    return judged, measured["last"]
 
 
 def expand(workspace: Workspace, feed: DataFrame) -> Expansion:
     """Work out what consuming ``feed`` would do, without changing the state."""
-    judged = _judged(workspace, feed)
+    judged, last_revision = _judged(workspace, feed)
     jobs = ingest.expand_jobs(judged, workspace.table("file_listings"))
     numbered = with_job_ids(jobs, ["event_revision", "entry_id"], last_job_id(workspace))
-    return Expansion(judged, numbered.withColumn("payload", job_payload()))
+    return Expansion(judged, numbered.withColumn("payload", job_payload()), last_revision)
 
 
-def cursor_after(workspace: Workspace, name: str, consumed: DataFrame) -> dict[str, int]:
+def cursor_after(workspace: Workspace, name: str, expansion: Expansion) -> dict[str, int]:
     """The revision cursor ``name`` moved past the consumed events. It never moves back."""
-    last = consumed.agg(F.max("revision")).first()[0]
-    stored = workspace.store.cursor(name)
+    last, stored = expansion.last_revision, workspace.store.cursor(name)
     return {} if last is None or (stored is not None and stored > last) else {name: last + 1}
 
 
-def consume(workspace: Workspace, feed: DataFrame, cursors: Mapping[str, int] | None = None) -> Expansion:
-    """Consume ``feed``: settings, commands, jobs and the next revision are committed together."""
+def _command_changes(workspace: Workspace, judged: DataFrame, jobs: DataFrame) -> dict[str, DataFrame]:
+    stored = workspace.store.table("delivery_commands")
+    return {
+        "delivery_commands": upserted_commands(stored, ingest.fresh_commands(judged), workspace.now()),
+        "command_files": jobs.select(*COMMAND_FILE).distinct(),
+    }
+
+
+def state_changes(workspace: Workspace, expansion: Expansion) -> dict[str, DataFrame]:
+    """The settings, commands, files and jobs to upsert."""
+    return {
+        "delivery_settings": settings.decided_settings(expansion.events, workspace.now()),
+        **_command_changes(workspace, expansion.events, expansion.jobs),
+        "job_queue": own_jobs(expansion.jobs),
+    }
+
+
+def set_aside(expansion: Expansion) -> dict[str, DataFrame]:
+    """What the events leave for others to deal with, to append."""
+    return {
+        "rejected_events": ingest.rejected_events(expansion.events),
+        "audiences_to_create": settings.audiences_to_create(expansion.events),
+    }
+
+
+def consume(
+    workspace: Workspace, feed: DataFrame, cursors: Mapping[str, int] | None = None, *, trace: bool = False
+) -> Expansion:
+    """Consume ``feed``: settings, commands, jobs, a heartbeat and the next revision are committed together.
+
+    With ``trace`` the output ``enqueued_jobs`` tells where each job came from.
+    """
     with workspace.store.lock:
-        now = workspace.now()
-        judged, jobs = expansion = expand(workspace, feed)
-        fresh = ingest.fresh_commands(judged, jobs)
-        workspace.store.commit(
-            upsert={
-                "delivery_settings": settings.decided_settings(judged, now),
-                "delivery_commands": upserted_commands(workspace.table("delivery_commands"), fresh, now),
-                "job_queue": jobs.select("job_id", "payload"),
-            },
-            append={
-                "rejected_events": ingest.rejected_events(judged),
-                "audiences_to_create": settings.audiences_to_create(judged),
-                "enqueued_jobs": jobs.drop("payload"),
-            },
-            cursors={**cursor_after(workspace, NEXT_REVISION, judged), **(cursors or {})},
+        expansion = expand(workspace, feed)
+        commit_logged(
+            workspace,
+            telemetry.heartbeat(workspace.spark),
+            upsert=state_changes(workspace, expansion),
+            append=set_aside(expansion) | ({"enqueued_jobs": expansion.jobs.drop("payload")} if trace else {}),
+            cursors={**cursor_after(workspace, NEXT_REVISION, expansion), **(cursors or {})},
         )
     return expansion
 
 
 def unread(workspace: Workspace, feed: DataFrame) -> DataFrame:
-    """The events that the consumer has not reached yet."""
-    return events.from_revision(feed, workspace.store.cursor(NEXT_REVISION))
+    """The events that neither the consumer nor a backfill has handled yet."""
+    feed = events.from_revision(feed, workspace.store.cursor(NEXT_REVISION))
+    if (backfilled := workspace.store.cursor(NEXT_BACKFILL_REVISION)) is None:
+        return feed
+    return feed.where((F.col("payload_type") != events.CONNECTION_CREATED) | (F.col("revision") >= backfilled))
 
 
 def event_decode(spark: SparkSession, source: Source) -> DataFrame:
@@ -122,33 +151,36 @@ def event_targets(spark: SparkSession, source: Source) -> DataFrame:
 def settings_resolution(spark: SparkSession, source: Source) -> DataFrame:
     """Each routed event's target audience: stored, the profile's, from quick settings, or a new one."""
     workspace = Workspace.of(spark, source)
-    resolved = _resolved(workspace, workspace.table("event_feed")).where("outcome = 'routed'")
-    return resolved.select("revision", "settings_id", "source", "audience_id", "decided_by", "resolved")
+    judged, _ = _judged(workspace, workspace.table("event_feed"))
+    routed = judged.where("settings_id is not null")
+    return routed.select("revision", "settings_id", "source", "audience_id", "decided_by", "resolved")
 
 
 def audience_creation_plan(spark: SparkSession, source: Source, *, description: str | None = None) -> DataFrame:
     """Write the audiences that the feed needs created to ``audiences_to_create``, without calling the platform."""
     workspace = Workspace.of(spark, source)
-    plan = settings.audiences_to_create(_resolved(workspace, workspace.table("event_feed")), description)
-    return workspace.store.append("audiences_to_create", plan)
+    judged, _ = _judged(workspace, workspace.table("event_feed"))
+    plan = settings.audiences_to_create(judged, description)
+    workspace.store.append("audiences_to_create", plan)
+    return plan
 
 
 def event_jobs(spark: SparkSession, source: Source) -> DataFrame:
     """Replay the feed into the queue alone: append one job per listed file, and return the new jobs."""
     workspace = Workspace.of(spark, source)
     jobs = expand(workspace, workspace.table("event_feed")).jobs
-    workspace.store.commit(upsert={"job_queue": jobs.select("job_id", "payload")})
+    workspace.store.commit(upsert={"job_queue": own_jobs(jobs)})
     return jobs.select("event_revision", "entry_id", "job_id", "file_name", "snapshot_id", "payload")
 
 
 def command_upsert(spark: SparkSession, source: Source) -> DataFrame:
     """Replay the feed into the command table alone: insert new revisions, reset the status of known ones."""
     workspace = Workspace.of(spark, source)
-    judged = _judged(workspace, workspace.table("event_feed"))
-    fresh = ingest.fresh_commands(judged, ingest.expand_jobs(judged, workspace.table("file_listings")))
-    merged = materialize(merge_commands(workspace.table("delivery_commands"), fresh, workspace.now()))
-    workspace.store.commit(replace={"delivery_commands": merged.drop("action")})
-    return merged
+    judged, _ = _judged(workspace, workspace.table("event_feed"))
+    merged = merge_commands(workspace.store.table("delivery_commands"), ingest.fresh_commands(judged), workspace.now())
+    jobs = ingest.expand_jobs(judged, workspace.table("file_listings"))
+    workspace.store.commit(upsert=_command_changes(workspace, judged, jobs))
+    return merged.select("event_revision", "action").join(workspace.table("delivery_commands"), "event_revision")
 
 
 def event_ingest(spark: SparkSession, source: Source, *, start_revision: int | None = None) -> DataFrame:
@@ -158,6 +190,7 @@ def event_ingest(spark: SparkSession, source: Source, *, start_revision: int | N
     ``rejected_events``, and the audiences that are now needed to ``audiences_to_create``.
     """
     workspace = Workspace.of(spark, source)
-    feed, commands = workspace.tables("event_feed", "delivery_commands")
+    feed, commands = workspace.table("event_feed"), workspace.store.table("delivery_commands")
     feed = unread(workspace, feed) if start_revision is None else events.from_revision(feed, start_revision)
-    return ingest.ingest_report(*consume(workspace, feed), commands)
+    judged, jobs, _ = consume(workspace, feed)
+    return ingest.ingest_report(judged, jobs, commands)

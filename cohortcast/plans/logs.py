@@ -1,40 +1,49 @@
 """Jobs that load and summarise the service logs."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortcast.operators import logs
-from cohortcast.operators.logs import MAIN_STAGE
 from cohortcast.sources.json_lines import read_log_files
 from cohortcast.workspace import Source, Workspace
 
 
+def _load(
+    workspace: Workspace, output: str, typed: Callable[[DataFrame], DataFrame], log_dir: str | None, log_group: str
+) -> DataFrame:
+    """Add the rows that ``output`` does not have yet, and return all that it has."""
+    if log_dir:
+        rows, failures = read_log_files(workspace.spark, log_dir, workspace.stage, log_group)
+        workspace.store.commit(append={output: typed(rows), "unreadable_files": failures})
+    else:
+        workspace.store.append(output, typed(workspace.table("service_logs")))
+    return workspace.store.output(output)
+
+
 def log_records(
     spark: SparkSession,
     source: Source,
     *,
     log_dir: str | None = None,
-    stage: str = MAIN_STAGE,
+    stage: str | None = None,
     log_group: str = "worker",
 ) -> DataFrame:
-    """Write the worker's and the API's logs to the typed output ``log_records``.
+    """Load the worker's and the API's logs into the typed output ``log_records``, each line once.
 
     With ``log_dir`` the JSON log files in that folder are loaded instead, under ``stage`` and ``log_group``.
     """
-    workspace = Workspace.of(spark, source)
-    rows = read_log_files(spark, log_dir, stage, log_group) if log_dir else workspace.table("service_logs")
-    return workspace.store.append("log_records", logs.records(rows))
+    return _load(Workspace.of(spark, source, stage), "log_records", logs.records, log_dir, log_group)
 
 
 def access_requests(
-    spark: SparkSession, source: Source, *, log_dir: str | None = None, stage: str = MAIN_STAGE
+    spark: SparkSession, source: Source, *, log_dir: str | None = None, stage: str | None = None
 ) -> DataFrame:
-    """Write the API gateway's access log to the typed output ``access_requests``.
+    """Load the API gateway's access log into the typed output ``access_requests``, each line once.
 
     With ``log_dir`` the access-log files in that folder are loaded instead, under ``stage``.
     """
-    workspace = Workspace.of(spark, source)
-    rows = read_log_files(spark, log_dir, stage, "access") if log_dir else workspace.table("service_logs")
-    return workspace.store.append("access_requests", logs.requests(rows))
+    return _load(Workspace.of(spark, source, stage), "access_requests", logs.requests, log_dir, "access")
 
 
 def platform_error_classes(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from cohortcast.functions.member_fields import hashed_fields, winning_source
 from cohortcast.functions.outcomes import or_zero
 from cohortcast.operators.members import DATASET_FILE, SUBSCRIPTION_FILE, line_members, row_members, validate_lines
+from cohortcast.sources.delivery_files import read_loose_dataset_files
 from cohortcast.sources.json_lines import export_line, split_export_lines
-from cohortcast.sources.splits import spread
 from cohortcast.workspace import Source, Workspace
 
 _LINE = [*SUBSCRIPTION_FILE, "line_no"]
@@ -22,7 +22,7 @@ def line_validation(spark: SparkSession, source: Source) -> DataFrame:
     """Count each file's kept and dropped lines, and write the dropped ones to ``quarantined_lines``."""
     workspace = Workspace.of(spark, source)
     lines = workspace.subscription_files().rows
-    quarantined = workspace.store.append("quarantined_lines", validate_lines(lines).where("not kept").drop("kept"))
+    quarantined = workspace.store.replace("quarantined_lines", validate_lines(lines).where("not kept").drop("kept"))
     dropped = quarantined.groupBy(*SUBSCRIPTION_FILE).agg(
         F.count("*").alias("dropped"), F.min("line_no").alias("first_dropped_line")
     )
@@ -57,24 +57,39 @@ def subscription_members(spark: SparkSession, source: Source) -> DataFrame:
     """Write one hashed member per sound line of the subscription files to ``subscription_members``."""
     workspace = Workspace.of(spark, source)
     members = _line_members(spark, workspace).select(*_LINE, *hashed_fields())
-    return workspace.store.append("subscription_members", members)
+    return workspace.store.replace("subscription_members", members)
 
 
 def dataset_members(spark: SparkSession, source: Source) -> DataFrame:
     """Write one hashed member per record of the dataset files to ``dataset_members``."""
     workspace = Workspace.of(spark, source)
-    members = row_members(spread(workspace.dataset_files().rows)).select(*_ROW, *hashed_fields())
-    return workspace.store.append("dataset_members", members)
+    members = row_members(workspace.dataset_files().rows).select(*_ROW, *hashed_fields())
+    return workspace.store.replace("dataset_members", members)
+
+
+def mixed_schema_ingest(spark: SparkSession, source: Source, *, folder: str) -> DataFrame:
+    """Write one hashed member per record of all Parquet files below ``folder`` to ``ingested_members``.
+
+    The files need not share a layout: a field that is absent or has the wrong type costs only itself. Files
+    that are no readable Parquet are listed in ``unreadable_files``.
+    """
+    workspace = Workspace.of(spark, source)
+    rows, failures = read_loose_dataset_files(spark, folder)
+    members = row_members(rows).select(*_ROW, *hashed_fields())
+    written = workspace.store.commit(replace={"ingested_members": members}, append={"unreadable_files": failures})
+    return written["ingested_members"]
 
 
 def dataset_json_export(spark: SparkSession, source: Source) -> DataFrame:
     """Write the dataset files as JSON lines to ``dataset_json``, for consumers that cannot read Parquet.
 
+    Read in the order of their names, the written files hold each source file in one run and in row order.
     The members that those lines give are written to ``dataset_json_members``; they equal the members
     of the typed files. Returns the record of each line.
     """
     workspace = Workspace.of(spark, source)
-    exported = workspace.store.stage(spread(workspace.dataset_files().rows).select(export_line().alias("line")), "text")
+    in_order = workspace.dataset_files().rows.repartitionByRange(*_ROW).sortWithinPartitions(*_ROW)
+    exported = workspace.store.stage("dataset_json", in_order.select(export_line().alias("line")), "text")
     members = line_members(split_export_lines(exported.frame), envelope=None).select(*_ROW, *hashed_fields())
-    written = workspace.store.commit(append={"dataset_json": exported, "dataset_json_members": members})
+    written = workspace.store.commit(replace={"dataset_json": exported, "dataset_json_members": members})
     return split_export_lines(written["dataset_json"])

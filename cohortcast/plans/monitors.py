@@ -1,4 +1,7 @@
-"""Jobs that evaluate the alarms over the whole history of logs and metric points."""
+"""Jobs that evaluate the alarms over the whole history of logs and metric points, the worker's own included.
+
+They can run on a schedule: a notification that an earlier run has written is not written again.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,8 +51,9 @@ def queue_out_of_control(spark: SparkSession, source: Source) -> DataFrame:
 def queue_monitor_notifications(spark: SparkSession, source: Source) -> DataFrame:
     """Write the queue monitor's alerts, recoveries, silences and reminders to ``queue_notifications``."""
     workspace = Workspace.of(spark, source)
-    notifications = queue_monitors.notifications(queue_monitors.evaluate(_minutes(workspace)))
-    return workspace.store.append("queue_notifications", notifications)
+    notifications = materialize(queue_monitors.notifications(queue_monitors.evaluate(_minutes(workspace))))
+    workspace.store.append("queue_notifications", notifications)
+    return notifications
 
 
 def queue_alert_episodes(spark: SparkSession, source: Source) -> DataFrame:

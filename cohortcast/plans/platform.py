@@ -8,8 +8,7 @@ from cohortcast.operators import delivery
 from cohortcast.operators.batches import BATCH_SIZE
 from cohortcast.operators.platform import Transport, create_audiences, post_batches
 from cohortcast.operators.settings import PLANNED_PREFIX, still_planned
-from cohortcast.plans.delivery import BOTH_KINDS, finish_jobs, open_files
-from cohortcast.plans.queue import check_queue
+from cohortcast.plans.delivery import BOTH_KINDS, checked_queue, finish_jobs, open_files
 from cohortcast.workspace import Source, Workspace
 
 
@@ -22,20 +21,20 @@ def platform_upload(
 ) -> DataFrame:
     """Work off the queue by posting the batches to the platform instead of writing them.
 
-    Temporary errors are retried; a batch that is finally refused fails its job and file. Every batch
-    leaves a row in ``upload_receipts``. Jobs whose audience is only planned stay queued until it exists.
-    Returns each job's result, counting the accepted batches.
+    Temporary errors are retried. A batch that is finally refused, or whose transport raises, fails its own
+    job and file and no other. Every batch leaves a row in ``upload_receipts``. Jobs whose audience is only
+    planned stay queued until it exists. Returns each job's result, counting the accepted batches.
     """
     workspace = Workspace.of(spark, source)
-    ready = check_queue(workspace).where(~is_true(F.col("audience_id").startswith(PLANNED_PREFIX)))
+    ready = checked_queue(workspace).where(~is_true(F.col("audience_id").startswith(PLANNED_PREFIX)))
     checked, lines, rows = open_files(workspace, _with_token(workspace, ready, "left"), BOTH_KINDS)
     payloads = delivery.job_payloads(checked, lines, rows, "token_encrypted", batch_size=batch_size)
-    receipts = workspace.store.stage(post_batches(payloads, transport))
+    receipts = workspace.store.stage("upload_receipts", post_batches(payloads, transport))
     first_refusal = F.concat(F.lit("upload_"), F.min_by("refusal", "batch_no")).alias("failure")
     refused = receipts.frame.where("refusal is not null").groupBy("job_id").agg(first_refusal)
     accepted = receipts.frame.where("refusal is null")
-    results = delivery.job_results(delivery.fail_jobs(checked, refused, ["job_id"]), accepted)
-    return finish_jobs(workspace, results, {"upload_receipts": receipts})["job_results"]
+    checked = delivery.fail_jobs(checked, refused, ["job_id"])
+    return finish_jobs(workspace, checked, accepted, {"upload_receipts": receipts})
 
 
 def planned_audience_creation(spark: SparkSession, source: Source, *, transport: Transport) -> DataFrame:
@@ -47,7 +46,7 @@ def planned_audience_creation(spark: SparkSession, source: Source, *, transport:
     workspace = Workspace.of(spark, source)
     store, settings = workspace.store, workspace.table("delivery_settings")
     plan = still_planned(store.output("audiences_to_create"), settings)
-    receipts = store.stage(create_audiences(_with_token(workspace, plan, "inner"), transport))
+    receipts = store.stage("creation_receipts", create_audiences(_with_token(workspace, plan, "inner"), transport))
     created = receipts.frame.where("audience_id is not null").select("settings_id", "audience_id")
     now = F.lit(workspace.now())
     assigned = settings.drop("audience_id").join(created, "settings_id").withColumn("updated_at", now)

@@ -1,11 +1,12 @@
 """Jobs that list, audit and change customers' profiles."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.operators import profiles, requests
+from cohortcast.operators import lifecycle, profiles, requests
 from cohortcast.operators.accounts import objects_of
 from cohortcast.sources.scratch import materialize
 from cohortcast.sources.state import overlay
@@ -33,9 +34,30 @@ def _judged_enable_requests(workspace: Workspace) -> DataFrame:
     return requests.judge_enable_requests(workspace.table("api_objects"), _marketplace(workspace), _stored(workspace))
 
 
-def profile_listing(spark: SparkSession, source: Source) -> DataFrame:
-    """Every company's numbered profile list, with the state of each profile's token."""
-    return profiles.number_per_company(_listed(Workspace.of(spark, source)), "list_no")
+def _new_profiles(workspace: Workspace, judged: DataFrame) -> DataFrame:
+    """The profiles of accepted create requests, less those that an earlier run has stored."""
+    created = requests.created_profiles(judged, workspace.now())
+    return materialize(created.join(workspace.table("stored_profiles"), "profile_id", "left_anti"))
+
+
+def profile_listing(spark: SparkSession, source: Source, *, company_id: int | None = None) -> DataFrame:
+    """The numbered profile list of ``company_id`` or of every company, with the state of each profile's token."""
+    listed = _listed(Workspace.of(spark, source))
+    chosen = listed if company_id is None else listed.where(F.col("company_id") == company_id)
+    return profiles.number_per_company(chosen, "list_no")
+
+
+def profile_lookup(spark: SparkSession, source: Source, *, pairs: DataFrame | None = None) -> DataFrame:
+    """Answer lookups by ``company_id`` and ``profile_id`` with the full profile, or with why there is none.
+
+    Without ``pairs``, every stored profile and every profile that a request names is looked up.
+    """
+    workspace = Workspace.of(spark, source)
+    if pairs is None:
+        stored, objects = workspace.tables("stored_profiles", "api_objects")
+        named = objects_of(objects, lifecycle.ENABLE, lifecycle.ARCHIVE)
+        pairs = stored.select("company_id", "profile_id").union(named.select("company_id", "profile_id"))
+    return profiles.look_up(pairs, _marketplace(workspace), _stored(workspace))
 
 
 def enabled_profiles_display(spark: SparkSession, source: Source) -> DataFrame:
@@ -49,12 +71,26 @@ def profile_violations(spark: SparkSession, source: Source) -> DataFrame:
     return profiles.violations(_marketplace(workspace), workspace.table("stored_profiles"))
 
 
-def profile_search(spark: SparkSession, source: Source) -> DataFrame:
-    """The stored profiles that open requests concern: by company, by id, by both and without a condition."""
+def profile_search(
+    spark: SparkSession,
+    source: Source,
+    *,
+    company_ids: Sequence[int] | None = None,
+    profile_ids: Sequence[str] | None = None,
+) -> DataFrame:
+    """The stored profiles that are in both of the caller's lists, of which an empty one is no condition.
+
+    Without any list, those that open requests concern: by company, by id, by both and without a condition.
+    """
     stored, objects = Workspace.of(spark, source).tables("stored_profiles", "api_objects")
-    companies = profiles.search_condition(objects_of(objects, "disconnect_request").select("company_id"))
-    ids = profiles.search_condition(objects_of(objects, "enable_request", "archive_request").select("profile_id"))
-    searches = {"by_company": [companies], "by_id": [ids], "both": [companies, ids], "neither": []}
+    if company_ids is None and profile_ids is None:
+        companies = profiles.search_condition(objects_of(objects, lifecycle.DISCONNECT).select("company_id"))
+        ids = profiles.search_condition(objects_of(objects, lifecycle.ENABLE, lifecycle.ARCHIVE).select("profile_id"))
+        searches = {"by_company": [companies], "by_id": [ids], "both": [companies, ids], "neither": []}
+    else:
+        for column, values in (("company_id", company_ids), ("profile_id", profile_ids)):
+            stored = stored.where(F.col(column).isin(list(values))) if values else stored
+        searches = {"given": []}
     found = (
         profiles.search_profiles(stored, *conditions).select(
             F.lit(name).alias("search"), "profile_id", "company_id", "ad_account_id", "user_id"
@@ -68,10 +104,10 @@ def profile_create(spark: SparkSession, source: Source) -> DataFrame:
     """Validate the requests to create a profile, add the accepted ones and write ``refused_requests``."""
     workspace = Workspace.of(spark, source)
     judged = materialize(requests.judge_create_requests(workspace.table("api_objects")))
-    created = requests.created_profiles(judged, workspace.now())
+    created = _new_profiles(workspace, judged)
     tables = {"stored_profiles": workspace.table("stored_profiles"), "marketplace_profiles": _marketplace(workspace)}
     workspace.store.commit(
-        replace={name: overlay(created.select(*old.columns), old, ["profile_id"]) for name, old in tables.items()},
+        upsert={name: created.select(*table.columns) for name, table in tables.items()},
         append={"refused_requests": requests.create_refusals(judged)},
     )
     return judged.select("request_id", "company_id", "outcome", *requests.NEW_PROFILE_COLUMNS)
@@ -83,7 +119,7 @@ def profile_enable(spark: SparkSession, source: Source) -> DataFrame:
     judged = materialize(_judged_enable_requests(workspace))
     enabled = requests.with_status(_marketplace(workspace), judged.where("outcome = 'ok'"), profiles.ENABLED)
     workspace.store.commit(
-        replace={"marketplace_profiles": enabled}, append={"refused_requests": requests.enable_refusals(judged)}
+        upsert={"marketplace_profiles": enabled}, append={"refused_requests": requests.enable_refusals(judged)}
     )
     return judged.select(*_STATUS_CHANGE)
 
@@ -95,7 +131,7 @@ def profile_archive(spark: SparkSession, source: Source) -> DataFrame:
     marketplace = _marketplace(workspace)
     judged = materialize(requests.judge_archive_requests(objects, marketplace, stored))
     archived = requests.with_status(marketplace, judged.where("new_status is not null"), profiles.ARCHIVED)
-    workspace.store.commit(replace={"marketplace_profiles": archived})
+    workspace.store.commit(upsert={"marketplace_profiles": archived})
     return judged
 
 
@@ -106,12 +142,42 @@ def company_disconnect(spark: SparkSession, source: Source) -> DataFrame:
     closing = actions.where("action = 'archive_profile'").selectExpr("target_id as profile_id")
     users = actions.where("action = 'revoke_user'").selectExpr("company_id", "target_id as user_id", "profile_count")
     workspace.store.commit(
-        replace={"marketplace_profiles": requests.with_status(_marketplace(workspace), closing, profiles.ARCHIVED)},
+        upsert={"marketplace_profiles": requests.with_status(_marketplace(workspace), closing, profiles.ARCHIVED)},
         append={"users_to_revoke": users},
     )
     return actions
 
 
+def profile_lifecycle(spark: SparkSession, source: Source) -> DataFrame:
+    """Apply all create, enable, archive and disconnect requests in time order, each exactly once.
+
+    Profiles, ``revocations``, ``refused_requests`` and ``handled_requests`` are one commit, and the next run
+    takes only the requests that are new. Returns the outcome of every request handled so far.
+    """
+    workspace = Workspace.of(spark, source)
+    store = workspace.store
+    waiting = objects = workspace.table("api_objects")
+    if store.has("handled_requests"):
+        handled = store.output("handled_requests").selectExpr("request_id as object_id")
+        waiting = objects.join(handled, "object_id", "left_anti")
+    ordered = lifecycle.in_order(waiting)
+    creates = materialize(requests.judge_create_requests(objects).join(ordered, "request_id", "left_semi"))
+    created = _new_profiles(workspace, creates)
+    applied = lifecycle.apply_requests(ordered, creates, created, objects, _marketplace(workspace), _stored(workspace))
+    store.commit(
+        upsert={
+            "stored_profiles": created.select(*workspace.table("stored_profiles").columns),
+            "marketplace_profiles": applied.changed_profiles,
+        },
+        append={
+            "handled_requests": applied.outcomes,
+            "revocations": applied.revocations,
+            "refused_requests": applied.refusals,
+        },
+    )
+    return store.output("handled_requests")
+
+
 def request_error_messages(spark: SparkSession, source: Source) -> DataFrame:
     """The HTTP status and error text for each create or enable request that a customer got wrong."""
     workspace = Workspace.of(spark, source)

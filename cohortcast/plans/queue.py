@@ -1,4 +1,8 @@
-"""Jobs that look at the job queue without working it off."""
+"""The job queue, and the jobs that look at it without working it off.
+
+There is one queue. Jobs come from the input table, from the event consumer and from retries; all are added
+to one log and never removed from it. A job is queued for as long as ``job_results`` has no row for it.
+"""
 
 from datetime import datetime
 
@@ -6,21 +10,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.operators.commands import commands_of
-from cohortcast.operators.jobs import check_jobs, decode_jobs
-from cohortcast.operators.logs import MAIN_STAGE
+from cohortcast.operators.jobs import check_jobs, decode_jobs, with_job_ids
 from cohortcast.operators.queue_metrics import EXPORT_GROUP_SIZE, export_rows, queue_sizes
 from cohortcast.workspace import Source, Workspace
 
-# The highest id of a job that has left the queue. Ids name batches, so they are never used twice.
-LAST_FINISHED_JOB = "last_finished_job"
 HEAD_LENGTH = 10
 
 
-def last_job_id(workspace: Workspace, jobs: DataFrame | None = None) -> int:
-    """The highest id among the finished jobs and ``jobs``, by default the queue; 0 if there is none."""
-    jobs = workspace.table("job_queue") if jobs is None else jobs
-    known = (jobs.agg(F.max("job_id")).first()[0], workspace.store.cursor(LAST_FINISHED_JOB))
-    return max((job_id for job_id in known if job_id is not None), default=0)
+def last_job_id(workspace: Workspace) -> int:
+    """The highest id of any job so far, or 0. Ids name batches, so they are never used twice."""
+    return workspace.store.history("job_queue").agg(F.max("job_id")).first()[0] or 0
+
+
+def own_jobs(jobs: DataFrame) -> DataFrame:
+    """Jobs that this deployment has numbered, as rows to upsert into ``job_queue``."""
+    return jobs.selectExpr("job_id", "payload", "bigint(null) as input_id")
+
+
+def admit_late_jobs(workspace: Workspace) -> DataFrame | None:
+    """Enqueue under new ids the input jobs whose id this deployment had already given away, and return them."""
+    store = workspace.store
+    with store.lock:
+        if not store.has("job_queue"):
+            return None
+        numbered = store.history("job_queue").where("input_id is distinct from job_id")
+        clashing = workspace.input("job_queue").join(numbered, "job_id", "left_semi").toDF("input_id", "payload")
+        late = clashing.join(numbered.where("input_id is not null"), "input_id", "left_anti")
+        if late.isEmpty():
+            return None
+        admitted = with_job_ids(late, ["input_id"], last_job_id(workspace)).select("job_id", "payload", "input_id")
+        return store.commit(upsert={"job_queue": admitted})["job_queue"]
+
+
+def current_queue(workspace: Workspace) -> DataFrame:
+    """The queue, for a job that may write to the state."""
+    admit_late_jobs(workspace)
+    return workspace.table("job_queue")
+
+
+def still_queued(workspace: Workspace, arrivals: DataFrame) -> DataFrame:
+    """The jobs of an increment that are in the queue: committed, and not finished by anyone else meanwhile."""
+    ids, admitted = arrivals.select("job_id"), admit_late_jobs(workspace)
+    ids = ids if admitted is None else ids.union(admitted.select("job_id"))
+    return workspace.table("job_queue").join(ids, "job_id", "left_semi")
 
 
 def check_queue(workspace: Workspace, queue: DataFrame | None = None) -> DataFrame:
@@ -28,12 +60,26 @@ def check_queue(workspace: Workspace, queue: DataFrame | None = None) -> DataFra
 
     An increment names few of all the commands ever made, so for ``queue`` only those are decoded.
     """
-    commands = workspace.table("delivery_commands")
-    if queue is None:
-        queue = workspace.table("job_queue")
-    else:
-        commands = commands_of(commands, decode_jobs(queue))
-    return check_jobs(queue, commands, *workspace.tables("dataset_connections", "delivery_settings", "stored_profiles"))
+    with workspace.store.lock:
+        commands = workspace.store.table("delivery_commands")
+        if queue is None:
+            queue = workspace.table("job_queue")
+        else:
+            commands = commands_of(commands, decode_jobs(queue))
+        lookups = workspace.tables("dataset_connections", "delivery_settings", "stored_profiles")
+    return check_jobs(queue, commands, *lookups)
+
+
+def export_metrics(workspace: Workspace) -> DataFrame:
+    """Append the queue sizes to ``queue_metrics``, and return them with all columns of a metric point.
+
+    Each file written is one export group, as many rows as the monitoring service takes in one call.
+    """
+    store = workspace.store
+    sizes = queue_sizes(workspace.table("job_queue"), store.table("delivery_commands"), workspace.stage)
+    points = export_rows(sizes, workspace.stage, workspace.now())
+    groups = points.repartition("export_group").sortWithinPartitions("export_group")
+    return store.append("queue_metrics", store.stage("queue_metrics", groups, maxRecordsPerFile=EXPORT_GROUP_SIZE))
 
 
 def job_decode(spark: SparkSession, source: Source) -> DataFrame:
@@ -57,14 +103,9 @@ def queue_head(spark: SparkSession, source: Source, *, length: int = HEAD_LENGTH
 
 
 def queue_metrics_export(
-    spark: SparkSession, source: Source, *, stage: str = MAIN_STAGE, timestamp: datetime | None = None
+    spark: SparkSession, source: Source, *, stage: str | None = None, timestamp: datetime | None = None
 ) -> DataFrame:
-    """Append the queue size in total, per subscription and per connection to ``queue_metrics``.
-
-    Each file written is one export group, as many rows as the monitoring service takes in one call.
-    """
-    workspace = Workspace.of(spark, source)
-    sizes = queue_sizes(*workspace.tables("job_queue", "delivery_commands"), stage)
-    groups = export_rows(sizes, timestamp or workspace.now()).repartition("export_group")
-    staged = workspace.store.stage(groups.sortWithinPartitions("export_group"), maxRecordsPerFile=EXPORT_GROUP_SIZE)
-    return workspace.store.append("queue_metrics", staged)
+    """Append the queue size in total, per subscription and per connection to ``queue_metrics``."""
+    workspace = Workspace.of(spark, source, stage, timestamp)
+    admit_late_jobs(workspace)
+    return export_metrics(workspace).select("metric_name", "dimensions", "metric_value", "unit", "ts", "export_group")

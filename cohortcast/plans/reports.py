@@ -2,23 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortcast.operators import failure_model, progress
+from cohortcast.operators import failure_model, gaps, progress
 from cohortcast.operators.accounts import custom_audiences
-from cohortcast.operators.commands import accepted_commands
+from cohortcast.operators.commands import Commands
+from cohortcast.operators.events import decode_connections
 from cohortcast.operators.jobs import decode_jobs
-from cohortcast.operators.logs import MAIN_STAGE, delivery_reports
+from cohortcast.operators.logs import delivery_reports
 from cohortcast.operators.profiles import with_token
 from cohortcast.sources.scratch import materialize
 from cohortcast.workspace import Source, Workspace
 
 
-def _commands(workspace: Workspace) -> DataFrame:
-    return accepted_commands(workspace.table("delivery_commands"))
-
-
-def _commands_and_jobs(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame]:
+def _commands_and_jobs(spark: SparkSession, source: Source) -> tuple[Commands, DataFrame]:
     workspace = Workspace.of(spark, source)
-    return _commands(workspace), decode_jobs(workspace.table("job_queue"))
+    return workspace.commands(), decode_jobs(workspace.table("job_queue"))
 
 
 def _profiles(workspace: Workspace) -> DataFrame:
@@ -40,26 +37,34 @@ def queue_backlog(spark: SparkSession, source: Source) -> DataFrame:
     return progress.backlog(*_commands_and_jobs(spark, source))
 
 
+def connection_delivery_gaps(spark: SparkSession, source: Source) -> DataFrame:
+    """The files of its dataset that each connection is still owed, including those that no command tracks."""
+    workspace = Workspace.of(spark, source)
+    connections, listings = workspace.tables("dataset_connections", "file_listings")
+    rows = workspace.dataset_files().rows
+    return gaps.owed_files(workspace.commands(), materialize(decode_connections(connections)), listings, rows)
+
+
 def expired_token_impact(spark: SparkSession, source: Source) -> DataFrame:
     """The customers who must authorise again, with the deliveries that their invalid token holds up."""
     workspace = Workspace.of(spark, source)
-    return progress.token_impact(_commands(workspace), workspace.table("dataset_connections"), _profiles(workspace))
+    return progress.token_impact(workspace.commands(), workspace.table("dataset_connections"), _profiles(workspace))
 
 
 def company_delivery_report(spark: SparkSession, source: Source) -> DataFrame:
     """Deliveries and their failure rate per company, kind and day, with company totals and a grand total."""
     workspace = Workspace.of(spark, source)
-    return progress.company_report(_commands(workspace), *workspace.tables("dataset_connections", "stored_profiles"))
+    return progress.company_report(workspace.commands(), *workspace.tables("dataset_connections", "stored_profiles"))
 
 
-def delivery_latency(spark: SparkSession, source: Source, *, stage: str = MAIN_STAGE) -> DataFrame:
+def delivery_latency(spark: SparkSession, source: Source, *, stage: str | None = None) -> DataFrame:
     """For each file the time from its command to its first successful delivery, and the failures on the way."""
-    workspace = Workspace.of(spark, source)
-    reports = materialize(delivery_reports(workspace.table("service_logs"), stage))
-    return progress.file_latencies(_commands(workspace), reports)
+    workspace = Workspace.of(spark, source, stage)
+    reports = materialize(delivery_reports(workspace.table("service_logs"), workspace.stage))
+    return progress.file_latencies(workspace.commands(), reports)
 
 
-def delivery_latency_quantiles(spark: SparkSession, source: Source, *, stage: str = MAIN_STAGE) -> DataFrame:
+def delivery_latency_quantiles(spark: SparkSession, source: Source, *, stage: str | None = None) -> DataFrame:
     """The estimated median and tail of the delivery latency per kind and day."""
     return progress.latency_quantiles(delivery_latency(spark, source, stage=stage))
 
@@ -75,7 +80,7 @@ def delivery_failure_model(spark: SparkSession, source: Source, *, retrain: bool
     )
     facts = materialize(
         failure_model.file_facts(
-            _commands(workspace), connections, _profiles(workspace), settings, custom_audiences(objects), listings
+            workspace.commands(), connections, _profiles(workspace), settings, custom_audiences(objects), listings
         )
     )
     if retrain or workspace.table("failure_model") is None:

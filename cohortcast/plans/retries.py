@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.operators.batches import BATCH_SIZE
-from cohortcast.operators.commands import COMMAND_FILE, FAILED, command_files, decode_commands
+from cohortcast.operators.commands import COMMAND_FILE, FAILED
 from cohortcast.operators.jobs import recover_snapshot_ids, retry_payload, with_job_ids
 from cohortcast.operators.members import SUBSCRIPTION
+from cohortcast.operators.skew import splittable
 from cohortcast.plans.delivery import BOTH_KINDS, work_off
-from cohortcast.plans.queue import check_queue, last_job_id, queue_head
+from cohortcast.plans.queue import check_queue, current_queue, last_job_id, own_jobs, queue_head
 from cohortcast.sources.scratch import materialize
 from cohortcast.sources.state import overlay
 from cohortcast.workspace import Source, Workspace
@@ -22,8 +23,8 @@ def _retry_jobs(workspace: Workspace, files: DataFrame) -> DataFrame:
 
 
 def _failed_file_jobs(workspace: Workspace) -> DataFrame:
-    files = command_files(decode_commands(workspace.table("delivery_commands")))
-    return _retry_jobs(workspace, files.where(F.col("status") == FAILED)).select("job_id", "payload")
+    failed = workspace.commands().files().where(F.col("status") == FAILED)
+    return _retry_jobs(workspace, failed).select("job_id", "payload")
 
 
 def _repaired(workspace: Workspace, jobs: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def _repaired(workspace: Workspace, jobs: DataFrame) -> DataFrame:
 
 def _deliver_at_once(workspace: Workspace, jobs: DataFrame, kinds: Sequence[str], batch_size: int) -> DataFrame:
     """The jobs are queued first, so the worker takes over if this run is stopped."""
-    workspace.store.commit(upsert={"job_queue": jobs})
+    workspace.store.commit(upsert={"job_queue": own_jobs(jobs)})
     results = work_off(workspace, check_queue(workspace, jobs), kinds, batch_size).results
     return results.select(*COMMAND_FILE, "outcome", "status", "batch_count", "member_count")
 
@@ -47,12 +48,15 @@ def retry_whole_deliveries(
     written to ``queue_heads``, to show what the retries wait behind. Returns the new jobs.
     """
     workspace = Workspace.of(spark, source)
-    has_failure = F.array_contains(F.map_values("files"), FAILED)
-    chosen = has_failure if revisions is None else F.col("event_revision").isin(list(revisions))
-    files = command_files(decode_commands(workspace.table("delivery_commands")).where(chosen))
+    files = workspace.commands().files()
+    if revisions is None:
+        troubled = files.where(F.col("status") == FAILED).select("event_revision").distinct()
+        files = files.join(splittable(troubled), "event_revision", "left_semi")
+    else:
+        files = files.where(F.col("event_revision").isin(list(revisions)))
     jobs = _retry_jobs(workspace, files if file_name is None else files.where(F.col("file_name") == file_name))
-    workspace.store.commit(upsert={"job_queue": jobs.select("job_id", "payload")})
-    workspace.store.append("queue_heads", queue_head(spark, workspace))
+    workspace.store.commit(upsert={"job_queue": own_jobs(jobs)})
+    workspace.store.replace("queue_heads", queue_head(spark, workspace))
     return jobs
 
 
@@ -76,6 +80,8 @@ def failed_file_recovery(spark: SparkSession, source: Source, *, batch_size: int
 def retry_with_snapshot_ids(spark: SparkSession, source: Source) -> DataFrame:
     """Fill in the snapshot id of queued dataset jobs that lack one, so that they can be delivered."""
     workspace = Workspace.of(spark, source)
-    repaired = _repaired(workspace, workspace.table("job_queue"))
-    workspace.store.commit(upsert={"job_queue": repaired.where("payload is not null").select("job_id", "payload")})
+    repaired = _repaired(workspace, current_queue(workspace))
+    origins = workspace.store.table("job_queue").drop("payload")
+    changed = repaired.where("payload is not null").select("job_id", "payload").join(origins, "job_id")
+    workspace.store.commit(upsert={"job_queue": changed})
     return repaired

@@ -1,36 +1,6 @@
-WITH sound AS (
-    SELECT event_revision, payload_type, profile_id, connection_id
-    FROM command_upsert JOIN command_events USING (event_revision)
-    WHERE action = 'updated' OR event_revision IN (SELECT event_revision FROM command_statuses)
-    UNION ALL
-    SELECT revision, payload_type, profile_id, connection_id
-    FROM command_upsert JOIN event_decode ON revision = event_revision WHERE action = 'inserted'
-), jobs AS (
-    SELECT job_id, event_revision, file_name, snapshot_id FROM job_decode WHERE accepted
-    UNION ALL
-    SELECT job_id, event_revision, file_name, snapshot_id FROM event_jobs
-), checked AS (
-    SELECT j.*, settings_id, payload_type, dataset_id, coalesce(
-               p.profile_id IS NOT NULL AND (p.audience_id IS NULL) = (p.audience_name IS NULL)
-               AND (payload_type = 'PerformDelivery' OR snapshot_id IS NOT NULL)
-               AND settings_id IN (SELECT settings_id FROM delivery_settings
-                                   UNION SELECT settings_id FROM settings_resolution WHERE decided_by IS NOT NULL),
-               false) AS ok
-    FROM jobs j
-    LEFT JOIN command_upsert USING (event_revision)
-    LEFT JOIN sound s USING (event_revision)
-    LEFT JOIN dataset_connections c USING (connection_id)
-    LEFT JOIN stored_profiles p ON p.profile_id = coalesce(s.profile_id, c.profile_id)
-), sent AS (
-    SELECT job_id, member_count, email_count, maid_count
-    FROM checked JOIN subscription_batches USING (event_revision, file_name) WHERE ok AND payload_type = 'PerformDelivery'
-    UNION ALL
-    SELECT job_id, member_count, email_count, maid_count
-    FROM checked JOIN dataset_batches USING (dataset_id, snapshot_id, file_name) WHERE ok
-)
 SELECT event_revision, settings_id, count(DISTINCT job_id) AS job_count,
        count(DISTINCT job_id) FILTER (ok) AS delivered_jobs, count(DISTINCT job_id) FILTER (NOT ok) AS failed_jobs,
        count(member_count) AS batch_count, coalesce(sum(member_count), 0)::BIGINT AS member_count,
        coalesce(sum(email_count), 0)::BIGINT AS email_count, coalesce(sum(maid_count), 0)::BIGINT AS maid_count
-FROM checked LEFT JOIN sent USING (job_id)
+FROM worker_jobs LEFT JOIN worker_batches USING (job_id)
 GROUP BY event_revision, settings_id

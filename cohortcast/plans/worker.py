@@ -1,74 +1,119 @@
 """Jobs that go all the way from events to written batches."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timedelta
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.operators import delivery, ingest, settings
+from cohortcast.functions.outcomes import totals
+from cohortcast.operators import delivery, logs, progress, queue_monitors, settings
 from cohortcast.operators.batches import BATCH_SIZE
-from cohortcast.operators.commands import COMMAND_FILE, upserted_commands
-from cohortcast.operators.events import CONNECTION_CREATED, from_revision
+from cohortcast.operators.commands import COMMAND_FILE
+from cohortcast.operators.events import CONNECTION_CREATED
 from cohortcast.operators.jobs import OK
-from cohortcast.operators.logs import MAIN_STAGE
 from cohortcast.operators.members import DATASET, DATASET_FILE
-from cohortcast.plans.delivery import BATCH_SUMMARY, open_files, stage_payloads, work_off
-from cohortcast.plans.events import consume, cursor_after, expand, unread
-from cohortcast.plans.queue import LAST_FINISHED_JOB, check_queue, last_job_id, queue_metrics_export
+from cohortcast.plans import events
+from cohortcast.plans.delivery import BATCH_SUMMARY, work_off
+from cohortcast.plans.journal import WORKER_LOGS, next_log_id
+from cohortcast.plans.queue import admit_late_jobs, check_queue, export_metrics
 from cohortcast.sources.scratch import materialize
 from cohortcast.workspace import Source, Workspace
 
-_NEXT_BACKFILL_REVISION = "next_backfill_revision"
+# How long the delivery of a trial run takes on its clock.
+TRIAL_DELIVERY_TIME = timedelta(minutes=5)
+
+
+def _take_in(workspace: Workspace) -> tuple[events.Expansion, DataFrame]:
+    """Consume the new events, and export the metrics of the queue that they leave."""
+    admit_late_jobs(workspace)
+    return events.consume(workspace, events.unread(workspace, workspace.table("event_feed"))), export_metrics(workspace)
 
 
 def worker_end_to_end(
-    spark: SparkSession, source: Source, *, stage: str = MAIN_STAGE, batch_size: int = BATCH_SIZE
+    spark: SparkSession, source: Source, *, stage: str | None = None, batch_size: int = BATCH_SIZE
 ) -> DataFrame:
     """Run the worker once: consume new events, export the queue metrics, then work off the whole queue.
 
     Each of the three steps is one commit, so a run that was stopped is simply started again. Returns
     what this run delivered per revision.
     """
-    workspace = Workspace.of(spark, source)
-    consume(workspace, unread(workspace, workspace.table("event_feed")))
-    queue_metrics_export(spark, workspace, stage=stage)
+    workspace = Workspace.of(spark, source, stage)
+    _take_in(workspace)
     return delivery.revision_results(work_off(workspace, check_queue(workspace), batch_size=batch_size).results)
 
 
+def _measure(name: str, rows: DataFrame, subject: Column) -> DataFrame:
+    return rows.select(F.lit(name), subject, F.col(name).cast("double")).toDF("measure", "subject", "value")
+
+
+def worker_self_monitoring(
+    spark: SparkSession,
+    source: Source,
+    *,
+    stage: str | None = None,
+    ingest_time: datetime | None = None,
+    delivery_time: datetime | None = None,
+    batch_size: int = BATCH_SIZE,
+) -> DataFrame:
+    """Run the worker once, and report what its monitors make of the logs and metrics that this run wrote.
+
+    The queue is measured before and after the delivery. ``ingest_time`` and ``delivery_time`` replace the
+    clock for the two halves of the run. Returns one ``value`` per ``measure`` and ``subject``: the queue
+    size per minute, posts and members per audience, and latency and failure alerts per file.
+    """
+    before = Workspace.of(spark, source, stage, ingest_time)
+    if delivery_time is None and not isinstance(source, Workspace):
+        delivery_time = before.now() + TRIAL_DELIVERY_TIME
+    after = Workspace.of(spark, before, run_time=delivery_time)
+    first_log_id = next_log_id(before)
+    expansion, points = _take_in(before)
+    work_off(after, check_queue(after), batch_size=batch_size)
+    points = points.union(export_metrics(after))
+    lines = after.store.output(WORKER_LOGS).where(F.col("log_id") >= first_log_id)
+
+    minutes = queue_monitors.evaluate(queue_monitors.minute_sizes(points))
+    # An audience that this run has only planned is better known by its settings.
+    new = settings.audiences_to_create(expansion.events).withColumn("audience_id", settings.planned_audience_id())
+    posts = logs.daily_posts(lines).groupBy("audience_id").agg(*totals("post_count", "member_count"))
+    posts = materialize(posts.join(new.select("audience_id", "settings_id"), "audience_id", "left"))
+    reports = materialize(logs.delivery_reports(lines, after.stage))
+    alerts = reports.where("failed").join(logs.error_records(lines), "log_id", "left_semi").groupBy(*COMMAND_FILE)
+    audience, file = F.coalesce("settings_id", "audience_id"), F.concat_ws("/", *COMMAND_FILE)
+    measures = [
+        _measure("queue_size", minutes, F.date_format("minute_start", "HH:mm")),
+        _measure("post_count", posts, audience),
+        _measure("member_count", posts, audience),
+        _measure("latency_seconds", progress.file_latencies(after.commands(), reports), file),
+        _measure("failure_alerts", alerts.agg(F.count("*").alias("failure_alerts")), file),
+    ]
+    return reduce(DataFrame.union, measures)
+
+
 def historical_backfill(spark: SparkSession, source: Source, *, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Deliver a dataset's history to each new connection that asks for it, and list the batches written.
 
-    The jobs bypass the queue, so a long history holds up no current delivery. Settings, commands, jobs
-    and payloads are one commit, and the next run starts after the last event of this one. That cursor is
-    its own: an event consumer on the same feed still enqueues these histories, too.
+    The jobs never wait in the queue, so a long history holds up no current delivery: settings, commands,
+    jobs, payloads and results are one commit. The backfill and the event consumer each leave out the
+    connections that the other has handled.
     """
     workspace = Workspace.of(spark, source)
-    store, now = workspace.store, workspace.now()
-    feed = workspace.table("event_feed").where(F.col("payload_type") == CONNECTION_CREATED)
-    events, jobs = expand(workspace, from_revision(feed, store.cursor(_NEXT_BACKFILL_REVISION)))
+    feed = events.unread(workspace, workspace.table("event_feed").where(F.col("payload_type") == CONNECTION_CREATED))
+    expansion = events.expand(workspace, feed)
     checks = {
         "audience_id": F.coalesce("audience_id", settings.planned_audience_id()),
         "outcome": F.when(F.col("snapshot_id").isNull(), "no_snapshot_id").otherwise(OK),
     }
-    checked, _, rows = open_files(workspace, jobs.withColumns(checks), [DATASET])
-    payloads = stage_payloads(workspace, delivery.job_payloads(checked, None, rows, batch_size=batch_size))
-    results = store.stage(delivery.job_results(checked, payloads.frame))
-    finished = ingest.fresh_commands(events, delivery.file_results(results.frame).select(*COMMAND_FILE, "status"))
-    commands = materialize(upserted_commands(workspace.table("delivery_commands"), finished, now))
-    written = store.commit(
-        upsert={"delivery_settings": settings.decided_settings(events, now), "delivery_commands": commands},
-        append={
-            "audiences_to_create": settings.audiences_to_create(events),
-            "backfill_jobs": checked.select("job_id", "payload"),
-            "job_results": results,
-            "payloads": payloads,
-        },
-        cursors={
-            **cursor_after(workspace, _NEXT_BACKFILL_REVISION, events),
-            LAST_FINISHED_JOB: last_job_id(workspace, checked),
-        },
+    delivered = work_off(
+        workspace,
+        expansion.jobs.withColumns(checks),
+        [DATASET],
+        batch_size,
+        upsert=events.state_changes(workspace, expansion),
+        append=events.set_aside(expansion),
+        cursors=events.cursor_after(workspace, events.NEXT_BACKFILL_REVISION, expansion),
     )
     origin = ["connection_id", "settings_id"]
-    return (
-        written["payloads"]
-        .join(checked.select("job_id", "entry_id", *origin), "job_id")
-        .selectExpr("event_revision as revision", "entry_id", "batch_no", *origin, *DATASET_FILE, *BATCH_SUMMARY)
+    return delivered.payloads.join(expansion.jobs.select("job_id", "entry_id", *origin), "job_id").selectExpr(
+        "event_revision as revision", "entry_id", "batch_no", *origin, *DATASET_FILE, *BATCH_SUMMARY
     )

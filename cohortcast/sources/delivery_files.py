@@ -1,109 +1,84 @@
 """The sellers' own files, read as the tables ``delivery_lines`` and ``dataset_rows``::
 
-    <subscription_dir>/event_revision=<R>/<file name>               UTF-8 JSON lines, uncompressed
+    <subscription_dir>/event_revision=<R>/<file name>               UTF-8 JSON lines
     <dataset_dir>/dataset_id=<D>/snapshot_id=<S>/<file name>        Parquet
 
-A large file is read by many tasks and keeps its row order. A file that is missing or cannot be read
+A job's file is opened by its path, so nothing else in the folder matters, and a name may have folders in
+it. A large file is read by many tasks and keeps its row order. A file that is missing or cannot be read
 to its end gives no rows and is reported, and does not stop the others.
 """
 
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from cohortcast.sources.footers import read_footer
-from cohortcast.sources.schemas import RECORD_FIELDS, RECORD_SCHEMA
-from cohortcast.sources.scratch import materialize
-
-_TOLERANT = {"ignoreCorruptFiles": "true", "ignoreMissingFiles": "true"}
-# Up to this many wanted files are named to the scan. With more, all are scanned and a join selects.
-_NAMED_FILES_LIMIT = 20_000
-_BYTE_ORDER_MARK = "\ufeff"
-
-
-class FileRows(NamedTuple):
-    """The rows of readable files, and each other file with its ``failure``. A table has no failures."""
-
-    rows: DataFrame
-    failures: DataFrame | None
-
-
-class _Folder:
-    """Scans of one folder, each limited to the wanted files and keyed by folder ids and ``file_name``."""
-
-    def __init__(self, spark: SparkSession, root: str, ids: list[str], wanted: DataFrame | None):
-        self.spark, self.root, self.ids = spark, root, ids
-        self.key = [*ids, "file_name"]
-        self.wanted = None if wanted is None else materialize(wanted.select(*self.key).distinct())
-        self.pruning = []
-        if wanted is not None:
-            columns = [*ids, "xxhash64(file_name)"]
-            named = self.wanted.selectExpr(*columns).take(_NAMED_FILES_LIMIT + 1)
-            if len(named) <= _NAMED_FILES_LIMIT:
-                lists = (", ".join({str(row[index]) for row in named}) or "null" for index in range(len(columns)))
-                self.pruning = [f"{column} in ({values})" for column, values in zip(columns, lists)]
-
-    def scan(self, file_format: str, schema: str, *columns: Column | str, **options: str) -> DataFrame:
-        full_schema = ", ".join([schema, *(f"{name} bigint" for name in self.ids)])
-        files = self.spark.read.load(self.root, file_format, full_schema, **_TOLERANT, **options)
-        name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-        files = files.select("*", "_metadata", name.alias("file_name")).where(" and ".join(self.pruning) or "true")
-        rows = files.select(*self.key, *columns)
-        return rows if self.wanted is None else rows.join(self.wanted, self.key, "left_semi")
-
-    def listing(self, column: str) -> DataFrame:
-        return self.scan("binaryFile", "path string, modificationTime timestamp, length bigint, content binary", column)
-
-    def failures(self, files: DataFrame) -> DataFrame:
-        """The wanted files that are not among ``files``, and those of them that are not ``whole``."""
-        expected = files if self.wanted is None else self.wanted.join(files, self.key, "left")
-        failure = "if(whole is null, 'missing_file', 'unreadable_file') as failure"
-        return expected.where("whole is not true").selectExpr(*self.key, failure)
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from cohortcast.functions.instants import iso_instant
+from cohortcast.functions.strict_json import whole_number
+from cohortcast.sources.file_readers import Records
+from cohortcast.sources.filesystem import FileSystem
+from cohortcast.sources.raw_files import FileRows, list_files, piece_bytes, read_files, read_lines
+from cohortcast.sources.schemas import RECORD_FIELDS, RECORD_ORIGIN
+
+_SNAPSHOT = ["dataset_id", "snapshot_id"]
+# A seller chooses the name, which must not lead out of the delivery's own folder.
+_ESCAPING_NAME = r"(?:\A|/)\.{0,2}(?:/|\z)|\x00"
+# The forms in which tasks hand over fields whose conversion has rules.
+_RAW_TYPES = {"timestamp": "struct<micros: bigint, text: string>", "bigint": "string"}
+
+
+def _files(spark: SparkSession, root: str, ids: list[str], wanted: DataFrame | None) -> DataFrame:
+    """The ``wanted`` files, or all below ``root``: their folder ids, ``file_name`` and ``path``."""
+    system = FileSystem(spark)
+    if not system.exists(root):
+        raise FileNotFoundError(root)
+    prefix = system.qualified(root).rstrip("/") + "/"
+    if wanted is not None:
+        folders = (F.concat(F.lit(f"{name}="), name, F.lit("/")) for name in ids)
+        path = F.when(~F.col("file_name").rlike(_ESCAPING_NAME), F.concat(F.lit(prefix), *folders, "file_name"))
+        return wanted.select(*ids, "file_name").distinct().withColumn("path", path)
+    layout = r"(?s)\A" + "".join(rf"{name}=(0|-?[1-9]\d*)/" for name in ids) + "(.+)"
+    inside = F.substr("path", F.lit(len(prefix) + 1))
+    *folders, file_name = (F.regexp_extract(inside, layout, group + 1) for group in range(len(ids) + 1))
+    numbers = (folder.try_cast("bigint").alias(name) for folder, name in zip(folders, ids))
+    return list_files(spark, root).select(*numbers, file_name.alias("file_name"), "path").dropna()
+
+
+def _read_records(files: DataFrame, fields: dict[str, str]) -> FileRows:
+    """Each value counts as its JSON form would in a line, so a field of the wrong type is null and harms no other."""
+    wanted = to_arrow_schema(StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in fields.items())))
+    raw = ", ".join(f"{name} {_RAW_TYPES.get(kind, kind)}" for name, kind in fields.items())
+    rows, failures = read_files(files, Records(piece_bytes(files.sparkSession), wanted), raw)
+
+    def typed(name: str) -> Column:
+        if fields[name] == "bigint":
+            return whole_number(name)
+        return F.coalesce(F.timestamp_micros(f"{name}.micros"), iso_instant(f"{name}.text"))
+
+    return FileRows(rows.withColumns({name: typed(name) for name in fields if fields[name] in _RAW_TYPES}), failures)
 
 
 def read_subscription_files(spark: SparkSession, root: str, wanted: DataFrame | None = None) -> FileRows:
-    """Read JSON-lines files, numbering each file's lines from 0.
-
-    A task numbers the lines of its own split; the line counts of the file's earlier splits are then
-    added. A file is whole if its lines add up to its size.
-    """
-    folder = _Folder(spark, root, ["event_revision"], wanted)
-    position = [F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("slot")]
-    lines = materialize(folder.scan("text", "line string", "line", "_metadata.file_size", *position, lineSep="\n"))
-    splits = lines.groupBy(*folder.key, "file_size", "split").agg(
-        F.count("*").alias("lines"), F.min("slot").alias("first_slot"), F.sum(F.octet_length("line") + 1).alias("bytes")
-    )
-    file = Window.partitionBy(*folder.key)
-    shift = F.sum("lines").over(file.orderBy("split")) - F.col("lines") - F.col("first_slot")
-    # The last line may lack its line feed (-1), and the text reader swallows a byte-order mark (+3).
-    unseen = F.col("file_size") - F.sum("bytes").over(file)
-    measured = splits.select(*folder.key, "split", shift.alias("shift"), unseen.alias("unseen"))
-    whole = materialize(measured.where("unseen in (-1, 0, 2, 3)"))
-    line_no = F.col("slot") + F.col("shift")
-    mark = F.when((line_no == 0) & (F.col("unseen") > 0), _BYTE_ORDER_MARK).otherwise("")
-    rows = lines.join(whole, [*folder.key, "split"]).select(
-        *folder.key, line_no.alias("line_no"), F.concat(mark, F.make_valid_utf8("line")).alias("line")
-    )
-    files = folder.listing("length").join(whole.where("split = 0"), folder.key, "left")
-    return FileRows(rows, folder.failures(files.selectExpr(*folder.key, "length = 0 or split is not null as whole")))
+    """Read JSON-lines files, numbering each file's lines from 0."""
+    rows, failures = read_lines(_files(spark, root, ["event_revision"], wanted))
+    return FileRows(rows.withColumnRenamed("number", "line_no"), failures)
 
 
 def read_dataset_files(spark: SparkSession, root: str, wanted: DataFrame | None = None) -> FileRows:
-    """Read Parquet files, numbering each file's rows from 0.
+    """Read Parquet files of any layout, numbering each file's rows from 0. Unknown columns are ignored."""
+    rows, failures = _read_records(_files(spark, root, _SNAPSHOT, wanted), RECORD_FIELDS)
+    return FileRows(rows.withColumnRenamed("number", "row_no"), failures)
+
+
+def read_loose_dataset_files(spark: SparkSession, folder: str) -> FileRows:
+    """Read all Parquet files below any folder. Failures name their ``file`` by its path.
 
-    Absent record columns are null and unknown ones are ignored. A file is whole if it gives as many
-    rows as its footer announces.
+    A record is identified by its own columns. Where it lacks them, the folder names, the file's name and
+    the record's place in the file stand in.
     """
-    folder = _Folder(spark, root, ["dataset_id", "snapshot_id"], wanted)
-    footers = materialize(folder.listing("_metadata.file_path").withColumn("footer", read_footer("file_path")))
-    # Spark skips a corrupt file but gives up on one of the wrong shape, so the scan must not open those.
-    # Their hashes take far less room than the file listing that Spark holds anyway.
-    misshapen = footers.where("not footer.fits").selectExpr("string(xxhash64(file_path))").collect()
-    if misshapen:
-        folder.pruning.append(f"xxhash64(_metadata.file_path) not in ({', '.join(row[0] for row in misshapen)})")
-    row_no = F.col("_metadata.row_index").alias("row_no")
-    records = materialize(folder.scan("parquet", RECORD_SCHEMA, row_no, *RECORD_FIELDS))
-    counted = footers.join(records.groupBy(*folder.key).count(), folder.key, "left")
-    files = materialize(counted.selectExpr(*folder.key, "footer.rows <=> coalesce(count, 0) as whole"))
-    return FileRows(records.join(files.where("whole"), folder.key, "left_semi"), folder.failures(files))
+    files = list_files(spark, folder).withColumn("file", F.col("path"))
+    rows, failures = _read_records(files, RECORD_ORIGIN | RECORD_FIELDS)
+    placed = {name: F.regexp_extract("file", rf"(?s)\A.*/{name}=(-?\d+)/", 1).try_cast("bigint") for name in _SNAPSHOT}
+    placed |= {"file_name": F.substring_index("file", "/", -1), "row_no": F.col("number")}
+    origin = (F.coalesce(name, placed[name]).alias(name) for name in RECORD_ORIGIN)
+    return FileRows(rows.select(*origin, *RECORD_FIELDS), failures)

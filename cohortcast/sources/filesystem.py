@@ -2,8 +2,12 @@
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# Object stores with this capability create a file in one request, which fails if the file exists.
+_CONDITIONAL_CREATE = "fs.option.create.conditional.overwrite"
+
 
 class FileSystem:
     """Paths are Hadoop URIs, so local folders, HDFS and object stores work alike."""
@@ -16,6 +20,11 @@ class FileSystem:
         location = self._path(path)
         return location.getFileSystem(self._conf), location
 
+    def qualified(self, path: str) -> str:
+        """The path with its file system and from its root."""
+        system, location = self._open(path)
+        return system.makeQualified(location).toString()
+
     def exists(self, path: str) -> bool:
         system, location = self._open(path)
         return system.exists(location)
@@ -36,25 +45,24 @@ class FileSystem:
             stream.close()
 
     def publish_text(self, path: str, text: str) -> None:
-        """Create a file that readers see either complete or not at all."""
-        folder, _, name = path.rpartition("/")
-        draft = f"{folder}/_{name}.{uuid.uuid4().hex}"
-        system, location = self._open(draft)
-        stream = system.create(location, False)
+        """Create a file that readers see complete or not at all. Of two writers, one gets ``FileExistsError``."""
+        system, target = self._open(path)
+        if system.exists(target):
+            raise FileExistsError(path)
+        direct = system.hasPathCapability(target, _CONDITIONAL_CREATE)
+        draft = target if direct else self._path(target.getParent(), f"_{target.getName()}.{uuid.uuid4().hex}")
         try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        self.move(draft, path)
-
-    def move(self, source: str, target: str) -> None:
-        """Rename a file or folder. An existing target is never replaced."""
-        system, location = self._open(target)
-        if system.exists(location):
-            raise FileExistsError(target)
-        system.mkdirs(location.getParent())
-        if not system.rename(self._path(source), location):
-            raise OSError(f"could not rename {source} to {target}")
+            stream = system.createFile(draft).recursive().overwrite(False).opt(_CONDITIONAL_CREATE, direct).build()
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
+            if not direct and not system.rename(draft, target):
+                raise OSError(f"could not publish {path}")
+        except (OSError, Py4JJavaError) as error:
+            if system.exists(target):
+                raise FileExistsError(path) from error
+            raise
 
     def remove(self, path: str) -> None:
         system, location = self._open(path)

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.functions.instants import access_log_instant
-from cohortcast.sources.schemas import RECORD_FIELDS
+from cohortcast.sources.raw_files import FileRows, list_files, read_lines
+from cohortcast.sources.schemas import RECORD_FIELDS, RECORD_ORIGIN
 
-_ORIGIN = {"dataset_id": "bigint", "snapshot_id": "bigint", "file_name": "string", "row_no": "bigint"}
 _ORIGIN_TEXT = r'(?s)\A\{.*?,"row_no":-?\d+'
 _FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'", "timeZone": "UTC", "ignoreNullFields": "true"}
 
@@ -17,34 +17,32 @@ def export_line() -> Column:
     Readers of records ignore those four members. They let any number of source files share an output
     file, and one source file span many, without losing identity or order.
     """
-    return F.to_json(F.struct(*_ORIGIN, *RECORD_FIELDS), _FORMAT)
+    return F.to_json(F.struct(*RECORD_ORIGIN, *RECORD_FIELDS), _FORMAT)
 
 
 def split_export_lines(exported: DataFrame) -> DataFrame:
     """Take each exported ``line`` apart into its origin columns and the ``line`` of the bare record."""
     origin = F.concat(F.regexp_extract("line", _ORIGIN_TEXT, 0), F.lit("}"))
-    schema = ", ".join(f"{name} {kind}" for name, kind in _ORIGIN.items())
+    schema = ", ".join(f"{name} {kind}" for name, kind in RECORD_ORIGIN.items())
     record = F.regexp_replace("line", f"{_ORIGIN_TEXT},?", "{").alias("line")
     return exported.select(F.inline(F.array(F.from_json(origin, schema))), record)
 
 
-def read_log_files(spark: SparkSession, folder: str, stage: str, log_group: str) -> DataFrame:
+def read_log_files(spark: SparkSession, folder: str, stage: str, log_group: str) -> FileRows:
     """All files below a folder as ``service_logs`` rows.
 
-    Files carry no ids, so every line gets one of its own. It is logged at the time that it states, or
-    else at the time of its file.
+    Files carry no ids, so a line's id is derived from its file, position and text: the same in every
+    load. It is logged at the time that it states, or else at the time of its file.
     """
-    lines = spark.read.text(folder, recursiveFileLookup=True).selectExpr(
-        "value as line",
-        "_metadata.file_modification_time as ingested_at",
-        "json_tuple(value, '@timestamp', 'requestTime') as (log_time, request_time)",
-    )
+    files = list_files(spark, folder, F.col("_metadata.file_modification_time").alias("ingested_at"))
+    lines, failures = read_lines(files.withColumn("file", F.col("path")))
     stated = F.coalesce(F.try_to_timestamp("log_time"), access_log_instant("request_time"))
-    return lines.select(
-        F.monotonically_increasing_id().alias("log_id"),
+    rows = lines.selectExpr("*", "json_tuple(line, '@timestamp', 'requestTime') as (log_time, request_time)").select(
+        F.xxhash64("file", "number", "line").alias("log_id"),
         F.lit(stage).alias("stage"),
         F.lit(log_group).alias("log_group"),
         F.coalesce(stated, "ingested_at").alias("logged_at"),
         "ingested_at",
         "line",
     )
+    return FileRows(rows, failures.drop("ingested_at"))

@@ -1,5 +1,7 @@
 """Declared schemas of the input and state tables. Nothing is inferred from the data."""
 
+from cohortcast.functions.member_fields import FIELDS
+
 # The fields of a person record, in the order in which dataset files hold them.
 RECORD_FIELDS = {
     "birthdate": "timestamp",
@@ -15,6 +17,8 @@ RECORD_FIELDS = {
     "apple_idfa": "struct<value: string>",
 }
 RECORD_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in RECORD_FIELDS.items())
+# The columns that say where a record of a dataset comes from.
+RECORD_ORIGIN = {"dataset_id": "bigint", "snapshot_id": "bigint", "file_name": "string", "row_no": "bigint"}
 
 SCHEMAS = {
     "delivery_lines": "event_revision bigint, file_name string, line_no bigint, line string",
@@ -49,10 +53,13 @@ SCHEMAS = {
         subscription_id string, connection_id string, ingested_at timestamp""",
 }
 
-# The tables that jobs keep current, with the columns that identify a row.
+# The tables that jobs keep current, with the columns that identify a row. Without any, rows are only added.
 STATE_KEYS = {
     "delivery_commands": ["event_revision"],
+    "command_files": [],
     "job_queue": ["job_id"],
+    "job_results": [],
+    "job_metrics": ["job_id"],
     "delivery_settings": ["settings_id"],
     "stored_profiles": ["profile_id"],
     "marketplace_profiles": ["profile_id"],
@@ -67,3 +74,18 @@ STATE_KEYS = {
     "queue_minutes": ["stage", "minute"],
     "queue_monitor_states": ["stage", "minute_start"],
 }
+
+# The outputs to which a second run must add only what is new, with the columns that identify a row.
+OUTPUT_KEYS = {
+    "rejected_events": ["revision", "reason"],
+    "audiences_to_create": ["settings_id"],
+    "refused_requests": ["request_id"],
+    "users_to_revoke": ["company_id", "user_id"],
+    "new_members": ["audience_id", *FIELDS],
+    "unreadable_files": ["file"],
+    "log_records": ["log_id"],
+    "access_requests": ["log_id"],
+    "heartbeat_notifications": ["stage", "hour_start", "state"],
+    "api_error_notifications": ["stage", "minute_start", "alert"],
+    "queue_notifications": ["stage", "minute_start", "state"],
+}

@@ -1,32 +1,31 @@
 """Intermediate tables on shared storage, which outlive the loss of any executor."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from cohortcast.sources.filesystem import FileSystem
 
-_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """Name an unused folder below ``spark.checkpoint.dir``.
-
-    A session on a single machine that lacks the setting gets a temporary folder. A cluster has to
-    name one, because its machines do not share their temporary folders.
-    """
+def shared_root(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``, or else the application's own on Spark's default file system."""
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="cohortcast-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return root.rstrip("/")
+    root = FileSystem(spark).qualified(f"/tmp/cohortcast-{context.applicationId}")
+    if root.startswith("file:") and not context.master.startswith("local"):
+        raise ValueError("the default file system is not shared: set spark.checkpoint.dir to a folder that is")
+    return root
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """Name an unused folder below the ``shared_root``."""
+    return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -36,19 +35,44 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     later joins choose their strategy from facts instead of estimates.
     """
     spark = spark or frame.sparkSession
-    scope = _scope.get()
-    folder = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "scratch")
+    folder = new_folder(spark, "scratch")
+    if (made := _scope.get()) is not None:
+        made.append(folder)
     frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def observed(frame: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
+    """``frame``, and aggregates that are taken in passing when it is written."""
+    observation = Observation()
+    return frame.observe(observation, *(measure.alias(name) for name, measure in measures.items())), observation
+
+
+def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, with aggregates that cost no job of their own."""
+    frame, observation = observed(frame, **measures)
+    return materialize(frame), observation.get
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block, without leaving them on shared storage."""
+    frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables made inside the block when it ends."""
-    folder = new_folder(spark, "scratch")
-    token = _scope.set(folder)
+    made = []
+    token = _scope.set(made)
     try:
         yield
     finally:
         _scope.reset(token)
-        FileSystem(spark).remove(folder)
+        files = FileSystem(spark)
+        for folder in made:
+            files.remove(folder)

@@ -1,32 +1,37 @@
 """All-or-nothing writes of state tables, outputs and cursors, on plain Parquet.
 
-A commit writes every table to a new folder and then publishes one small manifest naming the current
-folders. A job that stops earlier has changed nothing that a reader or a restart can see, and nothing
-is ever overwritten::
+A commit writes its rows to new folders and then publishes one small manifest that names them. A job that
+stops earlier has changed nothing that a reader or a restart can see. No data is moved or overwritten::
 
     state_dir/manifests/<version>.json
     state_dir/tables/<table>/<id>/*.parquet
-    output_dir/<output>/version=<version>/*.parquet
+    output_dir/<output>/<id>/*.parquet
 """
 
 import json
 import threading
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
-from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortcast.sources.filesystem import FileSystem
-from cohortcast.sources.schemas import STATE_KEYS
+from cohortcast.sources.schemas import OUTPUT_KEYS, STATE_KEYS
+from cohortcast.sources.scratch import shared_root
 
-# An upsert rewrites only the recently changed rows; after this many the whole table is rewritten.
-UPSERTS_PER_REWRITE = 20
+# The commit that wrote a row of a state table; 0 for a row of the input.
+VERSION = "_version"
+# An upsert writes only its own rows, as a new part. So many parts of one level are merged into one.
+PARTS_PER_MERGE = 8
+# A manifest names so many folders of an output, and refers to an earlier manifest for the rest.
+FOLDERS_PER_MANIFEST = 100
 
 
 class ConcurrentCommitError(RuntimeError):
@@ -35,159 +40,215 @@ class ConcurrentCommitError(RuntimeError):
 
 @dataclass(frozen=True)
 class Staged:
-    """Rows that are written but not yet published. ``frame`` reads them until they are committed."""
+    """Rows that are written, and can be read as ``frame``, but count only once they are committed."""
 
     folder: str
     frame: DataFrame
     file_format: str
 
 
+Rows = Mapping[str, DataFrame | Staged]
+
+
 def overlay(table: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
     """``table`` with ``rows`` added, each replacing the row that has its key."""
     return table.join(rows, key, "left_anti").select(*table.columns).unionByName(rows)
 
 
+def _newest(layers: list[DataFrame], key: list[str]) -> DataFrame:
+    """The rows of all layers; of those with the same key, the one written last."""
+    rows = reduce(DataFrame.unionByName, layers)
+    if len(layers) == 1 or not key:
+        return rows
+    others = F.max_by(F.struct(*(name for name in rows.columns if name not in key)), VERSION)
+    return rows.groupBy(*key).agg(others.alias("row")).select(*key, "row.*").select(*rows.columns)
+
+
 class StateStore:
-    """The state and output folders of one deployment. One process at a time may write to them."""
+    """The state and output folders of one deployment. One process at a time may write to them.
+
+    The names in ``STATE_KEYS`` are tables, and all others are outputs.
+    """
 
-    def __init__(self, spark: SparkSession, state_dir: str, output_dir: str, seed: Callable[[str], DataFrame | None]):
-        """``seed`` gives the content that a table has before its first commit, or None."""
+    def __init__(
+        self,
+        spark: SparkSession,
+        state_dir: str | None,
+        output_dir: str | None,
+        seed: Callable[[str], DataFrame | None],
+    ):
+        """``seed`` gives the input rows that lie under a table's upserts, or None. Folders default to new ones."""
         self.spark = spark
-        self.state_dir = state_dir
-        self.output_dir = output_dir
         # Threads that read a table in order to change it hold this from the read to the commit.
         self.lock = threading.RLock()
+        self._state_dir, self._output_dir, self._trial = state_dir, output_dir, uuid.uuid4().hex
         self._seed = seed
         self._files = FileSystem(spark)
-        self._manifest = self._latest_manifest()
-        self._reveal_outputs()
+        self._manifest = self._read_manifest(self._latest_version() if state_dir else 0)
+
+    @property
+    def state_dir(self) -> str:
+        return self._state_dir or f"{shared_root(self.spark)}/state-{self._trial}"
+
+    @property
+    def output_dir(self) -> str:
+        return self._output_dir or f"{self.state_dir}/output"
+
+    def home(self, name: str) -> str:
+        """The folder that holds the folders of a table or output, committed or not."""
+        return f"{self.state_dir}/tables/{name}" if name in STATE_KEYS else f"{self.output_dir}/{name}"
+
+    def has(self, name: str) -> bool:
+        """Whether any commit has written to a table or output."""
+        return name in self._manifest["entries"]
 
-    def table(self, name: str) -> DataFrame | None:
-        """A table as it is now. Later commits do not change the returned frame."""
-        entry = self._manifest["tables"].get(name)
-        if entry is None:
-            return self._seed(name)
-        base = self._part(entry, "base")
-        return overlay(base, self._part(entry, "recent"), STATE_KEYS[name]) if entry["recent"] else base
+    def table(self, name: str, *, versioned: bool = False) -> DataFrame | None:
+        """A table as it is now, if ``versioned`` with the column ``VERSION``. Later commits do not change the frame."""
+        seed, parts = self._layers(name)
+        table = _newest(parts, STATE_KEYS[name]) if parts else seed
+        if parts and seed is not None:
+            table = overlay(seed, table, STATE_KEYS[name])
+        return table if table is None or versioned else table.drop(VERSION)
+
+    def history(self, name: str) -> DataFrame:
+        """The rows of a table along with some that they replaced, which is cheaper to read."""
+        seed, parts = self._layers(name)
+        return reduce(DataFrame.unionByName, parts if seed is None else [seed, *parts])
 
     def output(self, name: str) -> DataFrame:
-        """Everything that commits have appended to an output."""
-        if name not in self._manifest["outputs"]:
+        """The committed rows of an output."""
+        if not self.has(name):
             raise LookupError(f"no job has written the output {name} in {self.output_dir} yet")
-        return self._read(f"{self.output_dir}/{name}", **self._manifest["outputs"][name]).drop("version")
+        entry = self._manifest["entries"][name]
+        return self._read(name, self._folders(name), StructType.fromJson(entry["schema"]), entry["file_format"])
 
     def cursor(self, name: str) -> int | None:
         return self._manifest["cursors"].get(name)
 
-    def stage(self, frame: DataFrame, file_format: str = "parquet", **options: str | int) -> Staged:
-        """Write output rows ahead of the commit, so that the rest of it can be derived from them."""
-        folder = f"{self.output_dir}/_staged/{uuid.uuid4().hex}"
-        frame.write.save(folder, file_format, **options)
-        return Staged(folder, self._read(folder, frame.schema.jsonValue(), file_format), file_format)
+    def stage(self, name: str, frame: DataFrame, file_format: str = "parquet", **options: str | int) -> Staged:
+        """Write rows ahead of their commit, so that the rest of it can be derived from them."""
+        folder = uuid.uuid4().hex
+        frame.write.save(f"{self.home(name)}/{folder}", file_format, **options)
+        return Staged(folder, self._read(name, [folder], frame.schema, file_format), file_format)
 
     def append(self, name: str, rows: DataFrame | Staged) -> DataFrame:
-        """Commit rows to one output and return them as written."""
+        """Commit more rows to one output, and return those written."""
         return self.commit(append={name: rows})[name]
 
+    def replace(self, name: str, rows: DataFrame | Staged) -> DataFrame:
+        """Commit the whole content of one table or output, and return it as written."""
+        return self.commit(replace={name: rows})[name]
+
     def commit(
         self,
         *,
-        replace: Mapping[str, DataFrame] | None = None,
-        upsert: Mapping[str, DataFrame] | None = None,
-        append: Mapping[str, DataFrame | Staged] | None = None,
-        cursors: Mapping[str, int] | None = None,
+        replace: Rows | None = None,
+        upsert: Rows | None = None,
+        append: Rows | None = None,
+        cursors: Mapping[str, int | Callable[[], int]] | None = None,
     ) -> dict[str, DataFrame]:
-        """Replace tables, upsert rows by key, append to outputs and move cursors, all in one step.
+        """Replace tables or outputs, upsert into tables, append to outputs and move cursors, all in one step.
 
-        Returns the rows appended to each output, read from where they were published.
+        An output in ``OUTPUT_KEYS`` takes only the rows whose key it does not have yet. A cursor may be a
+        function, which is asked once all rows are written. Returns the rows written under each name.
         """
+        replace = replace or {}
         with self.lock:
-            writes = {name: partial(self._write_table, name, rows) for name, rows in (replace or {}).items()}
-            writes |= {name: partial(self._write_upsert, name, rows) for name, rows in (upsert or {}).items()}
-            tables = list(writes)
-            outputs = dict(append or {})
-            writes |= {name: partial(self.stage, rows) for name, rows in outputs.items() if isinstance(rows, DataFrame)}
-            written = self._side_by_side(writes)
-            staged = {name: written.get(name, rows) for name, rows in outputs.items()}
-            layouts = {
-                name: {"schema": rows.frame.schema.jsonValue(), "file_format": rows.file_format}
-                for name, rows in staged.items()
-            }
-            version = self._manifest["version"] + 1
-            published = {name: f"{self.output_dir}/{name}/version={version}" for name in staged}
-            if taken := [folder for folder in published.values() if self._files.exists(folder)]:
-                raise ConcurrentCommitError(f"{taken[0]} was written by another process or from another state folder")
-            self._publish(
-                {
-                    "version": version,
-                    "tables": self._manifest["tables"] | {name: written[name] for name in tables},
-                    "outputs": self._manifest["outputs"] | layouts,
-                    "cursors": self._manifest["cursors"] | dict(cursors or {}),
-                    "moves": {rows.folder: published[name] for name, rows in staged.items()},
-                }
-            )
-            return {name: self._read(published[name], **layout) for name, layout in layouts.items()}
+            entries = {name: entry for name, entry in self._manifest["entries"].items() if name not in replace}
+            changes = {**replace, **(upsert or {}), **(append or {})}
+            for name in changes.keys() & entries.keys() & OUTPUT_KEYS.keys():
+                changes[name] = self._unseen(name, changes[name])
+            staged, version = self._side_by_side(changes), self._manifest["version"] + 1
+            for name, rows in staged.items():
+                layout = {"schema": rows.frame.schema.jsonValue(), "file_format": rows.file_format}
+                if name in STATE_KEYS:
+                    entry = entries.get(name, layout | {"seeded": name not in replace, "parts": []})
+                    entries[name] = self._with_part(name, entry, rows.folder, version)
+                else:
+                    entry = entries.get(name, layout | {"folders": [], "earlier": None})
+                    if len(entry["folders"]) >= FOLDERS_PER_MANIFEST:
+                        entry = entry | {"folders": [], "earlier": version - 1}
+                    entries[name] = entry | {"folders": [*entry["folders"], rows.folder]}
+            moved = {name: value() if callable(value) else value for name, value in (cursors or {}).items()}
+            self._publish({"version": version, "entries": entries, "cursors": self._manifest["cursors"] | moved})
+            return {name: rows.frame for name, rows in staged.items()}
 
     def superseded_folders(self) -> list[str]:
-        """Table folders that the current version does not use, for a retention policy to expire."""
-        used = {entry[part] for entry in self._manifest["tables"].values() for part in ("base", "recent")}
-        found = (
-            f"tables/{table}/{name}"
-            for table in self._files.names(f"{self.state_dir}/tables")
-            for name in self._files.names(f"{self.state_dir}/tables/{table}")
-        )
-        return [f"{self.state_dir}/{folder}" for folder in found if folder not in used]
-
-    def _read(self, folder: str, schema: dict, file_format: str = "parquet") -> DataFrame:
-        return self.spark.read.load(folder, file_format, StructType.fromJson(schema))
-
-    def _part(self, entry: dict, part: str) -> DataFrame:
-        return self._read(f"{self.state_dir}/{entry[part]}", entry["schema"])
-
-    def _write_part(self, name: str, rows: DataFrame) -> str:
-        folder = f"tables/{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.state_dir}/{folder}")
-        return folder
-
-    def _write_table(self, name: str, rows: DataFrame) -> dict:
-        return {"schema": rows.schema.jsonValue(), "base": self._write_part(name, rows), "recent": None, "upserts": 0}
-
-    def _write_upsert(self, name: str, rows: DataFrame) -> dict:
-        entry = self._manifest["tables"].get(name)
-        if entry is None or entry["upserts"] >= UPSERTS_PER_REWRITE:
-            table = self.table(name)
-            return self._write_table(name, rows if table is None else overlay(table, rows, STATE_KEYS[name]))
-        if entry["recent"]:
-            rows = overlay(self._part(entry, "recent"), rows, STATE_KEYS[name])
-        return entry | {"recent": self._write_part(name, rows), "upserts": entry["upserts"] + 1}
-
-    def _side_by_side(self, writes: dict[str, Callable]) -> dict:
-        with ThreadPoolExecutor(max(len(writes), 1)) as pool:
-            running = {name: pool.submit(inheritable_thread_target(self.spark)(job)) for name, job in writes.items()}
-        return {name: future.result() for name, future in running.items()}
-
-    def _latest_manifest(self) -> dict:
-        names = [name for name in self._files.names(f"{self.state_dir}/manifests") if name.endswith(".json")]
-        if not names:
-            return {"version": 0, "tables": {}, "outputs": {}, "cursors": {}, "moves": {}}
-        return json.loads(self._files.read_text(f"{self.state_dir}/manifests/{names[-1]}"))
+        """The folders that the current version does not use, for a retention policy to expire."""
+        names = [*self._files.names(f"{self.state_dir}/tables"), *self._files.names(self.output_dir)]
+        unused = {name: set(self._files.names(self.home(name))) - set(self._folders(name)) for name in names}
+        return [f"{self.home(name)}/{folder}" for name in names for folder in sorted(unused[name])]
+
+    def _read(self, name: str, folders: list[str], schema: StructType, file_format: str = "parquet") -> DataFrame:
+        home = self.home(name)
+        return self.spark.read.load([f"{home}/{folder}" for folder in folders], file_format, schema)
+
+    def _folders(self, name: str) -> list[str]:
+        entry = self._manifest["entries"].get(name, {})
+        folders = [*entry.get("folders", ()), *(part["folder"] for part in entry.get("parts", ()))]
+        while entry.get("earlier"):
+            entry = self._read_manifest(entry["earlier"])["entries"][name]
+            folders += entry["folders"]
+        return folders
+
+    def _layers(self, name: str) -> tuple[DataFrame | None, list[DataFrame]]:
+        entry = self._manifest["entries"].get(name, {"seeded": True, "parts": []})
+        seed = self._seed(name) if entry["seeded"] else None
+        parts = [self._part(name, entry, part) for part in entry["parts"]]
+        return None if seed is None else seed.selectExpr("*", f"0L as {VERSION}"), parts
+
+    def _part(self, name: str, entry: dict, part: dict) -> DataFrame:
+        """Only merged parts store each row's version."""
+        schema = StructType.fromJson(entry["schema"])
+        if part["level"]:
+            return self._read(name, [part["folder"]], schema.add(VERSION, "long"))
+        return self._read(name, [part["folder"]], schema).selectExpr("*", f"{part['version']}L as {VERSION}")
+
+    def _with_part(self, name: str, entry: dict, folder: str, version: int) -> dict:
+        """Add a part. How often a row is merged, and so written again, grows with the logarithm of the commits."""
+        parts = [*entry["parts"], {"folder": folder, "version": version, "level": 0}]
+        while len(alike := [each for each in parts if each["level"] == parts[-1]["level"]]) >= PARTS_PER_MERGE:
+            merged = self.stage(name, _newest([self._part(name, entry, each) for each in alike], STATE_KEYS[name]))
+            parts = [*parts[: -len(alike)], {"folder": merged.folder, "level": parts[-1]["level"] + 1}]
+        return entry | {"parts": parts}
+
+    def _unseen(self, name: str, rows: DataFrame) -> DataFrame:
+        # As one struct, keys with nulls match too.
+        key = F.struct(*OUTPUT_KEYS[name]).alias("_key")
+        return rows.select("*", key).join(self.output(name).select(key), "_key", "left_anti").drop("_key")
+
+    def _side_by_side(self, changes: Rows) -> dict[str, Staged]:
+        with ThreadPoolExecutor(max(len(changes), 1)) as pool:
+            running = {
+                name: pool.submit(inheritable_thread_target(self.spark)(partial(self.stage, name, rows)))
+                for name, rows in changes.items()
+                if not isinstance(rows, Staged)
+            }
+        return {**changes, **{name: future.result() for name, future in running.items()}}
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.state_dir}/manifests/{version:012d}.json"
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last one without listing them all."""
+
+        def is_missing(version: int) -> bool:
+            return not self._files.exists(self._manifest_path(version))
+
+        bound = 1
+        while not is_missing(bound):
+            bound *= 2
+        return bisect_left(range(1, bound), True, key=is_missing)
+
+    def _read_manifest(self, version: int) -> dict:
+        if not version:
+            return {"version": 0, "entries": {}, "cursors": {}}
+        return json.loads(self._files.read_text(self._manifest_path(version)))
 
     def _publish(self, manifest: dict) -> None:
-        path = f"{self.state_dir}/manifests/{manifest['version']:012d}.json"
+        path = self._manifest_path(manifest["version"])
         try:
             self._files.publish_text(path, json.dumps(manifest))
         except FileExistsError as error:
             raise ConcurrentCommitError(f"{path} was written by another process") from error
         self._manifest = manifest
-        self._reveal_outputs()
-
-    def _reveal_outputs(self) -> None:
-        """Move committed outputs into place; on opening, this finishes a commit that was cut short."""
-        for staged, published in self._manifest["moves"].items():
-            if self._files.exists(staged):
-                try:
-                    self._files.move(staged, published)
-                except (OSError, Py4JJavaError):
-                    # Another process that opened the state just now may have been faster.
-                    if self._files.exists(staged):
-                        raise

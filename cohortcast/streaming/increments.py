@@ -34,7 +34,7 @@ def start(
 
     trigger = {"availableNow": True} if every_seconds is None else {"processingTime": f"{every_seconds} seconds"}
     writer = stream.writeStream.outputMode("update").foreachBatch(once).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{workspace.state_dir}/checkpoints/{name}").start()
+    return writer.option("checkpointLocation", f"{workspace.store.state_dir}/checkpoints/{name}").start()
 
 
 def run(

@@ -1,20 +1,19 @@
 """The monitors as streams. ``every_seconds`` and ``files_per_increment`` work as in ``streaming.worker``.
 
-By default none of them sets a watermark: a late row still counts and a copy is still recognised, however
-late it comes. For that the log monitors remember every row they count, in RocksDB. ``max_lateness``,
-such as ``"7 days"``, lets them forget older rows at the price of ignoring any that come later still.
+None of them sets a watermark: a late row still counts and a copy is still recognised, however late it
+comes. For that the log monitors remember every row they count, in RocksDB.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.functions.outcomes import or_zero, totals
-from cohortcast.operators import log_monitors, logs, queue_monitors
-from cohortcast.operators.commands import COMMAND_FILE, command_files, decode_commands
-from cohortcast.operators.logs import MAIN_STAGE
-from cohortcast.operators.queue_metrics import queue_sizes
+from cohortcast.operators import log_monitors, logs, queue_metrics, queue_monitors
+from cohortcast.operators.commands import COMMAND_FILE
+from cohortcast.operators.skew import splittable
 from cohortcast.operators.timeline import with_spans
 from cohortcast.plans.monitors import VERDICTS
+from cohortcast.plans.queue import still_queued
 from cohortcast.sources.schemas import STATE_KEYS
 from cohortcast.sources.scratch import materialize
 from cohortcast.sources.state import overlay
@@ -22,55 +21,35 @@ from cohortcast.streaming import increments
 from cohortcast.workspace import Source, Workspace
 
 
-def _logs(workspace: Workspace, files_per_increment: int | None, max_lateness: str | None) -> DataFrame:
-    stream = workspace.stream("service_logs", files_per_increment)
-    return stream.withWatermark("logged_at", max_lateness) if max_lateness else stream
-
-
 def error_log_alerts(
-    spark: SparkSession,
-    source: Source,
-    *,
-    max_lateness: str | None = None,
-    files_per_increment: int | None = None,
-    every_seconds: float | None = None,
+    spark: SparkSession, source: Source, *, files_per_increment: int | None = None, every_seconds: float | None = None
 ) -> DataFrame:
     """Append each error-level log line of the worker and the API to ``error_alerts``, once."""
     workspace = Workspace.of(spark, source)
 
     def handle(alerts: DataFrame, cursors: dict[str, int]) -> None:
-        workspace.store.commit(append={"error_alerts": workspace.store.stage(alerts)}, cursors=cursors)
+        workspace.store.commit(append={"error_alerts": workspace.store.stage("error_alerts", alerts)}, cursors=cursors)
 
-    errors = logs.error_records(_logs(workspace, files_per_increment, max_lateness))
+    errors = logs.error_records(workspace.stream("service_logs", files_per_increment))
     increments.run(workspace, "error_alerts", errors, handle, every_seconds)
     return workspace.store.output("error_alerts")
 
 
 def heartbeat_stream(
-    spark: SparkSession,
-    source: Source,
-    *,
-    max_lateness: str | None = None,
-    files_per_increment: int | None = None,
-    every_seconds: float | None = None,
+    spark: SparkSession, source: Source, *, files_per_increment: int | None = None, every_seconds: float | None = None
 ) -> DataFrame:
     """Keep each stage's hourly heartbeat state current in the table ``heartbeat_hours``."""
     workspace = Workspace.of(spark, source)
-    hours = log_monitors.active_hours(_logs(workspace, files_per_increment, max_lateness))
+    hours = log_monitors.active_hours(workspace.stream("service_logs", files_per_increment))
     return increments.keep_current(workspace, "heartbeat_hours", hours, every_seconds)
 
 
 def api_error_stream(
-    spark: SparkSession,
-    source: Source,
-    *,
-    max_lateness: str | None = None,
-    files_per_increment: int | None = None,
-    every_seconds: float | None = None,
+    spark: SparkSession, source: Source, *, files_per_increment: int | None = None, every_seconds: float | None = None
 ) -> DataFrame:
     """Keep the API's server errors per sliding hour current in the table ``api_error_windows``."""
     workspace = Workspace.of(spark, source)
-    windows = log_monitors.error_windows(_logs(workspace, files_per_increment, max_lateness))
+    windows = log_monitors.error_windows(workspace.stream("service_logs", files_per_increment))
     return increments.keep_current(workspace, "api_error_windows", windows, every_seconds)
 
 
@@ -78,8 +57,7 @@ def file_status_stream(
     spark: SparkSession,
     source: Source,
     *,
-    stage: str = MAIN_STAGE,
-    max_lateness: str | None = None,
+    stage: str | None = None,
     files_per_increment: int | None = None,
     every_seconds: float | None = None,
 ) -> DataFrame:
@@ -87,10 +65,10 @@ def file_status_stream(
 
     The table also keeps reports whose command is not known yet; they count as soon as it is.
     """
-    workspace = Workspace.of(spark, source)
-    reports = logs.latest_reports(logs.delivery_reports(_logs(workspace, files_per_increment, max_lateness), stage))
-    reported = increments.keep_current(workspace, "file_statuses", reports, every_seconds)
-    files = command_files(decode_commands(workspace.table("delivery_commands"))).withColumnRenamed("status", "stored")
+    workspace = Workspace.of(spark, source, stage)
+    reports = logs.delivery_reports(workspace.stream("service_logs", files_per_increment), workspace.stage)
+    reported = increments.keep_current(workspace, "file_statuses", logs.latest_reports(reports), every_seconds)
+    files = workspace.commands().files().withColumnRenamed("status", "stored")
     return files.join(reported, COMMAND_FILE, "left").select(
         *COMMAND_FILE,
         F.coalesce("status", "stored").alias("status"),
@@ -132,18 +110,30 @@ def queue_size_stream(
     spark: SparkSession,
     source: Source,
     *,
-    stage: str = MAIN_STAGE,
+    stage: str | None = None,
     files_per_increment: int | None = None,
     every_seconds: float | None = None,
 ) -> DataFrame:
-    """Keep the queue-size metrics current in the table ``queue_sizes`` as jobs land in the input queue."""
-    workspace = Workspace.of(spark, source)
-
-    def handle(jobs: DataFrame, cursors: dict[str, int]) -> None:
-        added = queue_sizes(materialize(jobs, spark), workspace.table("delivery_commands"), stage)
-        merges = [F.sum("metric_value").alias("metric_value"), F.max("newest_job_id").alias("newest_job_id")]
-        sizes = increments.add_to(workspace, "queue_sizes", added, *merges)
-        workspace.store.commit(upsert={"queue_sizes": sizes}, cursors=cursors)
+    """Keep the queue-size metrics current in the table ``queue_sizes`` as jobs arrive and are finished.
 
-    increments.run(workspace, "queue_sizes", workspace.stream("job_queue", files_per_increment), handle, every_seconds)
+    An arriving job is parsed and matched with its command once, and its metric kept in ``job_metrics``.
+    The sizes count those that are still queued, so a job that is seen twice changes nothing.
+    """
+    workspace = Workspace.of(spark, source, stage)
+    store = workspace.store
+
+    def handle(changes: DataFrame, cursors: dict[str, int]) -> None:
+        arrived = materialize(queue_metrics.with_revision(still_queued(workspace, materialize(changes, spark))))
+        revisions = arrived.select("event_revision").distinct()
+        metrics = splittable(queue_metrics.revision_metrics(revisions, store.table("delivery_commands")))
+        added = store.stage("job_metrics", arrived.join(metrics, "event_revision").drop("event_revision"))
+        known, queue = workspace.tables("job_metrics", "job_queue")
+        known = added.frame if known is None else overlay(known, added.frame, ["job_id"])
+        counted = known.join(queue, "job_id", "left_semi").withColumn("jobs", F.lit(1))
+        sizes = queue_metrics.sum_sizes(queue, counted, workspace.stage).drop("target")
+        store.commit(upsert={"job_metrics": added}, replace={"queue_sizes": sizes}, cursors=cursors)
+
+    arrivals = workspace.stream("job_queue", files_per_increment).select("job_id")
+    departures = workspace.written("job_results", "job_id bigint")
+    increments.run(workspace, "queue_sizes", arrivals.union(departures), handle, every_seconds)
     return workspace.table("queue_sizes")

@@ -1,30 +1,38 @@
 """The long-lived worker: event consumer, queue worker and metric export, side by side on one state."""
 
-import logging
 import threading
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from cohortcast.operators.batches import BATCH_SIZE
 from cohortcast.operators.delivery import revision_results
-from cohortcast.operators.logs import HEARTBEAT, MAIN_STAGE
+from cohortcast.operators.telemetry import heartbeat
 from cohortcast.plans.delivery import work_off
-from cohortcast.plans.queue import check_queue, queue_metrics_export
+from cohortcast.plans.journal import commit_logged
+from cohortcast.plans.queue import check_queue, current_queue, export_metrics
 from cohortcast.sources.scratch import scratch_scope
 from cohortcast.streaming import increments
 from cohortcast.streaming.worker import EVENT_CONSUMER, event_handler
 from cohortcast.workspace import Source, Workspace
 
-_log = logging.getLogger(__name__)
+
+def log_progress(workspace: Workspace, consumer: StreamingQuery, stop: threading.Event, every_seconds: float) -> None:
+    """Log a heartbeat whenever the consumer has finished another poll. One that hangs is active but finishes none."""
+    seen = None
+    while not stop.wait(every_seconds):
+        if (progress := consumer.lastProgress) is not None and progress.timestamp != seen:
+            seen = progress.timestamp
+            commit_logged(workspace, heartbeat(workspace.spark))
 
 
 def worker_service_loop(
     spark: SparkSession,
     source: Source,
     *,
-    stage: str = MAIN_STAGE,
+    stage: str | None = None,
     batch_size: int = BATCH_SIZE,
     poll_seconds: float = 0.5,
     metrics_seconds: float = 60,
@@ -37,7 +45,7 @@ def worker_service_loop(
     and queue are both worked off. Payloads are built outside the state's lock, so a long delivery keeps
     neither events nor metrics waiting.
     """
-    workspace = Workspace.of(spark, source)
+    workspace = Workspace.of(spark, source, stage)
     store, stop = workspace.store, stop or threading.Event()
     feed, handle = workspace.stream("event_feed"), event_handler(workspace)
     # Jobs from before the start may belong to commands that are still in the feed, so catch up first.
@@ -47,7 +55,7 @@ def worker_service_loop(
     def wait_for_jobs() -> bool:
         if until_idle:
             consumer.processAllAvailable()
-        while workspace.table("job_queue").isEmpty():
+        while current_queue(workspace).isEmpty():
             if until_idle or stop.wait(poll_seconds):
                 return False
         return not stop.is_set()
@@ -55,24 +63,25 @@ def worker_service_loop(
     def deliver() -> None:
         while True:
             with store.lock:
-                checked = check_queue(workspace, workspace.table("job_queue"))
+                checked = check_queue(workspace, current_queue(workspace))
             with scratch_scope(spark):
                 work_off(workspace, checked, batch_size=batch_size)
             if not wait_for_jobs():
                 return
 
-    def export_metrics() -> None:
+    def measure() -> None:
         while not stop.is_set():
             with scratch_scope(spark):
-                queue_metrics_export(spark, workspace, stage=stage)
-            if consumer.isActive:
-                _log.info(HEARTBEAT)
+                export_metrics(workspace)
             stop.wait(metrics_seconds)
 
+    def watch() -> None:
+        log_progress(workspace, consumer, stop, metrics_seconds)
+
     with ThreadPoolExecutor() as pool:
         parts = [
             pool.submit(inheritable_thread_target(spark)(part))
-            for part in (consumer.awaitTermination, deliver, export_metrics)
+            for part in (consumer.awaitTermination, deliver, measure, watch)
         ]
         try:
             wait(parts, return_when=FIRST_COMPLETED)
@@ -81,4 +90,4 @@ def worker_service_loop(
             consumer.stop()
     for part in parts:
         part.result()
-    return revision_results(store.output("job_results"))
+    return revision_results(workspace.table("job_results"))

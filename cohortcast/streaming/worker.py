@@ -13,9 +13,8 @@ from cohortcast.operators.batches import BATCH_SIZE
 from cohortcast.operators.members import SUBSCRIPTION_FILE, line_members
 from cohortcast.plans.delivery import work_off
 from cohortcast.plans.events import consume, unread
-from cohortcast.plans.queue import check_queue
+from cohortcast.plans.queue import check_queue, still_queued
 from cohortcast.sources.scratch import materialize
-from cohortcast.sources.splits import spread
 from cohortcast.streaming import increments
 from cohortcast.workspace import Source, Workspace
 
@@ -26,7 +25,7 @@ def event_handler(workspace: Workspace) -> increments.Handler:
     """Consumes an increment of the feed. Revisions rise, so the stored one tells repeats from news."""
 
     def handle(feed: DataFrame, cursors: dict[str, int]) -> None:
-        consume(workspace, materialize(unread(workspace, feed), workspace.spark), cursors)
+        consume(workspace, materialize(unread(workspace, feed), workspace.spark), cursors, trace=True)
 
     return handle
 
@@ -50,14 +49,15 @@ def queue_worker_stream(
     files_per_increment: int | None = None,
     every_seconds: float | None = None,
 ) -> DataFrame:
-    """Deliver jobs as they land in the input queue, and list the result of every job finished so far."""
+    """Deliver jobs as they reach the queue, from wherever, and list the result of every job finished so far."""
     workspace = Workspace.of(spark, source)
 
-    def handle(jobs: DataFrame, cursors: dict[str, int]) -> None:
-        work_off(workspace, check_queue(workspace, materialize(jobs, spark)), batch_size=batch_size, cursors=cursors)
+    def handle(arrivals: DataFrame, cursors: dict[str, int]) -> None:
+        jobs = materialize(still_queued(workspace, materialize(arrivals.select("job_id"), spark)))
+        work_off(workspace, check_queue(workspace, jobs), batch_size=batch_size, cursors=cursors)
 
     increments.run(workspace, "queue_worker", workspace.stream("job_queue", files_per_increment), handle, every_seconds)
-    results = workspace.store.output("job_results")
+    results = workspace.table("job_results")
     return results.select("job_id", "outcome", "status", "batch_count", "member_count", "schema_codes")
 
 
@@ -69,13 +69,13 @@ def member_ingest_stream(
     files_per_increment: int | None = None,
     every_seconds: float | None = None,
 ) -> DataFrame:
-    """Append the members of delivery lines to ``subscription_members`` as they land, with totals per file."""
+    """Append the members of delivery lines to ``landed_members`` as they land, with totals per file."""
     workspace = Workspace.of(spark, source)
     counts = ["member_count", "email_count", "maid_count"]
 
     def handle(lines: DataFrame, cursors: dict[str, int]) -> None:
-        hashed = line_members(spread(lines)).select(*SUBSCRIPTION_FILE, "line_no", *hashed_fields())
-        members = workspace.store.stage(hashed)
+        hashed = line_members(lines).select(*SUBSCRIPTION_FILE, "line_no", *hashed_fields())
+        members = workspace.store.stage("landed_members", hashed)
         landed = lines.groupBy(*SUBSCRIPTION_FILE).agg(F.count("*").alias("line_count"))
         kept = members.frame.groupBy(*SUBSCRIPTION_FILE).agg(
             *(F.count(column).alias(name) for column, name in zip(("line_no", "email", "maid"), counts)),
@@ -85,7 +85,7 @@ def member_ingest_stream(
         merges = [*totals("line_count", *counts), F.bit_or("mask").alias("mask")]
         workspace.store.commit(
             upsert={"file_totals": increments.add_to(workspace, "file_totals", added, *merges)},
-            append={"subscription_members": members},
+            append={"landed_members": members},
             cursors=cursors,
         )
 

@@ -1,33 +1,34 @@
 """Where a job finds its inputs, keeps its state and leaves its outputs."""
 
+from copy import copy
 from datetime import UTC, datetime
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortcast.operators.commands import Commands
+from cohortcast.operators.logs import MAIN_STAGE
 from cohortcast.session import configure
-from cohortcast.sources.delivery_files import FileRows, read_dataset_files, read_subscription_files
+from cohortcast.sources.delivery_files import read_dataset_files, read_subscription_files
 from cohortcast.sources.filesystem import FileSystem
+from cohortcast.sources.raw_files import FileRows
 from cohortcast.sources.schemas import SCHEMAS, STATE_KEYS
-from cohortcast.sources.scratch import new_folder
-from cohortcast.sources.splits import spread
 from cohortcast.sources.state import StateStore
 
 # The clock of a trial run stands still, so that its results can be reproduced.
 TRIAL_RUN_TIME = datetime(2025, 4, 1, tzinfo=UTC)
 
-# Tables whose rows cost far more to parse than to read.
-_JSON_TABLES = ("delivery_lines", "delivery_commands", "job_queue", "service_logs")
+# The outputs in which the worker reports on itself, by the input table that each continues.
+TELEMETRY = {"service_logs": "worker_logs", "metric_points": "queue_metrics"}
 
 
 class Workspace:
     """The folders of one deployment.
 
     ``data_dir`` holds one ``<table>.parquet`` file or folder per input table and is never written.
-    Commands, queue, settings and profiles start as they are there (empty if absent) and live on in
-    ``state_dir``. Payloads, alerts and rejects are appended to ``output_dir``. Without ``state_dir``
-    a new folder below ``spark.checkpoint.dir`` is used, and without ``output_dir`` one inside the
-    state folder. ``run_time`` replaces the wall clock.
+    Changes to commands, queue, settings and profiles are kept in ``state_dir`` and laid over what the
+    input has. Payloads, alerts and rejects go to ``output_dir``. Without ``state_dir`` a new folder on
+    shared scratch storage is used, and without ``output_dir`` one inside the state folder. ``stage``
+    names the deployment in logs and metrics, and ``run_time`` replaces the wall clock.
 
     ``subscription_dir`` and ``dataset_dir`` name folders of the sellers' own files (see
     ``sources.delivery_files``), to be read instead of the tables ``delivery_lines`` and ``dataset_rows``.
@@ -42,71 +43,103 @@ class Workspace:
         output_dir: str | None = None,
         subscription_dir: str | None = None,
         dataset_dir: str | None = None,
+        stage: str = MAIN_STAGE,
         run_time: datetime | None = None,
     ):
         self.spark = configure(spark)
         self.data_dir = str(data_dir).rstrip("/")
-        self.state_dir = str(state_dir or new_folder(spark, "state"))
-        self.output_dir = str(output_dir or f"{self.state_dir}/output")
+        self.stage = stage
         self._subscription_dir = subscription_dir
         self._dataset_dir = dataset_dir
         self._run_time = run_time
         self._files = FileSystem(spark)
         if not self._files.exists(self.data_dir):
             raise FileNotFoundError(self.data_dir)
+        self.store = StateStore(spark, state_dir and str(state_dir), output_dir and str(output_dir), self._seed)
 
     @classmethod
-    def of(cls, spark: SparkSession, source: "Source") -> "Workspace":
-        """The workspace itself, or a trial run with fresh state over a folder of tables."""
-        return source if isinstance(source, Workspace) else cls(spark, source, run_time=TRIAL_RUN_TIME)
-
-    @cached_property
-    def store(self) -> StateStore:
-        return StateStore(self.spark, self.state_dir, self.output_dir, self._seed)
+    def of(
+        cls, spark: SparkSession, source: "Source", stage: str | None = None, run_time: datetime | None = None
+    ) -> "Workspace":
+        """The workspace, or a trial run with fresh state over a folder of tables; if given, with this stage and time."""
+        workspace = copy(source) if isinstance(source, Workspace) else cls(spark, source, run_time=TRIAL_RUN_TIME)
+        workspace.stage, workspace._run_time = stage or workspace.stage, run_time or workspace._run_time
+        return workspace
 
     def now(self) -> datetime:
         return self._run_time or datetime.now(UTC)
 
+    def input(self, name: str) -> DataFrame:
+        """A table as the input folder has it. The tables that jobs keep current may be absent."""
+        if name in STATE_KEYS and not self._files.exists(self._path(name)):
+            return self.spark.createDataFrame([], SCHEMAS[name])
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+
     def table(self, name: str) -> DataFrame | None:
-        """An input table or the current version of a state table; None for one that no job has made yet."""
-        table = self.store.table(name) if name in STATE_KEYS else self._input(name)
-        return spread(table) if name in _JSON_TABLES else table
+        """A table as it is now; None for a state table that no job has made yet.
+
+        The queue is every job from the input or from this deployment that has no result. Logs and metric
+        points include the worker's own. Commands come with their statuses rendered as JSON, which
+        ``commands`` avoids.
+        """
+        if name == "delivery_commands":
+            return self.commands().rendered()
+        if name == "job_queue":
+            with self.store.lock:
+                jobs, results = self.store.table(name).drop("input_id"), self.store.table("job_results")
+            return jobs if results is None else jobs.join(results, "job_id", "left_anti")
+        if name in STATE_KEYS:
+            return self.store.table(name)
+        given = self.input(name)
+        if name in TELEMETRY and self.store.has(TELEMETRY[name]):
+            return given.unionByName(self.store.output(TELEMETRY[name]).select(*given.columns))
+        return given
 
     def tables(self, *names: str) -> list[DataFrame]:
         return [self.table(name) for name in names]
 
+    def commands(self) -> Commands:
+        with self.store.lock:
+            parts = ("delivery_commands", "command_files", "job_results")
+            return Commands(*(self.store.table(name, versioned=True) for name in parts))
+
     def subscription_files(self, wanted: DataFrame | None = None) -> FileRows:
-        """The lines of the subscription files. Files that are not ``wanted`` may be left unread."""
+        """The lines of the subscription files. From a folder, only the ``wanted`` files are opened."""
         if self._subscription_dir:
             return read_subscription_files(self.spark, str(self._subscription_dir), wanted)
         return FileRows(self.table("delivery_lines"), None)
 
     def dataset_files(self, wanted: DataFrame | None = None) -> FileRows:
-        """The records of the dataset files. Files that are not ``wanted`` may be left unread."""
+        """The records of the dataset files. From a folder, only the ``wanted`` files are opened."""
         if self._dataset_dir:
             return read_dataset_files(self.spark, str(self._dataset_dir), wanted)
         return FileRows(self.table("dataset_rows"), None)
 
     def stream(self, name: str, files_per_increment: int | None = None) -> DataFrame:
-        """An input table as a stream of the files that it has and that are added to it."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        """A table as a stream of the files that it has and gets: from the input, and from this deployment."""
+        # A stream refuses the plain path of a single file, but accepts a pattern that matches it.
+        given = self._stream(f"{self.data_dir}/{{{name}}}.parquet", SCHEMAS[name], files_per_increment)
+        if name in TELEMETRY or name in STATE_KEYS:
+            return given.union(self.written(TELEMETRY.get(name, name), SCHEMAS[name], files_per_increment))
+        return given
+
+    def written(self, name: str, schema: str, files_per_increment: int | None = None) -> DataFrame:
+        """A stream of the rows that are written to a state table or output, which may come ahead of their commit."""
+        return self._stream(f"{self.store.home(name)}/*/part-*", schema, files_per_increment)
+
+    def _stream(self, pattern: str, schema: str, files_per_increment: int | None) -> DataFrame:
+        reader = self.spark.readStream.schema(schema)
         if files_per_increment:
             reader = reader.option("maxFilesPerTrigger", files_per_increment)
-        # A stream refuses the plain path of a single file, but accepts a pattern that matches it.
-        return reader.parquet(f"{self.data_dir}/{{{name}}}.parquet")
+        return reader.parquet(pattern)
 
     def _path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
 
-    def _input(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
-
     def _seed(self, name: str) -> DataFrame | None:
-        if name not in SCHEMAS:
-            return None
-        if self._files.exists(self._path(name)):
-            return self._input(name)
-        return self.spark.createDataFrame([], SCHEMAS[name])
+        if name == "job_queue":
+            return self.input(name).selectExpr("*", "job_id as input_id")
+        return self.input(name) if name in SCHEMAS else None
 
 
 Source = str | Workspace
