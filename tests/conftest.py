@@ -29,6 +29,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> Path:
     """Generated tables with every kind of dirt."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the generated tables")
     return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
 
 

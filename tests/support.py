@@ -89,7 +89,8 @@ class Deployment:
 
     def open(self, **options) -> Workspace:
         """The deployment as a newly started process would find it."""
-        return Workspace(self.spark, self.data_dir, state_dir=self.folder / "state", run_time=TRIAL_RUN_TIME, **options)
+        options = {"state_dir": self.folder / "state", "run_time": TRIAL_RUN_TIME} | options
+        return Workspace(self.spark, self.data_dir, **options)
 
     def run(self, job, **options) -> DataFrame:
         return job(self.spark, self.open(), **options)

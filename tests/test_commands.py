@@ -1,5 +1,9 @@
 import json
 
+from pyspark.sql import functions as F
+
+from cohortcast.functions.barriers import evaluate_once
+from cohortcast.operators.commands import decode_commands
 from cohortcast.plans.commands import command_decode, file_status_replay, invalid_token_overwrite, settings_upsert
 from cohortcast.plans.events import command_upsert
 from cohortcast.plans.retries import retry_with_snapshot_ids
@@ -40,6 +44,16 @@ def test_a_status_has_one_of_three_forms(deployment):
     assert deployment.open().store.output("rejected_commands").count() == len(broken)
 
 
+def test_a_status_too_large_for_a_variant_keeps_all_its_files(spark):
+    entry = """concat('"', n, repeat('x', 9000), '":"pending"')"""
+    files = F.expr(f"array_join(transform(sequence(1, 16000 + int(id)), n -> {entry}), ',')")
+    status = F.concat(F.lit('{"files":{"a":"odd",'), files, F.lit(',"a":"failed"},"type":"processing_files"}'))
+    stored = spark.range(1).withColumn("payload", F.lit(command(delivery_event(1), {})["payload"]))
+    decoded = decode_commands(evaluate_once(stored, "status", status))
+    found = decoded.selectExpr("octet_length(status) > 128 * 1024 * 1024", "reject_reason", "size(files)", "files.a")
+    assert rows(found) == [(True, None, 16001, "failed")]
+
+
 def test_replay_sets_the_last_logged_status_in_a_command_with_very_many_files(deployment):
     odd = 'a "b".c,\\ file=é\n😀'
     files = dict.fromkeys([odd, *(f"part-{n:06}.json" for n in range(150_000))], "pending")

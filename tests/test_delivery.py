@@ -6,7 +6,7 @@ import pytest
 from cohortcast import Workspace
 from cohortcast.operators import batches
 from cohortcast.operators.delivery import job_payloads
-from cohortcast.plans.delivery import dataset_delivery, queue_drain, subscription_delivery
+from cohortcast.plans.delivery import BOTH_KINDS, dataset_delivery, open_files, queue_drain, subscription_delivery
 from cohortcast.plans.queue import check_queue, queue_metrics_export
 from cohortcast.plans.retries import retry_whole_deliveries, retry_with_snapshot_ids
 from cohortcast.sources.scratch import materialize
@@ -132,7 +132,7 @@ def test_a_file_is_parsed_once_however_many_jobs_want_it(spark, queued, monkeypa
     workspace = Workspace(session, queued.data_dir)
     payloads = job_payloads(materialize(check_queue(workspace)), *workspace.tables("delivery_lines", "dataset_rows"))
     assert sorted((row.job_id, row.member_count) for row in payloads.collect()) == [(10, 3), (11, 3), (20, 1), (21, 1)]
-    assert final_plan(payloads).count("from_json") == 1
+    assert sum("from_json" in step for step in final_plan(payloads).splitlines()) == 1
 
 
 def test_packed_blocks_stay_where_they_are_until_they_are_sliced(queued, capsys):
@@ -141,3 +141,19 @@ def test_packed_blocks_stay_where_they_are_until_they_are_sliced(queued, capsys)
     shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
     assert sum("slice#" in columns for columns in shuffled) == 1
     assert not any("members#" in columns for columns in shuffled)
+
+
+def test_the_scans_for_single_jobs_are_filtered_by_their_keys(queued, capsys):
+    workspace = queued.open()
+    _, *content = open_files(workspace, check_queue(workspace).where("job_id in (10, 20, 30)"), BOTH_KINDS)
+    keys = [{"event_revision": 1, "file_name": "a"}, {"dataset_id": 50, "snapshot_id": 70, "file_name": "p"}]
+    for scan, key in zip(content, keys):
+        scan.explain("formatted")
+        (pushed,) = re.findall("PushedFilters: .*", capsys.readouterr().out)
+        assert all(f"{test}ThanOrEqual({name},{key[name]})" in pushed for name in key for test in ("Greater", "Less"))
+
+
+def test_a_finished_job_writes_one_row_of_state_and_rewrites_neither_queue_nor_commands(spark, queued):
+    queued.run(dataset_delivery)
+    (table,) = (queued.folder / "state" / "tables").iterdir()
+    assert (table.name, spark.read.parquet(f"{table}/*").count()) == ("job_results", 3)

@@ -2,7 +2,10 @@
 
 import gzip
 import json
+from datetime import UTC, date, datetime
+from decimal import Decimal
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,9 +13,9 @@ import pytest
 
 from cohortcast.plans.delivery import queue_drain
 from cohortcast.plans.logs import access_requests, log_records
-from cohortcast.sources import delivery_files
+from cohortcast.plans.members import dataset_json_export, mixed_schema_ingest
 from cohortcast.sources.delivery_files import read_dataset_files, read_subscription_files
-from tests.support import DATASET, START, command, delivery_event, device_line, job, rows, snapshot_event
+from tests.support import DATASET, START, command, delivery_event, device_line, job, rows, sha, snapshot_event
 
 
 @pytest.fixture
@@ -41,14 +44,18 @@ def test_json_lines_keep_their_order_across_splits(spark, tmp_path, small_splits
         "windows": b"x\r\n\r\ny\r\n",
         "marked": b"\xef\xbb\xbfx\ny\xff\n",
         "empty": b"",
+        "packed.gz": gzip.compress(b"x\ny"),
         "cut.gz": gzip.compress("\n".join(long).encode())[:999],
     }
     for name, content in files.items():
         put(tmp_path / "event_revision=5000000000" / name, content)
+    put(tmp_path / "event_revision=2.tmp" / "stray", b"1")
     found = read_subscription_files(spark, str(tmp_path))
+    assert found.rows.where("event_revision != 5000000000").isEmpty()
     assert rows(found.rows.where("event_revision = 5000000000"), "file_name", "line_no", "line") == [
         *(("a b+c%20,é.json", n, line) for n, line in enumerate(long)),
         *(("marked", 0, "\ufeffx"), ("marked", 1, "y\ufffd")),
+        *(("packed.gz", 0, "x"), ("packed.gz", 1, "y")),
         *(("windows", 0, "x\r"), ("windows", 1, "\r"), ("windows", 2, "y\r")),
     ]
     assert rows(found.failures, "file_name", "failure") == [("cut.gz", "unreadable_file")]
@@ -59,26 +66,84 @@ def test_parquet_rows_keep_their_order_and_missing_columns_are_null(spark, tmp_p
     put(folder / "a b.parquet", devices(*map(str, range(2000))))
     put(folder / "empty.parquet", devices("x").slice(0, 0))
     put(folder / "junk.parquet", b"PAR1 no footer PAR1")
-    put(folder / "mistyped.parquet", pa.table({"birth_year": [[1]]}))
-    put(folder / "plain.parquet", pa.table({"hl7_gender": ["male"]}))
-    put(folder / "text.parquet", pa.table({"birth_year": ["soon"]}))
+    put(folder / "torn.parquet", bytes(2000) + (folder / "a b.parquet").read_bytes()[2000:])
     found = read_dataset_files(spark, str(tmp_path))
     assert rows(found.rows, "file_name", "row_no", "apple_idfa.value", "birthdate") == [
         ("a b.parquet", n, str(n), None) for n in range(2000)
     ]
-    assert rows(found.failures, "file_name") == [(f"{name}.parquet",) for name in ("junk", "mistyped", "plain", "text")]
+    assert rows(found.failures, "file_name") == [("junk.parquet",), ("torn.parquet",)]
+
+
+def test_a_field_of_another_type_counts_as_its_json_form_and_never_costs_the_file(deployment, tmp_path):
+    born, nothing = datetime(1969, 12, 31, 23, 59, 59, tzinfo=UTC), (None, None, None)
+    layouts = {
+        "nanoseconds": ("birthdate", pa.array([-1], pa.timestamp("ns", "UTC")), ("31", "1969", None)),
+        "legacy": ("birthdate", [born], ("31", "1969", None)),
+        "text": ("birthdate", ["1970-01-01T00:30:00+01:00"], ("31", "1969", None)),
+        "date": ("birthdate", [date(1969, 12, 31)], nothing),
+        "zoneless": ("birthdate", [born.replace(tzinfo=None)], nothing),
+        "double": ("birth_year", [1999.0], (None, "1999", None)),
+        "decimal": ("birth_year", [Decimal("1999.00")], (None, "1999", None)),
+        "coded": ("birth_year", pa.array(["1999"]).dictionary_encode(), (None, "1999", None)),
+        "fraction": ("birth_year", [1999.5], nothing),
+        "list": ("birth_year", [[1999]], nothing),
+        "plain": ("hl7_gender", ["male"], nothing),
+        "number": ("hl7_gender", [{"gender": 1}], nothing),
+        "renamed": ("HL7_gender", [{"gender": "male"}], nothing),
+        "map": ("hl7_gender", pa.array([{"gender": "male"}], pa.map_(pa.string(), pa.string())), (None, None, "m")),
+    }
+    folder = tmp_path / "rows" / "dataset_id=1" / "snapshot_id=2"
+    put(folder / "junk", b"junk")
+    for name, (column, values, _) in layouts.items():
+        table = devices(name).append_column(column, pa.array(values))
+        pq.write_table(table, folder / name, use_deprecated_int96_timestamps=name == "legacy")
+    members = deployment.run(mixed_schema_ingest, folder=str(tmp_path / "rows"))
+    assert rows(members, "maid", "file_name", "snapshot_id", "row_no", "birth_day", "birth_year", "gender") == [
+        (name, name, 2, 0, *(value and sha(value) for value in layouts[name][2])) for name in sorted(layouts)
+    ]
+    assert rows(deployment.open().store.output("unreadable_files")) == [(f"file:{folder}/junk", "unreadable_file")]
+
+
+@pytest.mark.parametrize("absent", [10, 30_000])
+def test_only_wanted_files_are_read_however_many_they_are_and_whatever_lies_around(spark, tmp_path, absent):
+    names = ["ok.json", "_u.json", ".d.json", "sub/b é*.json"]
+    for folder in ("1", "2", "2.tmp", "1/old"):
+        for name in names:
+            put(tmp_path / f"event_revision={folder}" / name, f"{folder}/{name}\n".encode())
+    put(tmp_path / "event_revision=1" / "empty", b"")
+    asked = [(1, name) for name in (*names, "ok.json", "empty", "../event_revision=2/ok.json", "old")]
+    wanted = spark.createDataFrame(asked, "event_revision long, file_name string")
+    found = read_subscription_files(spark, str(tmp_path), wanted.union(spark.range(absent).selectExpr("2", "string(id)")))
+    assert rows(found.rows) == [(1, name, 0, f"1/{name}") for name in sorted(names)]
+    assert rows(found.failures.groupBy("event_revision", "failure").count()) == [
+        (1, "missing_file", 1),
+        (1, "unreadable_file", 1),
+        (2, "missing_file", absent),
+    ]
+
 
+def test_a_delivery_from_folders_leaves_no_clear_name_behind(spark, deployment, tmp_path):
+    deployment.add_customer()
+    deployment.add("delivery_commands", command(delivery_event(1), {}), command(snapshot_event(2, 70), {}))
+    deployment.add("job_queue", job(1, 1, "a"), job(2, 2, "a", 70))
+    person = {"person_name": {"given_name": "quentinella"}}
+    put(tmp_path / "raw" / "event_revision=1" / "a", json.dumps({"data": person}).encode())
+    put(tmp_path / "raw" / f"dataset_id={DATASET}" / "snapshot_id=70" / "a", pa.Table.from_pylist([person]))
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(scratch.iterdir())
+
+    workspace = deployment.open(subscription_dir=tmp_path / "raw", dataset_dir=tmp_path / "raw")
+    queue_drain(spark, workspace)
+    folders = [*(set(scratch.iterdir()) - earlier), deployment.folder / "state"]
+    written = str([pq.read_table(file).to_pylist() for folder in folders for file in folder.rglob("part-*.parquet")])
+    assert written.count(sha("quentinella")) == 2 and "quentinella" not in written
 
-@pytest.mark.parametrize("limit", [0, 10])
-def test_only_wanted_files_are_read_however_many_they_are(spark, tmp_path, monkeypatch, limit):
-    monkeypatch.setattr(delivery_files, "_NAMED_FILES_LIMIT", limit)
-    for revision in (1, 2):
-        for name in ("a", "b é"):
-            put(tmp_path / f"event_revision={revision}" / name, b"1\n2\n")
-    wanted = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b é"), (3, "a")], "event_revision long, file_name string")
-    found = read_subscription_files(spark, str(tmp_path), wanted)
-    assert rows(found.rows) == [(1, "a", 0, "1"), (1, "a", 1, "2"), (2, "b é", 0, "1"), (2, "b é", 1, "2")]
-    assert rows(found.failures) == [(3, "a", "missing_file")]
+
+def test_exported_files_hold_every_source_file_in_row_order(spark, sample_dir):
+    files = sorted(dataset_json_export(spark, str(sample_dir.with_name("sf0.1"))).inputFiles())
+    exported = (line for file in files for line in Path(urlparse(file).path).read_bytes().splitlines())
+    origins = [tuple(json.loads(line).values())[:4] for line in exported]
+    assert len(origins) > 10_000 and origins == sorted(origins)
 
 
 def test_a_failing_file_does_not_stop_the_others(spark, deployment, tmp_path):
@@ -118,3 +183,7 @@ def test_log_files_load_like_log_rows(deployment, tmp_path):
     assert records.where("is_json").toArrow()["logged_at"].to_pylist() == [START, START]
     (request,) = deployment.run(access_requests, log_dir=str(tmp_path / "access")).toArrow().to_pylist()
     assert (request["request_time"], request["status"], request["ip"]) == (START, 503, None)
+
+    put(tmp_path / "worker" / "day" / "0.log", b"a later file")
+    again = deployment.run(log_records, log_dir=str(tmp_path / "worker"), stage="dev")
+    assert len(rows(again)) == len(set(rows(again, "log_id"))) == 4

@@ -1,7 +1,13 @@
 import json
+import re
 
 from cohortcast.plans.events import event_decode, event_envelopes, event_ingest, event_pages, settings_resolution
-from cohortcast.plans.worker import historical_backfill, worker_end_to_end
+from cohortcast.plans.logs import posted_batch_sizes
+from cohortcast.plans.monitors import heartbeat_alarm, queue_minute_series
+from cohortcast.plans.reports import delivery_latency, delivery_progress
+from cohortcast.plans.worker import historical_backfill, worker_end_to_end, worker_self_monitoring
+from cohortcast.sources.state import StateStore
+from cohortcast.streaming.monitors import error_log_alerts
 from tests.support import (
     CONNECTION,
     CONNECTION_KEY,
@@ -13,6 +19,7 @@ from tests.support import (
     device_line,
     device_rows,
     event,
+    job,
     lines,
     listing,
     rows,
@@ -106,5 +113,50 @@ def test_a_backfill_sends_the_files_from_before_the_connection_once(deployment):
     deployment.add("dataset_rows", *device_rows(70, "old", "a", "b"), *device_rows(71, "new", "c"))
     assert rows(deployment.run(historical_backfill), "file_name", "member_count") == [("old", 2)]
     assert rows(deployment.run(historical_backfill)) == []
+    assert rows(deployment.run(worker_end_to_end)) == []
     assert deployment.statuses() == {1: {"old": "delivered", "unplaced": "failed"}}
     assert rows(deployment.open().store.output("payloads"), "audience_id") == [(f"planned:{CONNECTION_KEY}",)]
+
+
+def test_the_worker_never_gathers_a_commands_files_and_a_replay_resets_them(deployment, monkeypatch):
+    plans, stage = {}, StateStore.stage
+
+    def spying(store, name, frame, *more, **options):
+        plans[name] = frame._jdf.queryExecution().optimizedPlan().toString()
+        return stage(store, name, frame, *more, **options)
+
+    monkeypatch.setattr(StateStore, "stage", spying)
+    deployment.add_customer()
+    deployment.add("event_feed", delivery_event(1))
+    deployment.add("file_listings", listing(1, "a", event_revision=1))
+    deployment.run(worker_end_to_end)
+    # Only the members of one batch are ever collected.
+    assert [name for name, plan in plans.items() if re.search("collect_(set|list)", plan)] == ["payloads"]
+    assert rows(deployment.run(delivery_progress), "pending_files", "delivered_files", "state") == [(0, 1, "complete")]
+
+    deployment.add("file_listings", listing(2, "b", event_revision=1))
+    deployment.run(event_ingest, start_revision=1)
+    assert deployment.statuses() == {1: {"a": "pending", "b": "pending"}}
+
+
+def test_the_monitors_see_what_the_worker_did(deployment):
+    deployment.add_customer()
+    deployment.add("event_feed", delivery_event(1))
+    deployment.add("file_listings", listing(1, "a", event_revision=1))
+    deployment.add("delivery_lines", *lines(1, "a", *map(device_line, "xyz")))
+    deployment.add("job_queue", job(1, 99, "lost"), {"job_id": 2, "payload": "{"})
+    report = deployment.run(worker_self_monitoring, ingest_time=at(), delivery_time=at(minutes=2), batch_size=2)
+    assert rows(report) == [
+        *[("failure_alerts", "99/lost", 1), ("latency_seconds", "1/a", 120)],
+        *[("member_count", "aud-s", 3), ("post_count", "aud-s", 2)],
+        *[("queue_size", "00:00", 3), ("queue_size", "00:02", 0)],
+    ]
+    assert rows(deployment.run(queue_minute_series), "stage", "queue_size") == [("prod", 0), ("prod", 3)]
+    assert rows(deployment.run(delivery_latency), "file_name", "latency_seconds") == [("a", 120)]
+    assert rows(deployment.run(posted_batch_sizes), "audience_id", "post_count", "smallest_batch") == [("aud-s", 2, 1)]
+    assert rows(deployment.run(error_log_alerts), "message") == [("delivery failed. revision=99 file=lost",)]
+
+    event_ingest(deployment.spark, deployment.open(run_time=at(minutes=30)))
+    assert rows(deployment.run(heartbeat_alarm), "heartbeats", "state") == [(2, "ok")]
+    log_ids = rows(deployment.open().table("service_logs"), "log_id")
+    assert len(log_ids) == len(set(log_ids)) == 6

@@ -83,3 +83,22 @@ def test_http_transport_posts_a_form_and_returns_the_error_body(monkeypatch):
     assert transport("12/users", b"\xab", {}) == (False, '{"error":{"code":4}}')
     assert (sent[0].full_url, sent[0].headers["Authorization"]) == ("https://ads.example/v1/12/users", "Bearer ab")
     assert parse_qs(sent[0].data.decode()) == {"payload": ['{"a":"&é"}']}
+
+
+def test_a_transport_that_raises_fails_one_file_and_its_later_batches_are_not_sent(deployment):
+    def transport(path, token, form):
+        if "poison" in form["payload"]:
+            raise KeyError("a made-up token")
+        return True, "{}"
+
+    deployment.add_customer()
+    deployment.add("delivery_commands", command(delivery_event(1), {"bad": "pending", "good": "pending"}))
+    deployment.add("job_queue", job(1, 1, "bad"), job(2, 1, "good"))
+    deployment.add("delivery_lines", *lines(1, "bad", *map(device_line, ("a", "poison", "b", "c"))))
+    deployment.add("delivery_lines", *lines(1, "good", device_line("a")))
+    deployment.run(platform_upload, transport=transport, batch_size=1)
+    assert deployment.statuses() == {1: {"bad": "failed", "good": "delivered"}}
+    assert rows(deployment.open().store.output("upload_receipts"), "job_id", "batch_no", "attempts", "response") == [
+        *[(1, 0, 1, "{}"), (1, 1, 1, "KeyError"), (1, 2, 0, "KeyError"), (1, 3, 0, "KeyError")],
+        (2, 0, 1, "{}"),
+    ]

@@ -1,3 +1,4 @@
+import json
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -6,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortcast import Workspace
+from cohortcast.plans.queue import job_decode
 from cohortcast.sources import state
 from cohortcast.sources.scratch import materialize, new_folder, scratch_scope
-from cohortcast.sources.state import ConcurrentCommitError, StateStore
-from tests.support import rows
+from cohortcast.sources.state import ConcurrentCommitError
+from tests.support import rows, settings
 
 
 def jobs(spark, *pairs):
@@ -29,29 +31,40 @@ def test_a_commit_that_fails_while_writing_changes_nothing(spark, deployment):
     ) == ([(1, "a")], [(1, "a")], None)
 
 
-def test_a_commit_cut_short_after_its_manifest_is_finished_on_opening(spark, deployment, monkeypatch):
+def test_a_commit_moves_no_data_and_uncommitted_rows_stay_unseen(spark, deployment):
     store = deployment.open().store
-    with monkeypatch.context() as patch:
-        patch.setattr(StateStore, "_reveal_outputs", lambda self: 1 / 0)
-        with pytest.raises(ZeroDivisionError):
-            store.append("log", jobs(spark, (1, "a")))
-    assert rows(deployment.open().store.output("log")) == [(1, "a")]
-    assert rows(spark.read.parquet(f"{store.output_dir}/log")) == [(1, "a", 1)]
-
-
-def test_upserts_build_on_the_input_and_are_folded_in_now_and_then(spark, deployment, monkeypatch):
-    monkeypatch.setattr(state, "UPSERTS_PER_REWRITE", 2)
-    deployment.add("job_queue", {"job_id": 0, "payload": "seed"}, {"job_id": 1, "payload": "seed"})
-    expected = {0: "seed"}
+    abandoned, staged = (store.stage("log", jobs(spark, (n, "a"))) for n in (1, 2))
+    store.append("log", staged)
+    reopened = deployment.open().store
+    assert reopened.output("log").inputFiles() == staged.frame.inputFiles()
+    assert reopened.superseded_folders() == [f"{store.home('log')}/{abandoned.folder}"]
+
+
+def test_upserts_build_on_the_input_and_are_merged_now_and_then(spark, deployment, monkeypatch):
+    monkeypatch.setattr(state, "PARTS_PER_MERGE", 2)
+    deployment.add("delivery_settings", settings("0", "seed"), settings("1", "seed"))
+    expected, columns = {"0": "seed"}, ["settings_id", "audience_id"]
     for step in range(1, 6):
-        changes = {step: f"v{step}", step + 1: f"v{step}"}
-        before = deployment.open().table("job_queue")
+        changes = {str(step): f"v{step}", str(step + 1): f"v{step}"}
+        before = deployment.open().table("delivery_settings")
         unchanged = rows(before)
-        deployment.open().store.commit(upsert={"job_queue": jobs(spark, *changes.items())})
+        changed = spark.createDataFrame([settings(*change) for change in changes.items()], before.schema)
+        deployment.open().store.commit(upsert={"delivery_settings": changed.coalesce(1)})
         expected |= changes
-        assert rows(deployment.open().table("job_queue")) == sorted(expected.items())
+        assert rows(deployment.open().table("delivery_settings"), *columns) == sorted(expected.items())
         assert rows(before) == unchanged
-    assert len(deployment.open().store.superseded_folders()) == 3
+    assert len(deployment.open().store.superseded_folders()) == 6
+    deployment.add("delivery_settings", settings("9", "added later"))
+    assert rows(deployment.open().table("delivery_settings"), *columns)[-1] == ("9", "added later")
+
+
+def test_manifests_stay_small_however_often_an_output_grows(spark, deployment, monkeypatch):
+    monkeypatch.setattr(state, "FOLDERS_PER_MANIFEST", 2)
+    for number in range(5):
+        deployment.open().store.append("log", spark.range(number, number + 1, numPartitions=1))
+    assert rows(deployment.open().store.output("log")) == [(number,) for number in range(5)]
+    manifests = (json.loads(path.read_text()) for path in (deployment.folder / "state" / "manifests").glob("0*.json"))
+    assert max(len(manifest["entries"]["log"]["folders"]) for manifest in manifests) == 2
 
 
 def test_the_slower_of_two_writers_is_refused(spark, deployment):
@@ -71,15 +84,24 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_until_their_scope_ends(spar
     assert outside.count() == 3
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+def test_without_a_checkpoint_folder_a_cluster_needs_a_shared_default_file_system(spark):
+    def session(master: str) -> SimpleNamespace:
+        context = SimpleNamespace(master=master, applicationId="app-1", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf={}, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+
+    assert new_folder(session("local[2]"), "scratch").startswith("file:/tmp/cohortcast-app-1/scratch-")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        new_folder(cluster, "scratch")
+        new_folder(session("yarn"), "scratch")
+
 
+def test_a_job_that_only_reads_asks_for_no_folder(spark, deployment, monkeypatch):
+    monkeypatch.setattr(state, "shared_root", lambda spark: 1 / 0)
+    assert job_decode(spark, str(deployment.data_dir)).collect() == []
 
-def test_a_second_state_cannot_publish_over_the_outputs_of_the_first(spark, deployment, tmp_path):
+
+def test_two_states_that_share_an_output_folder_each_see_only_their_own_rows(spark, deployment, tmp_path):
     deployment.open(output_dir=tmp_path / "shared").store.append("log", jobs(spark, (1, "a")))
-    other = Workspace(spark, deployment.data_dir, output_dir=tmp_path / "shared")
-    with pytest.raises(ConcurrentCommitError):
-        other.store.commit(append={"log": jobs(spark, (2, "b"))}, cursors={"n": 1})
-    assert other.store.cursor("n") is None
+    other = Workspace(spark, deployment.data_dir, output_dir=tmp_path / "shared").store
+    other.append("log", jobs(spark, (2, "b")))
+    assert rows(deployment.open(output_dir=tmp_path / "shared").store.output("log")) == [(1, "a")]
+    assert rows(other.output("log")) == [(2, "b")]

@@ -9,15 +9,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cohortcast.operators.logs import heartbeats
+from cohortcast.plans.delivery import queue_drain
+from cohortcast.plans.retries import retry_whole_deliveries
 from cohortcast.sources.schemas import SCHEMAS
-from cohortcast.streaming import monitors, worker
-from cohortcast.streaming.service import worker_service_loop
+from cohortcast.streaming import increments, monitors, worker
+from cohortcast.streaming.service import log_progress, worker_service_loop
 from tests.support import (
     assert_same_table,
     at,
     command,
     delivery_event,
     device_line,
+    job,
     lines,
     listing,
     log,
@@ -75,17 +79,40 @@ def test_cut_crashed_and_restarted(deployment, sample_dir, stream):
         (monitors.file_status_stream, "sum(report_count)"),
     ],
 )
-def test_with_a_bound_on_lateness_only_rows_beyond_it_are_ignored(deployment, stream, counted):
+def test_a_row_counts_once_however_late_it_comes(deployment, stream, counted):
     def ship(*hours: int) -> None:
         line = {"level": "ERROR", "message": "delivery failed. revision=1 file=event consumer heartbeat"}
         requests = (log(-hour, at(hours=hour), "access", requestTime="03/Mar/2025:00:00:00 +0000") for hour in hours)
         deployment.add("service_logs", *(log(hour, at(hours=hour), **line) for hour in hours), *requests)
 
     deployment.add("delivery_commands", command(delivery_event(1), {"event consumer heartbeat": "pending"}))
-    ship(100)
-    deployment.run(stream, max_lateness="1 day")
-    ship(1, 90, 100)
-    assert rows(deployment.run(stream, max_lateness="1 day").selectExpr(counted)) == [(2,)]
+    ship(10_000)
+    deployment.run(stream)
+    ship(1, 9_990, 10_000)
+    assert rows(deployment.run(stream).selectExpr(counted)) == [(3,)]
+
+
+def test_jobs_from_the_consumer_a_retry_and_the_input_share_one_queue(deployment):
+    def queue_sizes() -> list[tuple]:
+        return rows(deployment.run(monitors.queue_size_stream), "metric_name", "metric_value", "newest_job_id")
+
+    deployment.add_customer()
+    deployment.add("event_feed", delivery_event(1))
+    deployment.add("file_listings", listing(1, "a", event_revision=1))
+    deployment.add("delivery_lines", *(line for name in "abc" for line in lines(1, name, device_line(name))))
+    deployment.run(worker.event_consumer_stream)
+    assert queue_sizes() == [("LegacyDeliveryQueueSize", 1, 1), ("QueueSize", 1, 1)]
+    deployment.run(queue_drain)
+    deployment.run(retry_whole_deliveries, revisions=[1])
+    # The first of these has an id that the consumer has already used.
+    deployment.add("job_queue", job(1, 1, "b"), job(7, 1, "c"))
+    assert queue_sizes() == [("LegacyDeliveryQueueSize", 3, 8), ("QueueSize", 3, 8)]
+
+    crash_after_commit(deployment, worker.queue_worker_stream)
+    assert rows(deployment.run(worker.queue_worker_stream), "job_id") == [(1,), (2,), (7,), (8,)]
+    payloads = deployment.open().store.output("payloads")
+    assert rows(payloads, "job_id", "file_name") == [(1, "a"), (2, "a"), (7, "c"), (8, "b")]
+    assert queue_sizes() == [("QueueSize", 0, None)]
 
 
 def test_a_stream_without_any_file_still_has_its_result(deployment):
@@ -100,11 +127,11 @@ def test_the_service_delivers_events_that_arrive_while_it_runs(spark, deployment
     deployment.add("delivery_lines", *lines(1, "a", device_line("x")))
     workspace, stop = deployment.open(), threading.Event()
 
-    def wait_until_finished(job_id: int) -> None:
+    def wait_until_finished(jobs: int) -> None:
         deadline = time.monotonic() + 300
-        while workspace.store.cursor("last_finished_job") != job_id:
+        while (results := workspace.table("job_results")) is None or results.count() != jobs:
             assert not service.done() and time.monotonic() < deadline
-            time.sleep(0.1)
+            time.sleep(0.5)
 
     with ThreadPoolExecutor() as pool:
         service = pool.submit(worker_service_loop, spark, workspace, until_idle=False, stop=stop, metrics_seconds=2)
@@ -117,3 +144,22 @@ def test_the_service_delivers_events_that_arrive_while_it_runs(spark, deployment
     assert rows(service.result(), "event_revision", "delivered_jobs", "member_count") == [(1, 1, 1)]
     assert workspace.store.output("queue_metrics").where("metric_name = 'QueueSize'").count() > 1
     assert spark.streams.active == []
+
+
+def test_a_consumer_that_hangs_gives_no_heartbeat(deployment):
+    def beats_while_watching() -> int:
+        stop = threading.Event()
+        threading.Timer(1, stop.set).start()
+        log_progress(workspace, consumer, stop, every_seconds=0.1)
+        return heartbeats(workspace.table("service_logs")).count()
+
+    workspace, released = deployment.open(), threading.Event()
+    consumer = increments.start(workspace, "stuck", workspace.stream("event_feed"), lambda *_: released.wait(), 0.1)
+    try:
+        assert beats_while_watching() == 0 and consumer.isActive
+        released.set()
+        consumer.processAllAvailable()
+        assert beats_while_watching() > 0
+    finally:
+        released.set()
+        consumer.stop()
