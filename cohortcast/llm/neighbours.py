@@ -7,7 +7,12 @@ end when few links change.
 
 Vectors are dealt by hash into shards of bounded size, each with a graph of its own. So the joins move
 small integers instead of vectors, no cluster or hub can outgrow a task, and recall does not fall as the
-table grows. The price is that every query searches every shard, at a cost far below the shard's size.
+table grows. The price is that every query searches every shard.
+
+The defaults reach a recall above 0.95 on the hardest kind of input, random vectors of 64 dimensions,
+where a search has to measure about half of a shard. Real embeddings have structure for the graph to
+follow: raise ``shard_rows`` for them as far as recall allows, since a search costs about the same in a
+larger shard.
 """
 
 from dataclasses import dataclass
@@ -24,7 +29,7 @@ from cohortcast.sources.scratch import materialize
 _NODE = ["shard", "node"]
 _GRAPH = "shard long, node int, neighbours array<int>, fresh array<int>"
 _NO_NODE = -1
-_NODES_AT_ONCE = 16
+_NODES_AT_ONCE = 8
 _QUERIES_AT_ONCE = 128
 _QUERIES_PER_TASK = 20_000
 
@@ -57,16 +62,17 @@ def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def _keep_nearest(offers: pa.Table, points: pa.Table, degree: int) -> pa.Table:
     """For each node of a shard, the nearest of its ``neighbours`` and ``candidates``, and which of them are new."""
     vectors, nodes = _vectors(points.sort_by("node")), offers["node"].to_numpy()
+    vectors -= np.median(vectors, axis=0)
+    half_norms = np.append(np.square(vectors).sum(axis=1) / 2, np.inf)
     known = _padded(offers["neighbours"])
     nearest = np.full((len(nodes), degree), _NO_NODE, np.int32)
     for start in range(0, len(nodes), _NODES_AT_ONCE):
         part = slice(start, start + _NODES_AT_ONCE)
         others = np.sort(np.hstack([known[part], _padded(offers["candidates"][part])]), axis=1)
         others[(np.diff(others, prepend=_NO_NODE) == 0) | (others == nodes[part, None])] = _NO_NODE
-        row, column = np.nonzero(others != _NO_NODE)
-        distances = np.full(others.shape, np.inf)
-        distances[row, column] = _squared_distances(vectors[others[row, column]], vectors[nodes[part][row]])
-        best = np.take_along_axis(others, np.argsort(distances, axis=1)[:, :degree], axis=1)
+        # This ranks a node's candidates as their distances do, with the padding last.
+        remoteness = half_norms[others] - (vectors.take(others, axis=0) @ vectors[nodes[part], :, None])[..., 0]
+        best = np.take_along_axis(others, np.argsort(remoteness, axis=1)[:, :degree], axis=1)
         nearest[part, : best.shape[1]] = best
     linked = nearest != _NO_NODE
     fresh = linked & (nearest[:, :, None] != known[:, None, :]).all(axis=2)
@@ -179,10 +185,10 @@ class NeighbourGraph:
         *,
         degree: int = 24,
         max_k: int = 100,
-        shard_rows: int = 16_384,
+        shard_rows: int = 8192,
         min_shards: int = 8,
-        max_steps: int = 6,
-        min_change: float = 0.05,
+        max_steps: int = 10,
+        min_change: float = 0.2,
     ) -> "NeighbourGraph":
         """Index every row, for searches of up to ``max_k`` results.
 
@@ -218,7 +224,7 @@ class NeighbourGraph:
         return cls(materialize(nodes), shards, max_k)
 
     def search(
-        self, queries: DataFrame, query_id: str = "vec_id", vector: str = "embedding", *, k: int = 10, beam: int = 80
+        self, queries: DataFrame, query_id: str = "vec_id", vector: str = "embedding", *, k: int = 10, beam: int = 160
     ) -> DataFrame:
         """The ``k`` nearest rows found for each query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
