@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortcast.llm.ragged import as_lists, offsets_of, portions, ranges
+from cohortcast.llm.ragged import as_lists, offsets_of, places, portions, ranges
 from cohortcast.llm.texts import LETTER, SPACE, Utf8, text_function
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
@@ -122,7 +122,7 @@ class Vocabulary:
         words = Utf8.of(pa.array(list(ids), pa.large_binary()))
         tokens = np.empty(len(words.data), np.int64)
         self._merge_exactly(words, np.arange(len(ids)), tokens)
-        return {token: number for (token, number), made in zip(ids.items(), tokens[words.offsets[:-1]]) if made == number}
+        return {token: made for token, made in zip(ids, tokens[words.offsets[:-1]].tolist()) if made == ids[token]}
 
     @staticmethod
     def _trie(ids: dict[bytes, int]) -> tuple[pd.Index, np.ndarray]:
@@ -145,7 +145,7 @@ class Vocabulary:
         """Cut the words into tokens by greedy longest match."""
         tokens = np.full(len(words.data), _NO_TOKEN)
         pieces = -(-np.diff(words.offsets) // _LOCKSTEP_BYTES)
-        start = np.repeat(words.offsets[:-1], pieces) + _LOCKSTEP_BYTES * ranges(np.zeros_like(pieces), pieces)
+        start = np.repeat(words.offsets[:-1], pieces) + _LOCKSTEP_BYTES * places(pieces)
         end = np.minimum(start + _LOCKSTEP_BYTES, np.repeat(words.offsets[1:], pieces))
         while len(start):
             stop = start.copy()
@@ -277,7 +277,7 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
 
     No special token is added, but one that the text spells out gets its id.
     """
-    return text_function(vocabulary.encode, "array<int>", _CHUNK_BYTES)(text)
+    return text_function(vocabulary.encode, pa.list_(pa.int32()), _CHUNK_BYTES)(text)
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:

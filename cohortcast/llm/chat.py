@@ -74,7 +74,8 @@ class ChatTemplate:
 
 
 def _gather(turns: DataFrame, part: Column) -> DataFrame:
-    return turns.groupBy("conversation", part.cast("long").alias("part")).agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    in_order = F.sort_array(F.collect_list("turn")).alias("turns")
+    return turns.groupBy("conversation", part.cast("long").alias("part")).agg(in_order)
 
 
 def _is_participant(turn: Column) -> Column:
@@ -119,7 +120,7 @@ def rotate_perspectives(
     views = whole.withColumn("perspective", F.explode(F.array_distinct(F.filter("turns", _is_participant)["speaker"])))
     if not oversized.isEmpty():
         long = with_row_number(turns.join(oversized, "conversation", "left_semi"), "place", ["turn"], ["conversation"])
-        cast = long.where(_is_participant(F.col("turn"))).select("conversation", F.col("turn.speaker").alias("perspective"))
+        cast = long.where(_is_participant(F.col("turn"))).selectExpr("conversation", "turn.speaker as perspective")
         parts = _gather(long, F.floor((F.col("place") - 1) / max_turns))
         views = views.unionByName(parts.join(splittable(cast.distinct()), "conversation"))
 

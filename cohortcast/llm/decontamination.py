@@ -23,9 +23,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortcast.llm.ragged import as_lists, owners, ranges, run_offsets
+from cohortcast.llm.ragged import as_lists, owners, places, ranges, run_offsets
 from cohortcast.llm.texts import NUMBER, Utf8, text_function
-from cohortcast.llm.wand import BlockMaxIndex
+from cohortcast.llm.wand import BlockMaxIndex, Hits
 from cohortcast.operators.skew import splittable
 from cohortcast.sources.scratch import materialize
 
@@ -34,8 +34,8 @@ _PASSAGE_WORDS = 2 * _PIECE_WORDS
 _K1, _B = 1.2, 0.75
 _ANSWER_MARK = r"(?i)\banswer\s*:"
 
-_LEAK_FIELDS = {"item": "bigint", "score": "double", "question_overlap": "double", "answer_overlap": "double"}
-_LEAKS = f"array<struct<{', '.join(f'{name}: {kind}' for name, kind in _LEAK_FIELDS.items())}>>"
+_FIGURES = ("score", "question_overlap", "answer_overlap")
+_LEAKS = pa.list_(pa.struct({"item": pa.int64()} | dict.fromkeys(_FIGURES, pa.float64())))
 
 
 @dataclass(frozen=True)
@@ -101,26 +101,31 @@ class _Shard:
         evidence = sum(count for count, part in zip(found, parts) if count >= self._criteria.min_overlap * len(part))
         return evidence, [count / len(part) if part else None for count, part in zip(found, parts)]
 
+    def _retrieve(self, term: np.ndarray, start: np.ndarray, stop: np.ndarray) -> Hits:
+        """Ask the index for the different known terms of each passage, which spans ``term[start:stop]``."""
+        known = np.flatnonzero(term >= 0)
+        first = np.searchsorted(known, start)
+        sizes = np.searchsorted(known, stop) - first
+        asked = np.sort(owners(sizes) << 32 | term[known[ranges(first, sizes)]])
+        asked = asked[run_offsets(asked)[:-1]]
+        return self._index.search(asked >> 32, asked & 0xFFFFFFFF, self._criteria.min_score)
+
     def leaks(self, texts: pa.Array) -> pa.Array:
+        """For each text, the verified items with the figures of their best passage."""
         words = _words(texts)
         offsets, term = words.offsets.to_numpy().astype(np.int64), self._term_numbers(words.values)
         counts = np.maximum(1, (np.diff(offsets) - 1) // _PIECE_WORDS)
-        owner, start = owners(counts), _PIECE_WORDS * ranges(np.zeros_like(counts), counts)
-        known = np.flatnonzero(term >= 0)
-        first = np.searchsorted(known, offsets[owner] + start)
-        sizes = np.searchsorted(known, np.minimum(offsets[owner] + start + _PASSAGE_WORDS, offsets[owner + 1])) - first
-        asked = np.sort(owners(sizes) << 32 | term[known[ranges(first, sizes)]])
-        asked = asked[run_offsets(asked)[:-1]]
-        passages, pieces, scores = self._index.search(asked >> 32, asked & 0xFFFFFFFF, self._criteria.min_score)
-        best = [{} for _ in texts]
-        for passage, item, score in zip(passages.tolist(), self._item_of_piece[pieces].tolist(), scores.round(6).tolist()):
+        owner, start = owners(counts), _PIECE_WORDS * places(counts)
+        stop = np.minimum(offsets[owner] + start + _PASSAGE_WORDS, offsets[owner + 1])
+        passages, pieces, scores = self._retrieve(term, offsets[owner] + start, stop)
+        best = [{} for _ in range(len(texts))]
+        for passage, item, score in zip(passages, self._item_of_piece[pieces], scores.round(6)):
             doc = owner[passage]
             evidence, overlaps = self._verify(item, term[offsets[doc] : offsets[doc + 1]], start[passage])
             if evidence >= self._criteria.min_words and (evidence, score) > best[doc].get(item, ())[:2]:
                 best[doc][item] = (evidence, score, *overlaps)
         rows = [[(self._items[item], *found[item][1:]) for item in sorted(found)] for found in best]
-        kinds = {"bigint": pa.int64(), "double": pa.float64()}
-        return pa.array(rows, pa.list_(pa.struct({name: kinds[kind] for name, kind in _LEAK_FIELDS.items()})))
+        return pa.array(rows, _LEAKS)
 
 
 def _postings(items: DataFrame, min_words: int) -> DataFrame:
@@ -165,11 +170,12 @@ class BenchmarkIndex:
         index_words: int = 1_000_000,
     ):
         self._criteria = criteria
-        words = text_function(_words, "array<binary>")
+        words = text_function(_words, pa.list_(pa.binary()))
         if answer is None:
             question, answer = (F.get(F.split(question, _ANSWER_MARK, 2), part) for part in (0, 1))
         self._items = materialize(
-            benchmark.select(F.col(item_id).alias("item_id"), words(question).alias("question"), words(answer).alias("answer"))
+            benchmark.select(item_id, words(question), words(answer))
+            .toDF("item_id", "question", "answer")
             .distinct()
             .selectExpr("*", "xxhash64(*) as item", "size(question) + size(answer) as words")
             .where(F.col("words") >= criteria.min_words)
@@ -196,12 +202,10 @@ class BenchmarkIndex:
         (null for an empty part). Texts are read whole, null and empty ones are clean, and a repeated
         document is reported each time. Other columns are not read. An empty table or benchmark gives no rows.
         """
-        passes = (
-            self._settled(docs.select(F.col(doc_id).alias("doc_id"), leaks.alias("leaks")).select("doc_id", F.inline("leaks")))
-            for leaks in self._searches(text)
-        )
+        searched = (docs.select(doc_id, leaks).toDF("doc_id", "leaks") for leaks in self._searches(text))
+        passes = (self._settled(frame.select("doc_id", F.inline("leaks"))) for frame in searched)
         found = reduce(DataFrame.union, passes).join(self._items.select("item", "item_id"), "item")
-        return found.select("doc_id", "item_id", "score", "question_overlap", "answer_overlap")
+        return found.select("doc_id", "item_id", *_FIGURES)
 
     def drop_contaminated(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """The rows, unchanged, for which ``find_leaks`` finds nothing."""

@@ -23,16 +23,26 @@ _FRAME = {"html", "head", "body"}
 _LAYOUT = set("article aside center dialog div fieldset footer form header main menu nav section".split())
 _LISTS = set("dl ol table td ul".split())
 _TEXT = set(
-    "address blockquote caption dd details dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr li p pre summary th tr".split()
+    """address blockquote caption dd details dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr li p pre summary
+    th tr""".split()
 )
 _BLOCKS = _LAYOUT | _LISTS | _TEXT
 # The open elements that the start of an element ends. Every block ends a paragraph.
-_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_ENDS = {
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 # Elements, roles and words in class names by which authors mark what is not the article.
 _CONTROLS = set("audio button canvas iframe label object select svg video".split())
 _FURNITURE_TAGS = set("aside dialog footer menu nav".split())
-_FURNITURE_ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
+_FURNITURE_ROLES = set(
+    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
+)
 _FURNITURE_WORDS = set(
     """ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie
     cookies copyright disqus foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pager
@@ -210,8 +220,8 @@ class PageReader:
 
     def read(self, site: str, html: str) -> Page:
         builder = _Builder(site)
-        # Python refuses to convert thousands of digits; seven already lie beyond Unicode.
-        pieces = iter(_MARKUP.split(re.sub("&#0*([0-9]{1,8})[0-9]*", r"&#\1", html.lstrip("﻿"))))
+        # Python refuses to convert thousands of digits; eight already lie beyond Unicode.
+        pieces = iter(_MARKUP.split(re.sub("&#0*([0-9]{1,8})[0-9]*", r"&#\1", html.removeprefix("\ufeff"))))
         builder.text(next(pieces))
         for _, closing, tag, attributes, text in zip(*[pieces] * 5):
             if tag and (tag := tag.lower()) not in _FRAME:

@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from cohortcast.llm.columns import unused_name, with_fields
 from cohortcast.llm.gru import PAD, BiGru
-from cohortcast.llm.ragged import as_lists, owners, ranges
+from cohortcast.llm.ragged import as_lists, owners, places
 from cohortcast.llm.texts import Utf8, text_function, whole_text
 
 UNDETERMINED = "und"
 
+_PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "probabilities": pa.list_(pa.float64())})
 _EXCERPT_CHARACTERS = 256
 _TRAINING_WINDOW = 64
 _TRAINING_BATCH = 64
@@ -76,7 +77,7 @@ class LanguageModel:
         sizes = np.diff(text.offsets)
         counts = -(-sizes // _READING_WINDOW)
         owner = owners(counts)
-        start = text.offsets[owner] + _READING_WINDOW * ranges(np.zeros_like(counts), counts)
+        start = text.offsets[owner] + _READING_WINDOW * places(counts)
         totals = np.zeros((len(texts), len(self.languages)))
         for first in range(0, len(owner), _READING_BATCH):
             part = slice(first, first + _READING_BATCH)
@@ -90,12 +91,9 @@ class LanguageModel:
             pooled[:, 1:] = self._pooled(texts) * np.asarray(pc.match_substring_regex(texts, r"\pL"))[:, None]
         # Rounding hides the last bits, which depend on the other texts in the batch.
         pooled = pooled.round(4)
-        fields = {
-            "lang_pred": pa.array([UNDETERMINED, *self.languages]).take(pooled.argmax(axis=1)),
-            "score": pa.array(pooled.max(axis=1)),
-            "probabilities": as_lists(np.arange(len(texts) + 1) * len(self.languages), pooled[:, 1:].ravel()),
-        }
-        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+        best = pa.array([UNDETERMINED, *self.languages]).take(pooled.argmax(axis=1))
+        every = as_lists(np.arange(len(texts) + 1) * len(self.languages), pooled[:, 1:].ravel())
+        return pa.StructArray.from_arrays([best, pooled.max(axis=1), every], type=_PREDICTION)
 
 
 def _excerpts(labelled: DataFrame, sample_size: int) -> list[tuple[str, str]]:
@@ -142,7 +140,7 @@ def fit_language_model(
 
 
 def _prediction(text: str, model: LanguageModel) -> Column:
-    return text_function(model.predict, "lang_pred string, score double, probabilities array<double>")(text)
+    return text_function(model.predict, _PREDICTION)(text)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -166,4 +164,5 @@ def keep_languages(
     """The rows, unchanged, in which one of ``languages`` (by default any learned one) reaches ``min_score``."""
     name = unused_name(docs, "prediction")
     wanted = F.col(name)["lang_pred"].isin(list(model.languages if languages is None else languages))
-    return docs.withColumn(name, _prediction(text, model)).where(wanted & (F.col(name)["score"] >= min_score)).drop(name)
+    sure = F.col(name)["score"] >= min_score
+    return docs.withColumn(name, _prediction(text, model)).where(wanted & sure).drop(name)

@@ -2,7 +2,8 @@
 
 A pattern is matched against whole words of the normalised text: lower-case words parted by single
 spaces, so that ``GPL-2.0+`` reads ``gpl 2 0``. Each line of a table is ``label | keywords | pattern``.
-A rule is tried only on texts that have all its keywords; ``a/b`` asks for either word.
+A rule is tried only on texts that have all its keywords, of which it needs one or more; ``a/b`` asks for
+either word.
 """
 
 from typing import NamedTuple
@@ -28,7 +29,9 @@ _PHRASES = {
     "{ND}": "no ?deriv(?:s|atives|ative works)",
     "{SA}": "share ?alike",
     "{SPDX}": "spdx license identifier",
-    "{UNDER}": "(?:licen[cs]ed|released|distributed|available|published|provided) under (?:the terms of )?(?:the |an? )?",
+    "{UNDER}": (
+        "(?:licen[cs]ed|released|distributed|available|published|provided) under (?:the terms of )?(?:the |an? )?"
+    ),
     "{FSF}": "as published by the free software foundation (?:either )?version",
 }
 
@@ -95,8 +98,8 @@ ogl-uk | nationalarchives | nationalarchives gov uk doc open government licence
 """
 
 _TERMS = """
-mit | hereby granted charge | permission is hereby granted free of charge to any person obtaining a copy of this software
-mit | substantial portions | this permission notice (?:[^ ]+ ){0,4}?shall be included in all copies or substantial portions
+mit | hereby charge | permission is hereby granted free of charge to any person obtaining a copy of this software
+mit | portions | this permission notice (?:[^ ]+ ){0,4}?shall be included in all copies or substantial portions
 ofl-1.1 | hereby granted font | permission is hereby granted free of charge to any person obtaining a copy of the font
 bsl-1.0 | organization obtaining | free of charge to any person or organization obtaining a copy of the software
 unicode | unicode obtaining | to any person obtaining a copy of (?:the )?unicode data files
@@ -105,7 +108,7 @@ isc | hereby granted fee | with or without fee is hereby granted provided that t
 0bsd | hereby granted fee | with or without fee is hereby granted the software is provided
 postgresql | hereby granted fee | for any purpose without fee and without a written agreement is hereby granted
 hpnd | hereby granted fee | and its documentation for any purpose and without fee is hereby granted
-bsd | redistribution binary | redistribution and use in source and binary forms with or without modification are permitted
+bsd | redistribution | redistribution and use in source and binary forms with or without modification are permitted
 bsd-3-clause | endorse promote | be used to endorse or promote products derived from this software
 bsd-4-clause | advertising mentioning | all advertising materials mentioning features or use of this software
 openssl | openssl project | this product includes software developed by the openssl project
@@ -128,7 +131,7 @@ beerware | beer return | you can buy me a beer in return
 blessing | disclaims | the author disclaims copyright to this source code
 fsfap | royalty medium | are permitted in any medium without royalty provided the copyright notice
 artistic | perl itself | under the same terms as perl itself
-proprietary | unauthorized/unauthorised | unauthori[sz]ed (?:copying|reproduction) (?:[^ ]+ ){0,8}?is strictly prohibited
+proprietary | strictly prohibited | unauthori[sz]ed (?:copying|reproduction) (?:[^ ]+ ){0,8}?is strictly prohibited
 """
 
 _NAMES = """
@@ -301,7 +304,8 @@ def parse_rules(table: str, priority: int, confidence: float) -> list[Rule]:
         label, keywords, pattern = (field.strip() for field in line.split("|", 2))
         for shorthand, phrase in _PHRASES.items():
             pattern = pattern.replace(shorthand, phrase)
-        rules.append(Rule(label, tuple(tuple(word.split("/")) for word in keywords.split()), pattern, priority, confidence))
+        gate = tuple(tuple(word.split("/")) for word in keywords.split())
+        rules.append(Rule(label, gate, pattern, priority, confidence))
     return rules
 
 

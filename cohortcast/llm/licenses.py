@@ -23,14 +23,16 @@ from cohortcast.llm.columns import let, with_fields
 from cohortcast.llm.license_rules import RULES, Rule
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_RULES = "array<struct<rule: int, label: string, keywords: array<array<string>>, pattern: string, priority: int, confidence: double>>"
-_DETECTION = "struct<start: int, end: int, rule: int, label: string, priority: int, confidence: double>"
+_FACTS = "rule: int, label: string, priority: int, confidence: double"
+_RULE = f"struct<{_FACTS}, keywords: array<array<string>>, pattern: string>"
+_DETECTION = f"struct<start: int, end: int, {_FACTS}>"
+_WHOLE_WORDS = "(?<![^ ])(?:{})(?![^ ])"
 
 
 def _rule_table(rules: Sequence[Rule]) -> Column:
     """The rules as one constant, with patterns that match whole words only."""
-    rows = [rule._asdict() | {"rule": n, "pattern": f"(?<![^ ])(?:{rule.pattern})(?![^ ])"} for n, rule in enumerate(rules)]
-    return F.from_json(F.lit(json.dumps(rows)), _RULES)
+    rows = [rule._asdict() | {"rule": n, "pattern": _WHOLE_WORDS.format(rule.pattern)} for n, rule in enumerate(rules)]
+    return F.from_json(F.lit(json.dumps(rows)), f"array<{_RULE}>")
 
 
 def _places(words: Column, mark: str) -> Column:
@@ -54,13 +56,18 @@ def _matches_of(rule: Column, normalised: Column) -> Column:
 def _matches(words: Column, rules: Sequence[Rule]) -> Column:
     """The matches of all rules that pass the keyword gate, in text order."""
 
-    def among(gated: Column, normalised: Column) -> Column:
-        matching = F.filter(gated, lambda rule: F.regexp_like(normalised, rule["pattern"]))
-        return F.sort_array(F.flatten(F.transform(matching, lambda rule: _matches_of(rule, normalised))))
+    def run(gated: Column) -> Column:
+        def on(normalised: Column) -> Column:
+            matching = F.filter(gated, lambda rule: F.regexp_like(normalised, rule["pattern"]))
+            return F.sort_array(F.flatten(F.transform(matching, lambda rule: _matches_of(rule, normalised))))
+
+        return F.when(F.size(gated) > 0, let(F.array_join(words, " "), on))
 
     def given(present: Column) -> Column:
-        gated = F.filter(_rule_table(rules), lambda rule: F.forall(rule["keywords"], lambda any_of: F.arrays_overlap(any_of, present)))
-        return let(gated, lambda gated: F.when(F.size(gated) > 0, let(F.array_join(words, " "), lambda text: among(gated, text))))
+        def passes(rule: Column) -> Column:
+            return F.forall(rule["keywords"], lambda any_of: F.arrays_overlap(any_of, present))
+
+        return F.when(F.size(present) > 0, let(F.filter(_rule_table(rules), passes), run))
 
     keywords = sorted({word for rule in rules for any_of in rule.keywords for word in any_of})
     present = F.array_intersect(words, F.from_json(F.lit(json.dumps(keywords)), "array<string>"))
@@ -100,10 +107,11 @@ def scan_licenses(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = R
     """
 
     def scanned(words: Column) -> Column:
-        return let(
-            _matches(words, rules),
-            lambda matches: F.struct(F.size(words).alias("n_words"), matches.alias("matches"), _resolve(matches).alias("detections")),
-        )
+        def report(matches: Column) -> Column:
+            fields = {"n_words": F.size(words), "matches": matches, "detections": _resolve(matches)}
+            return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+        return let(_matches(words, rules), report)
 
     lowered = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
     return with_fields(docs, let(F.regexp_extract_all(lowered, F.lit(_WORD), 0), scanned))

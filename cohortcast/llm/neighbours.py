@@ -16,18 +16,18 @@ larger shard.
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortcast.llm.ragged import as_lists, offsets_of, owners, ranges
+from cohortcast.llm.ragged import as_lists, offsets_of, owners, places
 from cohortcast.sources.scratch import materialize
 
 _NODE = ["shard", "node"]
 _GRAPH = "shard long, node int, neighbours array<int>, fresh array<int>"
+_FOUND = "query_id long, ids array<long>, score double"
 _NO_NODE = -1
 _NODES_AT_ONCE = 8
 _QUERIES_AT_ONCE = 128
@@ -49,7 +49,7 @@ def _padded(lists: pa.ChunkedArray) -> np.ndarray:
     lists = lists.combine_chunks()
     sizes = lists.value_lengths().to_numpy()
     matrix = np.full((len(lists), sizes.max(initial=1)), _NO_NODE, np.int32)
-    matrix[owners(sizes), ranges(np.zeros_like(sizes), sizes)] = lists.flatten().to_numpy()
+    matrix[owners(sizes), places(sizes)] = lists.flatten().to_numpy()
     return matrix
 
 
@@ -242,11 +242,10 @@ class NeighbourGraph:
             .select(_shard_of(F.col("number"), self.shards).alias("shard"), "block", "id", "vector")
         )
         nodes = self.nodes.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        search = partial(_search_shard, k=k, beam=beam)
         together = asked.groupBy("shard", "block").cogroup(nodes.groupBy("shard", "block"))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
         return (
-            together.applyInArrow(lambda left, right: search(left, right), "query_id long, ids array<long>, score double")
+            together.applyInArrow(lambda left, right: _search_shard(left, right, k, beam), _FOUND)
             .select("query_id", F.explode("ids").alias("vec_id"), "score")
             .where("vec_id != query_id")
             .groupBy("query_id", "vec_id")

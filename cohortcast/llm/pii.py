@@ -21,18 +21,8 @@ from pyspark.sql import Column
 
 from cohortcast.llm import crf
 from cohortcast.llm.pii_examples import KINDS, passes_luhn, pii_examples
-from cohortcast.llm.ragged import offsets_of, ranges
-from cohortcast.llm.spans import (
-    SPANS,
-    Example,
-    Pattern,
-    Span,
-    annotated_runs,
-    gather_spans,
-    redacted,
-    spans_array,
-    token_spans,
-)
+from cohortcast.llm.ragged import offsets_of
+from cohortcast.llm.spans import SPANS, Example, Pattern, Span, annotated_runs, gather_spans, redacted, token_spans
 from cohortcast.llm.texts import text_function
 from cohortcast.llm.tokens import DIGITS, JOINED, LOWER, NEW_LINE, OTHER_SYMBOL, TITLE, Tokens, form_of
 
@@ -139,6 +129,10 @@ class _Lattice:
         """How a neighbouring token looks across ``gap``. Nothing is seen beyond the line."""
         return np.where(gap == NEW_LINE, 0, 2 * self.tokens.form.take(token, mode="clip") + gap)
 
+    def _is_tied(self, token: np.ndarray, near_gap: np.ndarray, far_gap: np.ndarray) -> np.ndarray:
+        """Whether a mark ties a span to the word beyond it, which usually makes the span a fragment."""
+        return (near_gap == JOINED) & (far_gap == JOINED) & (self.tokens.form.take(token, mode="clip") < OTHER_SYMBOL)
+
     def _segments_from(self, starts: np.ndarray) -> crf.Segments:
         tokens = self.tokens
         # One row per start and one column per length, so that running sums describe whole spans.
@@ -167,9 +161,8 @@ class _Lattice:
         distance = self._cue_distance[first]
         cue = np.where(distance > 0, tokens.word[first - distance], 0)
         before, after = self._beside(first - 1, tokens.gap[first]), self._beside(last + 1, tokens.next_gap[last])
-        # A span that a mark ties to more of the same chunk is usually a fragment.
-        tied_before = (tokens.gap[first] == JOINED) & (tokens.gap[first - 1] == JOINED) & (tokens.form.take(first - 2, mode="clip") < OTHER_SYMBOL)
-        tied_after = (tokens.next_gap[last] == JOINED) & (tokens.next_gap.take(last + 1, mode="clip") == JOINED) & (tokens.form.take(last + 2, mode="clip") < OTHER_SYMBOL)
+        tied_before = self._is_tied(first - 2, tokens.gap[first], tokens.gap[first - 1])
+        tied_after = self._is_tied(last + 2, tokens.next_gap[last], tokens.next_gap.take(last + 1, mode="clip"))
         templates = [
             (np.zeros_like(size),),
             (layout,),
@@ -246,7 +239,7 @@ def find_personal_data(text: Column | str, model: PiiModel | None = None) -> Col
     ``pattern`` or ``model``. Spans of different kinds or sources may overlap.
     """
     model = model or built_in_model()
-    return text_function(lambda texts: spans_array(model.scan(texts)), SPANS)(text)
+    return text_function(lambda texts: pa.array(model.scan(texts), SPANS), SPANS)(text)
 
 
 def redact_personal_data(text: Column | str, model: PiiModel | None = None) -> Column:
@@ -256,4 +249,4 @@ def redact_personal_data(text: Column | str, model: PiiModel | None = None) -> C
     def redact(texts: pa.Array) -> pa.Array:
         return pa.array(map(redacted, texts.to_pylist(), model.scan(texts)), pa.string())
 
-    return text_function(redact, "string")(text)
+    return text_function(redact, pa.string())(text)

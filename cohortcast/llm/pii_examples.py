@@ -9,7 +9,8 @@ KINDS = ("email", "ip", "card", "phone", "national_id", "iban", "birth_date", "n
 
 # Phrases with personal data, parted by semicolons. Each is drawn as often as it is listed.
 _PERSONAL = """
-    «email»; «email»; «email»; «email»; «email»; «email»,; email: «email»; <«email»>; mailto:«email»; («email»); "«email»"
+    «email»; «email»; «email»; «email»; «email»; «email»,
+    email: «email»; <«email»>; mailto:«email»; («email»); "«email»"
     «ip»; «ip»; «ip»; «ip»; «ip».; IP «ip»; host «ip»:8080; from «ip»,; [«ip»]
     «card»; «card»; «card»; «card»; «card»; «card».; card «card»; Visa «card»,; card number: «card»
     «phone»; «phone»; «phone»; «phone»; «phone»; «phone»; «phone»,; call «phone».; Tel. «phone»; Fax: «phone»
@@ -28,6 +29,7 @@ _HARMLESS = """
     CC BY-SA «version»; Version «version».; call «word»; the card «word»; name «word»; born in «word»; dear «word»
     phone «word» «number»; dear. «Word»; the name of «Word»; «Word» Street; «word» st «word»; [«number», «number»]
 """
+_NUMBERS = ("%", "%#", "%##", "19##", "%#{4}", "%#{6}", "$%#.##", "%,###,###", "%#:##", "19##-20##", "%.#{5}", "%#th")
 _MONTHS = "January February March April May June July August September October November December".split()
 
 
@@ -43,7 +45,7 @@ def passes_luhn(digits: str) -> bool:
 class _People(Writer):
     def email(self) -> str:
         first, last = self.word(self.randint(1, 6)), self.word()
-        local = self.fill(first, f"{first}.{last}", f"{first}##", f"{first}.##", f"{first}.#", f"{first}_{last}", f"~.{last}+{first}")
+        local = self.fill(*(first + rest for rest in ("", f".{last}", "##", ".##", ".#", f"_{last}", f".~+{last}")))
         domain = self.fill(last, f"mail.{last}", f"{self.word(2)}#.{last}", f"{last}-{self.word(2)}", f"{last}.co")
         case = self.choice([str] * 6 + [str.upper, str.capitalize])
         return case(f"{local}@{domain}.{self.choice(('com', 'org', 'de', 'uk', 'info'))}")
@@ -77,7 +79,8 @@ class _People(Writer):
 
     def address(self) -> str:
         street, kind = self.word().title(), self.choice("Street Avenue Road Lane Drive Boulevard Ave Rd".split())
-        return self.fill(f"%## {street} {kind}", f"%# {street} {self.word().title()} {kind}", f"%### {street} {kind}", f"%# rue {street}")
+        names = (f"{street} {kind}", f"{street} {self.word().title()} {kind}", f"rue {street}")
+        return f"{self.fill('%', '%#', '%##', '%###')} {self.choices(names, (3, 1, 1))[0]}"
 
 
 def pii_examples(count: int = 4000, seed: int = 0) -> list[Example]:
@@ -99,7 +102,7 @@ def pii_examples(count: int = 4000, seed: int = 0) -> list[Example]:
         "date": write.date,
         "word": write.word,
         "Word": lambda: write.word().title(),
-        "number": partial(write.fill, "%", "%#", "%##", "19##", "%#{4}", "%#{6}", "$%#.##", "%,###,###", "%#:##", "19##-20##", "%.#{5}", "%#th"),
+        "number": partial(write.fill, *_NUMBERS),
         "version": partial(write.fill, "%.#", "%.#.#", "%.##.#"),
         "four_parts": partial(write.fill, "%.#.#.#", "%#.#.####.###"),
         "serial": partial(write.fill, "%#{7}", "%#{9}", "%#{11}", "978-#-###-#####-#", "^^-#{6}"),
@@ -107,4 +110,5 @@ def pii_examples(count: int = 4000, seed: int = 0) -> list[Example]:
     }
     kinds = dict(zip(KINDS, KINDS)) | {"local": "phone", "plain_id": "national_id", "passport": "national_id"}
     phrases = _phrases(_PERSONAL) + _phrases(_HARMLESS)
-    return [annotate(write.surround(*write.choices(phrases, k=write.randint(1, 2))), makers, kinds) for _ in range(count)]
+    sentences = (write.surround(*write.choices(phrases, k=write.randint(1, 2))) for _ in range(count))
+    return [annotate(sentence, makers, kinds) for sentence in sentences]

@@ -22,6 +22,11 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
 
 
+def places(sizes: np.ndarray) -> np.ndarray:
+    """For each element, its position in its sequence."""
+    return ranges(np.zeros_like(sizes), sizes)
+
+
 def run_offsets(keys: np.ndarray) -> np.ndarray:
     """The offsets of the runs of equal keys."""
     edge = np.ones(len(keys) + 1, bool)

@@ -5,10 +5,18 @@ from functools import partial
 from cohortcast.llm.spans import Example
 from cohortcast.llm.synthetic import Writer, annotate
 
-_SECRET_NAMES = "password passwd pwd secret token api_key apikey access_key client_secret auth_token db_password".split()
-_PLAIN_NAMES = "host user name version commit checksum id timeout region path request_id sha token_count key_file".split()
+_SECRET_NAMES = "password passwd pwd secret token api_key apikey access_key app_secret auth_token db_password".split()
+_PLAIN_NAMES = "host user name version commit checksum id timeout region path trace_id sha token_count key_file".split()
+_SECRET_VALUES = ("«random»", "«password»", "«branded»")
+_PLAIN_VALUES = ("«word»", "«label»", "«figure»", "«digest»", "«uuid»", "«word».«word»")
 
-_SETTINGS = ("{NAME}={value}", "export {NAME}='{value}'", "{name}: {value}", '{name} = "{value}"', '"{name}": "{value}",')
+_SETTINGS = (
+    "{NAME}={value}",
+    "export {NAME}='{value}'",
+    "{name}: {value}",
+    '{name} = "{value}"',
+    '"{name}": "{value}",',
+)
 _CODE = (
     '{name} = "{value}"',
     "connect(host, {name}='{value}')",
@@ -63,10 +71,7 @@ _PROSE = (
 
 class _Files(Writer):
     def setting(self, layouts: tuple[str, ...]) -> str:
-        if self.random() < 0.5:
-            name, value = self.choice(_SECRET_NAMES), self.choice(("«random»", "«password»", "«branded»"))
-        else:
-            name, value = self.choice(_PLAIN_NAMES), self.choice(("«word»", "«label»", "«figure»", "«digest»", "«uuid»", "«word».«word»"))
+        name, value = map(self.choice, self.choice(((_SECRET_NAMES, _SECRET_VALUES), (_PLAIN_NAMES, _PLAIN_VALUES))))
         return self.choice(layouts).format(name=name, NAME=name.upper(), value=value)
 
     def lines(self, layouts: tuple[str, ...], others: tuple[str, ...]) -> str:
@@ -74,7 +79,8 @@ class _Files(Writer):
         return "\n".join(self.setting(layouts) if self.random() < 0.55 else self.choice(others) for _ in range(count))
 
     def armoured(self) -> str:
-        title, body = self.choice((("RSA PRIVATE KEY", "«key»"), ("PRIVATE KEY", "«key»"), ("CERTIFICATE", "«public»")))
+        title = self.choice(("RSA PRIVATE KEY", "PRIVATE KEY", "CERTIFICATE"))
+        body = "«key»" if "PRIVATE" in title else "«public»"
         return f"-----BEGIN {title}-----\n{body}\n-----END {title}-----"
 
     def file(self) -> str:
@@ -95,7 +101,9 @@ def secret_examples(count: int = 5000, seed: int = 0) -> list[Example]:
             write.fill, "AKIA!{16}", "ASIA!{16}", "ghp_*{36}", "sk_live_*{24}", "sk-*{48}", "glpat-*{20}",
             "xoxb-#{12}-#{12}-*{24}", "AIza|{35}", "eyJ*{33}.eyJ|{40}.|{43}",
         ),
-        "random": partial(write.fill, "&{32}", "&{40}", "&{64}", "*{16}", "*{24}", "*{32}", "*?{39}", "*?{21}==", "!{20}"),
+        "random": partial(
+            write.fill, "&{32}", "&{40}", "&{64}", "*{16}", "*{24}", "*{32}", "*?{39}", "*?{21}==", "!{20}"
+        ),
         "password": lambda: write.fill(write.word() + "##", write.word().title() + "###", "^~#*{7}", "~^#*{3}_*{5}"),
         "key": block,
         "public": block,

@@ -23,7 +23,7 @@ from pyspark.sql import Column
 from cohortcast.llm import crf
 from cohortcast.llm.ragged import ranges
 from cohortcast.llm.secret_examples import secret_examples
-from cohortcast.llm.spans import SPANS, Example, Pattern, Span, annotated_runs, gather_spans, spans_array, token_spans
+from cohortcast.llm.spans import SPANS, Example, Pattern, Span, annotated_runs, gather_spans, token_spans
 from cohortcast.llm.texts import text_function
 from cohortcast.llm.tokens import (
     FORMS,
@@ -72,6 +72,8 @@ _LEXICON = _CUES + _OTHERS
 _WORDS = len(_LEXICON) + 1
 _CUE_REACH = 8
 _FILE_KINDS = 12
+# Every token has a dozen features, which should stay in the processor's cache.
+_CHUNK_BYTES = 1 << 18
 
 
 def _is_any(tokens: Tokens, marks: str) -> np.ndarray:
@@ -187,4 +189,4 @@ def find_secrets(text: Column | str, model: SecretModel | None = None) -> Column
     ``pattern`` or ``model``. An assignment's span includes its name. Spans of different kinds may overlap.
     """
     model = model or built_in_model()
-    return text_function(lambda texts: spans_array(model.scan(texts)), SPANS, chunk_bytes=1 << 18)(text)
+    return text_function(lambda texts: pa.array(model.scan(texts), SPANS), SPANS, _CHUNK_BYTES)(text)

@@ -71,7 +71,7 @@ def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Colum
     A-Z are lower-cased, words are parted by ASCII white space, and a tie gives 0. A text with fewer
     words than a shingle is one shingle. A null or blank text has fingerprint 0.
     """
-    return text_function(partial(_fingerprints, shingle_words=shingle_words), "long")(text)
+    return text_function(partial(_fingerprints, shingle_words=shingle_words), pa.int64())(text)
 
 
 def _anchors(half: Column, reach: int) -> Column:
@@ -92,9 +92,9 @@ def _anchors(half: Column, reach: int) -> Column:
 def _replicate(distinct: DataFrame, max_distance: int) -> DataFrame:
     """Each ``fingerprint`` once for every ``anchor`` in reach of one of its halves."""
     threshold = (max_distance // 2 + 1) // 2
-    halves = F.array(F.col("fingerprint").bitwiseAND(2**_HALF_BITS - 1), F.shiftrightunsigned("fingerprint", _HALF_BITS))
+    low, high = F.col("fingerprint").bitwiseAND(2**_HALF_BITS - 1), F.shiftrightunsigned("fingerprint", _HALF_BITS)
     return (
-        distinct.select("fingerprint", F.posexplode(halves).alias("side", "half"))
+        distinct.select("fingerprint", F.posexplode(F.array(low, high)).alias("side", "half"))
         .withColumn("word", F.explode(_anchors(F.col("half"), _COVERING_RADIUS + threshold)))
         .selectExpr("2 * word + side as anchor", "fingerprint")
     )
@@ -173,8 +173,8 @@ def fingerprint_groups(firsts: DataFrame, max_distance: int = MAX_DISTANCE, tile
     components = connected_components(materialize(links.selectExpr("string(a)", "string(b)")))
     linked = materialize(firsts.join(components.selectExpr("bigint(node) as fingerprint", "component"), "fingerprint"))
     lowest = splittable(linked.groupBy("component").agg(F.min("first").alias("lowest")))
-    lowered = linked.join(lowest, "component").select("fingerprint", "lowest")
-    return materialize(firsts.join(lowered, "fingerprint", "left").selectExpr("fingerprint", "nvl(lowest, first) as first"))
+    lowered = firsts.join(linked.join(lowest, "component").select("fingerprint", "lowest"), "fingerprint", "left")
+    return materialize(lowered.selectExpr("fingerprint", "nvl(lowest, first) as first"))
 
 
 def near_duplicate_groups(
@@ -192,7 +192,7 @@ def near_duplicate_groups(
     null id names no group, so ``component_id`` is null only where the whole group has none. Other
     columns are not read, and an empty table gives no rows.
     """
-    prints = materialize(docs.select(F.col(doc_id).alias("doc_id"), fingerprint(text, shingle_words).alias("fingerprint")))
+    prints = materialize(docs.select(doc_id, fingerprint(text, shingle_words)).toDF("doc_id", "fingerprint"))
     groups = fingerprint_groups(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), max_distance)
     return prints.join(groups, "fingerprint").selectExpr("doc_id", "fingerprint", "first as component_id")
 

@@ -12,8 +12,7 @@ from cohortcast.llm.tokens import Tokens
 
 PATTERN, MODEL = "pattern", "model"
 
-SPANS = "array<struct<kind: string, start: int, end: int, source: string>>"
-_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "source": pa.string()}))
+SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "source": pa.string()}))
 
 
 class Span(NamedTuple):
@@ -59,10 +58,6 @@ def gather_spans(texts: pa.Array, patterns: Iterable[Pattern], tagged: Iterable[
     return [[spans[place] for place in sorted(spans)] for spans in found]
 
 
-def spans_array(spans: list[list[Span]]) -> pa.Array:
-    return pa.array(spans, _SPANS)
-
-
 def token_spans(tokens: Tokens, first: np.ndarray, stop: np.ndarray, kinds: Iterable[str]) -> list[tuple[int, Span]]:
     """Runs of tokens as spans, each with the number of its text."""
     places = zip(kinds, *(column.tolist() for column in tokens.locate(first, stop)))

@@ -48,9 +48,10 @@ def _outlines(hosts: pa.Array, htmls: pa.Array) -> pa.Array:
 
     def outline(page: Page) -> tuple[int, list[tuple[int, int, int]]]:
         traits = {(node.key, _CONTENT, signed_hash(item)) for node in page.nodes for item in node.content}
-        styles = {node.key: (_STYLE if node.parent else _ROOT_STYLE, signed_hash("|".join(node.style))) for node in page.nodes}
+        for node in {node.key: node for node in page.nodes}.values():
+            traits.add((node.key, _STYLE if node.parent else _ROOT_STYLE, signed_hash("|".join(node.style))))
         own = "\n".join(block.text for block in page.blocks if not block.node.furniture)
-        return signed_hash(own, page.nodes[0].key), sorted([*traits, *((key, *style) for key, style in styles.items())])
+        return signed_hash(own, page.nodes[0].key), sorted(traits)
 
     kind = pa.struct({"signature": pa.int64(), "traits": pa.list_(_TRAIT)})
     return pa.concat_arrays([pa.array([outline(page)], kind) for page in _read(hosts, htmls)])

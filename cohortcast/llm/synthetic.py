@@ -11,7 +11,8 @@ from collections.abc import Callable, Mapping
 
 from cohortcast.llm.spans import Example, Span
 
-_SYLLABLES = "a an ar be ca de do el en er es fa ge ing is ke la ly ma ne on ou pa re sch st ta th tion un ve é ñ ü 語".split()
+_SYLLABLES = "a an ar be ca de do el en er es fa ge ing is ke la ly ma ne on ou pa re sch st ta th tion un ve".split()
+_ANY_SYLLABLES = [*_SYLLABLES, "é", "ñ", "ü", "語"]
 _SMALL_WORDS = "a and at by de der for from in is it la my no of on or st the this to und was with".split()
 _PLACEHOLDERS = {
     "#": string.digits,
@@ -36,14 +37,14 @@ class Writer(random.Random):
 
     def word(self, syllables: int | None = None) -> str:
         """A pronounceable ASCII word."""
-        return "".join(self.choices(_SYLLABLES[:-4], k=syllables or self.randint(2, 4)))
+        return "".join(self.choices(_SYLLABLES, k=syllables or self.randint(2, 4)))
 
     def prose(self, words: int) -> str:
         """Words with the capitals and punctuation of sentences."""
         parts = []
         for _ in range(words):
             length = self.choice((1, 1, 2, 2, 3, 3, 4, 5, 6, 8, 12))
-            word = self.choice(_SMALL_WORDS) if self.random() < 0.3 else "".join(self.choices(_SYLLABLES, k=length))
+            word = self.choice(_SMALL_WORDS) if self.random() < 0.3 else "".join(self.choices(_ANY_SYLLABLES, k=length))
             opens = self.random() < (0.1 if parts and parts[-1][-1] != "." else 0.5)
             parts.append((word.title() if opens else word) + self.choice([""] * 7 + [".", ","]))
         return " ".join(parts)

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from cohortcast.llm.ragged import portions
 
@@ -95,7 +96,7 @@ def whole_text(text: Column | str) -> Column:
 
 
 def text_function(
-    work: Callable[[pa.Array], pa.Array], returns: str, chunk_bytes: int = CHUNK_BYTES
+    work: Callable[[pa.Array], pa.Array], returns: pa.DataType, chunk_bytes: int = CHUNK_BYTES
 ) -> Callable[[Column | str], Column]:
     """A column function that hands ``work`` chunks of whole texts, null being the empty text.
 
@@ -106,5 +107,5 @@ def text_function(
         sizes = pc.binary_length(texts).to_numpy()
         return pa.concat_arrays([work(texts[part]) for part in portions(sizes, chunk_bytes)])
 
-    function = F.arrow_udf(in_chunks, returns).asNondeterministic()
+    function = F.arrow_udf(in_chunks, from_arrow_type(returns)).asNondeterministic()
     return lambda text: function(whole_text(text))

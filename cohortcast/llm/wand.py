@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from cohortcast.llm.ragged import portions, ranges, run_offsets
+from cohortcast.llm.ragged import owners, portions, ranges, run_offsets
 
 BLOCK_ENTRIES = 4
 
@@ -46,7 +46,7 @@ class BlockMaxIndex:
             terms = slice(offsets[part.start], offsets[part.stop])
             block = ranges(first_block[terms], blocks[terms])
             # A cell is one query's view of one range of entries.
-            cell = np.repeat(np.arange(part.stop - part.start) * self._numbers, per_query[part]) + self._block_number[block]
+            cell = owners(per_query[part]) * self._numbers + self._block_number[block]
             live = np.flatnonzero((np.bincount(cell, self._block_max[block]) >= threshold - _ROUNDING)[cell])
             for cells, entries, scores in self._pivot(cell[live], block[live], threshold):
                 hits.append((query[offsets[part.start + cells // self._numbers]], entries, scores))

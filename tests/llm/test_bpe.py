@@ -3,6 +3,7 @@ import random
 import string
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -13,13 +14,14 @@ from tokenizers import Tokenizer
 from cohortcast.llm.bpe import DEFAULT_VOCABULARY, Vocabulary, decode, encode
 from cohortcast.llm.queries import token_round_trips
 from cohortcast.llm.texts import Utf8
-from tests.llm.support import with_clashes
+from tests.llm.support import prose, with_clashes
 from tests.support import rows, sha
 
 FRAGMENTS = [
-    *("'s", "'", "'ll", "'re", "'S", " ", "  ", "\n", "\t", "\xa0", "　", "\x1c", "\x85", "\x00"),
+    *("'s", "'", "'ll", "'re", "'S", " ", "  ", "\n", "\t", "\xa0", "\u3000", "\x1c", "\x85", "\x00"),
     *("a", "l", "the", "é", "日本", "1", "²", "!", "😀", "<|endoftext|>", "<|", "a" * 70, "=" * 70),
 ]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=8).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +39,7 @@ def library_ids(library, texts) -> list[list[int]]:
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=8).map("".join), min_size=1, max_size=6))
+@given(st.lists(TEXTS, min_size=1, max_size=6))
 def test_any_text_is_encoded_as_the_tokenizers_library_does_and_decodes_to_itself(vocabulary, library, texts):
     ids = vocabulary.encode(pa.array(texts))
     assert ids.to_pylist() == library_ids(library, texts)
@@ -50,11 +52,10 @@ def test_very_long_words(vocabulary, library):
 
 
 def test_exactly_the_words_that_greedy_matching_gets_wrong_are_merged(vocabulary, library):
-    draw = random.Random(1)
-    texts = ["".join(draw.choices(["th", "er", "ing", "a", "a", "tion", "ly"], k=draw.randint(1, 6))) for _ in range(3000)]
+    texts = prose(1, 3000, "th er ing a aa tion ly").split()
     words = Utf8.of(pa.array(texts))
     tokens = vocabulary.propose(words)
-    greedy = [[token for token in tokens[start:end] if token >= 0] for start, end in zip(words.offsets, words.offsets[1:])]
+    greedy = [word[word >= 0].tolist() for word in np.split(tokens, words.offsets[1:-1])]
     wrong = [number for number, ids in enumerate(library_ids(library, texts)) if ids != greedy[number]]
     assert 0 < len(wrong) < len(texts)
     assert vocabulary.refuted(words, tokens).tolist() == wrong

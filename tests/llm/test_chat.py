@@ -19,9 +19,8 @@ def trained(row) -> list[str]:
 
 
 def test_every_participant_is_the_assistant_once(spark):
-    turns = dialogue(
-        spark, (1, 4, "ann", "Bye 😀"), (1, 0, "system", "Be kind"), (1, 1, "ann", "Hi 😀"), (1, 3, "cy d", "Yo"), (1, 2, "bo", "Hey")
-    )
+    said = [("system", "Be kind"), ("ann", "Hi 😀"), ("bo", "Hey"), ("cy d", "Yo"), ("ann", "Bye 😀")]
+    turns = dialogue(spark, *((1, turn, *said[turn]) for turn in (4, 0, 1, 3, 2)))
     views = {row.perspective: row for row in rotate_perspectives(turns).collect()}
     assert views["bo"].text == (
         "<|im_start|>system\nBe kind<|im_end|>\n<|im_start|>user name=ann\nHi 😀<|im_end|>\n"
@@ -67,5 +66,6 @@ def test_a_very_long_turn_stays_whole_and_an_empty_table_empty(spark):
 
 def test_across_the_perspectives_every_spoken_character_is_trained_once(spark, sample_dir):
     spoken = spark.read.parquet(str(sample_dir / "conversations.parquet")).where("role != 'system'")
-    expected = spoken.selectExpr("conv_id", "role", "length(text || '<|im_end|>') as n").groupBy("conv_id", "role").sum("n")
-    assert rows(chat_perspectives(spark, str(sample_dir)), "conv_id", "perspective", "n_trained_chars") == rows(expected)
+    expected = spoken.selectExpr("*", "length(text || '<|im_end|>') as n").groupBy("conv_id", "role").sum("n")
+    found = chat_perspectives(spark, str(sample_dir))
+    assert rows(found, "conv_id", "perspective", "n_trained_chars") == rows(expected)

@@ -37,16 +37,17 @@ def random_lattice(seed: int) -> tuple[list[tuple[int, int]], np.ndarray, np.nda
 @pytest.mark.parametrize("seed", range(3))
 def test_expectations(seed):
     segments, scores, transitions = random_lattice(seed)
-    weights = {labelling: np.exp(total) for labelling, total in scored_labellings(segments, scores, transitions).items()}
+    totals = scored_labellings(segments, scores, transitions)
+    weights = np.exp(list(totals.values()))
     singles, pairs = np.zeros_like(scores), np.zeros_like(transitions)
-    for labelling, weight in weights.items():
+    for labelling, weight in zip(totals, weights / weights.sum()):
         for choice in labelling:
             singles[choice] += weight
         for a, b in pairwise(labelling):
             pairs[a[1], b[1]] += weight * (segments[a[0]][1] == segments[b[0]][0])
     first, stop = np.array(segments).T
     found = crf.expectations(np.zeros_like(first), first, stop - first, scores, transitions)
-    assert np.allclose(found[0], singles / sum(weights.values())) and np.allclose(found[1], pairs / sum(weights.values()))
+    assert np.allclose(found[0], singles) and np.allclose(found[1], pairs)
 
 
 def test_semi_markov_decoding_of_the_hopeful_segments():

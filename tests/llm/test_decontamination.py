@@ -62,10 +62,12 @@ def test_retrieved_items_must_overlap_in_word_order(spark):
 
 def test_odd_rows_clashing_columns_and_empty_tables(spark, odd_docs, no_docs):
     fox = "the quick brown fox jumps over the lazy dog\nAnswer: cat"
-    items = benchmark(spark, [(1, None), (2, ""), (None, "A text without any id of its own"), (4, fox), (4, fox), (5, fox)])
+    unnamed = (None, "A text without any id of its own")
+    items = benchmark(spark, [(1, None), (2, ""), unnamed, (4, fox), (4, fox), (5, fox)])
     docs = with_clashes(odd_docs, "leaks", "item", "score")
     index = BenchmarkIndex(with_clashes(items, "item", "question", "words"))
-    assert rows(index.find_leaks(docs), "doc_id", "item_id", "answer_overlap") == [(None, None, None), (8, 4, 0), (8, 5, 0)]
+    found = rows(index.find_leaks(docs), "doc_id", "item_id", "answer_overlap")
+    assert found == [(None, None, None), (8, 4, 0), (8, 5, 0)]
     assert rows(index.drop_contaminated(docs)) == rows(docs.where("doc_id != 8"))
     assert index.find_leaks(no_docs).collect() == []
     assert BenchmarkIndex(benchmark(spark, [])).drop_contaminated(docs).count() == docs.count()

@@ -41,7 +41,8 @@ def test_backpropagation_gives_the_numerical_gradient():
 
 def test_every_position_sees_both_sides_and_no_padding():
     network = BiGru.initial(4, 3, np.random.default_rng(0))
-    plain, other_end, other_start = (network.probabilities(np.array([row]).T) for row in ([1, 2, 3], [1, 2, 9], [9, 2, 3]))
+    texts = ([1, 2, 3], [1, 2, 9], [9, 2, 3])
+    plain, other_end, other_start = (network.probabilities(np.array([text]).T) for text in texts)
     assert not np.allclose(plain[0], other_end[0]) and not np.allclose(plain[2], other_start[2])
     assert np.allclose(network.probabilities(np.array([[1, 2, 3, PAD, PAD]]).T)[:3], plain)
 

@@ -65,7 +65,8 @@ def test_notices_get_their_most_specific_label(spark):
 
 def test_every_rule_can_fire_and_the_keyword_gate_loses_no_match(spark):
     draw = random.Random(0)
-    texts = [" -- ".join(wording(_parser.parse(rule.pattern), draw) for _ in range(n)) for rule in RULES for n in (1, 3)]
+    patterns = [_parser.parse(rule.pattern) for rule in RULES]
+    texts = [" -- ".join(wording(pattern, draw) for _ in range(times)) for pattern in patterns for times in (1, 3)]
     scanned = in_order(scan_licenses(numbered(spark, texts)), "matches")
     found = [sorted((match.start, match.end, match.rule) for match in matches) for matches in scanned]
     assert found == [ungated_matches(text) for text in texts]

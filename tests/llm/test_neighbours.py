@@ -26,7 +26,8 @@ def test_the_descent_finds_the_neighbour_graph_and_a_narrow_search_the_neighbour
     frame = spark.createDataFrame(pa.table({"vec_id": range(len(vectors)), "embedding": vectors.tolist()}))
     graph = NeighbourGraph.build(frame, min_shards=1)
     nodes = rows(graph.nodes, "node", "ids", "around")
-    linked = [np.isin(nearest(vectors, ids[0], 10), [nodes[other][1][0] for other in around]) for _, ids, around in nodes[:200]]
+    row_of = np.array([ids[0] for _, ids, _ in nodes])
+    linked = [np.isin(nearest(vectors, row_of[node], 10), row_of[around]) for node, _, around in nodes[:200]]
     assert len(nodes) == len(vectors) and np.mean(linked) > 0.9
 
     found = set(rows(graph.search(frame.where("vec_id % 50 = 0"), beam=20), "query_id", "vec_id"))
@@ -40,7 +41,8 @@ def test_recall_and_exact_scores_on_the_sample_table(spark, sample_dir):
     ids, vectors = table["vec_id"].to_pylist(), np.array(table["embedding"].to_pylist())
     found = rows(nearest_neighbours(spark, str(folder)))
     wanted = {(ids[n], ids[other]) for n in range(len(ids)) if ids[n] % 100 == 0 for other in nearest(vectors, n, 10)}
-    assert len(found) == len(wanted) and len({(query, other) for query, _, other, _ in found} & wanted) >= 0.95 * len(wanted)
+    assert len(found) == len(wanted)
+    assert len({(query, other) for query, _, other, _ in found} & wanted) >= 0.95 * len(wanted)
     distances = [np.linalg.norm(vectors[ids.index(query)] - vectors[ids.index(other)]) for query, _, other, _ in found]
     assert [score for *_, score in found] == pytest.approx(distances, rel=1e-12)
 
@@ -48,10 +50,11 @@ def test_recall_and_exact_scores_on_the_sample_table(spark, sample_dir):
 def test_unusable_vectors_copies_ties_and_other_lengths(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     copies = [(n, [1.0, 0.0]) for n in (*range(100, 400), 100, 101)]
-    others = [(None, [1.0, 0.0]), (10, [5.0, 5.0]), (12, [5.0, 6.0]), (11, [6.0, 5.0]), (20, [1.0] * 3), (21, [2.0, 1.0, 1.0])]
+    others = [(None, [1.0, 0.0]), (10, [5.0, 5.0]), (12, [5.0, 6.0]), (11, [6.0, 5.0])]
+    others += [(20, [1.0, 1.0, 1.0]), (21, [2.0, 1.0, 1.0])]
     frame = with_clashes(table_of(spark, [*enumerate(unusable), *copies, *others]), "id", "vector", "shard", "node")
-    found = NeighbourGraph.build(frame, max_k=3, min_shards=2).search(frame.where("vec_id <= 10 or vec_id in (20, 101)"), k=3)
-    assert rows(found) == [
+    graph = NeighbourGraph.build(frame, max_k=3, min_shards=2)
+    assert rows(graph.search(frame.where("vec_id <= 10 or vec_id in (20, 101)"), k=3)) == [
         *[(10, 1, 11, 1), (10, 2, 12, 1), (10, 3, 100, math.sqrt(41))],
         (20, 1, 21, 1),
         *[(101, 1, 100, 0), (101, 2, 102, 0), (101, 3, 103, 0)],

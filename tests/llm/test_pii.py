@@ -16,7 +16,7 @@ REDACTIONS = {
     "Écrivez à jo.doe+x@mail.example.org, vite 😀": "Écrivez à <EMAIL>, vite 😀",
     "Ring (415) 555-0132 or 415-555-0199.": "Ring <PHONE> or <PHONE>.",
     "+1 (269) 555-3296 4524132264652877 10.0.0.17": "<PHONE> <CARD> <IP>",
-    "Her SSN is 219-09-9999 and she was born on 14 March 1985.": "Her SSN is <NATIONAL_ID> and she was born on <BIRTH_DATE>.",
+    "SSN 219-09-9999, born on 14 March 1985.": "SSN <NATIONAL_ID>, born on <BIRTH_DATE>.",
     "Ask Dr. Maria Lindqvist at 221 Baker Street today": "Ask Dr. <NAME> at <ADDRESS> today",
     "Pay to DE89 3704 0044 0532 0130 00 please": "Pay to <IBAN> please",
 }
@@ -66,7 +66,8 @@ def test_personal_data_is_replaced_and_other_figures_stay(spark):
 
 def test_the_report_has_every_match_of_the_plain_patterns(spark, tmp_path):
     draw = random.Random(0)
-    parts = ["a", "é", "😀", "@", "x.y", ".", " ", "-", "+", "+1 (20) 3", "4567", "0255", "256", "1.2.3", "4111111111111111", "٣"]
+    parts = ["a", "é", "😀", "@", "x.y", ".", " ", "-", "+", "+1 (20) 3", "4567", "0255", "256", "1.2.3", "٣"]
+    parts.append("4111111111111111")
     texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(3000)]
     numbered(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     report = rows(personal_data_spans(spark, str(tmp_path)))
@@ -80,7 +81,8 @@ def test_the_report_has_every_match_of_the_plain_patterns(spark, tmp_path):
 
 def test_long_runs_take_linear_time():
     text = f"{'a' * 300_000} {'1' * 300_000} {'0' * 5000}1.2.3.4 x@y.example"
-    assert [span.kind for span in built_in_model().scan(pa.array([text]))[0] if span.source == "pattern"] == ["ip", "email"]
+    (spans,) = built_in_model().scan(pa.array([text]))
+    assert [span.kind for span in spans if span.source == "pattern"] == ["ip", "email"]
 
 
 def test_odd_rows_clashing_columns_and_empty_tables(odd_docs, no_docs):

@@ -20,7 +20,8 @@ def folder(spark, tmp_path) -> str:
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark, folder):
     original = prose(1, 3000)
-    texts = [original, original.upper(), f"{original} more", f"{prose(2, 200)} {ITEM}", "write to jo@mail.example.org now"]
+    texts = [original, original.upper(), f"{original} more", f"{prose(2, 200)} {ITEM}"]
+    texts.append("write to jo@mail.example.org now")
     docs = documents(spark, [*ODD_ROWS, *((10 + n, text, "en", "b") for n, text in enumerate(texts))])
     docs = with_clashes(docs, "prediction", "row", "fingerprint", "leaks", "ids", "score")
     columns, kept = docs.columns, []

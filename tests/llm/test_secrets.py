@@ -52,7 +52,8 @@ def test_shape_neighbouring_words_and_the_file_each_decide():
 
 def test_the_report_has_every_match_of_the_plain_patterns(spark, tmp_path):
     draw = random.Random(0)
-    parts = ["Token", "api_KEY", "ſecret", "=", ": ", '"', " ", "é", "😀", "AKIA", "ABCD1234", "0123456789ab", "abc", "\n"]
+    parts = ["Token", "api_KEY", "ſecret", "=", ": ", '"', " ", "é", "😀", "\n"]
+    parts += ["AKIA", "ABCD1234", "ABCD1234EFGH5678", "0123456789ab", "abc"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(14))) for _ in range(3000)]
     numbered(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     report = rows(secret_spans(spark, str(tmp_path)))

@@ -39,7 +39,8 @@ def test_fingerprints_follow_their_definition(spark):
 
 def test_the_code_covers_and_halves_two_bits_apart_always_share_an_anchor(spark):
     flips = [sum(1 << bit for bit in bits) for weight in range(3) for bits in combinations(range(32), weight)]
-    pairs = spark.range(32).select(F.expr("shiftleft(1L, int(id)) ^ 123456789 as half"), F.explode(F.lit(flips)).alias("flip"))
+    one_of_each_syndrome = spark.range(32).selectExpr("shiftleft(1L, int(id)) ^ 123456789 as half")
+    pairs = one_of_each_syndrome.withColumn("flip", F.explode(F.lit(flips)))
     half = F.col("half")
     meet = F.arrays_overlap(simhash._anchors(half, 2), simhash._anchors(half.bitwiseXOR(F.col("flip")), 2))
     assert pairs.where(~meet | (F.size(simhash._anchors(half, 1)) == 0)).isEmpty()
@@ -63,7 +64,8 @@ def test_the_report_equals_comparing_all_sample_documents(spark, sample_dir):
     docs = pq.read_table(sample_dir / "documents.parquet").sort_by("doc_id").to_pydict()
     prints = [plain_fingerprint(text) for text in docs["text"]]
     groups = [docs["doc_id"][lowest] for lowest in lowest_reachable(prints, 4)]
-    assert rows(near_duplicates(spark, str(sample_dir))) == list(zip(docs["doc_id"], map("{:016x}".format, prints), groups))
+    expected = list(zip(docs["doc_id"], map("{:016x}".format, prints), groups))
+    assert rows(near_duplicates(spark, str(sample_dir))) == expected
 
 
 def test_odd_rows_are_grouped_and_one_row_of_each_group_stays(odd_docs):

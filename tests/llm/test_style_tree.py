@@ -17,8 +17,8 @@ SINGLE_PAGES = {
     "<header>h</header><nav>n</nav><main><article><header><h1>T</h1></header><p>x</article></main><footer>f": "T\n\nx",
     '<article><p>x<div class="ad-slot">a</div>y<aside>s</aside><form>f</form><section id="comments"><p>c': "x\n\ny",
     '<div class="cookieNotice">c</div><div role="navigation">n</div><p hidden>h<p>x <button>b</button>': "x",
-    '<form><div class="page sidebar-left"><h1>T</h1><p>the text</p><div class="sidebar">s</div></div></form>': "T\n\nthe text",
-    '<div><a href="/1">one</a> <a href="/2">two</a></div><div>text with a <a href="/3">link</a></div>': "text with a link",
+    '<form><div class="page sidebar-left"><h1>T</h1><p>the text</p><div class="sidebar">s</form>': "T\n\nthe text",
+    '<div><a href=/1>one</a> <a href=/2>two</a></div><div>text with a <a href=/3>link</a></div>': "text with a link",
     '<article class="tag-social"><pre><span class="comment"># why</span></pre><table><tr><td>1<td>2': "# why\n\n1\n\n2",
     "</div></p><svg/><p>x<p>cut <a href='": "x\n\ncut",
     "<div>" * 20_000 + "deep": "deep",
@@ -46,11 +46,12 @@ def article(number: int) -> list[str]:
 def unmarked_page(number: int) -> str:
     """Nothing but repetition tells the template from the article."""
     paragraphs = "".join(f"<p>{text}</p>" for text in article(number))
-    return f"<div>Welcome to our site</div><div><div>{paragraphs}</div><div>{prose(number % 2, 80)}</div></div><div>Imprint</div>"
+    columns = f"<div>{paragraphs}</div><div>{prose(number % 2, 80)}</div>"
+    return f"<div>Welcome to our site</div><div>{columns}</div><div>Imprint</div>"
 
 
 def test_a_page_by_itself_is_cleaned_by_its_markup(spark):
-    pages = pages_of(spark, [(f"http://host{n}.example/" if n % 2 else None, page) for n, page in enumerate(SINGLE_PAGES)])
+    pages = pages_of(spark, [(f"http://{n}.example/" if n % 2 else None, page) for n, page in enumerate(SINGLE_PAGES)])
     assert texts(extract_main_text(pages)) == list(SINGLE_PAGES.values())
 
 
@@ -91,6 +92,7 @@ def test_the_sample_pages_give_exactly_their_articles(spark, sample_dir):
     expected = []
     for page in pq.read_table(sample_dir / "pages.parquet").to_pylist():
         blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", page["html"])[1])
-        text = "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", " ", block)).split()) for block in blocks)))
+        words = (html.unescape(re.sub("<.*?>", " ", block)).split() for block in blocks)
+        text = "\n\n".join(map(" ".join, filter(None, words)))
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert rows(page_articles(spark, str(sample_dir))) == sorted(expected)
