@@ -86,9 +86,9 @@ class Json:
 
     def texts(self, key: str) -> Column:
         """The object at ``key`` of the root as a map to the text of each member, however large it is; else null."""
-        read = F.array(self[key].cast("map<string, string>"))
+        read, again = F.array(self[key].cast("map<string, string>")), _map_at(self.column, key)
         # An object that was too much for a variant has been left empty.
-        return F.transform(read, lambda found: F.when(F.size(found) == 0, _map_at(self.column, key)).otherwise(found))[0]
+        return F.transform(read, lambda found: F.when(F.size(found) == 0, again).otherwise(found))[0]
 
     def members(self, types: dict[str, str]) -> Column:
         """Many members as a struct, in one pass over the object; null if there is no object.

@@ -128,7 +128,8 @@ def apply_requests(
     changed = stories.where(F.size(changes) > 0).withColumn("status", final.otherwise(DISABLED))
 
     holders = stories.selectExpr("company_id", "token_user_id as user_id", "listed_at as moment").dropna()
-    revoked = disconnects.join(_first(holders, ["company_id", "user_id"], "since"), "company_id").where("since < moment")
+    users = _first(holders, ["company_id", "user_id"], "since")
+    revoked = disconnects.join(users, "company_id").where("since < moment")
     return Lifecycle(
         outcomes,
         changed.select(*marketplace.columns),

@@ -86,7 +86,7 @@ def finish_jobs(
     upsert: Rows | None = None,
     cursors: Mapping[str, int] | None = None,
 ) -> DataFrame:
-    """Commit the result of each job, given the batches that were ``sent``, with further changes. Returns the results."""
+    """Commit and return the result of each job, given the batches that were ``sent``, with further changes."""
     upsert = upsert or {}
     results = workspace.store.stage("job_results", delivery.job_results(checked, sent))
     failed = results.frame.where(F.col("status") == FAILED).selectExpr("job_id", "outcome as reason")

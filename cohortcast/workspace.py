@@ -61,7 +61,7 @@ class Workspace:
     def of(
         cls, spark: SparkSession, source: "Source", stage: str | None = None, run_time: datetime | None = None
     ) -> "Workspace":
-        """The workspace, or a trial run with fresh state over a folder of tables; if given, with this stage and time."""
+        """The workspace, or a trial run with fresh state over a folder of tables, with any stage and time given."""
         workspace = copy(source) if isinstance(source, Workspace) else cls(spark, source, run_time=TRIAL_RUN_TIME)
         workspace.stage, workspace._run_time = stage or workspace.stage, run_time or workspace._run_time
         return workspace

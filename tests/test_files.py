@@ -113,7 +113,8 @@ def test_only_wanted_files_are_read_however_many_they_are_and_whatever_lies_arou
     put(tmp_path / "event_revision=1" / "empty", b"")
     asked = [(1, name) for name in (*names, "ok.json", "empty", "../event_revision=2/ok.json", "old")]
     wanted = spark.createDataFrame(asked, "event_revision long, file_name string")
-    found = read_subscription_files(spark, str(tmp_path), wanted.union(spark.range(absent).selectExpr("2", "string(id)")))
+    wanted = wanted.union(spark.range(absent).selectExpr("2", "string(id)"))
+    found = read_subscription_files(spark, str(tmp_path), wanted)
     assert rows(found.rows) == [(1, name, 0, f"1/{name}") for name in sorted(names)]
     assert rows(found.failures.groupBy("event_revision", "failure").count()) == [
         (1, "missing_file", 1),

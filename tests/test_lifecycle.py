@@ -52,14 +52,16 @@ def add_platform(deployment) -> None:
 def test_random_requests_over_two_runs(deployment):
     draw = random.Random(3)
     statuses, tokens = [*KNOWN, "disabled", "disabled", "paused", None], ["aa", "aa", "bb", "ee", None]
-    profiles = {f"p{n}": {"company": n % 40, "status": draw.choice(statuses), "token": draw.choice(tokens)} for n in range(120)}
+    profiles, listed, stored = {}, [], []
+    for number in range(120):
+        key, company, status, token = f"p{number}", number % 40, draw.choice(statuses), draw.choice(tokens)
+        profiles[key] = {"company": company, "status": status, "token": token}
+        listed.append({"object_id": key, "kind": "profile", "company_id": company, "status": status})
+        if token:
+            stored.append(stored_profile(profile_id=key, company_id=company, token_encrypted=bytes.fromhex(token)))
     add_platform(deployment)
-    deployment.add(
-        "api_objects",
-        *({"object_id": key, "kind": "profile", "company_id": p["company"], "status": p["status"]} for key, p in profiles.items()),
-    )
-    stored = [(key, p["company"], bytes.fromhex(p["token"])) for key, p in profiles.items() if p["token"]]
-    deployment.add("stored_profiles", *(stored_profile(profile_id=k, company_id=c, token_encrypted=t) for k, c, t in stored))
+    deployment.add("api_objects", *listed)
+    deployment.add("stored_profiles", *stored)
 
     expected, revoked = [], []
     for run in range(2):

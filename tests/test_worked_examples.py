@@ -16,7 +16,6 @@ from tests.support import (
     PROFILE,
     START,
     SUBSCRIPTION,
-    SUBSCRIPTION_KEY,
     Deployment,
     at,
     command,
