@@ -15,7 +15,7 @@ _BANDS = 32
 _BAND_HASHES = 4
 _HASHES = _BANDS * _BAND_HASHES
 
-# One row of a task pairs up two blocks of so many holders.
+# No more holders of a key than about this many are ever gathered in one place.
 _BLOCK = 512
 
 
@@ -23,31 +23,36 @@ def _with_usable_email(members: DataFrame) -> DataFrame:
     return evaluate_once(members, "person", usable("email")).where("person is not null")
 
 
+def _block_pairs(holdings: DataFrame, key: str) -> DataFrame:
+    """The holders of each key as pairs of blocks, ``low`` and ``high``. Most keys have one, paired with itself."""
+    holders = F.sort_array(F.collect_list("audience_id")).alias("low")
+    crowded = materialize(holdings.groupBy(key).agg(F.ceil(F.count("*") / _BLOCK).alias("blocks")).where("blocks > 1"))
+    whole = holdings.join(crowded, key, "left_anti").groupBy(key).agg(holders).where("size(low) > 1")
+    block = F.pmod(F.xxhash64("audience_id"), "blocks").alias("block")
+    blocks = materialize(holdings.join(crowded, key).groupBy(key, "blocks", block).agg(holders))
+    asking = blocks.selectExpr(key, "low", "explode(sequence(block, blocks - 1)) as block")
+    paired = asking.join(blocks.selectExpr(key, "block", "low as high"), [key, "block"])
+    return whole.selectExpr("low", "low as high").union(paired.select("low", "high"))
+
+
 def shared_keys(holdings: DataFrame, key: str) -> DataFrame:
-    """For every two audiences that hold a common ``key``: the number of keys they have ``shared``.
+    """For distinct ``holdings``, every two audiences that hold a common ``key``, with the number they have ``shared``.
 
     Keys are not paired up one by one. Those with the same holders, such as all e-mails of a file that
-    went to several audiences, are first counted as one weighted circle. A large circle is cut into
-    blocks, each two blocks go to some task, and their pairs are summed up before they are shuffled. A
-    circle of n audiences stands for n(n-1)/2 rows of the result, so its list is small beside the result.
+    went to several audiences, are first counted as one. The holders of a crowded key are dealt into
+    blocks of bounded size, each two blocks go to some task, and pairs are summed before they are shuffled.
     """
-    circles = (
-        holdings.groupBy(key)
-        .agg(F.sort_array(F.collect_set("audience_id")).alias("circle"))
-        .where("size(circle) > 1")
-        .groupBy("circle")
-        .agg(F.count("*").alias("keys"))
-    )
     tasks = int(holdings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        circles.selectExpr("*", f"explode(sequence(1, size(circle), {_BLOCK})) as first")
-        .selectExpr("*", f"explode(sequence(first, size(circle), {_BLOCK})) as second")
-        .selectExpr("keys", f"slice(circle, first, {_BLOCK}) as low", f"slice(circle, second, {_BLOCK}) as high")
+        _block_pairs(holdings, key)
+        .groupBy("low", "high")
+        .agg(F.count("*").alias("keys"))
         .repartition(tasks, "low", "high")
-        .selectExpr("keys", "high", "explode(low) as audience_a")
-        .selectExpr("keys", "audience_a", "explode(high) as audience_b")
-        .where("audience_a < audience_b")
-        .groupBy("audience_a", "audience_b")
+        .withColumn("with_itself", F.col("low") == F.col("high"))
+        .selectExpr("keys", "with_itself", "high", "explode(low) as one")
+        .selectExpr("keys", "with_itself", "one", "explode(high) as other")
+        .where("one < other or not with_itself")
+        .groupBy(F.least("one", "other").alias("audience_a"), F.greatest("one", "other").alias("audience_b"))
         .agg(F.sum("keys").alias("shared"))
     )
 

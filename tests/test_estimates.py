@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from cohortcast import Workspace
+from cohortcast.operators import overlap
 from cohortcast.plans import audiences
 from cohortcast.plans.reports import delivery_failure_model, delivery_latency_quantiles
 from tests.support import command, delivery_event, device_line, lines, rows, settings, sha, sql_result, uid
@@ -59,7 +60,8 @@ def test_reach_estimates_ignore_repeats_and_order_and_need_only_the_sketches(dep
     assert merged == [("audience", "once", 20_001, once[3], 1), other, twice, ("total", "", 75_001, total[3], 1)]
 
 
-def test_overlap_and_similarity_when_one_person_is_in_every_audience(deployment):
+def test_overlap_and_similarity_when_one_person_is_in_every_audience(deployment, monkeypatch):
+    monkeypatch.setattr(overlap, "_BLOCK", 16)
     people = {f"a{n:02}": ["everywhere", *range(5 * n, 5 * n + 100)] for n in range(70)}
     add_audiences(deployment, people | {"copy": people["a00"] * 2, "loner": ["everywhere", "nowhere else"]})
     exact = {
