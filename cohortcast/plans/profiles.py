@@ -9,17 +9,13 @@ from pyspark.sql import functions as F
 from cohortcast.operators import lifecycle, profiles, requests
 from cohortcast.operators.accounts import objects_of
 from cohortcast.sources.scratch import materialize
-from cohortcast.sources.state import overlay
 from cohortcast.workspace import Source, Workspace
 
 _STATUS_CHANGE = ["request_id", "profile_id", "outcome", "old_status", "new_status"]
 
 
 def _marketplace(workspace: Workspace) -> DataFrame:
-    """The marketplace's profiles, with the changes that earlier jobs have made."""
-    objects, changed = workspace.tables("api_objects", "marketplace_profiles")
-    given = profiles.marketplace_profiles(objects)
-    return given if changed is None else overlay(given, changed, ["profile_id"])
+    return workspace.table("marketplace_profiles")
 
 
 def _stored(workspace: Workspace) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortcast.operators.commands import Commands
 from cohortcast.operators.logs import MAIN_STAGE
+from cohortcast.operators.profiles import marketplace_profiles
 from cohortcast.session import configure
 from cohortcast.sources.delivery_files import read_dataset_files, read_subscription_files
 from cohortcast.sources.filesystem import FileSystem
@@ -139,6 +140,8 @@ class Workspace:
     def _seed(self, name: str) -> DataFrame | None:
         if name == "job_queue":
             return self.input(name).selectExpr("*", "job_id as input_id")
+        if name == "marketplace_profiles":
+            return marketplace_profiles(self.input("api_objects"))
         return self.input(name) if name in SCHEMAS else None
 
 
