@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 from cohortcast.functions.barriers import evaluate_once
 
 _UNLIMITED = str(2**31 - 1)
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxNumLen": _UNLIMITED}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNumLen": _UNLIMITED,
+    "maxStringLen": _UNLIMITED,
+}
 # Variants are built by recursion and keep the parser's limit of 1,000 levels. Other types need none.
 _ANY_DEPTH = _STRICT | {"maxNestingDepth": _UNLIMITED}
 # No shorter text can be too deep, have too long a key, or be too large for a variant.
@@ -27,7 +32,7 @@ _END_MARK = secrets.token_hex(8)
 
 _STRING = r'"(?:[^"\\]++|\\(?s:.))*+"?+'
 _CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
-_LONG_KEY_OR_STRING = rf'("{_CHARACTER}{{10000}}+){_CHARACTER}*+("\s*+:)|({_STRING})'
+_LONG_KEY_OR_STRING = rf'("(?![^"\\]{{0,10000}}+"){_CHARACTER}{{10000}}+){_CHARACTER}*+("\s*+:)|({_STRING})'
 _BRACKET_OR_REST = rf'[\[\]{{}}]|(?:{_STRING}|[^\[\]{{}}"]++)++'
 _STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
 _PLAIN_INTEGER = r"\A-?(?:0|[1-9]\d*)\z"
