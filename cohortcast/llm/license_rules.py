@@ -137,7 +137,7 @@ proprietary | strictly prohibited | unauthori[sz]ed (?:copying|reproduction) (?:
 _NAMES = """
 mit-0 | mit attribution | mit no attribution(?: {L})?
 mit | mit license | mit license
-mit | mit licence/licensed/licenced/lizenz | mit (?:licence|licen[cs]ed|lizenz)
+mit | mit licence/licensed/licenced/lizenz | mit (?:licence|licen[cs]ed)|(?:der|unter) mit lizenz
 mit | mit license/licence/licencia/licenza | (?:{L}|licencia|licenza) mit
 mit | mit under | {UNDER}mit(?: x11)?(?: style)?
 mit | expat | expat {L}

@@ -22,8 +22,9 @@ NOTICES = {
     "BSD 3-Clause License or MPL 2.0": ["bsd-3-clause", "mpl-2.0"],
     "This is not licensed under the GPL, but under the ISC license": ["isc"],
     "distributed under the Acme Fair Use License": ["other"],
+    "Sous licence MIT. Steht unter der MIT-Lizenz.": ["mit", "mit"],
     "Tous droits réservés": ["all-rights-reserved"],
-    "Er kam mit einer Lizenz; submit license plates; permit licensed drivers": [],
+    "Er kam mit Lizenz; submit license plates; permit licensed drivers": [],
 }
 
 
@@ -103,7 +104,7 @@ def test_odd_rows_clashing_columns_and_empty_tables(odd_docs, no_docs):
 
 
 def test_the_report_keeps_overruled_base_phrases_and_needs_neither_python_nor_a_shuffle(spark, tmp_path):
-    texts = ["É Lesser GENERAL public\nlicense, MIT_license", "mİt license; émit license; mit licenses", None]
+    texts = ["É Lesser GENERAL public\nlicense, MIT_license", "mit licenses; mİt license; émit license", None]
     numbered(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     report = license_labels(spark, str(tmp_path))
     assert not re.search("Python|Arrow|Exchange", physical_plan(report))
