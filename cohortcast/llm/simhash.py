@@ -215,4 +215,6 @@ def drop_near_duplicates(
     groups = fingerprint_groups(prints.groupBy("fingerprint").agg(F.min("row").alias("first")), max_distance)
     key = unused_name(docs, "row")
     kept = groups.select(F.col("first").alias(key)).distinct()
-    return docs.withColumn(key, row).join(splittable(kept), key, "left_semi").dropDuplicates([key]).drop(key)
+    # Repeated rows collapse ahead of the shuffle. With keys of the very same type it serves the join too.
+    keyed = docs.withColumn(key, row.cast(kept.schema[key].dataType))
+    return keyed.dropDuplicates([key]).join(kept, key, "left_semi").drop(key)
