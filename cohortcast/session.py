@@ -17,6 +17,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Blocks and batches are megabytes each, and Spark does not account for the groups it holds open.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16",
+    # A Python worker holds a batch several times over, outside the memory that Spark manages.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Most of what is written is hexadecimal text, which Snappy cannot compress.
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
