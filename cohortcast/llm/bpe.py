@@ -30,6 +30,8 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 # English endings that are words of their own after an apostrophe.
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
+_IDS = pa.list_(pa.int32())
+_ROUND_TRIP = pa.struct({"ids": _IDS, "decoded": pa.string()})
 _NO_TOKEN = -1
 _NEVER = 1 << 30
 # Words move through the array code in lockstep, so longer ones than this would hold up all others.
@@ -277,7 +279,7 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
 
     No special token is added, but one that the text spells out gets its id.
     """
-    return text_function(vocabulary.encode, pa.list_(pa.int32()), _CHUNK_BYTES)(text)
+    return text_function(vocabulary.encode, _IDS, _CHUNK_BYTES)(text)
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -291,3 +293,13 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
         return pa.concat_arrays([vocabulary.decode(sequences[part]) for part in portions(sizes, _CHUNK_BYTES // 8)])
 
     return F.arrow_udf(in_chunks, "string")(ids)
+
+
+def encode_and_decode(text: Column | str, vocabulary: Vocabulary) -> Column:
+    """A struct of a text's ``ids`` and the text ``decoded`` from them, made by one Python worker instead of two."""
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = vocabulary.encode(texts)
+        return pa.StructArray.from_arrays([ids, vocabulary.decode(ids)], type=_ROUND_TRIP)
+
+    return text_function(there_and_back, _ROUND_TRIP, _CHUNK_BYTES)(text)

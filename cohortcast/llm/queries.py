@@ -75,13 +75,12 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trips(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its token ids and of the text that they decode to."""
-    vocabulary = bpe.Vocabulary.load(vocabulary_path)
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", bpe.encode("text", vocabulary).alias("ids"))
-    return encoded.select(
+    both = bpe.encode_and_decode("text", bpe.Vocabulary.load(vocabulary_path)).alias("both")
+    return read_table(spark, data_dir, "documents").select("doc_id", both).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
+        F.size("both.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("both.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("both.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -105,7 +105,10 @@ def text_function(
 
     def in_chunks(texts: pa.Array) -> pa.Array:
         sizes = pc.binary_length(texts).to_numpy()
-        return pa.concat_arrays([work(texts[part]) for part in portions(sizes, chunk_bytes)])
+        result = pa.concat_arrays([work(texts[part]) for part in portions(sizes, chunk_bytes)])
+        # Spark keeps the worker for later tasks, and Arrow would keep all the memory that it ever used.
+        pa.default_memory_pool().release_unused()
+        return result
 
     function = F.arrow_udf(in_chunks, from_arrow_type(returns)).asNondeterministic()
     return lambda text: function(whole_text(text))
