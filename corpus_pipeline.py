@@ -47,10 +47,12 @@ def redact_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def tokenize_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ``ids``, and whether they decode to its text again. A null or empty text has no tokens."""
     configure(spark)
-    vocabulary = bpe.Vocabulary.load()
-    encoded = docs.select("doc_id", "lang", "source", "text", bpe.encode("text", vocabulary).alias("ids"))
-    round_trip = bpe.decode("ids", vocabulary) == F.coalesce("text", F.lit(""))
-    return encoded.withColumns({"n_tokens": F.size("ids").cast("long"), "round_trip": round_trip}).drop("text")
+    both = bpe.encode_and_decode("text", bpe.Vocabulary.load())
+    return docs.withColumn("both", both).select(
+        *("doc_id", "lang", "source", "both.ids"),
+        F.size("both.ids").cast("long").alias("n_tokens"),
+        (F.col("both.decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"),
+    )
 
 
 STAGES = [
