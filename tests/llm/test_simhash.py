@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from cohortcast.llm import simhash
 from cohortcast.llm.queries import near_duplicates
 from cohortcast.llm.simhash import drop_near_duplicates, fingerprint, fingerprint_groups, near_duplicate_groups
+from cohortcast.session import configure
 from tests.llm.support import in_order, numbered, prose, with_clashes
 from tests.support import rows
 
@@ -75,5 +77,13 @@ def test_odd_rows_are_grouped_and_one_row_of_each_group_stays(odd_docs):
     assert rows(drop_near_duplicates(docs)) == rows(docs.where("doc_id is null or doc_id not in (2, 3)").distinct())
 
 
+def test_texts_are_shuffled_once_when_the_kept_rows_are_too_many_to_broadcast(spark, capsys):
+    session = configure(spark.newSession())
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    drop_near_duplicates(session.range(4).selectExpr("id as doc_id", "string(id) as text")).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert sum("first#" in columns or "text#" in columns for columns in shuffled) == 1
+
+
 def test_an_empty_table(no_docs):
     assert near_duplicate_groups(no_docs).collect() == drop_near_duplicates(no_docs).collect() == []
