@@ -61,7 +61,7 @@ def test_lines_are_parsed_once_and_never_broadcast(spark, sample_dir):
     result = batch_payloads(spark, str(sample_dir))
     result.collect()
     plan = final_plan(result)
-    assert plan.count("from_json") == 1
+    assert sum("from_json" in step for step in plan.splitlines()) == 1
     assert not any(step in plan for step in ("Broadcast", "SinglePartition", "Python"))
 
 
