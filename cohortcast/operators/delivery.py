@@ -1,5 +1,8 @@
 """From checked jobs to upload payloads, and from payloads to the result of each job and file."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from cohortcast.operators.skew import splittable
 FILE_KEYS = {SUBSCRIPTION: SUBSCRIPTION_FILE, DATASET: DATASET_FILE}
 SENT_COUNTS = ["batch_count", "member_count", "email_count", "maid_count"]
 _JOB = ["job_id", "event_revision", *DATASET_FILE]
+_KEY_SLICES = 64
 
 
 def has_passed(kind: str) -> Column:
@@ -27,6 +31,19 @@ def wanted_files(checked: DataFrame, kind: str) -> DataFrame:
     return checked.where(has_passed(kind)).select(*FILE_KEYS[kind])
 
 
+def outside_gaps(files: DataFrame, key: str, low: int, high: int) -> Column:
+    """A filter that passes every integer ``key`` of ``files``, from ``low`` to ``high``, but no wide gap between them.
+
+    The span is cut into a fixed number of slices, so the filter stays small however many files there are.
+    """
+    width, ranges = (high - low) // _KEY_SLICES + 1, []
+    for _, first, last in sorted(files.groupBy(F.expr(f"{key} div {width}")).agg(F.min(key), F.max(key)).collect()):
+        if ranges and first - ranges[-1][1] <= width:
+            first = ranges.pop()[0]
+        ranges.append((first, last))
+    return reduce(or_, (F.col(key).between(first, last) for first, last in ranges))
+
+
 def job_payloads(
     checked: DataFrame, lines: DataFrame | None, rows: DataFrame | None, *carried: str, batch_size: int = BATCH_SIZE
 ) -> DataFrame:

@@ -54,7 +54,7 @@ def open_files(
     """The jobs, the lines and the rows for a delivery. A job whose file cannot be read has now failed.
 
     Content is limited to the ranges of the passed jobs' file keys. Those filters reach the scan, so a small
-    increment reads little however large the tables are.
+    increment reads little however large the tables are, even if it has a retry of an old file among new ones.
     """
     extents = {
         f"{kind}_{name}_{end.__name__}": end(F.when(delivery.has_passed(kind), F.col(name)))
@@ -65,10 +65,13 @@ def open_files(
     checked, ends = materialize_measured(checked, **extents)
     readers, content = {SUBSCRIPTION: workspace.subscription_files, DATASET: workspace.dataset_files}, {}
     for kind in kinds:
-        content[kind], failures = readers[kind](delivery.wanted_files(checked, kind))
+        wanted = delivery.wanted_files(checked, kind)
+        content[kind], failures = readers[kind](wanted)
         for name in delivery.FILE_KEYS[kind]:
-            low, high = (F.lit(ends[f"{kind}_{name}_{end}"]) for end in ("min", "max"))
-            content[kind] = content[kind].where(F.col(name).between(low, high))
+            low, high = (ends[f"{kind}_{name}_{end}"] for end in ("min", "max"))
+            content[kind] = content[kind].where(F.col(name).between(F.lit(low), F.lit(high)))
+            if name == delivery.FILE_KEYS[kind][0] and low != high:
+                content[kind] = content[kind].where(delivery.outside_gaps(wanted, name, low, high))
         if failures is not None:
             checked = materialize(delivery.fail_jobs(checked, failures, delivery.FILE_KEYS[kind]))
     return checked, content.get(SUBSCRIPTION), content.get(DATASET)

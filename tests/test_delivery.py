@@ -2,10 +2,11 @@ import json
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortcast import Workspace
 from cohortcast.operators import batches
-from cohortcast.operators.delivery import job_payloads
+from cohortcast.operators.delivery import job_payloads, outside_gaps
 from cohortcast.plans.delivery import BOTH_KINDS, dataset_delivery, open_files, queue_drain, subscription_delivery
 from cohortcast.plans.queue import check_queue, queue_metrics_export
 from cohortcast.plans.retries import retry_whole_deliveries, retry_with_snapshot_ids
@@ -153,6 +154,30 @@ def test_the_scans_for_single_jobs_are_filtered_by_their_keys(queued, capsys):
         assert all(f"{test}ThanOrEqual({name},{key[name]})" in pushed for name in key for test in ("Greater", "Less"))
 
 
+def test_the_scan_skips_what_lies_between_an_old_job_and_a_new_one(queued, capsys):
+    workspace = queued.open()
+    old = materialize(check_queue(workspace).where("job_id = 10"))
+    _, content, _ = open_files(workspace, old.union(old.withColumn("event_revision", F.lit(2**40))), BOTH_KINDS)
+    content.explain("formatted")
+    (pushed,) = re.findall("PushedFilters: .*", capsys.readouterr().out)
+    assert f"LessThanOrEqual(event_revision,1)),And(GreaterThanOrEqual(event_revision,{2**40})" in pushed
+    assert set(rows(content, "event_revision", "file_name")) == {(1, "a")}
+
+
+@pytest.mark.parametrize(
+    "wanted, skipped",
+    [
+        ([3, 4, 5000, 9998, 9999], [5, 4999, 5001, 9997]),
+        ([-(2**63), -1, 1, 2**63 - 1], [-(2**62), 2**62]),
+        (list(range(0, 100_000, 7)), []),
+    ],
+)
+def test_leaving_out_gaps_loses_no_wanted_key(spark, wanted, skipped):
+    keys = spark.createDataFrame([(key, key not in skipped) for key in wanted + skipped], "key long, wanted boolean")
+    passed = keys.where(outside_gaps(keys.where("wanted"), "key", wanted[0], wanted[-1]))
+    assert sorted(key for (key,) in rows(passed, "key")) == wanted
+
+
 def test_a_finished_job_writes_one_row_of_state_and_rewrites_neither_queue_nor_commands(spark, queued):
     queued.run(dataset_delivery)
     (table,) = (queued.folder / "state" / "tables").iterdir()
