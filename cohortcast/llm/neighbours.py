@@ -5,26 +5,29 @@ graph with itself to list every node's neighbours of neighbours, measures those,
 Only paths with a link that is new since the step before are followed, so steps get cheaper, and they
 end when few links change.
 
-Vectors are dealt by hash into shards of bounded size, each with a graph of its own. So the joins move
-small integers instead of vectors, no cluster or hub can outgrow a task, and recall does not fall as the
-table grows. The price is that every query searches every shard.
+The space is cut into cells (see ``cells``), and a crowded cell is dealt by hash into several shards.
+Each shard has a bounded size and a graph of its own. So the joins move small integers instead of
+vectors, no cluster or hub can outgrow a task, and recall does not fall as the table grows. A query
+searches only the shards of its nearest cells.
 
 The defaults reach a recall above 0.95 on the hardest kind of input, random vectors of 64 dimensions,
-where a search has to measure about half of a shard. Real embeddings have structure for the graph to
-follow: raise ``shard_rows`` for them as far as recall allows, since a search costs about the same in a
-larger shard.
+where a query has to visit most cells and to measure about half of each shard. Real embeddings have
+structure for the cells and the graph to follow: raise ``shard_rows`` for them as far as recall allows,
+since a search costs about the same in a larger shard.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortcast.llm.cells import Cells, as_matrix
 from cohortcast.llm.ragged import as_lists, offsets_of, owners, places
-from cohortcast.sources.scratch import materialize
+from cohortcast.sources.scratch import materialize, materialize_measured
 
+_CELL = ["length", "cell"]
 _NODE = ["shard", "node"]
 _GRAPH = "shard long, node int, neighbours array<int>, fresh array<int>"
 _FOUND = "query_id long, ids array<long>, score double"
@@ -40,10 +43,6 @@ def _usable(frame: DataFrame, vec_id: str, vector: str) -> DataFrame:
     return named.where(finite & F.exists("vector", lambda value: value != 0))
 
 
-def _vectors(table: pa.Table) -> np.ndarray:
-    return table["vector"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(table), -1)
-
-
 def _padded(lists: pa.ChunkedArray) -> np.ndarray:
     """Lists of nodes as the rows of a matrix."""
     lists = lists.combine_chunks()
@@ -61,7 +60,7 @@ def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _keep_nearest(offers: pa.Table, points: pa.Table, degree: int) -> pa.Table:
     """For each node of a shard, the nearest of its ``neighbours`` and ``candidates``, and which of them are new."""
-    vectors, nodes = _vectors(points.sort_by("node")), offers["node"].to_numpy()
+    vectors, nodes = as_matrix(points.sort_by("node")["vector"]), offers["node"].to_numpy()
     vectors -= np.median(vectors, axis=0)
     half_norms = np.append(np.square(vectors).sum(axis=1) / 2, np.inf)
     known = _padded(offers["neighbours"])
@@ -153,27 +152,54 @@ def _search_shard(queries: pa.Table, shard: pa.Table, k: int, beam: int) -> pa.T
     found = [pa.schema({"query_id": pa.int64(), "ids": shard["ids"].type, "score": pa.float64()}).empty_table()]
     if len(queries) and len(shard):
         shard = shard.sort_by("node").combine_chunks()
-        vectors, links = _vectors(shard), _padded(shard["around"])
+        vectors, links = as_matrix(shard["vector"]), _padded(shard["around"])
         for start in range(0, len(queries), _QUERIES_AT_ONCE):
             block = queries.slice(start, _QUERIES_AT_ONCE)
-            nodes, distances = _walk(vectors, links, _vectors(block), max(beam, k + 1))
+            nodes, distances = _walk(vectors, links, as_matrix(block["vector"]), max(beam, k + 1))
             row, place = np.nonzero(distances <= distances[:, : k + 1].max(axis=1, keepdims=True))
             columns = [block["id"].take(row), shard["ids"].take(nodes[row, place]), np.sqrt(distances[row, place])]
             found.append(pa.table(columns, schema=found[0].schema))
     return pa.concat_tables(found)
 
 
-def _shard_of(number: Column, shards: int) -> Column:
-    """Vectors of different lengths never share a shard."""
-    return F.size("vector").cast("long") * shards + number
+def _different(usable: DataFrame, max_k: int) -> DataFrame:
+    """Each ``vector`` once, with the ``ids`` of its copies."""
+    # Ties go to the lower id, so no search can return a later copy of a vector than these.
+    copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    firsts = usable.distinct().withColumn("copy", copy).where(F.col("copy") <= max_k + 1)
+    return firsts.groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+
+
+def _descend(points: DataFrame, degree: int, max_steps: int, min_change: float) -> DataFrame:
+    """NN-descent in all shards at once: each node with its ``neighbours``."""
+    drawn = F.transform(F.sequence(F.lit(1), F.lit(degree)), lambda draw: F.pmod(F.xxhash64("node", draw), "size"))
+    drawn = F.array_distinct(drawn.cast("array<int>"))
+    graph = points.select(*_NODE, drawn.alias("neighbours"), drawn.alias("fresh"))
+    for _ in range(max_steps):
+        offers = _two_steps_away(materialize(_both_ways(graph, (degree + 1) // 2)))
+        together = offers.groupBy("shard").cogroup(points.select(*_NODE, "vector").groupBy("shard"))
+        graph, links = materialize_measured(
+            together.applyInArrow(lambda left, right: _keep_nearest(left, right, degree), _GRAPH),
+            fresh=F.sum(F.size("fresh")),
+            total=F.sum(F.size("neighbours")),
+        )
+        if not links["total"] or links["fresh"] < min_change * links["total"]:
+            break
+    return graph
 
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """An index. Each row of ``nodes`` is a different ``vector`` with its ``ids`` and the nodes ``around`` it."""
+    """An index. Each row of ``nodes`` is a different ``vector`` with its ``ids`` and the nodes ``around`` it.
+
+    ``layout`` has the ``rows`` and the number of ``shards`` of each of the ``cells``, and ``probes`` is
+    the number of cells that a query visits.
+    """
 
     nodes: DataFrame
-    shards: int
+    cells: Cells
+    layout: DataFrame
+    probes: int
     max_k: int
 
     @classmethod
@@ -189,59 +215,75 @@ class NeighbourGraph:
         min_shards: int = 8,
         max_steps: int = 10,
         min_change: float = 0.2,
+        sample_size: int = 32_768,
+        coverage: float = 0.99,
     ) -> "NeighbourGraph":
         """Index every row, for searches of up to ``max_k`` results.
 
         Rows take no part if their id is null, or their vector is null, empty, zero or has a null or
         non-finite component. Equal vectors are one node, however many there are, and repeated rows count
         once. The descent stops after ``max_steps``, or when less than ``min_change`` of the links are new.
+
+        Only the centres of the cells are fitted to a sample, of at most ``sample_size`` vectors. Queries
+        will visit as many cells as are measured to hold ``coverage`` of their ten true neighbours.
         """
-        usable = _usable(vectors, vec_id, vector)
-        shards = max(min_shards, -(-usable.count() // shard_rows))
-        # Ties go to the lower id, so no search can return a later copy of a vector than these.
-        copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-        different = usable.distinct().withColumn("copy", copy).where(F.col("copy") <= max_k + 1).groupBy("vector")
+        different = materialize(_different(_usable(vectors, vec_id, vector), max_k))
+        # Cells come out uneven. With this much room, most of them still fit into one shard.
+        cells = Cells.fit(different, max(1, shard_rows * 4 // 5), sample_size)
+        placed = materialize(different.withColumns({"length": F.size("vector"), "cell": cells.home()}))
+        shards = F.greatest(F.ceil(F.count("*") / shard_rows), F.lit(min_shards // len(cells.centres))).cast("long")
+        layout = materialize(placed.groupBy(*_CELL).agg(F.count("*").alias("rows"), shards.alias("shards")))
         order = F.xxhash64("vector")
         points = materialize(
-            different.agg(F.sort_array(F.collect_list("id")).alias("ids"))
-            .withColumn("shard", _shard_of(F.pmod(order, F.lit(shards)), shards))
+            placed.join(layout, _CELL)
+            .withColumn("shard", F.xxhash64(*_CELL, F.pmod(order, "shards")))
             .withColumn("node", F.row_number().over(Window.partitionBy("shard").orderBy(order, "ids")) - 1)
-            .withColumn("size", F.count("*").over(Window.partitionBy("shard")))
+            .select(*_NODE, "cell", "ids", "vector", F.count("*").over(Window.partitionBy("shard")).alias("size"))
         )
-        drawn = F.transform(F.sequence(F.lit(1), F.lit(degree)), lambda draw: F.pmod(F.xxhash64("node", draw), "size"))
-        drawn = F.array_distinct(drawn.cast("array<int>"))
-        graph = points.select(*_NODE, drawn.alias("neighbours"), drawn.alias("fresh"))
-        for _ in range(max_steps):
-            offers = _two_steps_away(materialize(_both_ways(graph, (degree + 1) // 2)))
-            together = offers.groupBy("shard").cogroup(points.select(*_NODE, "vector").groupBy("shard"))
-            graph = materialize(together.applyInArrow(lambda left, right: _keep_nearest(left, right, degree), _GRAPH))
-            fresh, links = graph.agg(F.sum(F.size("fresh")), F.sum(F.size("neighbours"))).first()
-            if not links or fresh < min_change * links:
-                break
+        graph = _descend(points, degree, max_steps, min_change)
         # A ring through all nodes keeps the graph connected, however far apart its clusters lie.
         around = F.array_union("around", F.array(((F.col("node") + 1) % F.col("size")).cast("int")))
         nodes = points.join(_both_ways(graph, degree), _NODE).select(*_NODE, "ids", "vector", around.alias("around"))
-        return cls(materialize(nodes), shards, max_k)
+        return cls(materialize(nodes), cells, layout, cells.probes_needed(points, coverage), max_k)
+
+    def _visits(self, asked: DataFrame, probes: int, k: int) -> DataFrame:
+        """Each query once for every ``shard`` that it searches, which between them hold ``k`` other rows if any do."""
+        sizes = np.zeros(len(self.cells.centres), np.int64)
+        filled = self.layout.where(F.col("length") == self.cells.length).toArrow()
+        sizes[filled["cell"].to_numpy()] = filled["rows"].to_numpy()
+        return (
+            asked.withColumns({"length": F.size("vector"), "cells": self.cells.near(probes, sizes, k + 1)})
+            .select("id", "vector", "length", F.explode("cells").alias("cell"))
+            .join(self.layout, _CELL)
+            .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1)))
+            .select(F.xxhash64(*_CELL, "part").alias("shard"), "id", "vector")
+        )
 
     def search(
-        self, queries: DataFrame, query_id: str = "vec_id", vector: str = "embedding", *, k: int = 10, beam: int = 160
+        self,
+        queries: DataFrame,
+        query_id: str = "vec_id",
+        vector: str = "embedding",
+        *,
+        k: int = 10,
+        beam: int = 160,
+        probes: int | None = None,
     ) -> DataFrame:
         """The ``k`` nearest rows found for each query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
         The score is the exact Euclidean distance in double precision, and ties go to the lower id. A query
         never finds its own id, nor vectors of another length. Queries that could not be indexed find
-        nothing, and queries with the same id are answered as one. A wider ``beam`` raises recall.
+        nothing, and queries with the same id are answered as one. A wider ``beam`` raises recall, and so
+        do more ``probes`` than the index has measured, which a ``k`` far above ten may need.
         """
         if k > self.max_k:
             raise ValueError(f"the index was built for at most {self.max_k} results")
-        asked = _usable(queries, query_id, vector).distinct()
-        blocks = max(1, -(-asked.count() // _QUERIES_PER_TASK))
-        asked = (
-            asked.withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(self.shards - 1))))
-            .withColumn("block", F.pmod(F.xxhash64("id", "vector"), F.lit(blocks)).cast("int"))
-            .select(_shard_of(F.col("number"), self.shards).alias("shard"), "block", "id", "vector")
-        )
-        nodes = self.nodes.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        visits = self._visits(_usable(queries, query_id, vector).distinct(), probes or self.probes, k)
+        # A shard that many queries visit is copied, and its queries are dealt among the copies.
+        demand = materialize(visits.groupBy("shard").agg(F.ceil(F.count("*") / _QUERIES_PER_TASK).alias("blocks")))
+        asked = visits.join(demand, "shard").withColumn("block", F.pmod(F.xxhash64("id", "vector"), "blocks"))
+        copies = demand.selectExpr("shard", "explode(sequence(0L, blocks - 1)) as block")
+        nodes = self.nodes.join(copies, "shard")
         together = asked.groupBy("shard", "block").cogroup(nodes.groupBy("shard", "block"))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
         return (

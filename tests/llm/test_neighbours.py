@@ -35,6 +35,28 @@ def test_the_descent_finds_the_neighbour_graph_and_a_narrow_search_the_neighbour
     assert len(found) == len(wanted) and len(found & wanted) > 0.95 * len(wanted)
 
 
+def test_where_vectors_cluster_a_query_visits_few_cells_and_a_crowded_cell_is_split(spark):
+    random = np.random.default_rng(1)
+    centres = 10 * random.normal(size=(40, 16))
+    spread = centres[random.integers(1, 40, 4000)] + random.normal(size=(4000, 16))
+    vectors = np.vstack([spread, centres[0] + 1e-3 * random.normal(size=(2000, 16))])
+    frame = spark.createDataFrame(pa.table({"vec_id": range(len(vectors)), "embedding": vectors.tolist()}))
+    frame = frame.union(table_of(spark, [(-50, [1.0, 2.0]), (-1, [1.0, 3.0])]))
+    graph = NeighbourGraph.build(frame, shard_rows=150, sample_size=2000, degree=12)
+    assert len(graph.cells.centres) == 50 and graph.probes <= 20
+    assert graph.layout.where("shards > 1").count() and not graph.nodes.where("node > 200").count()
+    assert graph.nodes.count() == len(vectors) + 2
+
+    found = set(rows(graph.search(frame.where("vec_id % 50 = 0"), beam=30), "query_id", "vec_id"))
+    wanted = {(query, other) for query in range(0, len(vectors), 50) for other in nearest(vectors, query, 10)}
+    assert (-50, -1) in found and len(found) == len(wanted) + 1 and len(found & wanted) > 0.95 * len(wanted)
+
+    # Some cells are smaller than this, so their queries have to go on to the next.
+    assert graph.layout.where("length = 16 and rows < 100").count()
+    answers = graph.search(frame.where("vec_id % 50 = 1"), k=100, probes=1).groupBy("query_id").count()
+    assert rows(answers, "count") == [(100,)] * 120
+
+
 def test_recall_and_exact_scores_on_the_sample_table(spark, sample_dir):
     folder = sample_dir.with_name("sf0.1")
     table = pq.read_table(folder / "embeddings.parquet").sort_by("vec_id")
