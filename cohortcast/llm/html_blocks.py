@@ -72,6 +72,7 @@ class Node:
     """An element that lays out the page. Nodes at the same place on two pages of a site have the same ``key``.
 
     ``style`` is the sequence of its child elements. ``content`` holds its own blocks, links and images.
+    A ``paragraph`` is a node only because it has a name; any other node is a box.
     """
 
     key: int
@@ -79,6 +80,7 @@ class Node:
     furniture: bool = False
     suspect: bool = False
     main: bool = False
+    paragraph: bool = False
     style: list[str] = field(default_factory=list)
     content: set[str] = field(default_factory=set)
     siblings: dict[str, int] = field(default_factory=dict)
@@ -186,7 +188,7 @@ class _Builder:
         order = parent.siblings[element.label] = 0 if tag in _TEXT else parent.siblings.get(element.label, 0) + 1
         furniture = element.furniture or element.heading and not parent.main
         key = signed_hash(element.label, parent.key + order)
-        self.page.nodes.append(Node(key, parent, furniture, element.suspect, parent.main or element.main))
+        self.page.nodes.append(Node(key, parent, furniture, element.suspect, parent.main or element.main, tag in _TEXT))
         return self.page.nodes[-1]
 
     def end(self, tag: str) -> None:

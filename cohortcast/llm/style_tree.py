@@ -6,34 +6,47 @@ site repeats is template, and what varies is content, so a node gets two measure
 * *presentation*: the entropy of the ways in which its children are laid out;
 * *content*: one minus the mean entropy, across pages, of its blocks of text, links and images.
 
-Its *importance* is high if either is. A branch of a page is removed when nothing in it comes near the
-most important text of that page. Entropy cannot see furniture that differs on every page, such as
-reader comments, nor anything on a host with one page; there the authors' own markup decides.
+Its *importance* is high if either is. That alone would pass a slot that rotates through many adverts, so
+the *composite* importance also weighs how much new text a node brings: one with a twentieth of what the
+site's richest node has gets its importance to the twentieth power. A lead that never repeats loses nothing
+by that, and a slot that repeats now and then loses nearly all.
+
+A box is removed from a page when nothing in it comes near the page's best composite importance, and from
+the boxes that stay, so is text of low importance. Entropy cannot see furniture that differs on every page,
+such as reader comments, nor anything on a host with one page; there the authors' own markup decides.
 
 Merging is a grouping of hashes by node, summed before the shuffle, so a large host is no large group.
 """
 
 from collections.abc import Iterable, Mapping
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.llm.columns import unused_name
-from cohortcast.llm.html_blocks import Page, PageReader, signed_hash
+from cohortcast.llm.html_blocks import Node, Page, PageReader, signed_hash
 from cohortcast.llm.texts import whole_text
 from cohortcast.operators.skew import splittable
 from cohortcast.sources.scratch import materialize
 
-# A tree of up to so many nodes that repeat, at 16 bytes each, goes to the tasks. A larger one is joined.
+# A tree of up to so many nodes that repeat, at 24 bytes each, goes to the tasks. A larger one is joined.
 SHIPPED_NODES = 500_000
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]+)"
-_OUTLINE = "signature long, traits array<struct<node: long, role: tinyint, value: long>>"
-_TRAIT = pa.struct({"node": pa.int64(), "role": pa.int8(), "value": pa.int64()})
+_OUTLINE = "signature long, traits array<struct<node: long, role: tinyint, value: long, characters: int>>"
+_TRAIT = pa.struct({"node": pa.int64(), "role": pa.int8(), "value": pa.int64(), "characters": pa.int32()})
 _ROOT_STYLE, _STYLE, _CONTENT = range(3)
 
 
+class _Rating(NamedTuple):
+    """What the tree says of a node. One that it lacks has never repeated."""
+
+    importance: float = 1.0
+    composite: float = 1.0
+
+
 def _host(url: str) -> Column:
     return F.regexp_extract(F.lower(whole_text(url)), _HOST, 1)
 
@@ -46,10 +59,12 @@ def _read(hosts: pa.Array, htmls: pa.Array) -> Iterable[Page]:
 def _outlines(hosts: pa.Array, htmls: pa.Array) -> pa.Array:
     """What each page adds to its site's tree, and a signature that copies of the page share."""
 
-    def outline(page: Page) -> tuple[int, list[tuple[int, int, int]]]:
-        traits = {(node.key, _CONTENT, signed_hash(item)) for node in page.nodes for item in node.content}
+    def outline(page: Page) -> tuple[int, list[tuple[int, int, int, int]]]:
+        lengths = {block.text: len(block.text) for block in page.blocks}
+        items = ((node.key, item) for node in page.nodes for item in node.content)
+        traits = {(key, _CONTENT, signed_hash(item), lengths.get(item, 0)) for key, item in items}
         for node in {node.key: node for node in page.nodes}.values():
-            traits.add((node.key, _STYLE if node.parent else _ROOT_STYLE, signed_hash("|".join(node.style))))
+            traits.add((node.key, _STYLE if node.parent else _ROOT_STYLE, signed_hash("|".join(node.style)), 0))
         own = "\n".join(block.text for block in page.blocks if not block.node.furniture)
         return signed_hash(own, page.nodes[0].key), sorted(traits)
 
@@ -58,7 +73,7 @@ def _outlines(hosts: pa.Array, htmls: pa.Array) -> pa.Array:
 
 
 def site_style_trees(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """One row per ``host`` and ``node``: its ``pages``, ``presentation``, ``content`` and ``importance``.
+    """One row per ``host`` and ``node``: ``pages``, ``presentation``, ``content``, ``importance``, ``composite``.
 
     Copies of a page count once. A host needs two different pages to have a tree, and pages without a
     host belong to none. Entropies are relative to that of the host's pages.
@@ -75,7 +90,7 @@ def site_style_trees(pages: DataFrame, url: str = "url", html: str = "html") ->
     nodes = materialize(
         different.select("host", F.inline("traits"))
         .groupBy("host", "node", "role", "value")
-        .count()
+        .agg(F.count("*").alias("count"), F.max("characters").alias("characters"))
         .groupBy("host", "node")
         .agg(
             F.bool_or(F.col("role") == _ROOT_STYLE).alias("root"),
@@ -83,26 +98,49 @@ def site_style_trees(pages: DataFrame, url: str = "url", html: str = "html") ->
             F.sum(F.when(~is_content, times * F.ln(times))).alias("sameness"),
             # An item that stands once on each of n pages has the entropy ln n.
             F.avg(F.when(is_content, F.ln(times))).alias("spread"),
+            F.sum("characters").alias("new_text"),
         )
     )
-    sites = nodes.where("root and pages > 1").select("host", F.ln("pages").alias("scale"))
+    size = F.max(F.when(F.col("root"), F.col("pages")))
+    sites = nodes.groupBy("host").agg(F.ln(size).alias("scale"), (F.max("new_text") / size).alias("richest"))
     presentation = (F.ln("pages") - F.col("sameness") / F.col("pages")) / F.col("scale")
     content = 1 - F.coalesce(F.col("spread") / F.col("scale"), F.lit(1))
-    measures = {"presentation": presentation, "content": content, "importance": 1 - (1 - presentation) * (1 - content)}
+    importance = F.round(1 - (1 - presentation) * (1 - content), 6)
+    smallness = F.greatest(F.col("richest") * F.col("pages") / F.greatest("new_text", F.lit(1)), F.lit(1))
+    composite = F.pow(importance, smallness)
+    measures = {"presentation": presentation, "content": content, "importance": importance, "composite": composite}
     rounded = (F.round(measure, 6).alias(name) for name, measure in measures.items())
-    return nodes.join(sites, "host").select("host", "node", "pages", *rounded)
+    return nodes.join(splittable(sites.where("scale > 0")), "host").select("host", "node", "pages", *rounded)
+
+
+def _near_the_best(importance: Mapping[Node, float], min_ratio: float) -> set[Node]:
+    # Text that is mostly links leads elsewhere, however much it varies.
+    worth = {node: value * min(1, 2 - 2 * node.linked / node.characters) for node, value in importance.items()}
+    bar = min_ratio * max(worth.values(), default=0)
+    return {node for node, value in worth.items() if value >= bar}
 
 
-def _main_text(page: Page, importance: Mapping[int, float], min_ratio: float, trust_markup: bool) -> str:
-    """Join the blocks of the nodes that come near the best. A node that the tree lacks has never repeated."""
+def _main_text(page: Page, tree: Mapping[int, _Rating], min_ratio: float, trust_markup: bool) -> str:
+    """Join the blocks of the important nodes in the important boxes."""
     candidates = [node for node in page.nodes if node.characters and not (trust_markup and node.furniture)]
     if trust_markup and any(node.main for node in candidates):
         candidates = [node for node in candidates if node.main]
-    # Text that is mostly links leads elsewhere, however much it varies.
-    worth = {node: importance.get(node.key, 1.0) * min(1, 2 - 2 * node.linked / node.characters) for node in candidates}
-    bar = min_ratio * max(worth.values(), default=0)
-    kept = (block for block in page.blocks if block.node in worth)
-    return "\n\n".join(text for node, text, headline in kept if worth[node] >= bar or headline and node.main)
+    ratings = {node: tree.get(node.key, _Rating()) for node in candidates}
+    important = _near_the_best({node: rating.importance for node, rating in ratings.items()}, min_ratio)
+    box = {}
+    for node in page.nodes:
+        box[node] = box[node.parent] if node.paragraph else node
+    weighty = {box[node] for node in _near_the_best({node: ratings[node].composite for node in important}, min_ratio)}
+
+    def stays(node: Node, headline: bool) -> bool:
+        # A headline is short by nature.
+        return node in important and (headline or box[node] in weighty) or headline and node.main and node in ratings
+
+    return "\n\n".join(text for node, text, headline in page.blocks if stays(node, headline))
+
+
+def _ratings(nodes: Iterable[Mapping]) -> dict[int, _Rating]:
+    return {node["node"]: _Rating(node["importance"], node["composite"]) for node in nodes}
 
 
 def _with_importances(pages: DataFrame, name: str, host: Column, html: Column, repeating: DataFrame) -> DataFrame:
@@ -113,7 +151,7 @@ def _with_importances(pages: DataFrame, name: str, host: Column, html: Column, r
         pages.select(page.alias(key), F.explode(F.array_distinct(traits["node"])).alias("node"))
         .join(repeating, "node")
         .groupBy(key)
-        .agg(F.collect_set(F.struct("node", "importance")).alias(name))
+        .agg(F.collect_set(F.struct("node", *_Rating._fields)).alias(name))
     )
     return pages.withColumn(key, page).join(splittable(known), key, "left").drop(key)
 
@@ -140,20 +178,20 @@ def extract_main_text(
     without a host is judged by itself, and repeated rows stay repeated.
     """
     trees = site_style_trees(pages, url, html) if trees is None else trees
-    repeating = materialize(trees.where("importance < 1").select("node", "importance"))
+    repeating = materialize(trees.where("importance < 1").select("node", *_Rating._fields))
     host, source = _host(url), whole_text(html)
 
-    def extract(hosts: pa.Array, htmls: pa.Array, importances: Iterable[Mapping[int, float]]) -> pa.Array:
-        pairs = zip(_read(hosts, htmls), importances)
+    def extract(hosts: pa.Array, htmls: pa.Array, ratings: Iterable[Mapping[int, _Rating]]) -> pa.Array:
+        pairs = zip(_read(hosts, htmls), ratings)
         return pa.array((_main_text(*pair, min_ratio, trust_markup) for pair in pairs), pa.string())
 
     if repeating.count() <= shipped_nodes:
-        shipped = dict(zip(*repeating.toArrow().to_pydict().values()))
+        shipped = _ratings(node for batch in repeating.toArrow().to_batches() for node in batch.to_pylist())
         from_shipped = F.arrow_udf(lambda hosts, htmls: extract(hosts, htmls, [shipped] * len(hosts)), "string")
         return pages.withColumn(output, from_shipped.asNondeterministic()(host, source))
 
     def from_rows(hosts: pa.Array, htmls: pa.Array, parts: pa.Array) -> pa.Array:
-        return extract(hosts, htmls, (dict(entry.values() for entry in part.as_py() or ()) for part in parts))
+        return extract(hosts, htmls, (_ratings(part.as_py() or ()) for part in parts))
 
     name = unused_name(pages, f"{output.lower()}_tree")
     text = F.arrow_udf(from_rows, "string").asNondeterministic()(host, source, name)

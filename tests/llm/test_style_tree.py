@@ -5,6 +5,7 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cohortcast.llm.queries import page_articles
 from cohortcast.llm.style_tree import extract_main_text, site_style_trees
@@ -77,6 +78,17 @@ def test_importance_is_entropy_of_layout_and_content(spark):
     ]
 
 
+@pytest.mark.parametrize("shipped_nodes", [0, 1000])
+def test_a_slot_that_rotates_goes_while_headline_lead_and_subheading_stay(spark, shipped_nodes):
+    def parts(number: int) -> list[str]:
+        return [f"Title {number % 35}", prose(1000 + number, 8), f"Part {number % 30}", prose(2000 + number, 300)]
+
+    layout = '<div>{}</div><div><h1>{}</h1></div><div>{}</div><div><h2 class="a">{}</h2><p class="b">{}</div>'
+    pages = pages_of(spark, [("//a.example", layout.format(prose(n % 30, 8), *parts(n))) for n in range(40)])
+    extracted = extract_main_text(pages, trust_markup=False, shipped_nodes=shipped_nodes)
+    assert texts(extracted) == ["\n\n".join(parts(n)) for n in range(40)]
+
+
 def test_stored_trees_clean_a_new_page(spark):
     trees = site_style_trees(pages_of(spark, [("//a.example", unmarked_page(n)) for n in range(12)]))
     assert texts(extract_main_text(pages_of(spark, [("//a.example", unmarked_page(99))]), trees=trees)) == article(99)
@@ -88,11 +100,24 @@ def test_a_host_of_nothing_but_copies_keeps_its_text_and_an_empty_table_stays_em
     assert texts(extract_main_text(pages_of(spark, []))) == []
 
 
-def test_the_sample_pages_give_exactly_their_articles(spark, sample_dir):
+def marked_articles(folder) -> list[tuple]:
     expected = []
-    for page in pq.read_table(sample_dir / "pages.parquet").to_pylist():
+    for page in pq.read_table(folder / "pages.parquet").to_pylist():
         blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", page["html"])[1])
         words = (html.unescape(re.sub("<.*?>", " ", block)).split() for block in blocks)
         text = "\n\n".join(map(" ".join, filter(None, words)))
         expected.append((page["page_id"], page["url"], text, len(text)))
-    assert rows(page_articles(spark, str(sample_dir))) == sorted(expected)
+    return sorted(expected)
+
+
+def test_the_tree_finds_the_sample_articles_when_every_box_is_a_nameless_div(spark, sample_dir):
+    folder = sample_dir.with_name("sf0.1")
+    nameless = F.regexp_replace("html", r"<(/?)(?:article|aside|div|footer|header|main|nav|section)\b[^>]*>", "<$1div>")
+    pages = spark.read.parquet(str(folder / "pages.parquet")).withColumn("html", nameless)
+    found, expected = texts(extract_main_text(pages)), marked_articles(folder)
+    assert all(article in text for text, (_, _, article, _) in zip(found, expected, strict=True))
+    assert sum(article == text for text, (_, _, article, _) in zip(found, expected)) > 0.9 * len(expected)
+
+
+def test_the_sample_pages_give_exactly_their_articles(spark, sample_dir):
+    assert rows(page_articles(spark, str(sample_dir))) == marked_articles(sample_dir)
