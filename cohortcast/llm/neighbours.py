@@ -6,9 +6,9 @@ Only paths with a link that is new since the step before are followed, so steps
 end when few links change.
 
 The space is cut into cells (see ``cells``), and a crowded cell is dealt by hash into several shards.
-Each shard has a bounded size and a graph of its own. So the joins move small integers instead of
-vectors, no cluster or hub can outgrow a task, and recall does not fall as the table grows. A query
-searches only the shards of its nearest cells.
+Each shard has a bounded size and a graph of its own. So the joins run where a shard lies and their
+candidates are never shuffled, no cluster or hub can outgrow a task, and recall does not fall as the table
+grows. A query searches only the shards of its nearest cells.
 
 The defaults reach a recall above 0.95 on the hardest kind of input, random vectors of 64 dimensions,
 where a query has to visit most cells and to measure about half of each shard. Real embeddings have
@@ -16,11 +16,13 @@ structure for the cells and the graph to follow: raise ``shard_rows`` for them a
 since a search costs about the same in a larger shard.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortcast.llm.cells import Cells, as_matrix
@@ -79,11 +81,27 @@ def _keep_nearest(offers: pa.Table, points: pa.Table, degree: int) -> pa.Table:
     return pa.table([offers["shard"], offers["node"], *lists], [*_NODE, "neighbours", "fresh"])
 
 
+@contextmanager
+def _joins_within_shards(spark: SparkSession) -> Iterator[None]:
+    """Let joins on shard and node take inputs that are partitioned by shard alone.
+
+    Spark would shuffle those again for fear of skew, which shards of bounded size cannot have.
+    """
+    setting = "spark.sql.requireAllClusterKeysForCoPartition"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _both_ways(graph: DataFrame, width: int) -> DataFrame:
     """Give each node, as ``around``, its ``width`` nearest neighbours and as many nodes that have it nearest.
 
     ``fresh`` becomes those of them whose link is new.
     """
+    graph = graph.repartition("shard")
     links = graph.select(*_NODE, "fresh", F.posexplode("neighbours").alias("place", "other"))
     link = F.struct("place", "node", F.array_contains("fresh", F.col("other")).alias("fresh"))
     backward = (
@@ -103,19 +121,18 @@ def _both_ways(graph: DataFrame, width: int) -> DataFrame:
 
 def _two_steps_away(surroundings: DataFrame) -> DataFrame:
     """Join the graph with itself: each node with the ``candidates`` that two links reach, one of them new."""
-    first = surroundings.select("shard", F.col("node").alias("origin"), "fresh", F.explode("around").alias("node"))
-    first = first.select(*_NODE, "origin", F.array_contains("fresh", F.col("node")).alias("is_new"))
+    surroundings = surroundings.repartition("shard")
+    first = surroundings.withColumnRenamed("node", "origin").selectExpr("*", "posexplode_outer(around) as (at, node)")
+    # A node's present neighbours ride along with its first link.
+    known = F.when(F.zeroifnull("at") == 0, F.col("neighbours")).alias("known")
+    first = first.select(*_NODE, "origin", known, F.array_contains("fresh", F.col("node")).alias("is_new"))
     onward = F.when(F.col("is_new"), F.array_append("around", F.col("node"))).otherwise(F.col("fresh"))
-    paths = first.join(surroundings, _NODE).select("shard", F.col("origin").alias("node"), onward.alias("reached"))
-    # Partitioning by shard already here saves a second shuffle of the candidates on their way to the vectors.
     return (
-        paths.where("size(reached) > 0")
-        .unionByName(surroundings.select(*_NODE, "neighbours"), allowMissingColumns=True)
-        .repartition("shard")
-        .groupBy(*_NODE)
+        first.join(surroundings, _NODE, "left")
+        .groupBy("shard", F.col("origin").alias("node"))
         .agg(
-            F.flatten(F.collect_list("neighbours")).alias("neighbours"),
-            F.flatten(F.collect_list("reached")).alias("candidates"),
+            F.flatten(F.collect_list("known")).alias("neighbours"),
+            F.flatten(F.collect_list(onward)).alias("candidates"),
         )
     )
 
@@ -240,11 +257,12 @@ class NeighbourGraph:
             .withColumn("node", F.row_number().over(Window.partitionBy("shard").orderBy(order, "ids")) - 1)
             .select(*_NODE, "cell", "ids", "vector", F.count("*").over(Window.partitionBy("shard")).alias("size"))
         )
-        graph = _descend(points, degree, max_steps, min_change)
         # A ring through all nodes keeps the graph connected, however far apart its clusters lie.
-        around = F.array_union("around", F.array(((F.col("node") + 1) % F.col("size")).cast("int")))
-        nodes = points.join(_both_ways(graph, degree), _NODE).select(*_NODE, "ids", "vector", around.alias("around"))
-        return cls(materialize(nodes), cells, layout, cells.probes_needed(points, coverage), max_k)
+        around = F.array_union("around", F.array(((F.col("node") + 1) % F.col("size")).cast("int"))).alias("around")
+        with _joins_within_shards(vectors.sparkSession):
+            links = _both_ways(_descend(points, degree, max_steps, min_change), degree)
+            nodes = materialize(points.repartition("shard").join(links, _NODE).select(*_NODE, "ids", "vector", around))
+        return cls(nodes, cells, layout, cells.probes_needed(points, coverage), max_k)
 
     def _visits(self, asked: DataFrame, probes: int, k: int) -> DataFrame:
         """Each query once for every ``shard`` that it searches, which between them hold ``k`` other rows if any do."""

@@ -1,4 +1,5 @@
 import math
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,17 @@ def test_the_descent_finds_the_neighbour_graph_and_a_narrow_search_the_neighbour
     assert len(found) == len(wanted) and len(found & wanted) > 0.95 * len(wanted)
 
 
+def test_neighbours_of_neighbours_are_listed_without_leaving_their_shard(spark):
+    lists = [(7, 0, [1], [1], [1]), (7, 1, [2], [2, 0], []), (7, 2, [1], [1], []), (8, 0, [], [], [])]
+    schema = "shard long, node int, neighbours array<int>, around array<int>, fresh array<int>"
+    with neighbours._joins_within_shards(spark):
+        offers = neighbours._two_steps_away(spark.createDataFrame(lists, schema))
+        shuffles = re.findall(r"hashpartitioning\((.*)", offers._jdf.queryExecution().executedPlan().toString())
+        assert rows(offers) == [(7, 0, [1], [2, 0, 1]), (7, 1, [2], [1]), (7, 2, [1], []), (8, 0, [], [])]
+    assert shuffles and all(re.match(r"shard#\w+, \d+\)", keys) for keys in shuffles)
+    assert spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition") == "true"
+
+
 def test_where_vectors_cluster_a_query_visits_few_cells_and_a_crowded_cell_is_split(spark):
     random = np.random.default_rng(1)
     centres = 10 * random.normal(size=(40, 16))
