@@ -16,9 +16,10 @@ structure for the cells and the graph to follow: raise ``shard_rows`` for them a
 since a search costs about the same in a larger shard.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,9 @@ _NODES_AT_ONCE = 8
 _QUERIES_AT_ONCE = 128
 _QUERIES_PER_TASK = 20_000
 
+# From a shard's vectors and links, and queries: each query's nodes, nearest first, and their squared distances.
+_Finder = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+
 
 def _usable(frame: DataFrame, vec_id: str, vector: str) -> DataFrame:
     finite = F.forall("vector", lambda value: F.coalesce(F.abs(value) < float("inf"), F.lit(False)))
@@ -164,7 +168,14 @@ def _walk(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, beam: int
     return nodes, distances
 
 
-def _search_shard(queries: pa.Table, shard: pa.Table, k: int, beam: int) -> pa.Table:
+def _scan(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Brute force, which needs no links: all nodes by distance from each query, and their squared distances."""
+    distances = np.stack([_squared_distances(vectors.copy(), query) for query in queries])
+    nodes = np.argsort(distances, axis=1)
+    return nodes, np.take_along_axis(distances, nodes, axis=1)
+
+
+def _search_shard(queries: pa.Table, shard: pa.Table, k: int, find: _Finder) -> pa.Table:
     """Each query's nearest nodes in one shard: enough for ``k`` results besides the query's own row, ties included."""
     found = [pa.schema({"query_id": pa.int64(), "ids": shard["ids"].type, "score": pa.float64()}).empty_table()]
     if len(queries) and len(shard):
@@ -172,7 +183,7 @@ def _search_shard(queries: pa.Table, shard: pa.Table, k: int, beam: int) -> pa.T
         vectors, links = as_matrix(shard["vector"]), _padded(shard["around"])
         for start in range(0, len(queries), _QUERIES_AT_ONCE):
             block = queries.slice(start, _QUERIES_AT_ONCE)
-            nodes, distances = _walk(vectors, links, as_matrix(block["vector"]), max(beam, k + 1))
+            nodes, distances = find(vectors, links, as_matrix(block["vector"]))
             row, place = np.nonzero(distances <= distances[:, : k + 1].max(axis=1, keepdims=True))
             columns = [block["id"].take(row), shard["ids"].take(nodes[row, place]), np.sqrt(distances[row, place])]
             found.append(pa.table(columns, schema=found[0].schema))
@@ -294,9 +305,27 @@ class NeighbourGraph:
         nothing, and queries with the same id are answered as one. A wider ``beam`` raises recall, and so
         do more ``probes`` than the index has measured, which a ``k`` far above ten may need.
         """
+        find = partial(_walk, beam=max(beam, k + 1))
+        return self._nearest(_usable(queries, query_id, vector), k, probes or self.probes, find)
+
+    def exact(
+        self, queries: DataFrame, query_id: str = "vec_id", vector: str = "embedding", *, k: int = 10
+    ) -> DataFrame:
+        """What ``search`` should find: blocks of queries are compared with every row. Meant for a test set."""
+        return self._nearest(_usable(queries, query_id, vector), k, len(self.cells.centres), _scan)
+
+    def recall(
+        self, queries: DataFrame, query_id: str = "vec_id", vector: str = "embedding", *, k: int = 10, **options
+    ) -> float | None:
+        """The share of the ``exact`` neighbours that ``search`` finds with ``options``; None if there are none."""
+        found = self.search(queries, query_id, vector, k=k, **options).selectExpr("query_id", "vec_id", "1 as hit")
+        compared = self.exact(queries, query_id, vector, k=k).join(found, ["query_id", "vec_id"], "left")
+        return compared.agg(F.avg(F.zeroifnull("hit"))).first()[0]
+
+    def _nearest(self, queries: DataFrame, k: int, probes: int, find: _Finder) -> DataFrame:
         if k > self.max_k:
             raise ValueError(f"the index was built for at most {self.max_k} results")
-        visits = self._visits(_usable(queries, query_id, vector).distinct(), probes or self.probes, k)
+        visits = self._visits(queries.distinct(), probes, k)
         # A shard that many queries visit is copied, and its queries are dealt among the copies.
         demand = materialize(visits.groupBy("shard").agg(F.ceil(F.count("*") / _QUERIES_PER_TASK).alias("blocks")))
         asked = visits.join(demand, "shard").withColumn("block", F.pmod(F.xxhash64("id", "vector"), "blocks"))
@@ -305,7 +334,7 @@ class NeighbourGraph:
         together = asked.groupBy("shard", "block").cogroup(nodes.groupBy("shard", "block"))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
         return (
-            together.applyInArrow(lambda left, right: _search_shard(left, right, k, beam), _FOUND)
+            together.applyInArrow(lambda left, right: _search_shard(left, right, k, find), _FOUND)
             .select("query_id", F.explode("ids").alias("vec_id"), "score")
             .where("vec_id != query_id")
             .groupBy("query_id", "vec_id")

@@ -1,10 +1,12 @@
 import math
 import re
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cohortcast.llm import neighbours
 from cohortcast.llm.neighbours import NeighbourGraph
@@ -35,6 +37,12 @@ def test_the_descent_finds_the_neighbour_graph_and_a_narrow_search_the_neighbour
     wanted = {(query, other) for query in range(0, len(vectors), 50) for other in nearest(vectors, query, 10)}
     assert len(found) == len(wanted) and len(found & wanted) > 0.95 * len(wanted)
 
+    queries = frame.where("vec_id % 50 = 0")
+    assert set(rows(graph.exact(queries), "query_id", "vec_id")) == wanted
+    hasty = replace(graph, nodes=graph.nodes.withColumn("around", F.slice("around", 1, 3)))
+    found = set(rows(hasty.search(queries, beam=1), "query_id", "vec_id"))
+    assert 0.9 > hasty.recall(queries, beam=1) == pytest.approx(len(found & wanted) / len(wanted))
+
 
 def test_neighbours_of_neighbours_are_listed_without_leaving_their_shard(spark):
     lists = [(7, 0, [1], [1], [1]), (7, 1, [2], [2, 0], []), (7, 2, [1], [1], []), (8, 0, [], [], [])]
@@ -98,5 +106,6 @@ def test_unusable_vectors_copies_ties_and_other_lengths(spark):
 def test_an_empty_table(spark):
     graph = NeighbourGraph.build(table_of(spark, []))
     assert graph.search(table_of(spark, [(1, [1.0])])).collect() == []
+    assert graph.recall(table_of(spark, [(1, [1.0])])) is None
     with pytest.raises(ValueError, match="at most"):
         graph.search(table_of(spark, []), k=101)
