@@ -16,6 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortcast.operators.skew import join_salted
 from cohortcast.sources.scratch import materialize_measured
 
 # Executors get the task functions with the job and need no copy of this package.
@@ -81,6 +82,6 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         links = step.where("root != component").selectExpr("component as a", "root as b").distinct()
     labels = steps.pop() if steps else links.toDF("node", "component")
     while steps:
-        merged = steps.pop().join(labels.toDF("component", "merged_into"), "component", "left")
+        merged = join_salted(steps.pop(), labels.toDF("component", "merged_into"), "component", "node", "left")
         labels = merged.select("node", F.coalesce("merged_into", "component").alias("component"))
     return labels

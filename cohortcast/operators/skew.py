@@ -13,6 +13,9 @@ from cohortcast.sources.scratch import materialize
 Aggregate = Callable[[Column | str], Column]
 
 _SALTS = 1024
+# A join gives one task about so many rows of a key. So many keys are salted at most, which bounds their broadcast.
+ROWS_PER_SALT = 1_000_000
+_SALTED_KEYS = 10_000
 
 
 def with_position(frame: DataFrame, name: str, order: list[str], first: int = 1) -> DataFrame:
@@ -106,6 +109,26 @@ def splittable(aggregate: DataFrame) -> DataFrame:
     return aggregate.hint("rebalance")
 
 
+def join_salted(
+    frame: DataFrame, lookup: DataFrame, key: str, row_id: str, how: str = "inner", rows_per_salt: int = ROWS_PER_SALT
+) -> DataFrame:
+    """An inner or left join in which the commonest keys of ``frame`` are dealt over tasks by ``row_id``.
+
+    Only those keys' rows of ``lookup`` are copied, once for each ``rows_per_salt`` rows. ``frame`` is read
+    again to count its keys, so it should be a stored table.
+    """
+    counts = frame.groupBy(F.col(key).alias("_crowded")).agg(F.ceil(F.count(key) / rows_per_salt).alias("_salts"))
+    crowded = F.broadcast(counts.where("_salts > 1").orderBy(F.desc("_salts"), "_crowded").limit(_SALTED_KEYS))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(crowded, F.col(key) == F.col("_crowded"), "left").select(*side.columns, salt.alias("_salt"))
+
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = with_salt(frame, F.pmod(F.xxhash64(row_id), salts))
+    copies = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copies, [key, "_salt"], how).drop("_salt")
+
+
 def join_optional(frame: DataFrame, lookup: DataFrame, key: str, row_id: str) -> DataFrame:
     """Left join on a string ``key`` that many rows lack. Those are spread by ``row_id``, not sent to one task."""
     spread_key = F.coalesce(key, F.col(row_id).cast("string"))

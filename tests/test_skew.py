@@ -4,7 +4,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from cohortcast.operators.skew import join_optional, splittable, with_group_values, with_position, with_running_total
+from cohortcast.operators.skew import (
+    join_optional,
+    join_salted,
+    splittable,
+    with_group_values,
+    with_position,
+    with_running_total,
+)
 from tests.support import final_plan, rows
 
 CHANCE = random.Random(3)
@@ -57,3 +64,18 @@ def test_a_hot_key_is_split_in_a_join_with_an_aggregate(spark):
     joined = facts.join(splittable(facts.groupBy("key").count()), "key")
     assert joined.toArrow().num_rows == 100_000
     assert "skew=true" in final_plan(joined)
+
+
+def test_a_salted_join_spreads_a_hot_key_and_gives_the_rows_of_a_plain_one(spark):
+    frame = spark.range(3000).selectExpr("id", "case when id % 2 = 0 then 0 when id % 9 > 0 then id % 50 end as key")
+    lookup = spark.createDataFrame([(0, "a"), (0, "b"), (1, "c"), (99, "d"), (None, "e")], "key long, value string")
+    for how in ("inner", "left"):
+        salted = join_salted(frame, lookup, "key", "id", how, rows_per_salt=50)
+        assert Counter(salted.collect()) == Counter(frame.join(lookup, "key", how).collect())
+
+    shuffling = spark.newSession()
+    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    shuffling.conf.set("spark.sql.adaptive.enabled", "false")
+    hot, one = shuffling.range(3000).selectExpr("id", "id div 3000 as key"), shuffling.range(1).toDF("key")
+    tasks = join_salted(hot, one, "key", "id", rows_per_salt=50).selectExpr("spark_partition_id()").collect()
+    assert len(tasks) == 3000 and max(Counter(tasks).values()) < 1000
