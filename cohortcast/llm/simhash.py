@@ -29,7 +29,7 @@ from cohortcast.llm.columns import unused_name
 from cohortcast.llm.ragged import as_lists, offsets_of, owners, ranges, run_offsets
 from cohortcast.llm.texts import Utf8, text_function
 from cohortcast.operators.components import connected_components
-from cohortcast.operators.skew import splittable
+from cohortcast.operators.skew import join_salted
 from cohortcast.sources.scratch import materialize
 
 SHINGLE_WORDS = 4
@@ -172,8 +172,9 @@ def fingerprint_groups(firsts: DataFrame, max_distance: int = MAX_DISTANCE, tile
     )
     components = connected_components(materialize(links.selectExpr("string(a)", "string(b)")))
     linked = materialize(firsts.join(components.selectExpr("bigint(node) as fingerprint", "component"), "fingerprint"))
-    lowest = splittable(linked.groupBy("component").agg(F.min("first").alias("lowest")))
-    lowered = firsts.join(linked.join(lowest, "component").select("fingerprint", "lowest"), "fingerprint", "left")
+    lowest = linked.groupBy("component").agg(F.min("first").alias("lowest"))
+    labelled = join_salted(linked, lowest, "component", "fingerprint").select("fingerprint", "lowest")
+    lowered = firsts.join(labelled, "fingerprint", "left")
     return materialize(lowered.selectExpr("fingerprint", "nvl(lowest, first) as first"))
 
 
@@ -194,7 +195,8 @@ def near_duplicate_groups(
     """
     prints = materialize(docs.select(doc_id, fingerprint(text, shingle_words)).toDF("doc_id", "fingerprint"))
     groups = fingerprint_groups(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), max_distance)
-    return prints.join(groups, "fingerprint").selectExpr("doc_id", "fingerprint", "first as component_id")
+    labelled = join_salted(prints, groups, "fingerprint", "doc_id")
+    return labelled.selectExpr("doc_id", "fingerprint", "first as component_id")
 
 
 def drop_near_duplicates(
