@@ -183,13 +183,13 @@ class BenchmarkIndex:
         self._shards = max(1, -(-self._items.agg(F.zeroifnull(F.sum("words"))).first()[0] // index_words))
         self._postings = materialize(_postings(self._items, criteria.min_words))
 
-    def _searches(self, text: str) -> Iterator[Column]:
-        """For each shard, the array of its items that have leaked into ``text``."""
+    def _searches(self, text: str) -> Iterator[tuple[DataFrame, Column]]:
+        """For each shard, the ids of its items, and the array of those that have leaked into ``text``."""
         for number in range(self._shards):
             mine = F.pmod("item", F.lit(self._shards)) == number
             items = self._items.where(mine).select("item", "question", "answer")
             shard = _Shard(items.toArrow(), self._postings.where(mine).toArrow(), self._criteria)
-            yield text_function(shard.leaks, _LEAKS)(text)
+            yield self._items.where(mine).select("item", "item_id"), text_function(shard.leaks, _LEAKS)(text)
 
     def _settled(self, frame: DataFrame) -> DataFrame:
         """Finish one shard's pass before the next is loaded, so that nobody holds two."""
@@ -202,13 +202,15 @@ class BenchmarkIndex:
         (null for an empty part). Texts are read whole, null and empty ones are clean, and a repeated
         document is reported each time. Other columns are not read. An empty table or benchmark gives no rows.
         """
-        searched = (docs.select(doc_id, leaks).toDF("doc_id", "leaks") for leaks in self._searches(text))
-        passes = (self._settled(frame.select("doc_id", F.inline("leaks"))) for frame in searched)
-        found = reduce(DataFrame.union, passes).join(self._items.select("item", "item_id"), "item")
-        return found.select("doc_id", "item_id", *_FIGURES)
+        passes = []
+        for ids, leaks in self._searches(text):
+            found = docs.select(doc_id, leaks).toDF("doc_id", "leaks").select("doc_id", F.inline("leaks"))
+            # ``index_words`` bounds a shard's ids, so the hits stay where they are, however many one item has.
+            passes.append(self._settled(found.join(F.broadcast(ids), "item").select("doc_id", "item_id", *_FIGURES)))
+        return reduce(DataFrame.union, passes)
 
     def drop_contaminated(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """The rows, unchanged, for which ``find_leaks`` finds nothing."""
-        for leaks in self._searches(text):
+        for _, leaks in self._searches(text):
             docs = self._settled(docs.where(F.size(leaks) == 0))
         return docs
