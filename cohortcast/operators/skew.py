@@ -39,14 +39,13 @@ def with_position(frame: DataFrame, name: str, order: list[str], first: int = 1)
 
 def _with_running(
     frame: DataFrame,
-    name: str,
-    value: Column,
+    values: dict[str, Column],
     order: list[Column | str],
     group: list[str],
     aggregate: Aggregate,
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    """Add an aggregate of ``value`` up to and including each row, within its group and in ``order``.
+    """Add an aggregate of each of ``values`` up to and including each row, within its group and in ``order``.
 
     The rows are cut into ranges of similar size, wherever that cuts a group. Each range is aggregated
     on its own and then combined with what its group has in earlier ranges, which may be null.
@@ -56,28 +55,34 @@ def _with_running(
     earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         ranges.groupBy(*part)
-        .agg(aggregate(value).alias("_value"))
-        .select(*part, aggregate("_value").over(earlier).alias("_carried"))
-        .where("_carried is not null")
+        .agg(*(aggregate(value).alias(name) for name, value in values.items()))
+        .withColumn("_carried", F.struct(*(aggregate(name).over(earlier).alias(name) for name in values)))
+        .where(" or ".join(f"_carried.{name} is not null" for name in values))
+        .select(*part, "_carried")
     )
     so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = combine(aggregate(value).over(so_far), F.col("_carried"))
+    running = (combine(aggregate(values[name]).over(so_far), F.col("_carried")[name]).alias(name) for name in values)
     # Only the first group of a range can continue an earlier range: at most one row per partition.
-    return ranges.join(F.broadcast(carried), part, "left").select(*frame.columns, running.alias(name))
+    return ranges.join(F.broadcast(carried), part, "left").select(*frame.columns, *running)
+
+
+def with_running_totals(frame: DataFrame, order: list[Column | str], group: list[str], **weights: Column) -> DataFrame:
+    """Add the sum of each weight up to and including each row of a group. Only equal rows may tie in ``order``."""
+    return _with_running(frame, weights, order, group, F.sum, lambda own, carried: own + F.zeroifnull(carried))
 
 
 def with_running_total(
     frame: DataFrame, name: str, weight: Column, order: list[Column | str], group: list[str]
 ) -> DataFrame:
-    """Add the sum of ``weight`` up to and including each row of a group. ``order`` must leave no ties."""
-    return _with_running(frame, name, weight, order, group, F.sum, lambda own, carried: own + F.zeroifnull(carried))
+    """``with_running_totals`` for one weight."""
+    return with_running_totals(frame, order, group, **{name: weight})
 
 
 def with_running_max(
     frame: DataFrame, name: str, value: Column, order: list[Column | str], group: list[str]
 ) -> DataFrame:
     """Add the highest ``value`` up to and including each row of a group: the core of an as-of join."""
-    return _with_running(frame, name, value, order, group, F.max, F.greatest)
+    return _with_running(frame, {name: value}, order, group, F.max, F.greatest)
 
 
 def with_row_number(frame: DataFrame, name: str, order: list[Column | str], group: list[str]) -> DataFrame:

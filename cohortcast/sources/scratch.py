@@ -4,12 +4,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from cohortcast.sources.filesystem import FileSystem
 
 _scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -28,18 +30,32 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def scratch_folder(spark: SparkSession) -> str:
+    """Name an unused folder that goes when the surrounding ``scratch_scope`` ends."""
+    folder = new_folder(spark, "scratch")
+    if (made := _scope.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+def materialize(frame: DataFrame, spark: SparkSession | None = None, *, partition_by: str | None = None) -> DataFrame:
     """Compute ``frame`` now and return it as a scratch table of its own session, or of ``spark``.
 
     Unlike a checkpoint, a Parquet table can be read column by column and has a measured size, so
     later joins choose their strategy from facts instead of estimates.
     """
     spark = spark or frame.sparkSession
-    folder = new_folder(spark, "scratch")
-    if (made := _scope.get()) is not None:
-        made.append(folder)
-    frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    folder = scratch_folder(spark)
+    frame.write.parquet(folder, partitionBy=partition_by)
+    table = spark.read.schema(frame.schema).parquet(folder)
+    _folders[table] = folder
+    return table
+
+
+def release(table: DataFrame) -> None:
+    """Remove a table that ``materialize`` returned and nothing will read again. Any other frame is left alone."""
+    if (folder := _folders.pop(table, None)) is not None:
+        FileSystem(table.sparkSession).remove(folder)
 
 
 def observed(frame: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
