@@ -3,6 +3,7 @@
 The folder holds ``documents``, ``benchmark``, ``pages``, ``conversations`` and ``embeddings`` as Parquet.
 """
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from cohortcast.llm import bpe, pii, secrets
 from cohortcast.llm.chat import rotate_perspectives
 from cohortcast.llm.decontamination import BenchmarkIndex
+from cohortcast.llm.exact_duplicates import exact_duplicate_groups
 from cohortcast.llm.language import fit_language_model, identify_languages
 from cohortcast.llm.license_rules import RULES
 from cohortcast.llm.licenses import scan_licenses
@@ -18,11 +20,21 @@ from cohortcast.llm.neighbours import NeighbourGraph
 from cohortcast.llm.simhash import near_duplicate_groups
 from cohortcast.llm.spans import PATTERN, Pattern
 from cohortcast.llm.style_tree import extract_main_text
+from cohortcast.llm.vector_codes import Codebooks
+from cohortcast.operators.skew import join_salted
 from cohortcast.session import configure
+from cohortcast.sources.scratch import materialize
 
 # Every mention of these is reported, even where a more specific detection overrules it.
 _BASE_PHRASES = ("mit license", "apache license", "general public license")
 
+# What ``exact_duplicates`` returns, as DuckDB SQL.
+EXACT_DUPLICATES_SQL = """
+    SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+           doc_id = max(doc_id) OVER copies AS kept, sha256(coalesce(text, '')) AS text_sha256
+    FROM documents
+    WINDOW copies AS (PARTITION BY coalesce(text, ''))"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.parquet(f"{data_dir}/{name}.parquet")
@@ -143,3 +155,24 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that hold an item of the benchmark, one row for each document and item."""
     index = BenchmarkIndex(read_table(spark, data_dir, "benchmark"))
     return index.find_leaks(read_table(spark, data_dir, "documents"))
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the number of those that have the very same text, of which the largest id stays."""
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", digest)
+    return exact_duplicate_groups(docs, keep="largest").select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as an eight-byte code, with what that loses of it and of all embeddings with its label."""
+    embeddings = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    codebooks = Codebooks.fit(embeddings)
+    code = F.array_join(F.transform("codes", lambda entry: F.format_string("%02x", entry)), "").alias("code")
+    # As a struct, a null label joins like any other.
+    coded = materialize(codebooks.encode(embeddings).select("vec_id", code, "error", F.struct("label").alias("group")))
+    by_label = coded.groupBy("group").agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.entries.ravel())).encode()).hexdigest()
+    return join_salted(coded, by_label, "group", "vec_id").select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
