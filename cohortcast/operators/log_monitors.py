@@ -1,5 +1,7 @@
 """Alarms on the logs: a silent event consumer and server errors of the API."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,16 +18,19 @@ from cohortcast.operators.timeline import (
     without_copies,
 )
 
-_NO_HEARTBEAT = "insufficient_data"
+NO_HEARTBEAT = "insufficient_data"
+
+
+def heartbeat_state(beats: Column) -> Column:
+    return F.when(beats == 0, NO_HEARTBEAT).when(beats == 1, "alarm").otherwise("ok")
 
 
-def _heartbeat_state() -> Column:
-    beats = F.col("heartbeats")
-    return F.when(beats == 0, _NO_HEARTBEAT).when(beats == 1, "alarm").otherwise("ok")
+def is_server_error() -> Column:
+    return F.col("status").between(500, 599)
 
 
 def _error_counts() -> list[Column]:
-    return [F.count("*").alias("requests"), F.count_if(F.col("status").between(500, 599)).alias("errors")]
+    return [F.count("*").alias("requests"), F.count_if(is_server_error()).alias("errors")]
 
 
 def _timed_requests(logs: DataFrame) -> DataFrame:
@@ -33,7 +38,7 @@ def _timed_requests(logs: DataFrame) -> DataFrame:
 
 
 def active_hours(logs: DataFrame) -> DataFrame:
-    """Heartbeats and alarm state of each hour in which a stage's worker logged anything. Works on streams."""
+    """The heartbeats of each hour in which a stage's worker logged anything."""
     activity = logs.where("log_group = 'worker'").select("stage", "logged_at")
     return (
         heartbeats(logs)
@@ -43,16 +48,18 @@ def active_hours(logs: DataFrame) -> DataFrame:
             F.count("log_id").alias("heartbeats"),
             F.max(F.when(F.col("log_id").isNotNull(), F.col("logged_at"))).alias("last_heartbeat_at"),
         )
-        .withColumn("state", _heartbeat_state())
     )
 
 
-def heartbeat_hours(logs: DataFrame) -> DataFrame:
-    """Every hour from a stage's first worker record to its last, silent ones included, with ``notify``."""
+def heartbeat_hours(logs: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """Every hour from a stage's first worker record to its last, silent ones included, with ``notify``.
+
+    With ``as_of`` a stage's hours end with the last that is over by then, so a worker that has died is noticed.
+    """
     hour = F.floor(minute_of("logged_at") / 60).alias("hour")
-    lifetime = logs.where("log_group = 'worker'").groupBy("stage").agg(
-        F.min(hour).alias("first"), F.max(hour).alias("last")
-    )
+    last = F.max(hour) if as_of is None else F.floor(minute_of(F.lit(as_of)) / 60) - 1
+    lifetime = logs.where("log_group = 'worker'").groupBy("stage").agg(F.min(hour).alias("first"), last.alias("last"))
+    lifetime = lifetime.where("first <= last")
     span_start = F.col("span") * SPAN_TICKS
     hours = F.sequence(F.greatest("first", span_start), F.least("last", span_start + SPAN_TICKS - 1))
     states = (
@@ -60,9 +67,9 @@ def heartbeat_hours(logs: DataFrame) -> DataFrame:
         .withColumn("hour", F.explode(hours))
         .join(heartbeats(logs).groupBy("stage", hour).agg(F.count("*").alias("heartbeats")), ["stage", "hour"], "left")
         .select("stage", "span", "hour", *or_zero("heartbeats"))
-        .withColumn("state", _heartbeat_state())
+        .withColumn("state", heartbeat_state(F.col("heartbeats")))
     )
-    return with_change_flag(states, "notify", "hour", "state", _NO_HEARTBEAT).select(
+    return with_change_flag(states, "notify", "hour", "state", NO_HEARTBEAT).select(
         "stage", start_of(F.col("hour") * 60).alias("hour_start"), "heartbeats", "state", "notify"
     )
 
@@ -81,10 +88,10 @@ def error_minutes(logs: DataFrame) -> DataFrame:
 
 
 def error_windows(logs: DataFrame) -> DataFrame:
-    """Requests and server errors per stage in hours that start every five minutes. Works on streams."""
+    """Requests and server errors per stage in hours that start every five minutes."""
     return (
         _timed_requests(logs)
         .groupBy("stage", F.window("request_time", "1 hour", "5 minutes"))
         .agg(*_error_counts())
-        .selectExpr("stage", "window.start as window_start", "requests", "errors", "errors > 0 as alert")
+        .selectExpr("stage", "window.start as window_start", "requests", "errors")
     )

@@ -1,7 +1,7 @@
 """The JSON logs of the worker, the API and its gateway, as typed rows.
 
-Every function takes a batch or a streaming frame of log rows. A row shipped twice counts once; copies
-are dropped last, when only the few columns and rows of interest are left to shuffle or remember.
+A row shipped twice counts once; copies are dropped last, when only the few columns and rows of interest are
+left to shuffle. Streams apply these functions to each increment (see ``streaming.first_copies``).
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +19,7 @@ MAIN_STAGE = "prod"
 
 # The worker's log messages.
 HEARTBEAT = "event consumer heartbeat"
+REPORT_WORDS = ". revision="
 _DELIVERY_RESULT = r"delivery (success|failed)\. revision=(\d+) file=(.*)"
 _SETTINGS_STORED = r"settings stored\. id=(\S+) audience=(\S+)"
 _BATCH_POSTED = r"posting (\d{1,9}) members to audience (\S+)"
@@ -36,7 +37,7 @@ def _with_entry(logs: DataFrame, members: list[str]) -> DataFrame:
     return evaluate_once(parsed, "entry", line.members(dict.fromkeys(members, "string")))
 
 
-def _may_say(words: str) -> Column:
+def may_say(words: str) -> Column:
     """A cheap test that spares most lines the JSON parser. Only a \\u escape can hide plain words."""
     return F.col("line").contains(words) | F.col("line").contains("\\u")
 
@@ -50,7 +51,7 @@ def records(logs: DataFrame) -> DataFrame:
 
 def error_records(logs: DataFrame) -> DataFrame:
     """The records whose level is exactly ERROR."""
-    entries = _with_entry(logs.where("log_group in ('worker', 'api')").where(_may_say("ERROR")), _RECORD_MEMBERS)
+    entries = _with_entry(logs.where("log_group in ('worker', 'api')").where(may_say("ERROR")), _RECORD_MEMBERS)
     errors = entries.where("entry.level = 'ERROR'").dropDuplicates(["log_id", "logged_at"])
     return errors.select("log_id", "stage", "log_group", "logged_at", "entry.*").drop("level")
 
@@ -68,6 +69,7 @@ def requests(logs: DataFrame, *columns: str) -> DataFrame:
     typed = entries.select(
         "log_id",
         "logged_at",
+        "ingested_at",
         "stage",
         known("requestId").alias("request_id"),
         known("ip").alias("ip"),
@@ -78,11 +80,12 @@ def requests(logs: DataFrame, *columns: str) -> DataFrame:
         number("status").cast("int").alias("status"),
         number("responseLength").cast("bigint").alias("response_length"),
     )
-    return (typed.select("log_id", "logged_at", *columns) if columns else typed.drop("logged_at")).distinct()
+    wanted = typed.select("log_id", "logged_at", *columns) if columns else typed.drop("logged_at", "ingested_at")
+    return wanted.distinct()
 
 
 def _worker_messages(logs: DataFrame, words: str) -> DataFrame:
-    return _with_entry(logs.where("log_group = 'worker'").where(_may_say(words)), ["message"])
+    return _with_entry(logs.where("log_group = 'worker'").where(may_say(words)), ["message"])
 
 
 def _matching(logs: DataFrame, words: str, pattern: str, *groups: str) -> DataFrame:
@@ -93,16 +96,16 @@ def _matching(logs: DataFrame, words: str, pattern: str, *groups: str) -> DataFr
     return matches.select("log_id", "stage", "logged_at", *parts).distinct()
 
 
-def heartbeats(logs: DataFrame) -> DataFrame:
-    """The event consumer's signs of life."""
+def heartbeats(logs: DataFrame, *columns: str) -> DataFrame:
+    """The event consumer's signs of life, with any further ``columns`` of their rows."""
     beats = _worker_messages(logs, HEARTBEAT).where(F.col("entry.message").contains(HEARTBEAT))
-    return beats.select("log_id", "stage", "logged_at").distinct()
+    return beats.select("log_id", "stage", "logged_at", *columns).distinct()
 
 
 def delivery_reports(logs: DataFrame, stage: str = MAIN_STAGE) -> DataFrame:
     """The logged result of each attempt to deliver a file."""
     staged = logs.where(F.col("stage") == stage)
-    reports = _matching(staged, ". revision=", _DELIVERY_RESULT, "result", "revision", "file_name")
+    reports = _matching(staged, REPORT_WORDS, _DELIVERY_RESULT, "result", "revision", "file_name")
     typed = ["try_cast(revision as bigint) as event_revision", "file_name", "result = 'failed' as failed"]
     return reports.selectExpr("log_id", "logged_at", *typed).where("event_revision is not null")
 
@@ -115,6 +118,7 @@ def latest_reports(reports: DataFrame) -> DataFrame:
         F.count("*").alias("report_count"),
         F.count_if("failed").alias("failure_count"),
         last["logged_at"].alias("last_report_at"),
+        last["log_id"].alias("last_log_id"),
     )
 
 

@@ -1,5 +1,7 @@
 """Monitors on the exported queue size: is the queue growing, stuck or about to empty?"""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ LOOK_BACK_MINUTES = WINDOW_MINUTES + CHANGE_MINUTES - 1
 NO_DATA_MINUTES = 60
 REMINDER_MINUTES = 60
 
+MONITORS = ["growing", "not_changing", "not_empty", "out_of_control"]
+
 _NEGLIGIBLE = 1e-9
 
 
@@ -22,11 +26,26 @@ def _is_finite() -> Column:
     return F.abs("metric_value") < float("inf")
 
 
+def counts_as_size() -> Column:
+    """Whether a metric point is a queue size that came in time."""
+    in_time = F.unix_micros("ingested_at") - F.unix_micros("ts") <= EVALUATION_DELAY_SECONDS * 1_000_000
+    return (F.col("metric_name") == TOTAL_METRIC) & _is_finite() & in_time
+
+
+def verdicts[Values](min_size: Values, min_change: Values) -> dict[str, Values]:
+    """What each of the ``MONITORS`` says of a window's lowest size and change, be they Spark or pandas columns."""
+    growing, not_changing, not_empty = min_change > 0, min_change == 0, min_size > 0
+    return dict(zip(MONITORS, (growing, not_changing, not_empty, growing | (not_empty & not_changing))))
+
+
+def notify_at() -> Column:
+    return F.timestamp_seconds(F.col("minute") * 60 + EVALUATION_DELAY_SECONDS).alias("notify_at")
+
+
 def minute_sizes(points: DataFrame) -> DataFrame:
     """Per stage and ``minute`` the number and the sum of the queue sizes that came in time."""
-    in_time = F.unix_micros("ingested_at") - F.unix_micros("ts") <= EVALUATION_DELAY_SECONDS * 1_000_000
     return (
-        points.where((F.col("metric_name") == TOTAL_METRIC) & _is_finite() & in_time)
+        points.where(counts_as_size())
         .groupBy("stage", minute_of("ts").alias("minute"))
         .agg(F.count("*").alias("point_count"), F.sum("metric_value").alias("size_sum"))
     )
@@ -53,16 +72,8 @@ def evaluate(minutes: DataFrame, spans: DataFrame | None = None) -> DataFrame:
         "min_change": F.when(full, F.min("change_5m").over(window)),
     }
     series = series.withColumns({"change_5m": F.col("queue_size") - earlier_size, "full_window": gapless})
-    growing, not_changing, not_empty = F.col("min_change") > 0, F.col("min_change") == 0, F.col("min_size") > 0
-    return without_copies(series.withColumns(lowest), "minute").withColumns(
-        {
-            "minute_start": start_of(F.col("minute")),
-            "growing": growing,
-            "not_changing": not_changing,
-            "not_empty": not_empty,
-            "out_of_control": growing | (not_empty & not_changing),
-        }
-    )
+    judged = {"minute_start": start_of(F.col("minute"))} | verdicts(F.col("min_size"), F.col("min_change"))
+    return without_copies(series.withColumns(lowest), "minute").withColumns(judged)
 
 
 def _runs(evaluated: DataFrame, *summaries: Column) -> DataFrame:
@@ -78,14 +89,21 @@ def _runs(evaluated: DataFrame, *summaries: Column) -> DataFrame:
     )
 
 
-def notifications(evaluated: DataFrame) -> DataFrame:
-    """Each change between ``ok``, ``alert`` and ``no_data``, and the reminders while trouble lasts."""
+def notifications(evaluated: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """Each change between ``ok``, ``alert`` and ``no_data``, and the reminders while trouble lasts.
+
+    A stage's time ends with its last minute, or with the last minute that can be judged ``as_of`` an instant.
+    """
     stage = Window.partitionBy("stage")
+    end = F.max("last").over(stage)
+    if as_of is not None:
+        end = minute_of(F.lit(as_of)) - EVALUATION_DELAY_SECONDS // 60 - 1
+        evaluated = evaluated.where(F.col("minute") <= end)
     verdict = F.when(F.col("out_of_control"), "alert").when(~F.col("out_of_control"), "ok")
-    silent = F.lead("first").over(stage.orderBy("first")) - F.col("last") > NO_DATA_MINUTES
+    silent = F.coalesce(F.lead("first").over(stage.orderBy("first")), end + 1) - F.col("last") > NO_DATA_MINUTES
     signals = (
         _runs(evaluated)
-        .withColumns({"verdict": verdict, "silence": F.when(silent, "no_data"), "end": F.max("last").over(stage)})
+        .withColumns({"verdict": verdict, "silence": F.when(silent, "no_data"), "end": end})
         .selectExpr("stage", "end", f"stack(2, first, verdict, last + {NO_DATA_MINUTES}, silence) as (since, state)")
         .where("state is not null")
     )
@@ -101,7 +119,7 @@ def notifications(evaluated: DataFrame) -> DataFrame:
             start_of(minute).alias("minute_start"),
             "state",
             F.when(minute == F.col("since"), "change").otherwise("reminder").alias("kind"),
-            F.timestamp_seconds(minute * 60 + EVALUATION_DELAY_SECONDS).alias("notify_at"),
+            notify_at(),
         )
     )
 

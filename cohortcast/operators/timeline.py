@@ -14,6 +14,11 @@ def minute_of(instant: Column | str) -> Column:
     return F.floor(F.unix_seconds(instant) / 60)
 
 
+def next_whole_minute(instant: Column | str) -> Column:
+    """The first minute that starts at or after an instant."""
+    return minute_of(F.timestamp_micros(F.unix_micros(instant) - 1)) + 1
+
+
 def start_of(minute: Column) -> Column:
     return F.timestamp_seconds(minute * 60)
 

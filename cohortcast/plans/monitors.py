@@ -1,39 +1,49 @@
 """Jobs that evaluate the alarms over the whole history of logs and metric points, the worker's own included.
 
-They can run on a schedule: a notification that an earlier run has written is not written again.
+They can run on a schedule. Each run adds to its notifications only what is new or has turned out wrong, under the
+next ``run_no``; a row that corrects an earlier one names the state that it ``retracts``.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortcast.operators import log_monitors, queue_monitors
+from cohortcast.operators.alarm_changes import unsent
 from cohortcast.sources.scratch import materialize
 from cohortcast.workspace import Source, Workspace
 
-VERDICTS = ["growing", "not_changing", "not_empty", "out_of_control"]
-
 
 def _minutes(workspace: Workspace) -> DataFrame:
     return queue_monitors.minute_sizes(workspace.table("metric_points"))
 
 
-def _with_notifications(workspace: Workspace, output: str, states: DataFrame) -> DataFrame:
-    states = materialize(states)
-    workspace.store.append(output, states.where("notify").drop("notify"))
-    return states
+def _notify(workspace: Workspace, output: str, states: DataFrame, time: str, state: str, initial: str | bool) -> None:
+    store, runs = workspace.store, f"{output}_runs"
+    with store.lock:
+        run_no = (store.cursor(runs) or 0) + 1
+        due = unsent(states, store.output(output) if store.has(output) else None, time, state, initial)
+        store.commit(append={output: due.withColumn("run_no", F.lit(run_no))}, cursors={runs: run_no})
 
 
-def heartbeat_alarm(spark: SparkSession, source: Source) -> DataFrame:
-    """Each stage's hourly heartbeat state. Changes of state are written to ``heartbeat_notifications``."""
+def heartbeat_alarm(spark: SparkSession, source: Source, *, as_of: datetime | None = None) -> DataFrame:
+    """Each stage's hourly heartbeat state. Changes of state are written to ``heartbeat_notifications``.
+
+    A stage's hours end with its last record, or with the last hour that is over ``as_of`` an instant.
+    """
     workspace = Workspace.of(spark, source)
-    hours = log_monitors.heartbeat_hours(workspace.table("service_logs"))
-    return _with_notifications(workspace, "heartbeat_notifications", hours)
+    hours = materialize(log_monitors.heartbeat_hours(workspace.table("service_logs"), as_of))
+    _notify(workspace, "heartbeat_notifications", hours, "hour_start", "state", log_monitors.NO_HEARTBEAT)
+    return hours
 
 
 def api_error_alarm(spark: SparkSession, source: Source) -> DataFrame:
     """Per minute whether the API had a server error in the last hour. Changes go to ``api_error_notifications``."""
     workspace = Workspace.of(spark, source)
-    minutes = log_monitors.error_minutes(workspace.table("service_logs"))
-    return _with_notifications(workspace, "api_error_notifications", minutes)
+    minutes = materialize(log_monitors.error_minutes(workspace.table("service_logs")))
+    _notify(workspace, "api_error_notifications", minutes, "minute_start", "alert", False)
+    return minutes
 
 
 def queue_minute_series(spark: SparkSession, source: Source) -> DataFrame:
@@ -45,15 +55,18 @@ def queue_minute_series(spark: SparkSession, source: Source) -> DataFrame:
 def queue_out_of_control(spark: SparkSession, source: Source) -> DataFrame:
     """Per minute whether the queue has grown, stood still or never emptied for a full hour."""
     evaluated = queue_monitors.evaluate(_minutes(Workspace.of(spark, source)))
-    return evaluated.select("stage", "minute_start", "full_window", "min_size", "min_change", *VERDICTS)
+    return evaluated.select("stage", "minute_start", "full_window", "min_size", "min_change", *queue_monitors.MONITORS)
+
 
+def queue_monitor_notifications(spark: SparkSession, source: Source, *, as_of: datetime | None = None) -> DataFrame:
+    """Write the queue monitor's alerts, recoveries, silences and reminders to ``queue_notifications``.
 
-def queue_monitor_notifications(spark: SparkSession, source: Source) -> DataFrame:
-    """Write the queue monitor's alerts, recoveries, silences and reminders to ``queue_notifications``."""
+    A stage's time ends with its last point, or with the last minute that can be judged ``as_of`` an instant.
+    """
     workspace = Workspace.of(spark, source)
-    notifications = materialize(queue_monitors.notifications(queue_monitors.evaluate(_minutes(workspace))))
-    workspace.store.append("queue_notifications", notifications)
-    return notifications
+    due = materialize(queue_monitors.notifications(queue_monitors.evaluate(_minutes(workspace)), as_of))
+    _notify(workspace, "queue_notifications", due.withColumn("notify", F.lit(True)), "minute_start", "state", "ok")
+    return due
 
 
 def queue_alert_episodes(spark: SparkSession, source: Source) -> DataFrame:

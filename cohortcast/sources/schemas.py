@@ -73,6 +73,9 @@ STATE_KEYS = {
     "api_error_windows": ["stage", "window_start"],
     "queue_minutes": ["stage", "minute"],
     "queue_monitor_states": ["stage", "minute_start"],
+    "alarm_evidence": [],
+    "alarm_states": ["stage", "monitor"],
+    "counted_lines": [],
 }
 
 # The outputs to which a second run must add only what is new, with the columns that identify a row.
@@ -85,7 +88,4 @@ OUTPUT_KEYS = {
     "unreadable_files": ["file"],
     "log_records": ["log_id"],
     "access_requests": ["log_id"],
-    "heartbeat_notifications": ["stage", "hour_start", "state"],
-    "api_error_notifications": ["stage", "minute_start", "alert"],
-    "queue_notifications": ["stage", "minute_start", "state"],
 }

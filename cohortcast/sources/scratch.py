@@ -64,10 +64,12 @@ def observed(frame: DataFrame, **measures: Column) -> tuple[DataFrame, Observati
     return frame.observe(observation, *(measure.alias(name) for name, measure in measures.items())), observation
 
 
-def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(
+    frame: DataFrame, spark: SparkSession | None = None, **measures: Column
+) -> tuple[DataFrame, dict]:
     """``materialize``, with aggregates that cost no job of their own."""
     frame, observation = observed(frame, **measures)
-    return materialize(frame), observation.get
+    return materialize(frame, spark), observation.get
 
 
 @contextmanager

@@ -88,7 +88,18 @@ class StateStore:
 
     @property
     def state_dir(self) -> str:
-        return self._state_dir or f"{shared_root(self.spark)}/state-{self._trial}"
+        self._state_dir = self._state_dir or f"{shared_root(self.spark)}/state-{self._trial}"
+        return self._state_dir
+
+    @property
+    def has_folder(self) -> bool:
+        """A trial run gets its folder only when it first asks for it."""
+        return self._state_dir is not None
+
+    @property
+    def version(self) -> int:
+        """How many commits there have been."""
+        return self._manifest["version"]
 
     @property
     def output_dir(self) -> str:

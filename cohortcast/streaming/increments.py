@@ -46,18 +46,13 @@ def run(
         query.awaitTermination()
     finally:
         query.stop()
-    if workspace.store.cursor(f"{name}_increment") is None:
+    if not has_run(workspace, name):
         handle(workspace.spark.createDataFrame([], stream.schema), {f"{name}_increment": -1})
 
 
-def keep_current(workspace: Workspace, table: str, updates: DataFrame, every_seconds: float | None = None) -> DataFrame:
-    """Upsert the rows that a streaming aggregation updates into a state table, and return that table."""
-
-    def handle(rows: DataFrame, cursors: dict[str, int]) -> None:
-        workspace.store.commit(upsert={table: materialize(rows, workspace.spark)}, cursors=cursors)
-
-    run(workspace, table, updates, handle, every_seconds)
-    return workspace.table(table)
+def has_run(workspace: Workspace, name: str) -> bool:
+    """Whether the query ``name`` has ever committed an increment."""
+    return workspace.store.cursor(f"{name}_increment") is not None
 
 
 def add_to(workspace: Workspace, table: str, rows: DataFrame, *merges: Column) -> DataFrame:

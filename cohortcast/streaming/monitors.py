@@ -1,7 +1,7 @@
 """The monitors as streams. ``every_seconds`` and ``files_per_increment`` work as in ``streaming.worker``.
 
-None of them sets a watermark: a late row still counts and a copy is still recognised, however late it
-comes. For that the log monitors remember every row they count, in RocksDB.
+A late row still counts and a copy is still recognised, however late it comes; ``first_copies`` tells how the log
+monitors do that with bounded state.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +12,12 @@ from cohortcast.operators import log_monitors, logs, queue_metrics, queue_monito
 from cohortcast.operators.commands import COMMAND_FILE
 from cohortcast.operators.skew import splittable
 from cohortcast.operators.timeline import with_spans
-from cohortcast.plans.monitors import VERDICTS
 from cohortcast.plans.queue import still_queued
 from cohortcast.sources.schemas import STATE_KEYS
 from cohortcast.sources.scratch import materialize
 from cohortcast.sources.state import overlay
 from cohortcast.streaming import increments
+from cohortcast.streaming.first_copies import fold_first_copies
 from cohortcast.workspace import Source, Workspace
 
 
@@ -26,13 +26,8 @@ def error_log_alerts(
 ) -> DataFrame:
     """Append each error-level log line of the worker and the API to ``error_alerts``, once."""
     workspace = Workspace.of(spark, source)
-
-    def handle(alerts: DataFrame, cursors: dict[str, int]) -> None:
-        workspace.store.commit(append={"error_alerts": workspace.store.stage("error_alerts", alerts)}, cursors=cursors)
-
-    errors = logs.error_records(workspace.stream("service_logs", files_per_increment))
-    increments.run(workspace, "error_alerts", errors, handle, every_seconds)
-    return workspace.store.output("error_alerts")
+    lines = workspace.stream("service_logs", files_per_increment).where(logs.may_say("ERROR"))
+    return fold_first_copies(workspace, "error_alerts", lines, logs.error_records, every_seconds)
 
 
 def heartbeat_stream(
@@ -40,8 +35,16 @@ def heartbeat_stream(
 ) -> DataFrame:
     """Keep each stage's hourly heartbeat state current in the table ``heartbeat_hours``."""
     workspace = Workspace.of(spark, source)
-    hours = log_monitors.active_hours(workspace.stream("service_logs", files_per_increment))
-    return increments.keep_current(workspace, "heartbeat_hours", hours, every_seconds)
+
+    def changes(lines: DataFrame) -> DataFrame:
+        merges = [*totals("heartbeats"), F.max("last_heartbeat_at").alias("last_heartbeat_at")]
+        hours = increments.add_to(workspace, "heartbeat_hours", log_monitors.active_hours(lines), *merges)
+        return hours.withColumn("state", log_monitors.heartbeat_state(F.col("heartbeats")))
+
+    # Of any other line it only matters that there is one.
+    lines = workspace.stream("service_logs", files_per_increment).where("log_group = 'worker'")
+    lines = lines.withColumn("line", F.when(logs.may_say(logs.HEARTBEAT), F.col("line")))
+    return fold_first_copies(workspace, "heartbeat_hours", lines, changes, every_seconds, F.col("line").isNotNull())
 
 
 def api_error_stream(
@@ -49,8 +52,14 @@ def api_error_stream(
 ) -> DataFrame:
     """Keep the API's server errors per sliding hour current in the table ``api_error_windows``."""
     workspace = Workspace.of(spark, source)
-    windows = log_monitors.error_windows(workspace.stream("service_logs", files_per_increment))
-    return increments.keep_current(workspace, "api_error_windows", windows, every_seconds)
+
+    def changes(lines: DataFrame) -> DataFrame:
+        added = log_monitors.error_windows(lines)
+        windows = increments.add_to(workspace, "api_error_windows", added, *totals("requests", "errors"))
+        return windows.withColumn("alert", F.col("errors") > 0)
+
+    lines = workspace.stream("service_logs", files_per_increment).where("log_group = 'access'")
+    return fold_first_copies(workspace, "api_error_windows", lines, changes, every_seconds)
 
 
 def file_status_stream(
@@ -66,8 +75,16 @@ def file_status_stream(
     The table also keeps reports whose command is not known yet; they count as soon as it is.
     """
     workspace = Workspace.of(spark, source, stage)
-    reports = logs.delivery_reports(workspace.stream("service_logs", files_per_increment), workspace.stage)
-    reported = increments.keep_current(workspace, "file_statuses", logs.latest_reports(reports), every_seconds)
+
+    def changes(lines: DataFrame) -> DataFrame:
+        added = logs.latest_reports(logs.delivery_reports(lines, workspace.stage))
+        decisive = ["last_report_at", "last_log_id", "status"]
+        last = (F.max(F.struct(*decisive))[name].alias(name) for name in decisive)
+        return increments.add_to(workspace, "file_statuses", added, *totals("report_count", "failure_count"), *last)
+
+    lines = workspace.stream("service_logs", files_per_increment).where(logs.may_say(logs.REPORT_WORDS))
+    lines = lines.where(F.col("stage") == workspace.stage)
+    reported = fold_first_copies(workspace, "file_statuses", lines, changes, every_seconds)
     files = workspace.commands().files().withColumnRenamed("status", "stored")
     return files.join(reported, COMMAND_FILE, "left").select(
         *COMMAND_FILE,
@@ -93,13 +110,8 @@ def queue_monitor_stream(
         minutes = changed if stored is None else overlay(stored, changed, STATE_KEYS["queue_minutes"])
         affected = with_spans(changed, "minute", queue_monitors.LOOK_BACK_MINUTES).select("stage", "span").distinct()
         states = queue_monitors.evaluate(minutes, affected).where("full_window")
-        workspace.store.commit(
-            upsert={
-                "queue_minutes": changed,
-                "queue_monitor_states": states.select("stage", "minute_start", "queue_size", *VERDICTS),
-            },
-            cursors=cursors,
-        )
+        states = states.select("stage", "minute_start", "queue_size", *queue_monitors.MONITORS)
+        workspace.store.commit(upsert={"queue_minutes": changed, "queue_monitor_states": states}, cursors=cursors)
 
     points = workspace.stream("metric_points", files_per_increment)
     increments.run(workspace, "queue_monitor", points, handle, every_seconds)

@@ -2,14 +2,19 @@
 
 import hashlib
 import json
+import os
+import time
 import uuid
+from collections.abc import Iterator
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -49,6 +54,32 @@ def final_plan(executed: DataFrame) -> str:
     return executed._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def plan_nodes(executed: DataFrame) -> Iterator:
+    """The operators of the plan that a collected frame has run."""
+    waiting = [executed._jdf.queryExecution().executedPlan()]
+    while waiting:
+        yield (node := waiting.pop())
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        else:
+            waiting += [node.children().apply(child) for child in range(node.children().size())]
+
+
+def scan_metric(executed: DataFrame, folder: str, metric: str) -> int:
+    """The sum of a metric over the scans of tables that have ``folder`` in their path."""
+    scans = (node for node in plan_nodes(executed) if node.nodeName().startswith("Scan parquet"))
+    named = (scan for scan in scans if folder in scan.relation().location().rootPaths().toString())
+    return sum(scan.metrics().apply(metric).value() for scan in named)
+
+
+def scanned_rows(frame: DataFrame, folder: str) -> int:
+    """How many rows it takes from the tables in ``folder`` to compute a frame."""
+    frame.collect()
+    return scan_metric(frame, folder, "numOutputRows")
+
+
 def sql_result(data_dir: Path, name: str, select: str = "SELECT * FROM result") -> pa.Table:
     with duckdb.connect() as database:
         for table in SCHEMAS:
@@ -75,6 +106,7 @@ class Deployment:
 
     def __init__(self, spark, folder: Path):
         self.spark, self.folder, self.data_dir = spark, folder, folder / "data"
+        self._landed_at = 0.0
         for table in SCHEMAS:
             (self.data_dir / f"{table}.parquet").mkdir(parents=True)
             self.add(table)
@@ -85,6 +117,9 @@ class Deployment:
     def add_table(self, table: str, content: pa.Table) -> None:
         draft = self.folder / f"{uuid.uuid4().hex}.parquet"
         pq.write_table(content, draft)
+        # Streams take files in the order of their times, which the file system keeps too coarsely.
+        self._landed_at = max(self._landed_at + 0.01, time.time())
+        os.utime(draft, (self._landed_at, self._landed_at))
         draft.rename(self.data_dir / f"{table}.parquet" / draft.name)
 
     def open(self, **options) -> Workspace:
@@ -95,6 +130,18 @@ class Deployment:
     def run(self, job, **options) -> DataFrame:
         return job(self.spark, self.open(), **options)
 
+    def crash(self, stream, after_commits: int = 1, **options) -> None:
+        """Let a stream commit so often, but stop it before Spark has noted the last time."""
+        workspace = self.open()
+        commit, left = workspace.store.commit, count(after_commits - 1, -1)
+        workspace.store.commit = lambda **changes: (commit(**changes), 1 / next(left))[0]
+        with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+            stream(self.spark, workspace, **options)
+
+    def add_sample(self, sample_dir: Path, *left_out: str) -> None:
+        for table in SCHEMAS.keys() - set(left_out):
+            self.add_table(table, pq.read_table(sample_dir / f"{table}.parquet"))
+
     def check(self, job) -> pa.Table:
         """Run a job on fresh state and hold it to its SQL."""
         result = job(self.spark, str(self.data_dir)).toArrow()
@@ -177,6 +224,16 @@ def device_rows(snapshot: int, file: str, *devices: str) -> list[dict]:
     return [place | {"row_no": n, "apple_idfa": {"value": device}} for n, device in enumerate(devices)]
 
 
+def point(minute: int, value: float | None, stage: str = "prod", delay: float = 0) -> dict:
+    times = {"ts": at(minutes=minute), "ingested_at": at(minutes=minute, seconds=delay)}
+    return {"stage": stage, "metric_name": "QueueSize", "metric_value": value, "unit": "Count"} | times
+
+
+def request(log_id: int, minute: float, status: int) -> dict:
+    when = at(minutes=minute)
+    return log(log_id, when, "access", requestTime=f"{when:%d/%b/%Y:%H:%M:%S} +0000", status=str(status))
+
+
 def log(log_id: int, when: datetime, group: str = "worker", stage: str = "prod", **members) -> dict:
     row = {"log_id": log_id, "stage": stage, "log_group": group, "logged_at": when, "ingested_at": when}
     return row | {"line": json.dumps(members)}

@@ -5,17 +5,7 @@ import pytest
 
 from cohortcast.plans import monitors
 from cohortcast.plans.logs import access_requests, platform_error_classes
-from tests.support import START, at, log, rows
-
-
-def point(minute: int, value: float | None, stage: str = "prod", delay: float = 0) -> dict:
-    times = {"ts": at(minutes=minute), "ingested_at": at(minutes=minute, seconds=delay)}
-    return {"stage": stage, "metric_name": "QueueSize", "metric_value": value, "unit": "Count"} | times
-
-
-def request(log_id: int, minute: int, status: int) -> dict:
-    when = at(minutes=minute)
-    return log(log_id, when, "access", requestTime=f"{when:%d/%b/%Y:%H:%M:%S} +0000", status=str(status))
+from tests.support import START, at, log, point, request, rows
 
 
 def by_minute(table, *columns: str) -> list[tuple]:

@@ -7,12 +7,10 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from cohortcast.operators.logs import heartbeats
 from cohortcast.plans.delivery import queue_drain
 from cohortcast.plans.retries import retry_whole_deliveries
-from cohortcast.sources.schemas import SCHEMAS
 from cohortcast.streaming import increments, monitors, worker
 from cohortcast.streaming.service import log_progress, worker_service_loop
 from tests.support import (
@@ -42,20 +40,10 @@ STREAMS = {
 }
 
 
-def crash_after_commit(deployment, stream) -> None:
-    """Let an increment take effect, but stop before Spark has noted that it did."""
-    workspace = deployment.open()
-    commit = workspace.store.commit
-    workspace.store.commit = lambda **changes: (commit(**changes), 1 / 0)
-    with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
-        stream(deployment.spark, workspace)
-
-
 @pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: stream.__name__)
 def test_cut_crashed_and_restarted(deployment, sample_dir, stream):
     streamed = STREAMS[stream]
-    for table in SCHEMAS.keys() - {streamed}:
-        deployment.add_table(table, pq.read_table(sample_dir / f"{table}.parquet"))
+    deployment.add_sample(sample_dir, streamed)
     content = pq.read_table(sample_dir / f"{streamed}.parquet")
     if streamed == "event_feed":
         content = content.sort_by("revision")
@@ -65,7 +53,7 @@ def test_cut_crashed_and_restarted(deployment, sample_dir, stream):
     shipped_again = half // 2 if streamed in ("event_feed", "service_logs") else 0
 
     deployment.add_table(streamed, content.slice(0, half))
-    crash_after_commit(deployment, stream)
+    deployment.crash(stream)
     deployment.add_table(streamed, content.slice(half - shipped_again))
     assert_same_table(deployment.run(stream).toArrow(), sql_result(sample_dir, stream.__name__))
 
@@ -108,7 +96,7 @@ def test_jobs_from_the_consumer_a_retry_and_the_input_share_one_queue(deployment
     deployment.add("job_queue", job(1, 1, "b"), job(7, 1, "c"))
     assert queue_sizes() == [("LegacyDeliveryQueueSize", 3, 8), ("QueueSize", 3, 8)]
 
-    crash_after_commit(deployment, worker.queue_worker_stream)
+    deployment.crash(worker.queue_worker_stream)
     assert rows(deployment.run(worker.queue_worker_stream), "job_id") == [(1,), (2,), (7,), (8,)]
     payloads = deployment.open().store.output("payloads")
     assert rows(payloads, "job_id", "file_name") == [(1, "a"), (2, "a"), (7, "c"), (8, "b")]
