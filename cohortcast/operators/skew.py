@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cohortcast.sources.scratch import materialize
 
 Aggregate = Callable[[Column | str], Column]
+RunningTotals = Callable[..., DataFrame]
 
 _SALTS = 1024
 # A join gives one task about so many rows of a key. So many keys are salted at most, which bounds their broadcast.
@@ -90,6 +91,27 @@ def with_row_number(frame: DataFrame, name: str, order: list[Column | str], grou
     return with_running_total(frame, name, F.lit(1), order, group)
 
 
+def _with_window_totals(frame: DataFrame, order: list[Column | str], group: list[str], **weights: Column) -> DataFrame:
+    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return frame.select("*", *(F.sum(weight).over(so_far).alias(name) for name, weight in weights.items()))
+
+
+def along_groups(
+    frame: DataFrame, group: list[str], work: Callable[[DataFrame, RunningTotals], DataFrame], rows_per_task: int
+) -> DataFrame:
+    """Apply ``work`` to all groups, handing it a function that does what ``with_running_totals`` does.
+
+    Groups of up to ``rows_per_task`` rows get plain windows, any number of which share one shuffle. Only
+    the others pay for being cut into ranges. ``frame`` is read again to count its groups.
+    """
+    crowded = frame.groupBy(*group).count().where(F.col("count") > rows_per_task).drop("count")
+    if not crowded.count():
+        return work(frame, _with_window_totals)
+    crowded = materialize(crowded)
+    small, large = (frame.join(crowded, group, how) for how in ("left_anti", "left_semi"))
+    return work(small, _with_window_totals).unionByName(work(large, with_running_totals))
+
+
 def with_group_values(frame: DataFrame, group: list[str], row_id: str, **values: tuple[Aggregate, Column]) -> DataFrame:
     """Give every row aggregates of its whole group, as in ``size=(F.sum, F.lit(1))``.
 
