@@ -27,13 +27,15 @@ _ANY_DEPTH = _STRICT | {"maxNestingDepth": _UNLIMITED}
 _SHORTEST_BEYOND_LIMITS = 1990
 # The deepest level at which anything is read: the fields of an object in a record in its envelope.
 _READ_DEPTH = 3
-# Random, so that no text can contain it.
-_END_MARK = secrets.token_hex(8)
+# Random, so that no text can contain them.
+_END_MARK, _KEY_MARK, _VALUE_MARK = (secrets.token_hex(8) for _ in range(3))
 
 _STRING = r'"(?:[^"\\]++|\\(?s:.))*+"?+'
 _CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
-_LONG_KEY_OR_STRING = rf'("(?![^"\\]{{0,10000}}+"){_CHARACTER}{{10000}}+){_CHARACTER}*+("\s*+:)|({_STRING})'
+_LONG_STRING = rf'"(?![^"\\]{{0,10000}}+"){_CHARACTER}{{10000,}}+"'
+_UP_TO_LONG_KEY = rf'\G((?:[^"]++|(?!{_LONG_STRING}\s*+:){_STRING})*+)({_LONG_STRING})(\s*+:)'
 _BRACKET_OR_REST = rf'[\[\]{{}}]|(?:{_STRING}|[^\[\]{{}}"]++)++'
+_RUN_OF_TOKENS = rf"(?:{_BRACKET_OR_REST}){{1,256}}+"
 _STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
 _PLAIN_INTEGER = r"\A-?(?:0|[1-9]\d*)\z"
 # A JSON number with at most 19 significant digits; no other can be whole and fit 64 bits.
@@ -129,15 +131,26 @@ def whole_number(text: str, exact: str | None = None) -> Column:
 
 
 def _with_short_keys(text: Column | str) -> Column:
-    """Cut sound keys to 10,000 characters, as the parser refuses those above a fixed length."""
-    return F.regexp_replace(text, _LONG_KEY_OR_STRING, "$1$2$3")
+    """Make two marked members, for the key and for the value, of each one whose key the parser would find too long."""
+    return F.regexp_replace(text, _UP_TO_LONG_KEY, f'$1"{_KEY_MARK}":$2,"{_VALUE_MARK}"$3')
+
+
+def _with_whole_keys(entries: Column) -> Column:
+    """Undo ``_with_short_keys`` in the entries of an object."""
+
+    def restored(entry: Column, place: Column) -> Column:
+        key = F.when(entry["key"] == _VALUE_MARK, F.get(entries, place - 1)["value"]).otherwise(entry["key"])
+        return F.when(entry["key"] != _KEY_MARK, F.struct(key.alias("key"), entry["value"].alias("value")))
+
+    return F.array_compact(F.transform(entries, restored))
 
 
 @cache
 def _map_at(column: str, key: str) -> Column:
     """An object read without a variant. Such a map keeps repeated keys, so all but the last of each are dropped."""
     members = F.from_json(_with_short_keys(column), f"`{key}` map<string, string>", _ANY_DEPTH)[key]
-    keyed = F.transform(F.map_entries(members), lambda entry, place: F.struct(entry["key"], -place, entry.alias("it")))
+    entries = F.transform(F.array(F.map_entries(members)), _with_whole_keys)[0]
+    keyed = F.transform(entries, lambda entry, place: F.struct(entry["key"], -place, entry.alias("it")))
 
     def without_repeats(ordered: Column) -> Column:
         return F.filter(ordered, lambda entry, place: ~entry["key"].eqNullSafe(F.get(ordered, place - 1)["key"]))
@@ -153,12 +166,20 @@ def _within_limits(wrapped: Column, depth: int) -> Column:
         kept = F.when(outside <= depth + 1, F.concat(so_far["kept"], token)).otherwise(so_far["kept"])
         return F.struct((outside + token.isin("[", "{").cast("int")).alias("level"), kept.alias("kept"))
 
+    def run(so_far: Column, text: Column) -> Column:
+        # Adding to a text copies it, so tokens are gathered in short runs, and the runs joined once.
+        def finish(end: Column) -> Column:
+            return F.struct(end["level"].alias("level"), F.array_append(so_far["runs"], end["kept"]).alias("runs"))
+
+        start = F.struct(so_far["level"].alias("level"), F.lit("").alias("kept"))
+        return F.aggregate(F.regexp_extract_all(text, F.lit(_BRACKET_OR_REST), 0), start, step, finish)
+
     def shallow(text: Column) -> Column:
-        start = F.struct(F.lit(0).alias("level"), F.lit("").alias("kept"))
-        pruned = F.aggregate(F.regexp_extract_all(text, F.lit(_BRACKET_OR_REST), 0), start, step)["kept"]
+        start = F.struct(F.lit(0).alias("level"), F.array().cast("array<string>").alias("runs"))
+        runs = F.aggregate(F.regexp_extract_all(text, F.lit(_RUN_OF_TOKENS), 0), start, run)["runs"]
         # A member that the schema does not name is checked, but not built.
         marked = F.concat(F.lit('{"text":'), text, F.lit(f',"{_END_MARK}":true}}'))
-        return F.when(F.from_json(marked, f"`{_END_MARK}` boolean", _ANY_DEPTH)[_END_MARK], pruned)
+        return F.when(F.from_json(marked, f"`{_END_MARK}` boolean", _ANY_DEPTH)[_END_MARK], F.array_join(runs, ""))
 
     return F.transform(F.array(_with_short_keys(wrapped)), shallow)[0]
 

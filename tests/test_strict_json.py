@@ -77,3 +77,11 @@ def test_no_sound_text_is_lost_to_a_limit_of_the_parser(spark):
     texts = [f'{{"x": {value}, "a": {{"b": {{"y": {value}, "c": "kept"}}}}}}' for value in sound + broken]
     found = read(spark, texts, lambda root: F.struct(root.is_valid(), root["a"]["b"]["c"].string()))
     assert [tuple(found[text]) for text in texts] == [(True, "kept")] * len(sound) + [(False, None)] * len(broken)
+
+
+def test_keys_of_any_length_stay_whole_and_the_last_wins(spark):
+    long, escaped = "k" * 60_000, 'é\n"' * 30_000
+    members = [(f"{long}1", "failed"), ("short", long), (f"{long}2", "pending"), (escaped, ":"), (f"{long}1", "again")]
+    text = f'{{"files": {{{", ".join(f"{json.dumps(key)} : {json.dumps(value)}" for key, value in members)}}}}}'
+    frame, root = parse_json(spark.createDataFrame([(text,)], "text string"), "text", depth=1)
+    assert frame.select(root.texts("files")).first()[0] == dict(members)
