@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.functions.barriers import opaque
 from cohortcast.functions.member_fields import (
+    FIELD_CODES,
     FIELDS,
     IDENTIFIER_FIELDS,
     field_mask,
@@ -34,6 +35,7 @@ _BLOCK_BITS = 13
 FILES_PER_SHARD = 50
 MEMBERS_PER_PART = 50_000
 _HOT_FILE_USES = 1000
+_ROWS_SHA256 = "sha2(concat_ws(chr(10), transform(data, row -> concat_ws(',', row))), 256) as rows_sha256"
 
 
 def pack_blocks(rows: DataFrame, file_key: list[str], position: str, *content: Column | str) -> DataFrame:
@@ -139,6 +141,21 @@ def audience_batches(
     return batches.sortWithinPartitions(*key, "batch_no").drop("shard", "part")
 
 
+def gapless_batches(members: DataFrame, uses: DataFrame, list_key: list[str], batch_size: int) -> DataFrame:
+    """``audience_batches`` for lists of one file each, whose ``source_no`` counts its members from 0 without gaps.
+
+    Then a member knows its batch where it is read. As long as ``uses`` is a stored table small enough for Spark
+    to broadcast, members are shuffled only once.
+    """
+    key = ["audience_id", "shard", *list_key]
+    member = F.struct(F.col("source_no").alias("position"), field_mask().alias("mask"), *FIELDS).alias("member")
+    placed = members.select(*ANY_FILE, member, F.expr(f"source_no div {batch_size} as batch_no")).join(uses, ANY_FILE)
+    parts = placed.selectExpr("*", f"batch_no * {batch_size} div {MEMBERS_PER_PART} as part")
+    in_order = F.sort_array(F.collect_list("member")).alias("members")
+    batches = parts.repartition("audience_id", "shard", "part").groupBy(*key, "part", "batch_no").agg(in_order)
+    return batches.sortWithinPartitions(*key, "batch_no").drop("shard", "part")
+
+
 def _with_batch_mask(batches: DataFrame) -> DataFrame:
     """Add ``field_mask``: the fields that at least one member of the batch has."""
     return batches.withColumn("field_mask", F.expr("aggregate(array_distinct(members.mask), 0, (a, b) -> a | b)"))
@@ -157,11 +174,25 @@ def render_batches(batches: DataFrame) -> DataFrame:
         *(F.expr(f"bigint(size(array_compact(members.{name}))) as {name}_count") for name in IDENTIFIER_FIELDS),
         "field_mask",
         schema_codes("field_mask"),
-        F.expr("sha2(concat_ws(chr(10), transform(data, row -> concat_ws(',', row))), 256) as rows_sha256"),
+        F.expr(_ROWS_SHA256),
         F.to_json(F.struct(header_codes("field_mask").alias("schema"), "data")).alias("payload"),
     )
 
 
+def describe_payloads(payloads: DataFrame) -> DataFrame:
+    """Replace each ``payload`` by the figures of ``render_batches``, worked out from its text alone."""
+    parsed = F.from_json("payload", "schema array<string>, data array<array<string>>", {"mode": "FAILFAST"})
+    places = {name: f"int(array_position(schema, '{code}'))" for name, code in FIELD_CODES.items()}
+    filled = "bigint(size(filter(data, row -> get(row, {} - 1) != ''))) as {}_count"
+    return payloads.select("*", F.inline(F.array(parsed))).selectExpr(
+        *payloads.drop("payload").columns,
+        "bigint(size(data)) as member_count",
+        *(filled.format(places[name], name) for name in IDENTIFIER_FIELDS),
+        " + ".join(f"if({place} > 0, {1 << bit}, 0)" for bit, place in enumerate(places.values())) + " as field_mask",
+        _ROWS_SHA256,
+    )
+
+
 def batch_rows(batches: DataFrame) -> DataFrame:
     """One row per member of each batch: its ``position`` in the file and its upload row as text."""
     key = [name for name in batches.columns if name != "members"]

@@ -67,11 +67,6 @@ def decode_commands(commands: DataFrame) -> DataFrame:
     )
 
 
-def commands_of(commands: DataFrame, jobs: DataFrame) -> DataFrame:
-    """The commands whose ``event_revision`` any of the jobs names."""
-    return commands.join(jobs.select("event_revision").distinct(), "event_revision", "left_semi")
-
-
 def with_connection(decoded: DataFrame, connections: DataFrame) -> DataFrame:
     """Give dataset commands the ``profile_id`` and ``dataset_id`` of their connection, null if it is gone."""
     connection = connections.selectExpr("connection_id", "profile_id as connected_profile_id", "dataset_id")
@@ -93,8 +88,8 @@ class Commands:
     """The command table as it is stored, so that no job has to gather the files of a command in one place.
 
     A command's files are those in the status text of its row in ``heads``, and the ``listed`` rows that the
-    same commit wrote, which are pending. The latest of the job ``results`` since then sets a file's status,
-    and never adds a file. A replayed event writes a new head, and so starts afresh.
+    same commit wrote, which are pending. Of the job ``results`` since then, the newest job's sets a file's status,
+    whenever it was finished, and never adds a file. A replayed event writes a new head, and so starts afresh.
 
     Methods that take ``decoded`` expect the result of ``decoded()``, which the caller has filtered or joined.
     """
@@ -124,9 +119,12 @@ class Commands:
             files = files.unionByName(listed)
         status = F.col("stored")
         if self.results is not None:
-            latest = F.max(F.struct(VERSION, "job_id", "status")).alias("result")
-            files = files.join(self.results.groupBy(*COMMAND_FILE).agg(latest), COMMAND_FILE, "left")
-            status = F.when(F.col("result")[VERSION] >= F.col(VERSION), F.col("result.status")).otherwise(status)
+            # The result written last stands in where the newest job's is from before the head.
+            ranks = {"last": (VERSION, "job_id"), "newest": ("job_id", VERSION)}
+            best = (F.max(F.struct(*rank, "status")).alias(name) for name, rank in ranks.items())
+            files = files.join(self.results.groupBy(*COMMAND_FILE).agg(*best), COMMAND_FILE, "left")
+            for result in map(F.col, ranks):
+                status = F.when(result[VERSION] >= F.col(VERSION), result["status"]).otherwise(status)
         return files.select(*COMMAND_FILE, status.alias("status"), *columns, "stored")
 
     def with_file_counts(self, decoded: DataFrame | None = None) -> DataFrame:

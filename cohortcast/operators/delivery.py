@@ -8,12 +8,20 @@ from pyspark.sql import functions as F
 
 from cohortcast.functions.member_fields import schema_codes
 from cohortcast.functions.outcomes import or_zero, totals
-from cohortcast.operators.batches import BATCH_SIZE, audience_batches, has_hot_file, render_batches, with_shard
+from cohortcast.operators.batches import (
+    BATCH_SIZE,
+    audience_batches,
+    gapless_batches,
+    has_hot_file,
+    render_batches,
+    with_shard,
+)
 from cohortcast.operators.commands import COMMAND_FILE, DELIVERED, FAILED
 from cohortcast.operators.events import SUBSCRIPTION_DELIVERY
 from cohortcast.operators.jobs import OK
 from cohortcast.operators.members import DATASET, DATASET_FILE, SUBSCRIPTION, SUBSCRIPTION_FILE, all_members, any_file
 from cohortcast.operators.skew import splittable
+from cohortcast.sources.scratch import materialize
 
 FILE_KEYS = {SUBSCRIPTION: SUBSCRIPTION_FILE, DATASET: DATASET_FILE}
 SENT_COUNTS = ["batch_count", "member_count", "email_count", "maid_count"]
@@ -45,12 +53,18 @@ def outside_gaps(files: DataFrame, key: str, low: int, high: int) -> Column:
 
 
 def job_payloads(
-    checked: DataFrame, lines: DataFrame | None, rows: DataFrame | None, *carried: str, batch_size: int = BATCH_SIZE
+    checked: DataFrame,
+    lines: DataFrame | None,
+    rows: DataFrame | None,
+    *carried: str,
+    batch_size: int = BATCH_SIZE,
+    gapless_rows: bool = False,
 ) -> DataFrame:
     """One payload per passed job and batch, grouped by audience. A batch is (``job_id``, ``batch_no``).
 
     Only the files of passed jobs are parsed, and each of them once, however many jobs ask for it.
-    ``carried`` names further job columns to keep.
+    ``carried`` names further job columns to keep. ``gapless_rows`` promises that ``row_no`` is each row's index
+    in its file, which saves a shuffle.
     """
     file = any_file(F.col("payload_type") == SUBSCRIPTION_DELIVERY)
     jobs = checked.where(F.col("outcome") == OK).withColumns(file | {"start": F.lit(0)})
@@ -61,9 +75,15 @@ def job_payloads(
         wanted = splittable(files.distinct()) if hot_file else files
         return None if content is None else content.join(wanted, files.columns, "left_semi")
 
-    members = all_members(only(lines, SUBSCRIPTION), only(rows, DATASET))
-    batches = audience_batches(members, with_shard(jobs, "job_id"), [*_JOB, *carried], hot_file, batch_size)
-    return render_batches(batches)
+    lines, rows = only(lines, SUBSCRIPTION), only(rows, DATASET)
+    uses, key, batches = with_shard(jobs, "job_id"), [*_JOB, *carried], []
+    if gapless_rows and rows is not None and not hot_file:
+        uses = materialize(uses)
+        batches.append(gapless_batches(all_members(None, rows), uses, key, batch_size))
+        rows = None
+    if lines is not None or rows is not None:
+        batches.append(audience_batches(all_members(lines, rows), uses, key, hot_file, batch_size))
+    return render_batches(reduce(DataFrame.unionByName, batches))
 
 
 def fail_jobs(checked: DataFrame, failures: DataFrame, key: list[str]) -> DataFrame:
@@ -89,6 +109,19 @@ def job_results(checked: DataFrame, payloads: DataFrame) -> DataFrame:
     )
 
 
+def publication_report(checked: DataFrame, lines: DataFrame, published: DataFrame) -> DataFrame:
+    """One row per job: its outcome, the lines with text that gave no member, and the batches that it published."""
+    in_order = F.expr("array_join(sort_array(collect_list(struct(batch_no, rows_sha256))).rows_sha256, ',') as hashes")
+    sent = published.groupBy("job_id").agg(F.count("*").alias("batch_count"), *totals("member_count"), in_order)
+    filled = lines.where("line != ''").groupBy(*SUBSCRIPTION_FILE).agg(F.count("*").alias("filled"))
+    read = checked.where(has_passed(SUBSCRIPTION)).join(splittable(filled), SUBSCRIPTION_FILE)
+    joined = checked.join(read.select("job_id", "filled"), "job_id", "left").join(sent, "job_id", "left")
+    return joined.select(
+        *("job_id", "outcome", F.expr("zeroifnull(filled - zeroifnull(member_count)) as dropped_lines")),
+        *(*or_zero("batch_count", "member_count"), F.expr("nvl(hashes, '') as batch_hashes")),
+    )
+
+
 def file_results(results: DataFrame) -> DataFrame:
     """Job results per revision and file name. The newest job decides the status; all add to the counts."""
     return results.groupBy(*COMMAND_FILE).agg(

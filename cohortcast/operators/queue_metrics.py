@@ -48,14 +48,15 @@ def revision_metrics(revisions: DataFrame, commands: DataFrame) -> DataFrame:
 def sum_sizes(queue: DataFrame, counted: DataFrame, stage: str) -> DataFrame:
     """Job count and newest job per metric and dimensions. The total is there even for an empty queue.
 
-    A row of ``counted`` stands for so many ``jobs`` of a metric and target, of which ``job_id`` is the newest.
+    A row of either table stands for so many ``jobs``, of which ``job_id`` is the newest. Those of ``counted`` have
+    a metric and target.
     """
     kind = F.coalesce(*(F.when(F.col("metric_name") == name, label) for name, label, _ in _BREAKDOWNS.values()))
     dimensions = F.concat_ws(",", F.concat(kind, F.lit(":"), "target"), F.lit(f"Stage:{stage}")).alias("dimensions")
     breakdowns = counted.groupBy("metric_name", "target").agg(
         F.sum("jobs").cast("double").alias("metric_value"), F.max("job_id").alias("newest_job_id")
     )
-    total = queue.select(F.lit(TOTAL_METRIC), F.lit(None), F.count("*").cast("double"), F.max("job_id"))
+    total = queue.select(F.lit(TOTAL_METRIC), F.lit(None), F.zeroifnull(F.sum("jobs")).cast("double"), F.max("job_id"))
     return breakdowns.union(total).select("metric_name", dimensions, "metric_value", "newest_job_id", "target")
 
 
@@ -63,7 +64,48 @@ def queue_sizes(queue: DataFrame, commands: DataFrame, stage: str) -> DataFrame:
     """``sum_sizes`` of a whole queue. Jobs are counted per revision first, so each command is parsed once."""
     counts = [F.count("*").alias("jobs"), F.max("job_id").alias("job_id")]
     per_revision = with_revision(queue).groupBy("event_revision").agg(*counts)
-    return sum_sizes(queue, revision_metrics(per_revision, commands), stage)
+    return sum_sizes(queue.withColumn("jobs", F.lit(1)), revision_metrics(per_revision, commands), stage)
+
+
+def signed_moves(queued: DataFrame, counted: DataFrame | None) -> DataFrame:
+    """The jobs that are ``queued`` but not ``counted`` with ``sign`` 1, and those that have left with -1.
+
+    Both are narrowed to the same ids. A job that is told of twice, or that came and went unseen, moves nothing.
+    """
+    moves = with_revision(queued).withColumn("sign", F.lit(1))
+    if counted is not None:
+        moves = moves.unionByName(counted.where("sign > 0").withColumn("sign", F.lit(-1)))
+    return moves.groupBy("job_id", "event_revision").agg(F.sum("sign").alias("sign")).where("sign != 0")
+
+
+def moved_revisions(revisions: DataFrame | None, moves: DataFrame) -> DataFrame:
+    """Add signed moves to the ``jobs`` of each revision, null included, and leave out those that have none left.
+
+    A row has its ``metric`` where that is known, and bounds on its jobs' ids: ``oldest`` and ``job_id``. A maximum
+    cannot be subtracted from, so a row is ``loose`` if its newest job has left ahead of an older one.
+    """
+    rows = moves.selectExpr(
+        *("event_revision", "sign as jobs", "job_id as oldest", "job_id", "if(sign < 0, job_id, null) as gone"),
+        "cast(null as struct<metric_name: string, target: string>) as metric",
+    )
+    rows = rows if revisions is None else rows.unionByName(revisions, allowMissingColumns=True)
+    merged = ["sum(jobs) as jobs", "min(oldest) as oldest", "max(job_id) as job_id", "max(metric) as metric"]
+    loose = "max(gone) <=> max(job_id) as loose"
+    return rows.groupBy("event_revision").agg(*map(F.expr, [*merged, loose])).where("jobs > 0")
+
+
+def with_newest_jobs(revisions: DataFrame, counted: DataFrame) -> DataFrame:
+    """Give the loose rows of ``moved_revisions`` their newest job among those that are still ``counted``."""
+    newest = counted.where("sign > 0").groupBy("event_revision").agg(F.max("job_id")).toDF("revision", "newest")
+    matched = revisions.join(newest, F.col("loose") & F.col("revision").eqNullSafe(F.col("event_revision")), "left")
+    return matched.withColumn("job_id", F.coalesce("newest", "job_id")).select(*revisions.columns)
+
+
+def with_metrics(revisions: DataFrame, commands: DataFrame) -> DataFrame:
+    """Fill in the ``metric`` of the revisions that lack one, from their ``commands``."""
+    found = revision_metrics(revisions.where("metric is null").select("event_revision"), commands)
+    found = found.select("event_revision", F.struct("metric_name", "target").alias("found"))
+    return revisions.join(found, "event_revision", "left").withColumn("metric", F.nvl("metric", "found")).drop("found")
 
 
 def export_rows(sizes: DataFrame, stage: str, now: datetime) -> DataFrame:

@@ -12,7 +12,7 @@ from cohortcast.workspace import Source, Workspace
 
 
 def _content(workspace: Workspace) -> tuple[DataFrame, DataFrame]:
-    return workspace.subscription_files().rows, workspace.dataset_files().rows
+    return workspace.all_lines(), workspace.all_records()
 
 
 def _files(workspace: Workspace, rows: DataFrame) -> DataFrame:

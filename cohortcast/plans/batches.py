@@ -18,7 +18,7 @@ from cohortcast.workspace import Source, Workspace
 
 def batch_assignment(spark: SparkSession, source: Source, *, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Number the members of each subscription file in line order and assign each to its batch."""
-    kept = validate_lines(Workspace.of(spark, source).subscription_files().rows).where("kept")
+    kept = validate_lines(Workspace.of(spark, source).all_lines()).where("kept")
     numbered = number_members(pack_blocks(kept, SUBSCRIPTION_FILE, "line_no"), SUBSCRIPTION_FILE, batch_size)
     return numbered.selectExpr(
         *SUBSCRIPTION_FILE, "member.position as line_no", "member_no", "batch_no", "batch_position"
@@ -27,7 +27,7 @@ def batch_assignment(spark: SparkSession, source: Source, *, batch_size: int = B
 
 def batch_schemas(spark: SparkSession, source: Source, *, batch_size: int = BATCH_SIZE) -> DataFrame:
     """For each batch of each subscription file: the fields it carries and the lines it covers."""
-    members = line_members(Workspace.of(spark, source).subscription_files().rows)
+    members = line_members(Workspace.of(spark, source).all_lines())
     blocks = pack_blocks(members, SUBSCRIPTION_FILE, "line_no", field_mask().alias("mask"))
     return (
         number_members(blocks, SUBSCRIPTION_FILE, batch_size)
@@ -44,14 +44,14 @@ def batch_schemas(spark: SparkSession, source: Source, *, batch_size: int = BATC
 
 def batch_payloads(spark: SparkSession, source: Source, *, batch_size: int = BATCH_SIZE) -> DataFrame:
     """The JSON upload payload of each batch of each subscription file."""
-    members = line_members(Workspace.of(spark, source).subscription_files().rows)
+    members = line_members(Workspace.of(spark, source).all_lines())
     batches = render_batches(file_batches(members, SUBSCRIPTION_FILE, "line_no", batch_size))
     return batches.select(*SUBSCRIPTION_FILE, "batch_no", "member_count", "payload")
 
 
 def dataset_batch_rows(spark: SparkSession, source: Source, *, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Each dataset record as the upload row of its batch, to trace a sent row back to its record."""
-    members = row_members(Workspace.of(spark, source).dataset_files().rows)
+    members = row_members(Workspace.of(spark, source).all_records())
     return batch_rows(file_batches(members, DATASET_FILE, "row_no", batch_size)).selectExpr(
         *DATASET_FILE, "position as row_no", "batch_no", "batch_position", "schema_codes", "row_values"
     )

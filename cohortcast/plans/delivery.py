@@ -18,7 +18,7 @@ from cohortcast.operators.commands import COMMAND_FILE, FAILED
 from cohortcast.operators.events import SUBSCRIPTION_DELIVERY
 from cohortcast.operators.members import DATASET, DATASET_FILE, SUBSCRIPTION, SUBSCRIPTION_FILE
 from cohortcast.plans.journal import commit_logged
-from cohortcast.plans.queue import admit_late_jobs, check_queue
+from cohortcast.plans.queue import admit_waiting_jobs, check_queue
 from cohortcast.sources.scratch import materialize, materialize_measured
 from cohortcast.sources.state import Rows, Staged
 from cohortcast.workspace import Source, Workspace
@@ -44,7 +44,7 @@ class Delivered(NamedTuple):
 
 def checked_queue(workspace: Workspace) -> DataFrame:
     """The whole queue, checked and about to be worked off."""
-    admit_late_jobs(workspace)
+    admit_waiting_jobs(workspace)
     return check_queue(workspace)
 
 
@@ -88,12 +88,17 @@ def finish_jobs(
     append: Rows,
     upsert: Rows | None = None,
     cursors: Mapping[str, int] | None = None,
+    jobs: DataFrame | None = None,
 ) -> DataFrame:
-    """Commit and return the result of each job, given the batches that were ``sent``, with further changes."""
+    """Commit and return the result of each job, given the batches that were ``sent``, with further changes.
+
+    Failed jobs are reported with their payloads, which are looked up in ``jobs``, or else among all jobs.
+    """
     upsert = upsert or {}
     results = workspace.store.stage("job_results", delivery.job_results(checked, sent))
     failed = results.frame.where(F.col("status") == FAILED).selectExpr("job_id", "outcome as reason")
-    jobs = (upsert["job_queue"] if "job_queue" in upsert else workspace.store.table("job_queue")).drop("input_id")
+    if jobs is None:
+        jobs = (upsert["job_queue"] if "job_queue" in upsert else workspace.store.table("job_queue")).drop("input_id")
     commit_logged(
         workspace,
         telemetry.delivery_entries(sent, results.frame),
@@ -113,12 +118,14 @@ def work_off(
     upsert: Rows | None = None,
     append: Rows | None = None,
     cursors: Mapping[str, int] | None = None,
+    jobs: DataFrame | None = None,
 ) -> Delivered:
     """Deliver the checked jobs that passed to the output ``payloads``, and finish all of them in one commit."""
     checked, lines, rows = open_files(workspace, checked, kinds)
-    payloads = stage_payloads(workspace, "payloads", delivery.job_payloads(checked, lines, rows, batch_size=batch_size))
+    built = delivery.job_payloads(checked, lines, rows, batch_size=batch_size, gapless_rows=bool(workspace.dataset_dir))
+    payloads = stage_payloads(workspace, "payloads", built)
     append = {**(append or {}), "payloads": payloads}
-    return Delivered(payloads.frame, finish_jobs(workspace, checked, payloads.frame, append, upsert, cursors))
+    return Delivered(payloads.frame, finish_jobs(workspace, checked, payloads.frame, append, upsert, cursors, jobs))
 
 
 def subscription_delivery(spark: SparkSession, source: Source, *, batch_size: int = BATCH_SIZE) -> DataFrame:

@@ -1,6 +1,6 @@
 """Jobs that consume the event feed, and the views of each step on the way."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from cohortcast.operators.skew import splittable
 from cohortcast.plans.journal import commit_logged
 from cohortcast.plans.queue import last_job_id, own_jobs
 from cohortcast.sources.scratch import cached, materialize, materialize_measured
+from cohortcast.sources.state import Rows
 from cohortcast.workspace import Source, Workspace
 
 NEXT_REVISION = "next_revision"
@@ -86,11 +87,15 @@ def set_aside(expansion: Expansion) -> dict[str, DataFrame]:
 
 
 def consume(
-    workspace: Workspace, feed: DataFrame, cursors: Mapping[str, int] | None = None, *, trace: bool = False
+    workspace: Workspace,
+    feed: DataFrame,
+    cursors: Mapping[str, int] | None = None,
+    *,
+    record: Callable[[Expansion], Rows] | None = None,
 ) -> Expansion:
     """Consume ``feed``: settings, commands, jobs, a heartbeat and the next revision are committed together.
 
-    With ``trace`` the output ``enqueued_jobs`` tells where each job came from.
+    ``record`` may give further rows for that commit to append.
     """
     with workspace.store.lock:
         expansion = expand(workspace, feed)
@@ -98,7 +103,7 @@ def consume(
             workspace,
             telemetry.heartbeat(workspace.spark),
             upsert=state_changes(workspace, expansion),
-            append=set_aside(expansion) | ({"enqueued_jobs": expansion.jobs.drop("payload")} if trace else {}),
+            append=set_aside(expansion) | (record(expansion) if record else {}),
             cursors={**cursor_after(workspace, NEXT_REVISION, expansion), **(cursors or {})},
         )
     return expansion

@@ -6,19 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortcast.operators import logs
 from cohortcast.sources.json_lines import read_log_files
+from cohortcast.sources.raw_files import list_files
+from cohortcast.sources.scratch import materialize
 from cohortcast.workspace import Source, Workspace
 
 
 def _load(
     workspace: Workspace, output: str, typed: Callable[[DataFrame], DataFrame], log_dir: str | None, log_group: str
 ) -> DataFrame:
-    """Add the rows that ``output`` does not have yet, and return all that it has."""
+    """Add the rows that ``output`` does not have yet, and return all that it has.
+
+    Of a folder, only the files are opened that are new or have changed since an earlier load read them.
+    """
+    store, loaded = workspace.store, f"{output}_files"
     if log_dir:
-        rows, failures = read_log_files(workspace.spark, log_dir, workspace.stage, log_group)
-        workspace.store.commit(append={output: typed(rows), "unreadable_files": failures})
+        files = list_files(workspace.spark, log_dir)
+        files = materialize(files.join(store.output(loaded), files.columns, "anti") if store.has(loaded) else files)
+        rows, failures = read_log_files(files, workspace.stage, log_group)
+        read = files.join(failures.selectExpr("file as path"), "path", "anti")
+        store.commit(append={output: typed(rows), loaded: read, "unreadable_files": failures})
     else:
-        workspace.store.append(output, typed(workspace.table("service_logs")))
-    return workspace.store.output(output)
+        store.append(output, typed(workspace.table("service_logs")))
+    return store.output(output)
 
 
 def log_records(

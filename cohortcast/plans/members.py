@@ -15,13 +15,13 @@ _ROW = [*DATASET_FILE, "row_no"]
 
 
 def _line_members(spark: SparkSession, source: Source) -> DataFrame:
-    return line_members(Workspace.of(spark, source).subscription_files().rows)
+    return line_members(Workspace.of(spark, source).all_lines())
 
 
 def line_validation(spark: SparkSession, source: Source) -> DataFrame:
     """Count each file's kept and dropped lines, and write the dropped ones to ``quarantined_lines``."""
     workspace = Workspace.of(spark, source)
-    lines = workspace.subscription_files().rows
+    lines = workspace.all_lines()
     quarantined = workspace.store.replace("quarantined_lines", validate_lines(lines).where("not kept").drop("kept"))
     dropped = quarantined.groupBy(*SUBSCRIPTION_FILE).agg(
         F.count("*").alias("dropped"), F.min("line_no").alias("first_dropped_line")
@@ -48,7 +48,7 @@ def member_name_fields(spark: SparkSession, source: Source) -> DataFrame:
 
 def member_identifiers(spark: SparkSession, source: Source) -> DataFrame:
     """The hashed e-mail and device id of each subscription record, and the field that each came from."""
-    lines = Workspace.of(spark, source).subscription_files().rows
+    lines = Workspace.of(spark, source).all_lines()
     members = line_members(lines, winning_source("email"), winning_source("maid"))
     return members.select(*_LINE, "email", "email_source", "maid", "maid_source")
 
@@ -63,7 +63,7 @@ def subscription_members(spark: SparkSession, source: Source) -> DataFrame:
 def dataset_members(spark: SparkSession, source: Source) -> DataFrame:
     """Write one hashed member per record of the dataset files to ``dataset_members``."""
     workspace = Workspace.of(spark, source)
-    members = row_members(workspace.dataset_files().rows).select(*_ROW, *hashed_fields())
+    members = row_members(workspace.all_records()).select(*_ROW, *hashed_fields())
     return workspace.store.replace("dataset_members", members)
 
 
@@ -88,7 +88,7 @@ def dataset_json_export(spark: SparkSession, source: Source) -> DataFrame:
     of the typed files. Returns the record of each line.
     """
     workspace = Workspace.of(spark, source)
-    in_order = workspace.dataset_files().rows.repartitionByRange(*_ROW).sortWithinPartitions(*_ROW)
+    in_order = workspace.all_records().repartitionByRange(*_ROW).sortWithinPartitions(*_ROW)
     exported = workspace.store.stage("dataset_json", in_order.select(export_line().alias("line")), "text")
     members = line_members(split_export_lines(exported.frame), envelope=None).select(*_ROW, *hashed_fields())
     written = workspace.store.commit(replace={"dataset_json": exported, "dataset_json_members": members})

@@ -1,21 +1,28 @@
 """The job queue, and the jobs that look at it without working it off.
 
-There is one queue. Jobs come from the input table, from the event consumer and from retries; all are added
-to one log and never removed from it. A job is queued for as long as ``job_results`` has no row for it.
+There is one queue. Jobs come from the input table, from the event consumer, from retries and from the inbox;
+all are added to one log and never removed from it. A job is queued for as long as ``job_results`` has no row for it.
 """
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.operators.commands import commands_of
+from cohortcast.operators.commands import COMMAND_FILE
 from cohortcast.operators.jobs import check_jobs, decode_jobs, with_job_ids
+from cohortcast.operators.lookups import narrowing
 from cohortcast.operators.queue_metrics import EXPORT_GROUP_SIZE, export_rows, queue_sizes
+from cohortcast.sources.state import Narrowing
 from cohortcast.workspace import Source, Workspace
 
 HEAD_LENGTH = 10
 
+_NEXT_TICKET = "next_ticket"
+# Far above what a database sequence counts up to, so a submitted job ranks after the input's, however late they come.
+_FIRST_SUBMITTED_ID = 2**62
+
 
 def last_job_id(workspace: Workspace) -> int:
     """The highest id of any job so far, or 0. Ids name batches, so they are never used twice."""
@@ -27,47 +34,61 @@ def own_jobs(jobs: DataFrame) -> DataFrame:
     return jobs.selectExpr("job_id", "payload", "bigint(null) as input_id")
 
 
-def admit_late_jobs(workspace: Workspace) -> DataFrame | None:
-    """Enqueue under new ids the input jobs whose id this deployment had already given away, and return them."""
-    store = workspace.store
+def admit_late_jobs(workspace: Workspace, only: Narrowing | None = None) -> None:
+    """Enqueue under new ids the input jobs, or ``only`` some, whose id this deployment had already given away."""
+    store, only = workspace.store, only or (lambda jobs: jobs)
     with store.lock:
         if not store.has("job_queue"):
-            return None
+            return
         numbered = store.history("job_queue").where("input_id is distinct from job_id")
-        clashing = workspace.input("job_queue").join(numbered, "job_id", "left_semi").toDF("input_id", "payload")
-        late = clashing.join(numbered.where("input_id is not null"), "input_id", "left_anti")
-        if late.isEmpty():
-            return None
-        admitted = with_job_ids(late, ["input_id"], last_job_id(workspace)).select("job_id", "payload", "input_id")
-        return store.commit(upsert={"job_queue": admitted})["job_queue"]
+        clashing = only(workspace.input("job_queue")).join(only(numbered), "job_id", "left_semi")
+        late = clashing.toDF("input_id", "payload").join(numbered.dropna(subset="input_id"), "input_id", "left_anti")
+        if not late.isEmpty():
+            admitted = with_job_ids(late, ["input_id"], last_job_id(workspace))
+            store.commit(upsert={"job_queue": admitted.select("job_id", "payload", "input_id")})
 
 
-def current_queue(workspace: Workspace) -> DataFrame:
-    """The queue, for a job that may write to the state."""
+def admit_submissions(workspace: Workspace) -> None:
+    """Enqueue the jobs of the inbox's new tickets, and list them in ``submitted_jobs``. One commit, so each once."""
+    store = workspace.store
+    with store.lock:
+        if not store.has_folder or not (tickets := workspace.inbox.numbers(store.cursor(_NEXT_TICKET) or 0)):
+            return
+        jobs = reduce(DataFrame.union, (workspace.inbox.jobs(n).selectExpr("*", f"{n}L as ticket") for n in tickets))
+        numbered = with_job_ids(jobs, ["ticket", *COMMAND_FILE], max(last_job_id(workspace), _FIRST_SUBMITTED_ID - 1))
+        store.commit(
+            upsert={"job_queue": own_jobs(numbered)},
+            append={"submitted_jobs": numbered.drop("payload")},
+            cursors={_NEXT_TICKET: tickets[-1] + 1},
+        )
+
+
+def admit_waiting_jobs(workspace: Workspace) -> None:
+    """Enqueue whatever waits in the input or in the inbox."""
     admit_late_jobs(workspace)
-    return workspace.table("job_queue")
+    admit_submissions(workspace)
 
 
-def still_queued(workspace: Workspace, arrivals: DataFrame) -> DataFrame:
-    """The jobs of an increment that are in the queue: committed, and not finished by anyone else meanwhile."""
-    ids, admitted = arrivals.select("job_id"), admit_late_jobs(workspace)
-    ids = ids if admitted is None else ids.union(admitted.select("job_id"))
-    return workspace.table("job_queue").join(ids, "job_id", "left_semi")
+def current_queue(workspace: Workspace) -> DataFrame:
+    """The queue, for a job that may write to the state."""
+    admit_waiting_jobs(workspace)
+    return workspace.queue()
 
 
 def check_queue(workspace: Workspace, queue: DataFrame | None = None) -> DataFrame:
     """Check the whole job queue against the current state, or only ``queue``.
 
-    An increment names few of all the commands ever made, so for ``queue`` only those are decoded.
+    An increment names few of all the commands and settings ever made, so for ``queue`` only those are read.
     """
-    with workspace.store.lock:
-        commands = workspace.store.table("delivery_commands")
+    store = workspace.store
+    with store.lock:
         if queue is None:
-            queue = workspace.table("job_queue")
+            queue, commands, settings = workspace.queue(), *map(store.table, ("delivery_commands", "delivery_settings"))
         else:
-            commands = commands_of(commands, decode_jobs(queue))
-        lookups = workspace.tables("dataset_connections", "delivery_settings", "stored_profiles")
-    return check_jobs(queue, commands, *lookups)
+            commands = store.table("delivery_commands", only=narrowing(decode_jobs(queue).select("event_revision")))
+            settings = store.table("delivery_settings", only=narrowing(commands.select("settings_id")))
+        connections, profiles = workspace.tables("dataset_connections", "stored_profiles")
+    return check_jobs(queue, commands, connections, settings, profiles)
 
 
 def export_metrics(workspace: Workspace) -> DataFrame:
@@ -107,5 +128,5 @@ def queue_metrics_export(
 ) -> DataFrame:
     """Append the queue size in total, per subscription and per connection to ``queue_metrics``."""
     workspace = Workspace.of(spark, source, stage, timestamp)
-    admit_late_jobs(workspace)
+    admit_waiting_jobs(workspace)
     return export_metrics(workspace).select("metric_name", "dimensions", "metric_value", "unit", "ts", "export_group")

@@ -41,7 +41,7 @@ def connection_delivery_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """The files of its dataset that each connection is still owed, including those that no command tracks."""
     workspace = Workspace.of(spark, source)
     connections, listings = workspace.tables("dataset_connections", "file_listings")
-    rows = workspace.dataset_files().rows
+    rows = workspace.all_records()
     return gaps.owed_files(workspace.commands(), materialize(decode_connections(connections)), listings, rows)
 
 

@@ -22,6 +22,17 @@ def _retry_jobs(workspace: Workspace, files: DataFrame) -> DataFrame:
     return numbered.select(*COMMAND_FILE, retry_payload().alias("payload"), "job_id")
 
 
+def files_to_retry(files: DataFrame, revisions: Sequence[int] | None, file_name: str | None) -> DataFrame:
+    """The command files of ``revisions``, or of every delivery that has a failed file, with their retry payloads."""
+    if revisions is None:
+        troubled = files.where(F.col("status") == FAILED).select("event_revision").distinct()
+        files = files.join(splittable(troubled), "event_revision", "left_semi")
+    else:
+        files = files.where(F.col("event_revision").isin(list(revisions)))
+    files = files if file_name is None else files.where(F.col("file_name") == file_name)
+    return files.select(*COMMAND_FILE, retry_payload().alias("payload"))
+
+
 def _failed_file_jobs(workspace: Workspace) -> DataFrame:
     failed = workspace.commands().files().where(F.col("status") == FAILED)
     return _retry_jobs(workspace, failed).select("job_id", "payload")
@@ -46,20 +57,34 @@ def retry_whole_deliveries(
 
     ``file_name`` narrows the retry to files of that name. The oldest jobs of the queue afterwards are
     written to ``queue_heads``, to show what the retries wait behind. Returns the new jobs.
+
+    This writes to the state itself. While a worker runs in another process, use ``submit_retries``.
     """
     workspace = Workspace.of(spark, source)
-    files = workspace.commands().files()
-    if revisions is None:
-        troubled = files.where(F.col("status") == FAILED).select("event_revision").distinct()
-        files = files.join(splittable(troubled), "event_revision", "left_semi")
-    else:
-        files = files.where(F.col("event_revision").isin(list(revisions)))
-    jobs = _retry_jobs(workspace, files if file_name is None else files.where(F.col("file_name") == file_name))
+    jobs = _retry_jobs(workspace, files_to_retry(workspace.commands().files(), revisions, file_name))
     workspace.store.commit(upsert={"job_queue": own_jobs(jobs)})
     workspace.store.replace("queue_heads", queue_head(spark, workspace))
     return jobs
 
 
+def submit_retries(
+    spark: SparkSession,
+    source: Source,
+    *,
+    revisions: Sequence[int] | None = None,
+    file_name: str | None = None,
+    request_id: str | None = None,
+) -> DataFrame:
+    """Hand the jobs of ``retry_whole_deliveries`` to the worker through its inbox, and return them.
+
+    This only reads the state, so it is safe beside a running worker, which enqueues the jobs at its next look.
+    A call with a ``request_id`` can be repeated, as after a lost connection, and is taken once.
+    """
+    workspace = Workspace.of(spark, source)
+    jobs = files_to_retry(workspace.commands().files(), revisions, file_name)
+    return workspace.inbox.jobs(workspace.inbox.submit(jobs, request_id))
+
+
 def retry_failed_files(spark: SparkSession, source: Source, *, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Enqueue only the failed files again, work off those jobs at once, and report which files recover.
 

@@ -16,7 +16,7 @@ from cohortcast.operators.members import DATASET, DATASET_FILE
 from cohortcast.plans import events
 from cohortcast.plans.delivery import BATCH_SUMMARY, work_off
 from cohortcast.plans.journal import WORKER_LOGS, next_log_id
-from cohortcast.plans.queue import admit_late_jobs, check_queue, export_metrics
+from cohortcast.plans.queue import admit_waiting_jobs, check_queue, export_metrics
 from cohortcast.sources.scratch import materialize
 from cohortcast.workspace import Source, Workspace
 
@@ -26,7 +26,7 @@ TRIAL_DELIVERY_TIME = timedelta(minutes=5)
 
 def _take_in(workspace: Workspace) -> tuple[events.Expansion, DataFrame]:
     """Consume the new events, and export the metrics of the queue that they leave."""
-    admit_late_jobs(workspace)
+    admit_waiting_jobs(workspace)
     return events.consume(workspace, events.unread(workspace, workspace.table("event_feed"))), export_metrics(workspace)
 
 

@@ -3,9 +3,9 @@
     <subscription_dir>/event_revision=<R>/<file name>               UTF-8 JSON lines
     <dataset_dir>/dataset_id=<D>/snapshot_id=<S>/<file name>        Parquet
 
-A job's file is opened by its path, so nothing else in the folder matters, and a name may have folders in
-it. A large file is read by many tasks and keeps its row order. A file that is missing or cannot be read
-to its end gives no rows and is reported, and does not stop the others.
+A job's file is opened by its path, so nothing else in the folder matters. A name may have folders in it, and
+one that cannot be a path is replaced by its SHA-256. A large file is read by many tasks and keeps its row order.
+A file that is missing or cannot be read to its end gives no rows and is reported, and does not stop the others.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,10 +23,18 @@ from cohortcast.sources.schemas import RECORD_FIELDS, RECORD_ORIGIN
 _SNAPSHOT = ["dataset_id", "snapshot_id"]
 # A seller chooses the name, which must not lead out of the delivery's own folder.
 _ESCAPING_NAME = r"(?:\A|/)\.{0,2}(?:/|\z)|\x00"
+_LONGEST_NAME_BYTES = 255
 # The forms in which tasks hand over fields whose conversion has rules.
 _RAW_TYPES = {"timestamp": "struct<micros: bigint, text: string>", "bigint": "string"}
 
 
+def relative_path(ids: list[str]) -> Column:
+    """Where a row's ``file_name`` lies below the root, in the folders of its ``ids``."""
+    too_long = F.exists(F.split("file_name", "/"), lambda part: F.octet_length(part) > _LONGEST_NAME_BYTES)
+    name = F.when(F.col("file_name").rlike(_ESCAPING_NAME) | too_long, F.sha2("file_name", 256))
+    return F.concat(*(F.concat(F.lit(f"{key}="), key, F.lit("/")) for key in ids), name.otherwise(F.col("file_name")))
+
+
 def _files(spark: SparkSession, root: str, ids: list[str], wanted: DataFrame | None) -> DataFrame:
     """The ``wanted`` files, or all below ``root``: their folder ids, ``file_name`` and ``path``."""
     system = FileSystem(spark)
@@ -34,8 +42,7 @@ def _files(spark: SparkSession, root: str, ids: list[str], wanted: DataFrame | N
         raise FileNotFoundError(root)
     prefix = system.qualified(root).rstrip("/") + "/"
     if wanted is not None:
-        folders = (F.concat(F.lit(f"{name}="), name, F.lit("/")) for name in ids)
-        path = F.when(~F.col("file_name").rlike(_ESCAPING_NAME), F.concat(F.lit(prefix), *folders, "file_name"))
+        path = F.concat(F.lit(prefix), relative_path(ids))
         return wanted.select(*ids, "file_name").distinct().withColumn("path", path)
     layout = r"(?s)\A" + "".join(rf"{name}=(0|-?[1-9]\d*)/" for name in ids) + "(.+)"
     inside = F.substr("path", F.lit(len(prefix) + 1))
@@ -76,7 +83,7 @@ def read_loose_dataset_files(spark: SparkSession, folder: str) -> FileRows:
     A record is identified by its own columns. Where it lacks them, the folder names, the file's name and
     the record's place in the file stand in.
     """
-    files = list_files(spark, folder).withColumn("file", F.col("path"))
+    files = list_files(spark, folder).selectExpr("path", "path as file")
     rows, failures = _read_records(files, RECORD_ORIGIN | RECORD_FIELDS)
     placed = {name: F.regexp_extract("file", rf"(?s)\A.*/{name}=(-?\d+)/", 1).try_cast("bigint") for name in _SNAPSHOT}
     placed |= {"file_name": F.substring_index("file", "/", -1), "row_no": F.col("number")}

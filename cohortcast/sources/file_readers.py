@@ -18,7 +18,8 @@ from pyspark import cloudpickle
 # Executors get the task functions with the job and need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_COMPRESSED = (".bz2", ".gz", ".lz4", ".zst")
+# The endings of compressed files, and the bytes that they start with.
+_COMPRESSED = {".bz2": b"BZh", ".gz": b"\x1f\x8b", ".lz4": b"\x04\x22\x4d\x18", ".zst": b"\x28\xb5\x2f\xfd"}
 _CHUNK_BYTES = 4 << 20
 _CHUNK_ROWS = 10_000
 
@@ -41,6 +42,14 @@ class Storage:
         return system, f"{base.rstrip('/')}/{inside}"
 
 
+def _is_compressed(system: fs.FileSystem, path: str) -> bool:
+    """A file that was unpacked on its way may have kept its name."""
+    if (start := _COMPRESSED.get(path[path.rfind(".") :])) is None:
+        return False
+    with system.open_input_file(path) as file:
+        return file.read(len(start)) == start
+
+
 @dataclass(frozen=True)
 class Lines:
     """Text files. A piece is the lines that start within a range of bytes; a compressed file is one piece."""
@@ -49,12 +58,12 @@ class Lines:
 
     def pieces(self, system: fs.FileSystem, path: str) -> list[tuple[int, int]]:
         with system.open_input_file(path) as file:
-            if path.endswith(_COMPRESSED):
+            if _is_compressed(system, path):
                 return [(0, sys.maxsize)]
             return [(start, start + self.piece_bytes) for start in range(0, file.size(), self.piece_bytes)]
 
     def read(self, system: fs.FileSystem, path: str, start: int, stop: int) -> Iterator[dict[str, pa.Array]]:
-        with system.open_input_file(path) if start else system.open_input_stream(path) as raw:
+        with system.open_input_stream(path) if _is_compressed(system, path) else system.open_input_file(path) as raw:
             file = io.BufferedReader(raw, 1 << 16)
             if start:
                 file.seek(start - 1)

@@ -1,10 +1,10 @@
 """Typed dataset records as flat JSON lines, and folders of JSON log files as log rows."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.functions.instants import access_log_instant
-from cohortcast.sources.raw_files import FileRows, list_files, read_lines
+from cohortcast.sources.raw_files import FileRows, read_lines
 from cohortcast.sources.schemas import RECORD_FIELDS, RECORD_ORIGIN
 
 _ORIGIN_TEXT = r'(?s)\A\{.*?,"row_no":-?\d+'
@@ -28,14 +28,13 @@ def split_export_lines(exported: DataFrame) -> DataFrame:
     return exported.select(F.inline(F.array(F.from_json(origin, schema))), record)
 
 
-def read_log_files(spark: SparkSession, folder: str, stage: str, log_group: str) -> FileRows:
-    """All files below a folder as ``service_logs`` rows.
+def read_log_files(files: DataFrame, stage: str, log_group: str) -> FileRows:
+    """The ``files`` of a listing as ``service_logs`` rows.
 
     Files carry no ids, so a line's id is derived from its file, position and text: the same in every
     load. It is logged at the time that it states, or else at the time of its file.
     """
-    files = list_files(spark, folder, F.col("_metadata.file_modification_time").alias("ingested_at"))
-    lines, failures = read_lines(files.withColumn("file", F.col("path")))
+    lines, failures = read_lines(files.selectExpr("path", "modified as ingested_at", "path as file"))
     stated = F.coalesce(F.try_to_timestamp("log_time"), access_log_instant("request_time"))
     rows = lines.selectExpr("*", "json_tuple(line, '@timestamp', 'requestTime') as (log_time, request_time)").select(
         F.xxhash64("file", "number", "line").alias("log_id"),

@@ -7,16 +7,19 @@ kept in between, so no content is copied anywhere, and the list of files stays d
 
 import sys
 from collections.abc import Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortcast.sources.file_readers import Lines, Records, Storage
-from cohortcast.sources.scratch import materialize_measured
+from cohortcast.sources.filesystem import FileSystem
+from cohortcast.sources.scratch import materialize, materialize_measured
 
 # Executors get the task functions with the job and need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -26,10 +29,13 @@ MISSING, UNREADABLE = "missing_file", "unreadable_file"
 _PIECES = pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64(), "failure": pa.string()}))
 _DAMAGE = (OSError, pa.ArrowException)
 _ROWS_PER_TASK = 500_000
+_ENTRY = pa.schema({"path": pa.string(), "size": pa.int64(), "modified": pa.timestamp("us", "UTC")})
+# What Hadoop and Spark leave beside the files that they write.
+_BOOKKEEPING = r"/(?:_SUCCESS|_(?:common_)?metadata|\.[^/]*\.crc)\z|/(?:_temporary|_spark_metadata)/"
 
 
 class FileRows(NamedTuple):
-    """The rows of readable files, and each other file with its ``failure``. A table has no failures."""
+    """The rows of readable files, and each other ``file`` with its ``failure``. A table has no failures."""
 
     rows: DataFrame
     failures: DataFrame | None
@@ -39,10 +45,30 @@ def piece_bytes(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
 
 
-def list_files(spark: SparkSession, folder: str, *columns: Column) -> DataFrame:
-    """The ``path`` of every file below a folder, but for empty ones and those that start with ``_`` or ``.``."""
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select(path.alias("path"), *columns)
+def _entries(folders: Iterable[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
+    """What lies in each folder. Only files have a size."""
+    storage = Storage()
+    for folder in (path for batch in folders for path in batch["path"].to_pylist()):
+        system, inside = storage.locate(folder)
+        found = system.get_file_info(fs.FileSelector(inside, recursive=recursive))
+        paths = [folder + entry.path[len(inside) :] for entry in found]
+        yield pa.record_batch([paths, [entry.size for entry in found], [entry.mtime for entry in found]], _ENTRY)
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path``, ``size`` and ``modified`` time of every file below a folder. Its folders are listed by tasks.
+
+    Spark's own listing would pass over empty files and names that start with ``_`` or ``.``, which sellers do use.
+    """
+    system, schema = FileSystem(spark), "path string, size bigint, modified timestamp"
+    if not system.exists(folder):
+        raise FileNotFoundError(folder)
+    root = system.qualified(folder).rstrip("/")
+    start = spark.range(0, 1, numPartitions=1).select(F.lit(root).alias("path"))
+    top = materialize(start.mapInArrow(partial(_entries, recursive=False), schema))
+    folders = top.where("size is null").repartition(spark.sparkContext.defaultParallelism, "path")
+    files = top.union(folders.mapInArrow(partial(_entries, recursive=True), schema)).where("size is not null")
+    return files.where(~F.substr("path", F.lit(len(root) + 1)).rlike(_BOOKKEEPING))
 
 
 def _counted_pieces(files: DataFrame, reader: Lines | Records) -> DataFrame:
@@ -109,7 +135,8 @@ def read_files(files: DataFrame, reader: Lines | Records, schema: str) -> FileRo
     tasks = max(files.sparkSession.sparkContext.defaultParallelism, (total["rows"] or 0) // _ROWS_PER_TASK)
     sound = pieces.where("failure is null").repartition(tasks, "path", "start")
     rows = sound.mapInArrow(read, f"{key.toDDL()}, number bigint, {schema}")
-    return FileRows(rows, pieces.where("failure is not null and start = 0").select(*key.names, "failure"))
+    failures = pieces.where("failure is not null and start = 0").withColumn("file", F.col("path"))
+    return FileRows(rows, failures.select(*dict.fromkeys([*key.names, "file"]), "failure"))
 
 
 def read_lines(files: DataFrame) -> FileRows:

@@ -59,7 +59,8 @@ STATE_KEYS = {
     "command_files": [],
     "job_queue": ["job_id"],
     "job_results": [],
-    "job_metrics": ["job_id"],
+    "counted_jobs": ["job_id"],
+    "queued_revisions": ["event_revision"],
     "delivery_settings": ["settings_id"],
     "stored_profiles": ["profile_id"],
     "marketplace_profiles": ["profile_id"],

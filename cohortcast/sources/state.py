@@ -48,6 +48,8 @@ class Staged:
 
 
 Rows = Mapping[str, DataFrame | Staged]
+# Keeps the rows of a table that have certain keys.
+Narrowing = Callable[[DataFrame], DataFrame]
 
 
 def overlay(table: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
@@ -105,6 +107,11 @@ class StateStore:
     def output_dir(self) -> str:
         return self._output_dir or f"{self.state_dir}/output"
 
+    @property
+    def manifest_dir(self) -> str:
+        """Gets one file for each commit, at the moment when that takes effect."""
+        return f"{self.state_dir}/manifests"
+
     def home(self, name: str) -> str:
         """The folder that holds the folders of a table or output, committed or not."""
         return f"{self.state_dir}/tables/{name}" if name in STATE_KEYS else f"{self.output_dir}/{name}"
@@ -113,9 +120,12 @@ class StateStore:
         """Whether any commit has written to a table or output."""
         return name in self._manifest["entries"]
 
-    def table(self, name: str, *, versioned: bool = False) -> DataFrame | None:
-        """A table as it is now, if ``versioned`` with the column ``VERSION``. Later commits do not change the frame."""
-        seed, parts = self._layers(name)
+    def table(self, name: str, *, versioned: bool = False, only: Narrowing | None = None) -> DataFrame | None:
+        """A table as it is now, if ``versioned`` with the column ``VERSION``. Later commits do not change the frame.
+
+        ``only`` is applied to the stored rows before any of them are compared, so the others are never shuffled.
+        """
+        seed, parts = self._layers(name, only)
         table = _newest(parts, STATE_KEYS[name]) if parts else seed
         if parts and seed is not None:
             table = overlay(seed, table, STATE_KEYS[name])
@@ -126,6 +136,12 @@ class StateStore:
         seed, parts = self._layers(name)
         return reduce(DataFrame.unionByName, parts if seed is None else [seed, *parts])
 
+    def changes(self, name: str, after: int) -> DataFrame | None:
+        """The rows that commits after the version ``after`` have written to a table; None if no commit has."""
+        entry = self._manifest["entries"].get(name, {"parts": []})
+        parts = [self._part(name, entry, part) for part in entry["parts"] if part.get("version", self.version) > after]
+        return reduce(DataFrame.unionByName, parts).where(F.col(VERSION) > after).drop(VERSION) if parts else None
+
     def output(self, name: str) -> DataFrame:
         """The committed rows of an output."""
         if not self.has(name):
@@ -202,11 +218,11 @@ class StateStore:
             folders += entry["folders"]
         return folders
 
-    def _layers(self, name: str) -> tuple[DataFrame | None, list[DataFrame]]:
-        entry = self._manifest["entries"].get(name, {"seeded": True, "parts": []})
+    def _layers(self, name: str, only: Narrowing | None = None) -> tuple[DataFrame | None, list[DataFrame]]:
+        entry, only = self._manifest["entries"].get(name, {"seeded": True, "parts": []}), only or (lambda rows: rows)
         seed = self._seed(name) if entry["seeded"] else None
-        parts = [self._part(name, entry, part) for part in entry["parts"]]
-        return None if seed is None else seed.selectExpr("*", f"0L as {VERSION}"), parts
+        parts = [only(self._part(name, entry, part)) for part in entry["parts"]]
+        return None if seed is None else only(seed).selectExpr("*", f"0L as {VERSION}"), parts
 
     def _part(self, name: str, entry: dict, part: dict) -> DataFrame:
         """Only merged parts store each row's version."""
@@ -219,8 +235,9 @@ class StateStore:
         """Add a part. How often a row is merged, and so written again, grows with the logarithm of the commits."""
         parts = [*entry["parts"], {"folder": folder, "version": version, "level": 0}]
         while len(alike := [each for each in parts if each["level"] == parts[-1]["level"]]) >= PARTS_PER_MERGE:
-            merged = self.stage(name, _newest([self._part(name, entry, each) for each in alike], STATE_KEYS[name]))
-            parts = [*parts[: -len(alike)], {"folder": merged.folder, "level": parts[-1]["level"] + 1}]
+            rows = _newest([self._part(name, entry, each) for each in alike], key := STATE_KEYS[name])
+            merged = self.stage(name, rows.sortWithinPartitions(*key) if key else rows).folder
+            parts = [*parts[: -len(alike)], {"folder": merged, "version": version, "level": parts[-1]["level"] + 1}]
         return entry | {"parts": parts}
 
     def _unseen(self, name: str, rows: DataFrame) -> DataFrame:
@@ -238,7 +255,7 @@ class StateStore:
         return {**changes, **{name: future.result() for name, future in running.items()}}
 
     def _manifest_path(self, version: int) -> str:
-        return f"{self.state_dir}/manifests/{version:012d}.json"
+        return f"{self.manifest_dir}/{version:012d}.json"
 
     def _latest_version(self) -> int:
         """Versions have no gaps, so a few probes find the last one without listing them all."""

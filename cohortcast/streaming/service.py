@@ -10,11 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortcast.operators.batches import BATCH_SIZE
 from cohortcast.operators.delivery import revision_results
 from cohortcast.operators.telemetry import heartbeat
-from cohortcast.plans.delivery import work_off
 from cohortcast.plans.journal import commit_logged
-from cohortcast.plans.queue import check_queue, current_queue, export_metrics
+from cohortcast.plans.queue import export_metrics
 from cohortcast.sources.scratch import scratch_scope
 from cohortcast.streaming import increments
+from cohortcast.streaming.live_queue import QUEUE_WORKER, job_handler, queue_signals
 from cohortcast.streaming.worker import EVENT_CONSUMER, event_handler
 from cohortcast.workspace import Source, Workspace
 
@@ -43,31 +43,23 @@ def worker_service_loop(
 
     The service ends when ``stop`` is set, when one of its parts fails or, with ``until_idle``, when feed
     and queue are both worked off. Payloads are built outside the state's lock, so a long delivery keeps
-    neither events nor metrics waiting.
+    neither events nor metrics waiting. Operators hand it retries with ``submit_retries``.
     """
     workspace = Workspace.of(spark, source, stage)
-    store, stop = workspace.store, stop or threading.Event()
+    stop = stop or threading.Event()
     feed, handle = workspace.stream("event_feed"), event_handler(workspace)
     # Jobs from before the start may belong to commands that are still in the feed, so catch up first.
     increments.run(workspace, EVENT_CONSUMER, feed, handle)
     consumer = increments.start(workspace, EVENT_CONSUMER, feed, handle, poll_seconds)
+    deliver = job_handler(workspace, batch_size)
+    worker = increments.start(workspace, QUEUE_WORKER, queue_signals(workspace), deliver, poll_seconds)
 
-    def wait_for_jobs() -> bool:
-        if until_idle:
-            consumer.processAllAvailable()
-        while current_queue(workspace).isEmpty():
-            if until_idle or stop.wait(poll_seconds):
-                return False
-        return not stop.is_set()
-
-    def deliver() -> None:
-        while True:
-            with store.lock:
-                checked = check_queue(workspace, current_queue(workspace))
-            with scratch_scope(spark):
-                work_off(workspace, checked, batch_size=batch_size)
-            if not wait_for_jobs():
-                return
+    def run_out() -> None:
+        if not until_idle:
+            stop.wait()
+            return
+        consumer.processAllAvailable()
+        worker.processAllAvailable()
 
     def measure() -> None:
         while not stop.is_set():
@@ -81,13 +73,15 @@ def worker_service_loop(
     with ThreadPoolExecutor() as pool:
         parts = [
             pool.submit(inheritable_thread_target(spark)(part))
-            for part in (consumer.awaitTermination, deliver, measure, watch)
+            for part in (consumer.awaitTermination, worker.awaitTermination, run_out, measure, watch)
         ]
         try:
-            wait(parts, return_when=FIRST_COMPLETED)
+            ended, _ = wait(parts, return_when=FIRST_COMPLETED)
         finally:
             stop.set()
             consumer.stop()
-    for part in parts:
+            worker.stop()
+    # An increment that the stop has broken off has committed nothing, and the next start repeats it.
+    for part in ended:
         part.result()
     return revision_results(workspace.table("job_results"))

@@ -1,4 +1,4 @@
-"""The worker as streams: events, jobs and delivery lines are handled as they land.
+"""The worker as streams: events and delivery lines are handled as they land.
 
 Every job here catches up with its input and returns, unless ``every_seconds`` tells it to keep running.
 ``files_per_increment`` bounds how many input files one increment takes.
@@ -11,9 +11,7 @@ from cohortcast.functions.member_fields import field_mask, hashed_fields, schema
 from cohortcast.functions.outcomes import or_zero, totals
 from cohortcast.operators.batches import BATCH_SIZE
 from cohortcast.operators.members import SUBSCRIPTION_FILE, line_members
-from cohortcast.plans.delivery import work_off
-from cohortcast.plans.events import consume, unread
-from cohortcast.plans.queue import check_queue, still_queued
+from cohortcast.plans.events import Expansion, consume, unread
 from cohortcast.sources.scratch import materialize
 from cohortcast.streaming import increments
 from cohortcast.workspace import Source, Workspace
@@ -21,11 +19,16 @@ from cohortcast.workspace import Source, Workspace
 EVENT_CONSUMER = "event_consumer"
 
 
+def _enqueued_jobs(expansion: Expansion) -> dict[str, DataFrame]:
+    """Where each job came from."""
+    return {"enqueued_jobs": expansion.jobs.drop("payload")}
+
+
 def event_handler(workspace: Workspace) -> increments.Handler:
     """Consumes an increment of the feed. Revisions rise, so the stored one tells repeats from news."""
 
     def handle(feed: DataFrame, cursors: dict[str, int]) -> None:
-        consume(workspace, materialize(unread(workspace, feed), workspace.spark), cursors, trace=True)
+        consume(workspace, materialize(unread(workspace, feed), workspace.spark), cursors, record=_enqueued_jobs)
 
     return handle
 
@@ -41,26 +44,6 @@ def event_consumer_stream(
     return jobs.select("event_revision", "entry_id", "file_name", "snapshot_id", "settings_id", "audience_id")
 
 
-def queue_worker_stream(
-    spark: SparkSession,
-    source: Source,
-    *,
-    batch_size: int = BATCH_SIZE,
-    files_per_increment: int | None = None,
-    every_seconds: float | None = None,
-) -> DataFrame:
-    """Deliver jobs as they reach the queue, from wherever, and list the result of every job finished so far."""
-    workspace = Workspace.of(spark, source)
-
-    def handle(arrivals: DataFrame, cursors: dict[str, int]) -> None:
-        jobs = materialize(still_queued(workspace, materialize(arrivals.select("job_id"), spark)))
-        work_off(workspace, check_queue(workspace, jobs), batch_size=batch_size, cursors=cursors)
-
-    increments.run(workspace, "queue_worker", workspace.stream("job_queue", files_per_increment), handle, every_seconds)
-    results = workspace.table("job_results")
-    return results.select("job_id", "outcome", "status", "batch_count", "member_count", "schema_codes")
-
-
 def member_ingest_stream(
     spark: SparkSession,
     source: Source,

@@ -11,9 +11,11 @@ from cohortcast.operators.profiles import marketplace_profiles
 from cohortcast.session import configure
 from cohortcast.sources.delivery_files import read_dataset_files, read_subscription_files
 from cohortcast.sources.filesystem import FileSystem
+from cohortcast.sources.inbox import Inbox
+from cohortcast.sources.layouts import Layout
 from cohortcast.sources.raw_files import FileRows
 from cohortcast.sources.schemas import SCHEMAS, STATE_KEYS
-from cohortcast.sources.state import StateStore
+from cohortcast.sources.state import Narrowing, StateStore
 
 # The clock of a trial run stands still, so that its results can be reproduced.
 TRIAL_RUN_TIME = datetime(2025, 4, 1, tzinfo=UTC)
@@ -33,6 +35,7 @@ class Workspace:
 
     ``subscription_dir`` and ``dataset_dir`` name folders of the sellers' own files (see
     ``sources.delivery_files``), to be read instead of the tables ``delivery_lines`` and ``dataset_rows``.
+    The tables in ``layout_dir`` (see ``sources.layouts``) are read instead of those in ``data_dir``.
     """
 
     def __init__(
@@ -44,14 +47,16 @@ class Workspace:
         output_dir: str | None = None,
         subscription_dir: str | None = None,
         dataset_dir: str | None = None,
+        layout_dir: str | None = None,
         stage: str = MAIN_STAGE,
         run_time: datetime | None = None,
     ):
         self.spark = configure(spark)
         self.data_dir = str(data_dir).rstrip("/")
         self.stage = stage
-        self._subscription_dir = subscription_dir
-        self._dataset_dir = dataset_dir
+        self.subscription_dir = subscription_dir
+        self.dataset_dir = dataset_dir
+        self.layout = layout_dir and Layout(spark, str(layout_dir))
         self._run_time = run_time
         self._files = FileSystem(spark)
         if not self._files.exists(self.data_dir):
@@ -70,8 +75,14 @@ class Workspace:
     def now(self) -> datetime:
         return self._run_time or datetime.now(UTC)
 
+    @property
+    def inbox(self) -> Inbox:
+        return Inbox(self.spark, self.store.state_dir)
+
     def input(self, name: str) -> DataFrame:
         """A table as the input folder has it. The tables that jobs keep current may be absent."""
+        if self.layout and self.layout.has(name):
+            return self.layout.read(name)
         if name in STATE_KEYS and not self._files.exists(self._path(name)):
             return self.spark.createDataFrame([], SCHEMAS[name])
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
@@ -86,9 +97,7 @@ class Workspace:
         if name == "delivery_commands":
             return self.commands().rendered()
         if name == "job_queue":
-            with self.store.lock:
-                jobs, results = self.store.table(name).drop("input_id"), self.store.table("job_results")
-            return jobs if results is None else jobs.join(results, "job_id", "left_anti")
+            return self.queue()
         if name in STATE_KEYS:
             return self.store.table(name)
         given = self.input(name)
@@ -99,6 +108,12 @@ class Workspace:
     def tables(self, *names: str) -> list[DataFrame]:
         return [self.table(name) for name in names]
 
+    def queue(self, only: Narrowing | None = None) -> DataFrame:
+        """The jobs that have no result, or ``only`` some of them by id."""
+        with self.store.lock:
+            jobs, results = (self.store.table(name, only=only) for name in ("job_queue", "job_results"))
+        return (jobs if results is None else jobs.join(results, "job_id", "left_anti")).drop("input_id")
+
     def commands(self) -> Commands:
         with self.store.lock:
             parts = ("delivery_commands", "command_files", "job_results")
@@ -106,22 +121,35 @@ class Workspace:
 
     def subscription_files(self, wanted: DataFrame | None = None) -> FileRows:
         """The lines of the subscription files. From a folder, only the ``wanted`` files are opened."""
-        if self._subscription_dir:
-            return read_subscription_files(self.spark, str(self._subscription_dir), wanted)
+        if self.subscription_dir:
+            return read_subscription_files(self.spark, str(self.subscription_dir), wanted)
         return FileRows(self.table("delivery_lines"), None)
 
     def dataset_files(self, wanted: DataFrame | None = None) -> FileRows:
         """The records of the dataset files. From a folder, only the ``wanted`` files are opened."""
-        if self._dataset_dir:
-            return read_dataset_files(self.spark, str(self._dataset_dir), wanted)
+        if self.dataset_dir:
+            return read_dataset_files(self.spark, str(self.dataset_dir), wanted)
         return FileRows(self.table("dataset_rows"), None)
 
+    def all_lines(self) -> DataFrame:
+        """The lines of all subscription files. Those that cannot be read are added to ``unreadable_files``."""
+        return self._reported(self.subscription_files())
+
+    def all_records(self) -> DataFrame:
+        """The records of all dataset files. Those that cannot be read are added to ``unreadable_files``."""
+        return self._reported(self.dataset_files())
+
+    def _reported(self, files: FileRows) -> DataFrame:
+        if files.failures is not None and not files.failures.isEmpty():
+            self.store.append("unreadable_files", files.failures.select("file", "failure"))
+        return files.rows
+
     def stream(self, name: str, files_per_increment: int | None = None) -> DataFrame:
-        """A table as a stream of the files that it has and gets: from the input, and from this deployment."""
+        """A table as a stream of the files that it has and gets. Logs and metric points include the worker's own."""
         # A stream refuses the plain path of a single file, but accepts a pattern that matches it.
         given = self._stream(f"{self.data_dir}/{{{name}}}.parquet", SCHEMAS[name], files_per_increment)
-        if name in TELEMETRY or name in STATE_KEYS:
-            return given.union(self.written(TELEMETRY.get(name, name), SCHEMAS[name], files_per_increment))
+        if name in TELEMETRY:
+            return given.union(self.written(TELEMETRY[name], SCHEMAS[name], files_per_increment))
         return given
 
     def written(self, name: str, schema: str, files_per_increment: int | None = None) -> DataFrame:

@@ -11,11 +11,25 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from cohortcast.plans.delivery import queue_drain
+from cohortcast.operators.delivery import job_payloads
+from cohortcast.plans import logs
+from cohortcast.plans.delivery import open_files, queue_drain
 from cohortcast.plans.logs import access_requests, log_records
-from cohortcast.plans.members import dataset_json_export, mixed_schema_ingest
+from cohortcast.plans.members import dataset_json_export, line_validation, mixed_schema_ingest
+from cohortcast.plans.queue import check_queue
 from cohortcast.sources.delivery_files import read_dataset_files, read_subscription_files
-from tests.support import DATASET, START, command, delivery_event, device_line, job, rows, sha, snapshot_event
+from tests.support import (
+    DATASET,
+    START,
+    command,
+    delivery_event,
+    device_line,
+    job,
+    plan_nodes,
+    rows,
+    sha,
+    snapshot_event,
+)
 
 
 @pytest.fixture
@@ -123,6 +137,31 @@ def test_only_wanted_files_are_read_however_many_they_are_and_whatever_lies_arou
     ]
 
 
+def test_every_file_of_a_folder_is_counted_or_reported(spark, deployment, tmp_path):
+    files = {"ok.json": b"1\n{", "_u.json": b"1", ".d/plain.gz": b"1\n", "cut.gz": gzip.compress(b"1\n" * 999)[:-12]}
+    for name, content in (files | {"_SUCCESS": b"", ".ok.json.crc": b"crc"}).items():
+        put(tmp_path / "raw" / "event_revision=1" / name, content)
+    workspace = deployment.open(subscription_dir=tmp_path / "raw")
+    counted = rows(line_validation(spark, workspace), "file_name", "kept", "dropped")
+    assert counted == [(".d/plain.gz", 1, 0), ("_u.json", 1, 0), ("ok.json", 1, 1)]
+    reported = rows(workspace.store.output("unreadable_files"))
+    assert reported == [(f"file:{tmp_path}/raw/event_revision=1/cut.gz", "unreadable_file")]
+
+
+def test_members_of_parquet_files_are_shuffled_once_for_the_same_batches(spark, deployment, tmp_path, small_splits):
+    deployment.add_customer()
+    deployment.add("delivery_commands", command(snapshot_event(2, 70), {}))
+    deployment.add("job_queue", job(1, 2, "a", 70), job(2, 2, "a", 70))
+    put(tmp_path / "raw" / f"dataset_id={DATASET}" / "snapshot_id=70" / "a", devices(*map(str, range(2000))))
+    workspace = deployment.open(dataset_dir=tmp_path / "raw")
+    opened = open_files(workspace, check_queue(workspace), ["dataset"])
+    once, twice = (job_payloads(*opened, batch_size=700, gapless_rows=gapless) for gapless in (True, False))
+    assert len(rows(once)) == 6 and rows(once) == rows(twice)
+    for payloads, expected in ((once, 1), (twice, 2)):
+        shuffles = (node for node in plan_nodes(payloads) if node.nodeName() == "Exchange")
+        assert sum("maid" in node.schema().toString() for node in shuffles) == expected
+
+
 def test_a_delivery_from_folders_leaves_no_clear_name_behind(spark, deployment, tmp_path):
     deployment.add_customer()
     deployment.add("delivery_commands", command(delivery_event(1), {}), command(snapshot_event(2, 70), {}))
@@ -174,7 +213,7 @@ def test_a_failing_file_does_not_stop_the_others(spark, deployment, tmp_path):
     }
 
 
-def test_log_files_load_like_log_rows(deployment, tmp_path):
+def test_log_files_load_like_log_rows(deployment, tmp_path, monkeypatch):
     line = json.dumps({"@timestamp": "2025-03-03T01:00:00.000+01:00", "level": "INFO", "message": "up"})
     put(tmp_path / "worker" / "day" / "1.log", f"{line}\n{line}\nplain text\n".encode())
     put(tmp_path / "access" / "1.log", b'{"requestTime": "03/Mar/2025:02:00:00 +0200", "status": "503", "ip": "-"}')
@@ -186,5 +225,8 @@ def test_log_files_load_like_log_rows(deployment, tmp_path):
     assert (request["request_time"], request["status"], request["ip"]) == (START, 503, None)
 
     put(tmp_path / "worker" / "day" / "0.log", b"a later file")
+    opened, read = [], logs.read_log_files
+    monkeypatch.setattr(logs, "read_log_files", lambda files, *rest: opened.extend(rows(files)) or read(files, *rest))
     again = deployment.run(log_records, log_dir=str(tmp_path / "worker"), stage="dev")
     assert len(rows(again)) == len(set(rows(again, "log_id"))) == 4
+    assert [Path(path).name for path, *_ in opened] == ["0.log"]

@@ -11,7 +11,7 @@ import pytest
 from cohortcast.operators.logs import heartbeats
 from cohortcast.plans.delivery import queue_drain
 from cohortcast.plans.retries import retry_whole_deliveries
-from cohortcast.streaming import increments, monitors, worker
+from cohortcast.streaming import increments, live_queue, monitors, worker
 from cohortcast.streaming.service import log_progress, worker_service_loop
 from tests.support import (
     assert_same_table,
@@ -29,14 +29,14 @@ from tests.support import (
 
 STREAMS = {
     worker.event_consumer_stream: "event_feed",
-    worker.queue_worker_stream: "job_queue",
+    live_queue.queue_worker_stream: "job_queue",
     worker.member_ingest_stream: "delivery_lines",
     monitors.error_log_alerts: "service_logs",
     monitors.heartbeat_stream: "service_logs",
     monitors.api_error_stream: "service_logs",
     monitors.file_status_stream: "service_logs",
     monitors.queue_monitor_stream: "metric_points",
-    monitors.queue_size_stream: "job_queue",
+    live_queue.queue_size_stream: "job_queue",
 }
 
 
@@ -82,7 +82,7 @@ def test_a_row_counts_once_however_late_it_comes(deployment, stream, counted):
 
 def test_jobs_from_the_consumer_a_retry_and_the_input_share_one_queue(deployment):
     def queue_sizes() -> list[tuple]:
-        return rows(deployment.run(monitors.queue_size_stream), "metric_name", "metric_value", "newest_job_id")
+        return rows(deployment.run(live_queue.queue_size_stream), "metric_name", "metric_value", "newest_job_id")
 
     deployment.add_customer()
     deployment.add("event_feed", delivery_event(1))
@@ -96,8 +96,8 @@ def test_jobs_from_the_consumer_a_retry_and_the_input_share_one_queue(deployment
     deployment.add("job_queue", job(1, 1, "b"), job(7, 1, "c"))
     assert queue_sizes() == [("LegacyDeliveryQueueSize", 3, 8), ("QueueSize", 3, 8)]
 
-    deployment.crash(worker.queue_worker_stream)
-    assert rows(deployment.run(worker.queue_worker_stream), "job_id") == [(1,), (2,), (7,), (8,)]
+    deployment.crash(live_queue.queue_worker_stream)
+    assert rows(deployment.run(live_queue.queue_worker_stream), "job_id") == [(1,), (2,), (7,), (8,)]
     payloads = deployment.open().store.output("payloads")
     assert rows(payloads, "job_id", "file_name") == [(1, "a"), (2, "a"), (7, "c"), (8, "b")]
     assert queue_sizes() == [("QueueSize", 0, None)]
@@ -106,7 +106,7 @@ def test_jobs_from_the_consumer_a_retry_and_the_input_share_one_queue(deployment
 def test_a_stream_without_any_file_still_has_its_result(deployment):
     for file in (deployment.data_dir / "job_queue.parquet").iterdir():
         file.unlink()
-    assert rows(deployment.run(monitors.queue_size_stream)) == [("QueueSize", "Stage:prod", 0, None)]
+    assert rows(deployment.run(live_queue.queue_size_stream)) == [("QueueSize", "Stage:prod", 0, None)]
 
 
 def test_the_service_delivers_events_that_arrive_while_it_runs(spark, deployment):
