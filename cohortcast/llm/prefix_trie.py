@@ -10,7 +10,7 @@ The grouping is combined before its shuffle, so an opening that most conversatio
 
 A regrouping can only merge something at a *fork depth*, where two conversations part or one ends inside
 another. The turns between two fork depths are stripped in one step, so a conversation of any length costs no
-more steps than the corpus has fork depths. Every step is written to shared storage.
+more steps than the corpus has fork depths. A few steps at a time make one job, which ends on shared storage.
 
 Texts are read once and never shuffled: a turn travels as its digest, and a prefix as a 128-bit fingerprint.
 Turns stay rows, so no task holds a whole conversation.
@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.operators.skew import join_salted, with_row_number, with_running_totals
+from cohortcast.operators.skew import RunningTotals, along_groups, join_salted
 from cohortcast.sources.scratch import materialize
 
 ROOT = bytes(16)
@@ -35,7 +35,8 @@ ROOT = bytes(16)
 _WORD = r"[^\x20\x09-\x0D]+"
 # A prefix is identified by sums of so many 32-bit hashes of its turns, each taken together with its depth.
 _LANES = 4
-_TURNS_PER_BLOCK = 1 << 16
+_TURNS_PER_BLOCK = 1 << 12
+_STEPS_PER_JOB = 6
 _IDS_PER_PIECE = 1 << 16
 _COUNTS = ["n_convs", "n_ends", "n_children", "n_leaves"]
 
@@ -62,55 +63,54 @@ def _prefixes(conversations: DataFrame, conv_id: str, turn: str, role: str, text
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in (role, text))
     digest = F.unhex(F.sha2(F.concat(F.octet_length(role), F.lit(":"), role, text), 256))
     turns = conversations.select(conv_id, turn, F.substring(digest, 1, 16), F.regexp_count(text, F.lit(_WORD)))
-    turns = materialize(turns.toDF("conv_id", "turn", "digest", "words").where("conv_id is not null"))
-    numbered = materialize(with_row_number(turns, "depth", ["turn", "digest"], ["conv_id"]))
+    turns = turns.toDF("conv_id", "turn", "digest", "words").where("conv_id is not null")
     lanes = {f"lane_{n}": F.shiftright(F.xxhash64(F.lit(n), "depth", "digest"), 32) for n in range(_LANES)}
-    summed = with_running_totals(numbered, ["depth"], ["conv_id"], total=F.col("words"), **lanes)
+
+    def sum_up(rows: DataFrame, with_totals: RunningTotals) -> DataFrame:
+        numbered = with_totals(rows, ["turn", "digest"], ["conv_id"], depth=F.lit(1))
+        return with_totals(numbered, ["depth"], ["conv_id"], total=F.col("words"), **lanes)
 
     def fingerprint(depth: Column, sums: Iterable[Column]) -> Column:
         return F.when(depth == 0, ROOT).otherwise(F.unhex(F.md5(F.concat_ws(",", depth, *sums))))
 
     node = fingerprint(F.col("depth"), map(F.col, lanes)).alias("node")
     parent = fingerprint(F.col("depth") - 1, (F.col(name) - own for name, own in lanes.items())).alias("parent")
+    summed = along_groups(turns, ["conv_id"], sum_up, _TURNS_PER_BLOCK)
     return materialize(summed.select("conv_id", "turn", "depth", node, parent, "words", "total"))
 
 
-def _ends(prefixes: DataFrame, roster: DataFrame | None) -> DataFrame:
-    """Each conversation with the ``depth``, ``node`` and ``total`` of its last turn."""
-    places = prefixes.select("conv_id", "depth", "node", "total")
-    if roster is not None:
-        places = places.union(roster.dropna().select("*", F.lit(0), F.lit(ROOT), F.lit(0)))
-    last = places.groupBy("conv_id").agg(F.max(F.struct("depth", "node", "total")).alias("last"))
-    return materialize(last.select("conv_id", "last.*"))
-
-
-def _fork_depths(prefixes: DataFrame, ends: DataFrame) -> list[int]:
+def _fork_depths(prefixes: DataFrame) -> list[int]:
     """The depths with a node that is left in two ways, ending there being one. Deepest first, and always 0."""
-    onward = prefixes.selectExpr("parent as node", "depth - 1 as depth", "xxhash64(node) as way")
-    ways = onward.union(ends.selectExpr("node", "depth", "0L"))
-    forks = ways.groupBy("node", "depth").agg((F.min("way") != F.max("way")).alias("forks")).where("forks")
-    return sorted({0, *(row.depth for row in forks.select("depth").distinct().collect())}, reverse=True)
+    passages = prefixes.selectExpr(
+        "stack(2, node, depth, bigint(null), 1, parent, depth - 1, xxhash64(node), -1) as (node, depth, way, stays)"
+    )
+    forks = F.expr("min(way) != max(way) or count(way) > 0 and sum(stays) > 0 as forks")
+    depths = passages.groupBy("node", "depth").agg(forks).where("forks").agg(F.collect_set("depth")).first()[0]
+    return sorted({0, *depths}, reverse=True)
 
 
-def _tips(prefixes: DataFrame, ends: DataFrame, forks: list[int]) -> DataFrame:
-    """Each different conversation as a leaf, with the ``path`` of its nodes at fork depths.
+def _ends(prefixes: DataFrame, roster: DataFrame | None, forks: list[int]) -> DataFrame:
+    """Each conversation with ``depth``, ``node`` and ``total`` of its last turn, and the ``path`` of those at forks.
 
-    Tips are stored by the last of these, their ``level``, so a step reads only those that join it.
+    The last of these is its ``level``.
     """
-    root = F.struct(F.lit(0).alias("depth"), F.lit(ROOT).alias("node"), F.lit(0).alias("total"))
-    steps = F.sort_array(F.collect_list(F.struct("depth", "node", "total"))).alias("steps")
-    paths = prefixes.where(F.col("depth").isin(forks)).groupBy("conv_id").agg(steps)
-    tips = (
-        ends.groupBy("depth", "node", "total")
-        .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"))
-        .join(paths, "conv_id", "left")
-        .withColumn("path", F.concat(F.array(root), F.coalesce("steps", F.array())))
-        .selectExpr(
-            *("path", "depth", "node", "total", "conv_id", "n_convs", "n_convs as n_ends"),
-            *("0L as n_children", "1L as n_leaves", "0L as saved_below", "element_at(path, -1).depth as level"),
-        )
-    )
-    return materialize(tips, partition_by="level")
+    places = prefixes.select("conv_id", "depth", "node", "total")
+    root = [F.lit(0).cast("long").alias("depth"), F.lit(ROOT).alias("node"), F.lit(0).cast("long").alias("total")]
+    if roster is not None:
+        places = places.union(roster.dropna().select("*", *root))
+    place = F.struct("depth", "node", "total")
+    steps = F.sort_array(F.collect_list(F.when(F.col("depth").isin(forks[:-1]), place)))
+    path = F.concat(F.array(F.struct(*root)), steps).alias("path")
+    ends = places.groupBy("conv_id").agg(F.max(place).alias("last"), path)
+    return materialize(ends.selectExpr("conv_id", "last.*", "path", "element_at(path, -1).depth as level"))
+
+
+def _tips(ends: DataFrame) -> DataFrame:
+    """Each different conversation as a leaf. They are stored by level, so a step reads only those that join it."""
+    copies = ends.groupBy("path", "depth", "node", "total", "level")
+    tips = copies.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"))
+    leaves = tips.selectExpr("*", "n_convs as n_ends", "0L as n_children", "1L as n_leaves", "0L as saved_below")
+    return materialize(leaves.sortWithinPartitions("level"))
 
 
 def _peel(frontier: DataFrame) -> DataFrame:
@@ -130,6 +130,19 @@ def _peel(frontier: DataFrame) -> DataFrame:
     return nodes.select(F.expr("slice(path, 1, size(path) - 1) as path"), F.inline(F.array(top)), *sums)
 
 
+def _descend(tips: DataFrame, forks: list[int]) -> DataFrame:
+    """Peel from the deepest fork to the root. Returns the nodes at fork depths, and the tips that lie between them."""
+    found, survivors = [tips.where("depth > level").drop("level")], None
+    for depths in batched(forks, _STEPS_PER_JOB):
+        levels = []
+        for depth in depths:
+            ended = tips.where(F.col("level") == depth).drop("level")
+            levels.append(survivors := _peel(ended if survivors is None else ended.unionByName(survivors)))
+        found.append(materialize(reduce(DataFrame.unionByName, levels).hint("rebalance")))
+        survivors = found[-1].where(F.col("depth") == depths[-1])
+    return reduce(DataFrame.unionByName, found)
+
+
 def _all_nodes(found: DataFrame, prefixes: DataFrame, forks: list[int]) -> DataFrame:
     """Add to the ``found`` nodes those that were stripped with them, which have the same members and one child."""
     below_forks = found.where("depth > 0").selectExpr(
@@ -168,15 +181,9 @@ def build_prefix_trie(
     conversation there is no node, not even the root.
     """
     prefixes = _prefixes(conversations, conv_id, turn, role, text)
-    ends = _ends(prefixes, None if roster is None else roster.select(conv_id))
-    forks = _fork_depths(prefixes, ends)
-    tips = _tips(prefixes, ends, forks)
-    levels: list[DataFrame] = []
-    for depth in forks:
-        ended = tips.where(F.col("level") == depth).drop("level")
-        levels.append(materialize(_peel(ended.unionByName(levels[-1]) if levels else ended)))
-    found = reduce(DataFrame.unionByName, levels, tips.where("depth > level").drop("level"))
-    return PrefixTrie(_all_nodes(found, prefixes, forks), ends.select("conv_id", "node"))
+    forks = _fork_depths(prefixes)
+    ends = _ends(prefixes, None if roster is None else roster.select(conv_id), forks)
+    return PrefixTrie(_all_nodes(_descend(_tips(ends), forks), prefixes, forks), ends.select("conv_id", "node"))
 
 
 def _hash_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,12 +203,11 @@ def _hash_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def with_end_digests(trie: PrefixTrie, ids_per_piece: int = _IDS_PER_PIECE) -> DataFrame:
     """The nodes with ``ends_sha256``: the digest of the ids that end at each, in rising order and comma-joined.
 
-    The ids of a node are sorted and spelled out by many tasks, in pieces of bounded size. Only the hashing of
-    those pieces is sequential, as SHA-256 is.
+    The ids, which must be integers, are sorted and spelled out by many tasks, in pieces that each span
+    ``ids_per_piece`` values. Only the hashing of those pieces is sequential, as SHA-256 is.
     """
-    numbered = with_row_number(trie.ends, "place", ["conv_id"], ["node"])
     spelled = F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",").cast("binary")
-    pieces = numbered.groupBy("node", F.expr(f"place div {ids_per_piece} as piece")).agg(spelled.alias("ids"))
+    pieces = trie.ends.groupBy("node", F.expr(f"conv_id div {ids_per_piece} as piece")).agg(spelled.alias("ids"))
     in_order = pieces.repartition("node").sortWithinPartitions("node", "piece")
     digests = in_order.mapInArrow(_hash_pieces, "node binary, ends_sha256 string")
     return trie.nodes.join(digests, "node", "left").fillna({"ends_sha256": hashlib.sha256().hexdigest()})
