@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.llm.columns import let
-from cohortcast.operators.skew import splittable, with_row_number
+from cohortcast.operators.skew import splittable, with_row_number, with_running_total
 from cohortcast.sources.scratch import materialize
 
 MAX_TURNS = 1024
@@ -95,9 +95,10 @@ def rotate_perspectives(
 ) -> DataFrame:
     """Render every conversation once for each of its participants.
 
-    Rows have ``conv_id``, ``perspective``, ``part``, the ``messages`` with their rotated roles, the rendered
-    ``text`` and its ``mask``. A conversation of more than ``max_turns`` turns comes in parts, numbered from
-    0, whose texts joined are the whole dialogue; so no task ever gathers a huge conversation.
+    A rendered dialogue is always ``n_parts`` pieces of up to ``max_turns`` turns, so that no task or cell has to
+    hold a huge one. Rows have ``conv_id``, ``perspective``, ``part`` (from 0), ``n_parts``, the ``messages`` with
+    their rotated roles, and their ``text``, which stands at ``offset`` in the dialogue. The ``mask`` counts in the
+    whole dialogue too. So the pieces' texts and masks, put end to end, are the same whatever ``max_turns`` is.
 
     System messages are the same for everyone and never masked in. A null speaker is the user ``unknown``
     and has no perspective, so a conversation without a known participant gives no row. A null text is
@@ -114,16 +115,27 @@ def rotate_perspectives(
     )
     # As a struct, a null id joins like any other.
     turns = conversations.select(F.struct(F.col(conv_id).alias("id")).alias("conversation"), entry.alias("turn"))
-    oversized = materialize(turns.groupBy("conversation").count().where(F.col("count") > max_turns).drop("count"))
-
-    whole = _gather(turns.join(oversized, "conversation", "left_anti"), F.lit(0))
-    views = whole.withColumn("perspective", F.explode(F.array_distinct(F.filter("turns", _is_participant)["speaker"])))
+    sizes = turns.groupBy("conversation").agg(F.ceil(F.count("*") / max_turns).alias("n_parts"))
+    oversized = materialize(sizes.where("n_parts > 1"))
+
+    def rendered(views: DataFrame) -> DataFrame:
+        messages = F.transform("turns", lambda entry: template.message(entry, F.col("perspective")))
+        rotated = views.select("conversation", "perspective", "part", "n_parts", messages.alias("messages"))
+        return rotated.select("*", F.inline(F.array(template.render(F.col("messages")))))
+
+    # A single piece needs neither numbered turns nor a running offset.
+    whole = _gather(turns.join(oversized, "conversation", "left_anti"), F.lit(0)).withColumn("n_parts", F.lit(1))
+    speakers = F.explode(F.array_distinct(F.filter("turns", _is_participant)["speaker"]))
+    pieces = rendered(whole.withColumn("perspective", speakers)).withColumn("end", F.length("text"))
     if not oversized.isEmpty():
         long = with_row_number(turns.join(oversized, "conversation", "left_semi"), "place", ["turn"], ["conversation"])
         cast = long.where(_is_participant(F.col("turn"))).selectExpr("conversation", "turn.speaker as perspective")
         parts = _gather(long, F.floor((F.col("place") - 1) / max_turns))
-        views = views.unionByName(parts.join(splittable(cast.distinct()), "conversation"))
-
-    messages = F.transform("turns", lambda entry: template.message(entry, F.col("perspective")))
-    rotated = views.select(F.col("conversation.id").alias("conv_id"), "perspective", "part", messages.alias("messages"))
-    return rotated.select("*", F.inline(F.array(template.render(F.col("messages")))))
+        views = rendered(parts.join(splittable(cast.distinct().join(oversized, "conversation")), "conversation"))
+        placed = with_running_total(views, "end", F.length("text"), ["part"], ["conversation", "perspective"])
+        pieces = pieces.unionByName(placed)
+    return pieces.withColumn("offset", F.col("end").cast("long") - F.length("text")).selectExpr(
+        *("conversation.id as conv_id", "perspective", "part", "bigint(n_parts) as n_parts", "offset"),
+        *("messages", "text"),
+        "transform(mask, span -> struct(span.start + offset as start, span.end + offset as end)) as mask",
+    )

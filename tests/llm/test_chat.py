@@ -1,5 +1,7 @@
 """All dialogues are made up for these tests."""
 
+from itertools import groupby
+
 import pytest
 
 from cohortcast.llm.chat import ChatTemplate, rotate_perspectives
@@ -15,7 +17,7 @@ def dialogue(spark, *turns):
 
 
 def trained(row) -> list[str]:
-    return [row.text[span.start : span.end] for span in row.mask]
+    return [row.text[span.start - row.offset : span.end - row.offset] for span in row.mask]
 
 
 def test_every_participant_is_the_assistant_once(spark):
@@ -69,3 +71,32 @@ def test_across_the_perspectives_every_spoken_character_is_trained_once(spark, s
     expected = spoken.selectExpr("*", "length(text || '<|im_end|>') as n").groupBy("conv_id", "role").sum("n")
     found = chat_perspectives(spark, str(sample_dir))
     assert rows(found, "conv_id", "perspective", "n_trained_chars") == rows(expected)
+
+
+def plainly_rendered(turns: list[tuple]) -> dict[tuple, tuple]:
+    found = {}
+    for conv, said in groupby(sorted(turns), lambda turn: turn[0]):
+        said = [turn[2:] for turn in said]
+        for me in {role for role, _ in said} - {"system"}:
+            text, mask = "", []
+            for role, content in said:
+                header = {me: "assistant", "system": "system"}.get(role, f"user name={role}")
+                start = len(text := f"{text}<|im_start|>{header}\n")
+                text += f"{content}<|im_end|>\n"
+                mask += [(start, len(text) - 1)] * (role == me)
+            found[conv, me] = text, mask
+    return found
+
+
+def test_the_pieces_put_together_equal_a_plain_rendering_at_every_size(spark, sample_dir):
+    turns = rows(spark.read.parquet(str(sample_dir / "conversations.parquet")))
+    turns += [(-size, n, "abc"[n % 3] if n else "system", f"é{n}") for size in (1024, 1025, 2500) for n in range(size)]
+    pieces = sorted(rotate_perspectives(dialogue(spark, *turns)).drop("messages").collect())
+    found = {}
+    for key, own in groupby(pieces, lambda piece: piece[:2]):
+        text, mask, own = "", [], list(own)
+        for part, piece in enumerate(own):
+            assert (piece.part, piece.n_parts, piece.offset) == (part, len(own), len(text))
+            text, mask = text + piece.text, mask + [tuple(span) for span in piece.mask]
+        found[key] = text, mask
+    assert found == plainly_rendered(turns)
