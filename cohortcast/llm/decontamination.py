@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortcast.llm.columns import unused_name
 from cohortcast.llm.ragged import as_lists, owners, places, ranges, run_offsets
 from cohortcast.llm.texts import NUMBER, Utf8, text_function
 from cohortcast.llm.wand import BlockMaxIndex, Hits
@@ -33,6 +34,10 @@ _PIECE_WORDS = 64
 _PASSAGE_WORDS = 2 * _PIECE_WORDS
 _K1, _B = 1.2, 0.75
 _ANSWER_MARK = r"(?i)\banswer\s*:"
+# So many words may lead from a question to its answer, as in "the right answer is".
+_LEAD_IN_WORDS = 4
+# The scripts that are written without spaces.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Khmer}\p{Lao}\p{Myanmar}\p{Thai}]"
 
 _FIGURES = ("score", "question_overlap", "answer_overlap")
 _LEAKS = pa.list_(pa.struct({"item": pa.int64()} | dict.fromkeys(_FIGURES, pa.float64())))
@@ -46,7 +51,8 @@ class Criteria:
     *found* if it lies in a run of ``shingle_words`` (or in the whole part, if that is shorter) that the
     document has too. A part counts if ``min_overlap`` of its words are found, and the item has leaked if
     the parts that count have ``min_words`` found words between them. So a short answer can confirm a
-    question, but condemns no document alone.
+    question, but condemns no document alone. An item with fewer words has leaked if the document has all of
+    it: the question word for word, and then the answer.
     """
 
     min_score: float = 0.45
@@ -56,8 +62,12 @@ class Criteria:
 
 
 def _words(texts: pa.Array) -> pa.ListArray:
-    """The lower-cased runs of letters and numbers. Sharp s is written out, as capitals do."""
-    text = Utf8.of(pc.replace_substring(pc.utf8_lower(texts), "ß", "ss"))
+    """The lower-cased runs of letters and numbers; in a script without spaces, each character.
+
+    Sharp s is written out, as capitals do.
+    """
+    lowered = pc.replace_substring(pc.utf8_lower(texts), "ß", "ss")
+    text = Utf8.of(pc.replace_substring_regex(lowered, _UNSPACED, r" \0 "))
     start, end = text.runs(text.classes() >= NUMBER)
     return as_lists(np.searchsorted(start, text.offsets), text.slices(start, end).cast(pa.binary()))
 
@@ -70,6 +80,11 @@ def _found(part: list[int], around: list[int], shingle_words: int) -> int:
     return len({start + n for start, shingle in shingles if shingle in present for n in range(width)})
 
 
+def _holds_whole(around: list[int], question: list[int], answer: list[int]) -> bool:
+    ends = (end for end in range(len(question), len(around) + 1) if around[end - len(question) : end] == question)
+    return any(around[at : at + len(answer)] == answer for end in ends for at in range(end, end + _LEAD_IN_WORDS + 1))
+
+
 class _Shard:
     """Some items of the benchmark with their index, as a task needs them."""
 
@@ -93,13 +108,15 @@ class _Shard:
         return pc.index_in(words, self._terms).fill_null(-1).to_numpy().astype(np.int64)
 
     def _verify(self, item: int, document: np.ndarray, start: int) -> tuple[int, list[float | None]]:
-        """The found words that count, and both overlaps, within the item's length of the passage at ``start``."""
+        """The words that prove a leak, if any do, and both overlaps, within the item's length of a passage."""
         parts = [part[item].as_py() for part in self._parts]
         margin = sum(map(len, parts))
         around = document[max(0, start - margin) : start + _PASSAGE_WORDS + margin].tolist()
         found = [_found(part, around, self._criteria.shingle_words) for part in parts]
         evidence = sum(count for count, part in zip(found, parts) if count >= self._criteria.min_overlap * len(part))
-        return evidence, [count / len(part) if part else None for count, part in zip(found, parts)]
+        least = self._criteria.min_words
+        has_leaked = _holds_whole(around, *parts) if margin < least else evidence >= least
+        return evidence * has_leaked, [count / len(part) if part else None for count, part in zip(found, parts)]
 
     def _retrieve(self, term: np.ndarray, start: np.ndarray, stop: np.ndarray) -> Hits:
         """Ask the index for the different known terms of each passage, which spans ``term[start:stop]``."""
@@ -122,7 +139,7 @@ class _Shard:
         for passage, item, score in zip(passages, self._item_of_piece[pieces], scores.round(6)):
             doc = owner[passage]
             evidence, overlaps = self._verify(item, term[offsets[doc] : offsets[doc + 1]], start[passage])
-            if evidence >= self._criteria.min_words and (evidence, score) > best[doc].get(item, ())[:2]:
+            if evidence and (evidence, score) > best[doc].get(item, ())[:2]:
                 best[doc][item] = (evidence, score, *overlaps)
         rows = [[(self._items[item], *found[item][1:]) for item in sorted(found)] for found in best]
         return pa.array(rows, _LEAKS)
@@ -131,7 +148,8 @@ class _Shard:
 def _postings(items: DataFrame, min_words: int) -> DataFrame:
     """For each term of each piece, its ``impact``: its share of the piece's BM25 score against itself."""
     # A short answer proves nothing without its question, and would be retrieved everywhere.
-    searched = F.array("question", F.when(F.size("answer") >= min_words, F.col("answer")))
+    stands_alone = (F.size("answer") >= min_words) | (F.size("question") == 0)
+    searched = F.array("question", F.when(stands_alone, F.col("answer")))
     counts = materialize(
         items.select("item", F.posexplode(searched).alias("part", "words"))
         .selectExpr("item", "part", "size(words) as size", "posexplode(words) as (place, term)")
@@ -155,8 +173,8 @@ class BenchmarkIndex:
     """A benchmark prepared for finding its items in documents.
 
     Without an ``answer`` column, what follows *Answer:* in the question is its answer. Null parts are
-    empty, repeated items count once, and an item with fewer than ``criteria.min_words`` words can never
-    be told from chance. ``index_words`` bounds the words of the shard that one task holds.
+    empty, repeated items count once, and every item that has a word is indexed. ``index_words`` bounds the
+    words of the shard that one task holds.
     """
 
     def __init__(
@@ -178,7 +196,7 @@ class BenchmarkIndex:
             .toDF("item_id", "question", "answer")
             .distinct()
             .selectExpr("*", "xxhash64(*) as item", "size(question) + size(answer) as words")
-            .where(F.col("words") >= criteria.min_words)
+            .where("words > 0")
         )
         self._shards = max(1, -(-self._items.agg(F.zeroifnull(F.sum("words"))).first()[0] // index_words))
         self._postings = materialize(_postings(self._items, criteria.min_words))
@@ -210,7 +228,10 @@ class BenchmarkIndex:
         return reduce(DataFrame.union, passes)
 
     def drop_contaminated(self, docs: DataFrame, text: str = "text") -> DataFrame:
-        """The rows, unchanged, for which ``find_leaks`` finds nothing."""
-        for _, leaks in self._searches(text):
-            docs = self._settled(docs.where(F.size(leaks) == 0))
-        return docs
+        """The rows, unchanged, for which ``find_leaks`` finds nothing. Between shards only digests are stored."""
+        searches = (leaks for _, leaks in self._searches(text))
+        if self._shards == 1:
+            return docs.where(F.size(next(searches)) == 0)
+        digest, name = F.sha2(F.col(text), 256), unused_name(docs, "leaked")
+        found = [materialize(docs.where(F.size(leaks) > 0).select(digest.alias(name)).distinct()) for leaks in searches]
+        return docs.join(reduce(DataFrame.union, found), digest == F.col(name), "left_anti")

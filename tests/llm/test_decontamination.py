@@ -1,5 +1,6 @@
 """The benchmark items are made up for these tests."""
 
+import math
 import re
 
 import numpy as np
@@ -57,7 +58,34 @@ def test_retrieved_items_must_overlap_in_word_order(spark):
     ]
     index = BenchmarkIndex(benchmark(spark, items, "item_id long, q string, a string"), question="q", answer="a")
     found = index.find_leaks(numbered(spark, texts)).drop("score")
-    assert rows(found) == [(0, 1, 1, 1), (1, 1, 1, 0), (2, 1, 10 / 12, 0), (5, 2, 0, 1)]
+    assert rows(found) == [(0, 1, 1, 1), (1, 1, 1, 0), (2, 1, 10 / 12, 0), (4, 3, 1, 1), (5, 2, 0, 1)]
+
+
+def test_short_items_and_scripts_without_spaces_are_found_by_their_whole_text(spark):
+    maths = "小明有三个苹果，又买了五个，一共有几个？"
+    items = ["What is the capital of Australia? Answer: Canberra", maths, "Answer: Ouagadougou Tuesday", "2 + 2 = 4"]
+    leaks = [f"{prose(n, 100)} {item} {prose(n, 9)}" for n, item in enumerate(items)]
+    leaks += [f"第一题{maths}请作答", "WHAT is the capital of Australia? The answer is Canberra."]
+    clean = ["What is the capital of Australia? Not Sydney.", "Canberra is the capital of Australia", "小明买了苹果"]
+    docs = numbered(spark, [*leaks, *clean, "Tuesday in Ouagadougou", "2 or 4 and 2"])
+    found = BenchmarkIndex(benchmark(spark, enumerate(items))).find_leaks(docs)
+    assert rows(found, "doc_id", "item_id") == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 1), (5, 0)]
+
+
+def test_a_score_is_the_share_of_the_items_own_bm25_score(spark):
+    items = [text.split() for text in ("a b c d e f g h i a j k", "a b l m n o p q", "a c r s t u v w x y")]
+
+    def bm25(item: list[str], query: list[str]) -> float:
+        length, total = len(item) * len(items) / sum(map(len, items)), 0
+        for term in set(item) & set(query):
+            holders, tf = sum(term in other for other in items), item.count(term)
+            idf = math.log(1 + (len(items) - holders + 0.5) / (holders + 0.5))
+            total += idf * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * length))
+        return total
+
+    index = BenchmarkIndex(benchmark(spark, enumerate(map(" ".join, items))))
+    (found,) = index.find_leaks(numbered(spark, [" ".join(items[0][:9])])).collect()
+    assert found.score == pytest.approx(bm25(items[0], items[0][:9]) / bm25(items[0], items[0]), abs=1e-6)
 
 
 def test_odd_rows_clashing_columns_and_empty_tables(spark, odd_docs, no_docs):
