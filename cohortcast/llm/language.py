@@ -4,27 +4,29 @@ The network gives every byte of a text a probability for each language, and a do
 are the mean over its bytes. So they also tell how much of a mixed document is in which language. Texts
 are read in windows, which run side by side; one long document costs the same as many short ones.
 
-Training sees a bounded sample. Prediction is a projection and shuffles nothing.
+Training draws its windows from all over a bounded sample of texts. Prediction is a projection and shuffles nothing.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohortcast.llm.columns import unused_name, with_fields
 from cohortcast.llm.gru import PAD, BiGru
 from cohortcast.llm.ragged import as_lists, owners, places
 from cohortcast.llm.texts import Utf8, text_function, whole_text
+from cohortcast.sources.scratch import materialize, release
 
 UNDETERMINED = "und"
 
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "probabilities": pa.list_(pa.float64())})
-_EXCERPT_CHARACTERS = 256
+_HASH_BITS = 62
 _TRAINING_WINDOW = 64
 _TRAINING_BATCH = 64
 _READING_WINDOW = 256
@@ -51,24 +53,20 @@ class LanguageModel:
     network: BiGru | None
 
     @classmethod
-    def fit(cls, texts: Sequence[str], labels: Sequence[str], hidden: int, steps: int, seed: int) -> "LanguageModel":
-        """Train on random windows of non-empty ``texts``, drawing every language equally often."""
-        languages, label, sizes = np.unique(np.array(labels, object), return_inverse=True, return_counts=True)
+    def fit(cls, windows: Sequence[str], labels: Sequence[str], hidden: int, seed: int) -> "LanguageModel":
+        """Train on non-empty ``windows`` of text, taking one step for each batch of them in the order given."""
+        languages, label = np.unique(np.array(labels, object), return_inverse=True)
         if not len(languages):
             return cls((), None)
-        random = np.random.default_rng(seed)
-        text = _bytes_of(pa.array(texts, pa.string()).take(np.argsort(label, kind="stable")))
+        text, firsts = _bytes_of(pa.array(windows, pa.string())), range(0, len(label), _TRAINING_BATCH)
 
         def batches() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            while True:
-                language = random.integers(len(languages), size=_TRAINING_BATCH)
-                chosen = (np.cumsum(sizes) - sizes)[language] + random.integers(sizes[language])
-                start, end = text.offsets[chosen], text.offsets[chosen + 1]
-                start = start + random.integers(np.maximum(1, end - start - _TRAINING_WINDOW // 8))
-                yield _windows(text.data, start, end, _TRAINING_WINDOW), language
-
-        network = BiGru.initial(hidden, len(languages), random)
-        network.train(batches(), np.linspace(0.04, 0.002, steps).tolist())
+            for part in (slice(first, first + _TRAINING_BATCH) for first in firsts):
+                start, end = text.offsets[:-1][part], text.offsets[1:][part]
+                yield _windows(text.data, start, end, _TRAINING_WINDOW), label[part]
+
+        network = BiGru.initial(hidden, len(languages), np.random.default_rng(seed))
+        network.train(batches(), np.linspace(0.04, 0.002, len(firsts)).tolist())
         return cls(tuple(languages), network)
 
     def _pooled(self, texts: pa.Array) -> np.ndarray:
@@ -96,26 +94,46 @@ class LanguageModel:
         return pa.StructArray.from_arrays([best, pooled.max(axis=1), every], type=_PREDICTION)
 
 
-def _excerpts(labelled: DataFrame, sample_size: int) -> list[tuple[str, str]]:
-    """At most ``sample_size`` excerpts, chosen by hash and shared equally among the languages."""
-    counts = dict(labelled.groupBy("lang").count().limit(sample_size + 1).collect())
+def _sample(labelled: DataFrame, sample_size: int) -> dict[str, list[int]]:
+    """The lowest hashes of each language's different texts, ``sample_size`` at most and shared out equally."""
+    hashes = materialize(labelled.select("lang", "hash").distinct())
+    counts = dict(hashes.groupBy("lang").count().limit(sample_size + 1).collect())
     if len(counts) > sample_size:
         raise ValueError(f"a sample of {sample_size} documents cannot hold all languages")
     if not counts:
-        return []
+        return {}
     quota = sample_size // len(counts)
-    strides = [max(1, count // (2 * quota)) for count in counts.values()]
-    stride = F.map_from_arrays(F.lit(list(counts)), F.lit(strides))[F.col("lang")]
-    draw = F.xxhash64("text")
-    start = 1 + F.pmod(F.shiftright(draw, 32), F.greatest(F.length("text") - _EXCERPT_CHARACTERS + 1, F.lit(1)))
-    drawn = (
-        labelled.where(F.pmod(draw, stride) == 0)
-        .select(F.substring("text", start.cast("int"), F.lit(_EXCERPT_CHARACTERS)).alias("text"), "lang")
-        .distinct()
-    )
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(~F.col("text").rlike(r"\p{L}"), draw, "text"))
-    chosen = drawn.withColumn("place", place).where((F.col("place") <= quota) & (F.col("text") != ""))
-    return sorted(map(tuple, chosen.select("text", "lang").collect()))
+    # Hashes are spread evenly, so far more than a quota lie below this bar, and yet few enough for one task.
+    bars = [min(count, 2 * quota + 64) * 2**_HASH_BITS // count for count in counts.values()]
+    low = hashes.where(F.col("hash") < F.map_from_arrays(F.lit(list(counts)), F.lit(bars))[F.col("lang")])
+    lowest = dict(low.groupBy("lang").agg(F.slice(F.sort_array(F.collect_list("hash")), 1, quota)).collect())
+    release(hashes)
+    return dict(sorted(lowest.items()))
+
+
+def _cut_windows(texts: pa.Array, shares: pa.Array) -> pa.Array:
+    """For each text the windows that start at these ``shares`` of its length, without broken characters."""
+
+    def cut(text: bytes, share: float) -> str:
+        start = int(share * max(0, len(text) - _TRAINING_WINDOW // 8))
+        return text[start : start + _TRAINING_WINDOW].decode(errors="ignore")
+
+    pairs = ((text.as_py(), at.as_py()) for text, at in zip(texts.cast(pa.large_binary()), shares))
+    return pa.array([[cut(text, share) for share in at] for text, at in pairs], pa.list_(pa.string()))
+
+
+def _training_windows(labelled: DataFrame, sample: dict[str, list[int]], count: int, seed: int) -> list[Row]:
+    """So many rows of ``window`` and ``lang``. Each language, each of its texts and each place is equally likely."""
+    random, languages, draws = np.random.default_rng(seed), list(sample), defaultdict(list)
+    for number, language in enumerate(random.integers(len(languages), size=count)):
+        hashes = sample[languages[language]]
+        draws[languages[language], hashes[random.integers(len(hashes))]].append({"n": number, "at": random.random()})
+    plan = pa.Table.from_pylist([{"lang": lang, "hash": text, "draws": own} for (lang, text), own in draws.items()])
+    wanted, key = F.broadcast(labelled.sparkSession.createDataFrame(plan)), ["lang", "hash"]
+    texts = labelled.join(wanted, key, "left_semi").dropDuplicates(key).join(wanted, key)
+    windows = F.arrow_udf(_cut_windows, "array<string>")("text", "draws.at").alias("window")
+    cut = texts.select("lang", "draws.n", windows).select(F.inline(F.arrays_zip("n", "window")), "lang")
+    return sorted(cut.collect())
 
 
 def fit_language_model(
@@ -128,15 +146,18 @@ def fit_language_model(
     steps: int = 250,
     seed: int = 0,
 ) -> LanguageModel:
-    """Learn the languages of ``docs`` from at most ``sample_size`` excerpts of 256 characters.
+    """Learn the languages of ``docs`` from at most ``sample_size`` whole texts.
 
-    Rows with a null language or a null or empty text teach nothing, and repeated texts count once.
-    The model does not depend on the order or partitioning of the rows. Raise ``hidden`` and ``steps``
-    for dozens of languages.
+    Rows with a null language or without a letter teach nothing. Repeated texts count once, so every
+    language that has one text is learned. The model does not depend on the order or partitioning of the
+    rows. Raise ``hidden`` and ``steps`` for dozens of languages.
     """
     labelled = docs.select(whole_text(text).alias("text"), F.col(lang).cast("string").alias("lang"))
-    sample = _excerpts(labelled.where("lang is not null"), sample_size)
-    return LanguageModel.fit([row[0] for row in sample], [row[1] for row in sample], hidden, steps, seed)
+    labelled = labelled.where(r"lang is not null and text rlike r'\p{L}'")
+    labelled = labelled.withColumn("hash", F.shiftrightunsigned(F.xxhash64("text"), 64 - _HASH_BITS))
+    sample = _sample(labelled, sample_size)
+    drawn = _training_windows(labelled, sample, steps * _TRAINING_BATCH, seed) if sample else []
+    return LanguageModel.fit([row.window for row in drawn], [row.lang for row in drawn], hidden, seed)
 
 
 def _prediction(text: str, model: LanguageModel) -> Column:

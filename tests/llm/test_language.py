@@ -1,6 +1,8 @@
 import zlib
+from itertools import batched
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cohortcast.llm.gru import PAD, BiGru
@@ -66,6 +68,24 @@ def test_the_model_does_not_depend_on_the_layout_of_the_rows(labelled):
     assert np.array_equal(first.network.inputs, second.network.inputs)
 
 
+def test_a_language_of_many_copies_is_learned_and_so_is_the_end_of_a_long_text(spark):
+    texts = [f"{prose(1, 300, 'xyz')} {prose(n, 300, words)}" for n, words in enumerate((FORWARD, BACKWARD))]
+    copies = spark.range(100_000).selectExpr("'qu ' || id % 3 as text", "'copied' as lang")
+    docs = copies.union(spark.createDataFrame(zip(texts, ("fw", "bw")), "text string, lang string"))
+    model = fit_language_model(docs, sample_size=9, steps=120)
+    assert model.languages == ("bw", "copied", "fw")
+    unseen = numbered(spark, [prose(7, 50, FORWARD), prose(8, 50, BACKWARD)])
+    assert in_order(identify_languages(unseen, model), "lang_pred") == ["fw", "bw"]
+
+
+def test_pooling_equals_reading_each_window_by_itself(model):
+    texts = ["a", prose(1, 40, FORWARD), f"{prose(2, 700, BACKWARD)} é {prose(3, 200, FORWARD)}"]
+    for text, found in zip(texts, model.predict(pa.array(texts)).to_pylist()):
+        windows = (np.array([list(window)]).T for window in batched(text.encode(), 256))
+        per_byte = np.concatenate([model.network.probabilities(window)[..., 0] for window in windows])
+        assert found["probabilities"] == pytest.approx(per_byte.mean(axis=0), abs=1e-3)
+
+
 def test_only_wanted_and_sure_languages_are_kept(spark, model):
     docs = with_clashes(numbered(spark, [prose(1, 50, FORWARD), prose(2, 50, BACKWARD), "123", None]), "prediction")
     assert rows(keep_languages(docs, model)) == rows(docs)[:2]
