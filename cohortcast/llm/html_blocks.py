@@ -49,8 +49,13 @@ _FURNITURE_WORDS = set(
     pagination popup promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe
     toolbar topbar widget""".split()
 )
-# Class names that start like this describe the content, as in ``has-sidebar`` or ``tag-social``.
-_QUALIFIERS = ("has-", "no-", "with-", "is-", "tag-", "category-")
+# A name marks furniture only if all its other words are of these, as in ``ad-slot`` but not ``social-impact``.
+_BOX_WORDS = set(
+    """area articles bar block bottom box button buttons col column container global inner item items left links list
+    main page panel posts primary right secondary section site slot thread top unit wrap wrapper""".split()
+)
+# Inside an article an id is mostly made from a heading, so only these ids mark anything there.
+_COMMENT_IDS = {"comments", "disqus_thread"}
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -62,6 +67,7 @@ class _Element(NamedTuple):
     unseen: bool
     furniture: bool
     suspect: bool
+    suspect_in_article: bool
     heading: bool
     main: bool
     target: str
@@ -108,26 +114,36 @@ class _Open(NamedTuple):
     node: Node
     block: int
     unseen: bool
+    leads_away: bool
 
 
 def signed_hash(text: str, seed: int = 0) -> int:
     return xxhash.xxh3_64_intdigest(text.encode(), seed % 2**64) - 2**63
 
 
+def _is_named(names: list[str], marks: set[str]) -> bool:
+    """Whether any class name or id has a word of ``marks``, and says nothing else."""
+    for name in names:
+        words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)} - _BOX_WORDS
+        if words and words <= marks:
+            return True
+    return False
+
+
 def _describe(tag: str, source: str) -> _Element:
     attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(source)}
-    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
-    telling = " ".join(name for name in names if not name.startswith(_QUALIFIERS))
-    words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", telling)}
-    role = attributes.get("role", "").lower()
+    classes, ids = attributes.get("class", "").split(), attributes.get("id", "").split()
+    names, role = classes + ids, attributes.get("role", "").lower()
     hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
+    marked = tag == "form" or _is_named(classes, _FURNITURE_WORDS) or not _COMMENT_IDS.isdisjoint(ids)
     return _Element(
         label=" ".join([tag, *sorted({re.sub("[0-9]+", "", name) for name in names})]),
         named=bool(names or role),
         unseen=tag in _CONTROLS or hidden or bool(_HIDDEN_STYLE.search(attributes.get("style", ""))),
         furniture=tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES,
-        suspect=tag == "form" or not words.isdisjoint(_FURNITURE_WORDS),
-        heading=tag == "header" or "header" in words and words.isdisjoint(("article", "entry", "post")),
+        suspect=marked or tag not in _TEXT and _is_named(ids, _FURNITURE_WORDS),
+        suspect_in_article=marked,
+        heading=tag == "header" or _is_named(names, {"header"}),
         main=tag in ("article", "main") or role == "main",
         target=attributes.get("href") or attributes.get("src") or "",
     )
@@ -139,7 +155,7 @@ class _Builder:
     def __init__(self, site: str):
         root = Node(signed_hash(site))
         self.page = Page([root], [])
-        self._stack = [_Open("", root, 0, False)]
+        self._stack = [_Open("", root, 0, False, False)]
         self._open = Counter()
         self._parts = []
 
@@ -147,7 +163,7 @@ class _Builder:
         top = self._stack[-1]
         if not top.unseen:
             self._parts.append(text := unescape(source))
-            if self._open["a"]:
+            if top.leads_away:
                 top.node.linked += len(text.strip())
 
     def end_block(self) -> None:
@@ -166,7 +182,7 @@ class _Builder:
                 self.end(around)
         elif tag == "br":
             self.text(" ")
-        _, node, block, unseen = self._stack[-1]
+        _, node, block, unseen, leads_away = self._stack[-1]
         if element.target:
             node.content.add(element.target)
         if empty:
@@ -174,13 +190,12 @@ class _Builder:
         if tag in _BLOCKS:
             node.style.append(element.label)
             block = len(self._stack)
-            # Inside an article, plain lists and tables are its text rather than the site's layout.
-            if tag in _LAYOUT or element.named or tag in _LISTS and not node.main:
+            # Inside an article, paragraphs, lists and tables are its text unless they are marked as something else.
+            marked = element.furniture or element.suspect_in_article
+            if tag in _LAYOUT or (marked if node.main else element.named or tag in _LISTS):
                 node = self._child(node, tag, element)
-        else:
-            # In highlighted code, a class such as ``comment`` names a part of the syntax.
-            unseen = unseen or element.suspect and not (self._open["pre"] or self._open["code"])
-        self._stack.append(_Open(tag, node, block, unseen or element.unseen))
+        leads_away = leads_away or tag == "a" and element.target[:1] not in ("", "#")
+        self._stack.append(_Open(tag, node, block, unseen or element.unseen, leads_away))
         self._open[tag] += 1
 
     def _child(self, parent: Node, tag: str, element: _Element) -> Node:
@@ -188,7 +203,8 @@ class _Builder:
         order = parent.siblings[element.label] = 0 if tag in _TEXT else parent.siblings.get(element.label, 0) + 1
         furniture = element.furniture or element.heading and not parent.main
         key = signed_hash(element.label, parent.key + order)
-        self.page.nodes.append(Node(key, parent, furniture, element.suspect, parent.main or element.main, tag in _TEXT))
+        suspect = element.suspect_in_article if parent.main else element.suspect
+        self.page.nodes.append(Node(key, parent, furniture, suspect, parent.main or element.main, tag in _TEXT))
         return self.page.nodes[-1]
 
     def end(self, tag: str) -> None:

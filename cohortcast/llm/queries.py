@@ -78,6 +78,8 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
         "conv_id",
         "perspective",
         "part",
+        "n_parts",
+        "offset",
         "bigint(size(messages)) as n_turns",
         "text",
         "array_join(transform(mask, span -> concat(span.start, ':', span.end)), ',') as mask",
@@ -97,9 +99,10 @@ def token_round_trips(spark: SparkSession, data_dir: str, vocabulary_path: str |
 
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main text of every page."""
-    extracted = extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    """The main text of every page, and how many characters its site's style tree has removed from it."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    extracted = extract_main_text(pages, removed="n_template_chars")
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) as n_chars", "n_template_chars")
 
 
 def _span_report(

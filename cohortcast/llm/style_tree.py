@@ -12,8 +12,9 @@ site's richest node has gets its importance to the twentieth power. A lead that
 by that, and a slot that repeats now and then loses nearly all.
 
 A box is removed from a page when nothing in it comes near the page's best composite importance, and from
-the boxes that stay, so is text of low importance. Entropy cannot see furniture that differs on every page,
-such as reader comments, nor anything on a host with one page; there the authors' own markup decides.
+the boxes that stay, so is text of low importance. The tree judges the whole page first, whatever its markup
+says. Entropy is no evidence against furniture that differs on every page, such as reader comments, nor on a
+host with few pages; so among what the tree lets stand, the authors' own markup decides.
 
 Merging is a grouping of hashes by node, summed before the shuffle, so a large host is no large group.
 """
@@ -24,6 +25,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from cohortcast.llm.columns import unused_name
 from cohortcast.llm.html_blocks import Node, Page, PageReader, signed_hash
@@ -33,10 +35,15 @@ from cohortcast.sources.scratch import materialize
 
 # A tree of up to so many nodes that repeat, at 24 bytes each, goes to the tasks. A larger one is joined.
 SHIPPED_NODES = 500_000
+# Repetition means template only among so many different pages.
+MIN_PAGES = 4
+# Pages that differ only in blocks of fewer words, such as datelines and counters, are copies.
+_TELLING_WORDS = 8
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]+)"
 _OUTLINE = "signature long, traits array<struct<node: long, role: tinyint, value: long, characters: int>>"
 _TRAIT = pa.struct({"node": pa.int64(), "role": pa.int8(), "value": pa.int64(), "characters": pa.int32()})
+_EXTRACT = pa.struct({"text": pa.string(), "removed": pa.int64()})
 _ROOT_STYLE, _STYLE, _CONTENT = range(3)
 
 
@@ -65,8 +72,9 @@ def _outlines(hosts: pa.Array, htmls: pa.Array) -> pa.Array:
         traits = {(key, _CONTENT, signed_hash(item), lengths.get(item, 0)) for key, item in items}
         for node in {node.key: node for node in page.nodes}.values():
             traits.add((node.key, _STYLE if node.parent else _ROOT_STYLE, signed_hash("|".join(node.style)), 0))
-        own = "\n".join(block.text for block in page.blocks if not block.node.furniture)
-        return signed_hash(own, page.nodes[0].key), sorted(traits)
+        own = [block.text for block in page.blocks if not block.node.furniture]
+        telling = [text for text in own if text.count(" ") + 1 >= _TELLING_WORDS]
+        return signed_hash("\n".join(telling or own), page.nodes[0].key), sorted(traits)
 
     kind = pa.struct({"signature": pa.int64(), "traits": pa.list_(_TRAIT)})
     return pa.concat_arrays([pa.array([outline(page)], kind) for page in _read(hosts, htmls)])
@@ -75,8 +83,8 @@ def _outlines(hosts: pa.Array, htmls: pa.Array) -> pa.Array:
 def site_style_trees(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """One row per ``host`` and ``node``: ``pages``, ``presentation``, ``content``, ``importance``, ``composite``.
 
-    Copies of a page count once. A host needs two different pages to have a tree, and pages without a
-    host belong to none. Entropies are relative to that of the host's pages.
+    Copies and near copies of a page count once. A host needs ``MIN_PAGES`` different pages to have a tree,
+    and pages without a host belong to none. Entropies are relative to that of the host's pages.
     """
     outline = F.arrow_udf(_outlines, _OUTLINE)("host", "html")
     different = (
@@ -110,33 +118,48 @@ def site_style_trees(pages: DataFrame, url: str = "url", html: str = "html") ->
     composite = F.pow(importance, smallness)
     measures = {"presentation": presentation, "content": content, "importance": importance, "composite": composite}
     rounded = (F.round(measure, 6).alias(name) for name, measure in measures.items())
-    return nodes.join(splittable(sites.where("scale > 0")), "host").select("host", "node", "pages", *rounded)
+    large_enough = splittable(sites.where(f"round(exp(scale)) >= {MIN_PAGES}"))
+    return nodes.join(large_enough, "host").select("host", "node", "pages", *rounded)
+
+
+def _own_share(node: Node) -> float:
+    """Text that is mostly links leads elsewhere, however much it varies."""
+    return min(1, 2 - 2 * node.linked / node.characters)
 
 
 def _near_the_best(importance: Mapping[Node, float], min_ratio: float) -> set[Node]:
-    # Text that is mostly links leads elsewhere, however much it varies.
-    worth = {node: value * min(1, 2 - 2 * node.linked / node.characters) for node, value in importance.items()}
+    worth = {node: value * _own_share(node) for node, value in importance.items()}
     bar = min_ratio * max(worth.values(), default=0)
     return {node for node, value in worth.items() if value >= bar}
 
 
-def _main_text(page: Page, tree: Mapping[int, _Rating], min_ratio: float, trust_markup: bool) -> str:
-    """Join the blocks of the important nodes in the important boxes."""
-    candidates = [node for node in page.nodes if node.characters and not (trust_markup and node.furniture)]
-    if trust_markup and any(node.main for node in candidates):
-        candidates = [node for node in candidates if node.main]
-    ratings = {node: tree.get(node.key, _Rating()) for node in candidates}
+def _template(page: Page, tree: Mapping[int, _Rating], min_ratio: float) -> set[Node]:
+    """The nodes with text that the tree has seen repeat, and that are unimportant or lie in an unimportant box."""
+    ratings = {node: tree.get(node.key, _Rating()) for node in page.nodes if node.characters}
     important = _near_the_best({node: rating.importance for node, rating in ratings.items()}, min_ratio)
     box = {}
     for node in page.nodes:
         box[node] = box[node.parent] if node.paragraph else node
     weighty = {box[node] for node in _near_the_best({node: ratings[node].composite for node in important}, min_ratio)}
-
-    def stays(node: Node, headline: bool) -> bool:
-        # A headline is short by nature.
-        return node in important and (headline or box[node] in weighty) or headline and node.main and node in ratings
-
-    return "\n\n".join(text for node, text, headline in page.blocks if stays(node, headline))
+    # A headline is short by nature.
+    headlines = {block.node for block in page.blocks if block.headline}
+    content = {node for node in important if node in headlines or box[node] in weighty}
+    return {node for node in ratings if node.key in tree and node not in content}
+
+
+def _main_text(page: Page, tree: Mapping[int, _Rating], min_ratio: float, trust_markup: bool) -> tuple[str, int]:
+    """The blocks that stay, joined, and how many characters the tree has removed."""
+    template = _template(page, tree, min_ratio)
+    marked = (node for node in page.nodes if node.characters and node.main and not node.furniture)
+    article = dict.fromkeys(marked if trust_markup else ())
+    if article:
+        # Sites do reprint stories, so an article never loses its headline or its longest part.
+        template -= {block.node for block in page.blocks if block.headline and block.node in article}
+        template.discard(max(article, key=lambda node: node.characters))
+    rest = [node for node in article or page.nodes if node.characters and node not in template]
+    kept = _near_the_best({node: 1 for node in rest if not (trust_markup and node.furniture)}, min_ratio)
+    text = "\n\n".join(text for node, text, headline in page.blocks if node in kept or headline and node in article)
+    return text, sum(node.characters for node in template)
 
 
 def _ratings(nodes: Iterable[Mapping]) -> dict[int, _Rating]:
@@ -162,6 +185,7 @@ def extract_main_text(
     html: str = "html",
     output: str = "text",
     *,
+    removed: str | None = None,
     trees: DataFrame | None = None,
     min_ratio: float = 0.5,
     trust_markup: bool = True,
@@ -172,10 +196,11 @@ def extract_main_text(
     Character references are decoded, white space in a block becomes one space, and blocks are joined by
     an empty line. Text stays if it has ``min_ratio`` of the importance of the page's best. ``trees`` are
     learned from the pages unless given, as from an earlier crawl. Without ``trust_markup`` elements such
-    as ``article``, ``nav`` or ``<div class="ad">`` mean nothing, and importance alone decides.
+    as ``article``, ``nav`` or ``<div class="ad">`` mean nothing, and importance alone decides. ``removed`` may
+    name a further column, for the number of characters that the tree has found to be template.
 
     Pages are read whole, however long, deep or broken. Null or empty html gives the empty text, a page
-    without a host is judged by itself, and repeated rows stay repeated.
+    without a host is judged by itself, text that ties with the bar stays, and repeated rows stay repeated.
     """
     trees = site_style_trees(pages, url, html) if trees is None else trees
     repeating = materialize(trees.where("importance < 1").select("node", *_Rating._fields))
@@ -183,16 +208,18 @@ def extract_main_text(
 
     def extract(hosts: pa.Array, htmls: pa.Array, ratings: Iterable[Mapping[int, _Rating]]) -> pa.Array:
         pairs = zip(_read(hosts, htmls), ratings)
-        return pa.array((_main_text(*pair, min_ratio, trust_markup) for pair in pairs), pa.string())
-
-    if repeating.count() <= shipped_nodes:
-        shipped = _ratings(node for batch in repeating.toArrow().to_batches() for node in batch.to_pylist())
-        from_shipped = F.arrow_udf(lambda hosts, htmls: extract(hosts, htmls, [shipped] * len(hosts)), "string")
-        return pages.withColumn(output, from_shipped.asNondeterministic()(host, source))
+        return pa.array((_main_text(*pair, min_ratio, trust_markup) for pair in pairs), _EXTRACT)
 
     def from_rows(hosts: pa.Array, htmls: pa.Array, parts: pa.Array) -> pa.Array:
         return extract(hosts, htmls, (_ratings(part.as_py() or ()) for part in parts))
 
-    name = unused_name(pages, f"{output.lower()}_tree")
-    text = F.arrow_udf(from_rows, "string").asNondeterministic()(host, source, name)
-    return _with_importances(pages, name, host, source, repeating).withColumn(output, text).drop(name)
+    name, kind = unused_name(pages, f"{output.lower()}_tree"), from_arrow_type(_EXTRACT)
+    if repeating.count() <= shipped_nodes:
+        shipped = _ratings(node for batch in repeating.toArrow().to_batches() for node in batch.to_pylist())
+        from_shipped = F.arrow_udf(lambda hosts, htmls: extract(hosts, htmls, [shipped] * len(hosts)), kind)
+        found = pages.withColumn(name, from_shipped.asNondeterministic()(host, source))
+    else:
+        joined = _with_importances(pages, name, host, source, repeating)
+        found = joined.withColumn(name, F.arrow_udf(from_rows, kind).asNondeterministic()(host, source, name))
+    added = {column: F.col(name)[field] for column, field in zip((output, removed), _EXTRACT.names) if column}
+    return found.withColumns(added).drop(name)

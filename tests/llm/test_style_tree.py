@@ -1,7 +1,9 @@
 """All pages are made up for these tests."""
 
 import html
+import math
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -22,6 +24,10 @@ SINGLE_PAGES = {
     '<div><a href=/1>one</a> <a href=/2>two</a></div><div>text with a <a href=/3>link</a></div>': "text with a link",
     '<article class="tag-social"><pre><span class="comment"># why</span></pre><table><tr><td>1<td>2': "# why\n\n1\n\n2",
     "</div></p><svg/><p>x<p>cut <a href='": "x\n\ncut",
+    '<h1>T</h1><article class="post comments-open"><p>the story</article>': "the story",
+    '<article><section id="social-impact">a</section><h2 id="related">b</h2><div id="cookies">c': "a\n\nb\n\nc",
+    '<article><p>closed at <span class="share-price">41.20</span> <i class="notice">today': "closed at 41.20 today",
+    '<article><h2 id="a"><a href="#a">Part</a></h2><p>x<div><a href="#b">Next</a></div>': "Part\n\nx\n\nNext",
     "<div>" * 20_000 + "deep": "deep",
     "<p>" + "long " * 400_000: " ".join(["long"] * 400_000),
     f"&#{'9' * 5000};": "�",
@@ -89,6 +95,39 @@ def test_a_slot_that_rotates_goes_while_headline_lead_and_subheading_stay(spark,
     assert texts(extracted) == ["\n\n".join(parts(n)) for n in range(40)]
 
 
+def test_the_tree_equals_plain_entropies_of_flat_pages(spark):
+    def blocks_of(page: int, box: int) -> list[str]:
+        return [f"{box} {page * (n + 1) % (2 + 3 * box)}" for n in range(1 + page % (box + 1))]
+
+    pages = [[blocks_of(page, box) for box in range(5)] for page in range(9)]
+
+    def measures(box: int) -> list[float]:
+        styles = Counter(len(page[box]) for page in pages).values()
+        blocks = Counter(text for page in pages for text in set(page[box])).values()
+        presentation = -sum(n / len(pages) * math.log(n / len(pages), len(pages)) for n in styles)
+        content = 1 - sum(math.log(n, len(pages)) for n in blocks) / len(blocks)
+        return [round(value, 6) for value in (presentation, content, 1 - (1 - presentation) * (1 - content))]
+
+    sources = ["".join(f"<div><p>{'<p>'.join(box)}</div>" for box in page) for page in pages]
+    tree = site_style_trees(pages_of(spark, [("//a.example", source) for source in sources]))
+    expected = sorted([[0, 0, 0], *map(measures, range(5))])
+    assert rows(tree, "presentation", "content", "importance") == [pytest.approx(row, abs=2e-6) for row in expected]
+
+
+def test_only_the_tree_finds_an_unmarked_box_inside_the_article(spark):
+    layout = "<article><h1>Title {}</h1><p>{}<div>Support our work from one coin a month</div></article>"
+    pages = pages_of(spark, [("//a.example", layout.format(n, prose(n, 40))) for n in range(6)])
+    assert texts(extract_main_text(pages)) == [f"Title {n}\n\n{prose(n, 40)}" for n in range(6)]
+    assert all("Support" in text for text in texts(extract_main_text(pages, trees=site_style_trees(pages).limit(0))))
+
+
+def test_a_story_that_is_reprinted_under_other_datelines_stays(spark):
+    stories = [(size, tag, day) for size in (2, 9) for tag in ("article", "div") for day in range(size)]
+    layout = "<{0}><div>May {1}</div><div>{2}</div></{0}>"
+    pages = [(f"//{tag}{size}.example", layout.format(tag, day, prose(1, 40))) for size, tag, day in stories]
+    assert texts(extract_main_text(pages_of(spark, pages))) == [f"May {day}\n\n{prose(1, 40)}" for *_, day in stories]
+
+
 def test_stored_trees_clean_a_new_page(spark):
     trees = site_style_trees(pages_of(spark, [("//a.example", unmarked_page(n)) for n in range(12)]))
     assert texts(extract_main_text(pages_of(spark, [("//a.example", unmarked_page(99))]), trees=trees)) == article(99)
@@ -120,4 +159,7 @@ def test_the_tree_finds_the_sample_articles_when_every_box_is_a_nameless_div(spa
 
 
 def test_the_sample_pages_give_exactly_their_articles(spark, sample_dir):
-    assert rows(page_articles(spark, str(sample_dir))) == marked_articles(sample_dir)
+    folder = sample_dir.with_name("sf0.1")
+    found = rows(page_articles(spark, str(folder)))
+    assert [row[:-1] for row in found] == marked_articles(folder)
+    assert sum(removed > 0 for *_, removed in found) > 0.99 * len(found)
