@@ -1,7 +1,8 @@
 """From raw documents to token ids for training.
 
 Each stage takes the session, what the stage before it kept, and the folder of input tables. All but the
-last return the columns that they were given, extra ones included. An empty table stays empty.
+last return the columns that they were given, extra ones included. An empty table stays empty, and a very long
+text is worked on whole, by one task.
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py hdfs:///tables hdfs:///tokens
 """
@@ -18,28 +19,39 @@ from cohortcast.llm.pii import redact_personal_data
 from cohortcast.llm.queries import is_held_out, read_table
 from cohortcast.llm.simhash import drop_near_duplicates
 from cohortcast.session import build_session, configure
-from cohortcast.sources.scratch import materialize, scratch_scope
+from cohortcast.sources.scratch import materialize, release, scratch_scope
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are at least half in one learned language. Null and letterless texts go."""
+    """Keep the documents that are at least half in one learned language. Null and letterless texts go.
+
+    If no document has a language to learn from, none can be refused for its language, and only those go.
+    Repeated rows stay repeated.
+    """
     configure(spark)
-    return keep_languages(docs, fit_language_model(docs.where(~is_held_out())))
+    model = fit_language_model(docs.where(~is_held_out()))
+    return keep_languages(docs, model) if model.languages else docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the lowest id, of each group of documents whose fingerprints are linked."""
+    """Keep one row, with the lowest id, of each group of documents whose fingerprints are linked.
+
+    Repeated rows are one group, and so are all null and blank texts.
+    """
     configure(spark)
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the table ``benchmark``. Null and empty texts are clean."""
+    """Drop the documents that hold an item of the table ``benchmark``, every copy. Null and empty ones are clean."""
     return BenchmarkIndex(read_table(spark, sf_dir, "benchmark")).drop_contaminated(docs)
 
 
 def redact_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks such as ``<EMAIL>``, and count ``n_chars`` anew. A null text becomes empty."""
+    """Replace personal data by marks such as ``<EMAIL>``, and count ``n_chars`` anew.
+
+    A null text becomes empty, and repeated rows stay repeated.
+    """
     configure(spark)
     return docs.withColumn("text", redact_personal_data("text")).withColumn("n_chars", F.length("text").cast("long"))
 
@@ -65,10 +77,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each result is written to shared storage and read again."""
+    """Apply the stages to the table ``documents``. Each result is written to shared storage and read again.
+
+    The tables between the stages still hold personal data, so each is removed once the next is written.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
+        release(earlier)
     return docs
 
 
@@ -78,7 +94,6 @@ def main() -> None:
     parser.add_argument("output", help="new folder for the token ids")
     options = parser.parse_args()
     spark = build_session()
-    # The tables between the stages still hold personal data, so they do not outlive the run.
     with scratch_scope(spark):
         run(spark, options.tables).write.parquet(options.output)
 
