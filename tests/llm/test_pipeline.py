@@ -1,6 +1,9 @@
 """The documents and the address in them are made up for these tests."""
 
+from pathlib import Path
+
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -50,3 +53,13 @@ def test_the_last_stages_take_null_texts_too(spark, odd_docs, folder):
 def test_an_empty_corpus_runs_through(spark, no_docs, folder):
     no_docs.write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []
+
+
+def test_an_unlabelled_corpus_keeps_its_texts_and_leaves_no_clear_copy_behind(spark, folder):
+    docs = documents(spark, [(1, "write to jo@mail.example.org now", None), (2, prose(1, 40), None), (3, "123", None)])
+    docs.write.parquet(f"{folder}/documents.parquet")
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(scratch.iterdir())
+    assert rows(corpus_pipeline.run(spark, folder), "doc_id") == [(1,), (2,)]
+    left = [file for made in set(scratch.iterdir()) - earlier for file in made.rglob("part-*.parquet")]
+    assert "jo@mail" not in str([pq.read_table(file).to_pylist() for file in left])
