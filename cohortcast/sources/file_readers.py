@@ -75,7 +75,7 @@ class Lines:
                 yield {"line": pc.split_pattern(pa.array([chunk.removesuffix(b"\n")]), b"\n").flatten()}
 
 
-def _is_text(kind: pa.DataType) -> bool:
+def is_text(kind: pa.DataType) -> bool:
     return kind in (pa.string(), pa.large_string(), pa.string_view())
 
 
@@ -83,7 +83,7 @@ def _member(values: pa.Array, name: str) -> pa.Array:
     """One member of each object. Names match exactly, and the last of repeated ones wins."""
     if pa.types.is_struct(values.type) and (places := values.type.get_all_field_indices(name)):
         member = pc.struct_field(values, places[-1])
-    elif pa.types.is_map(values.type) and _is_text(values.type.key_type):
+    elif pa.types.is_map(values.type) and is_text(values.type.key_type):
         member = pc.map_lookup(values, pa.scalar(name, values.type.key_type), "last")
     else:
         return pa.nulls(len(values))
@@ -95,7 +95,7 @@ def _conform(values: pa.Array, wanted: pa.DataType) -> pa.Array:
     if pa.types.is_struct(wanted) and (pa.types.is_struct(values.type) or pa.types.is_map(values.type)):
         members = [_conform(_member(values, field.name), field.type) for field in wanted]
         return pa.StructArray.from_arrays(members, fields=list(wanted), mask=values.is_null())
-    return values.cast(wanted) if _is_text(wanted) and _is_text(values.type) else pa.nulls(len(values), wanted)
+    return values.cast(wanted) if is_text(wanted) and is_text(values.type) else pa.nulls(len(values), wanted)
 
 
 def _number_text(values: pa.Array) -> pa.Array:

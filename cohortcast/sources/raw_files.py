@@ -74,11 +74,11 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 def _counted_pieces(files: DataFrame, reader: Lines | Records) -> DataFrame:
     """Each file's pieces with the number of rows that come ``before``, and the ``failure`` of the whole file."""
 
-    def cut(storage: Storage, path: str | None) -> list[tuple]:
+    def cut(storage: Storage, path: str) -> list[tuple]:
         # A file system that cannot be reached at all is no fault of one file, and stops the job.
-        place = path and storage.locate(path)
+        place = storage.locate(path)
         try:
-            return [(*piece, None) for piece in reader.pieces(*place)] if place else [(0, 0, MISSING)]
+            return [(*piece, None) for piece in reader.pieces(*place)]
         except _DAMAGE as error:
             return [(0, 0, MISSING if isinstance(error, FileNotFoundError) else UNREADABLE)]
 
@@ -111,7 +111,7 @@ def _counted_pieces(files: DataFrame, reader: Lines | Records) -> DataFrame:
 
 
 def read_files(files: DataFrame, reader: Lines | Records, schema: str) -> FileRows:
-    """Read the distinct ``files``, each at its ``path``; a null path is a missing file.
+    """Read the distinct ``files``, each at its ``path``.
 
     Rows have the other columns of their file, their ``number`` in it from 0, and the columns that
     ``reader`` gives, as declared by ``schema``. A file that cannot be read to its end gives none.

@@ -17,6 +17,7 @@ from cohortcast.plans.delivery import open_files, queue_drain
 from cohortcast.plans.logs import access_requests, log_records
 from cohortcast.plans.members import dataset_json_export, line_validation, mixed_schema_ingest
 from cohortcast.plans.queue import check_queue
+from cohortcast.sources import parquet_scans
 from cohortcast.sources.delivery_files import read_dataset_files, read_subscription_files
 from tests.support import (
     DATASET,
@@ -24,6 +25,7 @@ from tests.support import (
     command,
     delivery_event,
     device_line,
+    final_plan,
     job,
     plan_nodes,
     rows,
@@ -118,6 +120,18 @@ def test_a_field_of_another_type_counts_as_its_json_form_and_never_costs_the_fil
     assert rows(deployment.open().store.output("unreadable_files")) == [(f"file:{folder}/junk", "unreadable_file")]
 
 
+def test_sound_parquet_files_pass_no_python_worker_and_read_the_same_in_tasks(spark, tmp_path, monkeypatch):
+    folder = tmp_path / "dataset_id=1" / "snapshot_id=2"
+    put(folder / "a b+c%20,é", devices("a", "b").append_column("birth_year", pa.array([1999, None], pa.int16())))
+    put(folder / "sub" / "text", pa.table({"birthdate": ["2001-02-03T04:05:06Z"], "unique_id": [{"value": "v"}]}))
+    scanned = read_dataset_files(spark, str(tmp_path)).rows
+    found = rows(scanned)
+    assert len(found) == 3 and "Arrow" not in final_plan(scanned)
+    for limit in (0, 1):
+        monkeypatch.setattr(parquet_scans, "SCANNED_FILES", limit)
+        assert rows(read_dataset_files(spark, str(tmp_path)).rows, *scanned.columns) == found
+
+
 @pytest.mark.parametrize("absent", [10, 30_000])
 def test_only_wanted_files_are_read_however_many_they_are_and_whatever_lies_around(spark, tmp_path, absent):
     names = ["ok.json", "_u.json", ".d.json", "sub/b é*.json"]
@@ -158,8 +172,9 @@ def test_members_of_parquet_files_are_shuffled_once_for_the_same_batches(spark,
     once, twice = (job_payloads(*opened, batch_size=700, gapless_rows=gapless) for gapless in (True, False))
     assert len(rows(once)) == 6 and rows(once) == rows(twice)
     for payloads, expected in ((once, 1), (twice, 2)):
-        shuffles = (node for node in plan_nodes(payloads) if node.nodeName() == "Exchange")
-        assert sum("maid" in node.schema().toString() for node in shuffles) == expected
+        shuffled = (node.schema().toString() for node in plan_nodes(payloads) if node.nodeName() == "Exchange")
+        # Members that were gathered ahead of a shuffle travel in the aggregate's buffer.
+        assert sum("(maid," in columns or "(buf," in columns for columns in shuffled) == expected
 
 
 def test_a_delivery_from_folders_leaves_no_clear_name_behind(spark, deployment, tmp_path):
