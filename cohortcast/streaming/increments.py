@@ -1,6 +1,8 @@
 """Running a stream so that each increment takes effect exactly once."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -37,6 +39,32 @@ def start(
     return writer.option("checkpointLocation", f"{workspace.store.state_dir}/checkpoints/{name}").start()
 
 
+@contextmanager
+def running(
+    workspace: Workspace, name: str, stream: DataFrame, handle: Handler, every_seconds: float
+) -> Iterator[StreamingQuery]:
+    """Keep ``start`` going for the length of a block, at whose end an increment that is under way is finished first.
+
+    Merely stopping the query would leave that increment's handler at work behind the caller's back.
+    """
+    busy, closing = threading.Lock(), threading.Event()
+
+    def unless_closing(increment: DataFrame, cursors: dict[str, int]) -> None:
+        with busy:
+            if closing.is_set():
+                raise InterruptedError(f"{name} is stopping, and will repeat this increment when it starts again")
+            handle(increment, cursors)
+
+    query = start(workspace, name, stream, unless_closing, every_seconds)
+    try:
+        yield query
+    finally:
+        closing.set()
+        busy.acquire()
+        busy.release()
+        query.stop()
+
+
 def run(
     workspace: Workspace, name: str, stream: DataFrame, handle: Handler, every_seconds: float | None = None
 ) -> None:

@@ -174,13 +174,10 @@ def live_operator_retry(
     workspace = Workspace.of(spark, source)
     given = Workspace(spark, workspace.data_dir).commands().files()
     signals, handle = queue_signals(workspace, files_per_increment), job_handler(workspace, batch_size, with_sizes=True)
-    worker = increments.start(workspace, QUEUE_WORKER, signals, handle, poll_seconds)
-    try:
+    with increments.running(workspace, QUEUE_WORKER, signals, handle, poll_seconds) as worker:
         request = f"retry of the input: {revisions and sorted(revisions)}, {file_name!r}"
         workspace.inbox.submit(files_to_retry(given, revisions, file_name), request)
         worker.processAllAvailable()
-    finally:
-        worker.stop()
     submitted = workspace.store.output("submitted_jobs").groupBy(*COMMAND_FILE)
     return (
         given.withColumnRenamed("status", "old_status")

@@ -50,16 +50,15 @@ def worker_service_loop(
     feed, handle = workspace.stream("event_feed"), event_handler(workspace)
     # Jobs from before the start may belong to commands that are still in the feed, so catch up first.
     increments.run(workspace, EVENT_CONSUMER, feed, handle)
-    consumer = increments.start(workspace, EVENT_CONSUMER, feed, handle, poll_seconds)
-    deliver = job_handler(workspace, batch_size)
-    worker = increments.start(workspace, QUEUE_WORKER, queue_signals(workspace), deliver, poll_seconds)
+    jobs, deliver = queue_signals(workspace), job_handler(workspace, batch_size)
 
     def run_out() -> None:
-        if not until_idle:
+        if until_idle:
+            consumer.processAllAvailable()
+        else:
             stop.wait()
-            return
-        consumer.processAllAvailable()
-        worker.processAllAvailable()
+        if until_idle or not increments.has_run(workspace, QUEUE_WORKER):
+            worker.processAllAvailable()
 
     def measure() -> None:
         while not stop.is_set():
@@ -70,7 +69,11 @@ def worker_service_loop(
     def watch() -> None:
         log_progress(workspace, consumer, stop, metrics_seconds)
 
-    with ThreadPoolExecutor() as pool:
+    with (
+        ThreadPoolExecutor() as pool,
+        increments.running(workspace, EVENT_CONSUMER, feed, handle, poll_seconds) as consumer,
+        increments.running(workspace, QUEUE_WORKER, jobs, deliver, poll_seconds) as worker,
+    ):
         parts = [
             pool.submit(inheritable_thread_target(spark)(part))
             for part in (consumer.awaitTermination, worker.awaitTermination, run_out, measure, watch)
@@ -79,9 +82,6 @@ def worker_service_loop(
             ended, _ = wait(parts, return_when=FIRST_COMPLETED)
         finally:
             stop.set()
-            consumer.stop()
-            worker.stop()
-    # An increment that the stop has broken off has committed nothing, and the next start repeats it.
     for part in ended:
         part.result()
     return revision_results(workspace.table("job_results"))

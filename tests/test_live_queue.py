@@ -95,15 +95,12 @@ def test_a_running_worker_delivers_a_retry_from_another_process_once(deployment)
     deployment.add("delivery_lines", *lines(1, "a", device_line("x")))
     workspace = deployment.open()
     signals, handle = live_queue.queue_signals(workspace), live_queue.job_handler(workspace)
-    worker = increments.start(workspace, live_queue.QUEUE_WORKER, signals, handle, 0.1)
-    try:
+    with increments.running(workspace, live_queue.QUEUE_WORKER, signals, handle, 0.1) as worker:
         worker.processAllAvailable()
         for _ in range(2):
             deployment.run(submit_retries, revisions=[1], file_name="a", request_id="ticket 17")
         worker.processAllAvailable()
         assert worker.isActive
-    finally:
-        worker.stop()
     assert rows(workspace.store.output("payloads"), "file_name", "member_count") == [("a", 1)]
     assert deployment.statuses() == {1: {"a": "delivered", "b": "failed"}}
 

@@ -134,6 +134,18 @@ def test_the_service_delivers_events_that_arrive_while_it_runs(spark, deployment
     assert spark.streams.active == []
 
 
+def test_a_stop_waits_for_the_increment_under_way(deployment):
+    def slow(*_) -> None:
+        begun.set()
+        time.sleep(2)
+        finished.set()
+
+    workspace, begun, finished = deployment.open(), threading.Event(), threading.Event()
+    with increments.running(workspace, "slow", workspace.stream("event_feed"), slow, 0.1) as query:
+        assert begun.wait(120)
+    assert finished.is_set() and not query.isActive
+
+
 def test_a_consumer_that_hangs_gives_no_heartbeat(deployment):
     def beats_while_watching() -> int:
         stop = threading.Event()
