@@ -27,6 +27,7 @@ from tests.support import (
     lines,
     listing,
     log,
+    rows,
     settings,
     sha,
     snapshot_event,
@@ -134,6 +135,22 @@ def build(deployment: Deployment) -> None:
 
 # For each job: the columns to look at, and all its rows.
 EXPECTED = {
+    "identity_clusters": (
+        "identifier cluster_id cluster_size",
+        (f"email:{ANN}", f"email:{ANN}", 2),
+        (f"maid:{PHONE}", f"email:{ANN}", 2),
+        (f"email:{BOB}", f"email:{BOB}", 1),
+        (f"maid:{TABLET}", f"maid:{TABLET}", 1),
+    ),
+    "member_identifiers": (
+        "event_revision file_name line_no email email_source maid maid_source",
+        *((1, "a", line, ANN, "sha256_hashed_email", PHONE, "apple_idfa") for line in (0, 3)),
+        (1, "a", 2, None, None, None, None),
+        (1, "b", 0, BOB.upper(), "sha256_hashed_email", None, None),
+        (2, "a", 0, BOB.upper(), "sha256_hashed_email", None, None),
+        (2, "a", 1, "not a hash", "sha256_hashed_email", None, None),
+        (2, "a", 2, None, None, NO_DEVICE, "apple_idfa"),
+    ),
     "job_checks": (
         "job_id outcome payload_type audience_id",
         (10, "bad_job", None, None),
@@ -348,6 +365,29 @@ def test_job_returns_the_rows_worked_out_by_hand(results, name):
     assert Counter(found) == Counter(expected)
 
 
+def test_births_and_names_are_hashed_as_worked_out_by_hand(deployment):
+    def hashed(line: int, *values: str | None) -> tuple:
+        return 1, "a", line, *(value if value is None else sha(value) for value in values)
+
+    named = {"person_name": {"given_name": "Émile", "family_name": "O'Hara"}, "iso_3166_1_country": "FR"}
+    people = [
+        person(ANN, birthdate="1990-01-01T00:30:00+01:00", birth_year=1970, hl7_gender={"gender": "male"}, **named),
+        person(ANN, birthdate="soon", birth_year=1970, hl7_gender={"gender": "Male"}, person_name={"given_name": ""}),
+        person(ANN, birthdate="2001-02-03T04:05:06Z", hl7_gender={"gender": "female"}, iso_3166_1_country=250),
+    ]
+    deployment.add("delivery_lines", *lines(1, "a", *people, "{"))
+    assert rows(deployment.run(jobs()["member_birth_fields"])) == [
+        hashed(0, "31", "12", "1989"),
+        hashed(1, None, None, "1970"),
+        hashed(2, "03", "02", "2001"),
+    ]
+    assert rows(deployment.run(jobs()["member_name_fields"])) == [
+        hashed(0, "fr", "émile", "é", "m", "o'hara"),
+        hashed(1, None, "", None, None, None),
+        hashed(2, None, None, None, "f", None),
+    ]
+
+
 def test_callers_can_name_what_they_look_for(spark, data_dir):
     def ask(name: str, column: str, **options) -> list:
         return sorted(row[column] for row in jobs()[name](spark, data_dir, **options).collect())
