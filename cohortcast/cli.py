@@ -39,6 +39,7 @@ _FOLDER_OPTIONS = {
     "output_dir": "where outputs are written; by default inside the state folder",
     "subscription_dir": "JSON-lines files to read instead of the table delivery_lines",
     "dataset_dir": "Parquet files to read instead of the table dataset_rows",
+    "layout_dir": "partitioned and bucketed tables to read instead of those of the same names",
 }
 
 
