@@ -10,9 +10,9 @@ Each shard has a bounded size and a graph of its own. So the joins run where a s
 candidates are never shuffled, no cluster or hub can outgrow a task, and recall does not fall as the table
 grows. A query searches only the shards of its nearest cells.
 
-The defaults reach a recall above 0.95 on the hardest kind of input, random vectors of 64 dimensions,
-where a query has to visit most cells and to measure about half of each shard. Real embeddings have
-structure for the cells and the graph to follow: raise ``shard_rows`` for them as far as recall allows,
+The defaults reach a recall above 0.9 on the hardest kind of input, random vectors of 64 dimensions,
+where a query has to visit most cells and to measure a third or more of each shard. Real embeddings
+have structure for the cells and the graph to follow: raise ``shard_rows`` for them as far as recall allows,
 since a search costs about the same in a larger shard.
 """
 
@@ -35,6 +35,7 @@ _NODE = ["shard", "node"]
 _GRAPH = "shard long, node int, neighbours array<int>, fresh array<int>"
 _FOUND = "query_id long, ids array<long>, score double"
 _NO_NODE = -1
+_ENTRY_POINTS = 4
 _NODES_AT_ONCE = 8
 _QUERIES_AT_ONCE = 128
 _QUERIES_PER_TASK = 20_000
@@ -144,15 +145,18 @@ def _two_steps_away(surroundings: DataFrame) -> DataFrame:
 def _walk(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
     """Greedy search for all queries in lockstep: the ``beam`` nearest nodes found, and their squared distances.
 
-    Each query keeps moving on from the nearest node that it has not yet left, until it has left them all.
+    Each query starts at a few entry points, and keeps moving on from the nearest node that it has not yet left
+    until it has left them all. Places that it never fills are infinitely far.
     """
-    every = np.arange(len(queries))
+    every, shape = np.arange(len(queries)), (len(queries), beam)
+    nodes, distances = np.full(shape, _NO_NODE), np.full(shape, np.inf)
     # Nodes are numbered in hash order, so the first ones are a random sample to start from.
-    nodes = np.tile(np.arange(min(beam, len(vectors))), (len(queries), 1))
-    distances = _squared_distances(vectors[nodes], queries[:, None])
-    waiting = np.ones(nodes.shape, bool)
+    entries = np.arange(min(_ENTRY_POINTS, beam, len(vectors)))
+    nodes[:, entries] = entries
+    distances[:, entries] = _squared_distances(vectors[nodes[:, entries]], queries[:, None])
+    waiting = nodes != _NO_NODE
     seen = np.zeros((len(queries), len(vectors) + 1), bool)
-    seen[:, : nodes.shape[1]] = seen[:, _NO_NODE] = True
+    seen[:, entries] = seen[:, _NO_NODE] = True
     while len(active := every[waiting.any(axis=1)]):
         place = waiting[active].argmax(axis=1)
         waiting[active, place] = False
@@ -184,7 +188,7 @@ def _search_shard(queries: pa.Table, shard: pa.Table, k: int, find: _Finder) ->
         for start in range(0, len(queries), _QUERIES_AT_ONCE):
             block = queries.slice(start, _QUERIES_AT_ONCE)
             nodes, distances = find(vectors, links, as_matrix(block["vector"]))
-            row, place = np.nonzero(distances <= distances[:, : k + 1].max(axis=1, keepdims=True))
+            row, place = np.nonzero((distances <= distances[:, : k + 1].max(axis=1)[:, None]) & (nodes != _NO_NODE))
             columns = [block["id"].take(row), shard["ids"].take(nodes[row, place]), np.sqrt(distances[row, place])]
             found.append(pa.table(columns, schema=found[0].schema))
     return pa.concat_tables(found)
@@ -240,7 +244,6 @@ class NeighbourGraph:
         degree: int = 24,
         max_k: int = 100,
         shard_rows: int = 8192,
-        min_shards: int = 8,
         max_steps: int = 10,
         min_change: float = 0.2,
         sample_size: int = 32_768,
@@ -259,7 +262,7 @@ class NeighbourGraph:
         # Cells come out uneven. With this much room, most of them still fit into one shard.
         cells = Cells.fit(different, max(1, shard_rows * 4 // 5), sample_size)
         placed = materialize(different.withColumns({"length": F.size("vector"), "cell": cells.home()}))
-        shards = F.greatest(F.ceil(F.count("*") / shard_rows), F.lit(min_shards // len(cells.centres))).cast("long")
+        shards = F.ceil(F.count("*") / shard_rows)
         layout = materialize(placed.groupBy(*_CELL).agg(F.count("*").alias("rows"), shards.alias("shards")))
         order = F.xxhash64("vector")
         points = materialize(
@@ -295,7 +298,7 @@ class NeighbourGraph:
         vector: str = "embedding",
         *,
         k: int = 10,
-        beam: int = 160,
+        beam: int = 96,
         probes: int | None = None,
     ) -> DataFrame:
         """The ``k`` nearest rows found for each query: ``query_id``, ``rank``, ``vec_id`` and ``score``.

@@ -27,7 +27,7 @@ def test_the_descent_finds_the_neighbour_graph_and_a_narrow_search_the_neighbour
     monkeypatch.setattr(neighbours, "_QUERIES_PER_TASK", 20)
     vectors = np.random.default_rng(0).normal(size=(3000, 12))
     frame = spark.createDataFrame(pa.table({"vec_id": range(len(vectors)), "embedding": vectors.tolist()}))
-    graph = NeighbourGraph.build(frame, min_shards=1)
+    graph = NeighbourGraph.build(frame)
     nodes = rows(graph.nodes, "node", "ids", "around")
     row_of = np.array([ids[0] for _, ids, _ in nodes])
     linked = [np.isin(nearest(vectors, row_of[node], 10), row_of[around]) for node, _, around in nodes[:200]]
@@ -89,13 +89,20 @@ def test_recall_and_exact_scores_on_the_sample_table(spark, sample_dir):
     assert [score for *_, score in found] == pytest.approx(distances, rel=1e-12)
 
 
+def test_without_the_descent_the_search_misses_neighbours(spark, sample_dir):
+    embeddings = spark.read.parquet(str(sample_dir.with_name("sf0.1") / "embeddings.parquet"))
+    graphs = (NeighbourGraph.build(embeddings, **options) for options in ({"max_steps": 0}, {}))
+    at_random, descended = (graph.recall(embeddings.where("vec_id % 20 = 0")) for graph in graphs)
+    assert descended > 0.97 and at_random < descended - 0.05
+
+
 def test_unusable_vectors_copies_ties_and_other_lengths(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     copies = [(n, [1.0, 0.0]) for n in (*range(100, 400), 100, 101)]
     others = [(None, [1.0, 0.0]), (10, [5.0, 5.0]), (12, [5.0, 6.0]), (11, [6.0, 5.0])]
     others += [(20, [1.0, 1.0, 1.0]), (21, [2.0, 1.0, 1.0])]
     frame = with_clashes(table_of(spark, [*enumerate(unusable), *copies, *others]), "id", "vector", "shard", "node")
-    graph = NeighbourGraph.build(frame, max_k=3, min_shards=2)
+    graph = NeighbourGraph.build(frame, max_k=3, shard_rows=3)
     assert rows(graph.search(frame.where("vec_id <= 10 or vec_id in (20, 101)"), k=3)) == [
         *[(10, 1, 11, 1), (10, 2, 12, 1), (10, 3, 100, math.sqrt(41))],
         (20, 1, 21, 1),
