@@ -30,11 +30,13 @@ from cohortcast.llm.ragged import as_lists, offsets_of, owners, ranges, run_offs
 from cohortcast.llm.texts import Utf8, text_function
 from cohortcast.operators.components import connected_components
 from cohortcast.operators.skew import join_salted
-from cohortcast.sources.scratch import materialize
+from cohortcast.sources.scratch import materialize, materialize_measured
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 TILE_SIZE = 4096
+# The keys of so many rows at most go to the tasks that drop them, at some 50 bytes each.
+SHIPPED_KEYS = 1_000_000
 
 _SEED = 42
 _HALF_BITS = 32
@@ -206,17 +208,27 @@ def drop_near_duplicates(
     *,
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
+    shipped_keys: int = SHIPPED_KEYS,
 ) -> DataFrame:
     """Exactly one row, unchanged, of each group of ``near_duplicate_groups``: the one with the lowest id.
 
     Null ids come last. Between equal ids a hash of the text decides, and of rows that are equal in id
-    and text any one stays. The texts are shuffled once.
+    and text any one stays. Up to ``shipped_keys`` rows are dropped where they are read. If more have to
+    go, the texts are shuffled once.
     """
     row = F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("hash"))
-    prints = docs.select(row.alias("row"), fingerprint(text, shingle_words).alias("fingerprint"))
-    groups = fingerprint_groups(prints.groupBy("fingerprint").agg(F.min("row").alias("first")), max_distance)
     key = unused_name(docs, "row")
+    prints = materialize(docs.select(row.alias(key), fingerprint(text, shingle_words).alias("fingerprint")))
+    groups = fingerprint_groups(prints.groupBy("fingerprint").agg(F.min(key).alias("first")), max_distance)
     kept = groups.select(F.col("first").alias(key)).distinct()
-    # Repeated rows collapse ahead of the shuffle. With keys of the very same type it serves the join too.
+    votes = prints.select(key, F.lit(False).alias("stays")).union(kept.withColumn("stays", F.lit(True)))
+    tally = votes.groupBy(key).agg(F.max("stays").alias("stays"), F.count_if(~F.col("stays")).alias("rows"))
+    surplus, found = materialize_measured(tally.where("rows > int(stays)"), keys=F.count("*"), repeats=F.max("stays"))
     keyed = docs.withColumn(key, row.cast(kept.schema[key].dataType))
-    return keyed.dropDuplicates([key]).join(kept, key, "left_semi").drop(key)
+    if found["keys"] > shipped_keys:
+        # Repeated rows collapse ahead of the shuffle. With keys of the very same type it serves the join too.
+        return keyed.dropDuplicates([key]).join(kept, key, "left_semi").drop(key)
+    left = keyed.join(F.broadcast(surplus), key, "left_anti")
+    if found["repeats"]:
+        left = left.union(keyed.join(F.broadcast(surplus.where("stays")), key, "left_semi").dropDuplicates([key]))
+    return left.drop(key)

@@ -74,15 +74,18 @@ def test_odd_rows_are_grouped_and_one_row_of_each_group_stays(odd_docs):
     docs = with_clashes(odd_docs, "row", "fingerprint", "first", "component_id")
     groups = rows(near_duplicate_groups(docs), "doc_id", "component_id")
     assert groups == [(None, None), (1, 1), (2, 1), (3, 1), *[(5, 5)] * 3, (8, 8), (9, 9)]
-    assert rows(drop_near_duplicates(docs)) == rows(docs.where("doc_id is null or doc_id not in (2, 3)").distinct())
+    expected = rows(docs.where("doc_id is null or doc_id not in (2, 3)").distinct())
+    assert rows(drop_near_duplicates(docs)) == rows(drop_near_duplicates(docs, shipped_keys=0)) == expected
 
 
-def test_texts_are_shuffled_once_when_the_kept_rows_are_too_many_to_broadcast(spark, capsys):
+@pytest.mark.parametrize(("shipped_keys", "shuffles"), [(2, 0), (1, 1)])
+def test_texts_are_shuffled_only_when_too_many_go_and_then_once(spark, capsys, shipped_keys, shuffles):
     session = configure(spark.newSession())
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    drop_near_duplicates(session.range(4).selectExpr("id as doc_id", "string(id) as text")).explain("formatted")
+    docs = session.range(4).selectExpr("id as doc_id", "string(id % 2) as text")
+    drop_near_duplicates(docs, shipped_keys=shipped_keys).explain("formatted")
     shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
-    assert sum("first#" in columns or "text#" in columns for columns in shuffled) == 1
+    assert sum("first#" in columns or "text#" in columns for columns in shuffled) == shuffles
 
 
 def test_an_empty_table(no_docs):
