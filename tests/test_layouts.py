@@ -1,7 +1,5 @@
 """What a small increment reads and shuffles of large tables."""
 
-import re
-
 import pytest
 
 from cohortcast.operators.delivery import job_payloads
@@ -9,7 +7,7 @@ from cohortcast.operators.lookups import narrowing
 from cohortcast.operators.members import SUBSCRIPTION
 from cohortcast.plans.delivery import open_files
 from cohortcast.plans.queue import check_queue
-from tests.support import command, delivery_event, device_line, final_plan, job, plan_nodes, rows, scan_metric
+from tests.support import command, delivery_event, device_line, job, plan_nodes, rows, scan_metric
 
 
 @pytest.fixture
@@ -49,7 +47,10 @@ def test_a_lookup_reads_its_buckets_and_shuffles_no_stored_row(spark, deployment
         assert sorted(row[key] for row in found.collect()) == [value for (value,) in rows(keys)]
         shuffled = [node.schema().toString() for node in plan_nodes(found) if node.nodeName() == "Exchange"]
         assert not any("created_at" in columns for columns in shuffled)
-        assert wanted > 2 or re.search("SelectedBucketsCount: [12] out of 16", final_plan(found))
+        if wanted == 2:
+            (scan,) = (node for node in plan_nodes(found) if node.nodeName().startswith("Scan"))
+            assert scan.optionalBucketSet().get().cardinality() <= 2
+            assert scan_metric(found, table, "numOutputRows") < 1000
 
     changed = history.where("event_revision = 1").replace("old", "new").select(*found.columns)
     workspace.store.commit(upsert={table: changed})
