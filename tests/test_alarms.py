@@ -150,7 +150,8 @@ def test_scheduled_runs_retract_what_later_lines_overturn(deployment):
 def test_a_scheduled_queue_monitor_notices_silence_and_takes_it_back(deployment):
     deployment.add("metric_points", point(0, 0))
     silent = deployment.run(monitors.queue_monitor_notifications, as_of=at(minutes=136))
-    assert timeline(silent, "minute_start", "state", "kind") == [(60, "no_data", "change"), (120, "no_data", "reminder")]
+    sent = timeline(silent, "minute_start", "state", "kind")
+    assert sent == [(60, "no_data", "change"), (120, "no_data", "reminder")]
     deployment.add("metric_points", point(50, 0), point(100, 0))
     assert deployment.run(monitors.queue_monitor_notifications, as_of=at(minutes=136)).isEmpty()
     corrections = deployment.open().store.output("queue_notifications").where("run_no = 2")
