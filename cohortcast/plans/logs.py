@@ -3,13 +3,26 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortcast.operators import logs
-from cohortcast.sources.json_lines import read_log_files
+from cohortcast.sources.log_files import BOOKMARK, read_log_files
 from cohortcast.sources.raw_files import list_files
 from cohortcast.sources.scratch import materialize
 from cohortcast.workspace import Source, Workspace
 
+_NEXT_LINE_ID = "next_log_line_id"
+# Far above the ids that a log shipper counts up to, and far below those of the worker's own log.
+_FIRST_LINE_ID = 2**61
+
+
+def _changed_files(listing: DataFrame, loaded: DataFrame | None) -> DataFrame:
+    """The files of a listing that have not been ``loaded`` as they are now, with their latest bookmarks."""
+    if loaded is None:
+        return listing.withColumn("bookmark", F.lit(None).cast(BOOKMARK))
+    latest = loaded.groupBy("path").agg(F.max_by("bookmark", "state_version").alias("bookmark"))
+    return listing.join(loaded, listing.columns, "left_anti").join(latest, "path", "left")
+
 
 def _load(
     workspace: Workspace, output: str, typed: Callable[[DataFrame], DataFrame], log_dir: str | None, log_group: str
@@ -20,11 +33,15 @@ def _load(
     """
     store, loaded = workspace.store, f"{output}_files"
     if log_dir:
-        files = list_files(workspace.spark, log_dir)
-        files = materialize(files.join(store.output(loaded), files.columns, "anti") if store.has(loaded) else files)
-        rows, failures = read_log_files(files, workspace.stage, log_group)
-        read = files.join(failures.selectExpr("file as path"), "path", "anti")
-        store.commit(append={output: typed(rows), loaded: read, "unreadable_files": failures})
+        listing = list_files(workspace.spark, log_dir)
+        with store.lock:
+            files = materialize(_changed_files(listing, store.output(loaded) if store.has(loaded) else None))
+            load = read_log_files(files, workspace.stage, log_group, store.cursor(_NEXT_LINE_ID) or _FIRST_LINE_ID)
+            read = load.files.selectExpr("*", f"{store.version}L as state_version")
+            store.commit(
+                append={output: typed(load.rows), loaded: read, "unreadable_files": load.failures},
+                cursors={_NEXT_LINE_ID: load.next_id},
+            )
     else:
         store.append(output, typed(workspace.table("service_logs")))
     return store.output(output)

@@ -18,8 +18,9 @@ from cohortcast.functions.strict_json import whole_number
 from cohortcast.sources.file_readers import Records
 from cohortcast.sources.filesystem import FileSystem
 from cohortcast.sources.parquet_scans import scan_records
-from cohortcast.sources.raw_files import FileRows, list_files, piece_bytes, read_files, read_lines
+from cohortcast.sources.raw_files import FileRows, list_files, piece_bytes, read_files
 from cohortcast.sources.schemas import RECORD_FIELDS, RECORD_ORIGIN
+from cohortcast.sources.text_scans import read_lines
 
 _SNAPSHOT = ["dataset_id", "snapshot_id"]
 # A seller chooses the name, which must not lead out of the delivery's own folder.
@@ -55,11 +56,7 @@ def _files(spark: SparkSession, root: str, ids: list[str], wanted: DataFrame | N
 def _read_records(files: DataFrame, fields: dict[str, str]) -> FileRows:
     """Each value counts as its JSON form would in a line, so a field of the wrong type is null and harms no other."""
     wanted = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in fields.items()))
-    scanned, rest = scan_records(files, wanted)
-    if scanned is not None and rest.isEmpty():
-        return FileRows(scanned, rest.limit(0).withColumns({"file": F.col("path"), "failure": F.lit("")}).drop("path"))
-    rows, failures = _read_in_tasks(rest, fields, wanted)
-    return FileRows(rows if scanned is None else scanned.unionByName(rows), failures)
+    return FileRows.of(*scan_records(files, wanted), lambda rest: _read_in_tasks(rest, fields, wanted))
 
 
 def _read_in_tasks(files: DataFrame, fields: dict[str, str], wanted: StructType) -> FileRows:

@@ -20,6 +20,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The endings of compressed files, and the bytes that they start with.
 _COMPRESSED = {".bz2": b"BZh", ".gz": b"\x1f\x8b", ".lz4": b"\x04\x22\x4d\x18", ".zst": b"\x28\xb5\x2f\xfd"}
+_HEAD_BYTES = 4
 _CHUNK_BYTES = 4 << 20
 _CHUNK_ROWS = 10_000
 
@@ -50,6 +51,19 @@ def _is_compressed(system: fs.FileSystem, path: str) -> bool:
         return file.read(len(start)) == start
 
 
+def text_extent(system: fs.FileSystem, path: str) -> tuple[int, bytes, bytes]:
+    """The size of a file's text, its first bytes and its last. Only a compressed file is read to its end for that."""
+    if _is_compressed(system, path):
+        with system.open_input_stream(path) as stream:
+            head = last = stream.read(_HEAD_BYTES)
+            size = len(head)
+            while chunk := stream.read(_CHUNK_BYTES):
+                size, last = size + len(chunk), chunk
+            return size, head, last[-1:]
+    with system.open_input_file(path) as file:
+        return file.size(), file.read(_HEAD_BYTES), file.read_at(1, max(file.size() - 1, 0))
+
+
 @dataclass(frozen=True)
 class Lines:
     """Text files. A piece is the lines that start within a range of bytes; a compressed file is one piece."""

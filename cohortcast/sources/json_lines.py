@@ -1,10 +1,8 @@
-"""Typed dataset records as flat JSON lines, and folders of JSON log files as log rows."""
+"""Typed dataset records as flat JSON lines."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.functions.instants import access_log_instant
-from cohortcast.sources.raw_files import FileRows, read_lines
 from cohortcast.sources.schemas import RECORD_FIELDS, RECORD_ORIGIN
 
 _ORIGIN_TEXT = r'(?s)\A\{.*?,"row_no":-?\d+'
@@ -26,22 +24,3 @@ def split_export_lines(exported: DataFrame) -> DataFrame:
     schema = ", ".join(f"{name} {kind}" for name, kind in RECORD_ORIGIN.items())
     record = F.regexp_replace("line", f"{_ORIGIN_TEXT},?", "{").alias("line")
     return exported.select(F.inline(F.array(F.from_json(origin, schema))), record)
-
-
-def read_log_files(files: DataFrame, stage: str, log_group: str) -> FileRows:
-    """The ``files`` of a listing as ``service_logs`` rows.
-
-    Files carry no ids, so a line's id is derived from its file, position and text: the same in every
-    load. It is logged at the time that it states, or else at the time of its file.
-    """
-    lines, failures = read_lines(files.selectExpr("path", "modified as ingested_at", "path as file"))
-    stated = F.coalesce(F.try_to_timestamp("log_time"), access_log_instant("request_time"))
-    rows = lines.selectExpr("*", "json_tuple(line, '@timestamp', 'requestTime') as (log_time, request_time)").select(
-        F.xxhash64("file", "number", "line").alias("log_id"),
-        F.lit(stage).alias("stage"),
-        F.lit(log_group).alias("log_group"),
-        F.coalesce(stated, "ingested_at").alias("logged_at"),
-        "ingested_at",
-        "line",
-    )
-    return FileRows(rows, failures.drop("ingested_at"))

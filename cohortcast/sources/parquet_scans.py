@@ -24,16 +24,14 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 from cohortcast.functions.instants import iso_instant
 from cohortcast.functions.strict_json import whole_number
 from cohortcast.sources.file_readers import Storage, is_text
+from cohortcast.sources.raw_files import REFUSED_PATH, SCANNED_FILES
 from cohortcast.sources.scratch import materialize
 
 # Executors get the task functions with the job and need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SCANNED_FILES = 100_000
 SCANNED_LAYOUTS = 64
 
-# Spark takes these for hidden files, unfinished copies, patterns or other file systems.
-_REFUSED_PATH = r"/[_.][^/]*\z|\._COPYING_\z|[*?\[\]{}\\]|:[^/]*\z"
 _NUMBERS = {"int8": "byte", "int16": "short", "int32": "int", "int64": "long", "float": "float", "double": "double"}
 
 
@@ -125,7 +123,7 @@ def scan_records(files: DataFrame, wanted: StructType) -> tuple[DataFrame | None
     footer = F.arrow_udf(lambda paths: _footers(paths, arrow_schema), "layout string, rows bigint").asNondeterministic()
     spread = files.repartition(spark.sparkContext.defaultParallelism, "path")
     footers = materialize(spread.withColumn("footer", footer("path")).select(*files.columns, "footer.*"))
-    usable = footers.where("layout != '' and rows > 0").where(~F.col("path").rlike(_REFUSED_PATH))
+    usable = footers.where("layout != '' and rows > 0").where(~F.col("path").rlike(REFUSED_PATH))
     largest = usable.orderBy(F.desc("rows"), "path").limit(SCANNED_FILES).collect()
     unread = footers.where("rows is distinct from 0").select(*files.columns)
     if not largest or not (uris := _whole_files(spark, largest)):

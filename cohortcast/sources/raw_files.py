@@ -1,12 +1,13 @@
 """Reading the files that the rows of a table name, with every row numbered within its file.
 
+This is the way for the files that ``text_scans`` and ``parquet_scans`` cannot give to Spark's own readers.
 Files are cut into pieces for different tasks. A first pass reads each piece only to count its rows, which
 also finds the files that are missing or damaged. The second knows where each piece starts. Only counts are
 kept in between, so no content is copied anywhere, and the list of files stays distributed.
 """
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -26,6 +27,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MISSING, UNREADABLE = "missing_file", "unreadable_file"
 
+# A scan names so many files at most.
+SCANNED_FILES = 100_000
+# Spark takes these for hidden files, unfinished copies, patterns or other file systems.
+REFUSED_PATH = r"/[_.][^/]*\z|\._COPYING_\z|[*?\[\]{}\\]|:[^/]*\z"
+
 _PIECES = pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64(), "failure": pa.string()}))
 _DAMAGE = (OSError, pa.ArrowException)
 _ROWS_PER_TASK = 500_000
@@ -40,6 +46,14 @@ class FileRows(NamedTuple):
     rows: DataFrame
     failures: DataFrame | None
 
+    @classmethod
+    def of(cls, scanned: DataFrame | None, rest: DataFrame, read: Callable[[DataFrame], "FileRows"]) -> "FileRows":
+        """The rows of a scan, if there was one, with what ``read`` makes of the files that it has left over."""
+        if scanned is not None and rest.isEmpty():
+            return cls(scanned, rest.limit(0).withColumns({"file": F.col("path"), "failure": F.lit("")}).drop("path"))
+        rows, failures = read(rest)
+        return cls(rows if scanned is None else scanned.unionByName(rows), failures)
+
 
 def piece_bytes(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
@@ -137,9 +151,3 @@ def read_files(files: DataFrame, reader: Lines | Records, schema: str) -> FileRo
     rows = sound.mapInArrow(read, f"{key.toDDL()}, number bigint, {schema}")
     failures = pieces.where("failure is not null and start = 0").withColumn("file", F.col("path"))
     return FileRows(rows, failures.select(*dict.fromkeys([*key.names, "file"]), "failure"))
-
-
-def read_lines(files: DataFrame) -> FileRows:
-    """``read_files`` for UTF-8 text, plain or compressed. Only a line feed ends a ``line``."""
-    rows, failures = read_files(files, Lines(piece_bytes(files.sparkSession)), "line binary")
-    return FileRows(rows.withColumn("line", F.make_valid_utf8(F.col("line").cast("string"))), failures)
