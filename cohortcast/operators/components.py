@@ -13,17 +13,19 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.operators.skew import join_salted
-from cohortcast.sources.scratch import materialize_measured
+from cohortcast.sources.scratch import materialize, materialize_measured
 
 # Executors get the task functions with the job and need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LINKS_PER_TASK = 250_000
 
+_ROOTS_PER_SALT = 1024
+
 
 def _roots(links: pa.Table) -> pa.RecordBatch:
     """Each node of ``links`` with the first-seen node of its component."""
@@ -51,6 +53,13 @@ def _contract(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Reco
         yield _roots(pa.Table.from_batches(held))
 
 
+def _choices(local: DataFrame, seed: Column) -> DataFrame:
+    """Each ``node`` with one of its roots as its ``component``, and whether it ``ties`` that to others."""
+    rank = F.struct(F.xxhash64(seed, "root"), "root")
+    ties = F.min("root") != F.max("root")
+    return local.groupBy("node").agg(F.min_by("root", rank).alias("component"), ties.alias("ties"))
+
+
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """For string links (``a``, ``b``): each linked ``node`` with a ``component``, which is one of its nodes."""
     steps = []
@@ -65,21 +74,18 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         seed = F.lit(len(steps))
         order = [F.xxhash64(seed, "a"), "a", "b"]
         tasks = max(-(-count // links_per_task), 1 if steps else least_tasks)
-        local = (
+        local = materialize(
             links.repartitionByRange(tasks, *order)
             .sortWithinPartitions(*order)
             .mapInArrow(partial(_contract, limit=2 * links_per_task), "node string, root string")
         )
-        # A node has one row per local component, so this window holds at most a row or two per task.
-        of_node = Window.partitionBy("node").orderBy(F.xxhash64(seed, "root"), "root")
-        step, measured = materialize_measured(
-            local.withColumns({"component": F.first("root").over(of_node), "rank": F.row_number().over(of_node)}),
-            tied=F.bool_or(F.col("root") != F.col("component")),
-        )
-        steps.append(step.where("rank = 1").select("node", "component"))
+        chosen, measured = materialize_measured(_choices(local, seed), tied=F.bool_or("ties"))
+        steps.append(chosen.drop("ties"))
         if not measured["tied"]:
             break
-        links = step.where("root != component").selectExpr("component as a", "root as b").distinct()
+        # A hub has a root in every task.
+        ties = join_salted(local, chosen.where("ties"), "node", "root", rows_per_salt=_ROOTS_PER_SALT)
+        links = ties.where("root != component").selectExpr("component as a", "root as b").distinct()
     labels = steps.pop() if steps else links.toDF("node", "component")
     while steps:
         merged = join_salted(steps.pop(), labels.toDF("component", "merged_into"), "component", "node", "left")
