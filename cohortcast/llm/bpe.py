@@ -9,6 +9,7 @@ only words with an incompatible pair are merged exactly.
 Encoding and decoding are projections: they shuffle nothing and keep no state between chunks.
 """
 
+import codecs
 import heapq
 import json
 import os
@@ -23,7 +24,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cohortcast.llm.ragged import as_lists, offsets_of, places, portions, ranges
-from cohortcast.llm.texts import LETTER, SPACE, Utf8, text_function
+from cohortcast.llm.texts import LETTER, SPACE, Utf8, Windows, text_function
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
@@ -38,6 +39,9 @@ _NEVER = 1 << 30
 _LOCKSTEP_BYTES = 64
 # A word is encoded once per chunk, however often it occurs.
 _CHUNK_BYTES = 2 << 20
+_CHUNK_IDS = _CHUNK_BYTES // 8
+# Where a word ends depends on two more characters at most, and on a special token that may follow them.
+_LOOKAHEAD_BYTES = 8
 
 
 def _byte_alphabet() -> dict[str, int]:
@@ -249,9 +253,23 @@ class Vocabulary:
         edge[ranges(spans[:, 0] + 1, spans[:, 1] - spans[:, 0] - 1)] = False
         return np.flatnonzero(edge)
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        text = Utf8.of(texts)
-        offsets = self._words(text)
+    def encode(self, texts: pa.Array, window_bytes: int = _CHUNK_BYTES) -> pa.ListArray:
+        """The ids of each text. Words near the end of a window may be cut off, and are left to the next one."""
+        windows, parts = Windows(texts, window_bytes), []
+        margin = _LOOKAHEAD_BYTES + max(map(len, self._specials), default=0)
+        for text in map(Utf8.of, windows):
+            offsets = self._words(text)
+            if windows.is_last:
+                parts.append(self._encode_words(text, offsets))
+            elif len(sure := offsets[offsets < len(text.data) - margin]) > 1:
+                parts.append(self._encode_words(Utf8(text.data, sure[[0, -1]]), sure))
+                windows.advance(sure[-1])
+        if len(parts) == 1:
+            return parts[0]
+        ids = pa.concat_arrays([part.flatten() for part in parts])
+        return as_lists([0, len(ids)], ids)
+
+    def _encode_words(self, text: Utf8, offsets: np.ndarray) -> pa.ListArray:
         occurrences = text.slices(offsets[:-1], offsets[1:]).dictionary_encode()
         words = Utf8.of(occurrences.dictionary)
         tokens = self.propose(words)
@@ -265,10 +283,17 @@ class Vocabulary:
         encoded = as_lists(np.searchsorted(at, words.offsets), tokens[at].astype(np.int32)).take(occurrences.indices)
         return as_lists(encoded.offsets.to_numpy()[np.searchsorted(offsets, text.offsets)], encoded.values)
 
-    def decode(self, sequences: pa.ListArray) -> pa.Array:
+    def _spelled(self, ids: pa.Array) -> Utf8:
         unknown = len(self._spellings) - 1
-        ids = sequences.flatten().fill_null(unknown).to_numpy()
-        pieces = Utf8.of(self._spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
+        numbers = ids.fill_null(unknown).to_numpy()
+        return Utf8.of(self._spellings.take(np.where((numbers < 0) | (numbers > unknown), unknown, numbers)))
+
+    def decode(self, sequences: pa.ListArray, window_ids: int = _CHUNK_IDS) -> pa.Array:
+        ids = sequences.flatten()
+        if len(sequences) == 1:
+            windows = (self._spelled(ids[n : n + window_ids]).data.tobytes() for n in range(0, len(ids), window_ids))
+            return pa.array([b"".join(map(str.encode, codecs.iterdecode(windows, "utf-8", "replace")))], pa.string())
+        pieces = self._spelled(ids)
         offsets = pieces.offsets[offsets_of(sequences.value_lengths().fill_null(0).to_numpy())]
         joined = pieces.slices(offsets[:-1], offsets[1:])
         return pa.array([raw.decode(errors="replace") for raw in joined.to_pylist()], pa.string())
@@ -277,7 +302,8 @@ class Vocabulary:
 def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The token ids of a whole text of any length; none for a null or empty text.
 
-    No special token is added, but one that the text spells out gets its id.
+    No special token is added, but one that the text spells out gets its id. A very long text is encoded in
+    windows of whole words, with the same result.
     """
     return text_function(vocabulary.encode, _IDS, _CHUNK_BYTES)(text)
 
@@ -290,7 +316,7 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     def in_chunks(sequences: pa.Array) -> pa.Array:
         sizes = sequences.value_lengths().fill_null(0).to_numpy()
-        return pa.concat_arrays([vocabulary.decode(sequences[part]) for part in portions(sizes, _CHUNK_BYTES // 8)])
+        return pa.concat_arrays([vocabulary.decode(sequences[part]) for part in portions(sizes, _CHUNK_IDS)])
 
     return F.arrow_udf(in_chunks, "string")(ids)
 

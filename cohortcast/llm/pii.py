@@ -22,9 +22,20 @@ from pyspark.sql import Column
 from cohortcast.llm import crf
 from cohortcast.llm.pii_examples import KINDS, passes_luhn, pii_examples
 from cohortcast.llm.ragged import offsets_of
-from cohortcast.llm.spans import SPANS, Example, Pattern, Span, annotated_runs, gather_spans, redacted, token_spans
-from cohortcast.llm.texts import text_function
-from cohortcast.llm.tokens import DIGITS, JOINED, LOWER, NEW_LINE, OTHER_SYMBOL, TITLE, Tokens, form_of
+from cohortcast.llm.spans import SPANS, Example, Pattern, Span, annotated_runs, as_spans, gather_spans, redacted
+from cohortcast.llm.texts import CHUNK_BYTES, Windows, text_function
+from cohortcast.llm.tokens import (
+    DIGITS,
+    JOINED,
+    LOWER,
+    NEW_LINE,
+    OTHER_SYMBOL,
+    TITLE,
+    Tokens,
+    TokenWindow,
+    form_of,
+    token_windows,
+)
 
 MAX_TOKENS = 16
 
@@ -53,6 +64,8 @@ _PARTS = (
 )
 _LEXICON = _CUES + _PARTS
 _CUE_REACH = 4
+# No feature looks further than this from the first token of a segment.
+_CONTEXT_TOKENS = MAX_TOKENS + 2
 _STARTS_AT_ONCE = 8192
 _MIXER = np.int64(0x2545F4914F6CDD1D)
 
@@ -98,17 +111,18 @@ def _key(*parts: np.ndarray | int) -> np.ndarray:
 
 
 class _Lattice:
-    """The candidate segments of some texts, and their features."""
+    """The candidate segments that start at a window's own tokens, and their features."""
 
-    def __init__(self, texts: pa.Array):
-        self.tokens = tokens = Tokens(texts, _LEXICON)
+    def __init__(self, window: TokenWindow):
+        self.tokens = tokens = window.tokens
         is_word = tokens.form < OTHER_SYMBOL
         figure = (is_word & (tokens.form >= DIGITS)) | (tokens.form == form_of("@"))
         chunk = np.cumsum(tokens.gap != JOINED)
         with_figure = np.bincount(chunk[figure], minlength=len(tokens) + 1)[chunk] > 0
         self._cue_distance = tokens.since((tokens.word > 0) & (tokens.word <= len(_CUES)), _CUE_REACH)
         opens = is_word | (tokens.form == form_of("+")) | (tokens.form == form_of("("))
-        self._starts = np.flatnonzero((with_figure & opens) | ((tokens.form == TITLE) & (self._cue_distance > 0)))
+        starts = (with_figure & opens) | ((tokens.form == TITLE) & (self._cue_distance > 0))
+        self._starts = window.own.start + np.flatnonzero(starts[window.own])
         self._closes = is_word & (with_figure | (tokens.form != LOWER))
         self._digits_at = np.flatnonzero(tokens.text.data - np.uint8(ord("0")) <= 9)
         self._digits = tokens.text.data[self._digits_at].astype(np.int64) - ord("0")
@@ -197,7 +211,7 @@ class PiiModel:
     @classmethod
     def fit(cls, examples: Sequence[Example], kinds: Sequence[str] = KINDS, epochs: int = 3) -> "PiiModel":
         """Learn from annotated sentences. A span that is no candidate segment cannot be learned."""
-        lattice = _Lattice(pa.array([example.text for example in examples]))
+        lattice = _Lattice(TokenWindow.whole(Tokens(pa.array([example.text for example in examples]), _LEXICON)))
         parts = [(part.first, part.size, part.features) for part in lattice.segments()]
         first, size, keys = (np.concatenate(column, axis=-1) for column in zip(*parts))
         numbers, features = pd.factorize(keys.ravel())
@@ -210,17 +224,21 @@ class PiiModel:
         weights = crf.fit(segments, gold, lattice.tokens.offsets, len(features) + 1, len(kinds), epochs)
         return cls(tuple(kinds), pd.Index(features), weights)
 
-    def tag(self, texts: pa.Array) -> list[tuple[int, Span]]:
-        """The spans of the best labelling, each with the number of its text."""
-        lattice = _Lattice(texts)
-        hopeful = [(np.zeros(0, np.int64),) * 4]
-        for segments in lattice.segments():
-            scores = self.weights.score([self.features.get_indexer(keys) for keys in segments.features])
-            row, label = np.nonzero(self.weights.hopeful(scores))
-            hopeful.append((segments.first[row], segments.first[row] + segments.size[row], label, scores[row, label]))
-        first, stop, label, score = map(np.concatenate, zip(*hopeful))
+    def tag(self, texts: pa.Array, window_bytes: int = CHUNK_BYTES) -> list[tuple[int, Span]]:
+        """The spans of the best labelling, each with the number of its text.
+
+        Segments are scored window by window. The few that could be chosen are then decoded together.
+        """
+        hopeful = [(np.zeros(0, np.int64),) * 7]
+        for window in token_windows(Windows(texts, window_bytes), _LEXICON, _CONTEXT_TOKENS):
+            for segments in _Lattice(window).segments():
+                scores = self.weights.score([self.features.get_indexer(keys) for keys in segments.features])
+                row, label = np.nonzero(self.weights.hopeful(scores))
+                runs = np.stack([segments.first[row], segments.first[row] + segments.size[row]])
+                hopeful.append((*(runs + window.tokens_before), label, scores[row, label], *window.locate(*runs)))
+        first, stop, label, score, owner, start, end = map(np.concatenate, zip(*hopeful))
         best = crf.best_segments(first, stop, label, score, self.weights.transitions)
-        return token_spans(lattice.tokens, first[best], stop[best], (self.kinds[n] for n in label[best]))
+        return as_spans(owner[best], start[best], end[best], (self.kinds[n] for n in label[best]))
 
     def scan(self, texts: pa.Array) -> list[list[Span]]:
         return gather_spans(texts, PATTERNS, self.tag(texts))
@@ -236,7 +254,8 @@ def find_personal_data(text: Column | str, model: PiiModel | None = None) -> Col
     """All spans of personal data in a whole text of any length, by position; none for a null or empty text.
 
     Each has a ``kind``, ``start`` and exclusive ``end`` in code points, and the ``source`` that found it,
-    ``pattern`` or ``model``. Spans of different kinds or sources may overlap.
+    ``pattern`` or ``model``. Spans of different kinds or sources may overlap. A very long text is scored in
+    overlapping windows, cut at white space, with the same result.
     """
     model = model or built_in_model()
     return text_function(lambda texts: pa.array(model.scan(texts), SPANS), SPANS)(text)

@@ -9,10 +9,10 @@ depend on training. Scanning is a projection and shuffles nothing.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cache
-from itertools import repeat
+from itertools import repeat, tee
 from math import prod
 
 import numpy as np
@@ -21,10 +21,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 
 from cohortcast.llm import crf
-from cohortcast.llm.ragged import ranges
+from cohortcast.llm.ragged import ranges, run_offsets
 from cohortcast.llm.secret_examples import secret_examples
-from cohortcast.llm.spans import SPANS, Example, Pattern, Span, annotated_runs, gather_spans, token_spans
-from cohortcast.llm.texts import text_function
+from cohortcast.llm.spans import SPANS, Example, Pattern, Span, annotated_runs, as_spans, gather_spans
+from cohortcast.llm.texts import Windows, text_function
 from cohortcast.llm.tokens import (
     FORMS,
     GAPS,
@@ -33,8 +33,10 @@ from cohortcast.llm.tokens import (
     OTHER_SYMBOL,
     SHAPES,
     Tokens,
+    TokenWindow,
     form_of,
     length_class,
+    token_windows,
 )
 
 OUTSIDE, BEGIN, INSIDE = range(3)
@@ -82,15 +84,19 @@ def _is_any(tokens: Tokens, marks: str) -> np.ndarray:
     return wanted[tokens.form]
 
 
-def _file_kinds(texts: pa.Array, tokens: Tokens) -> np.ndarray:
-    """For each token, whether its file is rich in assignments, in brackets, and which armoured block it has."""
-    sizes = np.diff(tokens.offsets)
-    assigns, brackets = (
-        np.diff(np.searchsorted(np.flatnonzero(_is_any(tokens, marks)), tokens.offsets)) > 0.06 * sizes
-        for marks in ("=:", "()[]{};")
-    )
+def _mark_counts(window: TokenWindow) -> np.ndarray:
+    """For each text, how many of a window's own tokens it has, and how many of those assign or are brackets."""
+    tokens, bounds = window.tokens, np.clip(window.tokens.offsets, window.own.start, window.own.stop)
+    marks_before = (np.searchsorted(np.flatnonzero(_is_any(tokens, marks)), bounds) for marks in ("=:", "()[]{};"))
+    return np.diff([bounds, *marks_before])
+
+
+def _file_kinds(texts: pa.Array, windows: Iterable[TokenWindow]) -> np.ndarray:
+    """For each whole text, whether it is rich in assignments, in brackets, and which armoured block it has."""
+    counts = sum(map(_mark_counts, windows))
+    assigns, brackets = counts[1:] > 0.06 * counts[0]
     armour = sum(np.asarray(pc.match_substring_regex(texts, mark), int) for mark in ("-----BEGIN ", "PRIVATE KEY-----"))
-    return np.repeat((4 * armour + 2 * assigns + brackets).astype(np.int32), sizes)
+    return (4 * armour + 2 * assigns + brackets).astype(np.int32)
 
 
 def _values(tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -108,7 +114,7 @@ def _values(tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tuple(np.repeat(values, sizes) for values in (first, last, shape))
 
 
-def _features(texts: pa.Array, tokens: Tokens) -> tuple[list[np.ndarray], int]:
+def _features(tokens: Tokens, file_kinds: np.ndarray) -> tuple[list[np.ndarray], int]:
     """For each template the number of every token's feature, and how many features there can be."""
     first, last, value_shape = _values(tokens)
     at = np.arange(len(tokens))
@@ -120,7 +126,7 @@ def _features(texts: pa.Array, tokens: Tokens) -> tuple[list[np.ndarray], int]:
     place = (2 * (at == first).astype(np.int32) + (at == last), 4)
     cue = (tokens.word[first - distance] * (distance > 0), _WORDS)
     richness = (value_shape // LENGTH_CLASSES, OTHER_SYMBOL)
-    file = (_file_kinds(texts, tokens), _FILE_KINDS)
+    file = (np.repeat(file_kinds, np.diff(tokens.offsets)), _FILE_KINDS)
     templates = [
         (shape, gap),
         (value, place),
@@ -159,18 +165,31 @@ class SecretModel:
         tags = np.full(len(tokens), OUTSIDE)
         tags[ranges(first, stop - first)] = INSIDE
         tags[first] = BEGIN
-        features, count = _features(texts, tokens)
+        features, count = _features(tokens, _file_kinds(texts, [TokenWindow.whole(tokens)]))
         segments = crf.Segments(np.arange(len(tokens)), np.ones(len(tokens), np.int64), np.stack(features))
         return cls(crf.fit(segments, tags, tokens.offsets, count, INSIDE, epochs))
 
-    def tag(self, texts: pa.Array) -> list[tuple[int, Span]]:
-        """The spans of the best tagging, each with the number of its text."""
-        tokens = Tokens(texts, _LEXICON)
-        tags = crf.viterbi(self.weights.score(_features(texts, tokens)[0]), tokens.offsets, self.weights)
-        continues = (tags == INSIDE) & (tokens.neighbour(tags, -1) != OUTSIDE)
-        first = np.flatnonzero((tags != OUTSIDE) & ~continues)
-        last = np.flatnonzero((tags != OUTSIDE) & ~tokens.neighbour(continues, 1))
-        return token_spans(tokens, first, last + 1, repeat(KINDS[-1]))
+    def tag(self, texts: pa.Array, window_bytes: int = _CHUNK_BYTES) -> list[tuple[int, Span]]:
+        """The spans of the best tagging, each with the number of its text.
+
+        Tokens are scored window by window. The few that could be part of a secret are then decoded together.
+        """
+        walks = [token_windows(Windows(texts, window_bytes), _LEXICON, _CUE_REACH + 1) for _ in range(2)]
+        # The kind of a file is known only at its end, so a text of several windows is gone through twice.
+        to_count, to_score = tee(walks[0]) if Windows(texts, window_bytes).is_last else walks
+        file_kinds, hopeful = _file_kinds(texts, to_count), []
+        for window in to_score:
+            scores = self.weights.score(_features(window.tokens, file_kinds)[0])
+            cells = np.flatnonzero(self.weights.hopeful(scores[window.own]))
+            at = window.own.start + np.unique(cells // scores.shape[1])
+            hopeful.append((at + window.tokens_before, scores[at], *window.locate(at, at + 1)))
+        at, scores, owner, start, end = map(np.concatenate, zip(*hopeful))
+        chains = run_offsets(at - np.arange(len(at)) + owner)
+        tags = crf.viterbi(scores, chains, self.weights)
+        continues = np.append((tags == INSIDE) & (np.roll(tags, 1) != OUTSIDE), False)
+        continues[chains] = False
+        first, last = (np.flatnonzero((tags != OUTSIDE) & ~joined) for joined in (continues[:-1], continues[1:]))
+        return as_spans(owner[first], start[first], end[last], repeat(KINDS[-1]))
 
     def scan(self, texts: pa.Array) -> list[list[Span]]:
         return gather_spans(texts, PATTERNS, self.tag(texts))
@@ -187,6 +206,7 @@ def find_secrets(text: Column | str, model: SecretModel | None = None) -> Column
 
     Each has a ``kind``, ``start`` and exclusive ``end`` in code points, and the ``source`` that found it,
     ``pattern`` or ``model``. An assignment's span includes its name. Spans of different kinds may overlap.
+    A very long text is scored in overlapping windows, cut at white space, with the same result.
     """
     model = model or built_in_model()
     return text_function(lambda texts: pa.array(model.scan(texts), SPANS), SPANS, _CHUNK_BYTES)(text)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.llm.columns import unused_name
 from cohortcast.llm.ragged import as_lists, offsets_of, owners, ranges, run_offsets
-from cohortcast.llm.texts import Utf8, text_function
+from cohortcast.llm.texts import CHUNK_BYTES, Utf8, Windows, text_function
 from cohortcast.operators.components import connected_components
 from cohortcast.operators.skew import join_salted
 from cohortcast.sources.scratch import materialize, materialize_measured
@@ -46,9 +46,8 @@ _HELD_ROWS = 200_000
 _HELD_PAIRS = 1_000_000
 
 
-def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
-    text = Utf8.of(pc.ascii_lower(texts))
-    start, end = text.runs((text.data != 0x20) & ((text.data < 0x09) | (text.data > 0x0D)))
+def _margins(text: Utf8, start: np.ndarray, end: np.ndarray, shingle_words: int) -> np.ndarray:
+    """For each bit and text, by how many the shingles of these words that set the bit outnumber the others."""
     # With all words joined by single spaces, a shingle is a slice.
     joined = pc.binary_join(as_lists([0, len(start)], text.slices(start, end)), pa.scalar(b" ", pa.large_binary()))
     place = offsets_of(end - start + 1)
@@ -59,19 +58,33 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     last = np.minimum(first + shingle_words, first_word[owner + 1])
     spelled = map(joined[0].as_py().__getitem__, map(slice, place[first].tolist(), (place[last] - 1).tolist()))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, spelled, repeat(_SEED)), np.uint64, len(first)).view(np.int64)
-    result, filled = np.zeros(len(texts), np.int64), np.flatnonzero(shingles)
+    margins, filled = np.zeros((64, len(words)), np.int64), np.flatnonzero(shingles)
     offsets = offsets_of(shingles)[filled]
     for bit in range(64):
-        votes = np.add.reduceat(hashes >> bit & 1, offsets)
-        result[filled] |= (2 * votes > shingles[filled]).astype(np.int64) << bit
-    return pa.array(result)
+        margins[bit, filled] = 2 * np.add.reduceat(hashes >> bit & 1, offsets) - shingles[filled]
+    return margins
+
+
+def _fingerprints(texts: pa.Array, shingle_words: int, window_bytes: int = CHUNK_BYTES) -> pa.Array:
+    windows, margins = Windows(texts, window_bytes), 0
+    for window in windows:
+        text = Utf8.of(pc.ascii_lower(window))
+        start, end = text.runs((text.data != 0x20) & ((text.data < 0x09) | (text.data > 0x0D)))
+        if windows.is_last:
+            margins += _margins(text, start, end, shingle_words)
+        elif len(start) > shingle_words:
+            # The last word may be cut off, so the next window starts with the first shingle that holds it.
+            margins += _margins(text, start[:-1], end[:-1], shingle_words)
+            windows.advance(start[-shingle_words])
+    return pa.array(np.bitwise_or.reduce((margins > 0) << np.arange(64)[:, None]))
 
 
 def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The 64-bit SimHash of a whole text: each bit is the majority over the XXH64 of its word shingles.
 
     A-Z are lower-cased, words are parted by ASCII white space, and a tie gives 0. A text with fewer
-    words than a shingle is one shingle. A null or blank text has fingerprint 0.
+    words than a shingle is one shingle. A null or blank text has fingerprint 0. The votes of a very long
+    text are added up window by window.
     """
     return text_function(partial(_fingerprints, shingle_words=shingle_words), pa.int64())(text)
 

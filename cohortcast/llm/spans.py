@@ -58,10 +58,9 @@ def gather_spans(texts: pa.Array, patterns: Iterable[Pattern], tagged: Iterable[
     return [[spans[place] for place in sorted(spans)] for spans in found]
 
 
-def token_spans(tokens: Tokens, first: np.ndarray, stop: np.ndarray, kinds: Iterable[str]) -> list[tuple[int, Span]]:
-    """Runs of tokens as spans, each with the number of its text."""
-    places = zip(kinds, *(column.tolist() for column in tokens.locate(first, stop)))
-    return [(number, Span(kind, start, end)) for kind, number, start, end in places]
+def as_spans(owner: np.ndarray, start: np.ndarray, end: np.ndarray, kinds: Iterable[str]) -> list[tuple[int, Span]]:
+    """Located runs of tokens as spans, each with the number of its text."""
+    return list(zip(owner.tolist(), map(Span, kinds, start.tolist(), end.tolist())))
 
 
 def annotated_runs(tokens: Tokens, examples: Sequence[Example]) -> tuple[np.ndarray, np.ndarray]:

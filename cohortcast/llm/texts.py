@@ -1,6 +1,6 @@
 """Columns of text as numpy arrays of UTF-8 bytes, so that tasks work on many documents at once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +14,7 @@ from cohortcast.llm.ragged import portions
 
 SPACE, SYMBOL, NUMBER, LETTER, CAPITAL = range(5)
 
-# Texts are worked on in chunks of this size, which bounds a task's memory whatever Spark's batch size is.
+# Texts are worked on in chunks of this size, whatever Spark's batch size is. For a longer one, see ``Windows``.
 CHUNK_BYTES = 1 << 20
 
 # The characters with the Unicode property White_Space.
@@ -90,6 +90,33 @@ class Utf8:
         return places - np.searchsorted(np.flatnonzero(self.data >> 6 == 2), places)
 
 
+class Windows:
+    """Walks through one long text in windows of ``size`` bytes, which bounds the arrays that are made from it.
+
+    The caller says how far the next window may ``advance``, so that nothing is judged by a cut-off part. If it cannot
+    advance at all, the window comes again at twice the length. A chunk of short texts is a single window.
+    """
+
+    def __init__(self, texts: pa.Array, size: int):
+        self._texts, self._data, self._size, self._start = texts, Utf8.of(texts).data, size, 0
+        self.is_last = len(texts) > 1 or len(self._data) <= size
+
+    def advance(self, done_bytes: int) -> None:
+        self._start += done_bytes
+
+    def __iter__(self) -> Iterator[pa.Array]:
+        if self.is_last:
+            yield self._texts
+        data, width = self._data, self._size
+        while not self.is_last:
+            start, stop = self._start, self._start + width
+            while stop < len(data) and data[stop] >> 6 == 2:
+                stop += 1
+            self.is_last = stop >= len(data)
+            yield pa.array([data[start:stop].tobytes()], pa.string())
+            width = self._size if self._start > start else 2 * width
+
+
 def whole_text(text: Column | str) -> Column:
     """A column as valid UTF-8, with null as the empty text."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))

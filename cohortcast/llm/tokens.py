@@ -3,13 +3,14 @@
 A token is a run of letters and digits, or one other character that is not white space.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cohortcast.llm.texts import CAPITAL, SPACE, SYMBOL, Utf8, translate
+from cohortcast.llm.texts import CAPITAL, SPACE, SYMBOL, Utf8, Windows, translate
 
 # What stands before a token. The first token of a text starts a line.
 JOINED, SPACED, NEW_LINE = GAPS = range(3)
@@ -123,3 +124,41 @@ class Tokens:
         origin = np.searchsorted(bytes_at, self.text.offsets[owner])
         first = np.searchsorted(self.end, bytes_at[origin + start], "right")
         return first, np.searchsorted(self.start, bytes_at[origin + end])
+
+
+class TokenWindow(NamedTuple):
+    """Some ``tokens``, of which the ``own`` ones are to be judged and the rest are their context."""
+
+    tokens: Tokens
+    own: slice
+    tokens_before: int = 0
+    characters_before: int = 0
+
+    @classmethod
+    def whole(cls, tokens: Tokens) -> "TokenWindow":
+        return cls(tokens, slice(0, len(tokens)))
+
+    def locate(self, first: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``Tokens.locate``, with positions in the whole text."""
+        owner, start, end = self.tokens.locate(first, stop)
+        return owner, start + self.characters_before, end + self.characters_before
+
+
+def token_windows(windows: Windows, lexicon: Sequence[str], context: int) -> Iterator[TokenWindow]:
+    """Windows that own each token once. Own tokens, and ``context`` more on both sides, are cut only at white space."""
+
+    def cut_ahead_of(token: int) -> int:
+        return int(cuts[max(np.searchsorted(cuts, token - context, "right") - 1, 0)])
+
+    first = tokens_before = characters_before = 0
+    for texts in windows:
+        tokens = Tokens(texts, lexicon)
+        if windows.is_last:
+            yield TokenWindow(tokens, slice(first, len(tokens)), tokens_before, characters_before)
+        elif len(cuts := np.flatnonzero(tokens.gap != JOINED)):
+            stop = cut_ahead_of(cuts[-1])
+            if stop > first and (passed := cut_ahead_of(stop)):
+                yield TokenWindow(tokens, slice(first, stop), tokens_before, characters_before)
+                windows.advance(tokens.start[passed])
+                first, tokens_before = stop - passed, tokens_before + passed
+                characters_before += tokens.text.code_points_before(tokens.start[passed])

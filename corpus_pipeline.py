@@ -2,7 +2,7 @@
 
 Each stage takes the session, what the stage before it kept, and the folder of input tables. All but the
 last return the columns that they were given, extra ones included. An empty table stays empty, and a very long
-text is worked on whole, by one task.
+text is read to its end by one task.
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py hdfs:///tables hdfs:///tokens
 """
