@@ -9,8 +9,10 @@ compared per anchor. No link is missed, and two facts keep the threshold, and so
 * Between two such halves lies a string that is half as far from both, and its anchor serves both.
 
 For ``d = 4`` that makes 33 copies on average. Anchors are so many that 30 billion unrelated documents
-put fewer than 4,000 fingerprints at each. Equal fingerprints travel once, and an anchor crowded by near
-copies is cut into tiles of bounded size. Tasks pass on a spanning forest, never all close pairs.
+put fewer than 4,000 fingerprints at each. Nor are those compared all with all: of ``d + 2`` blocks of bits,
+close fingerprints have two equal, so a full anchor is sorted by each two blocks and compared within runs.
+Equal fingerprints travel once, and an anchor crowded by near copies is cut into tiles of bounded size.
+Tasks pass on a spanning forest, never all close pairs.
 """
 
 from collections.abc import Iterable, Iterator
@@ -44,6 +46,8 @@ _COVERING_RADIUS = 1
 _FARTHEST = 9
 _HELD_ROWS = 200_000
 _HELD_PAIRS = 1_000_000
+# Up to so many rows, comparing all with all is faster than sorting them by blocks.
+_PLAIN_ROWS = 256
 
 
 def _margins(text: Utf8, start: np.ndarray, end: np.ndarray, shingle_words: int) -> np.ndarray:
@@ -140,22 +144,57 @@ def _unite(root: np.ndarray, pairs: list[np.ndarray]) -> np.ndarray:
     return root
 
 
-def _forest(tile: np.ndarray, fingerprints: np.ndarray, max_distance: int) -> pa.RecordBatch:
-    """Links that connect whatever is close within a tile. Each row meets the rows 1, 2, ... places on."""
-    values, node = np.unique(fingerprints, return_inverse=True)
-    bits, root = fingerprints.view(np.uint64), np.arange(len(values))
-    offsets = run_offsets(tile)
-    following = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(tile)) - 1
-    rows, pairs, held = np.arange(len(tile)), [], 0
+def _block_masks(max_distance: int) -> list[np.uint64]:
+    """Sets of bits, in one of which any two close fingerprints are equal. Each block takes from both halves."""
+    count = max_distance + 2
+    blocks = [sum(1 << bit for bit in range(first, 64, count)) for first in range(count)]
+    return [np.uint64(one | other) for one, other in combinations(blocks, 2)]
+
+
+def _following(offsets: np.ndarray) -> np.ndarray:
+    """For each row, how many more its run has."""
+    return np.repeat(offsets[1:], np.diff(offsets)) - np.arange(offsets[-1]) - 1
+
+
+def _candidate_runs(tile: np.ndarray, bits: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
+    """Rows in runs, over how many more their run has. Any two close rows of a tile share a run.
+
+    A tile is one run, unless sorting it by blocks leaves fewer pairs, which among near copies it does not.
+    """
+    sizes = np.diff(offsets := run_offsets(tile))
+    owner, by_blocks, pairs = owners(sizes), [], np.zeros(len(sizes))
+    large = np.flatnonzero(sizes[owner] > _PLAIN_ROWS)
+    for mask in _block_masks(max_distance):
+        rows = large[np.lexsort((bits[large] & mask, owner[large]))]
+        following = _following(np.union1d(run_offsets(owner[rows]), run_offsets(bits[rows] & mask)))
+        pairs += np.bincount(owner[rows], following, len(sizes))
+        by_blocks.append(np.array([rows, following], np.int32))
+    parted = (sizes > _PLAIN_ROWS) & (2 * pairs < sizes * (sizes - 1))
+    yield np.stack([np.arange(len(tile)), _following(offsets)])[:, ~parted[owner]]
+    yield from (runs[:, parted[owner[runs[0]]]] for runs in by_blocks)
+
+
+def _link_runs(root: np.ndarray, node: np.ndarray, bits: np.ndarray, following: np.ndarray, limit: int) -> np.ndarray:
+    """Unite the nodes of a run that differ in at most ``limit`` bits. Each row meets the rows 1, 2, ... places on."""
+    rows, pairs, held = np.arange(len(node)), [], 0
     widest = following.max(initial=0)
     for step in range(1, widest + 1):
         rows = rows[following[rows] >= step]
-        close = rows[np.bitwise_count(bits[rows] ^ bits[rows + step]) <= max_distance]
+        close = rows[np.bitwise_count(bits[rows] ^ bits[rows + step]) <= limit]
         close = close[root[node[close]] != root[node[close + step]]]
         pairs.append(np.stack([node[close], node[close + step]]))
         held += len(close)
         if held > _HELD_PAIRS or step == widest:
             root, pairs, held = _unite(root, pairs), [], 0
+    return root
+
+
+def _forest(tile: np.ndarray, fingerprints: np.ndarray, max_distance: int) -> pa.RecordBatch:
+    """Links that connect whatever is close within a tile."""
+    values, node = np.unique(fingerprints, return_inverse=True)
+    bits, root = fingerprints.view(np.uint64), np.arange(len(values))
+    for rows, following in _candidate_runs(tile, bits, max_distance):
+        root = _link_runs(root, node[rows], bits[rows], np.ascontiguousarray(following), max_distance)
     linked = root != np.arange(len(root))
     return pa.record_batch({"a": values[linked], "b": values[root[linked]]})
 

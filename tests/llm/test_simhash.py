@@ -62,6 +62,30 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, monkeypatch, distance,
     assert [groups[value] for value in firsts["fingerprint"].to_pylist()] == lowest_reachable(values, distance)
 
 
+@pytest.mark.parametrize("distance", [0, 1, 4, 9])
+def test_full_anchors_are_parted_by_blocks_without_losing_a_link(distance):
+    draw = random.Random(distance)
+
+    def near(origin: int) -> int:
+        return origin ^ sum(1 << bit for bit in draw.sample(range(64), distance + draw.randrange(2)))
+
+    unrelated = [draw.getrandbits(32) << 32 for _ in range(500)]
+    tiles = [[*unrelated, *map(near, unrelated)], [near(2**64 - 1) for _ in range(400)], [0xFFFF_0000_00FF_FFFF]]
+    for members in tiles:
+        bits = np.array([*members, 5, *members], np.uint64)
+        tile = np.repeat([1, 2, 3], [len(members), 1, len(members)])
+        links = simhash._forest(tile, bits.view(np.int64), distance)
+        root = dict(zip(*(links[end].to_numpy().view(np.uint64).tolist() for end in "ab")))
+        labels = [root.get(value, value) for value in members]
+        assert list(map(labels.index, labels)) == lowest_reachable(members, distance)
+
+
+def test_unrelated_fingerprints_at_one_anchor_are_hardly_compared():
+    bits = np.random.default_rng(0).integers(2**32, size=4000).astype(np.uint64)
+    compared = sum(following.sum() for _, following in simhash._candidate_runs(np.zeros(4000), bits, 4))
+    assert compared < 0.02 * 4000 * 3999 / 2
+
+
 def test_the_report_equals_comparing_all_sample_documents(spark, sample_dir):
     docs = pq.read_table(sample_dir / "documents.parquet").sort_by("doc_id").to_pydict()
     prints = [plain_fingerprint(text) for text in docs["text"]]
