@@ -44,6 +44,7 @@ _SEED = 42
 _HALF_BITS = 32
 _COVERING_RADIUS = 1
 _FARTHEST = 9
+_SAMPLED_PER_SLICE = 64
 _HELD_ROWS = 200_000
 _HELD_PAIRS = 1_000_000
 # Up to so many rows, comparing all with all is faster than sorting them by blocks.
@@ -119,13 +120,22 @@ def _replicate(distinct: DataFrame, max_distance: int) -> DataFrame:
     )
 
 
-def _tiles(copies: DataFrame, tile_size: int) -> DataFrame:
-    """Give each copy the ``tile`` in which it is compared, which is its anchor unless that is crowded.
+def _crowded_anchors(distinct: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
+    """The anchors that have far more than ``tile_size`` fingerprints, with how many ``slices`` of that size.
 
-    A crowded anchor is dealt into slices of about ``tile_size``, and each two slices make a tile.
+    Every number of slices gives the same links, so an estimate from some of the fingerprints does.
+    """
+    stride = max(tile_size // _SAMPLED_PER_SLICE, 1)
+    sample = distinct.where(F.pmod(F.hash("fingerprint"), F.lit(stride)) == 0)
+    sizes = _replicate(sample, max_distance).groupBy("anchor").agg(F.ceil(F.count("*") * stride / tile_size))
+    return materialize(sizes.toDF("anchor", "slices").where("slices > 2"))
+
+
+def _tiles(copies: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Give each copy the ``tile`` in which it is compared, which is its anchor unless that is ``crowded``.
+
+    A crowded anchor is dealt into its slices, and each two slices make a tile.
     """
-    sizes = copies.groupBy("anchor").agg(F.ceil(F.count("*") / tile_size).alias("slices"))
-    crowded = materialize(sizes.where("slices > 2"))
     own = F.pmod(F.xxhash64("fingerprint"), "slices")
     others = F.array_remove(F.sequence(F.lit(0), F.col("slices") - 1), own)
     tiles = F.transform(others, lambda other: F.xxhash64("anchor", F.least(own, other), F.greatest(own, other)))
@@ -216,9 +226,9 @@ def fingerprint_groups(firsts: DataFrame, max_distance: int = MAX_DISTANCE, tile
         raise ValueError(f"max_distance must be between 0 and {_FARTHEST}")
     firsts = materialize(firsts)
     # Few bytes become many copies, so the scan's own partitions would be far too coarse.
-    copies = _replicate(firsts.select("fingerprint").repartition("fingerprint"), max_distance)
+    distinct = firsts.select("fingerprint").repartition("fingerprint")
     links = (
-        _tiles(copies, tile_size)
+        _tiles(_replicate(distinct, max_distance), _crowded_anchors(distinct, max_distance, tile_size))
         .repartition("tile")
         .sortWithinPartitions("tile")
         .mapInArrow(partial(_compare, max_distance=max_distance), "a long, b long")
