@@ -55,7 +55,9 @@ def _with_fixed_splits(spark: SparkSession) -> SparkSession:
     session, settings = spark.newSession(), spark.conf.getAll
     settings.setdefault("spark.sql.files.minPartitionNum", str(spark.sparkContext.defaultParallelism))
     for name, value in settings.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
+        # Settings that are not Spark's own go to the file systems.
+        if session.conf.isModifiable(name) or not name.startswith("spark."):
+            session.conf.set(name, value)
     return session
 
 
