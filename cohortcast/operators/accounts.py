@@ -10,7 +10,7 @@ from cohortcast.functions.identifiers import ad_account_id, ad_account_number
 from cohortcast.functions.instants import epoch_instant
 from cohortcast.functions.outcomes import first_match, is_true
 from cohortcast.functions.strict_json import parse_json
-from cohortcast.operators.skew import splittable, with_row_number
+from cohortcast.operators.skew import join_many_to_many, splittable, with_row_number
 
 # The permissions that a token needs for deliveries, sorted. The first also lets it list ad accounts.
 ADS_SCOPE = "ads_management"
@@ -117,13 +117,11 @@ def valid_tokens(api_objects: DataFrame) -> DataFrame:
 def reachable_accounts(api_objects: DataFrame, accounts: DataFrame) -> DataFrame:
     """One row per valid token that may list ad accounts, and selectable account of its user."""
     tokens = objects_of(api_objects, "token").where(F.col("is_valid") & F.array_contains("scopes", ADS_SCOPE))
-    return (
-        tokens.selectExpr("object_id as token_id", "token_user.id as user_id")
-        .join(account_access(accounts.where("not excluded")), "user_id")
-        .select(
-            *("token_id", "user_id", "ad_account_id", "name", "business_id", "business_name"),
-            *("accepted_tos", "supports_custom_audiences"),
-        )
+    holders = tokens.selectExpr("object_id as token_id", "token_user.id as user_id")
+    access = account_access(accounts.where("not excluded"))
+    return join_many_to_many(holders, access, "user_id", ["token_id"], ["ad_account_id"]).select(
+        *("token_id", "user_id", "ad_account_id", "name", "business_id", "business_name"),
+        *("accepted_tos", "supports_custom_audiences"),
     )
 
 

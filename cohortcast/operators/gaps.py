@@ -9,7 +9,7 @@ from cohortcast.functions.strict_json import parse_json
 from cohortcast.operators.commands import DELIVERED, FAILED, FILE_STATUSES, PENDING, Commands
 from cohortcast.operators.events import CONNECTION_CREATED, SNAPSHOT_APPENDED
 from cohortcast.operators.members import DATASET_FILE
-from cohortcast.operators.skew import splittable
+from cohortcast.operators.skew import join_many_to_many, splittable
 from cohortcast.sources.scratch import materialize
 
 _NAME = ["connection_id", "dataset_id", "file_name"]
@@ -58,7 +58,7 @@ def owed_files(commands: Commands, connections: DataFrame, listings: DataFrame,
     state = first_match({s: is_true(s) | in_history(s) for s in (DELIVERED, PENDING, FAILED)}, "untracked")
     sizes = splittable(rows.groupBy(*DATASET_FILE).agg(F.count("*").alias("row_count")))
     return (
-        claims.join(catalogue, "dataset_id")
+        join_many_to_many(claims, catalogue, "dataset_id", ["connection_id"], DATASET_FILE)
         .where(everything | (F.col("file_time") >= F.col("since")))
         .join(snapshots, [*_NAME, "snapshot_id"], "left")
         .join(histories, _NAME, "left")

@@ -16,7 +16,7 @@ from cohortcast.functions.outcomes import is_true, or_zero
 from cohortcast.operators import requests
 from cohortcast.operators.accounts import objects_of
 from cohortcast.operators.profiles import ARCHIVED, DISABLED, ENABLED, has_half_audience, has_known_status
-from cohortcast.operators.skew import splittable, with_position, with_running_max
+from cohortcast.operators.skew import join_many_to_many, splittable, with_position, with_running_max
 from cohortcast.sources.scratch import materialize
 
 CREATE, ENABLE, ARCHIVE, DISCONNECT = KINDS = tuple(
@@ -129,7 +129,7 @@ def apply_requests(
 
     holders = stories.selectExpr("company_id", "token_user_id as user_id", "listed_at as moment").dropna()
     users = _first(holders, ["company_id", "user_id"], "since")
-    revoked = disconnects.join(users, "company_id").where("since < moment")
+    revoked = join_many_to_many(disconnects, users, "company_id", ["request_id"], ["user_id"]).where("since < moment")
     return Lifecycle(
         outcomes,
         changed.select(*marketplace.columns),

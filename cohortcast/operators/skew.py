@@ -156,6 +156,38 @@ def join_salted(
     return dealt.join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def join_many_to_many(
+    left: DataFrame, right: DataFrame, key: str, left_id: list[str], right_id: list[str], pairs: int = ROWS_PER_SALT
+) -> DataFrame:
+    """An inner join on a key that both sides repeat, for results in which every such pair is a row.
+
+    Adaptive execution judges by what goes into a join, and a few thousand rows on each side give millions. So a key
+    with more than ``pairs`` becomes a grid of cells with about that many each: left rows are dealt to its rows by
+    ``left_id``, right rows to its columns by ``right_id``. Both sides are read again to count their keys.
+    """
+    sides = left.select(key, F.lit(True).alias("_left")).union(right.select(key, F.lit(False))).dropna()
+    lefts, rights = F.count_if("_left").cast("double"), F.count_if(~F.col("_left")).cast("double")
+
+    def cuts(own: Column, other: Column) -> Column:
+        return F.ceil(own / F.greatest(F.sqrt(F.lit(pairs)), F.try_divide(F.lit(pairs), other)))
+
+    grids = sides.groupBy(F.col(key).alias("_crowded")).agg(
+        (lefts * rights).alias("_pairs"), cuts(lefts, rights).alias("_rows"), cuts(rights, lefts).alias("_columns")
+    )
+    crowded = F.broadcast(grids.where(f"_pairs > {pairs}").orderBy(F.desc("_pairs"), "_crowded").limit(_SALTED_KEYS))
+    cell, tasks = [key, "_row", "_column"], int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def in_cells(side: DataFrame, row_id: list[str], dealt: str, copied: str) -> DataFrame:
+        one = F.pmod(F.xxhash64(*row_id), F.coalesce(f"{dealt}s", F.lit(1))).alias(dealt)
+        each = F.explode(F.sequence(F.lit(0), F.coalesce(f"{copied}s", F.lit(1)) - 1)).alias(copied)
+        placed = side.join(crowded, F.col(key) == F.col("_crowded"), "left").select(*side.columns, one, each)
+        # A stated number of tasks keeps adaptive execution from putting the small cells together again.
+        return placed.repartition(tasks, *cell)
+
+    joined = in_cells(left, left_id, "_row", "_column").join(in_cells(right, right_id, "_column", "_row"), cell)
+    return joined.drop("_row", "_column")
+
+
 def join_optional(frame: DataFrame, lookup: DataFrame, key: str, row_id: str) -> DataFrame:
     """Left join on a string ``key`` that many rows lack. Those are spread by ``row_id``, not sent to one task."""
     spread_key = F.coalesce(key, F.col(row_id).cast("string"))

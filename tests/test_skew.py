@@ -2,9 +2,11 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.operators.skew import (
+    join_many_to_many,
     join_optional,
     join_salted,
     splittable,
@@ -79,3 +81,16 @@ def test_a_salted_join_spreads_a_hot_key_and_gives_the_rows_of_a_plain_one(spark
     hot, one = shuffling.range(3000).selectExpr("id", "id div 3000 as key"), shuffling.range(1).toDF("key")
     tasks = join_salted(hot, one, "key", "id", rows_per_salt=50).selectExpr("spark_partition_id()").collect()
     assert len(tasks) == 3000 and max(Counter(tasks).values()) < 1000
+
+
+def test_the_pairs_of_a_key_that_both_sides_repeat_are_spread_over_tasks(spark):
+    def side(name: str, sizes: dict) -> DataFrame:
+        keys = [key for key, size in sizes.items() for _ in range(size)]
+        return spark.createDataFrame(list(enumerate(keys)), f"{name} long, key string").coalesce(1)
+
+    left = side("a", {"square": 200, "tall": 900, "flat": 1, "small": 2, "only left": 500, None: 30})
+    right = side("b", {"square": 150, "tall": 2, "flat": 800, "small": 3, "only right": 1, None: 30})
+    joined = join_many_to_many(left, right, "key", ["a"], ["b"], pairs=400)
+    found = rows(joined.selectExpr("*", "spark_partition_id()"))
+    assert [pair[:-1] for pair in found] == rows(left.join(right, "key"))
+    assert max(Counter(pair[-1] for pair in found).values()) < len(found) / 3
