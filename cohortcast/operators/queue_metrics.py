@@ -108,6 +108,11 @@ def with_metrics(revisions: DataFrame, commands: DataFrame) -> DataFrame:
     return revisions.join(found, "event_revision", "left").withColumn("metric", F.nvl("metric", "found")).drop("found")
 
 
+def revision_sizes(revisions: DataFrame, stage: str) -> DataFrame:
+    """``sum_sizes`` of the rows of ``with_metrics``."""
+    return sum_sizes(revisions, revisions.where("metric is not null").select("*", "metric.*"), stage)
+
+
 def export_rows(sizes: DataFrame, stage: str, now: datetime) -> DataFrame:
     """Queue sizes as metric points with one timestamp, cut into the groups in which they are exported."""
     return with_position(sizes, "number", ["metric_name", "dimensions"]).select(

@@ -12,7 +12,7 @@ from cohortcast.operators.commands import COMMAND_FILE, merge_commands, upserted
 from cohortcast.operators.jobs import job_payload, with_job_ids
 from cohortcast.operators.skew import splittable
 from cohortcast.plans.journal import commit_logged
-from cohortcast.plans.queue import last_job_id, own_jobs
+from cohortcast.plans.queue import JOB_ID_FLOOR, last_job_id, own_jobs
 from cohortcast.sources.scratch import cached, materialize, materialize_measured
 from cohortcast.sources.state import Rows
 from cohortcast.workspace import Source, Workspace
@@ -28,6 +28,7 @@ class Expansion(NamedTuple):
     events: DataFrame
     jobs: DataFrame
     last_revision: int | None
+    job_id_before: int
 
 
 def _routed(workspace: Workspace, feed: DataFrame) -> DataFrame:
@@ -51,14 +52,16 @@ def expand(workspace: Workspace, feed: DataFrame) -> Expansion:
     """Work out what consuming ``feed`` would do, without changing the state."""
     judged, last_revision = _judged(workspace, feed)
     jobs = ingest.expand_jobs(judged, workspace.table("file_listings"))
-    numbered = with_job_ids(jobs, ["event_revision", "entry_id"], last_job_id(workspace))
-    return Expansion(judged, numbered.withColumn("payload", job_payload()), last_revision)
+    before = last_job_id(workspace)
+    numbered = with_job_ids(jobs, ["event_revision", "entry_id"], before)
+    return Expansion(judged, numbered.withColumn("payload", job_payload()), last_revision, before)
 
 
 def cursor_after(workspace: Workspace, name: str, expansion: Expansion) -> dict[str, int]:
-    """The revision cursor ``name`` moved past the consumed events. It never moves back."""
+    """The revision cursor ``name`` moved past the consumed events, never back, and the floor of the job ids."""
     last, stored = expansion.last_revision, workspace.store.cursor(name)
-    return {} if last is None or (stored is not None and stored > last) else {name: last + 1}
+    moved = {} if last is None or (stored is not None and stored > last) else {name: last + 1}
+    return moved | {JOB_ID_FLOOR: expansion.job_id_before}
 
 
 def _command_changes(workspace: Workspace, judged: DataFrame, jobs: DataFrame) -> dict[str, DataFrame]:
@@ -197,5 +200,5 @@ def event_ingest(spark: SparkSession, source: Source, *, start_revision: int | N
     workspace = Workspace.of(spark, source)
     feed, commands = workspace.table("event_feed"), workspace.store.table("delivery_commands")
     feed = unread(workspace, feed) if start_revision is None else events.from_revision(feed, start_revision)
-    judged, jobs, _ = consume(workspace, feed)
+    judged, jobs, *_ = consume(workspace, feed)
     return ingest.ingest_report(judged, jobs, commands)

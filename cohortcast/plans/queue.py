@@ -18,15 +18,25 @@ from cohortcast.sources.state import Narrowing
 from cohortcast.workspace import Source, Workspace
 
 HEAD_LENGTH = 10
+# A cursor that holds what ``last_job_id`` was at some earlier commit.
+JOB_ID_FLOOR = "job_id_floor"
 
 _NEXT_TICKET = "next_ticket"
 # Far above what a database sequence counts up to, so a submitted job ranks after the input's, however late they come.
 _FIRST_SUBMITTED_ID = 2**62
 
 
+def latest_jobs(workspace: Workspace) -> DataFrame:
+    """The jobs above ``JOB_ID_FLOOR``. Parquet's statistics spare a scan the row groups of all others."""
+    jobs, floor = workspace.store.history("job_queue"), workspace.store.cursor(JOB_ID_FLOOR)
+    return jobs if floor is None else jobs.where(F.col("job_id") > floor)
+
+
 def last_job_id(workspace: Workspace) -> int:
     """The highest id of any job so far, or 0. Ids name batches, so they are never used twice."""
-    return workspace.store.history("job_queue").agg(F.max("job_id")).first()[0] or 0
+    with workspace.store.lock:
+        latest, floor = latest_jobs(workspace), workspace.store.cursor(JOB_ID_FLOOR) or 0
+    return latest.agg(F.coalesce(F.max("job_id"), F.lit(floor))).first()[0]
 
 
 def own_jobs(jobs: DataFrame) -> DataFrame:
@@ -55,11 +65,12 @@ def admit_submissions(workspace: Workspace) -> None:
         if not store.has_folder or not (tickets := workspace.inbox.numbers(store.cursor(_NEXT_TICKET) or 0)):
             return
         jobs = reduce(DataFrame.union, (workspace.inbox.jobs(n).selectExpr("*", f"{n}L as ticket") for n in tickets))
-        numbered = with_job_ids(jobs, ["ticket", *COMMAND_FILE], max(last_job_id(workspace), _FIRST_SUBMITTED_ID - 1))
+        last = last_job_id(workspace)
+        numbered = with_job_ids(jobs, ["ticket", *COMMAND_FILE], max(last, _FIRST_SUBMITTED_ID - 1))
         store.commit(
             upsert={"job_queue": own_jobs(numbered)},
             append={"submitted_jobs": numbered.drop("payload")},
-            cursors={_NEXT_TICKET: tickets[-1] + 1},
+            cursors={_NEXT_TICKET: tickets[-1] + 1, JOB_ID_FLOOR: last},
         )
 
 
@@ -91,13 +102,15 @@ def check_queue(workspace: Workspace, queue: DataFrame | None = None) -> DataFra
     return check_jobs(queue, commands, connections, settings, profiles)
 
 
-def export_metrics(workspace: Workspace) -> DataFrame:
+def export_metrics(workspace: Workspace, sizes: DataFrame | None = None) -> DataFrame:
     """Append the queue sizes to ``queue_metrics``, and return them with all columns of a metric point.
 
-    Each file written is one export group, as many rows as the monitoring service takes in one call.
+    Without ``sizes`` the whole queue is counted. Each file written is one export group, as many rows as the
+    monitoring service takes in one call.
     """
     store = workspace.store
-    sizes = queue_sizes(workspace.table("job_queue"), store.table("delivery_commands"), workspace.stage)
+    if sizes is None:
+        sizes = queue_sizes(workspace.table("job_queue"), store.table("delivery_commands"), workspace.stage)
     points = export_rows(sizes, workspace.stage, workspace.now())
     groups = points.repartition("export_group").sortWithinPartitions("export_group")
     return store.append("queue_metrics", store.stage("queue_metrics", groups, maxRecordsPerFile=EXPORT_GROUP_SIZE))

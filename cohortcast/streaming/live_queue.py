@@ -19,7 +19,7 @@ from cohortcast.operators.commands import COMMAND_FILE
 from cohortcast.operators.delivery import file_results
 from cohortcast.operators.lookups import narrowing
 from cohortcast.plans.delivery import work_off
-from cohortcast.plans.queue import admit_late_jobs, admit_submissions, check_queue
+from cohortcast.plans.queue import admit_late_jobs, admit_submissions, check_queue, export_metrics
 from cohortcast.plans.retries import files_to_retry
 from cohortcast.sources.scratch import materialize, materialize_measured
 from cohortcast.sources.state import Narrowing, overlay
@@ -84,8 +84,7 @@ def follow_sizes(workspace: Workspace, arrivals: DataFrame | None, cursors: dict
         unnamed = narrowing(revisions.where("metric is null").select("event_revision"))
         named = queue_metrics.with_metrics(revisions.drop("loose"), store.table("delivery_commands", only=unnamed))
         queued = store.stage("queued_revisions", named)
-        by_target = queued.frame.where("metric is not null").select("*", "metric.*")
-        sizes = queue_metrics.sum_sizes(queued.frame, by_target, workspace.stage).drop("target")
+        sizes = queue_metrics.revision_sizes(queued.frame, workspace.stage).drop("target")
         store.commit(
             upsert={"counted_jobs": moves},
             replace={"queued_revisions": queued, "queue_sizes": sizes},
@@ -155,6 +154,15 @@ def queue_size_stream(
     return workspace.table("queue_sizes")
 
 
+def export_followed_sizes(workspace: Workspace) -> DataFrame:
+    """``export_metrics`` at the cost of what has changed since the last call, and of the revisions that still wait.
+
+    It catches up by itself, so the sizes also grow while the queue worker hangs.
+    """
+    queue_size_stream(workspace.spark, workspace)
+    return export_metrics(workspace, queue_metrics.revision_sizes(workspace.table("queued_revisions"), workspace.stage))
+
+
 def live_operator_retry(
     spark: SparkSession,
     source: Source,

@@ -11,10 +11,9 @@ from cohortcast.operators.batches import BATCH_SIZE
 from cohortcast.operators.delivery import revision_results
 from cohortcast.operators.telemetry import heartbeat
 from cohortcast.plans.journal import commit_logged
-from cohortcast.plans.queue import export_metrics
 from cohortcast.sources.scratch import scratch_scope
 from cohortcast.streaming import increments
-from cohortcast.streaming.live_queue import QUEUE_WORKER, job_handler, queue_signals
+from cohortcast.streaming.live_queue import QUEUE_WORKER, export_followed_sizes, job_handler, queue_signals
 from cohortcast.streaming.worker import EVENT_CONSUMER, event_handler
 from cohortcast.workspace import Source, Workspace
 
@@ -63,7 +62,7 @@ def worker_service_loop(
     def measure() -> None:
         while not stop.is_set():
             with scratch_scope(spark):
-                export_metrics(workspace)
+                export_followed_sizes(workspace)
             stop.wait(metrics_seconds)
 
     def watch() -> None:

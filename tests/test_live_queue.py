@@ -5,10 +5,10 @@ from concurrent.futures import ThreadPoolExecutor
 from cohortcast.operators import queue_metrics
 from cohortcast.plans.delivery import queue_drain, work_off
 from cohortcast.plans.events import event_ingest
-from cohortcast.plans.queue import check_queue
+from cohortcast.plans.queue import check_queue, export_metrics, last_job_id, latest_jobs
 from cohortcast.plans.retries import submit_retries
 from cohortcast.streaming import increments, live_queue
-from cohortcast.streaming.live_queue import follow_sizes, live_operator_retry, queue_size_stream
+from cohortcast.streaming.live_queue import export_followed_sizes, follow_sizes, live_operator_retry, queue_size_stream
 from tests.support import (
     command,
     delivery_event,
@@ -16,6 +16,7 @@ from tests.support import (
     device_rows,
     job,
     lines,
+    listing,
     rows,
     scanned_rows,
     snapshot_event,
@@ -119,3 +120,30 @@ def test_a_retry_outranks_a_given_job_that_comes_after_a_crash(deployment):
     deployment.crash(live_operator_retry, after_commits=2)
     assert rows(deployment.run(live_operator_retry)) == [(2, "a", "failed", "failed", 3, 2, 1, 2)]
     assert rows(deployment.open().table("queue_sizes")) == [("QueueSize", "Stage:prod", 0, None)]
+
+
+def test_numbering_new_jobs_reads_only_those_since_the_last_increment(spark, deployment):
+    deployment.add_customer()
+    deployment.add("job_queue", *(job(job_id, 9, "old") for job_id in range(1, 51)))
+    deployment.add("file_listings", listing(1, "a", event_revision=1))
+    deployment.add("event_feed", delivery_event(1))
+    event_ingest(spark, deployment.open())
+    restarted = deployment.open()
+    assert last_job_id(restarted) == 51 and scanned_rows(latest_jobs(restarted), "job_queue") == 1
+    deployment.add("job_queue", job(70, 9, "late"))
+    assert last_job_id(restarted) == 70
+
+
+def test_the_followed_export_equals_a_full_count_though_no_worker_runs(deployment):
+    def exported() -> list[float]:
+        followed = export_followed_sizes(workspace).drop("ts", "ingested_at")
+        assert rows(followed) == rows(export_metrics(workspace), *followed.columns)
+        return [value for (value,) in rows(followed, "metric_value")]
+
+    deployment.add("delivery_commands", command(delivery_event(1), {}), command(snapshot_event(2, 70), {}))
+    deployment.add("job_queue", job(1, 1, "a"), job(2, 2, "a", 70))
+    workspace = deployment.open()
+    assert exported() == [1, 1, 2]
+    finish(workspace, 1)
+    deployment.add("job_queue", job(3, 2, "b", 70), job(4, 9, "a"))
+    assert exported() == [2, 3]
