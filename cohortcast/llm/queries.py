@@ -101,7 +101,7 @@ def token_round_trips(spark: SparkSession, data_dir: str, vocabulary_path: str |
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, and how many characters its site's style tree has removed from it."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
-    extracted = extract_main_text(pages, removed="n_template_chars")
+    extracted = extract_main_text(pages, removed="n_template_chars", keep_html=False)
     return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) as n_chars", "n_template_chars")
 
 

@@ -16,7 +16,8 @@ the boxes that stay, so is text of low importance. The tree judges the whole pag
 says. Entropy is no evidence against furniture that differs on every page, such as reader comments, nor on a
 host with few pages; so among what the tree lets stand, the authors' own markup decides.
 
-Merging is a grouping of hashes by node, summed before the shuffle, so a large host is no large group.
+Each page is parsed once, into a stored table of ``outlines``. Merging is a grouping of their hashes by node, summed
+before the shuffle, so a large host is no large group.
 """
 
 from collections.abc import Iterable, Mapping
@@ -28,23 +29,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from cohortcast.llm.columns import unused_name
-from cohortcast.llm.html_blocks import Node, Page, PageReader, signed_hash
+from cohortcast.llm.outlines import CONTENT, ROOT_STYLE, PageText, TextNode, outline, page_texts
 from cohortcast.llm.texts import whole_text
-from cohortcast.operators.skew import splittable
-from cohortcast.sources.scratch import materialize
+from cohortcast.operators.skew import join_salted, splittable
+from cohortcast.sources.scratch import materialize, materialize_measured
 
 # A tree of up to so many nodes that repeat, at 24 bytes each, goes to the tasks. A larger one is joined.
 SHIPPED_NODES = 500_000
 # Repetition means template only among so many different pages.
 MIN_PAGES = 4
-# Pages that differ only in blocks of fewer words, such as datelines and counters, are copies.
-_TELLING_WORDS = 8
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]+)"
-_OUTLINE = "signature long, traits array<struct<node: long, role: tinyint, value: long, characters: int>>"
-_TRAIT = pa.struct({"node": pa.int64(), "role": pa.int8(), "value": pa.int64(), "characters": pa.int32()})
 _EXTRACT = pa.struct({"text": pa.string(), "removed": pa.int64()})
-_ROOT_STYLE, _STYLE, _CONTENT = range(3)
 
 
 class _Rating(NamedTuple):
@@ -54,30 +50,11 @@ class _Rating(NamedTuple):
     composite: float = 1.0
 
 
-def _host(url: str) -> Column:
-    return F.regexp_extract(F.lower(whole_text(url)), _HOST, 1)
-
-
-def _read(hosts: pa.Array, htmls: pa.Array) -> Iterable[Page]:
-    reader = PageReader()
-    return (reader.read(host.as_py(), html.as_py()) for host, html in zip(hosts, htmls))
-
-
-def _outlines(hosts: pa.Array, htmls: pa.Array) -> pa.Array:
-    """What each page adds to its site's tree, and a signature that copies of the page share."""
-
-    def outline(page: Page) -> tuple[int, list[tuple[int, int, int, int]]]:
-        lengths = {block.text: len(block.text) for block in page.blocks}
-        items = ((node.key, item) for node in page.nodes for item in node.content)
-        traits = {(key, _CONTENT, signed_hash(item), lengths.get(item, 0)) for key, item in items}
-        for node in {node.key: node for node in page.nodes}.values():
-            traits.add((node.key, _STYLE if node.parent else _ROOT_STYLE, signed_hash("|".join(node.style)), 0))
-        own = [block.text for block in page.blocks if not block.node.furniture]
-        telling = [text for text in own if text.count(" ") + 1 >= _TELLING_WORDS]
-        return signed_hash("\n".join(telling or own), page.nodes[0].key), sorted(traits)
-
-    kind = pa.struct({"signature": pa.int64(), "traits": pa.list_(_TRAIT)})
-    return pa.concat_arrays([pa.array([outline(page)], kind) for page in _read(hosts, htmls)])
+def _outlined(pages: DataFrame, url: str, html: str, **carried: Column) -> DataFrame:
+    """Each page's ``host`` and the fields of its outline, after the ``carried`` columns."""
+    host = F.regexp_extract(F.lower(whole_text(url)), _HOST, 1)
+    columns = carried | {"host": host, "outline": outline(host, whole_text(html))}
+    return pages.select(*(column.alias(name) for name, column in columns.items())).select(*carried, "host", "outline.*")
 
 
 def site_style_trees(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
@@ -86,22 +63,19 @@ def site_style_trees(pages: DataFrame, url: str = "url", html: str = "html") ->
     Copies and near copies of a page count once. A host needs ``MIN_PAGES`` different pages to have a tree,
     and pages without a host belong to none. Entropies are relative to that of the host's pages.
     """
-    outline = F.arrow_udf(_outlines, _OUTLINE)("host", "html")
-    different = (
-        pages.select(_host(url).alias("host"), whole_text(html).alias("html"))
-        .where("host != ''")
-        .select("host", outline.alias("outline"))
-        .groupBy("host", "outline.signature")
-        .agg(F.min("outline.traits").alias("traits"))
-    )
-    is_content, times = F.col("role") == _CONTENT, F.col("count")
+    return _merge(_outlined(pages, url, html))
+
+
+def _merge(outlines: DataFrame) -> DataFrame:
+    different = outlines.where("host != ''").groupBy("host", "signature").agg(F.min("traits").alias("traits"))
+    is_content, times = F.col("role") == CONTENT, F.col("count")
     nodes = materialize(
         different.select("host", F.inline("traits"))
         .groupBy("host", "node", "role", "value")
         .agg(F.count("*").alias("count"), F.max("characters").alias("characters"))
         .groupBy("host", "node")
         .agg(
-            F.bool_or(F.col("role") == _ROOT_STYLE).alias("root"),
+            F.bool_or(F.col("role") == ROOT_STYLE).alias("root"),
             F.sum(F.when(~is_content, times)).alias("pages"),
             F.sum(F.when(~is_content, times * F.ln(times))).alias("sameness"),
             # An item that stands once on each of n pages has the entropy ln n.
@@ -122,41 +96,38 @@ def site_style_trees(pages: DataFrame, url: str = "url", html: str = "html") ->
     return nodes.join(large_enough, "host").select("host", "node", "pages", *rounded)
 
 
-def _own_share(node: Node) -> float:
+def _own_share(node: TextNode) -> float:
     """Text that is mostly links leads elsewhere, however much it varies."""
     return min(1, 2 - 2 * node.linked / node.characters)
 
 
-def _near_the_best(importance: Mapping[Node, float], min_ratio: float) -> set[Node]:
+def _near_the_best(importance: Mapping[TextNode, float], min_ratio: float) -> set[TextNode]:
     worth = {node: value * _own_share(node) for node, value in importance.items()}
     bar = min_ratio * max(worth.values(), default=0)
     return {node for node, value in worth.items() if value >= bar}
 
 
-def _template(page: Page, tree: Mapping[int, _Rating], min_ratio: float) -> set[Node]:
-    """The nodes with text that the tree has seen repeat, and that are unimportant or lie in an unimportant box."""
-    ratings = {node: tree.get(node.key, _Rating()) for node in page.nodes if node.characters}
+def _template(page: PageText, tree: Mapping[int, _Rating], min_ratio: float) -> set[TextNode]:
+    """The nodes that the tree has seen repeat, and that are unimportant or lie in an unimportant box."""
+    ratings = {node: tree.get(node.key, _Rating()) for node in page.nodes}
     important = _near_the_best({node: rating.importance for node, rating in ratings.items()}, min_ratio)
-    box = {}
-    for node in page.nodes:
-        box[node] = box[node.parent] if node.paragraph else node
-    weighty = {box[node] for node in _near_the_best({node: ratings[node].composite for node in important}, min_ratio)}
+    weighty = {node.box for node in _near_the_best({node: ratings[node].composite for node in important}, min_ratio)}
     # A headline is short by nature.
     headlines = {block.node for block in page.blocks if block.headline}
-    content = {node for node in important if node in headlines or box[node] in weighty}
+    content = {node for node in important if node in headlines or node.box in weighty}
     return {node for node in ratings if node.key in tree and node not in content}
 
 
-def _main_text(page: Page, tree: Mapping[int, _Rating], min_ratio: float, trust_markup: bool) -> tuple[str, int]:
+def _main_text(page: PageText, tree: Mapping[int, _Rating], min_ratio: float, trust_markup: bool) -> tuple[str, int]:
     """The blocks that stay, joined, and how many characters the tree has removed."""
     template = _template(page, tree, min_ratio)
-    marked = (node for node in page.nodes if node.characters and node.main and not node.furniture)
+    marked = (node for node in page.nodes if node.main and not node.furniture)
     article = dict.fromkeys(marked if trust_markup else ())
     if article:
         # Sites do reprint stories, so an article never loses its headline or its longest part.
         template -= {block.node for block in page.blocks if block.headline and block.node in article}
         template.discard(max(article, key=lambda node: node.characters))
-    rest = [node for node in article or page.nodes if node.characters and node not in template]
+    rest = [node for node in article or page.nodes if node not in template]
     kept = _near_the_best({node: 1 for node in rest if not (trust_markup and node.furniture)}, min_ratio)
     text = "\n\n".join(text for node, text, headline in page.blocks if node in kept or headline and node in article)
     return text, sum(node.characters for node in template)
@@ -166,17 +137,13 @@ def _ratings(nodes: Iterable[Mapping]) -> dict[int, _Rating]:
     return {node["node"]: _Rating(node["importance"], node["composite"]) for node in nodes}
 
 
-def _with_importances(pages: DataFrame, name: str, host: Column, html: Column, repeating: DataFrame) -> DataFrame:
-    """Add each page's own part of the tree by joins, in which only node keys meet the host's other pages."""
-    key, page = unused_name(pages, "page"), F.xxhash64(host, html)
-    traits = F.arrow_udf(_outlines, _OUTLINE)(host, html)["traits"]
-    known = (
-        pages.select(page.alias(key), F.explode(F.array_distinct(traits["node"])).alias("node"))
-        .join(repeating, "node")
-        .groupBy(key)
-        .agg(F.collect_set(F.struct("node", *_Rating._fields)).alias(name))
-    )
-    return pages.withColumn(key, page).join(splittable(known), key, "left").drop(key)
+def _with_ratings(outlines: DataFrame, repeating: DataFrame) -> DataFrame:
+    """Add each page's own part of the tree as ``ratings``. Pages with the same nodes look them up once."""
+    laid_out = outlines.withColumn("layout", F.xxhash64("nodes.key"))
+    wanted = materialize(laid_out.select("layout", F.explode("nodes.key").alias("node")).distinct())
+    ratings = F.collect_list(F.struct("node", *_Rating._fields)).alias("ratings")
+    known = join_salted(wanted, repeating, "node", "layout").groupBy("layout").agg(ratings)
+    return join_salted(laid_out, known, "layout", "number", "left")
 
 
 def extract_main_text(
@@ -189,6 +156,7 @@ def extract_main_text(
     trees: DataFrame | None = None,
     min_ratio: float = 0.5,
     trust_markup: bool = True,
+    keep_html: bool = True,
     shipped_nodes: int = SHIPPED_NODES,
 ) -> DataFrame:
     """Add the main text of every page as ``output``, replacing a column of that name.
@@ -197,29 +165,32 @@ def extract_main_text(
     an empty line. Text stays if it has ``min_ratio`` of the importance of the page's best. ``trees`` are
     learned from the pages unless given, as from an earlier crawl. Without ``trust_markup`` elements such
     as ``article``, ``nav`` or ``<div class="ad">`` mean nothing, and importance alone decides. ``removed`` may
-    name a further column, for the number of characters that the tree has found to be template.
+    name a further column, for the number of characters that the tree has found to be template. Without
+    ``keep_html`` the result lacks that column, and markup is neither stored nor shuffled.
 
     Pages are read whole, however long, deep or broken. Null or empty html gives the empty text, a page
     without a host is judged by itself, text that ties with the bar stays, and repeated rows stay repeated.
     """
-    trees = site_style_trees(pages, url, html) if trees is None else trees
-    repeating = materialize(trees.where("importance < 1").select("node", *_Rating._fields))
-    host, source = _host(url), whole_text(html)
-
-    def extract(hosts: pa.Array, htmls: pa.Array, ratings: Iterable[Mapping[int, _Rating]]) -> pa.Array:
-        pairs = zip(_read(hosts, htmls), ratings)
+    row = F.struct("*") if keep_html else F.struct("*").dropFields(html)
+    outlines = materialize(_outlined(pages, url, html, row=row).withColumn("number", F.monotonically_increasing_id()))
+    trees = _merge(outlines) if trees is None else trees
+    repeating = trees.where("importance < 1").select("node", *_Rating._fields)
+    repeating, size = materialize_measured(repeating, nodes=F.count("*"))
+
+    def extract(nodes: pa.Array, blocks: pa.Array, ratings: Iterable[Mapping[int, _Rating]]) -> pa.Array:
+        pairs = zip(page_texts(nodes, blocks), ratings)
         return pa.array((_main_text(*pair, min_ratio, trust_markup) for pair in pairs), _EXTRACT)
 
-    def from_rows(hosts: pa.Array, htmls: pa.Array, parts: pa.Array) -> pa.Array:
-        return extract(hosts, htmls, (_ratings(part.as_py() or ()) for part in parts))
+    def from_rows(nodes: pa.Array, blocks: pa.Array, parts: pa.Array) -> pa.Array:
+        return extract(nodes, blocks, (_ratings(part.as_py() or ()) for part in parts))
 
     name, kind = unused_name(pages, f"{output.lower()}_tree"), from_arrow_type(_EXTRACT)
-    if repeating.count() <= shipped_nodes:
+    if size["nodes"] <= shipped_nodes:
         shipped = _ratings(node for batch in repeating.toArrow().to_batches() for node in batch.to_pylist())
-        from_shipped = F.arrow_udf(lambda hosts, htmls: extract(hosts, htmls, [shipped] * len(hosts)), kind)
-        found = pages.withColumn(name, from_shipped.asNondeterministic()(host, source))
+        from_shipped = F.arrow_udf(lambda nodes, blocks: extract(nodes, blocks, [shipped] * len(nodes)), kind)
+        extracted = from_shipped.asNondeterministic()("nodes", "blocks")
     else:
-        joined = _with_importances(pages, name, host, source, repeating)
-        found = joined.withColumn(name, F.arrow_udf(from_rows, kind).asNondeterministic()(host, source, name))
+        outlines = _with_ratings(outlines, repeating)
+        extracted = F.arrow_udf(from_rows, kind).asNondeterministic()("nodes", "blocks", "ratings")
     added = {column: F.col(name)[field] for column, field in zip((output, removed), _EXTRACT.names) if column}
-    return found.withColumns(added).drop(name)
+    return outlines.select("row.*", extracted.alias(name)).withColumns(added).drop(name)

@@ -73,6 +73,23 @@ def test_what_a_host_repeats_goes_whether_the_tree_is_shipped_or_joined(spark, s
     assert texts(extracted) == [*("\n\n".join(article(n)) for n in numbers), "Welcome to our site", ""]
 
 
+@pytest.mark.parametrize("shipped_nodes", [0, 1000])
+def test_markup_is_read_once_and_can_be_left_behind(spark, shipped_nodes):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    pages = pages_of(spark, [("//a.example", unmarked_page(n)) for n in range(12)])
+    extracted = extract_main_text(pages.mapInArrow(counted, pages.schema), keep_html=False, shipped_nodes=shipped_nodes)
+    assert extracted.columns == ["page_id", "url", "text"]
+    assert texts(extracted) == ["\n\n".join(article(n)) for n in range(12)]
+    assert reads.value == 12
+    assert not any("<div>" in str(pq.read_table(path).to_pylist()) for path in extracted.inputFiles())
+
+
 def test_importance_is_entropy_of_layout_and_content(spark):
     boxes = "<div>same</div><div>half {0}</div><div>own {1}</div><div>{2}same</div>"
     pages = pages_of(spark, [("//a.example", boxes.format(n % 2, n, "<p></p>" * n)) for n in range(4)])
