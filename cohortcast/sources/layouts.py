@@ -1,18 +1,23 @@
 """Layouts of the large input tables in which a small increment touches only its own part of them::
 
-    <layout_dir>/delivery_lines/event_revision=<R>/*.parquet
-    <layout_dir>/dataset_rows/dataset_id=<D>/snapshot_id=<S>/*.parquet
+    <layout_dir>/delivery_lines/shard=<hash of the revision>/*.parquet
+    <layout_dir>/dataset_rows/shard=<hash of the dataset and snapshot>/*.parquet
     <layout_dir>/delivery_commands/buckets-<N>/*.parquet
     <layout_dir>/delivery_settings/buckets-<N>/*.parquet
 
-Content is partitioned by what a job names. A delivery joins it with its jobs, and Spark prunes the partitions
-dynamically, however far apart they lie. Commands and settings are bucketed by their keys. A lookup of a few keys
+Content is partitioned by what a job names, hashed to a fixed number of shards: most revisions and snapshots are
+small, so a folder for each would mean millions of tiny files to write, list and open. A delivery opens only the
+shards of its jobs, however far apart they lie. Rows are sorted within a shard, so Parquet's statistics spare a small
+increment the row groups of other revisions. Commands and settings are bucketed by their keys. A lookup of a few keys
 reads only their buckets, and a join with many moves the keys to the buckets and not the other way.
 """
 
 import hashlib
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortcast.sources.filesystem import FileSystem
@@ -20,7 +25,7 @@ from cohortcast.sources.schemas import SCHEMAS, STATE_KEYS
 
 BUCKETS = 32
 
-# The partition columns of each content table, and the order of the rows inside a partition.
+# The ids that decide the shard of each content table's rows, and the order of the rows that share them.
 _PARTITIONED = {
     "delivery_lines": (["event_revision"], ["file_name", "line_no"]),
     "dataset_rows": (["dataset_id", "snapshot_id"], ["file_name", "row_no"]),
@@ -28,6 +33,25 @@ _PARTITIONED = {
 TABLES = (*_PARTITIONED, "delivery_commands", "delivery_settings")
 
 _BUCKET_FOLDER = "buckets-"
+# Part of the stored format: with another number, rows would be looked for in the wrong shard.
+_SHARDS = 256
+# So many revisions or snapshots at most are spelled out in a filter.
+_LISTED_IDS = 256
+
+
+def _shard(ids: list[str]) -> Column:
+    # A hash depends on the width of an integer.
+    return F.pmod(F.xxhash64(*(F.col(name).cast("bigint") for name in ids)), F.lit(_SHARDS)).alias("shard")
+
+
+def _holding(wanted: DataFrame) -> Column:
+    """A filter on stored content that passes all rows with the ``wanted`` ids. It stays small however many they are."""
+    ids = wanted.columns
+    placed = wanted.dropna().select(*ids, _shard(ids))
+    few = placed.distinct().limit(_LISTED_IDS + 1).collect()
+    if len(few) > _LISTED_IDS:
+        return F.col("shard").isin([shard for (shard,) in placed.select("shard").distinct().collect()])
+    return reduce(and_, (F.col(name).isin([row[name] for row in few]) for name in placed.columns))
 
 
 class Layout:
@@ -40,10 +64,14 @@ class Layout:
     def has(self, name: str) -> bool:
         return name in TABLES and self._files.exists(f"{self._folder}/{name}")
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, wanted: DataFrame | None = None) -> DataFrame:
+        """A table. Given the ``wanted`` files, which are read now, content is pruned to the parts that hold them."""
         if name not in _PARTITIONED:
             return self._spark.table(self._bucketed(name))
         table = self._spark.read.schema(SCHEMAS[name]).parquet(f"{self._folder}/{name}")
+        # An empty table has no shards.
+        if wanted is not None and "shard" in table.columns:
+            table = table.where(_holding(wanted.select(*_PARTITIONED[name][0])))
         return table.select(*StructType.fromDDL(SCHEMAS[name]).names)
 
     def append(self, name: str, rows: DataFrame, buckets: int = BUCKETS) -> None:
@@ -52,10 +80,10 @@ class Layout:
         if name not in _PARTITIONED:
             rows.repartition(buckets, *STATE_KEYS[name]).write.insertInto(self._bucketed(name, buckets))
             return
-        partition, order = _PARTITIONED[name]
-        # Rebalancing gives a small partition one file, and lets many tasks write a large one.
-        in_order = rows.hint("rebalance", *partition).sortWithinPartitions(*partition, *order)
-        in_order.write.parquet(f"{self._folder}/{name}", "append", partition)
+        ids, order = _PARTITIONED[name]
+        # Rebalancing gives a small shard one file, and lets many tasks write a large one.
+        in_order = rows.select("*", _shard(ids)).hint("rebalance", "shard").sortWithinPartitions("shard", *ids, *order)
+        in_order.write.parquet(f"{self._folder}/{name}", "append", "shard")
 
     def _bucketed(self, name: str, buckets: int = BUCKETS) -> str:
         """Only the catalog can tell Spark that files are buckets, so the folder is entered as an external table."""

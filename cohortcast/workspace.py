@@ -123,13 +123,17 @@ class Workspace:
         """The lines of the subscription files. From a folder, only the ``wanted`` files are opened."""
         if self.subscription_dir:
             return read_subscription_files(self.spark, str(self.subscription_dir), wanted)
-        return FileRows(self.table("delivery_lines"), None)
+        return self._content("delivery_lines", wanted)
 
     def dataset_files(self, wanted: DataFrame | None = None) -> FileRows:
         """The records of the dataset files. From a folder, only the ``wanted`` files are opened."""
         if self.dataset_dir:
             return read_dataset_files(self.spark, str(self.dataset_dir), wanted)
-        return FileRows(self.table("dataset_rows"), None)
+        return self._content("dataset_rows", wanted)
+
+    def _content(self, name: str, wanted: DataFrame | None) -> FileRows:
+        arranged = self.layout and self.layout.has(name)
+        return FileRows(self.layout.read(name, wanted) if arranged else self.table(name), None)
 
     def all_lines(self) -> DataFrame:
         """The lines of all subscription files. Those that cannot be read are added to ``unreadable_files``."""

@@ -56,3 +56,15 @@ def test_a_lookup_reads_its_buckets_and_shuffles_no_stored_row(spark, deployment
     workspace.store.commit(upsert={table: changed})
     current = rows(workspace.store.table(table, only=narrowing(keys)), "audience_id")
     assert current == [("new",), *[("old",)] * (wanted - 1)]
+
+
+def test_a_long_history_shares_few_files_and_every_wanted_row_is_found(spark, deployment, tmp_path, no_broadcasts):
+    workspace = deployment.open(layout_dir=tmp_path / "layout")
+    history = spark.range(600).selectExpr("id * 256 as event_revision", "'a' as file_name", "0L as line_no", "'1' line")
+    workspace.layout.append("delivery_lines", history)
+    assert len(list((tmp_path / "layout").rglob("*.parquet"))) <= 256
+    for count in (0, 2, 300):
+        wanted = history.where(f"event_revision < {count * 256}")
+        found = workspace.subscription_files(wanted).rows
+        assert set(found.collect()) >= set(wanted.collect())
+        assert scan_metric(found, "delivery_lines", "numFiles") <= min(count, 200)
