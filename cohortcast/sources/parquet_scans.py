@@ -5,7 +5,7 @@ scan's own row index, so nothing is counted or shuffled for it. Spark cannot tel
 first scan that passes over damage finds the files that give as many rows as their footers promise.
 
 Whatever is left goes back to the caller: missing and damaged files, names and types that Spark refuses, and the
-smallest files of a very long list, as Spark holds the list of a scan's files in its driver.
+small files of a long list, as Spark looks up and holds all files of a scan in its driver.
 """
 
 import sys
@@ -24,7 +24,7 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 from cohortcast.functions.instants import iso_instant
 from cohortcast.functions.strict_json import whole_number
 from cohortcast.sources.file_readers import Storage, is_text
-from cohortcast.sources.raw_files import REFUSED_PATH, SCANNED_FILES
+from cohortcast.sources.raw_files import REFUSED_PATH, SCANNED_FILES, worth_scanning
 from cohortcast.sources.scratch import materialize
 
 # Executors get the task functions with the job and need no copy of this package.
@@ -32,6 +32,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SCANNED_LAYOUTS = 64
 
+_SMALL_ROWS = 10_000
 _NUMBERS = {"int8": "byte", "int16": "short", "int32": "int", "int64": "long", "float": "float", "double": "double"}
 
 
@@ -124,7 +125,7 @@ def scan_records(files: DataFrame, wanted: StructType) -> tuple[DataFrame | None
     spread = files.repartition(spark.sparkContext.defaultParallelism, "path")
     footers = materialize(spread.withColumn("footer", footer("path")).select(*files.columns, "footer.*"))
     usable = footers.where("layout != '' and rows > 0").where(~F.col("path").rlike(REFUSED_PATH))
-    largest = usable.orderBy(F.desc("rows"), "path").limit(SCANNED_FILES).collect()
+    largest = worth_scanning(usable, "rows", _SMALL_ROWS).orderBy(F.desc("rows"), "path").limit(SCANNED_FILES).collect()
     unread = footers.where("rows is distinct from 0").select(*files.columns)
     if not largest or not (uris := _whole_files(spark, largest)):
         return None, unread

@@ -15,12 +15,13 @@ import hashlib
 import json
 import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import suppress
 from dataclasses import dataclass
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,21 +30,28 @@ from pyspark.sql.types import StructType
 
 from cohortcast.sources.file_readers import Storage
 from cohortcast.sources.filesystem import FileSystem
+from cohortcast.sources.raw_files import gathered
 
-# Executors get the writer with the job and need no copy of this package.
+# Executors get the writer and the task functions with the job and need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BATCH = ["audience_id", "job_id", "batch_no"]
-_FILE_NAME = r"\Ajob-(-?\d+)-batch-(\d+)\.json\z"
+_FILE_NAME = r"/job-(-?\d+)-batch-(\d+)\.json\z"
 _LONGEST_AUDIENCE = 200
+_PAYLOAD = pa.schema({"job_id": pa.int64(), "batch_no": pa.int64(), "payload": pa.string()})
 
 
-def payload_path(audience_id: str, job_id: int, batch_no: int) -> str:
-    """Where a batch lies in the folder. An audience id is percent-encoded, or if that is too long, hashed."""
+def _audience_folder(audience_id: str) -> str:
+    """An audience id is percent-encoded, or if that is too long, hashed."""
     audience = quote(audience_id, safe="")
     if len(audience) > _LONGEST_AUDIENCE:
         audience = hashlib.sha256(audience_id.encode()).hexdigest()
-    return f"audience-{audience}/job-{job_id}-batch-{batch_no}.json"
+    return f"audience-{audience}"
+
+
+def payload_path(audience_id: str, job_id: int, batch_no: int) -> str:
+    """Where a batch lies in the folder."""
+    return f"{_audience_folder(audience_id)}/job-{job_id}-batch-{batch_no}.json"
 
 
 @dataclass
@@ -109,10 +117,35 @@ def publish_payloads(payloads: DataFrame, folder: str) -> None:
     payloads.select(*_BATCH, "payload").write.save(FileSystem(spark).qualified(folder), PayloadFiles.name(), "append")
 
 
+def _listed(audiences: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """The ``path`` below ``folder`` of each file of these audiences."""
+    system, root = Storage().locate(folder)
+    for audience in (_audience_folder(key) for batch in audiences for key in batch["audience_id"].to_pylist()):
+        found = system.get_file_info(fs.FileSelector(f"{root}/{audience}", allow_not_found=True))
+        if paths := [f"{audience}/{entry.base_name}" for entry in found if entry.is_file]:
+            yield pa.record_batch({"path": paths})
+
+
+def _opened(files: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    system, root = Storage().locate(folder)
+    for file in (file for batch in files for file in batch.to_pylist()):
+        with system.open_input_file(f"{root}/{file['path']}") as payload:
+            yield pa.record_batch([[file["job_id"]], [file["batch_no"]], [payload.read()]], _PAYLOAD)
+
+
 def published_payloads(jobs: DataFrame, folder: str) -> DataFrame:
-    """The ``job_id``, ``batch_no`` and ``payload`` of the files in the range of these jobs' ids. No other is opened."""
-    first, last = jobs.agg(F.min("job_id"), F.max("job_id")).first()
-    job_id, batch_no = (F.regexp_extract("_metadata.file_name", _FILE_NAME, n).try_cast("bigint") for n in (1, 2))
-    files = jobs.sparkSession.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    own = files.where(job_id.between(F.lit(first), F.lit(last)))
-    return own.select(job_id.alias("job_id"), batch_no.alias("batch_no"), F.col("value").alias("payload"))
+    """The ``job_id``, ``batch_no`` and ``payload`` of each file that these jobs have published to their audiences.
+
+    Tasks list the folders of those audiences and read the files, so their list stays distributed. No other is opened.
+    """
+    spark = jobs.sparkSession
+    folder = FileSystem(spark).qualified(folder)
+    # These few rows stand for much work, so the number of tasks must not follow from their size.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    audiences = jobs.select("audience_id").distinct().repartition(tasks, "audience_id")
+    job_id, batch_no = (F.regexp_extract("path", _FILE_NAME, n).try_cast("bigint") for n in (1, 2))
+    listed = audiences.mapInArrow(lambda batches: gathered(_listed(batches, folder)), "path string")
+    own = listed.withColumns({"job_id": job_id, "batch_no": batch_no}).join(jobs, "job_id", "left_semi")
+    return own.repartition(tasks, "path").mapInArrow(
+        lambda batches: gathered(_opened(batches, folder)), "job_id bigint, batch_no bigint, payload string"
+    )

@@ -5,7 +5,7 @@ starts in its task, and how many lines it has. With those, the second turns a ta
 line is shuffled or stored. The first scan also passes over damage, and so finds the files that give all their bytes.
 
 The other files are read by ``raw_files``, which reports those that are missing or damaged: names and formats that
-Spark refuses, and the smallest files of a very long list, as Spark holds the list of a scan's files in its driver.
+Spark refuses, and the small files of a long list, as Spark looks up and holds all files of a scan in its driver.
 """
 
 import sys
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortcast.sources.file_readers import Lines, Storage, text_extent
-from cohortcast.sources.raw_files import REFUSED_PATH, SCANNED_FILES, FileRows, piece_bytes, read_files
+from cohortcast.sources.raw_files import REFUSED_PATH, SCANNED_FILES, FileRows, piece_bytes, read_files, worth_scanning
 from cohortcast.sources.scratch import materialize, materialize_measured
 
 # Executors get the task functions with the job and need no copy of this package.
@@ -26,6 +26,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # So many splits at most are sent to every task. Beyond that, lines meet their split in a shuffle.
 SHIPPED_SPLITS = 250_000
 
+_SMALL_BYTES = 1 << 20
 # Spark would take these for Hadoop's own block formats.
 _FOREIGN_ENDING = r"(?i)\.(?:lz4|snappy|deflate)\z"
 # The bits of ``monotonically_increasing_id`` that count the rows of a task.
@@ -102,7 +103,8 @@ def scan_lines(files: DataFrame) -> tuple[DataFrame | None, DataFrame]:
     spread = files.repartition(spark.sparkContext.defaultParallelism, "path")
     extents = materialize(spread.withColumn("extent", extent("path")).select(*files.columns, "extent.*"))
     usable = extents.where("promised > 0").where(~F.col("path").rlike(f"{REFUSED_PATH}|{_FOREIGN_ENDING}"))
-    largest = usable.orderBy(F.desc("promised"), "path").limit(SCANNED_FILES).select("path")
+    worthwhile = worth_scanning(usable, "promised", _SMALL_BYTES)
+    largest = worthwhile.orderBy(F.desc("promised"), "path").limit(SCANNED_FILES).select("path")
     unread = extents.where("promised is distinct from 0").select(*files.columns)
     paths, session = {path for (path,) in largest.collect()}, _with_fixed_splits(spark)
     while paths:

@@ -9,7 +9,8 @@ from pyspark.errors import PySparkException
 
 from cohortcast.plans import files
 from cohortcast.plans.files import raw_file_delivery
-from cohortcast.sources.payload_files import PayloadWriter, Published, payload_path, publish_payloads
+from cohortcast.sources.delivery_files import read_dataset_files, read_subscription_files
+from cohortcast.sources.payload_files import PayloadWriter, Published, payload_path, publish_payloads, published_payloads
 from tests.support import DATASET, command, delivery_event, device_line, job, rows, sha, snapshot_event
 from tests.test_files import devices, put
 
@@ -90,3 +91,28 @@ def test_a_delivery_that_stops_before_its_commit_publishes_each_batch_once(spark
         "audience-aud-c/job-3-batch-1.json": [["e"]],
     }
     assert deployment.statuses() == dict.fromkeys((1, 2), {"good": "delivered", "bad": "failed"})
+
+
+def test_tasks_find_and_read_the_payloads_of_just_the_given_jobs(spark, tmp_path):
+    own = [("../é", -1, 0), ("a", 3, 0), ("a", 3, 1), ("x" * 999, 4, 0)]
+    for place in (*own, ("a", 2, 0)):
+        put(tmp_path / payload_path(*place), f"é\n{place[1:]}".encode())
+    asked = [("../é", -1), ("a", 3), ("x" * 999, 4), ("without files", 5)]
+    found = published_payloads(spark.createDataFrame(asked, "audience_id string, job_id long"), str(tmp_path))
+    assert rows(found) == [(*place[1:], f"é\n{place[1:]}") for place in own]
+    assert found.inputFiles() == []
+
+
+def test_a_scan_names_the_large_files_but_no_long_list_of_small_ones(spark, tmp_path):
+    sizes = {f"{n:03}": 1 + n % 3 for n in range(150)} | {"large": 10_000}
+    expected = [(name, n, f"{name}{n:120}") for name, size in sizes.items() for n in range(size)]
+    for name, size in sizes.items():
+        values = [f"{name}{n:120}" for n in range(size)]
+        put(tmp_path / "event_revision=1" / name, "\n".join(values).encode())
+        put(tmp_path / "dataset_id=1" / "snapshot_id=2" / name, devices(*values))
+    kinds = {read_subscription_files: ("line_no", "line"), read_dataset_files: ("row_no", "apple_idfa.value")}
+    for read, columns in kinds.items():
+        found = read(spark, str(tmp_path))
+        assert rows(found.rows, "file_name", *columns) == expected and found.failures.isEmpty()
+        scanned = [Path(file).name for file in found.rows.inputFiles() if str(tmp_path) in file]
+        assert "large" in scanned and len(scanned) <= 101
