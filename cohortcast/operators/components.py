@@ -54,15 +54,15 @@ def _contract(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Reco
 
 
 def _choices(local: DataFrame, seed: Column) -> DataFrame:
-    """Each ``node`` with one of its roots as its ``component``, and whether it ``ties`` that to others."""
-    rank = F.struct(F.xxhash64(seed, "root"), "root")
-    ties = F.min("root") != F.max("root")
-    return local.groupBy("node").agg(F.min_by("root", rank).alias("component"), ties.alias("ties"))
+    """Each ``node`` with one of its roots as its ``component``, and whether it ``ties`` local components together."""
+    # Most nodes have one root, so the aggregate's state is as large as its input, and must hold a root only once.
+    first = F.min(F.struct(F.xxhash64(seed, "root"), "root"))["root"]
+    return local.groupBy("node").agg(first.alias("component"), (F.count("*") > 1).alias("ties"))
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """For string links (``a``, ``b``): each linked ``node`` with a ``component``, which is one of its nodes."""
-    steps = []
+    """For string or binary links (``a``, ``b``): each linked ``node`` with a ``component``, one of its nodes."""
+    steps, kind = [], links.schema["a"].dataType.simpleString()
     least_tasks = links.sparkSession.sparkContext.defaultParallelism
     while True:
         # Written once, the links are counted in passing and cheap to sample for their ranges.
@@ -77,7 +77,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         local = materialize(
             links.repartitionByRange(tasks, *order)
             .sortWithinPartitions(*order)
-            .mapInArrow(partial(_contract, limit=2 * links_per_task), "node string, root string")
+            .mapInArrow(partial(_contract, limit=2 * links_per_task), f"node {kind}, root {kind}")
         )
         chosen, measured = materialize_measured(_choices(local, seed), tied=F.bool_or("ties"))
         steps.append(chosen.drop("ties"))

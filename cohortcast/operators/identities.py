@@ -1,9 +1,12 @@
-"""Identities: the e-mail hashes and device ids that records link, directly or through chains."""
+"""Identities: the e-mail hashes and device ids that records link, directly or through chains.
+
+Linking shuffles and stores an identifier many times. So identifiers travel packed, as a tag for the field and the
+bytes that their hex digits spell, and only those that are linked to another go through the search for components.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.functions.barriers import opaque
 from cohortcast.functions.identifiers import usable
 from cohortcast.functions.member_fields import IDENTIFIER_FIELDS
 from cohortcast.functions.outcomes import or_zero
@@ -13,35 +16,51 @@ from cohortcast.operators.members import ANY_FILE
 from cohortcast.operators.skew import join_optional, with_group_values
 from cohortcast.sources.scratch import materialize
 
+# With these, packed identifiers sort as their texts do.
+_TAGS = {"email": b"e", "maid": b"m"}
+
 
 def _identifiers() -> list[Column]:
-    """Usable values, prefixed by their field. Placeholders would link strangers, so they become null."""
-    return [F.concat(F.lit(f"{field}:"), usable(field)).alias(field) for field in IDENTIFIER_FIELDS]
+    """Usable values, packed. Placeholders would link strangers, so they become null."""
+    return [
+        F.concat(F.lit(_TAGS[field]), F.unhex(F.replace(usable(field), F.lit("-")))).alias(field)
+        for field in IDENTIFIER_FIELDS
+    ]
+
+
+def _spelled(name: str) -> Column:
+    """A packed identifier as its field and its value in lower case."""
+    digits = F.lower(F.hex(F.substr(name, F.lit(2))))
+    maid = F.regexp_replace(digits, r"\A(.{8})(.{4})(.{4})(.{4})", "maid:$1-$2-$3-$4-")
+    is_email = F.substring(name, 1, 1) == F.lit(_TAGS["email"])
+    return F.when(is_email, F.concat(F.lit("email:"), digits)).otherwise(maid).alias(name)
 
 
-def _identities(identified: DataFrame) -> DataFrame:
-    """Each ``identifier`` with its ``identity``. A record with only one identifier links that to itself."""
-    links = identified.selectExpr("coalesce(email, maid) as a", "coalesce(maid, email) as b").distinct()
-    return connected_components(opaque(links).dropna()).toDF("identifier", "identity")
+def _identities(pairs: DataFrame) -> DataFrame:
+    """Each ``identifier`` that a pair links to another, with its ``identity``. Any other is its own identity."""
+    return connected_components(pairs.dropna().toDF("a", "b")).toDF("identifier", "identity")
 
 
 def identity_clusters(members: DataFrame) -> DataFrame:
     """Each different identifier with the lowest identifier of its cluster and the cluster's size."""
-    return with_group_values(
-        materialize(_identities(members.select(*_identifiers()))),
-        ["identity"],
-        "identifier",
-        cluster_id=(F.min, F.col("identifier")),
-        cluster_size=(F.sum, F.lit(1)),
+    pairs = materialize(members.select(*_identifiers()).distinct())
+    linked = materialize(_identities(pairs))
+    clusters = with_group_values(
+        linked, ["identity"], "identifier", cluster_id=(F.min, F.col("identifier")), cluster_size=(F.sum, F.lit(1))
     ).drop("identity")
+    unpaired = pairs.where("isnull(email) != isnull(maid)").select(F.coalesce(*IDENTIFIER_FIELDS).alias("identifier"))
+    alone = unpaired.join(linked, "identifier", "left_anti").selectExpr("identifier", "identifier as cluster_id", "1L")
+    return clusters.union(alone).select(_spelled("identifier"), _spelled("cluster_id"), "cluster_size")
 
 
 def identity_reach(files: DataFrame, members: DataFrame) -> DataFrame:
     """Per audience its different identities, and how many of them no other audience reaches."""
     identified = materialize(members.select(*ANY_FILE, "source_no", *_identifiers()))
     held = audience_rows(files, identified, "source_no", F.coalesce(*IDENTIFIER_FIELDS).alias("identifier"))
-    known = join_optional(held, _identities(identified), "identifier", "source_no")
-    reached = materialize(known.groupBy("audience_id", "identity").count())
+    linked = _identities(identified.select(*IDENTIFIER_FIELDS).distinct())
+    known = join_optional(held, linked, "identifier", "source_no")
+    identity = F.coalesce("identity", "identifier").alias("identity")
+    reached = materialize(known.groupBy("audience_id", identity).count())
     exclusive = (
         reached.where("identity is not null")
         .groupBy("identity")

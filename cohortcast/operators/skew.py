@@ -189,7 +189,7 @@ def join_many_to_many(
 
 
 def join_optional(frame: DataFrame, lookup: DataFrame, key: str, row_id: str) -> DataFrame:
-    """Left join on a string ``key`` that many rows lack. Those are spread by ``row_id``, not sent to one task."""
-    spread_key = F.coalesce(key, F.col(row_id).cast("string"))
+    """Left join on a string or binary ``key`` that many rows lack. Those are spread over tasks by ``row_id``."""
+    spread_key = F.coalesce(key, F.col(row_id).cast("string").cast(frame.schema[key].dataType))
     matches = (spread_key == F.col("_lookup_key")) & F.col(key).isNotNull()
     return frame.join(lookup.withColumnRenamed(key, "_lookup_key"), matches, "left").drop("_lookup_key")
