@@ -54,13 +54,17 @@ def identity_clusters(members: DataFrame) -> DataFrame:
 
 
 def identity_reach(files: DataFrame, members: DataFrame) -> DataFrame:
-    """Per audience its different identities, and how many of them no other audience reaches."""
+    """Per audience its different identities, and how many of them no other audience reaches.
+
+    A file counts once per audience, with a weight, however often it was sent there.
+    """
     identified = materialize(members.select(*ANY_FILE, "source_no", *_identifiers()))
-    held = audience_rows(files, identified, "source_no", F.coalesce(*IDENTIFIER_FIELDS).alias("identifier"))
+    uses = files.groupBy("audience_id", *ANY_FILE).agg(F.count("*").alias("uses"))
+    held = audience_rows(uses, identified, "source_no", F.coalesce(*IDENTIFIER_FIELDS).alias("identifier"))
     linked = _identities(identified.select(*IDENTIFIER_FIELDS).distinct())
     known = join_optional(held, linked, "identifier", "source_no")
     identity = F.coalesce("identity", "identifier").alias("identity")
-    reached = materialize(known.groupBy("audience_id", identity).count())
+    reached = materialize(known.groupBy("audience_id", identity).agg(F.sum("uses").alias("count")))
     exclusive = (
         reached.where("identity is not null")
         .groupBy("identity")

@@ -30,3 +30,12 @@ def test_only_real_links_are_contracted_and_they_travel_packed(spark, monkeypatc
         (f"maid:{STRAY}", f"maid:{STRAY}", 1),
     ]
     assert [(len(a), len(b)) for a, b in given[0].collect()] == [(33, 17)] * 2
+
+
+def test_a_file_sent_many_times_is_looked_up_once_per_audience_and_counts_every_time(spark, monkeypatch):
+    given = first_arguments(monkeypatch, "join_optional")
+    held = members(spark, a=[(LOW, None), (LONE, None), (None, None)], b=[(None, SHARED)], unsent=[(LOW, SHARED)])
+    sent = spark.createDataFrame([("x", "a")] * 50 + [("y", "b")], "audience_id string, file_name string")
+    reach = identities.identity_reach(sent.selectExpr("audience_id", *FILE), held)
+    assert rows(reach) == [("x", 150, 50, 2, 1), ("y", 1, 0, 1, 0)]
+    assert given[0].count() == 4
