@@ -49,7 +49,8 @@ def decode_commands(commands: DataFrame) -> DataFrame:
 
     lists_files = F.col("_status.type") == PROCESSING_FILES
     is_failure = F.col("_status.type").isin(*FAILURE_TYPES)
-    files_known = F.forall(F.map_values("_status.files"), lambda value: value.isin(*FILE_STATUSES))
+    # A lambda would keep this step out of generated code, and Spark would then copy each whole row twice more.
+    files_known = F.array_size(F.array_except(F.map_values("_status.files"), F.lit(list(FILE_STATUSES)))) == 0
     explained = F.expr("_status.details is not null and (_status.no_trace or _status.stack_trace is not null)")
     sound = (lists_files & files_known) | (is_failure & explained)
     reject_reason = F.when(F.col("ids").isNull(), "bad_event").when(sound, None).otherwise("bad_status")
