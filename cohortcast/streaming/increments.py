@@ -84,9 +84,13 @@ def has_run(workspace: Workspace, name: str) -> bool:
 
 
 def add_to(workspace: Workspace, table: str, rows: DataFrame, *merges: Column) -> DataFrame:
-    """The rows of a state table that ``rows`` changes, each combined with its stored row by ``merges``."""
+    """The rows of a state table that ``rows`` changes, each combined with its stored row by ``merges``.
+
+    Stored columns that ``rows`` lacks are left out, for the caller to derive from the new totals.
+    """
     key, stored = STATE_KEYS[table], workspace.table(table)
     rows = materialize(rows, workspace.spark)
     if stored is None:
         return rows
-    return materialize(stored.join(rows, key, "left_semi").unionByName(rows).groupBy(*key).agg(*merges))
+    earlier = stored.select(*rows.columns).join(rows, key, "left_semi")
+    return materialize(earlier.unionByName(rows).groupBy(*key).agg(*merges))
